@@ -21,7 +21,7 @@ _PADDED_DIGITS = DECIMAL_DIGITS + 2 * _LIMB_DIGITS
 
 def is_integer(text: str) -> str:
     """Whether a cell is an optional minus and 1 to 78 ASCII digits, and nothing else."""
-    return rf"{text} RLIKE r'\A-?[0-9]{{1,78}}\z'"
+    return rf"({text} = '0' OR {text} RLIKE r'\A-?[0-9]{{1,78}}\z')"
 
 
 def integer_or(text: str, fallback: str) -> str:
@@ -42,24 +42,32 @@ def magnitude(text: str) -> str:
 
 def compare(left: str, right: str) -> str:
     """-1, 0 or 1 as the first integer is below, equal to or above the second."""
-    a, b = f"double({left})", f"double({right})"
-    a_digits, b_digits = _padded(left), _padded(right)
     # Rounding keeps order, so digits decide only between numbers that round to the same double.
-    by_digits = f"CASE WHEN {a_digits} > {b_digits} THEN 1 WHEN {a_digits} < {b_digits} THEN -1 ELSE 0 END"
-    return (
-        f"CASE WHEN {right} = '0' THEN {_sign(left)} WHEN {left} = '0' THEN -{_sign(right)} "
-        f"WHEN {a} = {b} THEN {_sign(left)} * {by_digits} ELSE if({a} > {b}, 1, -1) END"
-    )
+    roughly = f"nullif(signum(double({left}) - double({right})), 0)"
+    a, b = _padded(left), _padded(right)
+    by_digits = f"signum(double({left})) * (int({a} > {b}) - int({a} < {b}))"
+    # Most amounts are compared with a plain 0, and then their first characters settle it.
+    return f"""CASE WHEN {right} = '0' AND {left} >= '1' THEN 1
+                    WHEN {right} = '0' AND {left} >= '-1' AND {left} < '0' THEN -1
+                    WHEN {left} = '0' AND {right} >= '1' THEN -1
+                    ELSE int(coalesce({roughly}, {by_digits}))
+               END"""
 
 
 def add(left: str, right: str) -> str:
-    """The exact sum of two integers, as text."""
-    return _decimal_if_narrow(left, "+", right, Limbs.parse(left) + Limbs.parse(right))
+    """The exact sum of two integers without leading zeros, as such text."""
+    return f"""CASE WHEN {right} = '0' THEN {left}
+                    WHEN {left} = '0' THEN {right}
+                    ELSE {(Limbs.parse(left) + Limbs.parse(right)).text()}
+               END"""
 
 
 def subtract(left: str, right: str) -> str:
-    """The exact difference of two integers, as text."""
-    return _decimal_if_narrow(left, "-", right, Limbs.parse(left) - Limbs.parse(right))
+    """The exact difference of two integers without leading zeros, as such text."""
+    return f"""CASE WHEN {right} = '0' THEN {left}
+                    WHEN {left} = '0' AND {right} >= '1' THEN concat('-', {right})
+                    ELSE {(Limbs.parse(left) - Limbs.parse(right)).text()}
+               END"""
 
 
 def scaled_sort_key(digits: str, decimals: str) -> str:
@@ -79,12 +87,17 @@ class Limbs:
     @classmethod
     def parse(cls, text: str) -> Limbs:
         """The limbs of an integer given as text."""
-        sign = f"if(startswith({text}, '-'), '-', '')"
-        spans = ((1, DECIMAL_DIGITS), (-2 * _LIMB_DIGITS, _LIMB_DIGITS), (-_LIMB_DIGITS, _LIMB_DIGITS))
-        cuts = [f"concat({sign}, substring({_padded(text)}, {start}, {size}))" for start, size in spans]
-        is_short = f"octet_length({text}) <= {_LIMB_DIGITS}"
-        shortcuts = ("'0'", "'0'", text)
-        return cls(*(f"CAST(if({is_short}, {short}, {cut}) AS {_LIMB_TYPE})" for short, cut in zip(shortcuts, cuts)))
+
+        def limb(start: int, size: int, if_short: str) -> str:
+            digits = f"substring({_padded(text)}, {start}, {size})"
+            signed = f"CAST(concat(if({text} < '0', '-', ''), {digits}) AS {_LIMB_TYPE})"
+            return f"if(octet_length({text}) <= {_LIMB_DIGITS}, CAST({if_short} AS {_LIMB_TYPE}), {signed})"
+
+        return cls(
+            high=limb(1, DECIMAL_DIGITS, if_short="0"),
+            mid=limb(-2 * _LIMB_DIGITS, _LIMB_DIGITS, if_short="0"),
+            low=limb(-_LIMB_DIGITS, _LIMB_DIGITS, if_short=text),
+        )
 
     @classmethod
     def of(cls, packed: str) -> Limbs:
@@ -103,55 +116,38 @@ class Limbs:
 
     def packed(self) -> str:
         """The limbs as one struct, to keep them in a column."""
-        high, mid, low = (f"CAST({limb} AS {_LIMB_TYPE})" for limb in astuple(self))
-        return f"named_struct('high', {high}, 'mid', {mid}, 'low', {low})"
+        return f"named_struct('high', {self.high}, 'mid', {self.mid}, 'low', {self.low})"
 
     def sortable(self) -> str:
         """A struct with carries settled and only the high limb signed; such structs compare as numbers."""
-        return let("raw", self.packed(), Limbs.of("raw")._carried().packed())
+        x = Limbs.of("x")
+        out_of_low = _with_carry(self.packed(), x.low, x + Limbs("0", "carry", f"-carry * {_BASE}"))
+        return _with_carry(out_of_low, x.mid, x + Limbs("carry", f"-carry * {_BASE}", "0"))
 
     def approximate(self) -> str:
         """The value as a double. The limbs must not differ in sign, or they could cancel."""
-        return f"((double({self.high}) * 1E{_LIMB_DIGITS} + double({self.mid})) * 1E{_LIMB_DIGITS} + double({self.low}))"
+        base = f"1E{_LIMB_DIGITS}"
+        return f"((double({self.high}) * {base} + double({self.mid})) * {base} + double({self.low}))"
 
     def text(self) -> str:
         """The exact value as base-10 text without leading zeros."""
-        value = Limbs.of("limbs")
-        negative = f"concat('-', {(ZERO - value)._digits()})"
-        return let(
-            "limbs",
-            self.packed(),
-            f"CASE WHEN {value.high} = 0 AND {value.mid} = 0 THEN string({value.low}) "
-            f"WHEN {value._carried().high} < 0 THEN {negative} ELSE {value._digits()} END",
-        )
-
-    def _carried(self) -> Limbs:
-        mid = f"({self.mid} + {_carry(self.low)})"
-        return Limbs(f"({self.high} + {_carry(mid)})", f"pmod({mid}, {_BASE})", f"pmod({self.low}, {_BASE})")
+        value, settled = Limbs.of("limbs"), Limbs.of("settled")
+        unsigned = f"if(settled.high < 0, {(ZERO - settled).sortable()}, settled)"
+        lower_limbs = ", ".join(f"lpad(string(plain.{limb}), {_LIMB_DIGITS}, '0')" for limb in ("mid", "low"))
+        digits = f"regexp_replace(concat(string(plain.high), {lower_limbs}), '^0+(?=.)', '')"
+        signed = f"concat(if(settled.high < 0, '-', ''), {let('plain', unsigned, digits)})"
+        general = let("settled", value.sortable(), signed)
+        return let("limbs", self.packed(), f"if(limbs.high = 0 AND limbs.mid = 0, string(limbs.low), {general})")
 
-    def _digits(self) -> str:
-        lower_limbs = ", ".join(f"lpad(string(settled.{limb}), {_LIMB_DIGITS}, '0')" for limb in ("mid", "low"))
-        joined = f"concat(string(settled.high), {lower_limbs})"
-        return let("settled", self._carried().packed(), f"regexp_replace({joined}, '^0+(?=.)', '')")
 
+ZERO = Limbs(*[f"CAST(0 AS {_LIMB_TYPE})"] * 3)
 
-ZERO = Limbs("0", "0", "0")
 
-
-def _carry(limb: str) -> str:
-    return f"(({limb} - pmod({limb}, {_BASE})) DIV {_BASE})"
+def _with_carry(packed: str, limb: str, moved: Limbs) -> str:
+    """Limbs ``x``, or ``moved`` if ``limb`` lies outside ``[0, base)`` by ``carry`` times the base."""
+    carry = f"if({limb} < 0, ({limb} + 1) DIV {_BASE} - 1, {limb} DIV {_BASE})"
+    return let("x", packed, f"if({limb} >= 0 AND {limb} < {_BASE}, x, {let('carry', carry, moved.packed())})")
 
 
 def _padded(text: str) -> str:
     return f"lpad({magnitude(text)}, {_PADDED_DIGITS}, '0')"
-
-
-def _sign(text: str) -> str:
-    # As text, '-...' and '0...' sort below '1', so most amounts are settled by the first test.
-    return f"(CASE WHEN {text} >= '1' THEN 1 WHEN {text} >= '-1' AND {text} < '0' THEN -1 ELSE int(signum(double({text}))) END)"
-
-
-def _decimal_if_narrow(left: str, operator: str, right: str, wide: Limbs) -> str:
-    digits = DECIMAL_DIGITS - 1
-    narrow = f"string(CAST({left} AS DECIMAL({digits}, 0)) {operator} CAST({right} AS DECIMAL({digits}, 0)))"
-    return f"if(greatest(octet_length({left}), octet_length({right})) <= {digits}, {narrow}, {wide.text()})"

@@ -15,6 +15,7 @@ from swapbars.operators import bars
 from swapbars.operators.trades import count_bad_amounts
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.ordered import first_per_group
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
@@ -44,7 +45,7 @@ def calculate_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> None:
 
 def report_calculation(warehouse: Warehouse) -> CalculationReport:
     """Count the stored swaps that enter no bar, and the amounts that count as 0 for being no integers."""
-    swaps = warehouse.table("stored_swaps").join(warehouse.known_pools("decimals"), "pool_address", "left")
+    swaps = warehouse.table("stored_swaps").join(warehouse.known_pools(), "pool_address", "left")
     (totals,) = swaps.agg(
         *aliased(
             swaps_in_bars="count_if(block_ts IS NOT NULL AND decimals0 + decimals1 IS NOT NULL)",
@@ -63,12 +64,17 @@ def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted:
     """Recompute the buckets that an extraction touched, each from all its stored swaps, and upsert them.
 
     Only the days around those buckets are read, so the cost follows the batch and not the history.
+    The first time that a kind of bar is asked for, it is made for all stored swaps.
     """
-    if not extracted.hours:
+    if not stores.bars(spec).exists():
+        trades = warehouse.as_trades(stores.swaps.read())
+    elif extracted.hours:
+        offered = extracted.swaps.select("pool_address", "block_ts").join(warehouse.scaled_pools(), "pool_address")
+        touched = lookup_table(bars.with_bucket(offered, spec.interval).select(*_BAR_KEY).distinct())
+        stored = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
+        trades = bars.with_bucket(stored, spec.interval).join(touched, _BAR_KEY, "left_semi")
+    else:
         return
-    touched = bars.with_bucket(warehouse.as_trades(extracted.swaps), spec.interval).select(*_BAR_KEY).distinct()
-    stored = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
-    trades = bars.with_bucket(stored, spec.interval).join(stage(touched), _BAR_KEY, "left_semi")
     save_bars(warehouse, stores, spec, bars.make_bars(trades, spec.interval, spec.measures))
 
 

@@ -72,7 +72,7 @@ def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None)
             )
         ).collect()
         if totals.logs_failed or totals.logs_of_unknown_dexes:
-            stores.set_aside("logs", batch, block_band=[*totals.bands, None])
+            stores.set_aside({"logs": batch}, block_band=[*totals.bands, None])
         swaps = accepted(batch)
         written = stores.swaps.append_new(swaps, block_band=totals.bands) if totals.logs_decoded else 0
         counts = {**totals.asDict(), "swaps_written": written}

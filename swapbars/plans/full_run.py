@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 
 from swapbars.functions import aliased, times
 from swapbars.operators.blocks import BlockRange, block_range, with_block_time
-from swapbars.operators.catalog import check_factories, check_pairs
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import LOG_COUNTS, ExtractionReport, extraction
-from swapbars.plans.pool_index import SearchReport, build_pool_index, find_pools
+from swapbars.plans.pool_index import SearchReport, build_pool_index, check_inputs, find_pools, search_counts, with_requests
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
-from swapbars.sources import csv_files
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,16 +53,12 @@ def run(
         spec: The interval and the measures of the bars.
         clip: Stop before the first block at or after ``end``, which otherwise is included and may open a bar.
     """
-    spark = warehouse.spark
-    stores = Stores(spark, output_folder, warehouse.layouts)
+    stores = Stores(warehouse.spark, output_folder, warehouse.layouts)
     blocks = block_range(warehouse.table("chain_blocks"), start, end, time_zone)
     if clip:
         blocks = BlockRange(blocks.first, blocks.last - 1)
 
-    requested = warehouse.with_tables(
-        factories=csv_files.read_factories(spark, factories_csv), token_pairs=csv_files.read_pairs(spark, pairs_csv)
-    )
-    search = build_pool_index(requested, stores)
+    search = build_pool_index(with_requests(warehouse, factories_csv, pairs_csv), stores)
     with extraction(warehouse.only_pools(stores.pool_index.read()).only_blocks(blocks), stores) as extracted:
         refresh_bars(warehouse, stores, spec, extracted)
 
@@ -77,28 +71,15 @@ def run(
 def count_run(warehouse: Warehouse, blocks: BlockRange, interval: times.Interval) -> DataFrame:
     """What a run into empty stores would find, skip and make, as ``metric`` and ``total``. Touches no store."""
     index = stage(find_pools(warehouse).select("pool_address"))
-    counts = [_search_counts(warehouse, index), _log_counts(warehouse.only_pools(index).only_blocks(blocks), interval)]
-    return reduce(DataFrame.unionByName, (row.unpivot([], row.columns, "metric", "total") for row in counts))
-
-
-def _search_counts(warehouse: Warehouse, index: DataFrame) -> DataFrame:
-    kinds = [
-        check_factories(warehouse.table("factories")).selectExpr("if(reject_reason IS NULL, 'rule', 'bad_rule') AS kind"),
-        check_pairs(warehouse.table("token_pairs")).selectExpr("if(reject_reason IS NULL, 'pair', 'bad_pair') AS kind"),
-        index.selectExpr("'pool' AS kind"),
+    counts = [
+        search_counts(check_inputs(warehouse), index),
+        _log_counts(warehouse.only_pools(index).only_blocks(blocks), interval),
     ]
-    return reduce(DataFrame.unionByName, kinds).agg(
-        *aliased(
-            factories_rejected="count_if(kind = 'bad_rule')",
-            pairs_rejected="count_if(kind = 'bad_pair')",
-            pools_found="count_if(kind = 'pool')",
-            pools_missed="count_if(kind = 'rule') * count_if(kind = 'pair') - count_if(kind = 'pool')",
-        )
-    )
+    return reduce(DataFrame.unionByName, (row.unpivot([], row.columns, "metric", "total") for row in counts))
 
 
 def _log_counts(warehouse: Warehouse, interval: times.Interval) -> DataFrame:
-    logs = with_block_time(warehouse.decoded_logs(warehouse.known_pools("decimals")), warehouse.table("chain_blocks"))
+    logs = with_block_time(warehouse.decoded_logs(warehouse.known_pools()), warehouse.table("chain_blocks"))
     is_scaled_swap = "reject_reason IS NULL AND decimals0 + decimals1 IS NOT NULL"
     bucket = f"if({is_scaled_swap}, floor(unix_seconds(block_ts) / {times.interval_seconds(interval)}), NULL)"
     counts = {**LOG_COUNTS, "swaps_in_bars": f"count({bucket})", "bars": f"max({bucket}) - min({bucket}) + 1"}

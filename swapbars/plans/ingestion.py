@@ -50,7 +50,7 @@ def ingested_blocks(stores: Stores) -> AppendOnlyTable:
 
 def ingest_replies(replies: DataFrame, stores: Stores) -> None:
     """Add the logs and block times in raw replies to their tables, and quarantine the failed replies."""
-    stores.set_aside("node_replies", node_replies.check_replies(replies))
+    stores.set_aside({"node_replies": node_replies.check_replies(replies)})
     ingested_logs(stores).append_new(node_replies.parse_logs(replies))
     ingested_blocks(stores).append_new(node_replies.parse_blocks(replies))
 
@@ -58,7 +58,7 @@ def ingest_replies(replies: DataFrame, stores: Stores) -> None:
 def refresh_tokens(replies: DataFrame, stores: Stores) -> DataFrame:
     """Merge the token state in raw replies into the token store; returns its rows with their ``outcome``."""
     answers = stage(node_replies.check_token_answers(replies))
-    stores.set_aside("token_answers", answers)
+    stores.set_aside({"token_answers": answers})
     merged = node_replies.merge_token_answers(stores.tokens.read(), accepted(answers))
     stores.tokens.replace(merged)
     return merged

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from swapbars.functions import aliased
 from swapbars.operators.catalog import check_factories, check_pairs
 from swapbars.operators.pools import resolve_pools
 from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import Stores
+from swapbars.sources.csv_files import read_factories, read_pairs
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,26 +30,45 @@ class SearchReport:
     pools_missed: int
 
 
+def with_requests(warehouse: Warehouse, factories_csv: str, pairs_csv: str) -> Warehouse:
+    """A view of the warehouse whose catalog and pair list come from CSV files."""
+    spark = warehouse.spark
+    return warehouse.with_tables(factories=read_factories(spark, factories_csv), token_pairs=read_pairs(spark, pairs_csv))
+
+
+def check_inputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The checked catalog and pair list, by table name."""
+    return {
+        "factories": check_factories(warehouse.table("factories")),
+        "token_pairs": check_pairs(warehouse.table("token_pairs")),
+    }
+
+
 def find_pools(warehouse: Warehouse) -> DataFrame:
     """The pool of every valid requested pair under every usable catalog row that has one."""
-    rules = accepted(check_factories(warehouse.table("factories")))
-    pairs = accepted(check_pairs(warehouse.table("token_pairs")))
+    rules, pairs = map(accepted, check_inputs(warehouse).values())
     return resolve_pools(rules, pairs, warehouse.table("pool_registry"))
 
 
+def search_counts(checked: Mapping[str, DataFrame], index: DataFrame) -> DataFrame:
+    """One row with the fields of ``SearchReport``. Misses are counted without ever being listed."""
+    kinds = [rows.selectExpr(f"'{name}' AS kind", "reject_reason IS NULL AS is_good") for name, rows in checked.items()]
+    combinations = "count_if(kind = 'factories' AND is_good) * count_if(kind = 'token_pairs' AND is_good)"
+    return reduce(DataFrame.union, [*kinds, index.selectExpr("'pool'", "true")]).agg(
+        *aliased(
+            factories_rejected="count_if(kind = 'factories' AND NOT is_good)",
+            pairs_rejected="count_if(kind = 'token_pairs' AND NOT is_good)",
+            pools_found="count_if(kind = 'pool')",
+            pools_missed=f"{combinations} - count_if(kind = 'pool')",
+        )
+    )
+
+
 def build_pool_index(warehouse: Warehouse, stores: Stores) -> SearchReport:
     """Quarantine unusable catalog rows and pairs, and replace the pool index with what the others resolve to."""
-    rules, bad_rules = _screen(stores, "factories", check_factories(warehouse.table("factories")))
-    pairs, bad_pairs = _screen(stores, "token_pairs", check_pairs(warehouse.table("token_pairs")))
-    found = stores.pool_index.replace(find_pools(warehouse))
-    report = SearchReport(bad_rules, bad_pairs, pools_found=found, pools_missed=rules * pairs - found)
+    checked = check_inputs(warehouse)
+    stores.set_aside(checked)
+    stores.pool_index.replace(find_pools(warehouse))
+    report = SearchReport(**search_counts(checked, stores.pool_index.read()).first().asDict())
     log.info("%s", report)
     return report
-
-
-def _screen(stores: Stores, stage: str, checked: DataFrame) -> tuple[int, int]:
-    """Quarantine the bad rows, and count the good and the bad."""
-    ((good, bad),) = checked.selectExpr("count(*) - count(reject_reason)", "count(reject_reason)").collect()
-    if bad:
-        stores.set_aside(stage, checked)
-    return good, bad

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,16 @@ class BarSpec:
     fill_gaps: bool = True
     name: str = "bars"
 
+    @classmethod
+    def priced(cls, interval: times.Interval) -> BarSpec:
+        """Candles with volumes, mean price and digest, for the buckets with trading."""
+        return cls(interval, (*bars.VOLUMES, *bars.OHLC, "mean_price", "digest"), fill_gaps=False, name="candles")
+
+    @property
+    def folder(self) -> str:
+        """A relative path that only this kind of bar has."""
+        return f"{self.name}/{self.seconds}s"
+
     @property
     def seconds(self) -> int:
         """The length in seconds."""
@@ -95,23 +106,26 @@ class Stores:
 
     def bars(self, spec: BarSpec) -> DailyTable:
         """The bars of one kind."""
-        return DailyTable(self.spark, f"{self.folder}/{spec.name}/{spec.seconds}s", spec.schema, ("start_ts", *schemas.SERIES))
+        return DailyTable(self.spark, f"{self.folder}/{spec.folder}", spec.schema, ("start_ts", *schemas.SERIES))
 
     def progress(self, spec: BarSpec) -> AppendOnlyTable:
         """The block ranges whose swaps, and bars of this kind, a backfill has finished."""
-        path = f"{self.folder}/progress/{spec.name}/{spec.seconds}s"
+        path = f"{self.folder}/progress/{spec.folder}"
         return AppendOnlyTable(self.spark, path, "first BIGINT, last BIGINT", ("first", "last"))
 
-    def set_aside(self, stage: str, checked: DataFrame, **wanted: Collection[object]) -> int:
-        """Quarantine the rows that failed a check, unless they are there already; returns how many were new."""
-        rejects = rejected(checked).selectExpr(
-            f"'{stage}' AS stage",
-            "reject_reason",
-            "record",
-            "sha2(record, 256) AS record_id",
-            "block_number" if "block_number" in checked.columns else "bigint(NULL) AS block_number",
-        )
-        return self.quarantine.append_new(rejects, from_stage=[stage], **wanted)
+    def set_aside(self, checked: Mapping[str, DataFrame], **wanted: Collection[object]) -> int:
+        """Quarantine the rows that failed each stage's check, unless they are there; returns how many were new."""
+        rejects = [
+            rejected(rows).selectExpr(
+                f"'{stage}' AS stage",
+                "reject_reason",
+                "record",
+                "sha2(record, 256) AS record_id",
+                "block_number" if "block_number" in rows.columns else "bigint(NULL) AS block_number",
+            )
+            for stage, rows in checked.items()
+        ]
+        return self.quarantine.append_new(reduce(DataFrame.union, rejects), from_stage=list(checked), **wanted)
 
     @property
     def _swap_schema(self) -> str:

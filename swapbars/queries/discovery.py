@@ -19,7 +19,7 @@ def load_factory_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = saved_as_csv(Warehouse(spark, sf_dir).table("factories"), stores, "factories")
     checked = catalog.check_factories(csv_files.read_factories(spark, path))
     saved_as_parquet(accepted(checked), stores, "lookup_rules")
-    stores.set_aside("factories", checked)
+    stores.set_aside({"factories": checked})
     return checked.select("dex", "factory_address", "method", "fee", "n_abi_entries", "reject_reason")
 
 
@@ -29,7 +29,7 @@ def load_token_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = saved_as_csv(Warehouse(spark, sf_dir).table("token_pairs"), stores, "token_pairs")
     checked = catalog.check_pairs(csv_files.read_pairs(spark, path))
     saved_as_parquet(accepted(checked), stores, "requested_pairs")
-    stores.set_aside("token_pairs", checked)
+    stores.set_aside({"token_pairs": checked})
     return catalog.with_request_counts(checked).select(
         "token_a", "token_b", "token_a_name", "token_b_name", *PAIR, "n_requests", "reject_reason"
     )

@@ -22,7 +22,7 @@ def import_swap_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
     parsed = stage(swap_files.parse_lines(warehouse.table("swap_file_lines"), warehouse.table("protocols")))
     saved_as_parquet(accepted(parsed), stores, "imported_swaps")
-    stores.set_aside("swap_files", parsed)
+    stores.set_aside({"swap_files": parsed})
     return parsed.select("line_id", "dex", "pair_label", "tx_hash", "block_ts", *ALL_AMOUNT_CELLS, "reject_reason")
 
 

@@ -27,8 +27,7 @@ def stream_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     logs, schedule = _replayed_logs(warehouse), Schedule(f"{stores.folder}/checkpoint")
     for held_back in (1, 0):
         play(store_streams.stream_swaps(logs.stream(), warehouse, stores, schedule), [logs], leave=held_back)
-    stored = stores.swaps.read().join(warehouse.table("protocols"), "dex")
-    swaps = trades.with_nets(trades.with_flows(stored))
+    swaps = trades.with_nets(warehouse.with_pools(stores.swaps.read()))
     return swaps.select(*LOG_KEY, "block_number", "block_ts", "dex", "pool_address", "net0", "net1", "trader")
 
 

@@ -121,7 +121,7 @@ def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
                 break
     backfill.backfill(warehouse, Stores(spark, stores.folder), spec, ranges)
 
-    swaps = stores.swaps.read().drop("dex").join(warehouse.known_pools(), "pool_address")
+    swaps = warehouse.with_pools(stores.swaps.read())
     swap_totals = swaps.groupBy(*SERIES).agg(*aliased(n_swaps="count(*)", last_block="max(block_number)"))
     sums = [F.count("*").alias("n_bars"), *(F.sum(name).alias(name) for name in bars.VOLUMES)]
     return swap_totals.join(stores.bars(spec).read().groupBy(*SERIES).agg(*sums), list(SERIES), "left").fillna(0)

@@ -57,7 +57,7 @@ def quarantine_bad_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, sf_dir)
     shown = [*LOG_KEY, "block_number", "pool_address", "dex", "reject_reason"]
     rejects = stage(rejected(warehouse.decoded_logs(warehouse.all_pools(), keep_redelivered=True)).select(*shown, "record").distinct())
-    fresh_stores(spark).set_aside("logs", rejects)
+    fresh_stores(spark).set_aside({"logs": rejects})
     return rejects.select(*shown)
 
 
@@ -71,7 +71,7 @@ def time_to_block(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scale_swap_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trade tape: every stored swap with its symbols, volumes in whole tokens, price and side."""
     warehouse = Warehouse(spark, sf_dir)
-    swaps = trades.coerce_amounts(warehouse.stored_swaps(warehouse.known_pools("decimals")))
+    swaps = trades.coerce_amounts(warehouse.stored_swaps(warehouse.known_pools()))
     tape = warehouse.with_symbols(trades.with_volumes(trades.with_flows(swaps)))
     return tape.select("row_id", *SERIES, "symbol0", "symbol1", "block_ts", "volume0", "volume1", "price", "side")
 

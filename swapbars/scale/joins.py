@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from swapbars.scale.scratch import stage
+from swapbars.scale.scratch import stage, stage_and_measure
 from swapbars.session import MAX_BROADCAST_BYTES
 
 _BYTES_PER_FIELD = 24
 
 
-def is_small(table: DataFrame) -> bool:
-    """Measure a table of flat rows, and say whether it may be sent to every executor."""
-    texts = [f"coalesce(octet_length(`{f.name}`), 0)" for f in table.schema if isinstance(f.dataType, StringType)]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
-    ((total,),) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return total <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare flat rows to be joined to a large table, possibly many times.
+
+    They are staged and measured in one pass, and marked for broadcast only if they are small enough.
+    Otherwise joins shuffle on their key, and Spark splits the partitions of busy keys.
+    """
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)]
+    staged, size = stage_and_measure(rows, f"coalesce(sum({' + '.join(sizes)}), 0)")
+    return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession) else staged
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars import filesystem
-from swapbars.session import is_local
+from swapbars.session import is_local, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,11 +43,13 @@ def stage_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Hashes and amounts hardly repeat, so the cache's dictionary encoding would only cost time.
+    with temporary_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -51,12 +51,13 @@ def read_published_bars(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PUBLISHED_SCHEMA)
 
 
-def write_pair_files(bars: DataFrame, path: str, layout: str = "volumes") -> None:
-    """Write one folder per pair in one of ``PAIR_FILE_HEADERS``. Addresses name it, since symbols clash."""
+def write_pair_files(bars: DataFrame, path: str, layout: str = "volumes", folder_per_pair: bool = True) -> None:
+    """Write bars in one of ``PAIR_FILE_HEADERS``, pair by pair. Addresses name the folders, as symbols clash."""
     header = PAIR_FILE_HEADERS[layout]
+    folders = ["pair"] if folder_per_pair else []
     named = bars.withColumn("pair", F.concat_ws("-", *PAIR))
     ordered = named.repartition("pair").sortWithinPartitions("pair", "dex", "start_ts")
-    csv_writer(ordered.select("pair", *header).toDF("pair", *header.values())).partitionBy("pair").save(path)
+    csv_writer(ordered.select(*folders, *header).toDF(*folders, *header.values())).partitionBy(*folders).save(path)
 
 
 def read_pair_files(spark: SparkSession, path: str) -> DataFrame:

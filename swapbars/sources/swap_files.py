@@ -45,7 +45,12 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
     A busy series is cut into consecutive part files, each with the header, written by different tasks.
     """
-    cells = swaps.withColumns(columns(series="concat_ws('-', dex, token0, token1)", sender="sender_word", recipient="recipient_word"))
+    # Files hold whole topics. Freshly decoded swaps still have them, stored ones only the addresses in them.
+    topics = {
+        party: f"{party}_word" if f"{party}_word" in swaps.columns else addresses.to_word(party)
+        for party in ("sender", "recipient")
+    }
+    cells = swaps.withColumns(columns(series="concat_ws('-', dex, token0, token1)", **topics))
     with cached(cells.select("layout", "series", "block_number", "log_index", *_CELLS)) as rows:
         order = ("series", "block_number", "log_index", "tx_hash")
         for number, (layout, header) in enumerate(HEADERS.items()):

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swapbars import filesystem
 from swapbars.functions import columns, times
@@ -19,6 +20,7 @@ from swapbars.scale.joins import join_null_safe
 from swapbars.scale.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LANES = 8
 _DAY_OF_BAR = times.utc_date("start_ts")
 
 
@@ -31,7 +33,7 @@ class _Table:
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return self.empty().columns
+        return StructType.fromDDL(self.schema).fieldNames()
 
     def empty(self) -> DataFrame:
         """No rows, with the table's schema."""
@@ -45,7 +47,10 @@ class _Table:
 
     def _write(self, rows: DataFrame, path: str, mode: str, partitions: Mapping[str, str]) -> int:
         # Rebalancing merges small partitions and splits large ones, so files get a sensible size.
-        placed = self._conformed(rows).withColumns(columns(**partitions)).hint("rebalance", *partitions)
+        # A few lanes per folder keep tasks busy when the rows fall into only one or two folders.
+        lane = f"pmod(hash({', '.join(self.columns[:3])}), {_LANES})"
+        routed = self._conformed(rows).withColumns(columns(**partitions, _lane=lane))
+        placed = routed.hint("rebalance", *partitions, "_lane").drop("_lane")
         written = Observation()
         writer = placed.observe(written, F.count("*").alias("rows")).write.mode(mode).partitionBy(*partitions)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

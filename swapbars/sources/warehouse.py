@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from copy import copy
 from functools import cache
 
@@ -14,10 +14,12 @@ from swapbars.operators import decoding, trades
 from swapbars.operators.blocks import BlockRange, with_block_time
 from swapbars.operators.pools import with_protocol, with_token_fields
 from swapbars.operators.rejects import accepted
-from swapbars.scale.joins import is_small
+from swapbars.scale.joins import lookup_table
 from swapbars.schemas import INPUT_TABLES
 from swapbars.session import apply_planning_defaults
 
+_POOL_TABLES = frozenset({"pool_contracts", "protocols", "tokens"})
+
 
 class Warehouse:
     """A folder with one Parquet data set, ``<name>.parquet``, per input table.
@@ -34,7 +36,7 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self.layouts = tuple(layouts)
         self._tables: dict[str, DataFrame] = {}
-        self._pools_are_small = cache(lambda: is_small(self.table("pool_contracts")))
+        self._pools = cache(self._describe_pools)
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
@@ -48,39 +50,38 @@ class Warehouse:
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """A view of this warehouse in which the named tables are replaced."""
-        changed = self._replacing(tables)
-        if "pool_contracts" in tables:
-            changed._pools_are_small = cache(lambda: is_small(tables["pool_contracts"]))
-        return changed
+        unknown = set(tables) - set(INPUT_TABLES)
+        if unknown:
+            raise ValueError(f"no such input tables: {sorted(unknown)}")
+        view = copy(self)
+        view._tables = {**self._tables, **tables}
+        if not _POOL_TABLES.isdisjoint(tables):
+            view._pools = cache(view._describe_pools)
+        return view
 
     def only_pools(self, index: DataFrame) -> Warehouse:
         """A view that knows only the pools whose ``pool_address`` is listed, each once."""
         listed = self.table("pool_contracts").join(index.select("pool_address"), "pool_address", "left_semi")
-        return self._replacing({"pool_contracts": listed})
+        return self.with_tables(pool_contracts=listed)
 
     def only_blocks(self, blocks: BlockRange) -> Warehouse:
         """A view whose logs are those of a block range."""
-        in_range = {name: blocks.select(self.table(name)) for name in ("chain_logs", "chain_blocks")}
-        return self._replacing(in_range)
+        return self.with_tables(**{name: blocks.select(self.table(name)) for name in ("chain_logs", "chain_blocks")})
 
-    def all_pools(self, *token_fields: str) -> DataFrame:
-        """Every pool with its ``layout``, ``swap_topic`` and fixed-size ``token_fields``, ready to join.
+    def all_pools(self) -> DataFrame:
+        """Every pool with its ``layout``, ``swap_topic``, and its tokens' ``decimals`` and ``is_stable``.
 
-        It is marked for broadcast only if the pool table has been measured and is small enough. Otherwise
-        joins shuffle by pool, and Spark splits the partitions of busy pools.
+        It is built on first use, shared with all views, and broadcast if its measured size allows.
         """
-        pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
-        if token_fields:
-            pools = with_token_fields(pools, self.table("tokens"), *token_fields)
-        return F.broadcast(pools) if self._pools_are_small() else pools
+        return self._pools()
 
-    def known_pools(self, *token_fields: str) -> DataFrame:
+    def known_pools(self) -> DataFrame:
         """The pools whose swaps can be decoded."""
-        return self.all_pools(*token_fields).where("layout IS NOT NULL")
+        return self.all_pools().where("layout IS NOT NULL")
 
     def scaled_pools(self) -> DataFrame:
         """The known pools whose amounts can be turned into whole tokens."""
-        return self.known_pools("decimals", "is_stable").where("decimals0 IS NOT NULL AND decimals1 IS NOT NULL")
+        return self.all_pools().where("layout IS NOT NULL AND decimals0 IS NOT NULL AND decimals1 IS NOT NULL")
 
     def with_symbols(self, rows: DataFrame) -> DataFrame:
         """Add ``symbol0`` and ``symbol1``."""
@@ -117,19 +118,19 @@ class Warehouse:
         timed = self.stored_swaps(self.scaled_pools()).where("block_ts IS NOT NULL")
         return trades.with_volumes(trades.with_flows(trades.coerce_amounts(timed)))
 
+    def with_pools(self, swaps: DataFrame) -> DataFrame:
+        """Rows of a swap store with their pool's columns and their flows, like ``dated_log_swaps``."""
+        described = swaps.drop("dex").join(self.known_pools(), "pool_address")
+        return trades.with_flows(described.withColumn("position", F.expr(decoding.CHAIN_POSITION)), self.layouts)
+
     def as_trades(self, swaps: DataFrame) -> DataFrame:
         """Rows of a swap store as trades; those without a time or decimals are left out."""
-        timed = swaps.drop("dex").where("block_ts IS NOT NULL").join(self.scaled_pools(), "pool_address")
-        placed = timed.withColumn("position", F.expr(decoding.CHAIN_POSITION))
-        return trades.with_volumes(trades.with_flows(placed, self.layouts))
+        usable = "block_ts IS NOT NULL AND decimals0 IS NOT NULL AND decimals1 IS NOT NULL"
+        return trades.with_volumes(self.with_pools(swaps).where(usable))
 
     def _swaps_of(self, pools: DataFrame, keep_redelivered: bool) -> DataFrame:
         return trades.with_flows(accepted(self.decoded_logs(pools, keep_redelivered)), self.layouts)
 
-    def _replacing(self, tables: Mapping[str, DataFrame]) -> Warehouse:
-        unknown = set(tables) - set(INPUT_TABLES)
-        if unknown:
-            raise ValueError(f"no such input tables: {sorted(unknown)}")
-        changed = copy(self)
-        changed._tables = {**self._tables, **tables}
-        return changed
+    def _describe_pools(self) -> DataFrame:
+        pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
+        return lookup_table(with_token_fields(pools, self.table("tokens"), "decimals", "is_stable"))
