@@ -69,8 +69,7 @@ def stream_block_time_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     logs = _replayed_logs(warehouse)
     blocks = Replay.in_order_of(warehouse.table("chain_blocks"), "block_ts", DELIVERIES)
     matched = block_times.match_block_times(logs.stream(), blocks.stream(), warehouse)
-    writer = matched.writeStream.format("parquet").option("path", f"{folder}/matched")
-    play(Schedule(f"{folder}/checkpoint").start(spark, writer), [logs, blocks])
+    play(Schedule(f"{folder}/checkpoint").append_to_files(matched, f"{folder}/matched"), [logs, blocks])
     return spark.read.schema(matched.schema).parquet(f"{folder}/matched")
 
 
@@ -89,7 +88,7 @@ def _keep_current(
     warehouse, folder = Warehouse(spark, sf_dir), fresh_stores(spark).folder
     logs = _replayed_logs(warehouse)
     updates = aggregate(aggregates.live_trades(logs.stream(), warehouse))
-    table = DailyTable(spark, f"{folder}/result", ", ".join(map(" ".join, updates.dtypes)), ("start_ts", *by))
+    table = DailyTable.for_rows(updates, f"{folder}/result", ("start_ts", *by))
     for held_back in stops:
         play(Schedule(f"{folder}/checkpoint").for_each_batch(updates, table.upsert), [logs], leave=held_back)
     return table.read()

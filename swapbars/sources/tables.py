@@ -127,6 +127,11 @@ class DailyTable(_VersionedTable):
 
     keys: Sequence[str]
 
+    @classmethod
+    def for_rows(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> DailyTable:
+        """A table with the columns of ``rows``, which may be a stream."""
+        return cls(rows.sparkSession, path, ", ".join(map(" ".join, rows.dtypes)), keys)
+
     def read(self) -> DataFrame:
         """The latest complete version of every day; no rows if the table is absent."""
         return self._read_folders(self._current_days().values())

@@ -48,3 +48,7 @@ class Schedule:
         """Hand each batch's new or changed rows to ``save``, which must bear seeing a batch twice."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: save(batch))
         return self.start(rows.sparkSession, writer)
+
+    def append_to_files(self, rows: DataFrame, path: str) -> StreamingQuery:
+        """Append each row exactly once to a Parquet table."""
+        return self.start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))

@@ -47,10 +47,9 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return _in_order(tuple(row.values()) for row in dicts(rows.select(*names or rows.columns)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Check names, types and rows in any order. Doubles may differ by rounding."""
-    got = to_table(actual)
-    wanted = to_table(expected) if isinstance(expected, DataFrame) else expected
+    got, wanted = (to_table(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert list(zip(got.column_names, got.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     got_rows, wanted_rows = (_in_order(zip(*table.to_pydict().values())) for table in (got, wanted))
