@@ -12,6 +12,8 @@ from swapbars.operators import bars
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
 
+_SHOWN = (*SERIES, "start_ts", "n_trades", "previous_trades")
+
 
 def hourly_examples(trades: DataFrame, until: times.Instant) -> DataFrame:
     """One example per series and hour, quiet ones included, from after its first trade's hour up to ``until``.
@@ -55,17 +57,20 @@ def train(examples: DataFrame) -> LinearRegressionModel:
 
 def forecast(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Each example's true count, the count of the hour before, and the model's ``forecast``."""
-    predicted = model.transform(examples)
-    return predicted.selectExpr(*SERIES, "start_ts", "n_trades", "previous_trades", "greatest(expm1(prediction), 0) AS forecast")
+    return model.transform(examples).selectExpr(*_SHOWN, "greatest(expm1(prediction), 0) AS forecast")
 
 
 def backtest(trades: DataFrame, test_from: times.Instant, test_until: times.Instant, model_path: str) -> DataFrame:
     """Train on the hours before ``test_from``, save the model, and forecast the later hours with the saved one.
 
-    Only series that traded during the training period are forecast.
+    Only series that traded during the training period are forecast. If there is nothing to learn from,
+    the forecast is the previous hour's count.
     """
     cutoff = f"timestamp_seconds({times.epoch_seconds(test_from)})"
     examples = hourly_examples(trades, test_until)
-    train(examples.where(f"start_ts < {cutoff}")).save(model_path)
+    past = examples.where(f"start_ts < {cutoff}")
     held_out = examples.where(f"start_ts >= {cutoff} AND first_ts < {cutoff}")
+    if past.isEmpty():
+        return held_out.selectExpr(*_SHOWN, "double(previous_trades) AS forecast")
+    train(past).save(model_path)
     return forecast(LinearRegressionModel.load(model_path), held_out)

@@ -11,6 +11,7 @@ from swapbars.operators.pools import with_protocol
 from swapbars.operators.rejects import as_record
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import cached
+from swapbars.schemas import SERIES
 from swapbars.sources.csv_files import csv_writer
 
 # Each layout's columns in file order, under the header names that existing readers expect.
@@ -37,7 +38,7 @@ HEADERS = {
 }
 _CELLS = tuple(dict.fromkeys(name for header in HEADERS.values() for name in header))
 _IS_DATA_LINE = "line_text != '' AND NOT startswith(line_text, 'transactionHash,')"
-_SERIES_NAME = r"r'(?s)\A(.*)-(0x[0-9a-f]{40})-(0x[0-9a-f]{40})\z'"
+_SERIES_FOLDER = r"r'(?s)\Aseries=(.*)-(0x[0-9a-f]{40})-(0x[0-9a-f]{40})\z'"
 
 
 def write_swap_files(swaps: DataFrame, path: str) -> None:
@@ -61,10 +62,12 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The swap lines that ``write_swap_files`` wrote, numbered from 1 per series in the order they lie in."""
-    text = spark.read.schema("value STRING, series STRING").text(path)
-    lines = _numbered(_located(text, "series").where(_IS_DATA_LINE), ["series"], "line_no")
-    parts = {name: f"regexp_extract(series, {_SERIES_NAME}, {i})" for i, name in enumerate(("dex", "token0", "token1"), 1)}
-    return lines.select(*aliased(**parts), "line_no", "line_text")
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    located = _located(text, "split_part(_metadata.file_path, '/', -2) AS folder").where(_IS_DATA_LINE)
+    # Folder names are escaped once by the writer, and once more as part of a URL.
+    series = _unescaped(_unescaped("folder"))
+    parts = {name: f"regexp_extract({series}, {_SERIES_FOLDER}, {group})" for group, name in enumerate(SERIES, 1)}
+    return _numbered(located, ["folder"], "line_no").select(*aliased(**parts), "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     These files hold no other record of the order of swaps, on which digests depend.
     """
-    located = _located(spark.read.text(path), "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    located = _located(spark.read.text(path), f"{_unescaped('_metadata.file_name')} AS file_name")
     return _numbered(located, [], "line_id").select("line_id", "file_name", "line_text")
 
 
@@ -128,6 +131,10 @@ def _cell(name: str) -> str:
     return by_layout(BUILT_IN, lambda layout: places.get(layout.name))
 
 
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def _located(text: DataFrame, key: str) -> DataFrame:
     """Lines with the file split they come from and a number that rises within that split."""
     split = "struct(length(_metadata.file_path) AS size, _metadata.file_path, _metadata.file_block_start)"
