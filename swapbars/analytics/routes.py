@@ -8,27 +8,11 @@ from pyspark.sql import functions as F
 from swapbars.functions import aliased, columns, wide_ints
 from swapbars.functions.wide_ints import Limbs
 from swapbars.operators.trades import sided, with_amounts_exchanged, with_direction
-from swapbars.scale.digests import joined_in_order
 from swapbars.scale.ordered import Frame, Last, OrderedGroups, Sum, with_previous
 from swapbars.scale.scratch import stage
 
 _HOP_ORDER = ("block_number", "log_index")
-
-
-def _routes(sided_swaps: DataFrame, carried: list[str], **more: str) -> DataFrame:
-    """One row per transaction with several swaps, with ``more`` aggregates over the ``carried`` columns."""
-    hops = with_direction(sided_swaps).select("tx_hash", *_HOP_ORDER, "pool_address", "paid_token", "received_token", *carried)
-    chained = with_previous(hops, ["tx_hash"], _HOP_ORDER, "received_token").withColumn("hop", F.struct(*_HOP_ORDER))
-    routes = chained.groupBy("tx_hash").agg(
-        *aliased(
-            n_swaps="count(*)",
-            token_in="min_by(paid_token, hop)",
-            token_out="max_by(received_token, hop)",
-            is_linked="bool_and(previous.received_token = paid_token)",
-            **more,
-        )
-    )
-    return routes.where("n_swaps >= 2")
+_HOP = (*_HOP_ORDER, "pool_address", "paid_token", "received_token")
 
 
 def swap_routes(swaps: DataFrame) -> DataFrame:
@@ -36,41 +20,55 @@ def swap_routes(swaps: DataFrame) -> DataFrame:
 
     In a ``chain`` each swap pays what the one before received; a ``cycle`` is a chain that ends in the
     token it began with; a ``split`` spreads one exchange over several swaps; anything else is ``mixed``.
+    A transaction's swaps are listed because ``pool_path`` names them all in one cell anyway.
     """
-    routes = _routes(
-        sided(swaps),
-        ["dex"],
-        n_pools="bigint(size(collect_set(pool_address)))",
-        n_dexes="bigint(size(collect_set(dex)))",
-        pool_path=joined_in_order("pool_address", "hop", separator=">"),
-        is_split="min(paid_token) = max(paid_token) AND min(received_token) = max(received_token)",
+    hops = f"sort_array(collect_list(struct({', '.join(_HOP)}, dex)))"
+    routes = with_direction(sided(swaps)).groupBy("tx_hash").agg(*aliased(n_swaps="count(*)", hops=hops))
+    is_linked = "slice(hops.paid_token, 2, size(hops) - 1) = slice(hops.received_token, 1, size(hops) - 1)"
+    token_in, token_out = "hops[0].paid_token", "element_at(hops, -1).received_token"
+
+    def count_of(field: str) -> str:
+        return f"bigint(size(array_distinct(hops.{field})))"
+
+    kind = f"""CASE WHEN {is_linked} THEN if({token_in} = {token_out}, 'cycle', 'chain')
+                    WHEN {count_of("paid_token")} = 1 AND {count_of("received_token")} = 1 THEN 'split'
+                    ELSE 'mixed'
+               END"""
+    described = aliased(
+        n_pools=count_of("pool_address"),
+        n_dexes=count_of("dex"),
+        token_in=token_in,
+        token_out=token_out,
+        pool_path="array_join(hops.pool_address, '>')",
+        kind=kind,
     )
-    kind = """CASE WHEN is_linked AND token_in = token_out THEN 'cycle'
-                   WHEN is_linked THEN 'chain'
-                   WHEN is_split THEN 'split'
-                   ELSE 'mixed'
-              END"""
-    return routes.select("tx_hash", "n_swaps", "n_pools", "n_dexes", "token_in", "token_out", "pool_path", *aliased(kind=kind))
+    return routes.where("n_swaps >= 2").select("tx_hash", "n_swaps", *described)
 
 
 def cyclic_arbitrage(swaps: DataFrame) -> DataFrame:
     """Per trader and token: the cycles through several pools that they closed, and their exact raw gain."""
-    routes = _routes(
-        with_amounts_exchanged(sided(swaps)),
-        ["paid", "received", "trader"],
-        has_several_pools="min(pool_address) < max(pool_address)",
-        stake="min_by(paid, hop)",
-        payout="max_by(received, hop)",
-        closer="max_by(trader, hop)",
+    exchanges = with_direction(with_amounts_exchanged(sided(swaps)))
+    hops = exchanges.select("tx_hash", *_HOP, "paid", "received", "trader")
+    chained = with_previous(hops, ["tx_hash"], _HOP_ORDER, "received_token").withColumn("hop", F.struct(*_HOP_ORDER))
+    routes = chained.groupBy("tx_hash").agg(
+        *aliased(
+            n_swaps="count(*)",
+            is_linked="bool_and(previous.received_token = paid_token)",
+            has_several_pools="min(pool_address) < max(pool_address)",
+            opening="min_by(struct(paid_token, paid), hop)",
+            closing="max_by(struct(received_token, received, trader), hop)",
+        )
+    )
+    cycles = routes.where(
+        "is_linked AND has_several_pools AND opening.paid_token = closing.received_token AND closing.trader IS NOT NULL"
     )
-    cycles = routes.where("is_linked AND token_in = token_out AND has_several_pools AND closer IS NOT NULL")
     totals = (
-        cycles.withColumns(columns(gain=(Limbs.parse("payout") - Limbs.parse("stake")).packed()))
-        .groupBy(*aliased(trader="closer", token="token_in"))
+        cycles.withColumns(columns(gain=(Limbs.parse("closing.received") - Limbs.parse("opening.paid")).packed()))
+        .groupBy(*aliased(trader="closing.trader", token="opening.paid_token"))
         .agg(
             *aliased(
                 n_cycles="count(*)",
-                n_gaining=f"count_if({wide_ints.compare('payout', 'stake')} > 0)",
+                n_gaining=f"count_if({wide_ints.compare('closing.received', 'opening.paid')} > 0)",
                 longest="max(n_swaps)",
                 total_gain=Limbs.of("gain").each("sum({})".format).packed(),
             )

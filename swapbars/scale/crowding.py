@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CELLS = 16_384
+# Parts are cut well below the limit, and outnumber the tasks, so that they even out when hashed to tasks.
+_PARTS_PER_LIMIT = 16
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,7 @@ class Crowd:
     Attributes:
         condition: SQL that holds for all their rows. It may also hold for some small groups, but always
             for a whole group or for none of it.
-        partitions: Over how many tasks to spread their rows.
+        partitions: Into how many parts to cut their rows.
     """
 
     condition: str
@@ -37,6 +40,6 @@ def find_crowd(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Crowd | N
     rows_by_cell = dict(sizes.groupBy(F.expr(cell)).sum("_rows").collect())
     if not rows_by_cell:
         return None
-    needed = math.ceil(sum(rows_by_cell.values()) / max_rows)
-    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(_PARTS_PER_LIMIT * sum(rows_by_cell.values()) / max_rows)
+    available = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return Crowd(f"{cell} IN ({', '.join(map(str, sorted(rows_by_cell)))})", min(needed, available))
