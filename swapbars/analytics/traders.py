@@ -14,6 +14,9 @@ from swapbars.scale.ordered import Frame, Max, OrderedGroups, WideSum
 from swapbars.scale.scratch import stage
 from swapbars.schemas import CHAIN_ORDER, PAIR
 
+_ACCOUNT = ("trader", *PAIR)
+_ZERO = ZERO.packed()
+
 
 def wash_trading(trades: DataFrame, min_each_way: int = 2, max_imbalance: float = 0.02) -> DataFrame:
     """Traders who, in one pool on one day, repeatedly buy and sell nearly the same amount of token0."""
@@ -96,48 +99,59 @@ def fifo_profit(trades: DataFrame) -> DataFrame:
     use up purchases from the start, so a purchase is used as far as it lies within the total matched.
     Quantities stay exact integers until each trade's share is known.
     """
-    account = ["trader", *PAIR]
     netted = with_nets(sided(trades).where("trader IS NOT NULL"))
-    moves = netted.selectExpr(*account, *CHAIN_ORDER, "decimals0", "decimals1", "side", "net0", "abs(double(net1)) AS value")
-    zero = ZERO.packed()
+    moves = netted.selectExpr(
+        *_ACCOUNT, *CHAIN_ORDER, "decimals0", "decimals1", "side", "net0", "abs(double(net1)) AS value"
+    )
+    shares = _split_quantities(_running_positions(moves))
+
+    def total(side: str, amount: str, token: int) -> str:
+        return f"sum(if(side = '{side}', {amount}, 0)) / pow(10, first(decimals{token}))"
+
+    used_value = "value * (used / (used + unused))"
+    return shares.groupBy(*_ACCOUNT).agg(
+        *aliased(
+            matched0=total("sell", "used", 0),
+            unmatched0=total("sell", "unused", 0),
+            held0=total("buy", "unused", 0),
+            cost1=total("buy", used_value, 1),
+            proceeds1=total("sell", used_value, 1),
+        )
+    )
+
 
-    def add_quantities(rows: DataFrame) -> DataFrame:
+def _running_positions(moves: DataFrame) -> DataFrame:
+    """The moves of accounts that ever sell, with exact running and final totals as ``Limbs``."""
+
+    def with_changes(rows: DataFrame) -> DataFrame:
         changed = rows.withColumns(columns(change=Limbs.parse("net0").packed()))
-        return changed.withColumns(columns(sale=f"if(side = 'sell', change, {zero})"))
+        return changed.withColumns(columns(sale=f"if(side = 'sell', change, {_ZERO})"))
+
+    def of_sellers(rows: DataFrame) -> DataFrame:
+        return rows.where(f"all_sold != {_ZERO}").withColumns(columns(shortfall=Limbs.of("shortfall").settled()))
 
-    ledger = (
-        OrderedGroups.of(moves, account, CHAIN_ORDER)
-        .transform(add_quantities)
+    accounts = (
+        OrderedGroups.of(moves, _ACCOUNT, CHAIN_ORDER)
+        .transform(with_changes)
         .fold(shortfall=WideSum("change"), sold=WideSum("sale"), all_sold=WideSum("sale", Frame.WHOLE))
-        .transform(lambda rows: rows.where(f"all_sold != {zero}"))
-        .transform(lambda rows: rows.withColumns(columns(shortfall=Limbs.of("shortfall").sortable())))
+        .transform(of_sellers)
         .fold(peak_before=Max("shortfall", Frame.BEFORE), peak=Max("shortfall", Frame.WHOLE))
-        .rows.withColumns(columns(uncovered_before=f"greatest(peak_before, {zero})", uncovered=f"greatest(peak, {zero})"))
     )
-    shortfall, sold, all_sold = Limbs.of("shortfall"), Limbs.of("sold"), Limbs.of("all_sold")
-    sale_beyond_holdings = shortfall - Limbs.of("uncovered_before")
-    bought_beyond_matched = (sold - shortfall) - (all_sold - Limbs.of("uncovered"))
-    shares = (
-        ledger.withColumns(
-            columns(
-                excess=f"if(side = 'sell', {sale_beyond_holdings.packed()}, {bought_beyond_matched.packed()})",
-                quantity=Limbs.parse(wide_ints.magnitude("net0")).packed(),
-            )
-        )
-        .withColumns(columns(rest=f"least(greatest({Limbs.of('excess').sortable()}, {zero}), quantity)"))
-        .withColumns(columns(used=(Limbs.of("quantity") - Limbs.of("rest")).sortable()))
-        .withColumns(columns(**{name: Limbs.of(name).approximate() for name in ("used", "rest", "quantity")}))
+    return accounts.rows.withColumns(
+        columns(uncovered_before=f"greatest(peak_before, {_ZERO})", all_uncovered=f"greatest(peak, {_ZERO})")
     )
 
-    def total(side: str, amount: str, token: int) -> str:
-        return f"sum(if(side = '{side}', {amount}, 0)) / pow(10, first(decimals{token}))"
 
-    return shares.groupBy(*account).agg(
-        *aliased(
-            matched0=total("sell", "used", 0),
-            unmatched0=total("sell", "rest", 0),
-            held0=total("buy", "rest", 0),
-            cost1=total("buy", "value * (used / quantity)", 1),
-            proceeds1=total("sell", "value * (used / quantity)", 1),
-        )
+def _split_quantities(positions: DataFrame) -> DataFrame:
+    """Split each move's quantity into the part that is matched, ``used``, and the rest, ``unused``."""
+    shortfall, sold, change = Limbs.of("shortfall"), Limbs.of("sold"), Limbs.of("change")
+    sold_beyond_holdings = shortfall - Limbs.of("uncovered_before")
+    bought_beyond_matched = (sold - shortfall) - (Limbs.of("all_sold") - Limbs.of("all_uncovered"))
+    excess = f"if(side = 'sell', {sold_beyond_holdings.packed()}, {bought_beyond_matched.packed()})"
+    quantity = f"if(side = 'sell', change, {(ZERO - change).packed()})"
+    return (
+        positions.withColumns(columns(excess=excess, quantity=quantity))
+        .withColumns(columns(unused=f"least(greatest({Limbs.of('excess').settled()}, {_ZERO}), quantity)"))
+        .withColumns(columns(used=(Limbs.of("quantity") - Limbs.of("unused")).settled()))
+        .withColumns(columns(used=Limbs.of("used").approximate(), unused=Limbs.of("unused").approximate()))
     )

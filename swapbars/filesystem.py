@@ -19,13 +19,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new folder under ``parent``. That folder, and nothing else, goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder under ``parent``. That folder, and nothing else, goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._own_path = _locate(spark, self.path)
+        self._file_system.mkdirs(self._own_path)
+        self._file_system.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._own_path, True)
+        self._file_system.cancelDeleteOnExit(self._own_path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

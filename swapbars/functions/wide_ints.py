@@ -101,7 +101,7 @@ class Limbs:
 
     @classmethod
     def of(cls, packed: str) -> Limbs:
-        """The limbs in a struct made by ``packed`` or ``sortable``."""
+        """The limbs in a struct made by ``packed`` or ``settled``."""
         return cls(f"{packed}.high", f"{packed}.mid", f"{packed}.low")
 
     def each(self, change: Callable[[str], str]) -> Limbs:
@@ -118,27 +118,34 @@ class Limbs:
         """The limbs as one struct, to keep them in a column."""
         return f"named_struct('high', {self.high}, 'mid', {self.mid}, 'low', {self.low})"
 
-    def sortable(self) -> str:
-        """A struct with carries settled and only the high limb signed; such structs compare as numbers."""
-        x = Limbs.of("x")
-        out_of_low = _with_carry(self.packed(), x.low, x + Limbs("0", "carry", f"-carry * {_BASE}"))
-        return _with_carry(out_of_low, x.mid, x + Limbs("carry", f"-carry * {_BASE}", "0"))
+    def settled(self) -> str:
+        """A struct whose limbs have one sign and nothing left to carry. Such structs compare as numbers."""
+        is_settled = f"{self.high} = 0 AND {self.mid} = 0 AND abs({self.low}) < {_BASE}"
+        return f"if({is_settled}, {self.packed()}, {self._settle()})"
 
     def approximate(self) -> str:
-        """The value as a double. The limbs must not differ in sign, or they could cancel."""
+        """The value of settled limbs as a double."""
         base = f"1E{_LIMB_DIGITS}"
         return f"((double({self.high}) * {base} + double({self.mid})) * {base} + double({self.low}))"
 
     def text(self) -> str:
         """The exact value as base-10 text without leading zeros."""
-        value, settled = Limbs.of("limbs"), Limbs.of("settled")
-        unsigned = f"if(settled.high < 0, {(ZERO - settled).sortable()}, settled)"
-        lower_limbs = ", ".join(f"lpad(string(plain.{limb}), {_LIMB_DIGITS}, '0')" for limb in ("mid", "low"))
-        digits = f"regexp_replace(concat(string(plain.high), {lower_limbs}), '^0+(?=.)', '')"
-        signed = f"concat(if(settled.high < 0, '-', ''), {let('plain', unsigned, digits)})"
-        general = let("settled", value.sortable(), signed)
+        lower_limbs = ", ".join(f"lpad(string(abs(s.{limb})), {_LIMB_DIGITS}, '0')" for limb in ("mid", "low"))
+        digits = f"regexp_replace(concat(string(abs(s.high)), {lower_limbs}), '^0+(?=.)', '')"
+        signed = f"concat(if(least(s.high, s.mid, s.low) < 0, '-', ''), {digits})"
+        general = let("s", Limbs.of("limbs")._settle(), signed)
         return let("limbs", self.packed(), f"if(limbs.high = 0 AND limbs.mid = 0, string(limbs.low), {general})")
 
+    def _settle(self) -> str:
+        negated_twice = let("positive", (ZERO - Limbs.of("floored"))._floor(), (ZERO - Limbs.of("positive")).packed())
+        return let("floored", self._floor(), f"if(floored.high < 0, {negated_twice}, floored)")
+
+    def _floor(self) -> str:
+        """The same value with both lower limbs in ``[0, base)``, so that the high limb has its sign."""
+        x = Limbs.of("x")
+        out_of_low = _with_carry(self.packed(), x.low, Limbs(x.high, f"{x.mid} + carry", f"{x.low} - carry * {_BASE}"))
+        return _with_carry(out_of_low, x.mid, Limbs(f"{x.high} + carry", f"{x.mid} - carry * {_BASE}", x.low))
+
 
 ZERO = Limbs(*[f"CAST(0 AS {_LIMB_TYPE})"] * 3)
 

@@ -17,7 +17,7 @@ from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.ordered import first_per_group
-from swapbars.scale.scratch import stage
+from swapbars.scale.scratch import scratch_scope, stage
 from swapbars.schemas import SERIES
 from swapbars.sources.warehouse import Warehouse
 
@@ -39,22 +39,21 @@ class CalculationReport:
 
 
 def calculate_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> None:
-    """Make bars from the whole ``stored_swaps`` table and upsert them."""
-    save_bars(warehouse, stores, spec, bars.make_bars(warehouse.stored_trades(), spec.interval, spec.measures))
+    """Make bars from all of the warehouse's ``stored_swaps`` and upsert them; an absent bar store is empty."""
+    save_bars(warehouse, stores, spec, warehouse.stored_trades())
 
 
 def report_calculation(warehouse: Warehouse) -> CalculationReport:
     """Count the stored swaps that enter no bar, and the amounts that count as 0 for being no integers."""
-    swaps = warehouse.table("stored_swaps").join(warehouse.known_pools(), "pool_address", "left")
-    (totals,) = swaps.agg(
-        *aliased(
-            swaps_in_bars="count_if(block_ts IS NOT NULL AND decimals0 + decimals1 IS NOT NULL)",
-            unknown_pool="count_if(layout IS NULL)",
-            without_time="count_if(layout IS NOT NULL AND block_ts IS NULL)",
-            without_decimals="count_if(layout IS NOT NULL AND block_ts IS NOT NULL AND decimals0 + decimals1 IS NULL)",
-            bad_amounts=f"coalesce(sum({count_bad_amounts()}), 0)",
-        )
-    ).collect()
+    swaps = warehouse.table("stored_swaps").join(warehouse.known_pools(with_tokens=True), "pool_address", "left")
+    fate = """CASE WHEN layout IS NULL THEN 'unknown_pool'
+                   WHEN block_ts IS NULL THEN 'without_time'
+                   WHEN decimals0 IS NULL OR decimals1 IS NULL THEN 'without_decimals'
+                   ELSE 'swaps_in_bars'
+              END"""
+    fates = ("swaps_in_bars", "unknown_pool", "without_time", "without_decimals")
+    counts = {name: f"count_if({fate} = '{name}')" for name in fates}
+    totals = swaps.agg(*aliased(**counts, bad_amounts=f"coalesce(sum({count_bad_amounts()}), 0)")).first()
     report = CalculationReport(**totals.asDict())
     log.info("%s", report)
     return report
@@ -63,25 +62,23 @@ def report_calculation(warehouse: Warehouse) -> CalculationReport:
 def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction) -> None:
     """Recompute the buckets that an extraction touched, each from all its stored swaps, and upsert them.
 
-    Only the days around those buckets are read, so the cost follows the batch and not the history.
-    The first time that a kind of bar is asked for, it is made for all stored swaps.
+    Only the swaps of the days around those buckets are read. The first time that a kind of bar is asked
+    for, it is made for all stored swaps.
     """
     if not stores.bars(spec).exists():
-        trades = warehouse.as_trades(stores.swaps.read())
+        save_bars(warehouse, stores, spec, warehouse.as_trades(stores.swaps.read()))
     elif extracted.hours:
-        offered = extracted.swaps.select("pool_address", "block_ts").join(warehouse.scaled_pools(), "pool_address")
-        touched = lookup_table(bars.with_bucket(offered, spec.interval).select(*_BAR_KEY).distinct())
-        stored = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
-        trades = bars.with_bucket(stored, spec.interval).join(touched, _BAR_KEY, "left_semi")
-    else:
-        return
-    save_bars(warehouse, stores, spec, bars.make_bars(trades, spec.interval, spec.measures))
+        nearby = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
+        touched = bars.with_bucket(warehouse.as_trades(extracted.swaps), spec.interval).select(*_BAR_KEY).distinct()
+        with scratch_scope():
+            trades = bars.with_bucket(nearby, spec.interval).join(lookup_table(touched), _BAR_KEY, "left_semi")
+            save_bars(warehouse, stores, spec, trades)
 
 
-def save_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, fresh: DataFrame) -> None:
-    """Upsert non-empty bars, along with any empty ones that the store needs to stay free of gaps."""
+def save_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataFrame) -> None:
+    """Upsert the bars of whole buckets of trades, and any empty bars that keep the store free of gaps."""
     store = stores.bars(spec)
-    fresh = warehouse.with_symbols(fresh)
+    fresh = warehouse.with_symbols(bars.make_bars(trades, spec.interval, spec.measures))
     if not spec.fill_gaps:
         store.upsert(fresh)
     elif store.exists():

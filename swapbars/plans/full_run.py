@@ -79,7 +79,7 @@ def count_run(warehouse: Warehouse, blocks: BlockRange, interval: times.Interval
 
 
 def _log_counts(warehouse: Warehouse, interval: times.Interval) -> DataFrame:
-    logs = with_block_time(warehouse.decoded_logs(warehouse.known_pools()), warehouse.table("chain_blocks"))
+    logs = with_block_time(warehouse.decoded_logs(warehouse.known_pools(with_tokens=True)), warehouse.table("chain_blocks"))
     is_scaled_swap = "reject_reason IS NULL AND decimals0 + decimals1 IS NOT NULL"
     bucket = f"if({is_scaled_swap}, floor(unix_seconds(block_ts) / {times.interval_seconds(interval)}), NULL)"
     counts = {**LOG_COUNTS, "swaps_in_bars": f"count({bucket})", "bars": f"max({bucket}) - min({bucket}) + 1"}

@@ -71,7 +71,7 @@ def time_to_block(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scale_swap_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trade tape: every stored swap with its symbols, volumes in whole tokens, price and side."""
     warehouse = Warehouse(spark, sf_dir)
-    swaps = trades.coerce_amounts(warehouse.stored_swaps(warehouse.known_pools()))
+    swaps = trades.coerce_amounts(warehouse.stored_swaps(warehouse.known_pools(with_tokens=True)))
     tape = warehouse.with_symbols(trades.with_volumes(trades.with_flows(swaps)))
     return tape.select("row_id", *SERIES, "symbol0", "symbol1", "block_ts", "volume0", "volume1", "price", "side")
 

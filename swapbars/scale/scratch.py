@@ -4,21 +4,38 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from swapbars import filesystem
+from swapbars.filesystem import TemporaryFolder
 from swapbars.session import is_local, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder inside the cluster's shared checkpoint folder. It lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"swapbars-{purpose}")
+    """A fresh folder inside the cluster's shared checkpoint folder.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"swapbars-{purpose}")
+    if scope := _current_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders made within the block at its end, so that long-running jobs don't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:

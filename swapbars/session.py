@@ -37,7 +37,10 @@ _OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # These two cost seconds at start-up and per plan, and the library has no use for them.
+    # One batch of a storing job compiles more classes than the stock cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # These cost time at start-up or per plan, and the library has no use for them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -68,20 +68,20 @@ class Warehouse:
         """A view whose logs are those of a block range."""
         return self.with_tables(**{name: blocks.select(self.table(name)) for name in ("chain_logs", "chain_blocks")})
 
-    def all_pools(self) -> DataFrame:
-        """Every pool with its ``layout``, ``swap_topic``, and its tokens' ``decimals`` and ``is_stable``.
+    def all_pools(self, with_tokens: bool = False) -> DataFrame:
+        """Every pool with ``layout`` and ``swap_topic``, and if asked its tokens' ``decimals`` and ``is_stable``.
 
         It is built on first use, shared with all views, and broadcast if its measured size allows.
         """
-        return self._pools()
+        return self._pools(with_tokens)
 
-    def known_pools(self) -> DataFrame:
+    def known_pools(self, with_tokens: bool = False) -> DataFrame:
         """The pools whose swaps can be decoded."""
-        return self.all_pools().where("layout IS NOT NULL")
+        return self.all_pools(with_tokens).where("layout IS NOT NULL")
 
     def scaled_pools(self) -> DataFrame:
         """The known pools whose amounts can be turned into whole tokens."""
-        return self.all_pools().where("layout IS NOT NULL AND decimals0 IS NOT NULL AND decimals1 IS NOT NULL")
+        return self.known_pools(with_tokens=True).where("decimals0 IS NOT NULL AND decimals1 IS NOT NULL")
 
     def with_symbols(self, rows: DataFrame) -> DataFrame:
         """Add ``symbol0`` and ``symbol1``."""
@@ -118,19 +118,20 @@ class Warehouse:
         timed = self.stored_swaps(self.scaled_pools()).where("block_ts IS NOT NULL")
         return trades.with_volumes(trades.with_flows(trades.coerce_amounts(timed)))
 
-    def with_pools(self, swaps: DataFrame) -> DataFrame:
+    def with_pools(self, swaps: DataFrame, pools: DataFrame | None = None) -> DataFrame:
         """Rows of a swap store with their pool's columns and their flows, like ``dated_log_swaps``."""
-        described = swaps.drop("dex").join(self.known_pools(), "pool_address")
+        described = swaps.drop("dex").join(self.known_pools() if pools is None else pools, "pool_address")
         return trades.with_flows(described.withColumn("position", F.expr(decoding.CHAIN_POSITION)), self.layouts)
 
     def as_trades(self, swaps: DataFrame) -> DataFrame:
         """Rows of a swap store as trades; those without a time or decimals are left out."""
-        usable = "block_ts IS NOT NULL AND decimals0 IS NOT NULL AND decimals1 IS NOT NULL"
-        return trades.with_volumes(self.with_pools(swaps).where(usable))
+        return trades.with_volumes(self.with_pools(swaps.where("block_ts IS NOT NULL"), self.scaled_pools()))
 
     def _swaps_of(self, pools: DataFrame, keep_redelivered: bool) -> DataFrame:
         return trades.with_flows(accepted(self.decoded_logs(pools, keep_redelivered)), self.layouts)
 
-    def _describe_pools(self) -> DataFrame:
+    def _describe_pools(self, with_tokens: bool) -> DataFrame:
         pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
-        return lookup_table(with_token_fields(pools, self.table("tokens"), "decimals", "is_stable"))
+        if with_tokens:
+            pools = with_token_fields(pools, self.table("tokens"), "decimals", "is_stable")
+        return lookup_table(pools)

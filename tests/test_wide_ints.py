@@ -55,10 +55,10 @@ def test_sums_are_exact_beyond_256_bits_and_when_they_cancel(spark):
     assert dict(tuples(texts)) == {name: str(sum(values)) for name, values in groups.items()}
 
 
-def test_sortable_structs_sort_like_the_numbers(spark):
+def test_settled_structs_sort_like_the_numbers(spark):
     pairs = list(product(SIGNED_EDGES, repeat=2))
     rows = frame(spark, "a STRING, b STRING", [(str(a), str(b)) for a, b in pairs])
-    keyed = rows.select("*", *aliased(key=(Limbs.parse("a") - Limbs.parse("b")).sortable()))
+    keyed = rows.select("*", *aliased(key=(Limbs.parse("a") - Limbs.parse("b")).settled()))
     assert [int(row.a) - int(row.b) for row in keyed.orderBy("key").collect()] == sorted(a - b for a, b in pairs)
 
 
