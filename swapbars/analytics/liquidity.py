@@ -54,8 +54,9 @@ def pool_state_bars(trades: DataFrame, interval: times.Interval) -> DataFrame:
 
 def slippage(trades: DataFrame) -> DataFrame:
     """Each v3 buy and sell against the pool's spot price just before it. A ``cost_ratio`` above 1 is a loss."""
-    spots = _v3(trades).select(*POOL, *CHAIN_ORDER, "side", "price", "tick", *aliased(spot=_spot_price("sqrt_price_x96")))
-    compared = with_previous(spots, POOL, CHAIN_ORDER, "spot", "tick").where("previous IS NOT NULL AND side IS NOT NULL")
+    spot_after = aliased(spot=_spot_price("sqrt_price_x96"))
+    spots = _v3(trades).select(*POOL, *CHAIN_ORDER, "side", "price", "tick", *spot_after)
+    compared = with_previous(spots, POOL, CHAIN_ORDER, "spot", "tick").dropna(subset=["previous", "side"])
     spot = "nullif(previous.spot, 0)"
     return compared.select(
         *LOG_KEY,
@@ -112,7 +113,8 @@ def running_flows(swaps: DataFrame, interval: times.Interval) -> DataFrame:
     ledger = bars.make_bars(nets, interval, measures=(), by=POOL, n_swaps="count(*)", **sums)
     so_far = "sum({}) OVER (PARTITION BY pool_address ORDER BY start_ts)".format
     totals = ledger.withColumns(columns(**{f"total{i}": Limbs.of(f"sum{i}").each(so_far).packed() for i in "01"}))
-    texts = {f"{name}{i}": Limbs.of(f"{limbs}{i}").text() for name, limbs in (("net", "sum"), ("running", "total")) for i in "01"}
+    limbs = {"net0": "sum0", "net1": "sum1", "running0": "total0", "running1": "total1"}
+    texts = {name: Limbs.of(packed).text() for name, packed in limbs.items()}
     return totals.select(*POOL, "start_ts", "n_swaps", *aliased(**texts))
 
 

@@ -38,7 +38,12 @@ def rolling_ticker(trades: DataFrame, hours: int = 24) -> DataFrame:
 def cross_dex_spreads(closing: DataFrame) -> DataFrame:
     """The cheapest and the dearest dex for each pair and bucket in which several dexes have a close."""
     quotes = closing.groupBy("start_ts", *PAIR).agg(
-        *aliased(n_dexes="count(*)", low_price="min(close)", high_price="max(close)", per_dex="collect_list(struct(dex, close))")
+        *aliased(
+            n_dexes="count(*)",
+            low_price="min(close)",
+            high_price="max(close)",
+            per_dex="collect_list(struct(dex, close))",
+        )
     )
 
     def dex_at(price: str) -> str:

@@ -91,7 +91,8 @@ def dollar_volumes(trades: DataFrame, max_quote_age: int = times.HOUR) -> DataFr
     valuation = f"max(if({is_recent}, struct(leg, volume * quote.rate AS dollars, quote.block_ts AS quote_ts), NULL))"
     by_rate = answered.groupBy("row_id").agg(*aliased(best=valuation))
     return by_rate.select(
-        "row_id", *aliased(valued_by="coalesce(best.leg, 'none')", dollar_volume="best.dollars", quote_ts="best.quote_ts")
+        "row_id",
+        *aliased(valued_by="coalesce(best.leg, 'none')", dollar_volume="best.dollars", quote_ts="best.quote_ts"),
     ).unionByName(direct, allowMissingColumns=True)
 
 

@@ -46,7 +46,8 @@ def _component_labels(links: DataFrame) -> DataFrame:
     while remaining:
         seed = len(merges) // 2
         choices = links.selectExpr("explode(array(token0, token1)) AS token", "explode(array(token0, token1)) AS other")
-        merge = stage(choices.groupBy("token").agg(*aliased(label=f"min(struct(xxhash64(other, {seed}), other)).other")))
+        lowest = f"min(struct(xxhash64(other, {seed}), other)).other"
+        merge = stage(choices.groupBy("token").agg(*aliased(label=lowest)))
         merges.append(merge)
         for side in "01":
             links = links.join(merge.toDF(f"token{side}", f"label{side}"), f"token{side}")
@@ -70,7 +71,8 @@ def dollar_prices(trades: DataFrame, tokens: DataFrame) -> DataFrame:
     links = stage(pairs.selectExpr("n_trades", "close", both_ways))
     stable = tokens.where("is_stable")
     rings = [stable.selectExpr("address AS token", "0 AS hops", "string(NULL) AS via_token", "1D AS dollar_price")]
-    offer = "struct(-n_trades AS fewer, via_token, if(is_token0, via_price * close, try_divide(via_price, close)) AS price)"
+    price = "if(is_token0, via_price * close, try_divide(via_price, close))"
+    offer = f"struct(-n_trades AS fewer, via_token, {price} AS price)"
     while True:
         offers = links.join(rings[-1].selectExpr("token AS via_token", "dollar_price AS via_price"), "via_token")
         # A ring's neighbours lie in the next ring, in itself or in the one before, never further in.
@@ -93,7 +95,8 @@ def flow_rank(swaps: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = flows.selectExpr("stack(2, received_token, n, 0L, paid_token, 0L, n) AS (token, n_in, n_out)")
     degrees = ends.groupBy("token").agg(*aliased(n_in="sum(n_in)", n_out="sum(n_out)"))
     degrees, n_tokens = stage_and_measure(degrees, "count(*)")
-    shares = flows.join(degrees, F.expr("paid_token = token")).selectExpr("token", "received_token", "n / n_out AS share")
+    outgoing = flows.join(degrees, F.expr("paid_token = token"))
+    shares = outgoing.selectExpr("token", "received_token", "n / n_out AS share")
     # An edge of no weight to itself keeps a token that receives nothing in every iteration's result.
     edges = stage(shares.union(degrees.selectExpr("token", "token", "0D")))
 

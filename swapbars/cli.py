@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swapbars import queries, schemas
-from swapbars.operators.blocks import BlockRange, block_range
+from swapbars.operators.blocks import block_range
 from swapbars.operators.rejects import accepted
 from swapbars.plans import backfill, calculation, extraction, full_run, ingestion, pool_index
 from swapbars.plans.stores import BarSpec, Stores
@@ -81,7 +81,8 @@ def calculate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.swap_files:
         if not args.index:
             raise SystemExit("--swap-files needs --index, which says what series each file holds")
-        parsed = stage(swap_files.parse_lines(swap_files.read_lines(spark, args.swap_files), warehouse.table("protocols")))
+        lines = swap_files.read_lines(spark, args.swap_files)
+        parsed = stage(swap_files.parse_lines(lines, warehouse.table("protocols")))
         stores.set_aside({"swap_files": parsed})
         index = csv_files.read_pool_index(spark, args.index)
         warehouse = warehouse.with_tables(stored_swaps=swap_files.as_stored_swaps(accepted(parsed), index))
@@ -91,8 +92,8 @@ def calculate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def fill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Backfill the swaps and bars of all pools over a long period; run it again to resume."""
-    period, step = block_range(warehouse.table("chain_blocks"), args.start, args.end, args.time_zone), args.blocks_per_step
-    ranges = [BlockRange(first, min(first + step - 1, period.last)) for first in range(period.first, period.last + 1, step)]
+    period = block_range(warehouse.table("chain_blocks"), args.start, args.end, args.time_zone)
+    ranges = period.split(args.blocks_per_step)
     backfill.backfill(warehouse, Stores(warehouse.spark, args.output), _spec(args), ranges)
 
 
@@ -122,7 +123,8 @@ def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of a session and a table folder in ``swapbars.queries``, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{info.name}") for info in pkgutil.iter_modules(queries.__path__))
+    found = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = (importlib.import_module(info.name) for info in found)
     return {
         name: function
         for module in modules
@@ -144,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     kind.add_argument("--priced", action="store_true", help="candles with a mean price instead of gap-free volume bars")
     index.add_argument("--index", help="pool index, CSV")
 
-    parser = argparse.ArgumentParser(prog="swapbars", description="Time bars from the swap logs of decentralised exchanges.")
+    parser = argparse.ArgumentParser("swapbars", description="Time bars from the swap logs of decentralised exchanges.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -158,7 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--stable", nargs="*", default=[], metavar="ADDRESS", help="tokens worth one dollar")
     command.add_argument("--connections", type=int, default=8, help="tasks that call the node at once")
     command.add_argument("--blocks-per-request", type=int, default=ingestion.BLOCKS_PER_REQUEST)
-    add(run, requests, period, kind, output).add_argument("--clip", action="store_true", help="take no swap from --end on")
+    command = add(run, requests, period, kind, output)
+    command.add_argument("--clip", action="store_true", help="take no swap from --end on")
     add(search, requests, output)
     add(extract, period, index, output)
     add(calculate, kind, index, output).add_argument("--swap-files", help="swap CSV files, as a folder or a pattern")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
-from swapbars.models.features import earlier, mean_before, vector_of
+from swapbars.models.features import IN_SERIES, earlier, mean_before, vector_of
 from swapbars.operators import bars
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
@@ -44,7 +44,7 @@ def hourly_examples(trades: DataFrame, until: times.Instant) -> DataFrame:
         "start_ts",
         "n_trades",
         "label",
-        *aliased(previous_trades=earlier("n_trades"), first_ts=f"min(start_ts) OVER (PARTITION BY {', '.join(SERIES)})"),
+        *aliased(previous_trades=earlier("n_trades"), first_ts=f"first(start_ts) OVER ({IN_SERIES})"),
         vector_of(features).alias("features"),
     )
     return stage(examples.where("previous_trades IS NOT NULL"))

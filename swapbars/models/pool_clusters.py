@@ -47,7 +47,8 @@ def cluster_pools(trades: DataFrame, clusters: int = 5) -> DataFrame:
     ]
     points = stage(pools.groupBy(*_TRAITS).count().select(vector_of(axes).alias("features"), "count"))
     distances = [_squared_distance(axes, centre) for centre in _centres(points, clusters, len(axes) - axes.count("0"))]
-    nearest = f"array_min(array({', '.join(f'struct({d} AS d, {n} AS n)' for n, d in enumerate(distances or ['0']))})).n"
+    choices = ", ".join(f"struct({sql} AS distance, {n} AS number)" for n, sql in enumerate(distances or ["0"]))
+    nearest = f"array_min(array({choices})).number"
     return pools.withColumn("cluster", F.expr(nearest))
 
 

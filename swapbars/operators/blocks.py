@@ -25,6 +25,10 @@ class BlockRange:
         """The logs in the range. Those without a block number stay too, so that they get reported."""
         return logs.where(f"block_number BETWEEN {self.first} AND {self.last} OR block_number IS NULL")
 
+    def split(self, size: int) -> list[BlockRange]:
+        """Consecutive ranges of at most ``size`` blocks that cover this one."""
+        return [BlockRange(first, min(first + size - 1, self.last)) for first in range(self.first, self.last + 1, size)]
+
 
 def first_blocks_from(blocks: DataFrame, instants: Sequence[times.Instant], time_zone: str = "UTC") -> list[int]:
     """For a few instants, the first block at or after each, or the highest block plus one if there is none.

@@ -12,7 +12,14 @@ from swapbars.functions import aliased, times
 from swapbars.operators.blocks import BlockRange, block_range, with_block_time
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import LOG_COUNTS, ExtractionReport, extraction
-from swapbars.plans.pool_index import SearchReport, build_pool_index, check_inputs, find_pools, search_counts, with_requests
+from swapbars.plans.pool_index import (
+    SearchReport,
+    build_pool_index,
+    check_inputs,
+    find_pools,
+    search_counts,
+    with_requests,
+)
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
@@ -79,7 +86,8 @@ def count_run(warehouse: Warehouse, blocks: BlockRange, interval: times.Interval
 
 
 def _log_counts(warehouse: Warehouse, interval: times.Interval) -> DataFrame:
-    logs = with_block_time(warehouse.decoded_logs(warehouse.known_pools(with_tokens=True)), warehouse.table("chain_blocks"))
+    decoded = warehouse.decoded_logs(warehouse.known_pools(with_tokens=True))
+    logs = with_block_time(decoded, warehouse.table("chain_blocks"))
     is_scaled_swap = "reject_reason IS NULL AND decimals0 + decimals1 IS NOT NULL"
     bucket = f"if({is_scaled_swap}, floor(unix_seconds(block_ts) / {times.interval_seconds(interval)}), NULL)"
     counts = {**LOG_COUNTS, "swaps_in_bars": f"count({bucket})", "bars": f"max({bucket}) - min({bucket}) + 1"}

@@ -16,9 +16,8 @@ from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import BLOCK_BAND, Stores
 from swapbars.scale.ordered import first_per_group
 from swapbars.scale.scratch import stage
-from swapbars.sources import node as requests
-from swapbars.sources import node_replies
-from swapbars.sources.node import Node
+from swapbars.sources import node_replies, node_requests
+from swapbars.sources.node import Node, fetch
 from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
 
@@ -66,14 +65,14 @@ def refresh_tokens(replies: DataFrame, stores: Stores) -> DataFrame:
 
 def fetch_registry(node: Node, wanted: DataFrame) -> DataFrame:
     """Ask factories for the pools of the wanted factory, pair and fee combinations."""
-    replies = node_replies.check_replies(node.fetch(requests.lookup_requests(wanted)))
+    replies = node_replies.check_replies(fetch(node, node_requests.lookup_requests(wanted)))
     pool_address = f"if(length(result) = 66, lower({addresses.from_word('result')}), NULL) AS pool_address"
     return replies.selectExpr("factory_address", "token0", "token1", "fee", pool_address)
 
 
 def fetch_tokens(node: Node, pools: DataFrame, stable_tokens: Collection[str] = ()) -> DataFrame:
     """Ask for the symbol and decimals of the pools' tokens; null where a token contract gives none."""
-    replies = node.fetch(requests.token_requests(pools))
+    replies = fetch(node, node_requests.token_requests(pools))
     is_stable = F.col("address").isin([address.lower() for address in stable_tokens])
     blank = replies.selectExpr("address", "string(NULL) AS symbol", "int(NULL) AS decimals").distinct()
     answers = accepted(node_replies.check_token_answers(replies))
@@ -81,14 +80,21 @@ def fetch_tokens(node: Node, pools: DataFrame, stable_tokens: Collection[str] =
 
 
 def fetch_logs(node: Node, pools: DataFrame, blocks: BlockRange, blocks_per_request: int) -> DataFrame:
-    """Ask for the swap events of pools that have a ``swap_topic``."""
-    logs = node_replies.parse_logs(node.fetch(requests.log_requests(pools, blocks, blocks_per_request)))
+    """Ask for the swap events of pools that have a ``swap_topic``.
+
+    Where the node finds a busy pool's range too large, it is halved until the node answers.
+    """
+    replies = latest = fetch(node, node_requests.log_requests(pools, blocks, blocks_per_request))
+    while not (refused := latest.where("is_refused")).isEmpty():
+        latest = fetch(node, node_requests.halved_log_requests(refused))
+        replies = replies.unionByName(latest)
+    logs = node_replies.parse_logs(replies)
     return logs.withColumn("seen_at", F.expr("timestamp_seconds(unix_seconds(current_timestamp()))"))
 
 
 def fetch_blocks(node: Node, block_numbers: DataFrame) -> DataFrame:
     """Ask for the time of each distinct ``block_number``."""
-    return node_replies.parse_blocks(node.fetch(requests.block_requests(block_numbers)))
+    return node_replies.parse_blocks(fetch(node, node_requests.block_requests(block_numbers)))
 
 
 def build_warehouse(

@@ -33,7 +33,8 @@ class SearchReport:
 def with_requests(warehouse: Warehouse, factories_csv: str, pairs_csv: str) -> Warehouse:
     """A view of the warehouse whose catalog and pair list come from CSV files."""
     spark = warehouse.spark
-    return warehouse.with_tables(factories=read_factories(spark, factories_csv), token_pairs=read_pairs(spark, pairs_csv))
+    factories, pairs = read_factories(spark, factories_csv), read_pairs(spark, pairs_csv)
+    return warehouse.with_tables(factories=factories, token_pairs=pairs)
 
 
 def check_inputs(warehouse: Warehouse) -> dict[str, DataFrame]:

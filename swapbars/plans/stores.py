@@ -95,7 +95,8 @@ class Stores:
     def history(self) -> AppendOnlyTable:
         """Swaps from before and after chain positions were saved, which only pool and hash can tell apart."""
         schema = f"{self._swap_schema}, row_id BIGINT"
-        return AppendOnlyTable(self.spark, f"{self.folder}/history", schema, ("tx_hash", "pool_address"), {"day": TRADE_DAY})
+        keys = ("tx_hash", "pool_address")
+        return AppendOnlyTable(self.spark, f"{self.folder}/history", schema, keys, {"day": TRADE_DAY})
 
     @property
     def quarantine(self) -> AppendOnlyTable:

@@ -108,7 +108,8 @@ def repair_late_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     late = bars.make_bars(late_trades, spec.interval, measures=(), n_late="count(*)")
     repaired = stores.bars(spec).read().join(late, [*SERIES, "start_ts"], "left").fillna(0, ["n_late"])
     outcome = "CASE n_late WHEN 0 THEN 'kept' WHEN n_trades THEN 'inserted' ELSE 'replaced' END"
-    return repaired.select(*SERIES, "start_ts", "n_trades", "n_late", "volume0", "volume1", "digest", *aliased(outcome=outcome))
+    shown = (*SERIES, "start_ts", "n_trades", "n_late", "volume0", "volume1", "digest")
+    return repaired.select(*shown, *aliased(outcome=outcome))
 
 
 def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ catalog_cells AS (
     SELECT nullif(dex, '') AS dex,
            nullif(regexp_extract(lower(trim(factory_address, ' ')), '^0x[0-9a-f]{40}$'), '') AS factory_address,
            try_cast(regexp_extract(get_function,
-               '^factory_contract\.functions\.getPool\(tokenA, tokenB, (500|3000|10000)\)\.call\(\)$', 1) AS INT) AS fee,
+               '^factory_contract\.functions\.getPool\(tokenA, tokenB, (500|3000|10000)\)\.call\(\)$',
+               1) AS INT) AS fee,
            CASE WHEN fee IS NOT NULL THEN 'getPool'
                 WHEN get_function = 'factory_contract.functions.getPair(tokenA, tokenB).call()' THEN 'getPair'
            END AS method,
@@ -63,7 +64,8 @@ period_blocks AS (
 ),
 distinct_logs AS (
     SELECT DISTINCT tx_hash[3:] AS tx_hash, log_index, block_number, lower(address) AS pool_address, topics, data,
-           epoch(seen_at)::BIGINT AS seen, coalesce(regexp_full_match(data, '0x([0-9a-fA-F]{2})*'), false) AS well_formed
+           epoch(seen_at)::BIGINT AS seen,
+           coalesce(regexp_full_match(data, '0x([0-9a-fA-F]{2})*'), false) AS well_formed
     FROM chain_logs
 ),
 -- A word is the sum of its eight 32-bit pieces, each of which a double holds exactly.

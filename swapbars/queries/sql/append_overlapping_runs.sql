@@ -1,5 +1,6 @@
 WITH bounds AS (
-    SELECT coalesce(min(block_number) FILTER (block_ts >= '2026-03-03 12:00:00'), max(block_number) + 1) AS first_run_from
+    SELECT coalesce(min(block_number) FILTER (block_ts >= '2026-03-03 12:00:00'), max(block_number) + 1)
+               AS first_run_from
     FROM timeline
 )
 SELECT tx_hash, log_index, dex, pool_address, block_number, block_ts,

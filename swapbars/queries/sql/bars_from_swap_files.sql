@@ -8,7 +8,8 @@ WITH named_series AS (
 lines AS (
     SELECT *, string_split(if(ends_with(line_text, chr(13)), left(line_text, -1), line_text), ',') AS cells,
            try_strptime(cells[-1], '%Y-%m-%d %H:%M:%S') AS block_ts,
-           list_transform(cells, lambda cell: abs(if(regexp_full_match(cell, '-?[0-9]{1,78}'), cell, '0')::DOUBLE)) AS sizes,
+           list_transform(cells, lambda cell: abs(if(regexp_full_match(cell, '-?[0-9]{1,78}'), cell, '0')::DOUBLE))
+               AS sizes,
            (sizes[2] + if(layout = 'v2', sizes[4], 0)) / pow(10, decimals0) AS v0,
            (sizes[3] + if(layout = 'v2', sizes[5], 0)) / pow(10, decimals1) AS v1
     FROM swap_file_lines JOIN named_series USING (file_name) JOIN known_pools USING (pool_address)

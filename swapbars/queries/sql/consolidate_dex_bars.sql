@@ -5,7 +5,8 @@ WITH per_dex AS (
     FROM stored_trades
     GROUP BY ALL
 )
-SELECT token0, token1, start_ts, count(*) AS n_dexes, sum(n)::BIGINT AS n_trades, sum(v0) AS volume0, sum(v1) AS volume1,
+SELECT token0, token1, start_ts, count(*) AS n_dexes, sum(n)::BIGINT AS n_trades,
+       sum(v0) AS volume0, sum(v1) AS volume1,
        list_avg(flatten(list(prices))) AS mean_price, sha256(string_agg(inner_digest, '' ORDER BY dex)) AS digest
 FROM per_dex
 GROUP BY ALL

@@ -6,4 +6,5 @@ WITH days AS (
     WHERE layout = 'v3'
     GROUP BY ALL
 )
-SELECT *, volume1 / nullif(sum(volume1) OVER (PARTITION BY dex, token0, token1, trade_date), 0) AS volume_share FROM days
+SELECT *, volume1 / nullif(sum(volume1) OVER (PARTITION BY dex, token0, token1, trade_date), 0) AS volume_share
+FROM days

@@ -14,5 +14,6 @@ carried AS (
     FROM grid ASOF JOIN traded USING (dex, token0, token1, hour)
 )
 SELECT dex, token0, token1, make_timestamp(hour * 3600000000) AS start_ts, if(idle = 0, o, c) AS open,
-       if(idle = 0, h, c) AS high, if(idle = 0, l, c) AS low, c AS close, if(idle = 0, v, 0) AS volume1, idle AS hours_idle
+       if(idle = 0, h, c) AS high, if(idle = 0, l, c) AS low, c AS close,
+       if(idle = 0, v, 0) AS volume1, idle AS hours_idle
 FROM carried

@@ -1,6 +1,7 @@
 WITH valued AS (
     SELECT *, if(stable1, volume1, volume0) AS dollar_volume,
-           lpad(if(stable1, gross1 || repeat('0', 255 - decimals1), gross0 || repeat('0', 255 - decimals0)), 340, '0') AS exact
+           lpad(if(stable1, gross1 || repeat('0', 255 - decimals1), gross0 || repeat('0', 255 - decimals0)),
+                340, '0') AS exact
     FROM log_trades
     WHERE stable0 OR stable1
 )

@@ -5,6 +5,7 @@ WITH legs AS (
 )
 SELECT token, trade_date, symbol, count(*) AS n_trades, count(DISTINCT pool_address) AS n_pools,
        count(DISTINCT trader) AS n_traders, sum(volume) AS volume,
-       coalesce(sum(volume) FILTER (is_received), 0) AS bought, coalesce(sum(volume) FILTER (NOT is_received), 0) AS sold
+       coalesce(sum(volume) FILTER (is_received), 0) AS bought,
+       coalesce(sum(volume) FILTER (NOT is_received), 0) AS sold
 FROM legs
 GROUP BY ALL

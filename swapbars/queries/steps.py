@@ -44,7 +44,8 @@ def attach_swap_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def attach_token_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pool with the symbols and decimals of its tokens; null where they are unknown."""
     warehouse = Warehouse(spark, sf_dir)
-    described = pools.with_token_fields(warehouse.table("pool_contracts"), warehouse.table("tokens"), "symbol", "decimals")
+    tokens = warehouse.table("tokens")
+    described = pools.with_token_fields(warehouse.table("pool_contracts"), tokens, "symbol", "decimals")
     return described.select("pool_address", *SERIES, "symbol0", "decimals0", "symbol1", "decimals1")
 
 

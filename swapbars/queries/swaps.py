@@ -56,7 +56,9 @@ def quarantine_bad_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pool logs that can't become swaps, with the reason; their whole records go to the quarantine."""
     warehouse = Warehouse(spark, sf_dir)
     shown = [*LOG_KEY, "block_number", "pool_address", "dex", "reject_reason"]
-    rejects = stage(rejected(warehouse.decoded_logs(warehouse.all_pools(), keep_redelivered=True)).select(*shown, "record").distinct())
+    # Dropping copies after the filter keeps the good logs, which are nearly all, out of the shuffle.
+    judged = warehouse.decoded_logs(warehouse.all_pools(), keep_redelivered=True)
+    rejects = stage(rejected(judged).select(*shown, "record").distinct())
     fresh_stores(spark).set_aside({"logs": rejects})
     return rejects.select(*shown)
 

@@ -8,10 +8,12 @@ either complete or absent.
 from __future__ import annotations
 
 import json
+import re
 import time
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from http.client import HTTPException
 from urllib.request import Request, urlopen
 
@@ -19,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapbars.functions import addresses, columns, payloads, times
+from swapbars.functions import times
 from swapbars.operators.blocks import BlockRange
 from swapbars.scale.scratch import stage
 
-# The first four bytes of the Keccak-256 hash of each function's signature, by which a call names it.
-SELECTORS = {"getPair": "0xe6a43905", "getPool": "0x1698ee82", "symbol": "0x95d89b41", "decimals": "0x313ce567"}
+Call = tuple[str, list]
+
+# How nodes word their refusal of a block range that holds too many logs.
+_TOO_LARGE = re.compile(r"(more than \d+|too many) (logs|results)|too (large|wide|much data)|response size|block range")
 
 
 class LostRequestError(RuntimeError):
@@ -62,18 +66,7 @@ class Node:
     attempts: int = 5
     backoff_seconds: float = 1.0
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Send rows with ``rpc_method`` and ``params`` (JSON); return them with ``reply_id`` and ``body``.
-
-        The replies are staged, so the node is asked once however often they are read.
-        """
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        # Hashing scatters the ranges of a busy pool, whose replies are large, over all tasks.
-        spread = requests.repartition(tasks, "params").sortWithinPartitions("params")
-        answered = spread.mapInArrow(self._answer, requests.withColumn("body", F.expr("string(NULL)")).schema)
-        return stage(answered.drop("params").withColumn("reply_id", F.monotonically_increasing_id()))
-
-    def ask(self, calls: Sequence[tuple[str, list]]) -> list[dict]:
+    def ask(self, calls: Sequence[Call]) -> list[dict]:
         """Send calls as one batch, resend those left unanswered, and return the replies in order."""
         replies: dict[int, dict] = {}
         problem: object = "no reply"
@@ -88,7 +81,8 @@ class Node:
                 problem = error
                 continue
             for reply in answer if isinstance(answer, list) else [answer]:
-                if isinstance(reply, dict) and reply.get("id") in pending and _is_final(reply):
+                call = pending.get(reply.get("id")) if isinstance(reply, dict) else None
+                if call and _is_final(call, reply):
                     replies[reply["id"]] = reply
                 else:
                     problem = reply
@@ -109,65 +103,36 @@ class Node:
         )
         return BlockRange(first, min(last, head))
 
-    def _answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, self.batch_size):
-                message = batch.slice(offset, self.batch_size)
-                params = map(json.loads, message["params"].to_pylist())
-                replies = self.ask(list(zip(message["rpc_method"].to_pylist(), params)))
-                yield message.append_column("body", pa.array([json.dumps(reply) for reply in replies]))
-
-
-def _is_final(reply: dict) -> bool:
-    """A result is an answer, and so is a contract's refusal, which asking again would not change."""
-    return reply.get("result") is not None or "revert" in str(reply.get("error")).lower()
-
-
-def log_requests(pools: DataFrame, blocks: BlockRange, blocks_per_request: int) -> DataFrame:
-    """Requests for the pools' swap events whose ranges cover each block exactly once."""
-    if blocks.first > blocks.last:
-        pools, blocks = pools.limit(0), BlockRange(0, 0)
-    ranges = (
-        pools.where("swap_topic IS NOT NULL")
-        .selectExpr("pool_address AS address", "swap_topic")
-        .distinct()
-        .withColumn("from_block", F.expr(f"explode(sequence({blocks.first}L, {blocks.last}L, {blocks_per_request}))"))
-        .withColumn("to_block", F.expr(f"least(from_block + {blocks_per_request - 1}, {blocks.last}L)"))
-    )
-    log_filter = (
-        "named_struct('address', address, 'topics', array(swap_topic), "
-        f"'fromBlock', {payloads.to_quantity('from_block')}, 'toBlock', {payloads.to_quantity('to_block')})"
-    )
-    return _requests(ranges, "eth_getLogs", f"to_json(array({log_filter}))").drop("swap_topic")
-
 
-def block_requests(block_numbers: DataFrame) -> DataFrame:
-    """One header request per distinct ``block_number``."""
-    numbers = block_numbers.select("block_number").dropna().distinct()
-    return _requests(numbers, "eth_getBlockByNumber", """format_string('["0x%x",false]', block_number)""")
+def fetch(node: Node, requests: DataFrame) -> DataFrame:
+    """Send rows with ``rpc_method`` and ``params`` (JSON); return them with their replies.
 
-
-def token_requests(pools: DataFrame) -> DataFrame:
-    """A ``symbol`` and a ``decimals`` call for each token of the pools."""
-    tokens = pools.selectExpr("explode(array(token0, token1)) AS address").distinct()
-    selectors = ", ".join(f"'{name}', '{SELECTORS[name]}'" for name in ("symbol", "decimals"))
-    calls = tokens.selectExpr("address", f"stack(2, {selectors}) AS (call_name, selector)")
-    return _calls(calls, "address", "selector").drop("selector")
-
-
-def lookup_requests(lookups: DataFrame) -> DataFrame:
-    """A ``getPair`` or ``getPool`` call for each distinct factory, pair and fee."""
-    tokens = f"{addresses.to_word('token0')}, {addresses.to_word('token1')}"
-    get_pair = f"concat('{SELECTORS['getPair']}', {tokens})"
-    get_pool = f"concat('{SELECTORS['getPool']}', {tokens}, format_string('%064x', fee))"
-    distinct = lookups.select("factory_address", "token0", "token1", "fee").distinct()
-    return _calls(distinct, "factory_address", f"if(fee IS NULL, {get_pair}, {get_pool})")
-
-
-def _calls(rows: DataFrame, contract: str, call_data: str) -> DataFrame:
-    params = f"""format_string('[{{"to":"%s","data":"%s"}},"latest"]', {contract}, {call_data})"""
-    return _requests(rows, "eth_call", params)
-
-
-def _requests(rows: DataFrame, rpc_method: str, params: str) -> DataFrame:
-    return rows.withColumns(columns(rpc_method=f"'{rpc_method}'", params=params))
+    Adds ``reply_id``, ``body`` and ``is_refused``, which marks an error that asking again would not cure.
+    The replies are staged, so the node is asked once however often they are read.
+    """
+    tasks = node.connections or requests.sparkSession.sparkContext.defaultParallelism
+    # Hashing scatters the ranges of a busy pool, whose replies are large, over all tasks.
+    spread = requests.repartition(tasks, "params").sortWithinPartitions("params")
+    schema = requests.selectExpr("*", "string(NULL) AS body", "boolean(NULL) AS is_refused").schema
+    answered = spread.mapInArrow(partial(_answer, node), schema)
+    return stage(answered.drop("params").withColumn("reply_id", F.monotonically_increasing_id()))
+
+
+def _answer(node: Node, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for offset in range(0, batch.num_rows, node.batch_size):
+            message = batch.slice(offset, node.batch_size)
+            params = map(json.loads, message["params"].to_pylist())
+            replies = node.ask(list(zip(message["rpc_method"].to_pylist(), params)))
+            message = message.append_column("body", pa.array([json.dumps(reply) for reply in replies]))
+            yield message.append_column("is_refused", pa.array([reply.get("result") is None for reply in replies]))
+
+
+def _is_final(call: Call, reply: dict) -> bool:
+    """A result is an answer. So is a contract's refusal, and the refusal of a range that can be halved."""
+    if reply.get("result") is not None:
+        return True
+    (method, params), error = call, str(reply.get("error")).lower()
+    if method == "eth_getLogs":
+        return bool(_TOO_LARGE.search(error)) and params[0]["fromBlock"] != params[0]["toBlock"]
+    return method == "eth_call" and "revert" in error

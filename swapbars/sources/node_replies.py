@@ -71,7 +71,7 @@ def parse_blocks(replies: DataFrame) -> DataFrame:
 def check_token_answers(replies: DataFrame) -> DataFrame:
     """Decode the successful answers to ``symbol`` and ``decimals`` calls; the others get a ``reject_reason``."""
     calls = replies.where("address IS NOT NULL AND call_name IN ('symbol', 'decimals')")
-    answers = results_of(calls, "eth_call").withColumn("payload", F.expr(f"explode(array({payloads.to_bytes('result')}))"))
+    answers = results_of(calls, "eth_call").withColumn("payload", F.expr(payloads.to_bytes("result")))
     decoded = answers.withColumns(
         columns(
             symbol=f"if(call_name = 'symbol', {payloads.string_result('payload')}, NULL)",
@@ -91,7 +91,8 @@ def merge_token_answers(tokens: DataFrame, answers: DataFrame) -> DataFrame:
     A field without a good answer keeps its value, so a failed call never erases anything.
     """
     latest = {f"new_{name}": f"max_by({name}, if({name} IS NULL, NULL, reply_id))" for name in ("symbol", "decimals")}
-    both = tokens.withColumn("is_listed", F.lit(True)).join(answers.groupBy("address").agg(*aliased(**latest)), "address", "full")
+    news = answers.groupBy("address").agg(*aliased(**latest))
+    both = tokens.withColumn("is_listed", F.lit(True)).join(news, "address", "full")
     outcome = """CASE WHEN is_listed IS NULL THEN 'inserted'
                       WHEN coalesce(new_symbol, symbol) <=> symbol AND coalesce(new_decimals, decimals) <=> decimals
                            THEN 'unchanged'

@@ -37,6 +37,7 @@ HEADERS = {
     },
 }
 _CELLS = tuple(dict.fromkeys(name for header in HEADERS.values() for name in header))
+_NUMBER_TYPES = word_types(BUILT_IN)
 _IS_DATA_LINE = "line_text != '' AND NOT startswith(line_text, 'transactionHash,')"
 _SERIES_FOLDER = r"r'(?s)\Aseries=(.*)-(0x[0-9a-f]{40})-(0x[0-9a-f]{40})\z'"
 
@@ -104,7 +105,7 @@ def parse_lines(lines: DataFrame, protocols: DataFrame) -> DataFrame:
     typed = {
         "tx_hash": addresses.without_prefix("tx_hash"),
         "block_ts": times.parse_utc("block_ts"),
-        **{name: f"try_cast({wide_ints.integer_or(name, 'NULL')} AS {kind})" for name, kind in word_types(BUILT_IN).items()},
+        **{name: f"try_cast({wide_ints.integer_or(name, 'NULL')} AS {kind})" for name, kind in _NUMBER_TYPES.items()},
         "sender": "sender",
         "recipient": "recipient",
     }

@@ -51,7 +51,9 @@ def sliding_volumes(trades: DataFrame, length: times.Interval, step: times.Inter
     return windowed(trades, PAIR, length, (*bars.VOLUMES, "vwap"), step)
 
 
-def price_alerts(trades: DataFrame, interval: times.Interval, max_swing: float = 1.05, min_trades: int = 3) -> DataFrame:
+def price_alerts(
+    trades: DataFrame, interval: times.Interval, max_swing: float = 1.05, min_trades: int = 3
+) -> DataFrame:
     """The pools and buckets whose highest price exceeds their lowest by more than the factor ``max_swing``.
 
     Further trades only raise the count and the swing, so an alert is updated but never withdrawn.

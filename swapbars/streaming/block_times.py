@@ -10,7 +10,9 @@ from swapbars.schemas import LOG_KEY
 from swapbars.sources.warehouse import Warehouse
 
 
-def match_block_times(logs: DataFrame, blocks: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> DataFrame:
+def match_block_times(
+    logs: DataFrame, blocks: DataFrame, warehouse: Warehouse, horizon: str | None = None
+) -> DataFrame:
     """Each swap, once, as soon as both its log and its block have arrived, with the collector's lag.
 
     Whichever comes first waits in the state store. Without a ``horizon`` it waits for ever. With one, such

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.operators.trades import priced
+from swapbars.schemas import CHAIN_ORDER
 from swapbars.sources.tables import SnapshotTable
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.sinks import Schedule
@@ -48,5 +49,5 @@ class PriceBoard:
         )
 
 
-def _newest_first():
-    return Window.partitionBy("pool_address").orderBy(*map(F.desc, ("block_number", "log_index", "tx_hash")))
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("pool_address").orderBy(*map(F.desc, CHAIN_ORDER))

@@ -13,7 +13,9 @@ from swapbars import filesystem
 from swapbars.scale.scratch import new_folder
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_bytes_per_batch:

@@ -35,7 +35,8 @@ def test_a_period_is_read_in_its_own_zone_and_must_run_forwards(timeline):
 
 def test_gaps_count_distinct_logs_inside_the_timeline_only(spark, timeline):
     chain = Chain()
-    for block, pool in ((2, V3_POOL), (4, V3_POOL.upper()), (4, V2_POOL), (1, V2_POOL), (None, V2_POOL), (99_999, V2_POOL)):
+    in_the_first_gap = ((2, V3_POOL), (4, V3_POOL.upper()), (4, V2_POOL))
+    for block, pool in (*in_the_first_gap, (1, V2_POOL), (None, V2_POOL), (99_999, V2_POOL)):
         chain.swap(block, 1, -1, pool)
     logs = frame(spark, schemas.CHAIN_LOGS, chain.rows["chain_logs"] * 2)
     assert tuples(audits.block_gaps(timeline, logs)) == [

@@ -9,7 +9,20 @@ from swapbars.plans.pool_index import SearchReport, build_pool_index
 from swapbars.plans.stores import Stores
 from swapbars.queries import discovery
 from swapbars.sources import csv_files
-from tests.chains import COIN, DOLLAR, GEM, GET_PAIR, V2_FACTORY, V2_POOL, V3_FACTORY, Chain, abi, address, frame, get_pool
+from tests.chains import (
+    COIN,
+    DOLLAR,
+    GEM,
+    GET_PAIR,
+    V2_FACTORY,
+    V2_POOL,
+    V3_FACTORY,
+    Chain,
+    abi,
+    address,
+    frame,
+    get_pool,
+)
 from tests.comparing import tuples
 
 
@@ -48,7 +61,8 @@ def test_files_are_read_by_position_with_any_header_and_line_ending(spark, tmp_p
 
 def test_search_keeps_repeats_counts_misses_and_replaces_the_index(spark, tmp_path):
     chain = Chain()
-    chain.rows["token_pairs"] += [(f" {COIN.upper()}", DOLLAR, "", "D"), (GEM, DOLLAR, "G", "D"), ("0x12", GEM, "?", "G")]
+    reversed_pair, no_pool = (f" {COIN.upper()}", DOLLAR, "", "D"), (GEM, DOLLAR, "G", "D")
+    chain.rows["token_pairs"] += [reversed_pair, no_pool, ("0x12", GEM, "?", "G")]
     chain.rows["pool_registry"] += [(V2_FACTORY, GEM, DOLLAR, None, address(0)), (V3_FACTORY, GEM, DOLLAR, 500, "  ")]
     chain.rows["factories"] += [chain.rows["factories"][0], (None, None, None, None)]
     warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))

@@ -1,4 +1,4 @@
-"""Swap and bar files survive a round trip, and the command line ties the jobs together."""
+"""Swap and bar files read back as they were written, and the command line ties the jobs together."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def test_a_busy_series_is_written_as_ordered_parts_that_each_have_the_header(spa
     many_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096"}
     with temporary_defaults(spark, many_parts):
         swap_files.write_swap_files(chain.save(spark, tmp_path).dated_log_swaps(), str(path))
-        numbered = tuples(swap_files.read_exported_lines(spark, str(path)).where("dex = 'three'"), "line_no", "line_text")
+        read_back = swap_files.read_exported_lines(spark, str(path))
+        numbered = tuples(read_back.where("dex = 'three'"), "line_no", "line_text")
 
     parts = [part.read_text().splitlines() for part in sorted(path.glob(f"series=three-{COIN}-{DOLLAR}/*.csv"))]
     lines = [line for part in parts for line in part[1:]]
@@ -68,7 +69,10 @@ def test_old_files_are_imported_in_line_order_with_reasons_for_broken_lines(spar
 
 def test_published_bars_keep_odd_symbols_and_exact_doubles(spark, tmp_path):
     symbols = [' a,"b" ', "ünï/ço-de", "line\nbreak", "back\\slash", "x" * 5000]
-    rows = [("d", at(n), at(n + 1), symbol, None, 0.1 + 0.2, 1e-300, "two", COIN, DOLLAR, n + 1) for n, symbol in enumerate(symbols)]
+    rows = [
+        ("d", at(n), at(n + 1), symbol, None, 0.1 + 0.2, 1e-300, "two", COIN, DOLLAR, n + 1)
+        for n, symbol in enumerate(symbols)
+    ]
     bar_files.publish_bars(frame(spark, bar_files.PUBLISHED_SCHEMA, rows[::-1]).drop("bar_no"), str(tmp_path / "bars"))
     assert tuples(bar_files.read_published_bars(spark, str(tmp_path / "bars"))) == rows
     (part,) = (tmp_path / "bars").glob("*.csv")
@@ -79,7 +83,8 @@ def test_pair_files_of_both_layouts_read_back_into_one_table(spark, small_tables
     layouts = [
         f"""SELECT sha256(sha256(string_agg(tx_hash, '' ORDER BY seq))) AS digest, trade_date::TIMESTAMP AS start_ts,
                    trade_date + INTERVAL 1 DAY AS end_ts, nullif(min(symbol0), '') AS symbol0,
-                   nullif(min(symbol1), '') AS symbol1, {volume0} AS volume0, sum(volume1) AS volume1, {price} AS mean_price
+                   nullif(min(symbol1), '') AS symbol1, {volume0} AS volume0, sum(volume1) AS volume1,
+                   {price} AS mean_price
             FROM stored_trades GROUP BY dex, token0, token1, trade_date"""
         for volume0, price in (("sum(volume0)", "NULL::DOUBLE"), ("NULL::DOUBLE", "avg(price)"))
     ]
@@ -104,7 +109,8 @@ def test_bars_remade_from_exported_files_equal_those_of_the_run(spark, tmp_path)
     (tmp_path / "three-DOLLAR-COIN.csv").write_text(exported.read_text())
     command("calculate --swap-files @three-*.csv --index @csv/pool_index --output @second")
 
-    first, second = (Stores(spark, str(tmp_path / name)).bars(BarSpec.priced("5min")).read() for name in ("first", "second"))
+    spec = BarSpec.priced("5min")
+    first, second = (Stores(spark, str(tmp_path / name)).bars(spec).read() for name in ("first", "second"))
     assert first.count() == 3
     assert_same_table(second, first)
     (pair_file,) = (tmp_path / "csv" / "bars").glob(f"pair={COIN}-{DOLLAR}/*.csv")

@@ -18,7 +18,7 @@ def apply(spark, expression: str, cases: dict) -> dict:
 
 @pytest.mark.parametrize(
     ("interval", "seconds"),
-    [("5min", 300), ("1T", 60), ("1H", 3600), ("h", 3600), ("1D", 86400), ("1h30min", 5400), ("30 seconds", 30), (7, 7)],
+    {"5min": 300, "1T": 60, "1H": 3600, "h": 3600, "1D": 86400, "1h30min": 5400, "30 seconds": 30, 7: 7}.items(),
 )
 def test_interval_lengths(interval, seconds):
     assert times.interval_seconds(interval) == seconds
@@ -88,6 +88,7 @@ def test_string_results(spark):
 
 def test_json_must_be_whole(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": 1', '{"a": 1, "b": [1,', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}", '[{"a": 1}]', "<p>", ""]
+    cut, overlong = ['{"a": 1', '{"a": 1, "b": [1,', ""], ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}']
+    broken = [*cut, *overlong, "{'a': 1}", '[{"a": 1}]', "<p>"]
     cases = {'{"a": 1}': 1, ' {"b": {"c": []},\n "a": 2} ': 2, **dict.fromkeys([*broken, None])}
     assert apply(spark, json_text.parse_whole("text", "STRUCT<a: INT>") + ".a", cases) == cases

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 import random
-from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
+from swapbars.functions import columns
 from swapbars.models import activity, anomalies, direction, pool_clusters
 from swapbars.queries import learning
 from swapbars.sources.warehouse import Warehouse
 from tests.chains import V3_DEAR_POOL, Chain, at
 from tests.comparing import dicts, select, to_table, tuples
 
-NOON = "block_ts < timestamp'2026-03-01 12:00:00Z'"
+NOON = "timestamp'2026-03-01 12:00:00Z'"
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_the_forecast_beats_the_previous_hour_and_always_zero(spark, sample_tabl
         sample_tables,
         """WITH hours AS (SELECT dex, token0, token1, date_trunc('hour', block_ts) AS start_ts, count(*) AS n
                           FROM stored_trades GROUP BY ALL),
-                grid AS (SELECT *, unnest(range(TIMESTAMP '2026-03-01', '2026-03-01 23:00:00', INTERVAL 1 HOUR)) AS start_ts
+                grid AS (SELECT *, TIMESTAMP '2026-03-01' + to_hours(unnest(range(23))) AS start_ts
                          FROM (SELECT DISTINCT dex, token0, token1 FROM hours WHERE start_ts < '2026-03-01')),
                 before AS (SELECT * REPLACE (start_ts + INTERVAL 1 HOUR AS start_ts) FROM hours)
            SELECT grid.*, coalesce(hours.n, 0) AS n_trades, coalesce(before.n, 0) AS previous_trades
@@ -38,7 +39,7 @@ def test_the_forecast_beats_the_previous_hour_and_always_zero(spark, sample_tabl
     )
     assert sorted(result.drop("forecast").to_pylist(), key=str) == sorted(counts, key=str)
 
-    truth, forecast, previous = (np.log1p(result[name].to_numpy()) for name in ("n_trades", "forecast", "previous_trades"))
+    truth, forecast, previous = np.log1p(result.select(["n_trades", "forecast", "previous_trades"])).T
     assert np.isfinite(forecast).all() and forecast.min() >= 0
     error = np.mean((forecast - truth) ** 2)
     assert error <= 0.9 * np.mean((previous - truth) ** 2) and error <= 0.95 * np.mean(truth**2)
@@ -58,15 +59,15 @@ def test_direction_is_predicted_better_than_by_a_coin(spark, large_tables):
 
 @pytest.mark.parametrize(
     "examples_of",
-    [lambda trades: activity.hourly_examples(trades, "2026-03-01 23:00"), lambda trades: direction.bar_examples(trades, "1H")],
+    [partial(activity.hourly_examples, until="2026-03-01 23:00"), partial(direction.bar_examples, interval="1H")],
     ids=["activity", "direction"],
 )
 def test_features_ignore_their_own_bar_and_all_later_ones(spark, small_tables, examples_of):
     trades = Warehouse(spark, small_tables).stored_trades()
-    later = trades.where(f"NOT {NOON}").drop("price", "side").selectExpr("*", "1e6 * volume1 / nullif(volume0, 0) AS price", "'buy' AS side")
-    distorted = trades.where(NOON).unionByName(later).unionByName(later)
+    later = trades.where(f"block_ts >= {NOON}").withColumns(columns(price="1e6 * price", side="'buy'"))
+    distorted = trades.where(f"block_ts < {NOON}").unionByName(later).unionByName(later)
     features = [
-        sorted((*row[:4], list(row.features)) for row in examples.where("start_ts <= timestamp'2026-03-01 12:00:00Z'").collect())
+        sorted((*row[:4], list(row.features)) for row in examples.where(f"start_ts <= {NOON}").collect())
         for examples in map(examples_of, (trades, distorted))
     ]
     assert features[0] and [row[:4] for row in features[0]] == [row[:4] for row in features[1]]
@@ -112,6 +113,6 @@ def test_planted_events_get_the_highest_scores(spark, tmp_path):
         quantity = size * rng.randint(500, 1500)
         chain.stored(bar * 300, quantity, -int(quantity * price))
     scored = dicts(anomalies.score_bars(chain.save(spark, tmp_path).stored_trades(), "5min"))
-    flagged: dict[datetime, str] = {row["start_ts"]: row["kind"] for row in scored if row["kind"]}
+    flagged = {row["start_ts"]: row["kind"] for row in scored if row["kind"]}
     assert len(scored) == 200
     assert flagged == {at(bar * 300): kind for bar, (kind, _, _) in events.items()}

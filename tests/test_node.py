@@ -12,11 +12,12 @@ from swapbars import schemas
 from swapbars.operators.blocks import BlockRange, block_range
 from swapbars.plans import ingestion
 from swapbars.plans.stores import Stores
-from swapbars.sources import node, node_replies
+from swapbars.sources import node, node_replies, node_requests
 from tests.chains import COIN, DOLLAR, GEM, TOPICS, V2_FACTORY, V3_FACTORY, V3_POOL, Chain, at, frame, payload, tx
 from tests.comparing import tuples
 
 START = 1_772_409_600
+TOO_LARGE = Exception("query returned more than 10000 results")
 
 
 def canned(answers: dict[str, object], drop_every: int = 0):
@@ -27,8 +28,8 @@ def canned(answers: dict[str, object], drop_every: int = 0):
         kept = [call for n, call in enumerate(calls, 1) if not drop_every or n % drop_every]
         replies = [{"id": call["id"], "result": answers.get(json.dumps(call["params"]))} for call in kept]
         for reply in replies:
-            if reply["result"] == "revert":
-                reply.update(result=None, error={"code": 3, "message": "execution reverted"})
+            if isinstance(reply["result"], Exception):
+                reply["error"] = {"message": str(reply.pop("result"))}
         return json.dumps(replies[::-1])
 
     return transport
@@ -52,18 +53,22 @@ def log_filter(first: int, last: int) -> str:
     return json.dumps([{"address": V3_POOL, "topics": [TOPICS["v3"]], "fromBlock": hex(first), "toBlock": hex(last)}])
 
 
-def test_a_warehouse_is_built_from_a_node_that_drops_replies(spark, tmp_path):
+def test_a_warehouse_is_built_from_a_node_that_drops_replies_and_limits_ranges(spark, tmp_path):
     tokens = COIN[2:].zfill(64) + DOLLAR[2:].zfill(64)
     answers = {
         **headers(40),
         call(V3_FACTORY, "0x1698ee82" + tokens + tx(500)): payload(int(V3_POOL, 16)),
         call(V3_FACTORY, "0x1698ee82" + tokens + tx(3000)): payload(0),
         call(V2_FACTORY, "0xe6a43905" + tokens): "0x",
-        call(COIN, "0x95d89b41"): "revert",
+        call(COIN, "0x95d89b41"): Exception("execution reverted"),
         call(COIN, "0x313ce567"): payload(1),
         call(DOLLAR, "0x95d89b41"): payload(32, 1) + b"$".hex().ljust(64, "0"),
         call(DOLLAR, "0x313ce567"): payload(0),
-        log_filter(5, 14): [entry(1, 5), entry(2, 14)],
+        log_filter(5, 14): TOO_LARGE,
+        log_filter(5, 9): [entry(1, 5)],
+        log_filter(10, 14): TOO_LARGE,
+        log_filter(10, 12): [],
+        log_filter(13, 14): [entry(2, 14)],
         log_filter(15, 24): [],
         log_filter(25, 26): [entry(3, 25)],
     }
@@ -87,9 +92,9 @@ def test_a_warehouse_is_built_from_a_node_that_drops_replies(spark, tmp_path):
 
 def test_requests_cover_each_block_of_each_pool_exactly_once(spark):
     pools = frame(spark, "pool_address STRING, swap_topic STRING", [("a", "t"), ("a", "t"), ("b", "t"), ("c", None)])
-    ranges = tuples(node.log_requests(pools, BlockRange(7, 30), 10), "address", "from_block", "to_block")
+    ranges = tuples(node_requests.log_requests(pools, BlockRange(7, 30), 10), "address", "from_block", "to_block")
     assert ranges == [(pool, *span) for pool in "ab" for span in ((7, 16), (17, 26), (27, 30))]
-    assert node.log_requests(pools, BlockRange(8, 7), 10).isEmpty()
+    assert node_requests.log_requests(pools, BlockRange(8, 7), 10).isEmpty()
 
 
 def test_a_lost_request_fails_the_job(spark):
@@ -98,6 +103,13 @@ def test_a_lost_request_fails_the_job(spark):
         ingestion.fetch_blocks(node.Node(canned(headers(5)), 1, attempts=2, backoff_seconds=0), numbers)
 
 
+@pytest.mark.parametrize("error", [TOO_LARGE, Exception("execution reverted")])
+def test_logs_that_cannot_be_had_are_never_skipped(error):
+    remote = node.Node(canned({log_filter(3, 3): error}), attempts=2, backoff_seconds=0)
+    with pytest.raises(node.LostRequestError):
+        remote.ask([("eth_getLogs", json.loads(log_filter(3, 3)))])
+
+
 def test_broken_connections_and_error_pages_are_retried():
     mishaps = [OSError("reset"), "<html>bad gateway</html>", '{"id": null, "error": {"message": "slow down"}}']
 
@@ -116,7 +128,9 @@ def test_the_http_transport_posts_json_and_hides_its_url(monkeypatch):
     # A made-up address with a made-up key.
     transport = node.HttpTransport("https://node.invalid/made-up-key")
     assert transport("[1]") == "[]"
-    assert (sent[0].get_method(), sent[0].data, sent[0].get_header("Content-type")) == ("POST", b"[1]", "application/json")
+    (request,) = sent
+    assert (request.get_method(), request.data) == ("POST", b"[1]")
+    assert request.get_header("Content-type") == "application/json"
     assert "made-up-key" not in repr(node.Node(transport))
 
 
@@ -142,12 +156,18 @@ def test_ingestion_keeps_the_latest_of_repeats_and_nothing_of_cut_bodies(spark,
         ingestion.ingest_replies(frame(spark, schemas.NODE_REPLIES, replies), stores)
     assert tuples(ingestion.ingested_logs(stores).read(), "log_index", "block_number") == [(1, 3), (2, None), (4, 1)]
     assert tuples(ingestion.ingested_blocks(stores).read()) == [(3, at(5))]
-    assert tuples(stores.quarantine.read(), "reject_reason") == [("no_body",), ("no_result",), ("node_error",), ("not_json",)]
+    reasons = [reason for (reason,) in tuples(stores.quarantine.read(), "reject_reason")]
+    assert reasons == ["no_body", "no_result", "node_error", "not_json"]
 
 
 def test_token_refresh_never_erases_and_is_repeatable(spark, tmp_path):
-    answers = [(COIN, "decimals", payload(6)), (COIN, "decimals", payload(256)), (DOLLAR, "symbol", "0x"), (GEM, "symbol", payload(32, 0))]
-    rows = [reply(n, "eth_call", result, address=token, call_name=name) for n, (token, name, result) in enumerate(answers)]
+    answers = [
+        (COIN, "decimals", payload(6)),
+        (COIN, "decimals", payload(256)),
+        (DOLLAR, "symbol", "0x"),
+        (GEM, "symbol", payload(32, 0)),
+    ]
+    rows = [reply(n, "eth_call", data, address=token, call_name=name) for n, (token, name, data) in enumerate(answers)]
     replies, stores = frame(spark, schemas.NODE_REPLIES, rows), Stores(spark, str(tmp_path))
     stores.tokens.replace(frame(spark, schemas.TOKENS, [(COIN, "C", None, False), (DOLLAR, "D", 2, True)]))
     merged = [(COIN, "C", 6, False), (GEM, "", None, False), (DOLLAR, "D", 2, True)]

@@ -33,7 +33,8 @@ def run(warehouse, tmp_path):
 
     def run_between(start: int, end: int, **options) -> full_run.RunResult:
         paths = {"factories_csv": files["factories"], "pairs_csv": files["token_pairs"]}
-        return full_run.run(warehouse, **paths, start=at(start), end=at(end), output_folder=str(tmp_path / "out"), **options)
+        period = {"start": at(start), "end": at(end)}
+        return full_run.run(warehouse, **paths, **period, output_folder=str(tmp_path / "out"), **options)
 
     return run_between
 

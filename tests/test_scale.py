@@ -74,13 +74,15 @@ def test_an_oversized_group_is_spread_over_tasks(spark, rows):
 def test_order_statistics_of_a_histogram(spark, limit):
     weights = [(value * 7) % 5 + 1 for value in range(100)]
     histogram = frame(spark, "key INT, value INT, weight INT", [(1, v, w) for v, w in enumerate(weights)])
-    ranked = with_values_at(OrderedGroups.of(histogram, ["key"], ["value"]), "value", "weight", low="1", mid="n DIV 2", top="n")
+    by_value = OrderedGroups.of(histogram, ["key"], ["value"])
+    ranked = with_values_at(by_value, "value", "weight", low="1", mid="n DIV 2", top="n")
     middle = next(value for value, seen in enumerate(accumulate(weights)) if seen >= sum(weights) // 2)
     assert set(tuples(ranked, "n", "low", "mid", "top")) == {(sum(weights), 0, middle, 99)}
 
 
 def test_digests_do_not_depend_on_the_strategy(spark, rows, limit):
-    trades = rows.selectExpr("key", "struct(-place AS age) AS position", "format_string('%064x', place % 150) AS tx_hash")
+    tx_hash = "format_string('%064x', place % 150) AS tx_hash"
+    trades = rows.selectExpr("key", "struct(-place AS age) AS position", tx_hash)
     with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         result = tuples(aggregate_with_digest(trades, ["key"], [F.count("*").alias("n")]))
     hashes = {key: "".join(tx(place % 150) for place in reversed(range(size))) for key, size in SIZES.items()}

@@ -58,7 +58,8 @@ def test_a_version_with_data_but_no_completion_mark_is_ignored(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "t"), BARS)
     table.replace(frame(spark, BARS, [("a", at(0), 1)]))
     half_done = frame(spark, BARS, [("half", at(0), 1)]).write
-    half_done.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/version=000000002")
+    half_done.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half_done.parquet(f"{table.path}/version=000000002")
     assert tuples(table.read(), "name") == [("a",)]
     table.replace(table.read().withColumn("volume", F.lit(5)))
     assert tuples(table.read(), "name", "volume") == [("a", 5)]

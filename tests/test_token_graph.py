@@ -39,5 +39,6 @@ def test_a_profitable_loop_is_used_as_often_as_the_steps_allow(spark, tmp_path):
 
 def test_without_trades_only_stable_tokens_have_a_price(spark, tmp_path):
     warehouse = Chain().save(spark, tmp_path)
-    assert tuples(token_graph.dollar_prices(warehouse.stored_trades(), warehouse.table("tokens"))) == [(DOLLAR, 0, None, 1.0)]
+    prices = token_graph.dollar_prices(warehouse.stored_trades(), warehouse.table("tokens"))
+    assert tuples(prices) == [(DOLLAR, 0, None, 1.0)]
     assert token_graph.flow_rank(warehouse.log_swaps()).isEmpty()

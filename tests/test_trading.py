@@ -103,7 +103,8 @@ def test_price_impact_equals_an_exact_least_squares_fit(spark, sample_tables):
            FROM log_trades WHERE layout = 'v3'
            WINDOW pool AS (PARTITION BY pool_address ORDER BY seq) QUALIFY t - lag(t) OVER pool <= 300""",
     ):
-        observations[row["pool_address"]].append((Fraction(int(row["raw"]), 10 ** row["decimals1"]), Fraction(row["y"])))
+        x = Fraction(int(row["raw"]), 10 ** row["decimals1"])
+        observations[row["pool_address"]].append((x, Fraction(row["y"])))
     fitted = {row["pool_address"]: row for row in dicts(market.fit_price_impact(spark, sample_tables))}
     assert set(fitted) == {pool for pool, points in observations.items() if len(points) >= 5 and len(dict(points)) >= 2}
     for pool, fit in fitted.items():
@@ -121,7 +122,8 @@ def test_estimated_trader_counts_are_close(spark, sample_tables):
     truth = select(
         sample_tables,
         """SELECT dex, token0, token1, trade_date, count(*) AS n, count(DISTINCT trader) AS traders
-           FROM log_swaps WHERE t IS NOT NULL AND trader IS NOT NULL GROUP BY dex, token0, token1, ROLLUP (trade_date)""",
+           FROM log_swaps WHERE t IS NOT NULL AND trader IS NOT NULL
+           GROUP BY dex, token0, token1, ROLLUP (trade_date)""",
     )
     estimates = {row[:4]: row[4:] for row in tuples(trading.approx_distinct_traders(spark, sample_tables))}
     assert len(estimates) == len(truth)
