@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapbars.session import SHUFFLE_PARTITIONS
+
 _CELLS = 16_384
 # Parts are cut well below the limit, and outnumber the tasks, so that they even out when hashed to tasks.
 _PARTS_PER_LIMIT = 16
@@ -41,5 +43,5 @@ def find_crowd(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Crowd | N
     if not rows_by_cell:
         return None
     needed = math.ceil(_PARTS_PER_LIMIT * sum(rows_by_cell.values()) / max_rows)
-    available = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    available = _PARTS_PER_TASK * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return Crowd(f"{cell} IN ({', '.join(map(str, sorted(rows_by_cell)))})", min(needed, available))

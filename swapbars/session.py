@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,6 +21,8 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 MAX_BROADCAST_BYTES = Threshold("spark.swapbars.maxBroadcastBytes", 128 * 1024 * 1024)
 MAX_LIST_ROWS = Threshold("spark.swapbars.maxListRows", 100_000)
 MAX_WINDOW_ROWS = Threshold("spark.swapbars.maxWindowRows", 500_000)
@@ -61,22 +63,30 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_planning_defaults(spark: SparkSession) -> None:
     """Turn on the adaptive features that the jobs count on, unless the session has made its own choice."""
-    _set_where_unset(spark, _PLANNING_DEFAULTS)
+    for key, value in _unset_among(spark, _PLANNING_DEFAULTS).items():
+        spark.conf.set(key, value)
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give values to those of the settings that the session leaves unset."""
-    added = _set_where_unset(spark, defaults)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``temporary_settings``, but only for the settings that the session leaves unset."""
+    return temporary_settings(spark, _unset_among(spark, defaults))
 
 
-def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+def _unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

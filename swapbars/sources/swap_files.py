@@ -12,6 +12,7 @@ from swapbars.operators.rejects import as_record
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import cached
 from swapbars.schemas import SERIES
+from swapbars.session import temporary_defaults
 from swapbars.sources.csv_files import csv_writer
 
 # Each layout's columns in file order, under the header names that existing readers expect.
@@ -63,7 +64,10 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The swap lines that ``write_swap_files`` wrote, numbered from 1 per series in the order they lie in."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    # Left to itself, Spark would start one task for each series' folder just to list it.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        text = spark.read.option("recursiveFileLookup", "true").text(path)
     located = _located(text, "split_part(_metadata.file_path, '/', -2) AS folder").where(_IS_DATA_LINE)
     # Folder names are escaped once by the writer, and once more as part of a URL.
     series = _unescaped(_unescaped("folder"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from swapbars.session import is_local, temporary_defaults
+from swapbars.session import SHUFFLE_PARTITIONS, is_local, temporary_defaults, temporary_settings
 
 # State lives on the executors' disks rather than their heaps, and only its changes go to the checkpoint.
 _STATE_DEFAULTS = {
@@ -36,12 +36,12 @@ class Schedule:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared writer. A query keeps the settings it starts with, so the session gets its own back."""
-        defaults = dict(_STATE_DEFAULTS)
+        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
         if is_local(spark):
-            # Stateful queries don't adapt their partitions, and the stock 200 would swamp one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            # Every partition opens a state store in every batch, and hundreds of them swamp one machine.
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
         timed = writer.trigger(availableNow=True) if self.until_caught_up else writer.trigger(processingTime=self.every)
-        with temporary_defaults(spark, defaults):
+        with temporary_defaults(spark, _STATE_DEFAULTS), temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
             return timed.option("checkpointLocation", self.checkpoint).start()
 
     def for_each_batch(self, rows: DataFrame, save: Callable[[DataFrame], object]) -> StreamingQuery:
