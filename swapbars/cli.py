@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapbars import queries, schemas
 from swapbars.operators.blocks import block_range
-from swapbars.operators.rejects import accepted
-from swapbars.plans import backfill, calculation, extraction, full_run, ingestion, pool_index
+from swapbars.plans import backfill, calculation, extraction, full_run, ingestion, older_stores, pool_index
 from swapbars.plans.stores import BarSpec, Stores
-from swapbars.scale.scratch import stage
 from swapbars.session import build_session
 from swapbars.sources import bar_files, csv_files, swap_files
 from swapbars.sources.node import HttpTransport, Node
@@ -76,16 +74,17 @@ def extract(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def calculate(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Only make bars, from the stored_swaps table or from swap CSV files and their pool index file."""
-    spark, stores = warehouse.spark, Stores(warehouse.spark, args.output)
+    """Only make bars, from everything in the swap store."""
+    calculation.rebuild_bars(warehouse, Stores(warehouse.spark, args.output), _spec(args))
+
+
+def convert(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Make bars from older swaps: the stored_swaps table, or swap CSV files with their pool index file."""
+    stores = Stores(warehouse.spark, args.output)
     if args.swap_files:
         if not args.index:
             raise SystemExit("--swap-files needs --index, which says what series each file holds")
-        lines = swap_files.read_lines(spark, args.swap_files)
-        parsed = stage(swap_files.parse_lines(lines, warehouse.table("protocols")))
-        stores.set_aside({"swap_files": parsed})
-        index = csv_files.read_pool_index(spark, args.index)
-        warehouse = warehouse.with_tables(stored_swaps=swap_files.as_stored_swaps(accepted(parsed), index))
+        warehouse = older_stores.with_swap_files(warehouse, stores, args.swap_files, args.index)
     calculation.report_calculation(warehouse)
     calculation.calculate_bars(warehouse, stores, _spec(args))
 
@@ -164,7 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--clip", action="store_true", help="take no swap from --end on")
     add(search, requests, output)
     add(extract, period, index, output)
-    add(calculate, kind, index, output).add_argument("--swap-files", help="swap CSV files, as a folder or a pattern")
+    add(calculate, kind, output)
+    add(convert, kind, index, output).add_argument("--swap-files", help="swap CSV files, as a folder or a pattern")
     add(fill, period, kind, output).add_argument("--blocks-per-step", type=int, default=200_000)
     command = add(follow, kind, output)
     command.add_argument("--feed", required=True, help="folder in which Parquet files of logs appear")

@@ -6,8 +6,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapbars.functions import aliased, times
-from swapbars.models.features import IN_SERIES, earlier, mean_before, vector_of
+from swapbars.functions import aliased, columns, times
+from swapbars.models.features import BARS_BEFORE, IN_SERIES, earlier, vector_of
 from swapbars.operators import bars
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
@@ -28,12 +28,13 @@ def hourly_examples(trades: DataFrame, until: times.Instant) -> DataFrame:
         .where(f"start_ts < {end}")
         .withColumn("n_trades", F.expr("if(idle = 0, n_trades, 0)"))
         .withColumn("label", F.log1p("n_trades"))
+        .withColumns(columns(age=f"count(*) {BARS_BEFORE}", total=f"coalesce(sum(label) {BARS_BEFORE}, 0)"))
     )
-    level = mean_before("label", 72)
+    level = _recent_mean(72)
     time_of_day = f"2 * pi() * unix_seconds(start_ts) / {times.DAY}"
     features = [
         *(earlier("label", lag) for lag in (1, 2, 24)),
-        *(mean_before("label", span) for span in (6, 24)),
+        *(_recent_mean(span) for span in (6, 24)),
         level,
         f"{level} * sin({time_of_day})",
         f"{level} * cos({time_of_day})",
@@ -50,6 +51,11 @@ def hourly_examples(trades: DataFrame, until: times.Instant) -> DataFrame:
     return stage(examples.where("previous_trades IS NOT NULL"))
 
 
+def _recent_mean(hours: int) -> str:
+    """The mean label of the last hours, from the running total, so its cost does not grow with the span."""
+    return f"try_divide(total - coalesce({earlier('total', hours)}, 0), least(age, {hours}))"
+
+
 def train(examples: DataFrame) -> LinearRegressionModel:
     """Fit by the normal equations, which takes one pass over the examples."""
     return LinearRegression(solver="normal", regParam=1e-3).fit(examples)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swapbars.schemas import SERIES
 
 IN_SERIES = f"PARTITION BY {', '.join(SERIES)} ORDER BY start_ts"
+BARS_BEFORE = f"OVER ({IN_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def array_of(features: Iterable[str]) -> Column:
@@ -28,6 +29,6 @@ def earlier(value: str, bars: int = 1) -> str:
     return f"lag({value}, {bars}) OVER ({IN_SERIES})"
 
 
-def mean_before(value: str, bars: int | str = "UNBOUNDED") -> str:
-    """SQL for the mean of a value over the bars before the current one."""
+def mean_before(value: str, bars: int) -> str:
+    """SQL for the mean of a value over some bars before the current one."""
     return f"avg({value}) OVER ({IN_SERIES} ROWS BETWEEN {bars} PRECEDING AND 1 PRECEDING)"

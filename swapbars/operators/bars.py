@@ -36,8 +36,13 @@ DIGESTS = ("inner_digest", "digest")
 
 VOLUMES = ("n_trades", "volume0", "volume1")
 OHLC = ("open", "high", "low", "close")
-EMPTY_DIGEST = sha256(sha256("''"))
 
+_WHEN_EMPTY = {
+    **dict.fromkeys(MEASURES, "NULL"),
+    **dict.fromkeys((*VOLUMES, "n_priced", "n_buys", "n_sells", "buy_volume0", "sell_volume0"), "0"),
+    "inner_digest": sha256("''"),
+    "digest": sha256(sha256("''")),
+}
 _BUCKETS_PER_ARRAY = 4096
 
 
@@ -128,7 +133,11 @@ def carry_forward(bars: DataFrame, interval: times.Interval, by: Sequence[str] =
 
 def fill_gaps(bars: DataFrame, interval: times.Interval, by: Sequence[str] = SERIES) -> DataFrame:
     """Add the empty bars between a series' first and last: no trades, no prices, the digest of nothing."""
-    empty = {name: "0" if name.startswith("n_") or "volume" in name else "NULL" for name in MEASURES}
-    empty.update(inner_digest=sha256("''"), digest=EMPTY_DIGEST)
-    emptied = {name: f"if(idle = 0, {name}, {empty[name]})" for name in bars.columns if name in empty}
+    emptied = {name: f"if(idle = 0, {name}, {_WHEN_EMPTY[name]})" for name in bars.columns if name in _WHEN_EMPTY}
     return carry_forward(bars, interval, by).withColumns(columns(**emptied)).drop("idle")
+
+
+def empty_bars(buckets: DataFrame, interval: times.Interval, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Only the empty bars that lie between the given buckets."""
+    between = carry_forward(buckets, interval, by).where("idle > 0").drop("idle")
+    return between.withColumns(columns(**{name: _WHEN_EMPTY[name] for name in measures}))

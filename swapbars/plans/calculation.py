@@ -15,8 +15,7 @@ from swapbars.operators import bars
 from swapbars.operators.trades import count_bad_amounts
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import BarSpec, Stores
-from swapbars.scale.joins import lookup_table
-from swapbars.scale.ordered import first_per_group
+from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import scratch_scope, stage
 from swapbars.schemas import SERIES
 from swapbars.sources.warehouse import Warehouse
@@ -24,7 +23,6 @@ from swapbars.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _BAR_KEY = ["start_ts", *SERIES]
-_LATEST_SYMBOLS = {name: f"max_by({name}, start_ts)" for name in ("symbol0", "symbol1")}
 
 
 @dataclass(frozen=True)
@@ -59,6 +57,11 @@ def report_calculation(warehouse: Warehouse) -> CalculationReport:
     return report
 
 
+def rebuild_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> None:
+    """Make bars from the whole swap store and upsert them."""
+    save_bars(warehouse, stores, spec, warehouse.as_trades(stores.swaps.read()))
+
+
 def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction) -> None:
     """Recompute the buckets that an extraction touched, each from all its stored swaps, and upsert them.
 
@@ -66,7 +69,7 @@ def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted:
     for, it is made for all stored swaps.
     """
     if not stores.bars(spec).exists():
-        save_bars(warehouse, stores, spec, warehouse.as_trades(stores.swaps.read()))
+        rebuild_bars(warehouse, stores, spec)
     elif extracted.hours:
         nearby = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
         touched = bars.with_bucket(warehouse.as_trades(extracted.swaps), spec.interval).select(*_BAR_KEY).distinct()
@@ -88,17 +91,14 @@ def save_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataF
 
 
 def _with_missing_empties(fresh: DataFrame, stored: DataFrame, spec: BarSpec) -> DataFrame:
-    """Fresh bars, plus empty ones up to but not inside the gap-free stretch that each series has stored."""
-    stretches = stage(
-        stored.join(fresh, list(SERIES), "left_semi")
-        .groupBy(*SERIES)
-        .agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)", **_LATEST_SYMBOLS))
-    )
-    ends = stretches.selectExpr(*SERIES, "symbol0", "symbol1", "explode(array(stored_from, stored_to)) AS start_ts")
-    posts = fresh.withColumn("fresh_ts", F.col("start_ts")).unionByName(ends, allowMissingColumns=True)
-    filled = bars.fill_gaps(first_per_group(posts, _BAR_KEY, [F.desc_nulls_last("fresh_ts")]), spec.interval)
-    placed = filled.join(stretches.drop("symbol0", "symbol1"), list(SERIES), "left")
-    return placed.where("start_ts = fresh_ts OR (start_ts BETWEEN stored_from AND stored_to) IS NOT TRUE")
+    """Fresh bars, plus the empty ones that connect them to the gap-free stretch that their series has stored."""
+    stretches = stored.groupBy(*SERIES).agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)"))
+    placed = attach_summary(fresh, stretches, SERIES, "left").withColumn("is_later", F.expr("start_ts > stored_to"))
+    outside = placed.where("(start_ts BETWEEN stored_from AND stored_to) IS NOT TRUE")
+    own_and_nearest_stored = "explode(array_compact(array(start_ts, if(is_later, stored_to, stored_from))))"
+    posts = outside.select(*SERIES, "symbol0", "symbol1", "is_later", *aliased(start_ts=own_and_nearest_stored))
+    empties = bars.empty_bars(posts.distinct(), spec.interval, spec.measures, by=(*SERIES, "is_later"))
+    return fresh.unionByName(empties.drop("is_later"))
 
 
 def _days_of_buckets(hours: Collection[int], bucket_seconds: int) -> set[date]:

@@ -9,6 +9,7 @@ from swapbars.functions import addresses, aliased, columns, times, wide_ints
 from swapbars.layouts import BUILT_IN, by_layout, word_types
 from swapbars.operators.pools import with_protocol
 from swapbars.operators.rejects import as_record
+from swapbars.scale.joins import attach_summary
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import cached
 from swapbars.schemas import SERIES
@@ -127,7 +128,7 @@ def as_stored_swaps(imported: DataFrame, index: DataFrame) -> DataFrame:
     series = index.groupBy("dex", F.expr("concat(token_a_name, '-', token_b_name) AS pair_label")).agg(
         F.expr("if(count(DISTINCT sort_array(array(token_a, token_b))) = 1, min(pool_address), NULL) AS pool_address")
     )
-    booked = imported.join(series, ["dex", "pair_label"], "left")
+    booked = attach_summary(imported, series, ["dex", "pair_label"], "left")
     return booked.selectExpr("line_id AS row_id", "pool_address", *_CELLS)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from swapbars import filesystem
 from swapbars.scale.scratch import new_folder
 
+# A delivery may consist of few files. Small row groups let many tasks share them.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
@@ -36,7 +39,8 @@ class Replay:
         folder = new_folder(self._spark, "replay")
         self._feed = f"{folder}/feed"
         filesystem.make_folder(self._spark, self._feed)
-        rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(f"{folder}/held")
+        writer = rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/held")
         self._held = sorted(filesystem.glob(self._spark, f"{folder}/held/delivery=*"), key=_number_of)
 
     @classmethod

@@ -1,17 +1,14 @@
-"""Swap and bar files read back as they were written, and the command line ties the jobs together."""
+"""Swap and bar files read back as they were written."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 
-from swapbars import cli
 from swapbars.operators.rejects import accepted
-from swapbars.plans.stores import BarSpec, Stores
 from swapbars.queries import sql, steps
 from swapbars.session import temporary_defaults
 from swapbars.sources import bar_files, swap_files
-from swapbars.sources.csv_files import csv_writer
-from tests.chains import COIN, DOLLAR, TOPICS, V2_POOL, V3_DEAR_POOL, V3_POOL, Chain, at, frame, payload, tx
+from tests.chains import COIN, DOLLAR, TOPICS, V2_POOL, Chain, at, frame, payload, tx
 from tests.comparing import assert_same_table, run_sql, tuples
 
 V3_HEADER = "transactionHash,amount0,amount1,sqrtPriceX96,liquidity,tick,timestamp"
@@ -90,28 +87,3 @@ def test_pair_files_of_both_layouts_read_back_into_one_table(spark, small_tables
     ]
     expected = pa.concat_tables(run_sql(small_tables, sql.with_terms(layout)) for layout in layouts)
     assert_same_table(steps.scan_bars(spark, small_tables), expected)
-
-
-def test_bars_remade_from_exported_files_equal_those_of_the_run(spark, tmp_path):
-    chain = Chain()
-    for block, pool in ((30, V3_POOL), (2, V3_DEAR_POOL), (2, V3_POOL), (90, V3_POOL)):
-        chain.swap(block, block, -7, pool)
-    warehouse = chain.save(spark, tmp_path)
-    for name in ("factories", "token_pairs"):
-        csv_writer(warehouse.table(name)).save(str(tmp_path / name))
-
-    def command(line: str) -> None:
-        cli.main([*line.replace("@", f"{tmp_path}/").split(), "--tables", warehouse.folder, "--priced"], spark)
-
-    command("run --factories @factories --pairs @token_pairs --start 2026-03-02 --end 2026-03-03 --output @first")
-    command("export --output @first --to @csv")
-    (exported,) = (tmp_path / "csv" / "swaps").glob("*/*.csv")
-    (tmp_path / "three-DOLLAR-COIN.csv").write_text(exported.read_text())
-    command("calculate --swap-files @three-*.csv --index @csv/pool_index --output @second")
-
-    spec = BarSpec.priced("5min")
-    first, second = (Stores(spark, str(tmp_path / name)).bars(spec).read() for name in ("first", "second"))
-    assert first.count() == 3
-    assert_same_table(second, first)
-    (pair_file,) = (tmp_path / "csv" / "bars").glob(f"pair={COIN}-{DOLLAR}/*.csv")
-    assert pair_file.read_text().splitlines()[0] == "transactionHashHash,starttime,endtime,token0,token1,volume,price"

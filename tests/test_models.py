@@ -45,6 +45,15 @@ def test_the_forecast_beats_the_previous_hour_and_always_zero(spark, sample_tabl
     assert error <= 0.9 * np.mean((previous - truth) ** 2) and error <= 0.95 * np.mean(truth**2)
 
 
+def test_a_freshly_trained_model_learns_a_steady_rate(spark, tmp_path):
+    chain = Chain()
+    for seconds in range(0, 30 * 3600, 1200):
+        chain.stored(seconds, 1, -1)
+    examples = activity.hourly_examples(chain.save(spark, tmp_path).stored_trades(), at(30 * 3600))
+    forecasts = [row["forecast"] for row in dicts(activity.forecast(activity.train(examples), examples))]
+    assert forecasts == pytest.approx([3] * 29)
+
+
 def test_direction_is_predicted_better_than_by_a_coin(spark, large_tables):
     result = to_table(learning.predict_bar_direction(spark, large_tables))
     moves = select(

@@ -5,9 +5,13 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from swapbars.operators import bars
 from swapbars.operators.blocks import BlockRange
 from swapbars.queries import market, steps
+from swapbars.scale.scratch import stage
+from swapbars.session import temporary_defaults
 from swapbars.sources.warehouse import Warehouse
 
 
@@ -37,6 +41,21 @@ def test_pools_are_not_broadcast_beyond_the_size_limit(spark, small_tables, as_i
     assert "Broadcast" not in plan_of(Warehouse(spark, small_tables).stored_trades())
 
 
+def test_the_partition_of_a_busy_pool_is_split_when_pools_are_shuffled(spark, sample_tables, as_if_huge):
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    warehouse = Warehouse(spark, sample_tables)
+    swaps = warehouse.table("stored_swaps")
+    busy = swaps.withColumn("pool_address", F.lit(warehouse.scaled_pools().first().pool_address))
+    skewed = warehouse.with_tables(stored_swaps=stage(swaps.union(busy).union(busy).repartition(8)))
+    with temporary_defaults(spark, small_partitions):
+        per_pool = bars.make_bars(skewed.stored_trades(), "1D", ["volume0"], by=["pool_address"])
+        per_pool.collect()
+    assert "skew=true" in plan_of(per_pool)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables):
     assert "100, Partial" in plan_of(market.largest_trades(spark, small_tables))
 

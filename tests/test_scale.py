@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from itertools import accumulate
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +99,19 @@ def test_only_oversized_groups_are_reported(rows):
 def test_staged_rows_lie_in_the_shared_folder(spark, rows):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert all(shared in file for file in scratch.stage(rows).inputFiles())
+
+
+def test_a_scope_removes_the_folders_made_in_it_and_no_others(spark):
+    before = Path(scratch.new_folder(spark, "kept"))
+    with scratch.scratch_scope():
+        inside = Path(scratch.new_folder(spark, "passing"))
+        assert inside.is_dir()
+    after = Path(scratch.new_folder(spark, "kept"))
+    assert before.is_dir() and after.is_dir() and not inside.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.new_folder(cluster, "stage")
