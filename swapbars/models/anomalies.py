@@ -12,13 +12,19 @@ from swapbars.operators.trades import priced
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
 
+# Prices are volume-weighted, so dust does not move them. A move counts only as far as it leaves both of the
+# last two bars behind, so the return from a one-bar spike is no second event. Drift grows with silence.
+_STEPS = [f"(ln(vwap) - coalesce({earlier('ln(vwap)', back)}, {earlier('ln(vwap)')}, ln(vwap)))" for back in (1, 2)]
+_QUIET_HOURS = f"greatest({times.seconds_between(earlier('start_ts'), 'start_ts')} / {times.HOUR}, 1)"
+_MOVE = f"if(abs({_STEPS[0]}) < abs({_STEPS[1]}), {_STEPS[0]}, {_STEPS[1]}) / sqrt({_QUIET_HOURS})"
+
 # Each trait of a bar, with the least spread that a series is credited with, so that a small change in a
 # very regular series is not taken for an event.
 _TRAITS = {
     "volume_z": ("ln(volume1)", 0.5),
     "trades_z": ("ln(n_trades)", 0.5),
-    "return_z": (f"coalesce(ln(close) - {earlier('ln(close)')}, 0)", 0.005),
-    "range_z": ("ln(high) - ln(low)", 0.005),
+    "return_z": (_MOVE, 0.01),
+    "range_z": ("ln(high) - ln(low)", 0.01),
 }
 # A normal distribution's standard deviation, in median absolute deviations.
 _MAD_TO_DEVIATION = 1.4826
@@ -32,15 +38,15 @@ def score_bars(trades: DataFrame, interval: times.Interval, threshold: float = 6
     outliers don't distort. Then the bars of all series show how the traits usually move together, and the
     ``score`` is a bar's Mahalanobis distance from that pattern.
     """
-    candles = bars.make_bars(priced(trades), interval, ("n_trades", "volume1", "high", "low", "close"))
-    measured = stage(_standardised(candles).select(*SERIES, "start_ts", "n_trades", "volume1", "close", *_TRAITS))
+    candles = bars.make_bars(priced(trades), interval, ("n_trades", "volume1", "high", "low", "vwap"))
+    measured = stage(_standardised(candles).select(*SERIES, "start_ts", "n_trades", "volume1", "vwap", *_TRAITS))
     weights = _precision_matrix(measured)
     terms = [f"({float(weights[i, j])!r}D) * {a} * {b}" for i, a in enumerate(_TRAITS) for j, b in enumerate(_TRAITS)]
     kind = f"""CASE WHEN score < {threshold} THEN NULL
+                    WHEN volume_z <= -{_NORMAL_Z} THEN 'dust'
                     WHEN return_z >= {_NORMAL_Z} THEN 'pump'
                     WHEN return_z <= -{_NORMAL_Z} THEN 'drain'
                     WHEN range_z >= {_NORMAL_Z} THEN 'whipsaw'
-                    WHEN volume_z < 0 THEN 'dust'
                     ELSE 'surge'
                END"""
     scored = measured.withColumns(columns(score=f"sqrt(greatest({' + '.join(terms)}, 0))"))

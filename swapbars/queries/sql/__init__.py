@@ -1,7 +1,8 @@
 """What each query returns, stated in plain DuckDB SQL over the input tables.
 
 The statements favour clarity over speed and share no logic with the Spark jobs, which makes them an
-independent check. ``_terms.sql`` defines the vocabulary that they have in common.
+independent check. ``_terms.sql`` defines the vocabulary that they have in common. For queries whose result
+SQL can't state, ``facts/`` has the exact figures that they estimate or start from.
 """
 
 from __future__ import annotations
@@ -15,14 +16,9 @@ def names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql") and not name.startswith("_"))
 
 
-def with_terms(select: str) -> str:
-    """A statement that uses the shared vocabulary, made self-contained."""
-    return f"{_text('_terms')}\nSELECT * FROM (\n{select}\n)"
-
-
 def statement(name: str) -> str:
-    """The self-contained statement of one query."""
-    return with_terms(_text(name))
+    """The statement of a query, or of ``facts/<name>``, made self-contained with the shared vocabulary."""
+    return f"{_text('_terms')}\nSELECT * FROM (\n{_text(name)})"
 
 
 def _text(name: str) -> str:

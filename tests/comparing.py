@@ -25,9 +25,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def select(folder: str, statement: str) -> list[dict]:
-    """The rows of SQL that may use the shared vocabulary."""
-    return run_sql(folder, sql.with_terms(statement)).to_pylist()
+def facts(folder: str, name: str) -> list[dict]:
+    """The exact facts against which an estimate, a model or a brute-force computation is checked."""
+    return run_sql(folder, sql.statement(f"facts/{name}")).to_pylist()
 
 
 def to_table(rows: DataFrame) -> pa.Table:

@@ -14,7 +14,7 @@ from swapbars.models import activity, anomalies, direction, pool_clusters
 from swapbars.queries import learning
 from swapbars.sources.warehouse import Warehouse
 from tests.chains import V3_DEAR_POOL, Chain, at
-from tests.comparing import dicts, select, to_table, tuples
+from tests.comparing import dicts, facts, to_table, tuples
 
 NOON = "timestamp'2026-03-01 12:00:00Z'"
 
@@ -26,17 +26,7 @@ def large_tables() -> str:
 
 def test_the_forecast_beats_the_previous_hour_and_always_zero(spark, sample_tables):
     result = to_table(learning.forecast_hourly_trades(spark, sample_tables))
-    counts = select(
-        sample_tables,
-        """WITH hours AS (SELECT dex, token0, token1, date_trunc('hour', block_ts) AS start_ts, count(*) AS n
-                          FROM stored_trades GROUP BY ALL),
-                grid AS (SELECT *, TIMESTAMP '2026-03-01' + to_hours(unnest(range(23))) AS start_ts
-                         FROM (SELECT DISTINCT dex, token0, token1 FROM hours WHERE start_ts < '2026-03-01')),
-                before AS (SELECT * REPLACE (start_ts + INTERVAL 1 HOUR AS start_ts) FROM hours)
-           SELECT grid.*, coalesce(hours.n, 0) AS n_trades, coalesce(before.n, 0) AS previous_trades
-           FROM grid LEFT JOIN hours USING (dex, token0, token1, start_ts)
-                     LEFT JOIN before USING (dex, token0, token1, start_ts)""",
-    )
+    counts = facts(sample_tables, "hourly_trade_counts")
     assert sorted(result.drop("forecast").to_pylist(), key=str) == sorted(counts, key=str)
 
     truth, forecast, previous = np.log1p(result.select(["n_trades", "forecast", "previous_trades"])).T
@@ -56,12 +46,7 @@ def test_a_freshly_trained_model_learns_a_steady_rate(spark, tmp_path):
 
 def test_direction_is_predicted_better_than_by_a_coin(spark, large_tables):
     result = to_table(learning.predict_bar_direction(spark, large_tables))
-    moves = select(
-        large_tables,
-        """SELECT dex, token0, token1, start_ts,
-                  close > (1 + 1e-9) * lag(close) OVER (PARTITION BY dex, token0, token1 ORDER BY start_ts) AS went_up
-           FROM five_minute_closes QUALIFY went_up IS NOT NULL AND start_ts >= '2026-03-01'""",
-    )
+    moves = facts(large_tables, "bar_directions")
     assert sorted(result.drop("p_up").to_pylist(), key=str) == sorted(moves, key=str)
     assert np.mean((result["p_up"].to_numpy() - result["went_up"].to_numpy()) ** 2) < 0.25
 
@@ -85,14 +70,7 @@ def test_features_ignore_their_own_bar_and_all_later_ones(spark, small_tables, e
 
 def test_clusters_are_tight_and_all_in_use(spark, sample_tables):
     result = to_table(learning.cluster_pools(spark, sample_tables))
-    traits = select(
-        sample_tables,
-        """SELECT pool_address, sum(n)::BIGINT AS n_trades, count(*) AS active_hours, sum(buys) / sum(n) AS buy_share,
-                  max(n) / sum(n) AS peak_share
-           FROM (SELECT pool_address, t // 3600, count(*) AS n, count(*) FILTER (side = 'buy') AS buys
-                 FROM stored_trades GROUP BY ALL)
-           GROUP BY ALL""",
-    )
+    traits = facts(sample_tables, "pool_traits")
     assert sorted(result.drop("cluster").to_pylist(), key=str) == sorted(traits, key=str)
 
     pools = result.to_pandas()
@@ -121,7 +99,10 @@ def test_planted_events_get_the_highest_scores(spark, tmp_path):
         price *= jump * (1 + rng.gauss(0, 0.002))
         quantity = size * rng.randint(500, 1500)
         chain.stored(bar * 300, quantity, -int(quantity * price))
+    chain.stored(200 * 300, 1, -int(price / 3))
+    chain.stored(201 * 300, 1000, -int(1000 * price))
+    events[200] = ("dust", None, None)
     scored = dicts(anomalies.score_bars(chain.save(spark, tmp_path).stored_trades(), "5min"))
     flagged = {row["start_ts"]: row["kind"] for row in scored if row["kind"]}
-    assert len(scored) == 200
+    assert len(scored) == 202
     assert flagged == {at(bar * 300): kind for bar, (kind, _, _) in events.items()}

@@ -11,7 +11,7 @@ import pytest
 from swapbars.cli import ready_made_queries
 from swapbars.queries import market, sql, trading
 from tests.chains import COIN, DOLLAR, GEM, V3_DEAR_POOL, V3_POOL, Chain, address
-from tests.comparing import assert_same_table, dicts, run_sql, select, tuples
+from tests.comparing import assert_same_table, dicts, facts, run_sql, tuples
 
 
 def lot_by_lot(trades: list[dict]) -> dict[tuple, list[Fraction]]:
@@ -42,11 +42,7 @@ def lot_by_lot(trades: list[dict]) -> dict[tuple, list[Fraction]]:
 
 
 def assert_fifo_matches(spark, folder: str) -> None:
-    trades = select(
-        folder,
-        """SELECT trader, token0, token1, decimals0, decimals1, side, net0::VARCHAR AS net0, net1::VARCHAR AS net1, seq
-           FROM log_trades WHERE side IS NOT NULL AND trader IS NOT NULL""",
-    )
+    trades = facts(folder, "buys_and_sells")
     expected = lot_by_lot(sorted(trades, key=lambda trade: trade["seq"]))
     actual = tuples(trading.trader_fifo_profit(spark, folder))
     assert [row[:3] for row in actual] == sorted(expected)
@@ -97,12 +93,7 @@ def test_patterns_in_dense_blocks(spark, dense_blocks, name):
 
 def test_price_impact_equals_an_exact_least_squares_fit(spark, sample_tables):
     observations = defaultdict(list)
-    for row in select(
-        sample_tables,
-        """SELECT pool_address, net1::VARCHAR AS raw, decimals1, tick - lag(tick) OVER pool AS y
-           FROM log_trades WHERE layout = 'v3'
-           WINDOW pool AS (PARTITION BY pool_address ORDER BY seq) QUALIFY t - lag(t) OVER pool <= 300""",
-    ):
+    for row in facts(sample_tables, "tick_moves"):
         x = Fraction(int(row["raw"]), 10 ** row["decimals1"])
         observations[row["pool_address"]].append((x, Fraction(row["y"])))
     fitted = {row["pool_address"]: row for row in dicts(market.fit_price_impact(spark, sample_tables))}
@@ -119,12 +110,7 @@ def test_price_impact_equals_an_exact_least_squares_fit(spark, sample_tables):
 
 
 def test_estimated_trader_counts_are_close(spark, sample_tables):
-    truth = select(
-        sample_tables,
-        """SELECT dex, token0, token1, trade_date, count(*) AS n, count(DISTINCT trader) AS traders
-           FROM log_swaps WHERE t IS NOT NULL AND trader IS NOT NULL
-           GROUP BY dex, token0, token1, ROLLUP (trade_date)""",
-    )
+    truth = facts(sample_tables, "distinct_traders")
     estimates = {row[:4]: row[4:] for row in tuples(trading.approx_distinct_traders(spark, sample_tables))}
     assert len(estimates) == len(truth)
     for *key, n_swaps, traders in (row.values() for row in truth):
@@ -132,10 +118,7 @@ def test_estimated_trader_counts_are_close(spark, sample_tables):
 
 
 def test_estimated_quantiles_are_own_values_of_nearly_the_right_rank(spark, sample_tables):
-    truth = select(
-        sample_tables,
-        "SELECT dex, token0, token1, list(volume1 ORDER BY volume1) FROM stored_trades WHERE volume1 > 0 GROUP BY ALL",
-    )
+    truth = facts(sample_tables, "trade_sizes")
     estimates = {row[:3]: row[3:] for row in tuples(market.approx_trade_size_quantiles(spark, sample_tables))}
     assert len(estimates) == len(truth)
     for *series, sizes in (row.values() for row in truth):
