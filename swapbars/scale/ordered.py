@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from swapbars.functions import aliased, columns
 from swapbars.functions.wide_ints import Limbs
 from swapbars.scale.crowding import find_crowd
-from swapbars.scale.scratch import stage
+from swapbars.scale.scratch import stage, stage_and_measure
 from swapbars.session import MAX_WINDOW_ROWS
 
 _SLICE = "_slice"
@@ -116,8 +116,9 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Stage the rows, measure their groups, and slice the oversized ones by ranges of the order."""
-        rows = stage(rows)
-        crowd = find_crowd(rows, keys, MAX_WINDOW_ROWS.of(rows.sparkSession))
+        max_rows = MAX_WINDOW_ROWS.of(rows.sparkSession)
+        rows, total = stage_and_measure(rows, "count(*)")
+        crowd = find_crowd(rows, keys, max_rows) if total > max_rows else None
         if crowd is None:
             return cls(rows, keys, order, is_sliced=False)
         # Range bounds come from a sample, so they are fixed by staging before the slices are read twice.
