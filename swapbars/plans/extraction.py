@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
@@ -15,6 +15,7 @@ from swapbars.operators.blocks import block_range, with_block_time
 from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import BLOCK_BAND, Stores
 from swapbars.scale.scratch import cached
+from swapbars.session import side_by_side
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,24 +64,31 @@ def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None)
     dated = with_block_time(warehouse.decoded_logs(warehouse.all_pools()), warehouse.table("chain_blocks"))
     numbered = dated.withColumn("run_no", F.lit(run_no).cast("int"))
     with cached(numbered.selectExpr(*stores.swaps.columns, "reject_reason", "record")) as batch:
-        (totals,) = batch.agg(
-            *aliased(
-                **LOG_COUNTS,
-                logs_of_unknown_dexes="count_if(reject_reason = 'unknown_dex')",
-                bands=f"collect_set({BLOCK_BAND})",
-                hours=f"collect_set(floor(unix_seconds(block_ts) / {times.HOUR}))",
-            )
-        ).collect()
-        if totals.logs_failed or totals.logs_of_unknown_dexes:
-            stores.set_aside({"logs": batch}, block_band=[*totals.bands, None])
-        swaps = accepted(batch)
-        written = stores.swaps.append_new(swaps, block_band=totals.bands) if totals.logs_decoded else 0
-        counts = {**totals.asDict(), "swaps_written": written}
-        report = ExtractionReport(*(counts[field.name] for field in fields(ExtractionReport)))
+        totals, swaps = _totals(batch), accepted(batch)
+        has_rejects = totals.logs_failed or totals.logs_of_unknown_dexes
+        _, written = side_by_side(
+            stores.spark,
+            lambda: stores.set_aside({"logs": batch}, block_band=[*totals.bands, None]) if has_rejects else 0,
+            lambda: stores.swaps.append_new(swaps, block_band=totals.bands) if totals.logs_decoded else 0,
+        )
+        counts = {name: totals[name] for name in (*LOG_COUNTS, "logs_of_unknown_dexes")}
+        report = ExtractionReport(**counts, swaps_written=written)
         log.info("%s", report)
         yield Extraction(report, swaps, frozenset(totals.hours))
 
 
+def _totals(batch: DataFrame) -> Row:
+    """A batch's counts, and the block bands and hours that it spans, whose number the calendar bounds."""
+    return batch.agg(
+        *aliased(
+            **LOG_COUNTS,
+            logs_of_unknown_dexes="count_if(reject_reason = 'unknown_dex')",
+            bands=f"collect_set({BLOCK_BAND})",
+            hours=f"collect_set(floor(unix_seconds(block_ts) / {times.HOUR}))",
+        )
+    ).first()
+
+
 def store_swaps(warehouse: Warehouse, stores: Stores, run_no: int | None = None) -> ExtractionReport:
     """Append the new swaps in all the warehouse's logs, labelled with ``run_no``."""
     with extraction(warehouse, stores, run_no) as done:

@@ -14,6 +14,7 @@ from swapbars.operators.catalog import check_factories, check_pairs
 from swapbars.operators.pools import resolve_pools
 from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import Stores
+from swapbars.session import side_by_side
 from swapbars.sources.csv_files import read_factories, read_pairs
 from swapbars.sources.warehouse import Warehouse
 
@@ -68,8 +69,8 @@ def search_counts(checked: Mapping[str, DataFrame], index: DataFrame) -> DataFra
 def build_pool_index(warehouse: Warehouse, stores: Stores) -> SearchReport:
     """Quarantine unusable catalog rows and pairs, and replace the pool index with what the others resolve to."""
     checked = check_inputs(warehouse)
-    stores.set_aside(checked)
-    stores.pool_index.replace(find_pools(warehouse))
+    found = resolve_pools(*map(accepted, checked.values()), warehouse.table("pool_registry"))
+    side_by_side(stores.spark, lambda: stores.set_aside(checked), lambda: stores.pool_index.replace(found))
     report = SearchReport(**search_counts(checked, stores.pool_index.read()).first().asDict())
     log.info("%s", report)
     return report

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +64,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that a small one does not hold up the cluster. Returns their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def apply_planning_defaults(spark: SparkSession) -> None:
     """Turn on the adaptive features that the jobs count on, unless the session has made its own choice."""
     for key, value in _unset_among(spark, _PLANNING_DEFAULTS).items():
