@@ -37,15 +37,23 @@ DIGESTS = ("inner_digest", "digest")
 VOLUMES = ("n_trades", "volume0", "volume1")
 OHLC = ("open", "high", "low", "close")
 
+_COUNTS = ("n_trades", "n_priced", "n_buys", "n_sells")
 _WHEN_EMPTY = {
     **dict.fromkeys(MEASURES, "NULL"),
-    **dict.fromkeys((*VOLUMES, "n_priced", "n_buys", "n_sells", "buy_volume0", "sell_volume0"), "0"),
+    **dict.fromkeys((*_COUNTS, "volume0", "volume1", "buy_volume0", "sell_volume0"), "0"),
     "inner_digest": sha256("''"),
     "digest": sha256(sha256("''")),
 }
 _BUCKETS_PER_ARRAY = 4096
 
 
+def measure_type(name: str) -> str:
+    """The SQL type of one of the ``MEASURES`` or ``DIGESTS``."""
+    if name in DIGESTS:
+        return "STRING"
+    return "BIGINT" if name in _COUNTS else "DOUBLE"
+
+
 def summarize(trades: DataFrame, keys: Sequence[str], measures: Sequence[str], **more: str) -> DataFrame:
     """Group trades by ``keys`` into the named ``MEASURES`` and ``DIGESTS``, and ``more`` SQL aggregates."""
     unknown = set(measures) - {*MEASURES, *DIGESTS}

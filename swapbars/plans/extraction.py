@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
+from swapbars.layouts import word_types
 from swapbars.operators.blocks import block_range, with_block_time
 from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import BLOCK_BAND, Stores
@@ -61,6 +62,8 @@ def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None)
 
     The decoded swaps stay cached within the block, for steps that follow from them.
     """
+    if word_types(warehouse.layouts) != word_types(stores.layouts):
+        raise ValueError("open the stores with the warehouse's layouts, or the swap store would lack their amounts")
     dated = with_block_time(warehouse.decoded_logs(warehouse.all_pools()), warehouse.table("chain_blocks"))
     numbered = dated.withColumn("run_no", F.lit(run_no).cast("int"))
     with cached(numbered.selectExpr(*stores.swaps.columns, "reject_reason", "record")) as batch:

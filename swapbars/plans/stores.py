@@ -60,10 +60,10 @@ class BarSpec:
     @property
     def schema(self) -> str:
         """The columns of the store."""
-        types = ["STRING" if m in bars.DIGESTS else "BIGINT" if m.startswith("n_") else "DOUBLE" for m in self.measures]
+        measures = ", ".join(f"{name} {bars.measure_type(name)}" for name in self.measures)
         return (
             "dex STRING, token0 STRING, token1 STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, "
-            "symbol0 STRING, symbol1 STRING, " + ", ".join(map(" ".join, zip(self.measures, types)))
+            f"symbol0 STRING, symbol1 STRING, {measures}"
         )
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from swapbars.layouts import BUILT_IN, Flow, Layout, Word
 from swapbars.plans import backfill, full_run, older_stores
-from swapbars.plans.extraction import ExtractionReport
+from swapbars.plans.calculation import rebuild_bars
+from swapbars.plans.extraction import ExtractionReport, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.sources.csv_files import csv_writer
-from tests.chains import TOPICS, V3_DEAR_POOL, V3_POOL, Chain, at, bar_digest
+from swapbars.sources.warehouse import Warehouse
+from tests.chains import COIN, DOLLAR, TOPICS, V3_DEAR_POOL, V3_POOL, Chain, address, at, bar_digest, payload
 from tests.comparing import tuples
 
 
@@ -76,6 +79,24 @@ def test_a_backfill_stopped_between_swaps_and_bars_resumes_from_disk(spark, ware
     assert stores.swaps.read().count() == 6
 
 
+def test_swaps_of_an_added_layout_are_stored_with_their_amounts(spark, tmp_path):
+    words = (Word("delta0", signed=True), Word("delta1", signed=True))
+    layouts = (*BUILT_IN, Layout("netted", words, flows=(Flow("delta0"), Flow("delta1"))))
+    chain, pool, topic = Chain(), address(0xA7), "0x" + "55" * 32
+    chain.rows["protocols"].append(("plain", "netted", topic))
+    chain.add_pool(pool, "plain", COIN, DOLLAR)
+    chain.log(pool, topic, payload(-2, 7), block=1)
+    warehouse, output = Warehouse(spark, chain.save(spark, tmp_path).folder, layouts), str(tmp_path / "out")
+
+    with pytest.raises(ValueError, match="layouts"):
+        store_swaps(warehouse, Stores(spark, output))
+    stores = Stores(spark, output, layouts)
+    store_swaps(warehouse, stores)
+    for _ in range(2):
+        rebuild_bars(warehouse, stores, BarSpec())
+        assert tuples(stores.bars(BarSpec()).read(), "dex", "volume0", "volume1") == [("plain", 2.0, 7.0)]
+
+
 def test_the_hash_only_rule_loses_later_pools_and_stored_transactions(spark, tmp_path):
     chain = Chain()
     for transaction, pool in ((1, V3_DEAR_POOL), (1, V3_POOL), (1, V3_POOL), (2, V3_DEAR_POOL)):
