@@ -24,10 +24,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts as long as the enclosing ``scratch_scope``, or else as the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"swapbars-{purpose}")
-    if scope := _current_scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _folder_in(_current_scope.get(), spark, purpose).path
 
 
 @contextmanager
@@ -38,22 +35,40 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+class Slot:
+    """Room for one staged table, which belongs to the scope in which the slot was made.
+
+    Staging into a slot removes the table that it held, so an iteration leaves only its last state behind. A slot
+    made outside a ``scratch_scope`` also carries a result out of it.
+    """
+
+    def __init__(self) -> None:
+        self._scope = _current_scope.get()
+        self._folder: TemporaryFolder | None = None
+
+    def fill(self, rows: DataFrame) -> str:
+        """Write the rows, which may be computed from the earlier ones, and return their path."""
+        folder = _folder_in(self._scope, rows.sparkSession, "stage")
+        rows.write.parquet(path := f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return path
+
+
+def stage(rows: DataFrame, slot: Slot | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, and it tells Spark their true size, so that a later join broadcasts them only
     if they are small and otherwise shuffles both sides afresh, which lets it split skewed partitions.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet((slot or Slot()).fill(rows))
 
 
-def stage_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+def stage_and_measure(rows: DataFrame, aggregate: str, slot: Slot | None = None) -> tuple[DataFrame, Any]:
     """``stage`` the rows, and compute a SQL aggregate of them in the same pass."""
     measured = Observation()
-    staged = stage(rows.observe(measured, F.expr(aggregate).alias("value")))
+    staged = stage(rows.observe(measured, F.expr(aggregate).alias("value")), slot)
     return staged, measured.get["value"]
 
 
@@ -69,6 +84,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def _folder_in(scope: ExitStack | None, spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"swapbars-{purpose}")
+    if scope:
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
