@@ -115,6 +115,11 @@ def row_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> I
             yield batch[part]
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, for those that hold whole arrays."""
+    return (batch.slice(number, 1).to_pylist()[0] for batch in batches for number in range(len(batch)))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by integer keys so that no group spans two. The caller bounds the groups."""
     held: list[pa.RecordBatch] = []

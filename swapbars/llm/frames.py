@@ -28,17 +28,23 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
-def has_unique_ids(docs: DataFrame) -> bool:
-    """Whether ``doc_id`` is never null and never repeated. Only that column is read."""
-    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+class RowKeys:
+    """A non-null long named ``key``, by which findings are joined back to the rows of ``docs``.
 
-
-def row_key(docs: DataFrame) -> Column:
-    """A non-null long named ``key`` by which findings are joined back to their rows.
-
-    It is the id where that identifies a row. Otherwise it is a hash of id and text, which only repeated rows share.
+    It is the id if that identifies a row. Otherwise it is a hash of id and text, which only repeated rows share.
     """
-    return (F.col("doc_id").cast("long") if has_unique_ids(docs) else F.xxhash64("doc_id", "text")).alias("key")
+
+    def __init__(self, docs: DataFrame) -> None:
+        self.docs = docs
+        self.are_ids = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+        self.column = (F.col("doc_id").cast("long") if self.are_ids else F.xxhash64("doc_id", "text")).alias("key")
+
+    def texts(self) -> DataFrame:
+        """One row ``key, doc_id, text, copies`` per key. The text is never null."""
+        rows = self.docs.select(self.column, F.col("doc_id").cast("long"), text_or_empty())
+        if self.are_ids:
+            return rows.withColumn("copies", F.lit(1).cast("long"))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def settle(rows: DataFrame, slot: Slot | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.llm.components import connected_components
-from swapbars.llm.frames import has_unique_ids, row_key, settle
+from swapbars.llm.frames import RowKeys, settle
 from swapbars.llm.sketches import SKETCHES, Similarity
+from swapbars.scale.joins import attach_summary
 from swapbars.scale.scratch import Slot, scratch_scope
 
 # A document counts towards the size of a block once for every so many shingles, and at least once.
@@ -31,52 +32,46 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     Returns ``doc_id, n_shingles, component_id, kept``, where ``kept`` marks the documents with their group's id.
     """
-    groups = _groups(docs, row_key(docs), similarity, block_size)
+    groups = _groups(RowKeys(docs), similarity, block_size)
     return groups.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id AS kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 768) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, with the group's smallest id."""
-    key = row_key(docs)
-    keepers = settle(_groups(docs, key, similarity, block_size).where("key = keeper").select("key"))
-    rows = docs.select(key, F.struct("*").alias("row")).join(keepers.hint("shuffle_hash"), "key", "semi")
-    return (rows if has_unique_ids(docs) else rows.dropDuplicates(["key"])).select("row.*")
+    keys = RowKeys(docs)
+    keepers = _groups(keys, similarity, block_size).where("key = keeper").select("key")
+    rows = docs.select(keys.column, F.struct("*").alias("row")).join(keepers.hint("shuffle_hash"), "key", "semi")
+    return (rows if keys.are_ids else rows.dropDuplicates(["key"])).select("row.*")
 
 
-def _groups(docs: DataFrame, key: Column, similarity: Similarity, block_size: int) -> DataFrame:
+def _groups(keys: RowKeys, similarity: Similarity, block_size: int) -> DataFrame:
     """Each row's ``key, doc_id, n_shingles``, and the id and the key of the row that its group keeps."""
-    texts = docs.select(key, F.col("doc_id").cast("long"), "text")
-    result = Slot()
+    texts, result = keys.texts(), Slot()
     with scratch_scope():
         sketched = settle(texts.mapInArrow(similarity.sketch, SKETCHES))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-        classes = settle(
-            sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min(rank).alias("first")),
-        ).withColumn("node", F.col("first.key"))
-        distinct = sketched.join(classes.select(F.col("node").alias("key")), "key", "semi")
-        nodes = settle(distinct.select("key", "n_shingles", "sketch").dropDuplicates(["key"]))
+        classes = settle(sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min(rank).alias("first")))
+        nodes = settle(sketched.select("key", "n_shingles", "sketch").join(classes.select("first.key"), "key", "semi"))
         links = _links(_with_lists(nodes, similarity), texts.select("key", "text"), similarity, block_size)
 
-        rooted = settle(
-            classes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = (
+            classes.withColumn("node", F.col("first.key"))
+            .join(connected_components(links), "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
         )
-        if not has_unique_ids(docs):
-            # Keys are hashes here, so the smallest key of a group need not belong to its smallest id.
-            firsts = settle(rooted.groupBy("root").agg(F.min("first").alias("first")))
-            keepers = rooted.drop("first").join(firsts, "root").select("fingerprint", "first.doc_id", "first.key")
-        else:
+        if keys.are_ids:
             keepers = rooted.select("fingerprint", "root", "root")
-        members = sketched.join(keepers.toDF("fingerprint", "component_id", "keeper"), "fingerprint", "left")
-        return settle(
-            members.select(
-                "key",
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.coalesce("keeper", "key").alias("keeper"),
-            ),
-            result,
+        else:
+            firsts = rooted.groupBy("root").agg(F.min("first").alias("best"))
+            keepers = attach_summary(rooted, firsts, ["root"]).select("fingerprint", "best.doc_id", "best.key")
+        members = sketched.join(keepers.toDF("fingerprint", "component_id", "keeper"), "fingerprint", "left").select(
+            "key",
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.explode(F.array_repeat(F.coalesce("keeper", "key"), F.col("copies").cast("int"))).alias("keeper"),
         )
+        return settle(members, result)
 
 
 def _with_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,5 +164,5 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     plausible = by_tile(tiles.withColumn("side", F.col("side").cast("long"))).mapInArrow(
         similarity.estimate, "tile long, side long, key long"
     )
-    fetched = texts.join(plausible.hint("shuffle_hash"), "key").dropDuplicates()
+    fetched = texts.join(plausible.hint("shuffle_hash"), "key")
     return settle(by_tile(fetched).mapInArrow(similarity.verify, "a long, b long"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapbars.llm import decontamination, language_id, line_rules, mixing, near_duplicates
+from swapbars.llm import decontamination, language_id, line_rules, line_templates, mixing, near_duplicates, repeats
 from swapbars.llm.frames import read_table
+from swapbars.llm.kneser_ney import train_trigram_model
+from swapbars.llm.perplexity import filter_by_perplexity
 from swapbars.llm.sketches import Similarity
 from swapbars.llm.token_store import TokenStore, with_checksums
 from swapbars.llm.tokenizing import read_tokenizer
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import new_folder
 
 SOURCE_WEIGHTS = mixing.cyclic_weights(1, 2, 3)
@@ -52,3 +55,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items that it contains."""
     items = decontamination.split_items(read_table(spark, folder, "benchmark"))
     return decontamination.find_leaks(read_table(spark, folder, "documents"), items)
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good and harmless, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    approved = read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    return filter_by_perplexity(docs, train_trigram_model(docs.join(lookup_table(approved), "doc_id", "semi")))
+
+
+def without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

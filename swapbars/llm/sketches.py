@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from swapbars.llm import arrays, words
 
-SKETCHES = "key long, doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
+SKETCHES = "key long, doc_id long, copies long, n_shingles long, fingerprint binary, sketch array<long>"
 
 _PADDING = np.iinfo(np.int64).max
 _MATRIX_CELLS = 1 << 22
@@ -58,13 +58,14 @@ class Similarity:
         return [np.delete(values, np.flatnonzero(values[1:] == values[:-1])) for values in ordered]
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``SKETCHES`` of rows ``key, doc_id, text``. The fingerprint is a 128-bit hash of the whole set."""
+        """``SKETCHES`` of rows ``key, doc_id, copies, text``. The fingerprint is a 128-bit hash of the whole set."""
         for block in arrays.row_blocks(batches):
             sets = self.shingle_sets(block["text"])
             yield pa.record_batch(
                 {
                     "key": block["key"],
                     "doc_id": block["doc_id"],
+                    "copies": block["copies"],
                     "n_shingles": [len(values) for values in sets],
                     "fingerprint": [hashlib.sha256(values).digest()[:16] for values in sets],
                     "sketch": pa.array([values[: self.sketch_size] for values in sets], pa.list_(pa.int64())),
@@ -92,7 +93,8 @@ class Similarity:
         # Pairs are skipped if they are already connected, too unequal in size, or met in the list of a smaller value.
         rows, columns = np.nonzero(
             (labels[left, None] != labels[right])
-            & (100 * np.minimum.outer(sizes[left], sizes[right]) >= self.percent * np.maximum.outer(sizes[left], sizes[right]))
+            & (100 * sizes[left, None] >= self.percent * sizes[right])
+            & (100 * sizes[right] >= self.percent * sizes[left, None])
             & (_overlaps(*_flat(tile["earlier"]), left, right) == 0)
             & (_overlaps(values, lengths, left, right) >= least[lengths[left], None])
         )

@@ -89,7 +89,7 @@ class TokenStore:
         """Every document as ``doc_id, start, n_tokens, ids``, the ids being little-endian unsigned 32-bit integers."""
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _each_row(batches):
+            for shard in arrays.each_row(batches):
                 bounds = arrays.bounds_of(np.array(shard["doc_lengths"]))
                 yield pa.record_batch(
                     {
@@ -106,7 +106,7 @@ class TokenStore:
         """The ids from ``start`` up to ``stop``, as one row of ``start, ids`` for each shard that holds some."""
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _each_row(batches):
+            for shard in arrays.each_row(batches):
                 first, last = max(start - shard["start"], 0), min(stop - shard["start"], shard["n_ids"])
                 ids = _grammar_of(shard).decode(first, last)
                 yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids.tobytes()]})
@@ -152,7 +152,3 @@ def _grammar_of(shard: dict) -> grammar.Grammar:
         np.frombuffer(shard["expansion_lengths"], "<u4"),
         np.frombuffer(shard["sequence"], symbols),
     )
-
-
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
