@@ -127,7 +127,8 @@ def _thresholds(sizes: DataFrame, weights: Weights, budgets: Sequence[float], ma
         by_bucket = suspects.select("budget", "source", "size", "draw", F.shiftright("draw", shift).alias("prefix"))
         suspects = settle(join_null_safe(by_bucket, boundaries, ["budget", "source", "prefix"], "inner"))
     nearer_with_last = (2 * F.col("wanted") > F.col("words")).cast("long")
-    threshold = F.when(F.col("wanted") > 0, F.col("prefix") + nearer_with_last).otherwise(0).alias("threshold")
+    has_remainder = F.col("target") > F.col("epochs") * F.col("source_size")
+    threshold = F.when(has_remainder, F.col("prefix") + nearer_with_last).otherwise(0).alias("threshold")
     return lookup_table(
         _boundary_buckets(suspects, 0).select("budget", "source", "source_size", "target", "epochs", threshold)
     )
