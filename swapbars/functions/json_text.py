@@ -9,8 +9,10 @@ def parse_whole(text: str, sql_type: str) -> str:
     """The text as a value of ``sql_type``; null unless all of it is one JSON value of that shape.
 
     On its own, ``from_json`` returns what it could read of a cut text and ignores anything after the first
-    value. Wrapping the text in an object that must be read to its end rules out both.
+    value. Wrapping the text in an object that must be read to its end rules out both. In there the text could go on
+    with further members, so it must also be the only element of an array, where members are illegal.
     """
     wrapped = f"""concat('{{"value":', {text}, ',"whole":true}}')"""
     parsed = f"from_json({wrapped}, 'value {sql_type}, whole BOOLEAN, bad STRING', {_STRICT})"
-    return let("parsed", parsed, "if(parsed.whole AND parsed.bad IS NULL, parsed.value, NULL)")
+    is_single = f"json_array_length(concat('[', {text}, ']')) = 1"
+    return let("parsed", parsed, f"if(parsed.whole AND parsed.bad IS NULL AND {is_single}, parsed.value, NULL)")

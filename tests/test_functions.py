@@ -89,6 +89,7 @@ def test_string_results(spark):
 def test_json_must_be_whole(spark):
     # Deliberately broken JSON, made up for the test.
     cut, overlong = ['{"a": 1', '{"a": 1, "b": [1,', ""], ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}']
-    broken = [*cut, *overlong, "{'a': 1}", '[{"a": 1}]', "<p>"]
+    further_members = ['{"a": 1},"id":1', '{"a": 1},"value":{"a": 2}', '{"a": 1},"whole":true}', '{"a": 1}]']
+    broken = [*cut, *overlong, *further_members, "{'a': 1}", '[{"a": 1}]', "<p>"]
     cases = {'{"a": 1}': 1, ' {"b": {"c": []},\n "a": 2} ': 2, **dict.fromkeys([*broken, None])}
     assert apply(spark, json_text.parse_whole("text", "STRUCT<a: INT>") + ".a", cases) == cases
