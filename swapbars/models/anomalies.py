@@ -2,50 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from swapbars.functions import aliased, columns, times
-from swapbars.models.features import earlier
+from swapbars.models.features import IN_SERIES
 from swapbars.operators import bars
-from swapbars.operators.trades import priced
-from swapbars.scale.scratch import stage
+from swapbars.scale.joins import attach_summary
+from swapbars.scale.scratch import Slot, scratch_scope, stage, stage_and_measure
 from swapbars.schemas import SERIES
 
+
+def _last_priced(value: str, back: int = 1) -> str:
+    return f"lag(if(vwap IS NULL, NULL, {value}), {back}) IGNORE NULLS OVER ({IN_SERIES})"
+
+
 # Prices are volume-weighted, so dust does not move them. A move counts only as far as it leaves both of the
 # last two bars behind, so the return from a one-bar spike is no second event. Drift grows with silence.
-_STEPS = [f"(ln(vwap) - coalesce({earlier('ln(vwap)', back)}, {earlier('ln(vwap)')}, ln(vwap)))" for back in (1, 2)]
-_QUIET_HOURS = f"greatest({times.seconds_between(earlier('start_ts'), 'start_ts')} / {times.HOUR}, 1)"
+_STEPS = [f"(ln(vwap) - coalesce({_last_priced('ln(vwap)', back)}, {_last_priced('ln(vwap)')}))" for back in (1, 2)]
+_QUIET_HOURS = f"greatest({times.seconds_between(_last_priced('start_ts'), 'start_ts')} / {times.HOUR}, 1)"
 _MOVE = f"if(abs({_STEPS[0]}) < abs({_STEPS[1]}), {_STEPS[0]}, {_STEPS[1]}) / sqrt({_QUIET_HOURS})"
 
-# Each trait of a bar, with the least spread that a series is credited with, so that a small change in a
-# very regular series is not taken for an event.
+# Each trait of a bar, null where it has none, with the least spread that a series is credited with, so that a
+# small change in a very regular series is not taken for an event.
 _TRAITS = {
-    "volume_z": ("ln(volume1)", 0.5),
+    "size0_z": ("ln(volume0)", 0.5),
+    "size1_z": ("ln(volume1)", 0.5),
     "trades_z": ("ln(n_trades)", 0.5),
     "return_z": (_MOVE, 0.01),
     "range_z": ("ln(high) - ln(low)", 0.01),
 }
+# Volumes are in each series' own tokens, so other series say nothing about their level.
+_OWN_LEVEL = ("size0_z", "size1_z")
+# A bar is large or small only as far as it is so in both tokens; the rest is a change of price.
+_SIZE = "if(abs(size0_z) < abs(size1_z), size0_z, coalesce(size1_z, size0_z))"
+_SCORED = ("volume_z", "trades_z", "return_z", "range_z", "outflow_z")
+
+# The largest share of a token's volume that left the pool in trades in which nothing came in.
+_IS_UNPAID = "double(in0) <= double(out0) AND double(in1) <= double(out1)"
+_UNPAID_SHARE = "greatest({}, {}, 0)".format(
+    *(f"try_divide(sum(if({_IS_UNPAID}, volume{i}, 0)), sum(volume{i}))" for i in "01")
+)
+# What all series show counts as much as this many bars of a series' own.
+_PRIOR_BARS = 20
 # A normal distribution's standard deviation, in median absolute deviations.
 _MAD_TO_DEVIATION = 1.4826
 _NORMAL_Z = 4
 
 
 def score_bars(trades: DataFrame, interval: times.Interval, threshold: float = 6.0) -> DataFrame:
-    """Score every bar for unusual volume and price behaviour, and name the ``kind`` above ``threshold``.
+    """Score every bar, priced or not, for unusual behaviour, and name the ``kind`` above ``threshold``.
 
-    Normal is learned in two steps. Each trait is measured against its own series' median and spread, which
-    outliers don't distort. Then the bars of all series show how the traits usually move together, and the
-    ``score`` is a bar's Mahalanobis distance from that pattern.
+    Normal is learned in two steps. Each trait is measured against its series' median and spread, which outliers
+    don't distort, and which lean on those of all series while the series is short. Then the bars of all series show
+    how the traits usually move together, and the ``score`` is a bar's Mahalanobis distance from that pattern.
+    Tokens that leave a pool unpaid are unusual in any amount but dust.
     """
-    candles = bars.make_bars(priced(trades), interval, ("n_trades", "volume1", "high", "low", "vwap"))
-    measured = stage(_standardised(candles).select(*SERIES, "start_ts", "n_trades", "volume1", "vwap", *_TRAITS))
+    measures = (*bars.VOLUMES, "high", "low", "vwap")
+    result = Slot()
+    with scratch_scope():
+        traits = _standardised(bars.make_bars(trades, interval, measures, unpaid_share=_UNPAID_SHARE))
+        measured = stage(traits.select(*SERIES, "start_ts", "n_trades", "volume1", "vwap", *_SCORED), result)
     weights = _precision_matrix(measured)
-    terms = [f"({float(weights[i, j])!r}D) * {a} * {b}" for i, a in enumerate(_TRAITS) for j, b in enumerate(_TRAITS)]
+    terms = [f"({float(weights[i, j])!r}D) * {a} * {b}" for i, a in enumerate(_SCORED) for j, b in enumerate(_SCORED)]
     kind = f"""CASE WHEN score < {threshold} THEN NULL
                     WHEN volume_z <= -{_NORMAL_Z} THEN 'dust'
+                    WHEN outflow_z >= {_NORMAL_Z} OR return_z <= -{_NORMAL_Z} THEN 'drain'
                     WHEN return_z >= {_NORMAL_Z} THEN 'pump'
-                    WHEN return_z <= -{_NORMAL_Z} THEN 'drain'
                     WHEN range_z >= {_NORMAL_Z} THEN 'whipsaw'
                     ELSE 'surge'
                END"""
@@ -54,22 +79,41 @@ def score_bars(trades: DataFrame, interval: times.Interval, threshold: float = 6
 
 
 def _standardised(candles: DataFrame) -> DataFrame:
-    def median(value: str) -> str:
-        return f"median({value}) OVER (PARTITION BY {', '.join(SERIES)})"
-
-    raw = columns(**{name: trait for name, (trait, _) in _TRAITS.items()})
-    centred = columns(**{name: f"{name} - {median(name)}" for name in _TRAITS})
+    raw = candles.withColumns(columns(**{name: trait for name, (trait, _) in _TRAITS.items()}))
+    levels = _with_medians(raw, {name: (name, 0 if name in _OWN_LEVEL else _PRIOR_BARS) for name in _TRAITS})
+    centred = levels.withColumns(columns(**{name: f"{name} - medians.{name}" for name in _TRAITS})).drop("medians")
+    spreads = _with_medians(centred, {name: (f"nullif(abs({name}), 0)", _PRIOR_BARS) for name in _TRAITS})
     scaled = {
-        name: f"{name} / greatest({_MAD_TO_DEVIATION} * {median(f'abs({name})')}, {least_spread})"
+        name: f"{name} / greatest({_MAD_TO_DEVIATION} * medians.{name}, {least_spread})"
         for name, (_, least_spread) in _TRAITS.items()
     }
-    return candles.withColumns(raw).withColumns(centred).withColumns(columns(**scaled))
+    return (
+        spreads.withColumns(columns(**scaled))
+        .withColumns(columns(volume_z=_SIZE))
+        .withColumns(columns(outflow_z=f"unpaid_share * greatest(volume_z + {2 * _NORMAL_Z}, 0)"))
+        .fillna(0, list(_SCORED))
+    )
+
+
+def _with_medians(rows: DataFrame, values: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Add ``medians``: of each SQL value, its series' median blended with the overall one, which has the given weight.
+
+    Medians come from mergeable summaries, so no series is gathered in one task.
+    """
+    median = "approx_percentile({}, 0.5)".format
+    rows, overall = stage_and_measure(rows, f"array({', '.join(median(value) for value, _ in values.values())})")
+    blended = [
+        f"try_divide(count({value}) * coalesce({median(value)}, 0) + {weight} * double('{prior or 0}'),"
+        f" count({value}) + {weight}) AS {name}"
+        for (name, (value, weight)), prior in zip(values.items(), overall)
+    ]
+    return attach_summary(rows, rows.groupBy(*SERIES).agg(*aliased(medians=f"struct({', '.join(blended)})")), SERIES)
 
 
 def _precision_matrix(measured: DataFrame) -> np.ndarray:
     """The inverse covariance of the traits among ordinary bars. No variance is taken to be below 1."""
-    ordinary = measured.where(" AND ".join(f"abs({name}) < {_NORMAL_Z}" for name in _TRAITS))
-    (products,) = ordinary.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in _TRAITS for b in _TRAITS)).collect()
-    covariance = np.array(products, dtype=float).reshape(len(_TRAITS), len(_TRAITS))
+    ordinary = measured.where(" AND ".join(f"abs({name}) < {_NORMAL_Z}" for name in _SCORED))
+    (products,) = ordinary.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in _SCORED for b in _SCORED)).collect()
+    covariance = np.array(products, dtype=float).reshape(len(_SCORED), len(_SCORED))
     np.fill_diagonal(covariance, np.maximum(covariance.diagonal(), 1.0))
     return np.linalg.pinv(covariance)
