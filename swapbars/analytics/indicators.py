@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,22 +57,25 @@ def trend_signals(closing: DataFrame, fast_span: int = 12, slow_span: int = 26,
 
 def _smooth(batches: Iterable[pa.RecordBatch], weights: list[float]) -> Iterator[pa.RecordBatch]:
     fast_weight, slow_weight, signal_weight = weights
-    fast = slow = signal = 1.0
-    for batch in batches:
-        results = []
-        for close, is_first in zip(batch["close"].to_pylist(), batch["_is_first"].to_pylist()):
-            if is_first:
-                fast, slow, signal = close, close, 1.0
-            fast += fast_weight * (close - fast)
-            slow += slow_weight * (close - slow)
-            trend = fast / slow if slow else 1.0
-            signal += signal_weight * (trend - signal)
-            results.append((fast, slow, trend, signal))
-        for name, values in zip(_TREND_COLUMNS, zip(*results)):
-            batch = batch.append_column(name, pa.array(values, pa.float64()))
+    fast = slow = signal = np.ones(1)
+    for batch in filter(len, batches):
+        series = np.cumsum(batch["_is_first"].to_numpy(zero_copy_only=False))
+        close = batch["close"].to_numpy()
+        fast = _exponential_average(close, series, fast_weight, fast[-1])
+        slow = _exponential_average(close, series, slow_weight, slow[-1])
+        trend = np.divide(fast, slow, out=np.ones(len(batch)), where=slow != 0)
+        signal = _exponential_average(trend, series, signal_weight, signal[-1])
+        for name, values in zip(_TREND_COLUMNS, (fast, slow, trend, signal)):
+            batch = batch.append_column(name, pa.array(values))
         yield batch
 
 
+def _exponential_average(values: np.ndarray, series: np.ndarray, weight: float, carried: float) -> np.ndarray:
+    """By ascending number of ``series``. Number 0 began in an earlier batch, which left it at ``carried``."""
+    grouped = pd.Series(np.append(carried, values)).groupby(np.append(0, series))
+    return grouped.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
+
+
 def daily_risk(closing: DataFrame) -> DataFrame:
     """Per series and day: realised volatility, and the deepest fall as a ratio to the peak before it."""
     so_far = in_series_order("trade_date")

@@ -17,7 +17,7 @@ from swapbars.operators import bars
 from swapbars.operators.trades import priced, sided, with_direction
 from swapbars.scale.joins import attach_summary
 from swapbars.scale.ordered import OrderedGroups, with_values_at
-from swapbars.scale.scratch import stage, stage_and_measure
+from swapbars.scale.scratch import Slot, stage, stage_and_measure
 from swapbars.schemas import PAIR
 
 
@@ -42,7 +42,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
     and its neighbours has the lowest hash. That removes a constant share of the tokens each time, so even
     long chains need only logarithmically many iterations. Using each hash twice collapses stars at once.
     """
-    merges, remaining = [], 1
+    merges, remaining, latest_links = [], 1, Slot()
     while remaining:
         seed = len(merges) // 2
         choices = links.selectExpr("explode(array(token0, token1)) AS token", "explode(array(token0, token1)) AS other")
@@ -52,7 +52,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
         for side in "01":
             links = links.join(merge.toDF(f"token{side}", f"label{side}"), f"token{side}")
         between = links.where("label0 != label1").selectExpr("least(label0, label1)", "greatest(label0, label1)")
-        links, remaining = stage_and_measure(between.toDF(*PAIR).distinct(), "count(*)")
+        links, remaining = stage_and_measure(between.toDF(*PAIR).distinct(), "count(*)", latest_links)
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("label", "final"), "label", "left")
@@ -100,10 +100,10 @@ def flow_rank(swaps: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # An edge of no weight to itself keeps a token that receives nothing in every iteration's result.
     edges = stage(shares.union(degrees.selectExpr("token", "token", "0D")))
 
-    scores = degrees.select("token", F.lit(1 / max(n_tokens, 1)).alias("score"))
+    scores, latest = degrees.select("token", F.lit(1 / max(n_tokens, 1)).alias("score")), Slot()
     for _ in range(iterations if n_tokens else 0):
         passed_on = edges.join(scores, "token").groupBy("received_token").agg(*aliased(received="sum(score * share)"))
-        passed_on, total = stage_and_measure(passed_on, "sum(received)")
+        passed_on, total = stage_and_measure(passed_on, "sum(received)", latest)
         # What did not travel along an edge, by damping or for lack of edges, is spread evenly.
         floor = (1 - damping * total) / n_tokens
         scores = passed_on.selectExpr("received_token AS token", f"{floor!r}D + {damping!r}D * received AS score")
@@ -131,9 +131,9 @@ def best_conversion_rates(trades: DataFrame, max_steps: int = 4, min_trades: int
     steps = stage(ranked.where(f"n >= {min_trades}").groupBy(*step, "is_final").agg(*aliased(rate="max(middle)")))
 
     direct = steps.where("is_final").selectExpr("paid_token AS token", "rate", "1 AS length")
-    best = _best_per_token(direct)
+    best, latest = _best_per_token(direct), Slot()
     for _ in range(max_steps - 1):
-        longer = steps.join(stage(best), F.expr("received_token = token"))
+        longer = steps.join(stage(best, latest), F.expr("received_token = token"))
         best = _best_per_token(direct.union(longer.selectExpr("paid_token", "rate * best_rate", "fewest_steps + 1")))
     return best
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -13,12 +14,11 @@ from swapbars.models.features import vector_of
 from swapbars.operators import bars
 from swapbars.scale.scratch import cached, stage, stage_and_measure
 from swapbars.schemas import POOL
+from swapbars.session import side_by_side
 
 _TRAITS = ("n_trades", "active_hours", "buy_share", "peak_share")
 _AXES = ("ln(n_trades)", "ln(active_hours)", "buy_share", "peak_share")
 _CONSTANT = 1e-12
-_MAX_STARTS = 10
-_MAX_UNEXPLAINED = 0.5
 
 
 def pool_traits(trades: DataFrame) -> DataFrame:
@@ -34,10 +34,11 @@ def pool_traits(trades: DataFrame) -> DataFrame:
     )
 
 
-def cluster_pools(trades: DataFrame, clusters: int = 5) -> DataFrame:
+def cluster_pools(trades: DataFrame, clusters: int = 5, starts: int = 5) -> DataFrame:
     """``pool_traits`` with a ``cluster`` number from k-means on the standardised traits.
 
-    Most pools are nearly idle and look exactly alike, so the fit runs on distinct points with weights.
+    Most pools are nearly idle and look exactly alike, so the fit runs on distinct points with weights. K-means
+    can end in a poor optimum, so it is run from several ``starts``, and the tightest fit is kept.
     """
     moments = ", ".join(f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
     pools, scales = stage_and_measure(pool_traits(trades), f"array({moments})")
@@ -46,27 +47,24 @@ def cluster_pools(trades: DataFrame, clusters: int = 5) -> DataFrame:
         for axis, (mean, spread) in zip(_AXES, scales)
     ]
     points = stage(pools.groupBy(*_TRAITS).count().select(vector_of(axes).alias("features"), "count"))
-    distances = [_squared_distance(axes, centre) for centre in _centres(points, clusters, len(axes) - axes.count("0"))]
+    distances = [_squared_distance(axes, centre) for centre in _centres(points, clusters, starts)]
     choices = ", ".join(f"struct({sql} AS distance, {n} AS number)" for n, sql in enumerate(distances or ["0"]))
     nearest = f"array_min(array({choices})).number"
     return pools.withColumn("cluster", F.expr(nearest))
 
 
-def _centres(points: DataFrame, clusters: int, variance: int) -> list[Sequence[float]]:
-    """Cluster centres. K-means can end in a poor optimum, so it restarts until a fit is good enough."""
+def _centres(points: DataFrame, clusters: int, starts: int) -> list[Sequence[float]]:
     few = points.take(clusters + 1)
     if len(few) <= clusters:
         return [point.features for point in few]
-    fits = []
+
+    def fit(seed: int) -> tuple:
+        model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(points)
+        has_empty_cluster = min(model.summary.clusterSizes) == 0
+        return has_empty_cluster, model.summary.trainingCost, seed, model.clusterCenters()
+
     with cached(points):
-        ((n_pools,),) = points.selectExpr("sum(count)").collect()
-        for seed in range(_MAX_STARTS):
-            model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(points)
-            has_empty_cluster = min(model.summary.clusterSizes) == 0
-            fits.append((has_empty_cluster, model.summary.trainingCost, seed, model))
-            if not has_empty_cluster and model.summary.trainingCost <= _MAX_UNEXPLAINED * variance * n_pools:
-                break
-    return min(fits)[-1].clusterCenters()
+        return min(side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(starts))))[-1]
 
 
 def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> str:
