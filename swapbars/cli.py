@@ -9,18 +9,29 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapbars import queries, schemas
 from swapbars.operators.blocks import block_range
-from swapbars.plans import backfill, calculation, extraction, full_run, ingestion, older_stores, pool_index
-from swapbars.plans.stores import BarSpec, Stores
+from swapbars.plans import (
+    backfill,
+    calculation,
+    extraction,
+    from_files,
+    full_run,
+    ingestion,
+    pool_index,
+    tracing,
+    verification,
+)
+from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
 from swapbars.session import build_session
 from swapbars.sources import bar_files, csv_files, swap_files
 from swapbars.sources.node import HttpTransport, Node
 from swapbars.sources.warehouse import Warehouse
-from swapbars.streaming.feeds import read_feed
+from swapbars.streaming.feeds import MAX_BYTES_PER_BATCH, read_feed
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import stream_bars
 
@@ -64,6 +75,21 @@ def search(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Only find the requested pools and replace the pool index."""
     requested = pool_index.with_requests(warehouse, args.factories, args.pairs)
     pool_index.build_pool_index(requested, Stores(warehouse.spark, args.output))
+    if args.misses:
+        pool_index.write_misses(requested, args.misses)
+
+
+def trace(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write how far each requested pair gets in a run, and the lookups that find no pool."""
+    tracing.trace_requests(
+        warehouse,
+        factories_csv=args.factories,
+        pairs_csv=args.pairs,
+        start=args.start,
+        end=args.end,
+        time_zone=args.time_zone,
+        folder=args.to,
+    )
 
 
 def extract(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -79,14 +105,35 @@ def calculate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def convert(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Make bars from older swaps: the stored_swaps table, or swap CSV files with their pool index file."""
-    stores = Stores(warehouse.spark, args.output)
-    if args.swap_files:
-        if not args.index:
-            raise SystemExit("--swap-files needs --index, which says what series each file holds")
-        warehouse = older_stores.with_swap_files(warehouse, stores, args.swap_files, args.index)
-    calculation.report_calculation(warehouse)
-    calculation.calculate_bars(warehouse, stores, _spec(args))
+    """Make bars from the stored_swaps table, from exported swap files, or from older ones with their pool index."""
+    spark, stores = warehouse.spark, Stores(warehouse.spark, args.output)
+    if not args.swap_files:
+        calculation.calculate_bars(warehouse, stores, _spec(args))
+    elif swap_files.is_exported(spark, args.swap_files):
+        from_files.convert_exported_files(warehouse, stores, args.swap_files, _spec(args))
+    elif args.index:
+        index = csv_files.read_pool_index(spark, args.index)
+        from_files.convert_labelled_files(warehouse, stores, args.swap_files, index, _spec(args))
+    else:
+        raise SystemExit("swap files that are named by labels need --index, which says what series each holds")
+
+
+def extend(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the bars of the swap store into a folder of existing bar CSV files, keeping their history."""
+    swaps = Stores(warehouse.spark, args.output).dated_swaps(warehouse.table("chain_blocks"))
+    files = bar_files.BarFolder(warehouse.spark, args.bar_files)
+    from_files.continue_bar_files(warehouse, files, warehouse.as_trades(swaps), args.interval)
+
+
+def ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Make swaps and bars from the node_replies table, marking the bars that failed requests may have left short."""
+    ingestion.bars_from_replies(warehouse, Stores(warehouse.spark, args.output), args.interval)
+
+
+def verify(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the rows of archive_bars that don't match archive_swaps, with their right values."""
+    differing, _ = verification.verify_bars(warehouse, *map(warehouse.table, ("archive_bars", "archive_swaps")))
+    differing.write.parquet(args.to)
 
 
 def fill(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -107,7 +154,8 @@ def export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the pool index, the swaps and the bars of an output folder as CSV files."""
     stores, spec = Stores(warehouse.spark, args.output), _spec(args)
     csv_files.write_pool_index(stores.pool_index.read(), f"{args.to}/pool_index")
-    swap_files.write_swap_files(warehouse.with_pools(stores.swaps.read()), f"{args.to}/swaps")
+    swaps = stores.dated_swaps(warehouse.table("chain_blocks"))
+    swap_files.write_swap_files(warehouse.with_pools(swaps), f"{args.to}/swaps")
     bar_files.write_pair_files(stores.bars(spec).read(), f"{args.to}/bars", "priced" if args.priced else "volumes")
 
 
@@ -134,14 +182,16 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    output, requests, period, kind, index = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    output, requests, period, length, index = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     output.add_argument("--output", required=True, help="folder of the stores")
     requests.add_argument("--factories", required=True, help="factory catalog, CSV")
     requests.add_argument("--pairs", required=True, help="requested token pairs, CSV")
     period.add_argument("--start", required=True, help="such as '2026-03-02 00:00'")
     period.add_argument("--end", required=True)
     period.add_argument("--time-zone", default="UTC", help="of --start and --end, such as Asia/Shanghai or UTC+8")
-    kind.add_argument("--interval", default="5min", help="length of a bar, such as 5min, 1H or 1D")
+    length.add_argument("--interval", default="5min", help="length of a bar, such as 5min, 1H or 1D")
+    kind = argparse.ArgumentParser(add_help=False, parents=[length])
+    kind.add_argument("--origin", default=BarSpec.origin, help=f"a UTC time at which a bar starts, or {FIRST_DAY}")
     kind.add_argument("--priced", action="store_true", help="candles with a mean price instead of gap-free volume bars")
     index.add_argument("--index", help="pool index, CSV")
 
@@ -161,15 +211,19 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--blocks-per-request", type=int, default=ingestion.BLOCKS_PER_REQUEST)
     command = add(run, requests, period, kind, output)
     command.add_argument("--clip", action="store_true", help="take no swap from --end on")
-    add(search, requests, output)
+    add(search, requests, output).add_argument("--misses", help="new folder for the lookups that find no pool")
+    add(trace, requests, period).add_argument("--to", required=True, help="new folder for the files")
     add(extract, period, index, output)
     add(calculate, kind, output)
     add(convert, kind, index, output).add_argument("--swap-files", help="swap CSV files, as a folder or a pattern")
+    add(extend, length, output).add_argument("--bar-files", required=True, help="folder of bar CSV files")
+    add(ingest, length, output)
+    add(verify).add_argument("--to", required=True, help="new folder for the result")
     add(fill, period, kind, output).add_argument("--blocks-per-step", type=int, default=200_000)
     command = add(follow, kind, output)
     command.add_argument("--feed", required=True, help="folder in which Parquet files of logs appear")
     command.add_argument("--every", default="1 minute", help="time between batches")
-    command.add_argument("--max-bytes-per-batch", type=int)
+    command.add_argument("--max-bytes-per-batch", type=int, default=MAX_BYTES_PER_BATCH)
     command.add_argument("--until-caught-up", action="store_true", help="stop once all present files are processed")
     add(export, kind, output).add_argument("--to", required=True, help="new folder for the files")
     command = add(query)
@@ -187,4 +241,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _spec(args: argparse.Namespace) -> BarSpec:
-    return BarSpec.priced(args.interval) if args.priced else BarSpec(args.interval)
+    return replace(BarSpec.priced(args.interval) if args.priced else BarSpec(args.interval), origin=args.origin)

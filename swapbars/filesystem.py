@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def describe_files(spark: SparkSession, location: str) -> set[str]:
+    """Path, size and time of every file at or under a location, as text that changes when a file does."""
+    file_system, path = _locate(spark, location)
+    found, files = set(), file_system.exists(path) and file_system.listFiles(path, True)
+    while files and files.hasNext():
+        status = files.next()
+        found.add(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return found
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a new small file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they don't exist."""
     file_system, path = _locate(spark, folder)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, columns, times
+from swapbars.scale.crowding import Census
 from swapbars.scale.digests import aggregate_with_digest, joined_in_order, sha256
 from swapbars.scale.joins import attach_summary
 from swapbars.schemas import PAIR, SERIES
+from swapbars.session import SHUFFLE_PARTITIONS
 
 # What a bar can hold besides its digests. All of these combine map side, so a busy bucket stays cheap.
 MEASURES = {
@@ -44,7 +46,6 @@ _WHEN_EMPTY = {
     "inner_digest": sha256("''"),
     "digest": sha256(sha256("''")),
 }
-_BUCKETS_PER_ARRAY = 4096
 
 
 def measure_type(name: str) -> str:
@@ -54,7 +55,9 @@ def measure_type(name: str) -> str:
     return "BIGINT" if name in _COUNTS else "DOUBLE"
 
 
-def summarize(trades: DataFrame, keys: Sequence[str], measures: Sequence[str], **more: str) -> DataFrame:
+def summarize(
+    trades: DataFrame, keys: Sequence[str], measures: Sequence[str], census: Census | None = None, **more: str
+) -> DataFrame:
     """Group trades by ``keys`` into the named ``MEASURES`` and ``DIGESTS``, and ``more`` SQL aggregates."""
     unknown = set(measures) - {*MEASURES, *DIGESTS}
     if unknown:
@@ -62,8 +65,8 @@ def summarize(trades: DataFrame, keys: Sequence[str], measures: Sequence[str], *
     aggregates = aliased(**{name: MEASURES[name] for name in measures if name in MEASURES}, **more)
     if set(measures).isdisjoint(DIGESTS):
         return trades.groupBy(*keys).agg(*aggregates)
-    groups = aggregate_with_digest(trades, keys, aggregates).withColumn("digest", F.expr(sha256("inner_digest")))
-    return groups.select(*keys, *measures, *more)
+    groups = aggregate_with_digest(trades, keys, aggregates, census)
+    return groups.withColumn("digest", F.expr(sha256("inner_digest"))).select(*keys, *measures, *more)
 
 
 def with_bucket(rows: DataFrame, interval: times.Interval, origin: str = "0") -> DataFrame:
@@ -83,6 +86,7 @@ def make_bars(
     measures: Sequence[str] = (*VOLUMES, "digest"),
     by: Sequence[str] = SERIES,
     origin: str = "0",
+    census: Census | None = None,
     **more: str,
 ) -> DataFrame:
     """One bar per value of ``by`` and bucket that holds a trade.
@@ -90,7 +94,7 @@ def make_bars(
     Buckets lie on a grid through ``origin``, which is SQL for seconds since 1970.
     """
     # The time leads the key because Spark sorts fastest on a leading column with many values.
-    bars = summarize(with_bucket(trades, interval, origin), ["start_ts", *by], measures, **more)
+    bars = summarize(with_bucket(trades, interval, origin), ["start_ts", *by], measures, census, **more)
     return with_end(bars, interval).select(*by, "start_ts", "end_ts", *measures, *more)
 
 
@@ -124,19 +128,31 @@ def market_bars(trades: DataFrame, interval: times.Interval) -> DataFrame:
 
 
 def carry_forward(bars: DataFrame, interval: times.Interval, by: Sequence[str] = SERIES) -> DataFrame:
-    """Repeat each bar in the empty buckets before the next. ``idle`` counts the buckets since the real one."""
+    """Repeat each bar in the empty buckets before the next. ``idle`` counts the buckets since the real one.
+
+    Gaps are cut at midnight and dealt out by day before they are filled. So no task's share depends on how long
+    a series was silent, and the result can be written by day without being shuffled.
+    """
     seconds = times.interval_seconds(interval)
     following = F.lead("start_ts").over(Window.partitionBy(*by).orderBy("start_ts"))
     gap = f"coalesce({times.seconds_between('start_ts', '_next_ts')} DIV {seconds} - 1, 0)"
-    # Two nested sequences keep the arrays short however long a series was silent.
+    start = "unix_seconds(start_ts)"
+    days = f"sequence(floor({start} / {times.DAY}), floor(({start} + _gap * {seconds}) / {times.DAY}))"
+    in_day = columns(
+        _from=f"greatest(ceil((_day * {times.DAY} - {start}) / {seconds}), 0)",
+        _to=f"least(ceil(((_day + 1) * {times.DAY} - {start}) / {seconds}) - 1, _gap)",
+    )
     repeated = (
         bars.withColumn("_next_ts", following)
         .withColumn("_gap", F.expr(gap))
-        .withColumn("_from", F.expr(f"explode(sequence(0L, _gap, {_BUCKETS_PER_ARRAY}))"))
-        .withColumn("idle", F.expr(f"explode(sequence(_from, least(_from + {_BUCKETS_PER_ARRAY - 1}, _gap)))"))
+        .withColumn("_day", F.explode(F.expr(days)))
+        .withColumns(in_day)
+        .where("_from <= _to")
+        .repartitionByRange(int(bars.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "_day", F.hash(*by))
+        .withColumn("idle", F.expr("explode(sequence(_from, _to))"))
         .withColumn("start_ts", F.expr(times.plus_seconds("start_ts", f"idle * {seconds}")))
     )
-    return with_end(repeated, seconds).drop("_next_ts", "_gap", "_from")
+    return with_end(repeated, seconds).drop("_next_ts", "_gap", "_day", "_from", "_to")
 
 
 def fill_gaps(bars: DataFrame, interval: times.Interval, by: Sequence[str] = SERIES) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from swapbars.functions import addresses, columns, payloads
 from swapbars.layouts import BUILT_IN, Layout, by_layout, word_types
-from swapbars.operators.rejects import as_record
-from swapbars.schemas import LOG_KEY
+from swapbars.operators.rejects import accepted, as_record
 
 CHAIN_POSITION = "struct(block_number, log_index, tx_hash)"
 _LOG_FIELDS = ("tx_hash", "log_index", "block_number", "address", "topics", "data", "seen_at")
@@ -38,8 +37,8 @@ def layout_logs(logs: DataFrame, protocols: DataFrame, layout: Layout) -> DataFr
 
 
 def drop_redelivered(logs: DataFrame) -> DataFrame:
-    """One row per log. Rows that agree in hash and index are copies, so any of them will do."""
-    return logs.dropDuplicates(list(LOG_KEY))
+    """One row per log. Copies agree in every column, so a hash aggregate drops them and nothing is sorted."""
+    return logs.distinct()
 
 
 def decode_logs(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_redelivered: bool = False) -> DataFrame:
@@ -51,9 +50,20 @@ def decode_logs(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_rede
     Payloads are checked whole, but only the words that a layout reads cross the shuffle.
     ``keep_redelivered`` skips that shuffle, for callers that drop copies themselves.
     """
+    screened = _screened(logs, layouts)
+    return _decoded(screened if keep_redelivered else drop_redelivered(screened), layouts)
+
+
+def decode_swaps(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:
+    """Only the good rows of ``decode_logs``. The others are left out before the shuffle."""
+    return _decoded(drop_redelivered(accepted(_screened(logs, layouts))), layouts)
+
+
+def _screened(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     width = max(len(layout.words) for layout in layouts) * payloads.WORD_BYTES
-    screened = (
-        logs.withColumn("payload", F.expr(payloads.to_bytes("data")))
+    # The generator keeps later filters from being pushed below the conversion, which would repeat it.
+    return (
+        logs.withColumn("payload", F.expr(f"explode(array({payloads.to_bytes('data')}))"))
         .withColumn("reject_reason", F.expr(f"if(layout IS NULL, 'unknown_dex', {by_layout(layouts, _fault)})"))
         .withColumns(
             columns(
@@ -66,6 +76,9 @@ def decode_logs(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_rede
         )
         .drop("address", "topics", "data")
     )
+
+
+def _decoded(screened: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     values = {layout.name: _word_values(layout) for layout in layouts}
     words = {name: by_layout(layouts, lambda layout: values[layout.name].get(name)) for name in word_types(layouts)}
     has_parties = by_layout(layouts, lambda layout: str(layout.has_parties))
@@ -76,8 +89,7 @@ def decode_logs(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_rede
         trader=addresses.from_word("recipient_word"),
         position=CHAIN_POSITION,
     )
-    distinct = screened if keep_redelivered else drop_redelivered(screened)
-    return distinct.withColumns(decoded).drop("payload")
+    return screened.withColumns(decoded).drop("payload")
 
 
 def _fault(layout: Layout) -> str:

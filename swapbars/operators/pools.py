@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from swapbars.functions import addresses
 from swapbars.layouts import BUILT_IN, Layout
-from swapbars.scale.joins import join_null_safe
+from swapbars.scale.joins import join_null_safe, lookup_table
 from swapbars.schemas import PAIR
+from swapbars.session import SHUFFLE_PARTITIONS
 
 _LOOKUP_KEY = ("factory_address", "fee", *PAIR)
-_RULES_PER_SHARD = 256
 
 
 def existing_pools(registry: DataFrame) -> DataFrame:
@@ -34,13 +34,9 @@ def resolve_pools(rules: DataFrame, pairs: DataFrame, registry: DataFrame) -> Da
 def lookups(rules: DataFrame, pairs: DataFrame) -> DataFrame:
     """The work list of a search: every requested pair under every lookup rule.
 
-    Each pair is sent to each shard of the catalog. A usual catalog is one shard, which Spark broadcasts
-    after checking its size; a larger one is spread over tasks by shard.
+    The hand-written catalog is measured and then broadcast, and the pairs are spread out before they multiply.
     """
-    shards = rules.count() // _RULES_PER_SHARD + 1
-    sharded = rules.withColumn("_shard", F.expr(f"int(pmod(xxhash64(dex, factory_address, fee), {shards}))"))
-    fanned_out = pairs.withColumn("_shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-    return fanned_out.join(sharded, "_shard").drop("_shard")
+    return pairs.repartition(int(pairs.sparkSession.conf.get(SHUFFLE_PARTITIONS))).crossJoin(lookup_table(rules))
 
 
 def probe_pools(rules: DataFrame, pairs: DataFrame, registry: DataFrame) -> DataFrame:

@@ -26,13 +26,14 @@ AMOUNT_CELLS = {
 ALL_AMOUNT_CELLS = tuple(cell for cells in AMOUNT_CELLS.values() for cell in cells)
 
 
-def adopt_stored(stored: DataFrame, pools: DataFrame) -> DataFrame:
+def adopt_stored(stored: DataFrame, pools: DataFrame, keep_others: bool = False) -> DataFrame:
     """Give swaps saved without a chain position their pool's columns, a bare hash and a ``position``.
 
-    They sort by time and then by ``row_id``, the order in which they were saved.
+    They sort by time and then by ``row_id``, the order in which they were saved. With ``keep_others``, the swaps
+    of other pools stay too, with nulls.
     """
     adopted = columns(tx_hash=addresses.without_prefix("tx_hash"), position="struct(block_ts, row_id)")
-    return stored.withColumns(adopted).join(pools, "pool_address")
+    return stored.withColumns(adopted).join(pools, "pool_address", "left" if keep_others else "inner")
 
 
 def coerce_amounts(swaps: DataFrame, fallback: str = "'0'") -> DataFrame:

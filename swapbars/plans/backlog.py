@@ -1,0 +1,123 @@
+"""What could not be used when it arrived, because a block's time, a pool or a token's decimals came later.
+
+Stored rows never change. A backlog only notes in which block bands something waits, and for which block or pool, so a
+job can find what has become usable without reading its history again. An entry is removed only after its rows have been
+used, so a job that dies in between just uses them once more.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from swapbars.operators import decoding
+from swapbars.plans.extraction import HOURS, Extraction
+from swapbars.plans.stores import BLOCK_BAND, Stores
+from swapbars.scale.scratch import scratch_scope, stage_and_measure
+from swapbars.session import side_by_side
+from swapbars.sources.tables import SnapshotTable
+from swapbars.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class UpdateReport:
+    """What an update wrote, and how many of the swaps on offer it had to leave out for now."""
+
+    rows_written: int
+    swaps_without_time: int
+    swaps_without_decimals: int
+
+
+def use_swaps(
+    warehouse: Warehouse,
+    stores: Stores,
+    name: str,
+    extracted: Extraction | None,
+    pools: DataFrame,
+    use: Callable[[DataFrame, Collection[int] | None], int],
+) -> UpdateReport:
+    """Call ``use`` with an extraction's swaps and all that have waited long enough, and note those that must wait.
+
+    Args:
+        name: Whose backlog it is. Each table that is fed from the swap store has its own.
+        extracted: None stands for the whole swap store.
+        pools: The pools whose swaps are usable once they have a time.
+        use: Takes the swaps and the hours in which they fall, None for the whole store; returns the rows written.
+    """
+    backlog, blocks = stores.backlog(name), warehouse.table("chain_blocks")
+    with scratch_scope():
+        ready, bands = _ready(backlog, blocks.select("block_number"), pools.select("pool_address"))
+        if extracted is None:
+            swaps, hours = stores.dated_swaps(blocks), None
+        elif bands:
+            waited = _waiting_for(stores.dated_swaps(blocks, block_band=bands), ready)
+            swaps, hours = stage_and_measure(extracted.swaps.unionByName(waited).distinct(), HOURS)
+        else:
+            swaps, hours = extracted.swaps, None if extracted.is_whole_store else extracted.hours
+        written, left_out = side_by_side(
+            stores.spark, lambda: use(swaps, hours), lambda: _note_unusable(backlog, swaps, pools)
+        )
+        if bands:
+            backlog.replace(backlog.read().subtract(ready))
+    return UpdateReport(written, *left_out)
+
+
+def use_logs(warehouse: Warehouse, stores: Stores, use: Callable[[Warehouse], object]) -> None:
+    """Call ``use`` with a view that has the warehouse's logs and the held ones of pools that have become known.
+
+    A stream sees each log only once, so it holds on to the swap events of all other addresses.
+    """
+    backlog, logs = stores.backlog("logs"), warehouse.table("chain_logs").select(*stores.held_logs.columns)
+    known = warehouse.known_pools().select("pool_address")
+    ready, bands = _ready(backlog, known)
+
+    def of_pools(rows: DataFrame, pools: DataFrame, how: str) -> DataFrame:
+        return rows.selectExpr("*", "lower(address) AS pool_address").join(pools, "pool_address", how)
+
+    def hold_unknown() -> None:
+        events = decoding.topic_logs(logs.where("block_number IS NOT NULL"), warehouse.table("protocols"))
+        unknown = of_pools(events, known, "left_anti")
+        if stores.held_logs.append(unknown):
+            _add(backlog, unknown.selectExpr(BLOCK_BAND, "bigint(NULL)", "pool_address"))
+
+    released = of_pools(stores.held_logs.read(block_band=bands), ready, "left_semi").drop("pool_address")
+    side_by_side(stores.spark, lambda: use(warehouse.with_tables(chain_logs=logs.unionByName(released))), hold_unknown)
+    if bands:
+        backlog.replace(backlog.read().subtract(ready))
+
+
+def _ready(backlog: SnapshotTable, *available: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The entries that wait for a value in one of the single columns, and their block bands."""
+    ready = backlog.empty()
+    if not backlog.exists():
+        return ready, []
+    for values in available:
+        ready = ready.unionByName(backlog.read().join(values, values.columns, "left_semi"))
+    return ready, ready.selectExpr("collect_set(block_band)").first()[0]
+
+
+def _waiting_for(swaps: DataFrame, entries: DataFrame) -> DataFrame:
+    return swaps.join(entries, "block_number", "left_semi").unionByName(
+        swaps.join(entries, "pool_address", "left_semi")
+    )
+
+
+def _note_unusable(backlog: SnapshotTable, swaps: DataFrame, pools: DataFrame) -> tuple[int, int]:
+    """Add entries for the swaps without a time and for those of other pools, and return the number of each."""
+    marked = swaps.join(pools.selectExpr("pool_address", "true AS is_usable"), "pool_address", "left")
+    waiting = marked.where("block_ts IS NULL OR is_usable IS NULL").selectExpr(
+        f"{BLOCK_BAND} AS block_band",
+        "if(block_ts IS NULL, block_number, NULL) AS block_number",
+        "if(block_ts IS NULL, NULL, pool_address) AS pool_address",
+    )
+    counts = "array(coalesce(sum(if(pool_address IS NULL, count, 0)), 0), coalesce(sum(count), 0))"
+    entries, (without_time, total) = stage_and_measure(waiting.groupBy(*waiting.columns).count(), counts)
+    if total:
+        _add(backlog, entries.drop("count"))
+    return without_time, total - without_time
+
+
+def _add(backlog: SnapshotTable, entries: DataFrame) -> None:
+    backlog.replace(backlog.read().union(entries).distinct())

@@ -3,31 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
 from swapbars.operators import bars
-from swapbars.operators.trades import count_bad_amounts
+from swapbars.operators.trades import coerce_amounts, count_bad_amounts, with_flows, with_volumes
+from swapbars.plans.backlog import UpdateReport, use_swaps
 from swapbars.plans.extraction import Extraction
-from swapbars.plans.stores import BarSpec, Stores
+from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
+from swapbars.scale.crowding import Census, take_census
 from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import scratch_scope, stage
 from swapbars.schemas import SERIES
+from swapbars.session import MAX_LIST_ROWS
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _BAR_KEY = ["start_ts", *SERIES]
+_FATE = """CASE WHEN layout IS NULL THEN 'unknown_pool'
+                WHEN block_ts IS NULL THEN 'without_time'
+                WHEN decimals0 IS NULL OR decimals1 IS NULL THEN 'without_decimals'
+                ELSE 'swaps_in_bars'
+           END"""
+_IS_TRADE = "layout IS NOT NULL AND block_ts IS NOT NULL AND decimals0 IS NOT NULL AND decimals1 IS NOT NULL"
 
 
 @dataclass(frozen=True)
 class CalculationReport:
-    """What became of the stored swaps. One that is left out counts under the first reason that applies."""
+    """What became of the saved swaps. One that is left out counts under the first reason that applies."""
 
     swaps_in_bars: int
     unknown_pool: int
@@ -36,77 +44,90 @@ class CalculationReport:
     bad_amounts: int
 
 
-def calculate_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> None:
-    """Make bars from all of the warehouse's ``stored_swaps`` and upsert them; an absent bar store is empty."""
-    save_bars(warehouse, stores, spec, warehouse.stored_trades())
+def calculate_bars(
+    warehouse: Warehouse, stores: Stores, spec: BarSpec, swaps: DataFrame | None = None
+) -> CalculationReport:
+    """Make bars from saved swaps and upsert them; an absent bar store is empty.
 
+    One pass counts the swaps that enter no bar and the amounts that count as 0 for being no integers, and finds the
+    oversized buckets. A second makes the bars.
 
-def report_calculation(warehouse: Warehouse) -> CalculationReport:
-    """Count the stored swaps that enter no bar, and the amounts that count as 0 for being no integers."""
-    swaps = warehouse.table("stored_swaps").join(warehouse.known_pools(with_tokens=True), "pool_address", "left")
-    fate = """CASE WHEN layout IS NULL THEN 'unknown_pool'
-                   WHEN block_ts IS NULL THEN 'without_time'
-                   WHEN decimals0 IS NULL OR decimals1 IS NULL THEN 'without_decimals'
-                   ELSE 'swaps_in_bars'
-              END"""
+    Args:
+        swaps: With their series, ``layout``, decimals and ``position``. By default the warehouse's ``stored_swaps``.
+    """
+    if swaps is None:
+        swaps = warehouse.stored_swaps(warehouse.known_pools(with_tokens=True), keep_others=True)
+    trades = with_volumes(with_flows(coerce_amounts(swaps.where(_IS_TRADE))))
     fates = ("swaps_in_bars", "unknown_pool", "without_time", "without_decimals")
-    counts = {name: f"count_if({fate} = '{name}')" for name in fates}
-    totals = swaps.agg(*aliased(**counts, bad_amounts=f"coalesce(sum({count_bad_amounts()}), 0)")).first()
-    report = CalculationReport(**totals.asDict())
+    counts = {**{name: f"if({_FATE} = '{name}', 1, 0)" for name in fates}, "bad_amounts": count_bad_amounts()}
+    with scratch_scope():
+        on_grid = _grid(stores, spec, trades)
+        census = take_census(on_grid(swaps), _BAR_KEY, MAX_LIST_ROWS.of(stores.spark), _IS_TRADE, **counts)
+        _save_bars(warehouse, stores, spec, on_grid(trades), census)
+    report = CalculationReport(**census.totals)
     log.info("%s", report)
     return report
 
 
-def rebuild_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> None:
+def rebuild_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> UpdateReport:
     """Make bars from the whole swap store and upsert them."""
-    save_bars(warehouse, stores, spec, warehouse.as_trades(stores.swaps.read()))
+    return _update_bars(warehouse, stores, spec, None)
 
 
-def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction) -> None:
+def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction) -> UpdateReport:
     """Recompute the buckets that an extraction touched, each from all its stored swaps, and upsert them.
 
-    Only the swaps of the days around those buckets are read. The first time that a kind of bar is asked
-    for, it is made for all stored swaps.
+    So are the buckets of earlier swaps whose time or decimals have become known since. Only the swaps around those
+    buckets are read. The first time that a kind of bar is asked for, it is made for all stored swaps.
     """
-    if not stores.bars(spec).exists():
-        rebuild_bars(warehouse, stores, spec)
-    elif extracted.hours:
-        nearby = warehouse.as_trades(stores.swaps.read(day=_days_of_buckets(extracted.hours, spec.seconds)))
-        touched = bars.with_bucket(warehouse.as_trades(extracted.swaps), spec.interval).select(*_BAR_KEY).distinct()
-        with scratch_scope():
-            trades = bars.with_bucket(nearby, spec.interval).join(lookup_table(touched), _BAR_KEY, "left_semi")
-            save_bars(warehouse, stores, spec, trades)
+    is_complete = extracted.is_whole_store or stores.bars(spec).exists()
+    return _update_bars(warehouse, stores, spec, extracted if is_complete else None)
+
+
+def _update_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction | None) -> UpdateReport:
+    def remake_buckets(swaps: DataFrame, hours: Collection[int] | None) -> int:
+        offered = warehouse.as_trades(swaps)
+        on_grid = _grid(stores, spec, offered)
+        if hours is None:
+            is_small = extracted and extracted.report.logs_decoded <= MAX_LIST_ROWS.of(stores.spark)
+            return _save_bars(warehouse, stores, spec, on_grid(offered), Census(None, {}) if is_small else None)
+        nearby = warehouse.as_trades(stores.swaps_around(warehouse.table("chain_blocks"), hours, spec.seconds))
+        touched = lookup_table(on_grid(offered).select(*_BAR_KEY).distinct())
+        return _save_bars(warehouse, stores, spec, on_grid(nearby).join(touched, _BAR_KEY, "left_semi"))
+
+    report = use_swaps(warehouse, stores, spec.folder, extracted, warehouse.scaled_pools(), remake_buckets)
+    log.info("%s: %s", spec.folder, report)
+    return report
+
 
+def _grid(stores: Stores, spec: BarSpec, trades: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``origin`` and ``start_ts`` to rows of the trades' series. A series keeps its stored grid."""
+    if spec.origin != FIRST_DAY:
+        return lambda rows: bars.with_bucket(rows.withColumn("origin", F.lit(spec.offset)), spec.interval, "origin")
+    firsts = trades.groupBy(*SERIES).agg(*aliased(midnight=times.bucket_start("min(block_ts)", times.DAY)))
+    known = firsts.join(stores.bars(spec).extents(), list(SERIES), "left")
+    origins = lookup_table(known.selectExpr(*SERIES, "unix_seconds(coalesce(stored_from, midnight)) AS origin"))
+    return lambda rows: bars.with_bucket(rows.join(origins, list(SERIES), "left"), spec.interval, "origin")
 
-def save_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataFrame) -> None:
+
+def _save_bars(
+    warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataFrame, census: Census | None = None
+) -> int:
     """Upsert the bars of whole buckets of trades, and any empty bars that keep the store free of gaps."""
     store = stores.bars(spec)
-    fresh = warehouse.with_symbols(bars.make_bars(trades, spec.interval, spec.measures))
+    fresh = warehouse.with_symbols(bars.make_bars(trades, spec.interval, spec.measures, origin="origin", census=census))
     if not spec.fill_gaps:
-        store.upsert(fresh)
-    elif store.exists():
-        store.upsert(_with_missing_empties(stage(fresh), store.read(), spec))
-    else:
-        store.upsert(bars.fill_gaps(fresh, spec.interval))
+        return store.upsert(fresh)
+    if store.exists():
+        return store.upsert(_with_missing_empties(stage(fresh), store.extents(), spec))
+    return store.create(bars.fill_gaps(fresh, spec.interval), is_spread_by_day=True)
 
 
-def _with_missing_empties(fresh: DataFrame, stored: DataFrame, spec: BarSpec) -> DataFrame:
+def _with_missing_empties(fresh: DataFrame, extents: DataFrame, spec: BarSpec) -> DataFrame:
     """Fresh bars, plus the empty ones that connect them to the gap-free stretch that their series has stored."""
-    stretches = stored.groupBy(*SERIES).agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)"))
-    placed = attach_summary(fresh, stretches, SERIES, "left").withColumn("is_later", F.expr("start_ts > stored_to"))
+    placed = attach_summary(fresh, extents, SERIES, "left").withColumn("is_later", F.expr("start_ts > stored_to"))
     outside = placed.where("(start_ts BETWEEN stored_from AND stored_to) IS NOT TRUE")
     own_and_nearest_stored = "explode(array_compact(array(start_ts, if(is_later, stored_to, stored_from))))"
     posts = outside.select(*SERIES, "symbol0", "symbol1", "is_later", *aliased(start_ts=own_and_nearest_stored))
     empties = bars.empty_bars(posts.distinct(), spec.interval, spec.measures, by=(*SERIES, "is_later"))
     return fresh.unionByName(empties.drop("is_later"))
-
-
-def _days_of_buckets(hours: Collection[int], bucket_seconds: int) -> set[date]:
-    """The UTC days that overlap any bucket which overlaps one of the hours."""
-    days: set[int] = set()
-    for hour in hours:
-        first_bucket = hour * times.HOUR // bucket_seconds
-        last_bucket = ((hour + 1) * times.HOUR - 1) // bucket_seconds
-        first_second, last_second = first_bucket * bucket_seconds, (last_bucket + 1) * bucket_seconds - 1
-        days.update(range(first_second // times.DAY, last_second // times.DAY + 1))
-    return {date(1970, 1, 1) + timedelta(days=day) for day in days}

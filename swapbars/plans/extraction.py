@@ -21,6 +21,7 @@ from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+HOURS = f"collect_set(floor(unix_seconds(block_ts) / {times.HOUR}))"
 LOG_COUNTS = {
     "logs_fetched": "count_if(reject_reason IS DISTINCT FROM 'unknown_dex')",
     "logs_decoded": "count_if(reject_reason IS NULL)",
@@ -49,11 +50,13 @@ class Extraction:
         swaps: The swaps on offer, whether new or stored before. Bars are refreshed for all of them, so that
             repeating a run that died between its swaps and its bars still repairs the bars.
         hours: The hours, counted from 1970, in which they fall.
+        is_whole_store: Whether nothing was stored before, so that these swaps are all there are.
     """
 
     report: ExtractionReport
     swaps: DataFrame
     hours: frozenset[int]
+    is_whole_store: bool
 
 
 @contextmanager
@@ -67,7 +70,7 @@ def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None)
     dated = with_block_time(warehouse.decoded_logs(warehouse.all_pools()), warehouse.table("chain_blocks"))
     numbered = dated.withColumn("run_no", F.lit(run_no).cast("int"))
     with cached(numbered.selectExpr(*stores.swaps.columns, "reject_reason", "record")) as batch:
-        totals, swaps = _totals(batch), accepted(batch)
+        totals, swaps, is_first = _totals(batch), accepted(batch), not stores.swaps.exists()
         has_rejects = totals.logs_failed or totals.logs_of_unknown_dexes
         _, written = side_by_side(
             stores.spark,
@@ -77,7 +80,7 @@ def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None)
         counts = {name: totals[name] for name in (*LOG_COUNTS, "logs_of_unknown_dexes")}
         report = ExtractionReport(**counts, swaps_written=written)
         log.info("%s", report)
-        yield Extraction(report, swaps, frozenset(totals.hours))
+        yield Extraction(report, swaps, frozenset(totals.hours), is_first)
 
 
 def _totals(batch: DataFrame) -> Row:
@@ -87,7 +90,7 @@ def _totals(batch: DataFrame) -> Row:
             **LOG_COUNTS,
             logs_of_unknown_dexes="count_if(reject_reason = 'unknown_dex')",
             bands=f"collect_set({BLOCK_BAND})",
-            hours=f"collect_set(floor(unix_seconds(block_ts) / {times.HOUR}))",
+            hours=HOURS,
         )
     ).first()
 
@@ -108,6 +111,8 @@ def extract_swaps(
     run_no: int | None = None,
 ) -> ExtractionReport:
     """Append the new swaps of a period, for the listed ``pools`` or else for all."""
-    blocks = block_range(warehouse.table("chain_blocks"), start, end, time_zone)
     chosen = warehouse if pools is None else warehouse.only_pools(pools)
+    blocks, _ = side_by_side(
+        stores.spark, lambda: block_range(warehouse.table("chain_blocks"), start, end, time_zone), chosen.all_pools
+    )
     return store_swaps(chosen.only_blocks(blocks), stores, run_no)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from swapbars.functions import aliased, times
 from swapbars.operators.blocks import BlockRange, block_range, with_block_time
+from swapbars.plans.backlog import UpdateReport
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import LOG_COUNTS, ExtractionReport, extraction
 from swapbars.plans.pool_index import (
@@ -23,10 +23,9 @@ from swapbars.plans.pool_index import (
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
+from swapbars.session import side_by_side
 from swapbars.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -34,7 +33,7 @@ class RunResult:
 
     search: SearchReport
     extraction: ExtractionReport
-    bars_stored: int
+    calculation: UpdateReport
     bars: DataFrame
 
 
@@ -61,18 +60,18 @@ def run(
         clip: Stop before the first block at or after ``end``, which otherwise is included and may open a bar.
     """
     stores = Stores(warehouse.spark, output_folder, warehouse.layouts)
-    blocks = block_range(warehouse.table("chain_blocks"), start, end, time_zone)
+    search, blocks, _ = side_by_side(
+        warehouse.spark,
+        lambda: build_pool_index(with_requests(warehouse, factories_csv, pairs_csv), stores),
+        lambda: block_range(warehouse.table("chain_blocks"), start, end, time_zone),
+        warehouse.scaled_pools,
+    )
     if clip:
         blocks = BlockRange(blocks.first, blocks.last - 1)
 
-    search = build_pool_index(with_requests(warehouse, factories_csv, pairs_csv), stores)
     with extraction(warehouse.only_pools(stores.pool_index.read()).only_blocks(blocks), stores) as extracted:
-        refresh_bars(warehouse, stores, spec, extracted)
-
-    bars = stores.bars(spec).read()
-    result = RunResult(search, extracted.report, bars.count(), bars)
-    log.info("the store holds %d bars", result.bars_stored)
-    return result
+        calculation = refresh_bars(warehouse, stores, spec, extracted)
+    return RunResult(search, extracted.report, calculation, stores.bars(spec).read())
 
 
 def count_run(warehouse: Warehouse, blocks: BlockRange, interval: times.Interval) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars import schemas
-from swapbars.functions import addresses
+from swapbars.functions import addresses, times
+from swapbars.operators.bars import make_bars
 from swapbars.operators.blocks import BlockRange
 from swapbars.operators.catalog import check_factories, check_pairs
 from swapbars.operators.pools import lookups, resolve_pools
 from swapbars.operators.rejects import accepted
-from swapbars.plans.stores import BLOCK_BAND, Stores
+from swapbars.plans.backlog import use_swaps
+from swapbars.plans.extraction import store_swaps
+from swapbars.plans.stores import BLOCK_BAND, BarSpec, Stores
 from swapbars.scale.ordered import first_per_group
 from swapbars.scale.scratch import stage
 from swapbars.sources import node_replies, node_requests
@@ -21,6 +26,8 @@ from swapbars.sources.node import Node, fetch
 from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BLOCKS_PER_REQUEST = 2000
 
 # Dexes on Ethereum's main network: name, layout, and the hash of the signature of their swap event.
@@ -63,6 +70,33 @@ def refresh_tokens(replies: DataFrame, stores: Stores) -> DataFrame:
     return merged
 
 
+def bars_from_replies(warehouse: Warehouse, stores: Stores, interval: times.Interval) -> DataFrame:
+    """From all of the warehouse's ``node_replies`` to stored swaps and bars, which it returns.
+
+    A bar is ``provisional`` while a failed log request may have left it short. Running this again, with the replies
+    to the retries added, completes such bars and clears their mark.
+    """
+    replies, spec = warehouse.table("node_replies"), BarSpec(interval, fill_gaps=False, name="fetched_bars")
+    if not stores.tokens.exists():
+        stores.tokens.replace(warehouse.table("tokens"))
+    ingest_replies(replies, stores)
+    refresh_tokens(replies, stores)
+    blocks = ingested_blocks(stores).read()
+    logs = ingested_logs(stores).read().selectExpr("*", "timestamp(NULL) AS seen_at")
+    fetched = warehouse.with_tables(chain_logs=logs, chain_blocks=blocks, tokens=stores.tokens.read())
+    store_swaps(fetched, stores)
+
+    table = replace(stores.bars(spec), schema=f"{spec.schema}, provisional BOOLEAN")
+    owed = node_replies.owed_ranges(replies).join(fetched.known_pools(), F.expr("lower(address) = pool_address"))
+
+    def save(swaps: DataFrame, _: object) -> int:
+        made = fetched.with_symbols(make_bars(fetched.as_trades(swaps), interval, spec.measures))
+        return table.upsert(node_replies.with_provisional(made, owed, blocks))
+
+    log.info("%s: %s", spec.folder, use_swaps(fetched, stores, spec.folder, None, fetched.scaled_pools(), save))
+    return table.read()
+
+
 def fetch_registry(node: Node, wanted: DataFrame) -> DataFrame:
     """Ask factories for the pools of the wanted factory, pair and fee combinations."""
     replies = node_replies.check_replies(fetch(node, node_requests.lookup_requests(wanted)))

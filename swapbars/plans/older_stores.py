@@ -9,27 +9,15 @@ from pyspark.sql import functions as F
 
 from swapbars import schemas
 from swapbars.operators import bar_versions
-from swapbars.operators.rejects import accepted
 from swapbars.operators.trades import coerce_amounts
 from swapbars.plans.stores import Stores
 from swapbars.scale.ordered import Frame, Min, OrderedGroups
-from swapbars.scale.scratch import stage
-from swapbars.sources import csv_files, swap_files
 from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def with_swap_files(warehouse: Warehouse, stores: Stores, files: str, index_csv: str) -> Warehouse:
-    """A view whose ``stored_swaps`` are the lines of swap CSV files. Broken lines go to the quarantine."""
-    lines = swap_files.read_lines(warehouse.spark, files)
-    parsed = stage(swap_files.parse_lines(lines, warehouse.table("protocols")))
-    stores.set_aside({"swap_files": parsed})
-    index = csv_files.read_pool_index(warehouse.spark, index_csv)
-    return warehouse.with_tables(stored_swaps=swap_files.as_stored_swaps(accepted(parsed), index))
-
-
 def append_by_transaction(warehouse: Warehouse, stores: Stores, swaps: DataFrame) -> DataFrame:
     """Append swaps by comparing hashes only, and return every swap's key with whether it was ``appended``.
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from swapbars.functions import aliased
 from swapbars.operators.catalog import check_factories, check_pairs
-from swapbars.operators.pools import resolve_pools
+from swapbars.operators.pools import probe_pools, resolve_pools
 from swapbars.operators.rejects import accepted
 from swapbars.plans.stores import Stores
 from swapbars.session import side_by_side
-from swapbars.sources.csv_files import read_factories, read_pairs
+from swapbars.sources.csv_files import csv_writer, read_factories, read_pairs
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,13 @@ def find_pools(warehouse: Warehouse) -> DataFrame:
     return resolve_pools(rules, pairs, warehouse.table("pool_registry"))
 
 
+def write_misses(warehouse: Warehouse, path: str) -> None:
+    """Write every lookup that finds no pool as CSV: its dex and fee, and both tokens with their labels."""
+    probes = probe_pools(*map(accepted, check_inputs(warehouse).values()), warehouse.table("pool_registry"))
+    misses = probes.where("pool_address IS NULL")
+    csv_writer(misses.select("dex", "fee", "token_a", "token_a_name", "token_b", "token_b_name")).save(path)
+
+
 def search_counts(checked: Mapping[str, DataFrame], index: DataFrame) -> DataFrame:
     """One row with the fields of ``SearchReport``. Misses are counted without ever being listed."""
     kinds = [rows.selectExpr(f"'{name}' AS kind", "reject_reason IS NULL AS is_good") for name, rows in checked.items()]

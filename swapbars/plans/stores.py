@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from swapbars import schemas
 from swapbars.functions import times
 from swapbars.layouts import BUILT_IN, Layout, word_types
 from swapbars.operators import bars
+from swapbars.operators.blocks import with_block_time
 from swapbars.operators.rejects import rejected
 from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
 
@@ -19,6 +21,8 @@ from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
 BLOCK_BAND = "block_number DIV 10000"
 TRADE_DAY = times.utc_date("block_ts")
 
+FIRST_DAY = "first_day"
+
 POOL_INDEX_SCHEMA = (
     "dex STRING, factory_address STRING, fee INT, token_a STRING, token_a_name STRING, "
     "token_b STRING, token_b_name STRING, pool_address STRING"
@@ -35,12 +39,15 @@ class BarSpec:
         measures: Names from ``operators.bars.MEASURES`` and ``DIGESTS``.
         fill_gaps: Whether empty buckets between a series' first and last bar get a row.
         name: The store's folder. Kinds of one length that differ in anything else need different names.
+        origin: An instant at which a bucket starts, or ``FIRST_DAY`` for midnight of each series' first trading day.
+            A series keeps the grid on which its first bars were stored.
     """
 
     interval: times.Interval = "5min"
     measures: Sequence[str] = (*bars.VOLUMES, "digest")
     fill_gaps: bool = True
     name: str = "bars"
+    origin: times.Instant = "1970-01-01"
 
     @classmethod
     def priced(cls, interval: times.Interval) -> BarSpec:
@@ -50,7 +57,13 @@ class BarSpec:
     @property
     def folder(self) -> str:
         """A relative path that only this kind of bar has."""
-        return f"{self.name}/{self.seconds}s"
+        grid = FIRST_DAY if self.origin == FIRST_DAY else self.offset
+        return f"{self.name}/{self.seconds}s" + (f"-from-{grid}" if grid else "")
+
+    @property
+    def offset(self) -> int:
+        """For a fixed origin, the first second from 1970 on at which a bucket starts."""
+        return times.epoch_seconds(self.origin) % self.seconds
 
     @property
     def seconds(self) -> int:
@@ -105,9 +118,39 @@ class Stores:
         path = f"{self.folder}/quarantine"
         return AppendOnlyTable(self.spark, path, _QUARANTINE_SCHEMA, ("record_id", "stage"), partitions)
 
+    @property
+    def held_logs(self) -> AppendOnlyTable:
+        """Swap events that a stream saw while their address was no known pool."""
+        path, partitions = f"{self.folder}/held_logs", {"block_band": BLOCK_BAND}
+        return AppendOnlyTable(self.spark, path, schemas.CHAIN_LOGS, schemas.LOG_KEY, partitions)
+
     def bars(self, spec: BarSpec) -> DailyTable:
         """The bars of one kind."""
-        return DailyTable(self.spark, f"{self.folder}/{spec.folder}", spec.schema, ("start_ts", *schemas.SERIES))
+        series = schemas.SERIES if spec.fill_gaps or spec.origin == FIRST_DAY else ()
+        path, keys = f"{self.folder}/{spec.folder}", ("start_ts", *schemas.SERIES)
+        return DailyTable(self.spark, path, spec.schema, keys, series)
+
+    def backlog(self, name: str) -> SnapshotTable:
+        """The block bands in which rows wait for a block or for a pool before they can enter the named table."""
+        schema = "block_band BIGINT, block_number BIGINT, pool_address STRING"
+        return SnapshotTable(self.spark, f"{self.folder}/backlog/{name}", schema)
+
+    def dated_swaps(self, blocks: DataFrame, **wanted: Collection[object]) -> DataFrame:
+        """Stored swaps, in which those that were saved before their block have its time if it is known now."""
+        if not self.swaps.folders(**wanted, day=[None]):
+            return self.swaps.read(**wanted)
+        return self.swaps.read(**wanted).where("block_ts IS NOT NULL").unionByName(self._dated_late(blocks, **wanted))
+
+    def swaps_around(self, blocks: DataFrame, hours: Collection[int], margin: int) -> DataFrame:
+        """At least the ``dated_swaps`` within ``margin`` seconds of the hours, read from their own days and bands."""
+        days = days_around(hours, margin)
+        first, beyond = min(hours, default=0) * times.HOUR - margin, (max(hours, default=0) + 1) * times.HOUR + margin
+        is_near = f"block_ts >= timestamp_seconds({first}) AND block_ts < timestamp_seconds({beyond})"
+        swaps = self.swaps.read(day=days)
+        if self.swaps.folders(day=[None]):
+            spans = blocks.where(is_near).selectExpr(TRADE_DAY, BLOCK_BAND).distinct().collect()
+            swaps = swaps.unionByName(self._dated_late(blocks, block_band={band for day, band in spans if day in days}))
+        return swaps.where(is_near)
 
     def progress(self, spec: BarSpec) -> AppendOnlyTable:
         """The block ranges whose swaps, and bars of this kind, a backfill has finished."""
@@ -128,6 +171,9 @@ class Stores:
         ]
         return self.quarantine.append_new(reduce(DataFrame.union, rejects), from_stage=list(checked), **wanted)
 
+    def _dated_late(self, blocks: DataFrame, **wanted: Collection[object]) -> DataFrame:
+        return with_block_time(self.swaps.read(**wanted, day=[None]).drop("block_ts"), blocks)
+
     @property
     def _swap_schema(self) -> str:
         words = ", ".join(f"{name} {sql_type}" for name, sql_type in word_types(self.layouts).items())
@@ -136,3 +182,12 @@ class Stores:
             f"pool_address STRING, {words}, sender STRING, recipient STRING, trader STRING, "
             "seen_at TIMESTAMP, run_no INT"
         )
+
+
+def days_around(hours: Collection[int], margin: int = 0) -> set[date]:
+    """The UTC days that come within ``margin`` seconds of any of the hours, which are counted from 1970."""
+    days: set[int] = set()
+    for hour in hours:
+        first_second, last_second = hour * times.HOUR - margin, (hour + 1) * times.HOUR + margin - 1
+        days.update(range(first_second // times.DAY, last_second // times.DAY + 1))
+    return {date(1970, 1, 1) + timedelta(days=day) for day in days}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapbars.operators import catalog, pools
 from swapbars.operators.rejects import accepted
-from swapbars.plans import pool_index
-from swapbars.queries.common import fresh_stores, saved_as_csv, saved_as_parquet
+from swapbars.plans import pool_index, tracing
+from swapbars.queries.common import PERIOD, fresh_stores, saved_as_csv, saved_as_parquet
 from swapbars.schemas import PAIR
 from swapbars.sources import csv_files
 from swapbars.sources.warehouse import Warehouse
@@ -50,3 +50,16 @@ def probe_pools(spark: SparkSession, sf_dir: str) -> DataFrame:
     probes = pools.probe_pools(rules, pairs, warehouse.table("pool_registry"))
     shown = probes.select("dex", "fee", "token_a", "token_b", "pool_address")
     return csv_files.read_csv(spark, saved_as_csv(shown, fresh_stores(spark), "probes"), shown.schema)
+
+
+def trace_pair_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every requested pair gets in a run over the reporting period, and why it has no bars."""
+    warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
+    return tracing.trace_requests(
+        warehouse,
+        factories_csv=saved_as_csv(warehouse.table("factories"), stores, "factories"),
+        pairs_csv=saved_as_csv(warehouse.table("token_pairs"), stores, "token_pairs"),
+        start=PERIOD[0],
+        end=PERIOD[1],
+        folder=f"{stores.folder}/trace",
+    )

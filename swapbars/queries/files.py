@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from swapbars.operators import bar_versions, bars
 from swapbars.operators.rejects import accepted
 from swapbars.operators.trades import ALL_AMOUNT_CELLS
-from swapbars.plans import older_stores
+from swapbars.plans import from_files, older_stores
+from swapbars.plans.stores import FIRST_DAY, BarSpec
 from swapbars.queries.common import fresh_stores, saved_as_parquet
+from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import stage
 from swapbars.sources import bar_files, swap_files
 from swapbars.sources.warehouse import Warehouse
@@ -33,6 +35,23 @@ def export_swap_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return swap_files.read_exported_lines(spark, path)
 
 
+def exported_swaps_to_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gap-free 7-minute bars, counted from each series' first midnight, made from nothing but the exported swaps."""
+    warehouse, stores, spec = Warehouse(spark, sf_dir), fresh_stores(spark), BarSpec("7min", origin=FIRST_DAY)
+    swap_files.write_swap_files(warehouse.dated_log_swaps(), path := f"{stores.folder}/swap_files")
+    from_files.convert_exported_files(warehouse, stores, path, spec)
+    return stores.bars(spec).read().drop("symbol0", "symbol1")
+
+
+def continue_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved bars as CSV files by symbols and length, after the bars of the stored swaps were merged into them."""
+    warehouse, files = Warehouse(spark, sf_dir), bar_files.BarFolder(spark, f"{fresh_stores(spark).folder}/bar_files")
+    saved = bar_files.with_file_key(warehouse.table("bar_batches"))
+    files.write(OrderedGroups.of(saved, bar_files.FILE_KEY, ["run_no", "row_id"]).fold(bar_no=Sum("1")).rows)
+    from_files.continue_bar_files(warehouse, files, warehouse.stored_trades(), "5min")
+    return files.read()
+
+
 def export_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly bars, published as ordered CSV with the digest first and read back."""
     warehouse, path = Warehouse(spark, sf_dir), f"{fresh_stores(spark).folder}/bar_files"

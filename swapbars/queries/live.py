@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapbars.operators import bars, trades
 from swapbars.plans.stores import BarSpec
 from swapbars.queries.common import fresh_stores
-from swapbars.schemas import LOG_KEY, PAIR, POOL
-from swapbars.sources.tables import DailyTable
+from swapbars.schemas import LOG_KEY
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming import aggregates, block_times
 from swapbars.streaming import stores as store_streams
@@ -18,6 +17,7 @@ from swapbars.streaming.board import PriceBoard
 from swapbars.streaming.feeds import Replay, play
 from swapbars.streaming.sinks import Schedule
 
+# The stretches between which a replay can be stopped. Each takes as many batches as its bytes need.
 DELIVERIES = 3
 
 
@@ -42,35 +42,34 @@ def stream_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_candles_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly candles per pair from a stream that is stopped before its last batch and then resumed."""
-    return _keep_current(spark, sf_dir, lambda live: aggregates.candles(live, "1H"), PAIR, stops=(1, 0))
+    return _keep_current(spark, sf_dir, aggregates.candles("1H"), stops=(1, 0)).drop("end_ts")
 
 
 def stream_sliding_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's volume and volume-weighted price over the past hour, every 15 minutes."""
-    return _keep_current(spark, sf_dir, lambda live: aggregates.sliding_volumes(live, "1H", "15min"), PAIR)
+    return _keep_current(spark, sf_dir, aggregates.sliding_volumes("1H", "15min"))
 
 
 def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per pool and 5 minutes in which the price swings by more than five percent."""
-    return _keep_current(spark, sf_dir, lambda live: aggregates.price_alerts(live, "5min"), POOL)
+    return _keep_current(spark, sf_dir, aggregates.price_alerts("5min")).drop("end_ts")
 
 
 def stream_latest_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The board of every pool's latest price, which no late or redelivered log sets back."""
-    warehouse, folder = Warehouse(spark, sf_dir), fresh_stores(spark).folder
-    logs, board = _replayed_logs(warehouse), PriceBoard(spark, f"{folder}/board")
-    play(board.follow(logs.stream(), warehouse, Schedule(f"{folder}/checkpoint")), [logs])
+    warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
+    logs, board = _replayed_logs(warehouse), PriceBoard(spark, f"{stores.folder}/board")
+    play(board.follow(logs.stream(), warehouse, stores, Schedule(f"{stores.folder}/checkpoint")), [logs])
     return board.read()
 
 
 def stream_block_time_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Swaps timestamped by joining a stream of logs with a stream of block headers."""
-    warehouse, folder = Warehouse(spark, sf_dir), fresh_stores(spark).folder
-    logs = _replayed_logs(warehouse)
+    """Swaps timestamped from a stream of logs and a stream of block headers."""
+    warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
+    logs, schedule = _replayed_logs(warehouse), Schedule(f"{stores.folder}/checkpoint")
     blocks = Replay.in_order_of(warehouse.table("chain_blocks"), "block_ts", DELIVERIES)
-    matched = block_times.match_block_times(logs.stream(), blocks.stream(), warehouse)
-    play(Schedule(f"{folder}/checkpoint").append_to_files(matched, f"{folder}/matched"), [logs, blocks])
-    return spark.read.schema(matched.schema).parquet(f"{folder}/matched")
+    play(block_times.match_block_times(logs.stream(), blocks.stream(), warehouse, stores, schedule), [logs, blocks])
+    return block_times.matched_swaps(stores).read()
 
 
 def _replayed_logs(warehouse: Warehouse) -> Replay:
@@ -78,17 +77,11 @@ def _replayed_logs(warehouse: Warehouse) -> Replay:
 
 
 def _keep_current(
-    spark: SparkSession,
-    sf_dir: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    by: Sequence[str],
-    stops: Sequence[int] = (0,),
+    spark: SparkSession, sf_dir: str, aggregate: aggregates.LiveAggregate, stops: Sequence[int] = (0,)
 ) -> DataFrame:
-    """Upsert an aggregate of live trades into a table. ``stops`` lists the deliveries left at each stop."""
-    warehouse, folder = Warehouse(spark, sf_dir), fresh_stores(spark).folder
-    logs = _replayed_logs(warehouse)
-    updates = aggregate(aggregates.live_trades(logs.stream(), warehouse))
-    table = DailyTable.for_rows(updates, f"{folder}/result", ("start_ts", *by))
+    """The table of a live aggregate after all logs. ``stops`` lists the deliveries left at each stop."""
+    warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
+    logs, schedule = _replayed_logs(warehouse), Schedule(f"{stores.folder}/checkpoint")
     for held_back in stops:
-        play(Schedule(f"{folder}/checkpoint").for_each_batch(updates, table.upsert), [logs], leave=held_back)
-    return table.read()
+        play(aggregate.follow(logs.stream(), warehouse, stores, schedule), [logs], leave=held_back)
+    return aggregate.table(stores).read()

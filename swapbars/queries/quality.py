@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapbars.operators import audits
 from swapbars.plans.pool_index import find_pools
+from swapbars.plans.verification import verify_bars
 from swapbars.scale.scratch import stage
 from swapbars.sources.warehouse import Warehouse
 
@@ -40,3 +41,10 @@ def find_untracked_pools(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = stage(find_pools(warehouse).select("pool_address"))
     logs, protocols, pools = map(warehouse.table, ("chain_logs", "protocols", "pool_contracts"))
     return audits.untracked_pools(logs, protocols, index, pools)
+
+
+def verify_bar_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived bars whose digest or volumes no longer match the archived swaps, with the right values."""
+    warehouse = Warehouse(spark, sf_dir)
+    differing, _ = verify_bars(warehouse, warehouse.table("archive_bars"), warehouse.table("archive_swaps"))
+    return differing

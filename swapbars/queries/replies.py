@@ -31,3 +31,8 @@ def refresh_token_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
     stores.tokens.replace(warehouse.table("tokens"))
     return ingestion.refresh_tokens(warehouse.table("node_replies"), stores)
+
+
+def node_replies_to_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """5-minute bars straight from the replies, marking those that failed log requests may have left short."""
+    return ingestion.bars_from_replies(Warehouse(spark, sf_dir), fresh_stores(spark), "5min")

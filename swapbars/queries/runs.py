@@ -54,7 +54,6 @@ def extract_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def calculate_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bar store after turning all stored swaps into gap-free 5-minute volume bars with digests."""
     warehouse, stores, spec = Warehouse(spark, sf_dir), fresh_stores(spark), BarSpec("5min")
-    calculation.report_calculation(warehouse)
     calculation.calculate_bars(warehouse, stores, spec)
     return stores.bars(spec).read()
 
@@ -112,6 +111,26 @@ def repair_late_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repaired.select(*shown, *aliased(outcome=outcome))
 
 
+def catch_up_late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bars after a run that lacked some block times, pools and decimals and one that had them, with what it added."""
+    warehouse, stores, spec = Warehouse(spark, sf_dir), fresh_stores(spark), BarSpec("5min", fill_gaps=False)
+    at_first = warehouse.with_tables(
+        chain_blocks=warehouse.table("chain_blocks").where("block_ts <= timestamp'2026-03-04 12:00:15Z'"),
+        pool_contracts=warehouse.table("pool_contracts").where("fee IS DISTINCT FROM 10000"),
+        tokens=warehouse.table("tokens").where("decimals IS DISTINCT FROM 9"),
+    )
+
+    def run(known: Warehouse) -> DataFrame:
+        with extraction.extraction(known, stores) as extracted:
+            calculation.refresh_bars(known, stores, spec, extracted)
+        return stores.bars(spec).read()
+
+    before = run(at_first).selectExpr(*SERIES, "start_ts", "n_trades AS n_before")
+    compared = run(warehouse).join(before, [*SERIES, "start_ts"], "left")
+    recovered = "n_trades - coalesce(n_before, 0) AS n_recovered"
+    return compared.selectExpr(*SERIES, "start_ts", "n_trades", recovered, "volume0", "volume1", "digest")
+
+
 def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per series, the totals of both stores after a backfill that was stopped midway and started again."""
     warehouse, stores, spec = Warehouse(spark, sf_dir), fresh_stores(spark), BarSpec("1H", fill_gaps=False)

@@ -8,11 +8,11 @@ from swapbars.functions import aliased
 from swapbars.operators import bars, decoding, pools, trades
 from swapbars.operators.blocks import block_range
 from swapbars.operators.rejects import accepted
-from swapbars.plans import pool_index
+from swapbars.plans import from_files, pool_index
 from swapbars.queries.common import PERIOD, fresh_stores
 from swapbars.scale.scratch import stage
 from swapbars.schemas import LOG_KEY, PAIR, SERIES
-from swapbars.sources import bar_files, csv_files, swap_files
+from swapbars.sources import bar_files, csv_files
 from swapbars.sources.warehouse import Warehouse
 
 
@@ -53,8 +53,8 @@ def filter_swap_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw swap events of known pools that an extraction of the reporting period sets out to decode."""
     warehouse = Warehouse(spark, sf_dir)
     in_range = block_range(warehouse.table("chain_blocks"), *PERIOD).select(warehouse.table("chain_logs"))
-    events = decoding.drop_redelivered(decoding.pool_logs(in_range, warehouse.known_pools()))
-    return events.select(*LOG_KEY, "block_number", "pool_address", "dex", "data")
+    events = decoding.pool_logs(in_range, warehouse.known_pools())
+    return decoding.drop_redelivered(events.select(*LOG_KEY, "block_number", "pool_address", "dex", "data"))
 
 
 def coerce_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,9 +75,6 @@ def scan_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bars_from_swap_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """5-minute priced bars straight from old swap files, whose series are found by their labels."""
-    warehouse = Warehouse(spark, sf_dir)
-    imported = accepted(swap_files.parse_lines(warehouse.table("swap_file_lines"), warehouse.table("protocols")))
-    swaps = stage(swap_files.as_stored_swaps(imported, pool_index.find_pools(warehouse)))
-    measures = (*bars.VOLUMES, "mean_price", "digest")
-    return bars.make_bars(warehouse.with_tables(stored_swaps=swaps).stored_trades(), "5min", measures)
+    """5-minute priced bars of every old swap file, with a ``status`` that says whether its labels lead to volumes."""
+    warehouse, measures = Warehouse(spark, sf_dir), (*bars.VOLUMES, "mean_price", "digest")
+    return from_files.bars_by_label(warehouse, fresh_stores(spark), pool_index.find_pools(warehouse), "5min", measures)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapbars.functions import aliased, wide_ints
 from swapbars.layouts import BUILT_IN, V2, V3, Flow, Layout, Word
 from swapbars.operators import bars, blocks, decoding, pools, trades
-from swapbars.operators.rejects import accepted, rejected
+from swapbars.operators.rejects import rejected
 from swapbars.queries.common import fresh_stores
 from swapbars.scale.scratch import stage
 from swapbars.schemas import LOG_KEY, SERIES
@@ -42,7 +42,7 @@ def decode_v3_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _decode_whole_chain(warehouse: Warehouse, layout: Layout) -> DataFrame:
     events = decoding.layout_logs(warehouse.table("chain_logs"), warehouse.table("protocols"), layout)
     is_wide = " OR ".join(wide_ints.is_wide(word.name) for word in layout.words if word.sql_type == "STRING")
-    return accepted(decoding.decode_logs(events, [layout])).select(
+    return decoding.decode_swaps(events, [layout]).select(
         *LOG_KEY,
         "block_number",
         *aliased(address="pool_address"),

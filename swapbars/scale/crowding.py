@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapbars.session import SHUFFLE_PARTITIONS
+from swapbars.functions import aliased
 
 _CELLS = 16_384
-# Parts are cut well below the limit, and outnumber the tasks, so that they even out when hashed to tasks.
+# Parts are many and well below the limit, so that they even out when hashed to tasks.
 _PARTS_PER_LIMIT = 16
-_PARTS_PER_TASK = 4
+_MIN_PARTS = 32
+_MIN_PART_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,33 @@ class Crowd:
     partitions: int
 
 
-def find_crowd(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Crowd | None:
-    """Count the groups, map side first, and describe those above ``max_rows``; None if there are none.
+@dataclass(frozen=True)
+class Census:
+    """What one pass over a table found: its ``crowd``, if it has one, and some ``totals``."""
+
+    crowd: Crowd | None
+    totals: Mapping[str, int]
+
 
-    Groups are named by one of a fixed number of hash cells rather than by their keys, so the answer
-    stays small however many groups are oversized.
+def take_census(rows: DataFrame, keys: Sequence[str], max_rows: int, members: str = "true", **sums: str) -> Census:
+    """Find the groups with more than ``max_rows`` of the ``members``, and total SQL values over all rows.
+
+    Groups are counted by a hash of their keys, map side first, and named by one of a fixed number of hash
+    cells. So little is shuffled, and the answer stays small however many groups are oversized.
     """
-    cell = f"pmod(xxhash64({', '.join(keys)}), {_CELLS})"
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_rows}")
-    rows_by_cell = dict(sizes.groupBy(F.expr(cell)).sum("_rows").collect())
-    if not rows_by_cell:
-        return None
-    needed = math.ceil(_PARTS_PER_LIMIT * sum(rows_by_cell.values()) / max_rows)
-    available = _PARTS_PER_TASK * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return Crowd(f"{cell} IN ({', '.join(map(str, sorted(rows_by_cell)))})", min(needed, available))
+    group = f"xxhash64({', '.join(keys)})"
+    partial = aliased(_rows=f"count_if({members})", **{name: f"sum({value})" for name, value in sums.items()})
+    groups = rows.groupBy(F.expr(group).alias("_group")).agg(*partial)
+    cell = F.expr(f"if(_rows > {max_rows}, pmod(_group, {_CELLS}), NULL)")
+    cells = groups.groupBy(cell).agg(*(F.sum(name).alias(name) for name in ("_rows", *sums))).collect()
+    totals = {name: sum(row[name] or 0 for row in cells) for name in sums}
+    crowded = {row[0]: row[1] for row in cells if row[0] is not None}
+    if not crowded:
+        return Census(None, totals)
+    parts = max(math.ceil(sum(crowded.values()) / max(max_rows / _PARTS_PER_LIMIT, _MIN_PART_ROWS)), _MIN_PARTS)
+    return Census(Crowd(f"pmod({group}, {_CELLS}) IN ({', '.join(map(str, sorted(crowded)))})", parts), totals)
+
+
+def find_crowd(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Crowd | None:
+    """The groups above ``max_rows``; None if there are none."""
+    return take_census(rows, keys, max_rows).crowd

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapbars.scale.crowding import find_crowd
+from swapbars.scale.crowding import Census, take_census
 from swapbars.session import MAX_LIST_ROWS
 
 
@@ -32,9 +32,14 @@ def joined_in_order(text: str, order: str, separator: str = "", where: str = "tr
     return f"array_join(sort_array({entries}).text, '{separator}')"
 
 
-def aggregate_with_digest(trades: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """Group trades into ``measures`` and ``inner_digest``, the hash of their ``tx_hash`` by ``position``."""
-    crowd = find_crowd(trades, keys, MAX_LIST_ROWS.of(trades.sparkSession))
+def aggregate_with_digest(
+    trades: DataFrame, keys: Sequence[str], measures: Sequence[Column], census: Census | None = None
+) -> DataFrame:
+    """Group trades into ``measures`` and ``inner_digest``, the hash of their ``tx_hash`` by ``position``.
+
+    A caller that has already taken a ``census`` by the same keys saves a pass over the trades.
+    """
+    crowd = (census or take_census(trades, keys, MAX_LIST_ROWS.of(trades.sparkSession))).crowd
     listed = joined_in_order("tx_hash", "position", where=f"NOT {crowd.condition}" if crowd else "true")
     groups = trades.groupBy(*keys).agg(*measures, F.expr(sha256(listed)).alias("inner_digest"))
     if crowd is None:

@@ -31,6 +31,10 @@ NODE_REPLIES = (
     "reply_id BIGINT, rpc_method STRING, address STRING, call_name STRING, from_block BIGINT, "
     "to_block BIGINT, body STRING"
 )
+ARCHIVE_BARS = (
+    "bar_id BIGINT, dex STRING, token0 STRING, token1 STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, "
+    "digest STRING, volume0 DOUBLE, volume1 DOUBLE"
+)
 
 INPUT_TABLES = {
     "factories": FACTORIES,
@@ -45,4 +49,6 @@ INPUT_TABLES = {
     "swap_file_lines": SWAP_FILE_LINES,
     "bar_batches": BAR_BATCHES,
     "node_replies": NODE_REPLIES,
+    "archive_swaps": STORED_SWAPS,
+    "archive_bars": ARCHIVE_BARS,
 }

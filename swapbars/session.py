@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -55,6 +56,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session suited to the library. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("swapbars").config(map={**_OWN_SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     apply_planning_defaults(spark)
     return spark
 
@@ -67,7 +70,7 @@ def is_local(spark: SparkSession) -> bool:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small one does not hold up the cluster. Returns their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swapbars.functions import aliased, times
+from swapbars import filesystem
+from swapbars.functions import columns, times
 from swapbars.scale.joins import attach_summary
+from swapbars.scale.ordered import OrderedGroups, Sum
+from swapbars.scale.scratch import stage
 from swapbars.schemas import PAIR
-from swapbars.sources.csv_files import csv_writer, read_csv
+from swapbars.sources.csv_files import csv_writer, listing_in_few_tasks, read_csv
 
 PUBLISHED_SCHEMA = (
     "digest STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, symbol0 STRING, symbol1 STRING, "
@@ -36,6 +41,10 @@ PAIR_FILE_HEADERS = {
         "mean_price": "price",
     },
 }
+# A file that has received bars of both layouts has the columns of both.
+_MIXED_HEADER = {**PAIR_FILE_HEADERS["volumes"], "volume": "volume", "price": "price"}
+
+FILE_KEY = ("symbol0", "symbol1", "interval_seconds")
 
 
 def publish_bars(bars: DataFrame, path: str) -> None:
@@ -61,19 +70,75 @@ def write_pair_files(bars: DataFrame, path: str, layout: str = "volumes", folder
 
 
 def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read per-pair files of both layouts into one table; each file's header says which it has."""
-    schema = "digest STRING, start STRING, end STRING, symbol0 STRING, symbol1 STRING, first STRING, second STRING"
-    lines = read_csv(spark, path, schema, header=False).withColumn("file_path", F.col("_metadata.file_path"))
-    is_header = f"digest <=> '{PAIR_FILE_HEADERS['priced']['digest']}'"
-    layouts = lines.where(is_header).groupBy("file_path").agg(F.expr("bool_or(second = 'price') AS is_priced"))
-    return attach_summary(lines.where(f"NOT {is_header}"), layouts, ["file_path"]).select(
-        "digest",
-        *aliased(start_ts=times.parse_utc("start"), end_ts=times.parse_utc("`end`")),
-        "symbol0",
-        "symbol1",
-        *aliased(
-            volume0="try_cast(if(is_priced, NULL, first) AS DOUBLE)",
-            volume1="try_cast(if(is_priced, first, second) AS DOUBLE)",
-            mean_price="try_cast(if(is_priced, second, NULL) AS DOUBLE)",
-        ),
+    """Read per-pair files of any layout into one table; each file's header says which it has."""
+    return _bars_in(spark, path).selectExpr(
+        *list(_MIXED_HEADER)[:6], "coalesce(volume1, volume) AS volume1", "price AS mean_price"
+    )
+
+
+def with_file_key(bars: DataFrame) -> DataFrame:
+    """Add the ``FILE_KEY`` of a ``BarFolder``. A file cannot tell a null symbol from an empty one."""
+    length = F.expr(times.seconds_between("start_ts", "end_ts"))
+    return bars.fillna("", ["symbol0", "symbol1"]).withColumn("interval_seconds", length)
+
+
+@dataclass(frozen=True)
+class BarFolder:
+    """A folder of bar files of any layout, each with the bars of two symbols and one length, whatever their dex.
+
+    No file is ever changed. A rewrite goes to a new folder ``version=N`` that counts only once it is complete, and of
+    the files with the same symbols and length, those of the highest version are read.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """The bars of the current files with their ``FILE_KEY``, and ``bar_no`` counting from 1 in each."""
+        version = r"regexp_extract(file_path, r'/version=([0-9]+)/file=[^/]*/[^/]*\z', 1)"
+        folders = [self.path] if filesystem.exists(self.spark, self.path) else []
+        with listing_in_few_tasks(self.spark):
+            found = _bars_in(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.csv")
+        versioned = with_file_key(found).withColumn("version", F.expr(f"coalesce(try_cast({version} AS INT), 0)"))
+        complete = stage(versioned.where(F.col("version").isin(0, *self._versions("/_SUCCESS"))))
+        latest = complete.groupBy(*FILE_KEY).agg(F.max("version").alias("version"))
+        current = attach_summary(complete, latest, [*FILE_KEY, "version"], "left_semi")
+        in_order = OrderedGroups.of(current, FILE_KEY, ["path_length", "file_path", "place"])
+        return in_order.fold(bar_no=Sum("1")).rows.select(*_MIXED_HEADER, "interval_seconds", "bar_no")
+
+    def write(self, bars: DataFrame) -> None:
+        """Make the bars, shaped like those of ``read``, the content of their files. A long file comes in parts."""
+        # The symbols are there for people. The hash keeps names apart whatever the symbols hold.
+        readable = [f"left(regexp_replace({symbol}, '[^A-Za-z0-9]', '_'), 24)" for symbol in FILE_KEY[:2]]
+        unique = f"md5(to_json(struct({', '.join(FILE_KEY)})))"
+        named = bars.withColumn("file", F.expr(f"concat_ws('-', {', '.join(readable)}, interval_seconds, {unique})"))
+        ordered = named.repartitionByRange("file", "bar_no").sortWithinPartitions("file", "bar_no")
+        writer = csv_writer(ordered.select("file", *_MIXED_HEADER).toDF("file", *_MIXED_HEADER.values()))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy("file").save(f"{self.path}/version={max(self._versions(), default=0) + 1}")
+
+    def _versions(self, marker: str = "") -> list[int]:
+        found = filesystem.glob(self.spark, f"{self.path}/version=*{marker}")
+        return [int(path.removesuffix(marker).rpartition("=")[2]) for path in found]
+
+
+def _bars_in(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """Bars with the columns of both layouts, their file, and a ``place`` that rises within it."""
+    schema = ", ".join(f"{name} STRING" for name in _MIXED_HEADER)
+    lines = read_csv(spark, path, schema, header=False, **options).withColumn("file_path", F.col("_metadata.file_path"))
+    is_header = f"digest <=> '{_MIXED_HEADER['digest']}'"
+    layouts = lines.where(is_header).groupBy("file_path").agg(F.expr("bool_or(volume1 = 'price') AS is_priced"))
+    # Cells may span lines, so each file is read by one task from start to end.
+    placed = lines.withColumns({"path_length": F.length("file_path"), "place": F.monotonically_increasing_id()})
+    numbers = {
+        "volume0": "if(is_priced, NULL, volume0)",
+        "volume1": "if(is_priced, NULL, volume1)",
+        "volume": "if(is_priced, volume0, volume)",
+        "price": "if(is_priced, volume1, price)",
+    }
+    return attach_summary(placed.where(f"NOT {is_header}"), layouts, ["file_path"]).withColumns(
+        columns(
+            **{name: times.parse_utc(name) for name in ("start_ts", "end_ts")},
+            **{name: f"try_cast({cell} AS DOUBLE)" for name, cell in numbers.items()},
+        )
     )

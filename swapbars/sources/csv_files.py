@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from swapbars import schemas
 from swapbars.functions import addresses, columns
+from swapbars.session import temporary_defaults
 
 _DIALECT = {
     "escape": '"',
@@ -32,9 +35,15 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(header=True, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, **options: str) -> DataFrame:
     """Read columns by position, whatever the header calls them. Cells may span lines; empty ones are null."""
-    return spark.read.schema(schema).options(header=header, multiLine=True, **_DIALECT).csv(path)
+    return spark.read.schema(schema).options(header=header, multiLine=True, **_DIALECT, **options).csv(path)
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening data sets of very many folders. Left to itself, Spark starts one task for each just to list it."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return temporary_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def read_factories(spark: SparkSession, path: str) -> DataFrame:

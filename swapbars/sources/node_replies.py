@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, columns, json_text, payloads
 from swapbars.operators.rejects import accepted, as_record
-from swapbars.scale.ordered import Frame, Last, OrderedGroups, Sum, first_per_group
-from swapbars.schemas import LOG_KEY
+from swapbars.scale.ordered import Fold, Frame, Last, Max, Min, OrderedGroups, Sum, first_per_group
+from swapbars.scale.scratch import stage
+from swapbars.schemas import LOG_KEY, SERIES
 
 # Declaring a nested value as STRING keeps its JSON text, so one odd entry can't spoil its neighbours.
 _ENVELOPE = "STRUCT<result: STRING, error: STRING>"
@@ -16,6 +17,8 @@ _LOG_ENTRY = (
     "address STRING, topics ARRAY<STRING>, data STRING, blockNumber STRING, transactionHash STRING, logIndex STRING"
 )
 _BLOCK_HEADER = "number STRING, timestamp STRING"
+_BLOCKS_PER_SLICE = 16_384
+_FOREVER = 2**62
 
 
 def check_replies(replies: DataFrame) -> DataFrame:
@@ -131,3 +134,32 @@ def owed_ranges(replies: DataFrame) -> DataFrame:
     )
     ends = turns.rows.where(owed_before)
     return ends.selectExpr("address", "from_block", "edge - 1 AS to_block", "edge - from_block AS n_blocks")
+
+
+def with_provisional(bars: DataFrame, owed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``provisional``: whether a range that is owed for the bar's series may reach into its bucket.
+
+    The blocks of a range often have no time themselves. It lies after every known block up to its first, and before
+    every known block from its last on. Sweeps find those times and compare them with the bars, so neither step
+    pairs up rows.
+    """
+    ranges = stage(owed.select(*SERIES, "from_block", "to_block").distinct())
+
+    def along_the_chain(rows: DataFrame, place: str, sign: str, **bound: Fold) -> DataFrame:
+        merged = rows.unionByName(blocks, allowMissingColumns=True).withColumns(
+            columns(place=f"{sign}coalesce({place}, block_number)", is_range="block_number IS NULL")
+        )
+        swept = OrderedGroups.sliced_by(merged, [], ["place", "is_range"], f"floor(place / {_BLOCKS_PER_SLICE})")
+        return stage(swept.fold(**bound).rows.where("is_range").select(*rows.columns, *bound))
+
+    ranges = along_the_chain(ranges, "from_block", "+", earliest=Max("unix_seconds(block_ts)"))
+    ranges = along_the_chain(ranges, "to_block", "-", latest=Min("unix_seconds(block_ts)"))
+    spans = ranges.selectExpr(
+        *SERIES, f"coalesce(earliest, -{_FOREVER}) AS moment", f"coalesce(latest, {_FOREVER}) AS latest"
+    )
+    events = bars.selectExpr("*", "unix_seconds(end_ts) AS moment").unionByName(spans, allowMissingColumns=True)
+    # A bar's null ``latest`` puts it before the ranges that start just at its end.
+    swept = OrderedGroups.of(events, SERIES, ["moment", "latest"]).fold(reach=Max("latest")).rows
+    return swept.where("latest IS NULL").selectExpr(
+        *bars.columns, "(reach >= unix_seconds(start_ts)) IS TRUE AS provisional"
+    )

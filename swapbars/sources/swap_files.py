@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapbars import filesystem
 from swapbars.functions import addresses, aliased, columns, times, wide_ints
 from swapbars.layouts import BUILT_IN, by_layout, word_types
 from swapbars.operators.pools import with_protocol
@@ -13,8 +14,7 @@ from swapbars.scale.joins import attach_summary
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import cached
 from swapbars.schemas import SERIES
-from swapbars.session import temporary_defaults
-from swapbars.sources.csv_files import csv_writer
+from swapbars.sources.csv_files import csv_writer, listing_in_few_tasks
 
 # Each layout's columns in file order, under the header names that existing readers expect.
 HEADERS = {
@@ -65,9 +65,7 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The swap lines that ``write_swap_files`` wrote, numbered from 1 per series in the order they lie in."""
-    # Left to itself, Spark would start one task for each series' folder just to list it.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with temporary_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with listing_in_few_tasks(spark):
         text = spark.read.option("recursiveFileLookup", "true").text(path)
     located = _located(text, "split_part(_metadata.file_path, '/', -2) AS folder").where(_IS_DATA_LINE)
     # Folder names are escaped once by the writer, and once more as part of a URL.
@@ -94,11 +92,42 @@ def parse_lines(lines: DataFrame, protocols: DataFrame) -> DataFrame:
     named = lines.withColumns(
         columns(
             record=as_record(lines.columns),
-            line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)",
             dex="substring_index(file_name, '-', 1)",
             pair_label=r"regexp_extract(file_name, r'(?s)-(.*)\.csv\z', 1)",
         )
-    ).where(_IS_DATA_LINE)
+    )
+    return _parsed(named, protocols, "dex", "pair_label")
+
+
+def parse_exported_lines(lines: DataFrame, protocols: DataFrame) -> DataFrame:
+    """Like ``parse_lines``, for the result of ``read_exported_lines``, which names each line's series."""
+    named = lines.withColumns(columns(record=as_record(lines.columns), line_id="line_no"))
+    return _parsed(named, protocols, *SERIES)
+
+
+def is_exported(spark: SparkSession, path: str) -> bool:
+    """Whether the folder is one that ``write_swap_files`` wrote."""
+    return bool(filesystem.glob(spark, f"{path}/series=*"))
+
+
+def with_labelled_pair(parsed: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the pair that a line's dex and labels stand for in the pool index.
+
+    Labels are not unique: where they fit no pair or several, the tokens are null and ``label_fault`` says why.
+    """
+    pair = "sort_array(array(token_a, token_b))"
+    labels = index.groupBy("dex", F.expr("concat(token_a_name, '-', token_b_name) AS pair_label"))
+    meanings = labels.agg(*aliased(lowest=f"min({pair})", highest=f"max({pair})"))
+    found = columns(
+        **{f"token{side}": f"if(lowest = highest, lowest[{side}], NULL)" for side in "01"},
+        label_fault="CASE WHEN lowest IS NULL THEN 'unknown_label' WHEN lowest != highest THEN 'ambiguous_label' END",
+    )
+    return attach_summary(parsed, meanings, ["dex", "pair_label"], "left").withColumns(found).drop("lowest", "highest")
+
+
+def _parsed(lines: DataFrame, protocols: DataFrame, *keys: str) -> DataFrame:
+    without_return = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    named = lines.withColumn("line_text", F.expr(without_return)).where(_IS_DATA_LINE)
     cut = with_protocol(named, protocols).withColumn("cells", F.expr("explode(array(split(line_text, ',')))"))
     cells = cut.withColumns(columns(**{name: _cell(name) for name in _CELLS}))
     reason = rf"""CASE WHEN layout IS NULL THEN 'unknown_dex'
@@ -116,20 +145,7 @@ def parse_lines(lines: DataFrame, protocols: DataFrame) -> DataFrame:
     }
     values = aliased(**{name: f"if(reject_reason IS NULL, {sql}, NULL)" for name, sql in typed.items()})
     judged = cells.withColumn("reject_reason", F.expr(reason))
-    return judged.select("line_id", "dex", "pair_label", "layout", *values, "reject_reason", "record")
-
-
-def as_stored_swaps(imported: DataFrame, index: DataFrame) -> DataFrame:
-    """Give imported swaps the shape of the ``stored_swaps`` table, so that bars can be made from them.
-
-    A file names a series but no pool, so its swaps are booked on the series' lowest pool address in the
-    index. Labels are not unique: where they fit no series or several, ``pool_address`` is null.
-    """
-    series = index.groupBy("dex", F.expr("concat(token_a_name, '-', token_b_name) AS pair_label")).agg(
-        F.expr("if(count(DISTINCT sort_array(array(token_a, token_b))) = 1, min(pool_address), NULL) AS pool_address")
-    )
-    booked = attach_summary(imported, series, ["dex", "pair_label"], "left")
-    return booked.selectExpr("line_id AS row_id", "pool_address", *_CELLS)
+    return judged.select("line_id", *keys, "layout", *values, "reject_reason", "record")
 
 
 def _cell(name: str) -> str:

@@ -1,13 +1,18 @@
 """Parquet tables that jobs write again and again. Each assumes one writer at a time.
 
 No write here changes or deletes an existing file. Appends add files. Rewrites go to a new ``version=N``
-folder that counts only once Spark has marked it complete, so a job that dies midway loses nothing, and
-readers of the previous version are not disturbed.
+folder that counts only once its ``_CONTENTS`` file is written, so a job that dies midway loses nothing, and
+readers of the previous version are not disturbed. That file says which version holds each part of the
+table, so no job has to list the old ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import json
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swapbars import filesystem
-from swapbars.functions import columns, times
+from swapbars.functions import aliased, columns, times
 from swapbars.scale.joins import join_null_safe
 from swapbars.scale.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LANES = 8
-_DAY_OF_BAR = times.utc_date("start_ts")
+_CONTENTS = "_CONTENTS"
+_EXTENTS = "extents"
+_DAY_OF_BAR = f"string({times.utc_date('start_ts')})"
+_HOUR_OF_BAR = f"concat({_DAY_OF_BAR}, 'T', lpad(pmod(unix_seconds(start_ts), {times.DAY}) DIV {times.HOUR}, 2, '0'))"
+_MAX_SINGLE_HOURS = 6
 
 
 @dataclass(frozen=True)
@@ -45,12 +54,14 @@ class _Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, partitions: Mapping[str, str]) -> int:
+    def _write(
+        self, rows: DataFrame, path: str, mode: str, partitions: Mapping[str, str], is_placed: bool = False
+    ) -> int:
         # Rebalancing merges small partitions and splits large ones, so files get a sensible size.
         # A few lanes per folder keep tasks busy when the rows fall into only one or two folders.
         lane = f"pmod(hash({', '.join(self.columns[:3])}), {_LANES})"
         routed = self._conformed(rows).withColumns(columns(**partitions, _lane=lane))
-        placed = routed.hint("rebalance", *partitions, "_lane").drop("_lane")
+        placed = (routed if is_placed else routed.hint("rebalance", *partitions, "_lane")).drop("_lane")
         written = Observation()
         writer = placed.observe(written, F.count("*").alias("rows")).write.mode(mode).partitionBy(*partitions)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
@@ -71,10 +82,18 @@ class AppendOnlyTable(_Table):
 
     def read(self, **wanted: Collection[object]) -> DataFrame:
         """The rows; none if the table is absent. Naming partition values lists and reads only those."""
+        return self._read_folders(self.folders(**wanted))
+
+    def folders(self, **wanted: Collection[object]) -> list[str]:
+        """The partitions that exist, of all or of those with the given values."""
         if any(not values for values in wanted.values()):
-            return self.empty()
+            return []
         levels = [f"{name}={_any_of(wanted[name]) if name in wanted else '*'}" for name in self.partitions]
-        return self._read_folders(filesystem.glob(self.spark, "/".join([self.path, *levels])))
+        return filesystem.glob(self.spark, "/".join([self.path, *levels]))
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return filesystem.exists(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> int:
         """Add all rows, and return their number."""
@@ -91,13 +110,54 @@ class AppendOnlyTable(_Table):
 
 @dataclass(frozen=True)
 class _VersionedTable(_Table):
-    def _complete_versions(self) -> list[str]:
-        markers = filesystem.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return sorted(marker.rpartition("/")[0] for marker in markers)
+    def exists(self) -> bool:
+        """Whether the table has any part."""
+        return bool(self._contents())
 
-    def _write_version(self, rows: DataFrame, partitions: Mapping[str, str]) -> int:
-        begun = [int(folder.rpartition("=")[2]) for folder in filesystem.glob(self.spark, f"{self.path}/version=*")]
-        return self._write(rows, f"{self.path}/version={max(begun, default=0) + 1:09d}", "errorifexists", partitions)
+    def superseded(self) -> list[str]:
+        """What new readers no longer use, for the owner's retention policy to remove.
+
+        The version folders themselves must stay, even when empty, since the latest is found by counting them.
+        """
+        contents = self._contents()
+        current = {self._folder(part, contents).removeprefix(self.path) for part in contents}
+        current.add(f"{self._version(max(contents.values(), default=0))}/{_CONTENTS}".removeprefix(self.path))
+        found = filesystem.glob(self.spark, f"{self.path}/version=*/{{[^_.]*,{_CONTENTS}}}")
+        return sorted(path for path in found if path[path.rindex("/version=") :] not in current)
+
+    def _version(self, number: int) -> str:
+        return f"{self.path}/version={number:09d}"
+
+    def _folder(self, part: str, contents: Mapping[str, int]) -> str:
+        return f"{self._version(contents[part])}/{part}"
+
+    def _last_begun(self) -> int:
+        """Versions are numbered without gaps, so a binary search finds the last."""
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._version(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
+    def _contents(self) -> dict[str, int]:
+        """The version that holds each part, according to the last write that finished."""
+        for number in range(self._last_begun(), 0, -1):
+            if filesystem.exists(self.spark, file := f"{self._version(number)}/{_CONTENTS}"):
+                with suppress(json.JSONDecodeError):
+                    return json.loads(filesystem.read_text(self.spark, file))
+        return {}
+
+    @contextmanager
+    def _new_version(self, unchanged: Mapping[str, int]) -> Iterator[str]:
+        """The folder for new parts. If the block ends well, the table is those and the ``unchanged`` ones."""
+        number = self._last_begun() + 1
+        folder = self._version(number)
+        yield folder
+        new = {path.rpartition("/")[2]: number for path in filesystem.glob(self.spark, f"{folder}/[^_.]*")}
+        filesystem.create_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps({**unchanged, **new}))
 
 
 @dataclass(frozen=True)
@@ -106,67 +166,107 @@ class SnapshotTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The latest complete version; no rows if there is none."""
-        return self._read_folders(self._complete_versions()[-1:])
+        contents = self._contents()
+        return self._read_folders([self._folder(part, contents) for part in contents])
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows, which may derive from the table itself, its content. Returns their number."""
-        return self._write_version(rows, {})
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for the owner's retention policy to remove."""
-        return self._complete_versions()[:-1]
+        with self._new_version({}) as folder:
+            return self._write(rows, f"{folder}/rows", "errorifexists", {})
 
 
 @dataclass(frozen=True)
 class DailyTable(_VersionedTable):
-    """A table of bars, split by the UTC day of ``start_ts``. A write replaces only the days it touches.
+    """A table of bars, split by the UTC day of ``start_ts``.
+
+    A write that touches only a few hours of a day rewrites only those, in folders of their own that take the place
+    of the day's rows for these hours. So a live job's cost does not grow with the day or with the history.
 
     Attributes:
         keys: The columns that identify a bar. A null matches a null.
+        series: If given, the non-null columns for whose values the ``extents`` are kept.
     """
 
     keys: Sequence[str]
-
-    @classmethod
-    def for_rows(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> DailyTable:
-        """A table with the columns of ``rows``, which may be a stream."""
-        return cls(rows.sparkSession, path, ", ".join(map(" ".join, rows.dtypes)), keys)
+    series: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The latest complete version of every day; no rows if the table is absent."""
-        return self._read_folders(self._current_days().values())
+        """The latest complete version of every hour; no rows if the table is absent."""
+        contents = self._contents()
+        return self._read_spans(contents, {_day_of(span) for span in _spans(contents)})
 
-    def exists(self) -> bool:
-        """Whether any bar is stored."""
-        return bool(self._current_days())
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows, in place of any stored row with the same keys."""
-        self.merge(rows, lambda stored, new: join_null_safe(stored, new, self.keys, "left_anti").unionByName(new))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the days on which ``rows`` fall by ``combine(stored rows of those days, rows)``."""
-        rows, current = self._conformed(rows), self._current_days()
-        if not current:
-            self._write_version(combine(self.empty(), rows), {"day": _DAY_OF_BAR})
-            return
-        with cached(rows):
-            days = [f"day={day}" for (day,) in rows.selectExpr(_DAY_OF_BAR).distinct().collect()]
-            if days:
-                stored = self._read_folders([current[day] for day in days if day in current])
-                self._write_version(combine(stored, rows), {"day": _DAY_OF_BAR})
+    def extents(self) -> DataFrame:
+        """Each series' first and last ``start_ts``, as ``stored_from`` and ``stored_to``.
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for the owner's retention policy to remove."""
-        return sorted(set(self._day_folders()) - set(self._current_days().values()))
-
-    def _day_folders(self) -> list[str]:
-        complete = set(self._complete_versions())
-        folders = filesystem.glob(self.spark, f"{self.path}/version=*/day=*") if complete else []
-        return sorted(folder for folder in folders if folder.rpartition("/")[0] in complete)
-
-    def _current_days(self) -> dict[str, str]:
-        return {folder.rpartition("/")[2]: folder for folder in self._day_folders()}
+        From the second write on they are kept in a small table, so only that write has to scan the bars.
+        """
+        if _EXTENTS in (contents := self._contents()):
+            schema = self._extents_of(self.empty()).schema
+            return self.spark.read.schema(schema).parquet(self._folder(_EXTENTS, contents))
+        return self._extents_of(self.read())
+
+    def create(self, rows: DataFrame, is_spread_by_day: bool = False) -> int:
+        """Write the first rows, without a shuffle if each task has only a few days. Returns their number."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        with self._new_version({}) as folder:
+            return self._write(rows, folder, "errorifexists", {"span": _DAY_OF_BAR}, is_spread_by_day)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Store the rows, in place of any stored row with the same keys. Returns their number."""
+        return self.merge(
+            rows, lambda stored, new: join_null_safe(stored, new, self.keys, "left_anti").unionByName(new)
+        )
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Replace the hours in which ``rows`` fall by ``combine(stored rows of at least those hours, rows)``."""
+        rows, contents = self._conformed(rows), self._contents()
+        if not contents:
+            return self.create(combine(self.empty(), rows))
+        with cached(rows):
+            sizes = dict(rows.groupBy(F.expr(_HOUR_OF_BAR)).count().collect())
+            if not sizes:
+                return 0
+            days = {day for day, n_hours in Counter(map(_day_of, sizes)).items() if n_hours > _MAX_SINGLE_HOURS}
+            spans = days | {hour for hour in sizes if _day_of(hour) not in days}
+            span_of_bar = f"if({_is_among(_DAY_OF_BAR, days)}, {_DAY_OF_BAR}, {_HOUR_OF_BAR})"
+            others = {part: contents[part] for span, part in _spans(contents).items() if _day_of(span) not in days}
+            with self._new_version(others) as folder:
+                merged = combine(self._read_spans(contents, spans), rows)
+                self._write(merged, folder, "errorifexists", {"span": span_of_bar})
+                if self.series:
+                    ends = self.extents().selectExpr(*self.series, "explode(array(stored_from, stored_to))")
+                    extents = self._extents_of(rows.select(*self.series, "start_ts").union(ends))
+                    extents.write.parquet(f"{folder}/{_EXTENTS}")
+        return sum(sizes.values())
+
+    def _read_spans(self, contents: Mapping[str, int], wanted: Collection[str]) -> DataFrame:
+        """The rows of some days and hours."""
+        folders = {span: self._folder(part, contents) for span, part in _spans(contents).items()}
+        hours = {span for span in folders if span != _day_of(span) and (span in wanted or _day_of(span) in wanted)}
+        from_days = [span for span in wanted if span not in hours and _day_of(span) in folders]
+        days = set(map(_day_of, from_days))
+        replaced, single = [hour for hour in hours if _day_of(hour) in days], set(from_days) - days
+        is_wanted = f"{_is_among(_DAY_OF_BAR, from_days)} OR {_is_among(_HOUR_OF_BAR, single)}" if single else "true"
+        rows = self._read_folders([folders[day] for day in days]).where(is_wanted)
+        rows = rows.where(f"NOT {_is_among(_HOUR_OF_BAR, replaced)}")
+        return rows.union(self._read_folders([folders[hour] for hour in hours])) if hours else rows
+
+    def _extents_of(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.series).agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)"))
+
+
+def _spans(contents: Mapping[str, int]) -> dict[str, str]:
+    """The days, such as ``2026-03-02``, and hours, such as ``2026-03-02T05``, with their folders' names."""
+    return {part.removeprefix("span="): part for part in contents if part.startswith("span=")}
+
+
+def _day_of(span: str) -> str:
+    return span.partition("T")[0]
+
+
+def _is_among(text: str, values: Collection[str]) -> str:
+    return f"({text} IN ({', '.join(map(repr, sorted(values)))}))" if values else "false"
 
 
 def _any_of(values: Collection[object]) -> str:

@@ -9,18 +9,28 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapbars import filesystem
 from swapbars.layouts import BUILT_IN, Layout
 from swapbars.operators import decoding, trades
 from swapbars.operators.blocks import BlockRange, with_block_time
 from swapbars.operators.pools import with_protocol, with_token_fields
-from swapbars.operators.rejects import accepted
 from swapbars.scale.joins import lookup_table
+from swapbars.scale.scratch import Slot
 from swapbars.schemas import INPUT_TABLES
 from swapbars.session import apply_planning_defaults
 
 _POOL_TABLES = frozenset({"pool_contracts", "protocols", "tokens"})
 
 
+class _PoolLookups:
+    """The pool tables without and with token fields, and the files that they were built from."""
+
+    def __init__(self) -> None:
+        self.slots = {False: Slot(), True: Slot()}
+        self.built: dict[bool, DataFrame] = {}
+        self.files: list[set[str]] = []
+
+
 class Warehouse:
     """A folder with one Parquet data set, ``<name>.parquet``, per input table.
 
@@ -35,14 +45,13 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.layouts = tuple(layouts)
-        self._tables: dict[str, DataFrame] = {}
-        self._pools = cache(self._describe_pools)
+        self._replaced: dict[str, DataFrame] = {}
+        self._read = cache(self._read_table)
+        self._pools = _PoolLookups()
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path_of(name))
-        return self._tables[name]
+        return self._replaced[name] if name in self._replaced else self._read(name)
 
     def path_of(self, name: str) -> str:
         """Where an input table lies."""
@@ -54,11 +63,19 @@ class Warehouse:
         if unknown:
             raise ValueError(f"no such input tables: {sorted(unknown)}")
         view = copy(self)
-        view._tables = {**self._tables, **tables}
+        view._replaced = {**self._replaced, **tables}
         if not _POOL_TABLES.isdisjoint(tables):
-            view._pools = cache(view._describe_pools)
+            view._pools = _PoolLookups()
         return view
 
+    def refresh(self) -> None:
+        """Look at the folder anew, to see the files that came since. The pools are rebuilt only if theirs changed."""
+        self._read.cache_clear()
+        files = [filesystem.describe_files(self.spark, self.path_of(name)) for name in sorted(_POOL_TABLES)]
+        if files != self._pools.files:
+            self._pools.files = files
+            self._pools.built.clear()
+
     def only_pools(self, index: DataFrame) -> Warehouse:
         """A view that knows only the pools whose ``pool_address`` is listed, each once."""
         listed = self.table("pool_contracts").join(index.select("pool_address"), "pool_address", "left_semi")
@@ -73,7 +90,12 @@ class Warehouse:
 
         It is built on first use, shared with all views, and broadcast if its measured size allows.
         """
-        return self._pools(with_tokens)
+        if with_tokens not in self._pools.built:
+            pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
+            if with_tokens:
+                pools = with_token_fields(pools, self.table("tokens"), "decimals", "is_stable")
+            self._pools.built[with_tokens] = lookup_table(pools, self._pools.slots[with_tokens])
+        return self._pools.built[with_tokens]
 
     def known_pools(self, with_tokens: bool = False) -> DataFrame:
         """The pools whose swaps can be decoded."""
@@ -92,9 +114,14 @@ class Warehouse:
         events = decoding.pool_logs(self.table("chain_logs"), pools)
         return decoding.decode_logs(events, self.layouts, keep_redelivered)
 
-    def log_swaps(self, keep_redelivered: bool = False) -> DataFrame:
-        """The swaps in the logs of known pools, with their flows but no time."""
-        return self._swaps_of(self.known_pools(), keep_redelivered)
+    def swaps_of(self, pools: DataFrame) -> DataFrame:
+        """The swaps in the logs of the pools, with their flows but no time."""
+        events = decoding.pool_logs(self.table("chain_logs"), pools)
+        return trades.with_flows(decoding.decode_swaps(events, self.layouts), self.layouts)
+
+    def log_swaps(self) -> DataFrame:
+        """``swaps_of`` all known pools."""
+        return self.swaps_of(self.known_pools())
 
     def dated_log_swaps(self) -> DataFrame:
         """``log_swaps`` with ``block_ts``, which is null where the block is missing."""
@@ -104,14 +131,14 @@ class Warehouse:
         """The ``log_swaps`` whose time is known."""
         return self.log_swaps().join(self.table("chain_blocks"), "block_number")
 
-    def log_trades(self, keep_redelivered: bool = False) -> DataFrame:
+    def log_trades(self) -> DataFrame:
         """The swaps in the logs that have a time and whose tokens' decimals are known, as trades."""
-        swaps = self._swaps_of(self.scaled_pools(), keep_redelivered)
+        swaps = self.swaps_of(self.scaled_pools())
         return trades.with_volumes(swaps.join(self.table("chain_blocks"), "block_number"))
 
-    def stored_swaps(self, pools: DataFrame) -> DataFrame:
+    def stored_swaps(self, pools: DataFrame, keep_others: bool = False) -> DataFrame:
         """The swaps that earlier runs saved for the pools, repeats included, with their cells as saved."""
-        return trades.adopt_stored(self.table("stored_swaps"), pools)
+        return trades.adopt_stored(self.table("stored_swaps"), pools, keep_others)
 
     def stored_trades(self) -> DataFrame:
         """The saved swaps that have a time and whose tokens' decimals are known, as trades."""
@@ -127,11 +154,5 @@ class Warehouse:
         """Rows of a swap store as trades; those without a time or decimals are left out."""
         return trades.with_volumes(self.with_pools(swaps.where("block_ts IS NOT NULL"), self.scaled_pools()))
 
-    def _swaps_of(self, pools: DataFrame, keep_redelivered: bool) -> DataFrame:
-        return trades.with_flows(accepted(self.decoded_logs(pools, keep_redelivered)), self.layouts)
-
-    def _describe_pools(self, with_tokens: bool) -> DataFrame:
-        pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
-        if with_tokens:
-            pools = with_token_fields(pools, self.table("tokens"), "decimals", "is_stable")
-        return lookup_table(pools)
+    def _read_table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path_of(name))

@@ -1,63 +1,110 @@
-"""Live aggregates that Spark's state store keeps, so that a batch costs only its own rows.
+"""Live aggregates over periods of block time.
 
-By default nothing is forgotten, and a log counts however late it is; the state then grows with the number
-of swaps. A ``horizon`` such as ``7 days`` bounds the state, at the price of ignoring logs whose block is
-older than that. The delivery audit tells how long it has to be.
+After each batch, the periods that its trades fall in are recomputed from the swap store and upserted. So a log counts
+once however late or often it comes, and there is no streaming state that grows with the swaps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.functions import times
 from swapbars.operators import bars
 from swapbars.operators.trades import priced
-from swapbars.schemas import LOG_KEY, PAIR, POOL, SERIES
+from swapbars.plans.backlog import use_swaps
+from swapbars.plans.extraction import Extraction
+from swapbars.plans.stores import Stores
+from swapbars.scale.joins import lookup_table
+from swapbars.schemas import PAIR, POOL
+from swapbars.sources.tables import DailyTable
 from swapbars.sources.warehouse import Warehouse
+from swapbars.streaming.sinks import Schedule
+from swapbars.streaming.stores import stream_swaps
 
 
-def live_trades(logs: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> DataFrame:
-    """A stream of logs as a stream of trades, each once."""
-    trades = warehouse.with_tables(chain_logs=logs).log_trades(keep_redelivered=True)
-    narrow = trades.select(*LOG_KEY, *SERIES, *POOL, "block_ts", "position", "volume0", "volume1", "price", "side")
-    if horizon:
-        narrow = narrow.withWatermark("block_ts", horizon)
-    return narrow.dropDuplicates([*LOG_KEY, "block_ts"])
-
-
-def windowed(
-    trades: DataFrame,
-    by: Sequence[str],
-    length: times.Interval,
-    measures: Sequence[str],
-    step: times.Interval | None = None,
-) -> DataFrame:
-    """Bars of live trades, one starting every ``step``, or else end to end. Digests are not available."""
-    durations = (f"{times.interval_seconds(interval)} seconds" for interval in (length, step or length))
-    totals = bars.summarize(trades, [F.window("block_ts", *durations), *by], measures)
-    return totals.selectExpr(*by, "window.start AS start_ts", "window.end AS end_ts", *measures)
+@dataclass(frozen=True)
+class LiveAggregate:
+    """A table with a row for each value of ``by`` and period that holds a trade.
 
+    Attributes:
+        name: Its folder among the stores.
+        step: The time between the starts of two periods of the given ``length``.
+        measures: Names from ``operators.bars.MEASURES``.
+        more: Further SQL aggregates of type double.
+        only_if: SQL that rows must meet. Once a row meets it, further trades must not make it fail.
+    """
 
-def candles(trades: DataFrame, interval: times.Interval) -> DataFrame:
+    name: str
+    by: Sequence[str]
+    length: times.Interval
+    step: times.Interval
+    measures: Sequence[str]
+    only_priced: bool = False
+    more: Mapping[str, str] = field(default_factory=dict)
+    only_if: str = "true"
+
+    def table(self, stores: Stores) -> DailyTable:
+        """Where the rows are kept."""
+        fields = [*(f"{name} STRING" for name in self.by), "start_ts TIMESTAMP", "end_ts TIMESTAMP"]
+        fields += [f"{name} {bars.measure_type(name)}" for name in (*self.measures, *self.more)]
+        return DailyTable(stores.spark, f"{stores.folder}/{self.name}", ", ".join(fields), ("start_ts", *self.by))
+
+    def follow(self, logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
+        """Keep the swap store and this table current from a stream of logs."""
+        return stream_swaps(logs, warehouse, stores, schedule, partial(self.update, stores))
+
+    def update(self, stores: Stores, warehouse: Warehouse, extracted: Extraction) -> None:
+        """Recompute the periods that an extraction touched; the first time, all periods."""
+        table, keys, seconds = self.table(stores), ["start_ts", *self.by], times.interval_seconds(self.length)
+
+        def recompute(swaps: DataFrame, hours: Collection[int] | None) -> int:
+            trades = self._in_periods(warehouse.as_trades(swaps))
+            if hours is not None:
+                nearby = stores.swaps_around(warehouse.table("chain_blocks"), hours, seconds)
+                touched = lookup_table(trades.select(*keys).distinct())
+                trades = self._in_periods(warehouse.as_trades(nearby)).join(touched, keys, "left_semi")
+            totals = bars.summarize(trades, keys, self.measures, **self.more)
+            return table.upsert(bars.with_end(totals, self.length).where(self.only_if))
+
+        is_complete = extracted.is_whole_store or table.exists()
+        use_swaps(warehouse, stores, self.name, extracted if is_complete else None, warehouse.scaled_pools(), recompute)
+
+    def _in_periods(self, trades: DataFrame) -> DataFrame:
+        durations = (f"{times.interval_seconds(interval)} seconds" for interval in (self.length, self.step))
+        chosen = priced(trades) if self.only_priced else trades
+        return chosen.withColumn("start_ts", F.window("block_ts", *durations).start)
+
+
+def candles(interval: times.Interval) -> LiveAggregate:
     """Candles per pair over all dexes. Chain order decides open and close, so a late log can change either."""
-    return windowed(priced(trades), PAIR, interval, ("n_trades", *bars.OHLC, "volume1")).drop("end_ts")
+    name = f"live_candles/{times.interval_seconds(interval)}s"
+    return LiveAggregate(name, PAIR, interval, interval, ("n_trades", *bars.OHLC, "volume1"), only_priced=True)
 
 
-def sliding_volumes(trades: DataFrame, length: times.Interval, step: times.Interval) -> DataFrame:
+def sliding_volumes(length: times.Interval, step: times.Interval) -> LiveAggregate:
     """Each pair's volumes and volume-weighted price over overlapping periods."""
-    return windowed(trades, PAIR, length, (*bars.VOLUMES, "vwap"), step)
+    name = f"sliding_volumes/{times.interval_seconds(length)}s-every-{times.interval_seconds(step)}s"
+    return LiveAggregate(name, PAIR, length, step, (*bars.VOLUMES, "vwap"))
 
 
-def price_alerts(
-    trades: DataFrame, interval: times.Interval, max_swing: float = 1.05, min_trades: int = 3
-) -> DataFrame:
+def price_alerts(interval: times.Interval, max_swing: float = 1.05, min_trades: int = 3) -> LiveAggregate:
     """The pools and buckets whose highest price exceeds their lowest by more than the factor ``max_swing``.
 
     Further trades only raise the count and the swing, so an alert is updated but never withdrawn.
     """
-    ranges = windowed(priced(trades), POOL, interval, ("n_trades", "low", "high")).drop("end_ts")
-    swings = ranges.withColumn("swing", F.try_divide("high", "low"))
-    return swings.where(f"n_trades >= {min_trades} AND swing > {max_swing}D")
+    return LiveAggregate(
+        f"price_alerts/{times.interval_seconds(interval)}s-{max_swing}-{min_trades}",
+        POOL,
+        interval,
+        interval,
+        ("n_trades", "low", "high"),
+        only_priced=True,
+        more={"swing": "try_divide(max(price), min(price))"},
+        only_if=f"n_trades >= {min_trades} AND swing > {max_swing}D",
+    )

@@ -2,29 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.functions import times
+from swapbars.plans.backlog import use_swaps
+from swapbars.plans.extraction import Extraction
+from swapbars.plans.ingestion import ingested_blocks
+from swapbars.plans.stores import TRADE_DAY, Stores, days_around
 from swapbars.schemas import LOG_KEY
+from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
+from swapbars.streaming.sinks import Schedule
+from swapbars.streaming.stores import save_batch
+
+_SCHEMA = (
+    "tx_hash STRING, log_index BIGINT, pool_address STRING, block_number BIGINT, block_ts TIMESTAMP, lag_seconds BIGINT"
+)
+
+
+def matched_swaps(stores: Stores) -> AppendOnlyTable:
+    """Each swap whose log and block have both arrived, once, with the collector's lag."""
+    return AppendOnlyTable(stores.spark, f"{stores.folder}/matched_swaps", _SCHEMA, LOG_KEY, {"day": TRADE_DAY})
 
 
 def match_block_times(
-    logs: DataFrame, blocks: DataFrame, warehouse: Warehouse, horizon: str | None = None
-) -> DataFrame:
-    """Each swap, once, as soon as both its log and its block have arrived, with the collector's lag.
-
-    Whichever comes first waits in the state store. Without a ``horizon`` it waits for ever. With one, such
-    as ``7 days``, a log matches only if it was seen within that time of its block, and older state is freed.
-    """
-    decoded = warehouse.with_tables(chain_logs=logs).log_swaps(keep_redelivered=True)
-    swaps = decoded.select(*LOG_KEY, "pool_address", "block_number", "seen_at")
-    headers = blocks.selectExpr("block_number AS header_number", "block_ts")
-    condition = "block_number = header_number"
-    if horizon:
-        swaps, headers = swaps.withWatermark("seen_at", horizon), headers.withWatermark("block_ts", horizon)
-        condition += f" AND seen_at >= block_ts - INTERVAL {horizon} AND seen_at <= block_ts + INTERVAL {horizon}"
-    matched = swaps.dropDuplicates([*LOG_KEY, "seen_at"]).join(headers, F.expr(condition))
-    lag = times.seconds_between("block_ts", "seen_at")
-    return matched.selectExpr(*LOG_KEY, "pool_address", "block_number", "block_ts", f"{lag} AS lag_seconds")
+    logs: DataFrame, blocks: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule
+) -> StreamingQuery:
+    """Fill ``matched_swaps`` from the two streams. Whichever comes first waits in its store, however long."""
+    headers, matched = ingested_blocks(stores), matched_swaps(stores)
+
+    def append_timed(swaps: DataFrame, hours: Collection[int] | None) -> int:
+        lag = f"{times.seconds_between('block_ts', 'seen_at')} AS lag_seconds"
+        days = {} if hours is None else {"day": days_around(hours)}
+        return matched.append_new(swaps.where("block_ts IS NOT NULL").selectExpr("*", lag), **days)
+
+    def match(current: Warehouse, extracted: Extraction) -> None:
+        use_swaps(current, stores, "matched_swaps", extracted, current.known_pools(), append_timed)
+
+    def save(batch: DataFrame) -> None:
+        headers.append_new(batch.where("block_ts IS NOT NULL").select(*headers.columns).distinct())
+        with_headers = warehouse.with_tables(chain_blocks=headers.read())
+        save_batch(batch.where("block_ts IS NULL").drop("block_ts"), with_headers, stores, match)
+
+    return schedule.for_each_batch(logs.unionByName(blocks, allowMissingColumns=True), save)

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.operators.trades import priced
+from swapbars.plans.backlog import use_swaps
+from swapbars.plans.extraction import Extraction
+from swapbars.plans.stores import Stores
 from swapbars.schemas import CHAIN_ORDER
 from swapbars.sources.tables import SnapshotTable
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.sinks import Schedule
+from swapbars.streaming.stores import stream_swaps
 
 _SCHEMA = (
     "pool_address STRING, dex STRING, tx_hash STRING, block_number BIGINT, log_index BIGINT, "
@@ -36,17 +40,22 @@ class PriceBoard:
         )
         return looked_back.where("_age = 1").drop("_age")
 
-    def update(self, trades: DataFrame) -> None:
-        """Take in trades, which may repeat each other or earlier ones."""
+    def update(self, trades: DataFrame) -> int:
+        """Take in trades, which may repeat each other or earlier ones. Returns the number of rows kept."""
         candidates = priced(trades).select(*self._table.columns).unionByName(self._table.read()).distinct()
         ranked = candidates.withColumn("_age", F.row_number().over(_newest_first()))
-        self._table.replace(ranked.where("_age <= 2"))
+        return self._table.replace(ranked.where("_age <= 2"))
 
-    def follow(self, logs: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
-        """Update the board after each batch of a stream of logs."""
-        return schedule.for_each_batch(
-            logs, lambda batch: self.update(warehouse.with_tables(chain_logs=batch).log_trades(keep_redelivered=True))
-        )
+    def follow(self, logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
+        """Update the swap store and the board after each batch of a stream of logs."""
+
+        def take_in(current: Warehouse, extracted: Extraction) -> None:
+            def update(swaps: DataFrame, _: object) -> int:
+                return self.update(current.as_trades(swaps))
+
+            use_swaps(current, stores, "board", extracted, current.scaled_pools(), update)
+
+        return stream_swaps(logs, warehouse, stores, schedule, take_in)
 
 
 def _newest_first() -> WindowSpec:

@@ -12,18 +12,18 @@ from pyspark.sql.types import StructType
 from swapbars import filesystem
 from swapbars.scale.scratch import new_folder
 
+MAX_BYTES_PER_BATCH = 4 * 1024**3
+
 # A delivery may consist of few files. Small row groups let many tasks share them.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
 class Replay:
@@ -55,9 +55,9 @@ class Replay:
         """How many deliveries are still held back."""
         return len(self._held)
 
-    def stream(self) -> DataFrame:
-        """The feed as a stream."""
-        return read_feed(self._spark, self._feed, self._schema)
+    def stream(self, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The feed as a stream. A large delivery takes many batches."""
+        return read_feed(self._spark, self._feed, self._schema, max_bytes_per_batch)
 
     def release(self) -> None:
         """Put the next delivery, if there is one, into the feed."""

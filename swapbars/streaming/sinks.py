@@ -5,19 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from swapbars.session import SHUFFLE_PARTITIONS, is_local, temporary_defaults, temporary_settings
-
-# State lives on the executors' disks rather than their heaps, and only its changes go to the checkpoint.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass(frozen=True)
@@ -34,21 +23,8 @@ class Schedule:
     every: str = "0 seconds"
     until_caught_up: bool = False
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a prepared writer. A query keeps the settings it starts with, so the session gets its own back."""
-        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        if is_local(spark):
-            # Every partition opens a state store in every batch, and hundreds of them swamp one machine.
-            partitions = min(partitions, spark.sparkContext.defaultParallelism)
-        timed = writer.trigger(availableNow=True) if self.until_caught_up else writer.trigger(processingTime=self.every)
-        with temporary_defaults(spark, _STATE_DEFAULTS), temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
-            return timed.option("checkpointLocation", self.checkpoint).start()
-
     def for_each_batch(self, rows: DataFrame, save: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``save``, which must bear seeing a batch twice."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: save(batch))
-        return self.start(rows.sparkSession, writer)
-
-    def append_to_files(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append each row exactly once to a Parquet table."""
-        return self.start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+        """Hand each batch's rows to ``save``, which must bear seeing a batch twice."""
+        writer = rows.writeStream.foreachBatch(lambda batch, _: save(batch))
+        timed = writer.trigger(availableNow=True) if self.until_caught_up else writer.trigger(processingTime=self.every)
+        return timed.option("checkpointLocation", self.checkpoint).start()

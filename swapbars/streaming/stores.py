@@ -2,23 +2,46 @@
 
 They keep no streaming state. The swap store is their memory of what has been seen, so a log may be late
 or redelivered by any amount of time, and batch runs and streams can take turns on one output folder.
+Pools, tokens and block times are read anew for each batch, and what had to wait for them is caught up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from swapbars.plans.backlog import use_logs
 from swapbars.plans.calculation import refresh_bars
-from swapbars.plans.extraction import extraction, store_swaps
+from swapbars.plans.extraction import Extraction, extraction
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.scale.scratch import scratch_scope
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.sinks import Schedule
 
+# Brings a table up to date with a batch's swaps, given the input tables as they are now.
+Update = Callable[[Warehouse, Extraction], object]
+
+
+def save_batch(logs: DataFrame, warehouse: Warehouse, stores: Stores, *updates: Update) -> None:
+    """Store the new swaps of a batch of logs, and then run the updates."""
 
-def stream_swaps(logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
-    """Append each arriving swap to the swap store exactly once, and quarantine undecodable logs."""
-    return schedule.for_each_batch(logs, lambda batch: store_swaps(warehouse.with_tables(chain_logs=batch), stores))
+    def extract(current: Warehouse) -> None:
+        with extraction(current, stores) as extracted:
+            for update in updates:
+                update(current, extracted)
+
+    warehouse.refresh()
+    with scratch_scope():
+        use_logs(warehouse.with_tables(chain_logs=logs), stores, extract)
+
+
+def stream_swaps(
+    logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule, *updates: Update
+) -> StreamingQuery:
+    """Append each arriving swap to the swap store exactly once, quarantine undecodable logs, and run the updates."""
+    return schedule.for_each_batch(logs, lambda batch: save_batch(batch, warehouse, stores, *updates))
 
 
 def stream_bars(
@@ -28,9 +51,6 @@ def stream_bars(
 
     A digest can't take in a swap that arrives out of order, so touched bars are remade from the store.
     """
-
-    def save(batch: DataFrame) -> None:
-        with extraction(warehouse.with_tables(chain_logs=batch), stores) as extracted:
-            refresh_bars(warehouse, stores, spec, extracted)
-
-    return schedule.for_each_batch(logs, save)
+    return stream_swaps(
+        logs, warehouse, stores, schedule, lambda current, extracted: refresh_bars(current, stores, spec, extracted)
+    )

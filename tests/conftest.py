@@ -37,14 +37,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_named(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_named("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_named("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return tables_named("sf0.1")
 
 
 @pytest.fixture

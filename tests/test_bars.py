@@ -6,7 +6,8 @@ import pytest
 
 from swapbars.analytics import prices
 from swapbars.operators import bars
-from swapbars.plans.calculation import CalculationReport, report_calculation
+from swapbars.plans.calculation import CalculationReport, calculate_bars
+from swapbars.plans.stores import BarSpec, Stores
 from tests.chains import COIN, V2_POOL, V3_DEAR_POOL, Chain, address, at, bar_digest, sha256, tx
 from tests.comparing import tuples
 
@@ -33,7 +34,8 @@ def test_bars_follow_time_then_saving_order_and_keep_swaps_with_bad_amounts(spar
         (at(600), at(900), 0, 0.0, 0.0, None, None, None, bar_digest()),
         (at(900), at(1200), 1, 5.0, 5.0, 1.0, 1.0, 1.0, bar_digest(6)),
     ]
-    assert report_calculation(warehouse) == CalculationReport(6, 1, 1, 1, bad_amounts=3)
+    report = calculate_bars(warehouse, Stores(spark, str(tmp_path / "out")), BarSpec())
+    assert report == CalculationReport(6, 1, 1, 1, bad_amounts=3)
 
 
 def test_a_long_silence_is_filled_bucket_for_bucket(spark, tmp_path):

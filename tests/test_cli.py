@@ -8,10 +8,11 @@ import pytest
 
 from swapbars import cli
 from swapbars.operators import bars
-from swapbars.plans.stores import BarSpec, Stores
+from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
+from swapbars.sources.bar_files import BarFolder
 from swapbars.sources.csv_files import csv_writer
-from tests.chains import COIN, DOLLAR, V3_DEAR_POOL, V3_POOL, Chain
-from tests.comparing import assert_same_table
+from tests.chains import COIN, DOLLAR, GEM, V3_DEAR_POOL, V3_POOL, Chain, at, bar_digest, tx
+from tests.comparing import assert_same_table, tuples
 
 SPEC = BarSpec.priced("5min")
 REQUESTS = "--factories @factories --pairs @token_pairs"
@@ -56,17 +57,65 @@ def test_bars_remade_from_the_exported_files_of_a_run(command, assert_has_the_ba
     (pair_file,) = (tmp_path / "csv" / "bars").glob(f"pair={COIN}-{DOLLAR}/*.csv")
     assert pair_file.read_text().splitlines()[0] == "transactionHashHash,starttime,endtime,token0,token1,volume,price"
 
-    (swap_file,) = (tmp_path / "csv" / "swaps").glob("*/*.csv")
-    shutil.copy(swap_file, tmp_path / "three-DOLLAR-COIN.csv")
-    command("convert --swap-files @three-DOLLAR-COIN.csv --index @csv/pool_index --priced --output @second")
+    command("convert --swap-files @csv/swaps --priced --output @second")
     assert_has_the_bars("second")
 
 
-def test_the_stages_one_by_one(command, assert_has_the_bars):
+def test_older_files_are_found_by_their_labels_or_quarantined(spark, command, assert_has_the_bars, tmp_path):
+    (tmp_path / "old").mkdir()
+    lines = [f"{tx(n)},{block},-7,1,1,0,{at(12 * block)}\n" for n, block in enumerate((30, 2, 2, 90), 1)]
+    (tmp_path / "old" / "three-DOLLAR-COIN.csv").write_text("".join(lines) + f"{tx(5)},1,1,1,1,0,\n")
+    (tmp_path / "old" / "three-NO-NAME.csv").write_text(lines[0])
+    (tmp_path / "index.csv").write_text(f"header,,,,,,\nthree,,{DOLLAR},DOLLAR,{COIN},COIN,{V3_POOL}\n")
+    command("convert --swap-files @old --index @index.csv --priced --output @out")
+    assert_has_the_bars("out")
+    quarantined = Stores(spark, str(tmp_path / "out")).quarantine.read()
+    assert tuples(quarantined, "reject_reason") == [("no_time",), ("unknown_label",)]
+
+
+def test_the_stages_one_by_one_and_bars_on_another_grid(spark, command, assert_has_the_bars, tmp_path):
     command(f"search {REQUESTS} --output @out")
     command(f"extract {PERIOD} --output @out")
     command("calculate --priced --output @out")
     assert_has_the_bars("out")
+    for origin, starts in ((FIRST_DAY, (0, 420, 840)), ("2026-03-02T00:01", (-360, 60, 480, 900))):
+        command(f"calculate --interval 7min --origin {origin} --output @out")
+        stored = Stores(spark, str(tmp_path / "out")).bars(BarSpec("7min", origin=origin)).read()
+        assert tuples(stored, "start_ts") == [(at(start),) for start in starts]
+
+
+def test_a_search_writes_its_misses_and_a_trace_the_fate_of_each_request(spark, command, tmp_path):
+    (tmp_path / "pairs.csv").write_text(f"a,b,c,d\n{COIN},{DOLLAR},C,D\n{GEM},{COIN},G,C\n0x1,{COIN},X,C\n")
+    command("search --factories @factories --pairs @pairs.csv --output @out --misses @misses")
+    misses = spark.read.csv(str(tmp_path / "misses"), header=True)
+    lookups = [("three", "3000", GEM), ("three", "500", GEM), ("two", None, GEM)]
+    assert tuples(misses, "dex", "fee", "token_a") == lookups
+    command(f"trace --factories @factories --pairs @pairs.csv {PERIOD} --to @trace")
+    requests = spark.read.csv(str(tmp_path / "trace" / "requests"), header=True)
+    assert tuples(requests, "status", "n_missed") == [("bad_address", "0"), ("no_pool", "3"), ("ok", "0")]
+
+
+def test_existing_bar_files_are_carried_on_without_being_changed(spark, command, tmp_path):
+    old = {
+        "COIN-DOLLAR-5min.csv": f"token0,token1,volume,price\n{bar_digest(1)},{at(300)},{at(600)},COIN,DOLLAR,9,3",
+        "COIN-DOLLAR-1min.csv": "symbol0,symbol1,volume0,volume1" + f"\nsame,{at(0)},{at(60)},COIN,DOLLAR,1,2" * 2,
+    }
+    (tmp_path / "bars").mkdir()
+    for name, content in old.items():
+        (tmp_path / "bars" / name).write_text(f"transactionHashHash,starttime,endtime,{content}\n")
+    command(f"extract {PERIOD} --output @out")
+    for _ in range(2):
+        command("extend --bar-files @bars --output @out")
+        files = BarFolder(spark, str(tmp_path / "bars")).read()
+        assert tuples(files, "interval_seconds", "bar_no", "digest", "volume1", "volume") == [
+            (60, 1, "same", 2.0, None),
+            (60, 2, "same", 2.0, None),
+            (300, 1, bar_digest(1), None, 9.0),
+            (300, 2, bar_digest(2, 3), 14.0, None),
+            (300, 3, bar_digest(), 0.0, None),
+            (300, 4, bar_digest(4), 7.0, None),
+        ]
+    assert all(content in (tmp_path / "bars" / name).read_text() for name, content in old.items())
 
 
 def test_a_backfill(command, assert_has_the_bars):

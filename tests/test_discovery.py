@@ -7,6 +7,7 @@ import json
 from swapbars.operators import pools
 from swapbars.plans.pool_index import SearchReport, build_pool_index
 from swapbars.plans.stores import Stores
+from swapbars.queries.discovery import load_factory_catalog
 from swapbars.queries import discovery
 from swapbars.sources import csv_files
 from tests.chains import (
@@ -77,8 +78,15 @@ def test_search_keeps_repeats_counts_misses_and_replaces_the_index(spark, tmp_pa
     assert (no_dex, bad_token, json.loads(record)["token_a"]) == ("no_dex", "bad_token_a", "0x12")
 
 
-def test_a_catalog_of_several_shards_still_meets_every_pair(spark):
+def test_a_long_catalog_meets_every_pair(spark):
     rules = frame(spark, "dex STRING, factory_address STRING, fee INT", [("d", address(n), None) for n in range(700)])
     pairs = frame(spark, "token0 STRING", [(COIN,), (GEM,)])
     expected = [(address(n), token) for n in range(700) for token in (COIN, GEM)]
     assert tuples(pools.lookups(rules, pairs), "factory_address", "token0") == expected
+
+
+def test_an_abi_that_goes_on_after_its_array_is_unusable(spark, tmp_path):
+    chain = Chain()
+    # Deliberately broken JSON, made up for the test.
+    chain.rows["factories"] = [("two", address(1), '[{"name":"getPair"}],"x":1', GET_PAIR)]
+    assert tuples(load_factory_catalog(spark, chain.save(spark, tmp_path).folder), "reject_reason") == [("bad_abi",)]

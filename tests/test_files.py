@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from swapbars.operators.rejects import accepted
+from swapbars.plans import from_files
+from swapbars.plans.pool_index import find_pools
+from swapbars.plans.stores import Stores
+from swapbars.schemas import BAR_BATCHES
 from swapbars.session import temporary_defaults
 from swapbars.sources import bar_files, swap_files
+from swapbars.sources.warehouse import Warehouse
 from tests.chains import COIN, DOLLAR, TOPICS, V2_POOL, Chain, at, frame, payload, tx
 from tests.comparing import tuples
 
@@ -61,6 +66,26 @@ def test_old_files_are_imported_in_line_order_with_reasons_for_broken_lines(spar
     ]
 
 
+def test_every_data_line_is_in_a_bar_or_in_the_quarantine(spark, large_tables, tmp_path):
+    warehouse, stores = Warehouse(spark, large_tables), Stores(spark, str(tmp_path / "out"))
+    texts = [(text or "").removesuffix("\r") for (text,) in tuples(warehouse.table("swap_file_lines"), "line_text")]
+    made = from_files.bars_by_label(warehouse, stores, find_pools(warehouse), "5min", ["n_trades"])
+    in_bars = sum(n for (n,) in tuples(made, "n_trades"))
+    data_lines = sum(text[:16] not in ("", "transactionHash,") for text in texts)
+    assert in_bars + stores.quarantine.read().count() == data_lines
+    assert in_bars > 0.75 * len(texts)
+
+
+def test_a_rewrite_of_bar_files_counts_only_once_it_is_complete(spark, tmp_path):
+    files = bar_files.BarFolder(spark, str(tmp_path / "bars"))
+    assert files.read().isEmpty()
+    for digest in ("kept", "unfinished"):
+        bar = {"row_id": 1, "digest": digest, "start_ts": at(0), "end_ts": at(60), "symbol0": ' a/"b", é' * 99}
+        files.write(bar_files.with_file_key(frame(spark, BAR_BATCHES, [bar])).withColumnRenamed("row_id", "bar_no"))
+    (tmp_path / "bars" / "version=2" / "_SUCCESS").unlink()
+    assert tuples(files.read(), "digest", "symbol0", "symbol1") == [("kept", bar["symbol0"], "")]
+
+
 def test_published_bars_keep_odd_symbols_and_exact_doubles(spark, tmp_path):
     symbols = [' a,"b" ', "ünï/ço-de", "line\nbreak", "back\\slash", "x" * 5000]
     rows = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 from functools import partial
 
@@ -11,19 +10,15 @@ import pytest
 
 from swapbars.functions import columns
 from swapbars.models import activity, anomalies, direction, pool_clusters
+from swapbars.operators import bars
 from swapbars.queries import learning
 from swapbars.sources.warehouse import Warehouse
-from tests.chains import V3_DEAR_POOL, Chain, at
+from tests.chains import COIN, GEM, V3_DEAR_POOL, Chain, address, at
 from tests.comparing import dicts, facts, to_table, tuples
 
 NOON = "timestamp'2026-03-01 12:00:00Z'"
 
 
-@pytest.fixture(scope="module")
-def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-
-
 def test_the_forecast_beats_the_previous_hour_and_always_zero(spark, sample_tables):
     result = to_table(learning.forecast_hourly_trades(spark, sample_tables))
     counts = facts(sample_tables, "hourly_trade_counts")
@@ -106,3 +101,21 @@ def test_planted_events_get_the_highest_scores(spark, tmp_path):
     flagged = {row["start_ts"]: row["kind"] for row in scored if row["kind"]}
     assert len(scored) == 202
     assert flagged == {at(bar * 300): kind for bar, (kind, _, _) in events.items()}
+
+
+def test_a_one_sided_drain_and_a_crash_in_a_short_series_are_flagged(spark, tmp_path):
+    rng, chain, young_pool = random.Random(3), Chain(), address(0xB1)
+    chain.add_pool(young_pool, "three", COIN, GEM)
+    for bar in range(60):
+        quantity = rng.randint(500, 1500)
+        chain.stored(bar * 300, *((0, -(10**12)) if bar == 30 else (quantity, -quantity * rng.randint(995, 1005))))
+    chain.stored(0, 1000, -1_000_000, young_pool)
+    chain.stored(300, 1000, -1000, young_pool)
+    scored = learning.score_unusual_bars(spark, chain.save(spark, tmp_path).folder)
+    assert tuples(scored.where("kind IS NOT NULL"), "start_ts", "kind") == [(at(300), "drain"), (at(9000), "drain")]
+
+
+def test_every_bar_has_a_score_and_few_are_flagged(spark, large_tables):
+    scored = to_table(learning.score_unusual_bars(spark, large_tables))
+    assert len(scored) == bars.make_bars(Warehouse(spark, large_tables).stored_trades(), "5min", ["n_trades"]).count()
+    assert np.isfinite(scored["score"]).all() and scored["kind"].null_count > 0.95 * len(scored)

@@ -12,7 +12,9 @@ from swapbars import schemas
 from swapbars.operators.blocks import BlockRange, block_range
 from swapbars.plans import ingestion
 from swapbars.plans.stores import Stores
+from swapbars.queries.replies import node_replies_to_bars
 from swapbars.sources import node, node_replies, node_requests
+from swapbars.sources.warehouse import Warehouse
 from tests.chains import COIN, DOLLAR, GEM, TOPICS, V2_FACTORY, V3_FACTORY, V3_POOL, Chain, at, frame, payload, tx
 from tests.comparing import tuples
 
@@ -188,3 +190,44 @@ def test_owed_ranges_are_the_asked_blocks_minus_the_delivered_ones(spark, either
     runs = tuples(node_replies.owed_ranges(frame(spark, schemas.NODE_REPLIES, rows)), "from_block", "to_block")
     assert [block for first, last in runs for block in range(first, last + 1)] == sorted(asked - served)
     assert all(before[1] + 1 < after[0] for before, after in zip(runs, runs[1:]))
+
+
+def test_bars_from_replies_are_provisional_until_the_failed_request_is_made_good(spark, tmp_path):
+    def log_reply(first: int, last: int, body: str) -> tuple:
+        return "eth_getLogs", V3_POOL, None, first, last, body
+
+    times = {0: 0, 20: 299, 21: 300, 30: 599, 40: 600, 50: 900}
+    results = ({"number": hex(block), "timestamp": hex(START + seconds)} for block, seconds in times.items())
+    rows = [("eth_getBlockByNumber", None, None, None, None, json.dumps({"result": result})) for result in results]
+    rows += [log_reply(0, 20, json.dumps({"result": [entry(1, 0)]}))] * 2
+    rows += [log_reply(21, 39, '{"result":[]},"id":1'), log_reply(30, 30, json.dumps({"result": [entry(2, 30)]}))]
+    rows += [log_reply(40, 50, json.dumps({"result": [entry(3, 40), entry(4, 50), entry(5, 45)]}))]
+    rows += [("eth_call", DOLLAR, "decimals", None, None, json.dumps({"result": payload(1)}))]
+    retry = log_reply(21, 39, json.dumps({"result": [entry(6, 21), entry(2, 30)]}))
+
+    warehouse, stores = Chain().save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+
+    def bars_from(replies: list[tuple]) -> list[tuple]:
+        table = frame(spark, schemas.NODE_REPLIES, [(n, *reply) for n, reply in enumerate(replies)])
+        made = ingestion.bars_from_replies(warehouse.with_tables(node_replies=table), stores, "5min")
+        return [row[1:] for row in tuples(made, "start_ts", "volume1", "provisional")]
+
+    assert bars_from(rows) == [(0.7, False), (0.7, True), (0.7, True), (0.7, False)]
+    assert bars_from([*rows, retry]) == [(0.7, False), (1.4, False), (0.7, False), (0.7, False)]
+    assert tuples(stores.quarantine.read(), "reject_reason") == [("not_json",)]
+
+
+def test_the_sample_bars_are_provisional_where_no_block_clears_an_owed_range(spark, sample_tables):
+    warehouse = Warehouse(spark, sample_tables)
+    replies, series = warehouse.table("node_replies"), list(schemas.SERIES)
+    blocks = tuples(node_replies.parse_blocks(replies))
+    owed = node_replies.owed_ranges(replies).withColumnRenamed("address", "pool_address")
+    ranges = tuples(owed.join(warehouse.known_pools(), "pool_address"), "from_block", "to_block", *series)
+    made = tuples(node_replies_to_bars(spark, sample_tables), "provisional", "start_ts", "end_ts", *series)
+    assert {row[0] for row in made} == {False, True}
+    for provisional, start, end, *own in made:
+        assert provisional != all(
+            any((number >= last and time < start) or (number <= first and time >= end) for number, time in blocks)
+            for first, last, *of in ranges
+            if of == own
+        )

@@ -60,6 +60,18 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_tables):
     assert "100, Partial" in plan_of(market.largest_trades(spark, small_tables))
 
 
-def test_the_search_is_an_equi_join(spark, small_tables):
-    plan = plan_of(steps.pool_candidates(spark, small_tables))
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+def test_the_search_is_spread_over_tasks_without_automatic_broadcasts(spark, small_tables):
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = steps.pool_candidates(spark, small_tables).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 8
+
+
+def test_redelivered_logs_are_dropped_without_a_sort(spark, small_tables):
+    assert "Sort" not in plan_of(Warehouse(spark, small_tables).log_swaps())
+
+
+def test_empty_bars_are_made_after_the_last_shuffle(spark, small_tables):
+    filled = bars.fill_gaps(bars.make_bars(Warehouse(spark, small_tables).stored_trades(), "5min"), "5min")
+    assert plan_of(filled).index("Generate") < plan_of(filled).index("Exchange")
+    per_task = [size for _, size in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3

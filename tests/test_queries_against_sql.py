@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from swapbars.cli import ready_made_queries
 from swapbars.queries import sql
 from tests.comparing import assert_same_table, run_sql, to_table
-from tests.conftest import AS_IF_HUGE
+from tests.conftest import AS_IF_HUGE, tables_named
 
 # Between them, these take every route that is meant for oversized groups and tables.
 WITH_A_ROUTE_FOR_HUGE_INPUT = [
@@ -17,6 +18,7 @@ WITH_A_ROUTE_FOR_HUGE_INPUT = [
     "audit_log_delivery",
     "audit_symbol_clashes",
     "best_conversion_rates",
+    "calculate_bars",
     "custom_protocol_bars",
     "cyclic_arbitrage",
     "dollar_volumes",
@@ -27,19 +29,26 @@ WITH_A_ROUTE_FOR_HUGE_INPUT = [
     "sandwich_attacks",
     "swap_routes",
     "swap_slippage",
+    "verify_bar_digests",
 ]
 CASES = [(name, "ordinary") for name in sql.names()] + [(name, "huge") for name in WITH_A_ROUTE_FOR_HUGE_INPUT]
+CASES += [(name, "odd") for name in sql.names()]
+
+
+def folder_for(strategy: str) -> str:
+    """The sample tables, or their copy with nulls, repeated rows and repeated keys."""
+    return tables_named("odd" if strategy == "odd" else "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_tables):
+def results(request, spark):
     """The selected cases, run a few at a time in sessions of their own, as small jobs leave cores idle."""
 
     def run(name: str, strategy: str):
         session = spark.newSession()
         for key, value in AS_IF_HUGE.items() if strategy == "huge" else ():
             session.conf.set(key, value)
-        return to_table(ready_made_queries()[name](session, sample_tables))
+        return to_table(ready_made_queries()[name](session, folder_for(strategy)))
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
     cases = [(params["name"], params["strategy"]) for params in selected]
@@ -49,7 +58,9 @@ def results(request, spark, sample_tables):
 
 
 @pytest.mark.parametrize(("name", "strategy"), CASES)
-def test_query_matches_sql(results, sample_tables, name, strategy):
-    expected = run_sql(sample_tables, sql.statement(name))
-    assert expected.num_rows > 0
+def test_query_matches_sql(results, name, strategy):
+    if strategy == "odd" and not os.path.isdir(folder_for(strategy)):
+        pytest.skip("the sample tables have no odd copy")
+    expected = run_sql(folder_for(strategy), sql.statement(name))
+    assert expected.num_rows > 0 or strategy == "odd"
     assert_same_table(results[name, strategy].result(), expected)

@@ -49,7 +49,8 @@ def all_bars() -> list[tuple]:
 
 def test_runs_in_any_order_add_up_to_one_gap_free_history(spark, run, tmp_path):
     assert tuples(run(900, 1000).bars, "start_ts", "digest") == [(at(900), bar_digest(2))]
-    assert run(2900, 3100).bars_stored == 8
+    later = run(2900, 3100)
+    assert (later.calculation.rows_written, later.bars.count()) == (7, 8)
     assert tuples(run(0, 2000).bars, "start_ts", "n_trades", "digest") == all_bars()
 
     stores = Stores(spark, str(tmp_path / "out"))
@@ -61,7 +62,7 @@ def test_runs_in_any_order_add_up_to_one_gap_free_history(spark, run, tmp_path):
 
 
 def test_the_block_at_the_end_is_included_unless_clipped(run):
-    assert run(1700, 1800, clip=True).bars_stored == 0
+    assert run(1700, 1800, clip=True).bars.isEmpty()
     assert tuples(run(1700, 1800).bars, "start_ts") == [(at(1800),)]
 
 

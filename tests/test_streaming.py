@@ -12,14 +12,13 @@ from swapbars.operators import bars
 from swapbars.operators.trades import priced
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.queries import sql
-from swapbars.sources.tables import DailyTable
 from swapbars.streaming import aggregates, block_times
 from swapbars.streaming.board import PriceBoard
 from swapbars.streaming.feeds import Replay, play
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import stream_bars
-from tests.chains import TOPICS, V3_DEAR_POOL, V3_POOL, Chain, at, frame
-from tests.comparing import assert_same_table, run_sql, tuples
+from tests.chains import TOPICS, V3_DEAR_POOL, V3_POOL, Chain, frame
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -65,37 +64,35 @@ def test_stored_swaps_and_bars_survive_redelivery_and_a_repeated_batch(spark, ch
 
 
 def test_live_candles_survive_redelivery_and_a_repeated_batch(spark, chain, scrambled, tmp_path):
-    warehouse, schedule = chain.save(spark, tmp_path), Schedule(str(tmp_path / "checkpoint"))
-    updates = aggregates.candles(aggregates.live_trades(scrambled.stream(), warehouse), "1H")
-    table = DailyTable.for_rows(updates, str(tmp_path / "candles"), ["start_ts", *schemas.PAIR])
-    play(schedule.for_each_batch(updates, table.upsert), [scrambled], leave=1)
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    candles, schedule = aggregates.candles("1H"), Schedule(str(tmp_path / "checkpoint"))
+    play(candles.follow(scrambled.stream(), warehouse, stores, schedule), [scrambled], leave=1)
     forget_last_commit(schedule.checkpoint)
-    play(schedule.for_each_batch(updates, table.upsert), [scrambled])
+    play(candles.follow(scrambled.stream(), warehouse, stores, schedule), [scrambled])
 
-    expected = bars.make_bars(priced(warehouse.log_trades()), "1H", updates.columns[3:], by=schemas.PAIR)
-    assert_same_table(table.read(), expected.drop("end_ts"))
-
-
-def test_a_horizon_takes_logs_within_it_and_ignores_older_ones(spark, tmp_path):
-    chain = Chain()
-    early, newest, too_late, late = (chain.swap(block, 1, -1) for block in (1, 900, 2, 800))
-    warehouse, logs = chain.save(spark, tmp_path), deliveries(spark, [early, newest], [newest], [too_late, late, early])
-    updates = aggregates.candles(aggregates.live_trades(logs.stream(), warehouse, horizon="30 minutes"), "1H")
-    table = DailyTable.for_rows(updates, str(tmp_path / "candles"), ["start_ts", *schemas.PAIR])
-    play(Schedule(str(tmp_path / "checkpoint")).for_each_batch(updates, table.upsert), [logs])
-    assert tuples(table.read(), "start_ts", "n_trades") == [(at(0), 1), (at(7200), 1), (at(10_800), 1)]
+    expected = bars.make_bars(priced(warehouse.log_trades()), "1H", candles.measures, by=schemas.PAIR)
+    assert_same_table(candles.table(stores).read(), expected)
+    assert not Path(schedule.checkpoint, "state").exists()
 
 
 def test_the_board_is_not_set_back_by_late_or_repeated_logs(spark, chain, scrambled, tmp_path):
-    warehouse, board = chain.save(spark, tmp_path), PriceBoard(spark, str(tmp_path / "board"))
-    play(board.follow(scrambled.stream(), warehouse, Schedule(str(tmp_path / "checkpoint"))), [scrambled])
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    board = PriceBoard(spark, str(tmp_path / "board"))
+    play(board.follow(scrambled.stream(), warehouse, stores, Schedule(str(tmp_path / "checkpoint"))), [scrambled])
     assert_same_table(board.read(), run_sql(warehouse.folder, sql.statement("stream_latest_prices")))
 
 
-@pytest.mark.parametrize("horizon", [None, "2 days"])
-def test_swaps_and_blocks_find_each_other_in_either_order(spark, chain, scrambled, tmp_path, horizon):
-    warehouse, path = chain.save(spark, tmp_path), str(tmp_path / "matched")
+def test_swaps_and_blocks_find_each_other_in_either_order(spark, chain, scrambled, tmp_path):
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
     newest_first = Replay(warehouse.table("chain_blocks"), "if(block_number < 200, 2, if(block_number < 500, 1, 0))")
-    matched = block_times.match_block_times(scrambled.stream(), newest_first.stream(), warehouse, horizon)
-    play(Schedule(str(tmp_path / "checkpoint")).append_to_files(matched, path), [scrambled, newest_first])
-    assert_same_table(spark.read.parquet(path), run_sql(warehouse.folder, sql.statement("stream_block_time_match")))
+    feeds, schedule = [scrambled, newest_first], Schedule(str(tmp_path / "checkpoint"))
+    play(block_times.match_block_times(*(feed.stream() for feed in feeds), warehouse, stores, schedule), feeds)
+    expected = run_sql(warehouse.folder, sql.statement("stream_block_time_match"))
+    assert_same_table(block_times.matched_swaps(stores).read(), expected)
+
+
+def test_a_large_delivery_is_cut_into_batches_by_bytes(spark, tmp_path):
+    replay, sizes = Replay(spark.range(0, 40, 1, 4), "0"), []
+    schedule = Schedule(str(tmp_path / "checkpoint"))
+    play(schedule.for_each_batch(replay.stream(1), lambda batch: sizes.append(batch.count())), [replay])
+    assert sizes == [10] * 4

@@ -32,15 +32,20 @@ def test_appends_add_only_new_keys_and_leave_files_alone(spark, tmp_path):
     assert table.read(band=[]).isEmpty()
 
 
-def test_upserts_rewrite_only_the_days_they_touch(spark, tmp_path):
+def test_upserts_rewrite_only_the_hours_they_touch_unless_those_are_many(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "t"), BARS, ["name", "start_ts"])
-    table.upsert(frame(spark, BARS, [("a", at(0), 1), (None, at(DAY), 2), ("b", at(DAY), 3)]))
-    first_day = {file for file in table.read().inputFiles() if "2026-03-02" in file}
-    table.upsert(frame(spark, BARS, [(None, at(DAY), 20), ("c", at(2 * DAY), 4)]))
-    table.upsert(table.empty())
-    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", 4)]
-    assert first_day and first_day < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in table.superseded()] == ["day=2026-03-03"]
+    table.upsert(frame(spark, BARS, [("a", at(0), 1), (None, at(DAY), 2), ("b", at(DAY), 3), ("d", at(DAY + 3600), 5)]))
+    first_files = set(table.read().inputFiles())
+    assert table.upsert(frame(spark, BARS, [(None, at(DAY), 20), ("c", at(2 * DAY), 4)])) == 2
+    assert table.upsert(table.empty()) == 0
+    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", 4), ("d", 5)]
+    new_folders = {Path(file).parent.name for file in set(table.read().inputFiles()) - first_files}
+    assert new_folders == {"span=2026-03-03T00", "span=2026-03-04T00"}
+
+    table.upsert(frame(spark, BARS, [("d", at(DAY + 3600 * hour), 0) for hour in range(1, 24)]))
+    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", 4), *[("d", 0)] * 23]
+    unused = [Path(path).name for path in table.superseded()]
+    assert unused == ["_CONTENTS", "span=2026-03-03", "_CONTENTS", "span=2026-03-03T00"]
 
 
 def test_a_failed_merge_loses_no_bar_and_does_not_block_the_next(spark, tmp_path):
@@ -57,10 +62,9 @@ def test_a_failed_merge_loses_no_bar_and_does_not_block_the_next(spark, tmp_path
 def test_a_version_with_data_but_no_completion_mark_is_ignored(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "t"), BARS)
     table.replace(frame(spark, BARS, [("a", at(0), 1)]))
-    half_done = frame(spark, BARS, [("half", at(0), 1)]).write
-    half_done.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    half_done.parquet(f"{table.path}/version=000000002")
+    frame(spark, BARS, [("half", at(0), 1)]).write.parquet(f"{table.path}/version=000000002/rows")
+    Path(table.path, "version=000000002", "_CONTENTS").write_text('{"rows": 2')
     assert tuples(table.read(), "name") == [("a",)]
     table.replace(table.read().withColumn("volume", F.lit(5)))
     assert tuples(table.read(), "name", "volume") == [("a", 5)]
-    assert len(table.superseded()) == 1
+    assert {Path(path).parent.name for path in table.superseded()} == {"version=000000001", "version=000000002"}
