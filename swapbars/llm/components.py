@@ -21,11 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         with scratch_scope():
             lowest = settle(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
             spare = F.col("parent") != F.col("lowest")
+            near_end = F.when(spare, F.col("lowest")).otherwise(F.col("node"))
             moved = (
                 edges.join(lowest, "node")
                 .join(lowest.toDF("parent", "onward"), "parent", "left")
                 .select(
-                    *_downwards(F.when(spare, F.col("lowest")).otherwise(F.col("node")), F.coalesce("onward", "parent")),
+                    *_downwards(near_end, F.coalesce("onward", "parent")),
                     (spare | F.col("onward").isNotNull()).alias("moved"),
                 )
                 .where("node > parent")

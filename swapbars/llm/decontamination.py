@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ class LeakRules:
     # An item has leaked if this share of both its question and its answer is shared, or this many words in all.
     min_overlap: float = 0.6
     min_shared_words: int = 12
-    # The words of the items that are broadcast at once. Larger test sets take one scan of the corpus for each such part.
+    # The words of the items that are broadcast at once. Larger test sets take one scan of the corpus per part.
     max_index_words: int = 1_000_000
 
 
@@ -106,13 +107,13 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _with_leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """Add ``leaks`` to documents that are packed in a struct ``row``."""
-    rows, progress = rows.withColumn("leaks", F.array().cast(_LEAKS)), Slot()
-    for number, part in enumerate(_index_parts(items, rules)):
-        if number:
+    rows, progress, shared = rows.withColumn("leaks", F.array().cast(_LEAKS)), Slot(), None
+    for part in _index_parts(items, rules):
+        if shared:
             rows = settle(rows, progress)
             shared.destroy()
         shared = rows.sparkSession.sparkContext.broadcast(part)
-        rows = rows.withColumn("leaks", F.concat("leaks", _leak_finder(shared, rules)("row.text")))
+        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_in(F.col("row.text"), shared, rules)))
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
@@ -122,7 +123,8 @@ def _index_parts(items: DataFrame, rules: LeakRules) -> Iterator[wand.Index]:
     weighted = Slot()
     with scratch_scope():
         worded, n_words = settle_and_measure(
-            items.select(F.col("item_id").cast("long"), hashed("question").alias("asked"), hashed("answer").alias("told"))
+            items.select(F.col("item_id").cast("long"), "question", "answer")
+            .withColumns({"asked": hashed("question"), "told": hashed("answer")})
             .select("item_id", F.size("asked").alias("n_asked"), F.concat("asked", "told").alias("words"))
             .distinct()
             .withColumn("item", F.xxhash64("item_id", "n_asked", "words")),
@@ -185,7 +187,7 @@ def _build_index(items: pa.RecordBatch) -> wand.Index:
     }
 
 
-def _leak_finder(shared, rules: LeakRules):
+def _leaks_in(text: Column, shared: Broadcast, rules: LeakRules) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
@@ -195,7 +197,7 @@ def _leak_finder(shared, rules: LeakRules):
             yield pa.array([found for block in blocks for found in block], pa.list_(_LEAK_TYPE))
 
     # Marked so that the optimizer does not repeat the call for each use of its result.
-    return leaks.asNondeterministic()
+    return leaks.asNondeterministic()(text)
 
 
 def _search_block(texts: pa.Array, index: wand.Index, vocabulary: pd.Index, rules: LeakRules) -> list[list[tuple]]:

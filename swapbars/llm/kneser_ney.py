@@ -1,8 +1,8 @@
 """A sharded trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-A text is one sequence of words between boundary marks. A trigram ``u v w`` lives in a shard chosen by ``v`` and, if that
-word is frequent, also by ``u``. The bigrams ``v w`` are copied to the same shards. So one join by shard brings a word
-together with all the counts that its probability needs. Only the vocabulary and the unigrams are broadcast.
+A text is one sequence of words between boundary marks. A trigram ``u v w`` lives in a shard chosen by ``v`` and, if
+that word is frequent, also by ``u``. The bigrams ``v w`` are copied to the same shards. So one join by shard brings a
+word together with all the counts that its probability needs. Only the vocabulary and the unigrams are broadcast.
 """
 
 from __future__ import annotations
@@ -75,10 +75,11 @@ class TrigramModel:
                 .join(lanes, "shard")
                 .withColumns({"kind": F.lit(_WORDS_TO_SCORE), "lane": F.pmod(F.xxhash64("values"), "n_lanes")})
             )
-            joined = counts.unionByName(asked).repartition("shard", "lane").sortWithinPartitions("shard", "lane", "kind")
-            answers = joined.mapInArrow(lambda batches: _answer(batches, common.value, n_sums), PACKED)
+            joined = counts.unionByName(asked).repartition("shard", "lane")
+            in_order = joined.sortWithinPartitions("shard", "lane", "kind")
+            answers = in_order.mapInArrow(lambda batches: _answer(batches, common.value, n_sums), PACKED)
             sums = packed.unpack(packed.sum_shards(answers), "key", "cost", "n_words")
-            return settle(sums.select("key", (F.col("cost") / F.col("n_words") / _UNITS_PER_BIT).alias("bits_per_word")))
+            return settle(sums.selectExpr("key", f"cost / n_words / {_UNITS_PER_BIT} AS bits_per_word"))
 
         return reduce(DataFrame.union, map(score_wave, range(waves)))
 

@@ -182,7 +182,8 @@ def _gram_bits(grams: np.ndarray, tree: Tree) -> np.ndarray:
         found = arrays.find(level["grams"], endings)
         bits[pending] += arrays.take_or(level["bits"], found, 0.0)
         pending = pending[found < 0]
-        bits[pending] += arrays.take_or(level["escape"], arrays.find(level["contexts"], endings[found < 0] >> _BYTE), 0.0)
+        contexts = arrays.find(level["contexts"], endings[found < 0] >> _BYTE)
+        bits[pending] += arrays.take_or(level["escape"], contexts, 0.0)
     bits[pending] += novel_bits
     return bits
 

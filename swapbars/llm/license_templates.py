@@ -1,4 +1,4 @@
-"""How common licences are declared: by SPDX identifier, the names they go by and a telling part of their standard text."""
+"""Common licences by SPDX identifier: the names they go by and a telling part of their standard text."""
 
 from __future__ import annotations
 
@@ -84,10 +84,15 @@ TEXTS = {
     ),
 }
 
-_PHRASINGS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+_PHRASINGS = (
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+)
 
 TEMPLATES = (
     *TEXTS.items(),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
-    *((spdx_id, phrasing.format(name)) for spdx_id, names in NAMES.items() for name in names for phrasing in _PHRASINGS),
+    *((spdx_id, phrase.format(name)) for spdx_id, names in NAMES.items() for name in names for phrase in _PHRASINGS),
 )

@@ -119,22 +119,18 @@ def _unit_vectors(texts: DataFrame) -> DataFrame:
     terms = worded.select("passage", F.explode(F.array_compact(F.concat("words", pairs))).alias("term"))
     counts = settle(terms.groupBy("passage", "term").agg(F.count("*").alias("tf")))
     rarity = counts.groupBy("term").agg(F.log((n_texts + 1) / F.count("*")).alias("idf"))
-    weighted = settle(attach_summary(counts, rarity, ["term"]).selectExpr("passage", "term", "(1 + ln(tf)) * idf AS raw"))
+    weighted = settle(attach_summary(counts, rarity, ["term"]).withColumn("raw", F.expr("(1 + ln(tf)) * idf")))
     norms = weighted.groupBy("passage").agg(F.expr("sqrt(sum(raw * raw)) AS norm"))
     return settle(weighted.join(norms, "passage").selectExpr("passage", "term", "raw / norm AS weight", "norm"))
 
 
 def _inherited(own: DataFrame) -> DataFrame:
     """For each ``folder`` with files, what the nearest directory with licence files at or ``above`` it declares."""
+    licenses = F.sort_array(F.collect_set(F.coalesce("own.license", F.lit(UNRECOGNISED))))
     declared = (
         own.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_set(F.coalesce("own.license", F.lit(UNRECOGNISED)))), " AND ").alias(
-                "license"
-            ),
-            F.min("own.similarity").alias("similarity"),
-        )
+        .agg(F.array_join(licenses, " AND ").alias("license"), F.min("own.similarity").alias("similarity"))
     )
     depths = F.sequence(F.lit(0), F.size(F.split("folder", "/")))
     ancestors = own.select("folder").distinct().select("folder", F.explode(depths).alias("depth"))

@@ -96,7 +96,9 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """
     text = text_or_empty()
     count = F.arrow_udf(_count_texts, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
-    judged = F.transform(F.split(text, "\n"), lambda it: F.struct(it.alias("text"), rules.broken_rule(it).alias("rule")))
+    judged = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(line.alias("text"), rules.broken_rule(line).alias("rule"))
+    )
     failing = F.filter("lines", lambda line: line.rule.isNotNull())
     passing = F.filter("lines", lambda line: line.rule.isNull())
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -143,7 +143,7 @@ def _runs(parts: DataFrame) -> DataFrame:
 
 def _diverse_starts(texts: DataFrame, parts: DataFrame, window: int) -> DataFrame:
     """The starts of repeats that are maximal to the left in their documents, and not just in their pieces."""
-    wanted = parts.select("key", "copies", F.explode(F.transform("offsets", lambda it: it + F.col("start"))).alias("at"))
+    wanted = parts.selectExpr("key", "copies", "explode(transform(offsets, it -> start + it)) AS at")
     first = F.greatest(F.col("at") - 1, F.lit(0))
     starts = settle(
         _fetch(texts, wanted.withColumns({"start": first, "size": F.col("at") + window - first})).select(

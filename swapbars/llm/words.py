@@ -64,7 +64,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tup
 
 
 def hash_windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every ``size`` consecutive words of one text: their hashes, their first words' positions, their number by text."""
+    """Every ``size`` consecutive words of one text: their hashes, their starts, and their number by text."""
     n_windows = np.maximum(np.diff(bounds) - size + 1, 0)
     starts = ranges(bounds[:-1], n_windows)
     hashes = words

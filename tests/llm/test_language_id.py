@@ -98,7 +98,8 @@ def test_a_tie_goes_to_the_first_name_and_is_not_kept(spark):
 
 def test_without_training_texts_every_language_is_undetermined(spark):
     untrained = language_id.train_languages(documents(spark, []))
-    assert tuples(language_id.identify_languages(documents(spark, [(1, "a")]), untrained)) == [(1, "und", 0.0, None, False)]
+    verdicts = language_id.identify_languages(documents(spark, [(1, "a")]), untrained)
+    assert tuples(verdicts) == [(1, "und", 0.0, None, False)]
 
 
 def test_a_pruned_model_stays_within_its_bound_and_still_tells_languages_apart(spark, labelled):

@@ -51,9 +51,10 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
     counted = {text: terms(text) for text in {notice, *(text for _, text in TEMPLATES)}}
     spread = Counter(term for counts in counted.values() for term in counts)
+    idf = {term: math.log((len(counted) + 1) / n) for term, n in spread.items()}
 
     def unit_vector(text: str) -> dict:
-        raw = {term: (1 + math.log(n)) * math.log((len(counted) + 1) / spread[term]) for term, n in counted[text].items()}
+        raw = {term: (1 + math.log(n)) * idf[term] for term, n in counted[text].items()}
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
     own = unit_vector(notice)

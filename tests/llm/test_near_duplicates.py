@@ -68,7 +68,8 @@ def test_no_link_is_lost_or_invented_in_tangled_groups(spark, tangled, similarit
 
 def test_the_threshold_itself_links_and_odd_rows_have_their_groups(spark):
     long_text, similarity = prose(random.Random(11), 200_000), Similarity(3, 85)
-    counting = [" ".join(f"{letter}{n}" for n in range(size + 2)) for letter in "ab" for size in (100, 85 - (letter == "b"))]
+    n_shingles = [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
+    counting = [" ".join(f"{letter}{n}" for n in range(size + 2)) for letter, size in n_shingles]
     rows = [*enumerate(counting), (4, None), (5, None), (6, ""), (7, " \n"), (8, "Hi\tYOU"), (9, "hi you"), (10, "É")]
     rows += [(11, "é"), (12, long_text), (13, f"{long_text} more"), (14, "twice"), (14, "twice"), (15, "hi you")]
     rows += [(15, "another text"), (None, "hi you"), (None, "alone"), (4, None)]

@@ -98,10 +98,11 @@ def test_each_language_has_its_own_threshold_and_odd_rows_their_verdicts(spark,
     rows = [(n, f"{'w1 ' * 20}{prose(rng, n)}", "plain") for n in range(10)]
     rows += [(n, f"{'w1 ' * 20}{prose(rng, 2 * n)}", None) for n in range(10, 20)]
     rows += [(20, "w1 w2", "tied"), (20, "w1 w2", "tied"), (21, "w1 w2", "tied"), (None, "w1 " * 2_000_000, "long")]
-    verdicts = dicts(filter_by_perplexity(documents(spark, [*rows, (30, None, "plain"), (31, " ", "mute")]), model, 0.7))
+    rows += [(30, None, "plain"), (31, " ", "mute")]
+    verdicts = dicts(filter_by_perplexity(documents(spark, rows), model, 0.7))
     assert sorted(row["doc_id"] for row in verdicts if not row["kept"]) == [7, 8, 9, 17, 18, 19, 30, 31]
     assert sorted(row["doc_id"] for row in verdicts if row["perplexity"] is None) == [30, 31]
-    assert len(verdicts) == len(rows) + 2
+    assert len(verdicts) == len(rows)
 
 
 def test_empty_tables_on_either_side(spark, model):

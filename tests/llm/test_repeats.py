@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, in_order, prose
 
 def plainly_removed(rows: list[tuple], size: int) -> list[tuple]:
     contents = [(text or "").encode() for _, text in rows]
-    frequency = Counter(content[start : start + size] for content in contents for start in range(len(content) - size + 1))
+    frequency = Counter(content[at : at + size] for content in contents for at in range(len(content) - size + 1))
     results = []
     for (doc_id, _), content in zip(rows, contents):
         covered = bytearray(len(content))
@@ -77,7 +77,8 @@ def test_all_maximal_repeats_come_with_all_their_occurrences(spark, patchwork, m
 def test_odd_rows_and_repeats_of_just_the_least_length(spark):
     rng = random.Random(14)
     enough, too_short, split, long_text = prose(rng, 60)[:200], prose(rng, 60)[:199], prose(rng, 40), prose(rng, 40_000)
-    texts = [f"1{enough}2", f"3{enough}4", f"5{too_short}6", f"7{too_short}8", split, split[:150], split[150:], None, ""]
+    texts = [f"1{enough}2", f"3{enough}4", f"5{too_short}6", f"7{too_short}8"]
+    texts += [split, split[:150], split[150:], None, ""]
     rows = [*enumerate(texts), (20, long_text + long_text[60_000:140_000]), (None, enough), (0, "same id, other text")]
     result = removed(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"))
     assert result == plainly_removed(rows, 200)

@@ -84,7 +84,8 @@ def test_odd_rows_come_back_in_order_from_many_parts_and_shards(spark, definitio
     expected = whole_text_ids(definition, [text for _, text in rows])
     starts = accumulate(map(len, expected), initial=0)
     assert tuples(store.documents()) == [
-        (doc_id, start, len(ids), np.array(ids, "<u4").tobytes()) for (doc_id, _), start, ids in zip(rows, starts, expected)
+        (doc_id, start, len(ids), np.array(ids, "<u4").tobytes())
+        for (doc_id, _), start, ids in zip(rows, starts, expected)
     ]
     stream = np.concatenate(expected).astype("<u4")
     for start, stop in [(0, 1), (4, 5000), (len(stream) - 3000, len(stream) + 9), (7, 7)]:
@@ -104,5 +105,6 @@ def test_the_checksums_of_the_sample_tables(spark, definition, sample_tables, sa
     expected = whole_text_ids(definition, [row["text"] for row in rows])
     starts = accumulate(map(len, expected), initial=0)
     assert tuples(queries.stored_token_ids(spark, sample_tables)) == [
-        (row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for row, start, ids in zip(rows, starts, expected)
+        (row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for row, start, ids in zip(rows, starts, expected)
     ]
