@@ -43,40 +43,37 @@ _MIN_SHARDS = 8
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The sharded ``counts``, each shard's ``share`` of the words, and what all tasks have in ``common``."""
+    """The sharded ``counts``, the shards' ``shares`` of the words, and what all tasks have in ``common``."""
 
     counts: DataFrame
-    shares: DataFrame
+    shares: np.ndarray
     common: Broadcast
 
     def score(self, texts: DataFrame, waves: int = 3, task_bytes: int = 256 << 20) -> DataFrame:
         """``key, bits_per_word`` for the rows ``key, text`` that have words. The end of a text counts as a word.
 
         The corpus crosses the join in several ``waves``, of which only one is on disk at a time. A shard that would get
-        the words of more than ``task_bytes`` of text is copied to several tasks. Neither changes the result.
+        the words of more than ``task_bytes`` of text is copied, and each copy answers for some of the documents.
+        Neither changes the result.
         """
         wave_bytes = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / waves
-        n_lanes = F.greatest(F.ceil(F.col("share") * wave_bytes / task_bytes), F.lit(1))
-        lanes = lookup_table(self.shares.select("shard", n_lanes.alias("n_lanes")))
-        counts = self.counts.join(lanes, "shard").withColumn("lane", F.explode(F.expr("sequence(0, n_lanes - 1)")))
+        n_copies = np.maximum(np.ceil(self.shares * wave_bytes / task_bytes), 1).astype(np.int64)
+        copies = pa.table({"shard": arrays.owners_of(n_copies), "copy": np.arange(n_copies.sum())})
+        copied = self.counts.join(lookup_table(texts.sparkSession.createDataFrame(copies)), "shard")
+        counts, first_copies = copied.selectExpr("copy AS shard", "keys", "values", "kind"), arrays.bounds_of(n_copies)
         common, n_sums = self.common, max(math.ceil(wave_bytes / task_bytes), _MIN_SHARDS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, trigrams, n_words in _trigram_blocks(batches, common.value):
                 order = np.argsort(trigrams)
                 trigrams, askers = trigrams[order], np.repeat(block["key"].to_numpy(), n_words)[order]
-                yield packed.deal(trigrams, askers, _trigram_shards(trigrams, common.value))
+                shards, draws = _trigram_shards(trigrams, common.value), arrays.scramble(askers.view(np.uint64))
+                yield packed.deal(trigrams, askers, first_copies[shards] + draws.view(np.int64) % n_copies[shards])
 
         def score_wave(number: int) -> DataFrame:
-            asked = (
-                texts.select("key", "text")
-                .where(F.pmod(F.xxhash64("key"), F.lit(waves)) == number)
-                .mapInArrow(ask, PACKED)
-                .join(lanes, "shard")
-                .withColumns({"kind": F.lit(_WORDS_TO_SCORE), "lane": F.pmod(F.xxhash64("values"), "n_lanes")})
-            )
-            joined = counts.unionByName(asked).repartition("shard", "lane")
-            in_order = joined.sortWithinPartitions("shard", "lane", "kind")
+            wave = texts.select("key", "text").where(F.pmod(F.xxhash64("key"), F.lit(waves)) == number)
+            asked = wave.mapInArrow(ask, PACKED).withColumn("kind", F.lit(_WORDS_TO_SCORE))
+            in_order = counts.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "kind")
             answers = in_order.mapInArrow(lambda batches: _answer(batches, common.value, n_sums), PACKED)
             sums = packed.unpack(packed.sum_shards(answers), "key", "cost", "n_words")
             return settle(sums.selectExpr("key", f"cost / n_words / {_UNITS_PER_BIT} AS bits_per_word"))
@@ -120,7 +117,6 @@ def train_trigram_model(
         bigrams = settle(packed.sum_shards(trigrams.mapInArrow(count_bigram_contexts, PACKED)))
         smoothing, shares = _summarise(_tagged(bigrams, trigrams), layout.value)
         counts = settle(_tagged(packed.sum_shards(bigrams.mapInArrow(copy_to_trigrams, PACKED)), trigrams), result)
-    shares = spark.createDataFrame(pa.table({"shard": np.arange(len(shares)), "share": shares}))
     return TrigramModel(counts, shares, spark.sparkContext.broadcast(layout.value | smoothing))
 
 
@@ -264,7 +260,7 @@ def _answer(batches: Iterator[pa.RecordBatch], common: dict, n_sums: int) -> Ite
     def order_of(kind: int, rows: Iterator[dict]) -> _Order:
         return _Order(*packed.add_up(map(packed.entries, rows)), common["discounts"][kind])
 
-    for _, task in groupby(arrays.each_row(batches), itemgetter("shard", "lane")):
+    for _, task in groupby(arrays.each_row(batches), itemgetter("shard")):
         orders = [order_of(kind, iter(())) for kind in (_BIGRAMS, _TRIGRAMS)]
         for kind, rows in groupby(task, itemgetter("kind")):
             if kind == _WORDS_TO_SCORE:

@@ -1,6 +1,6 @@
 """Integer keys and values that cross a shuffle as compressed arrays, one row per sender and shard.
 
-A row per n-gram would be several times the size of the text. Packed, an n-gram takes about four bytes.
+A row per n-gram would be several times the size of the text. Packed, an n-gram takes about five bytes.
 """
 
 from __future__ import annotations

@@ -83,7 +83,7 @@ def test_scores_equal_the_textbook_model_however_the_join_is_split(spark, truste
 
 
 def test_a_frequent_word_is_spread_over_many_shards(model):
-    assert max(share for _, share in tuples(model.shares)) < 0.25
+    assert model.shares.max() < 0.25
 
 
 def test_a_bounded_vocabulary_is_one_with_a_higher_least_count(spark, trusted):
