@@ -107,7 +107,8 @@ def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each variant that has enough tokens in common with other lines of its leaf.
 
     A token's support is how often its leaf has it at that position. Of the tokens that a template must fix at the
-    least, the weakest tells how large the line's family is. A token is fixed if most of so many lines have it.
+    least, the weakest tells how large the line's family is. A token is fixed if most of so many lines have it,
+    and no fewer than ``min_documents``.
     """
     tokens = variants.select(*_VARIANT, "n_documents", F.posexplode(F.split("line", " ")).alias("place", "token"))
     tokens = tokens.withColumn("cell", F.xxhash64("leaf", "place", "token"))

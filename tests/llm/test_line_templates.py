@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 from swapbars.llm import queries
 from swapbars.llm.line_templates import drop_recurring_lines, find_recurring_lines
 from tests.comparing import dicts, tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, words_of
+
+
+def plainly_dropped(texts: dict[int, str]) -> dict[int, list[int]]:
+    """The numbers of each document's recurring lines, from a tree of dictionaries."""
+    leaves, uses = defaultdict(list), defaultdict(list)
+    for doc_id, text in texts.items():
+        for number, line in enumerate(text.split("\n")):
+            tokens = tuple("<*>" if re.search("[0-9@]|://", word) else word for word in words_of(line))
+            leaves[len(tokens), tokens[:2]].append((doc_id, number, tokens))
+    for (size, _), lines in leaves.items():
+        support = Counter(cell for _, tokens in {(row[0], row[2]) for row in lines} for cell in enumerate(tokens))
+        for doc_id, number, tokens in lines if size else ():
+            supports = [support[cell] for cell in enumerate(tokens)]
+            family = sorted(supports, reverse=True)[math.ceil(size * 60 / 100) - 1]
+            template = tuple(token if n >= 5 and 2 * n > family else "<*>" for token, n in zip(tokens, supports))
+            if family >= 5 and set(template) != {"<*>"}:
+                uses[template].append((doc_id, number))
+    recurring = {use for found in uses.values() if len({doc_id for doc_id, _ in found}) >= 5 for use in found}
+    return {n: [line for line in range(text.count("\n") + 1) if (n, line) in recurring] for n, text in texts.items()}
 
 
 def test_templates_are_generalised_and_prose_in_the_same_leaf_stays(spark, either_strategy):
@@ -50,4 +71,6 @@ def test_the_sample_documents_lose_their_common_lines_and_keep_their_own(spark,
     left = {line for row in cleaned for line in row["clean_text"].split("\n")}
     single = [line in left for line, n in spread.items() if n == 1]
     assert len(cleaned) == len(lines) and all(spread[line] < 5 for line in left)
+    expected = plainly_dropped({row["doc_id"]: row["text"] for row in sample_documents})
+    assert {row["doc_id"]: row["dropped_lines"] for row in cleaned} == expected
     assert sum(single) > 0.97 * len(single)
