@@ -59,7 +59,9 @@ class TokenStore:
             for block in arrays.row_blocks(batches, shard_bytes):
                 encoder = encoder or Encoder(definition.value)
                 ids, lengths = encoder.encode(block["text"], end_id)
-                yield _shard_row(offset, block["doc_id"], lengths, grammar.compress(ids, max(encoder.n_ids, end_id + 1)))
+                pa.default_memory_pool().release_unused()
+                compressed = grammar.compress(ids, max(encoder.n_ids, end_id + 1))
+                yield _shard_row(offset, block["doc_id"], lengths, compressed)
                 offset += len(ids)
 
         order = ["doc_id", F.xxhash64("text")]
@@ -71,7 +73,8 @@ class TokenStore:
         )
         sizes = {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": part_bytes,
-            "spark.sql.execution.arrow.maxBytesPerBatch": 4 * shard_bytes - shard_bytes // 4,
+            # A batch ends with the row that passes this size, and should still fit in one shard.
+            "spark.sql.execution.arrow.maxBytesPerBatch": shard_bytes - shard_bytes // 16,
         }
         with temporary_settings(self.spark, sizes):
             shards.write.options(**_FEW_ROWS_PER_GROUP).parquet(f"{self.folder}/shards")

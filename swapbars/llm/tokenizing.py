@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from swapbars.llm import arrays, words
 
-_WORDS_PER_CALL = 4096
 _MEMORY_BYTES = 64 << 20
+_WORDS_PER_CALL = 64
+_ID_LISTS = pa.list_(pa.uint32())
+# A space and Latin, Greek or Cyrillic letters: the tokenizer's pattern would not split this any further.
+_PLAIN_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ]+$"
+_SPACE_IN_TOKENS = "Ġ"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -29,13 +36,19 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _stops_at_words(json.loads(definition))
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._without_pattern = Tokenizer(self._tokenizer.model)
+        self._without_pattern.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self._tokenizer.get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._opens_word = np.zeros(self.n_ids, bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_SPACE_IN_TOKENS)]] = True
+        self._known = pa.table({"part": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and their number by text."""
@@ -43,29 +56,49 @@ class Encoder:
         is_cut = _word_ends(data) if self._cuts_at_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        part_ids = self._ids_of(arrays.binary_array(data, cuts))
+        parts = arrays.binary_array(data, cuts).dictionary_encode()
+        part_ids = self._ids_of(parts.dictionary.cast(pa.string())).take(parts.indices)
         id_bounds = part_ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
         return np.insert(part_ids.flatten().to_numpy(), id_bounds[1:], end_id), np.diff(id_bounds) + 1
 
-    def _ids_of(self, parts: pa.Array) -> pa.ListArray:
-        # Values are numbered in order of appearance, so the known parts keep their numbers.
-        numbered = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        numbers, new = numbered.indices[len(self._known) :], numbered.dictionary[len(self._known) :].cast(pa.string())
-        calls = (self._ask(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *calls])
-        if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._known, self._known_ids = numbered.dictionary, ids
-        return ids.take(numbers)
-
-    def _ask(self, parts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._known_ids.type)
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["part"], value_set=distinct)
+        remembered, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[remembered] = False
+        new = np.flatnonzero(is_new)
+        is_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = new[is_plain], new[~is_plain]
+        learned = pa.concat_arrays([self._ask_in_rows(distinct.take(plain)), self._ask_each(distinct.take(other))])
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, learned])
+        if self._known.nbytes < _MEMORY_BYTES:
+            entries = pa.table({"part": distinct.take(np.append(plain, other)), "ids": learned})
+            self._known = pa.concat_tables([self._known, entries])
+        return ids.take(np.argsort(np.concatenate([remembered, plain, other])))
+
+    def _ask_each(self, parts: pa.Array) -> pa.ListArray:
+        return pa.array([_ids(self._tokenizer, part) for part in parts.to_pylist()], _ID_LISTS)
+
+    def _ask_in_rows(self, plain: pa.Array) -> pa.ListArray:
+        """Many plain words in one call, at half the cost. That holds if every word's space still opens a token."""
+        if self._cuts_at_words:
+            rows = batched(plain.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            ids = np.fromiter(chain.from_iterable(_ids(self._without_pattern, "".join(row)) for row in rows), np.uint32)
+            starts = np.flatnonzero(self._opens_word[ids])
+            if len(starts) == len(plain):
+                return arrays.list_array(ids, np.append(starts, len(ids)))
+        return self._ask_each(plain)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _stops_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
