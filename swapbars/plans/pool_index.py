@@ -77,7 +77,12 @@ def build_pool_index(warehouse: Warehouse, stores: Stores) -> SearchReport:
     """Quarantine unusable catalog rows and pairs, and replace the pool index with what the others resolve to."""
     checked = check_inputs(warehouse)
     found = resolve_pools(*map(accepted, checked.values()), warehouse.table("pool_registry"))
-    side_by_side(stores.spark, lambda: stores.set_aside(checked), lambda: stores.pool_index.replace(found))
-    report = SearchReport(**search_counts(checked, stores.pool_index.read()).first().asDict())
+    *_, counts = side_by_side(
+        stores.spark,
+        lambda: stores.set_aside(checked),
+        lambda: stores.pool_index.replace(found),
+        lambda: search_counts(checked, found).first(),
+    )
+    report = SearchReport(**counts.asDict())
     log.info("%s", report)
     return report

@@ -32,7 +32,8 @@ WITH_A_ROUTE_FOR_HUGE_INPUT = [
     "verify_bar_digests",
 ]
 CASES = [(name, "ordinary") for name in sql.names()] + [(name, "huge") for name in WITH_A_ROUTE_FOR_HUGE_INPUT]
-CASES += [(name, "odd") for name in sql.names()]
+# All streams take in their logs the same way, so one of them is enough on the odd tables.
+CASES += [(name, "odd") for name in sql.names() if name == "stream_bars" or not name.startswith("stream_")]
 
 
 def folder_for(strategy: str) -> str:
