@@ -64,14 +64,15 @@ def use_swaps(
     return UpdateReport(written, *left_out)
 
 
-def use_logs(warehouse: Warehouse, stores: Stores, use: Callable[[Warehouse], object]) -> None:
+def use_logs(warehouse: Warehouse, stores: Stores, use: Callable[[Warehouse], object], new_pools: bool) -> None:
     """Call ``use`` with a view that has the warehouse's logs and the held ones of pools that have become known.
 
-    A stream sees each log only once, so it holds on to the swap events of all other addresses.
+    A stream sees each log only once, so it holds on to the swap events of all other addresses. They are looked at
+    only when there may be ``new_pools``.
     """
     backlog, logs = stores.backlog("logs"), warehouse.table("chain_logs").select(*stores.held_logs.columns)
     known = warehouse.known_pools().select("pool_address")
-    ready, bands = _ready(backlog, known)
+    ready, bands = _ready(backlog, known) if new_pools else (None, [])
 
     def of_pools(rows: DataFrame, pools: DataFrame, how: str) -> DataFrame:
         return rows.selectExpr("*", "lower(address) AS pool_address").join(pools, "pool_address", how)
@@ -82,8 +83,10 @@ def use_logs(warehouse: Warehouse, stores: Stores, use: Callable[[Warehouse], ob
         if stores.held_logs.append(unknown):
             _add(backlog, unknown.selectExpr(BLOCK_BAND, "bigint(NULL)", "pool_address"))
 
-    released = of_pools(stores.held_logs.read(block_band=bands), ready, "left_semi").drop("pool_address")
-    side_by_side(stores.spark, lambda: use(warehouse.with_tables(chain_logs=logs.unionByName(released))), hold_unknown)
+    if bands:
+        released = of_pools(stores.held_logs.read(block_band=bands), ready, "left_semi").drop("pool_address")
+        warehouse = warehouse.with_tables(chain_logs=logs.unionByName(released))
+    side_by_side(stores.spark, lambda: use(warehouse), hold_unknown)
     if bands:
         backlog.replace(backlog.read().subtract(ready))
 
@@ -120,4 +123,4 @@ def _note_unusable(backlog: SnapshotTable, swaps: DataFrame, pools: DataFrame) -
 
 
 def _add(backlog: SnapshotTable, entries: DataFrame) -> None:
-    backlog.replace(backlog.read().union(entries).distinct())
+    backlog.replace(backlog.read().union(entries).distinct(), is_balanced=True)

@@ -169,10 +169,13 @@ class SnapshotTable(_VersionedTable):
         contents = self._contents()
         return self._read_folders([self._folder(part, contents) for part in contents])
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make these rows, which may derive from the table itself, its content. Returns their number."""
+    def replace(self, rows: DataFrame, is_balanced: bool = False) -> int:
+        """Make these rows, which may derive from the table itself, its content. Returns their number.
+
+        Rows that come evenly from a shuffle need no other before they are written.
+        """
         with self._new_version({}) as folder:
-            return self._write(rows, f"{folder}/rows", "errorifexists", {})
+            return self._write(rows, f"{folder}/rows", "errorifexists", {}, is_balanced)
 
 
 @dataclass(frozen=True)

@@ -68,13 +68,15 @@ class Warehouse:
             view._pools = _PoolLookups()
         return view
 
-    def refresh(self) -> None:
-        """Look at the folder anew, to see the files that came since. The pools are rebuilt only if theirs changed."""
+    def refresh(self) -> bool:
+        """Look at the folder anew, to see the files that came since. Returns whether the pools must be rebuilt."""
         self._read.cache_clear()
         files = [filesystem.describe_files(self.spark, self.path_of(name)) for name in sorted(_POOL_TABLES)]
-        if files != self._pools.files:
-            self._pools.files = files
-            self._pools.built.clear()
+        if files == self._pools.files:
+            return False
+        self._pools.files = files
+        self._pools.built.clear()
+        return True
 
     def only_pools(self, index: DataFrame) -> Warehouse:
         """A view that knows only the pools whose ``pool_address`` is listed, each once."""

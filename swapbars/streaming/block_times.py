@@ -16,7 +16,7 @@ from swapbars.schemas import LOG_KEY
 from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.sinks import Schedule
-from swapbars.streaming.stores import save_batch
+from swapbars.streaming.stores import BatchSaver
 
 _SCHEMA = (
     "tx_hash STRING, log_index BIGINT, pool_address STRING, block_number BIGINT, block_ts TIMESTAMP, lag_seconds BIGINT"
@@ -42,9 +42,11 @@ def match_block_times(
     def match(current: Warehouse, extracted: Extraction) -> None:
         use_swaps(current, stores, "matched_swaps", extracted, current.known_pools(), append_timed)
 
+    saver = BatchSaver(stores, match)
+
     def save(batch: DataFrame) -> None:
         headers.append_new(batch.where("block_ts IS NOT NULL").select(*headers.columns).distinct())
         with_headers = warehouse.with_tables(chain_blocks=headers.read())
-        save_batch(batch.where("block_ts IS NULL").drop("block_ts"), with_headers, stores, match)
+        saver.save(batch.where("block_ts IS NULL").drop("block_ts"), with_headers)
 
     return schedule.for_each_batch(logs.unionByName(blocks, allowMissingColumns=True), save)

@@ -24,24 +24,31 @@ from swapbars.streaming.sinks import Schedule
 Update = Callable[[Warehouse, Extraction], object]
 
 
-def save_batch(logs: DataFrame, warehouse: Warehouse, stores: Stores, *updates: Update) -> None:
-    """Store the new swaps of a batch of logs, and then run the updates."""
-
-    def extract(current: Warehouse) -> None:
-        with extraction(current, stores) as extracted:
-            for update in updates:
+class BatchSaver:
+    """Stores the new swaps of each batch of one running query, and then runs the updates."""
+
+    def __init__(self, stores: Stores, *updates: Update) -> None:
+        self._stores, self._updates, self._is_first = stores, updates, True
+
+    def save(self, logs: DataFrame, warehouse: Warehouse) -> None:
+        """Take in a batch. Before a query's first one, pools may have been added unseen."""
+        new_pools = warehouse.refresh() or self._is_first
+        with scratch_scope():
+            use_logs(warehouse.with_tables(chain_logs=logs), self._stores, self._extract, new_pools)
+        self._is_first = False
+
+    def _extract(self, current: Warehouse) -> None:
+        with extraction(current, self._stores) as extracted:
+            for update in self._updates:
                 update(current, extracted)
 
-    warehouse.refresh()
-    with scratch_scope():
-        use_logs(warehouse.with_tables(chain_logs=logs), stores, extract)
-
 
 def stream_swaps(
     logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule, *updates: Update
 ) -> StreamingQuery:
     """Append each arriving swap to the swap store exactly once, quarantine undecodable logs, and run the updates."""
-    return schedule.for_each_batch(logs, lambda batch: save_batch(batch, warehouse, stores, *updates))
+    saver = BatchSaver(stores, *updates)
+    return schedule.for_each_batch(logs, lambda batch: saver.save(batch, warehouse))
 
 
 def stream_bars(
