@@ -21,6 +21,8 @@ _ID_LISTS = pa.list_(pa.uint32())
 # A space and Latin, Greek or Cyrillic letters: the tokenizer's pattern would not split this any further.
 _PLAIN_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ]+$"
 _SPACE_IN_TOKENS = "Ġ"
+# Up to here, ASCII has only blanks, control characters and the commonest marks.
+_LAST_MARK = "/"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -103,14 +105,14 @@ def _stops_at_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or min(token["content"]) <= _LAST_MARK
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The gaps between bytes that no token spans: a blank after a non-blank, and a comma or stop after a letter."""
+    """The gaps between bytes that no token spans: a blank after a non-blank, and a mark after a letter."""
     in_word = words.not_blank(data)
     solid = data > 0x20
     # All white space beyond ASCII has the first byte C2, E1, E2 or E3.
@@ -118,5 +120,5 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     solid[2:] &= data[:-2] - np.uint8(0xE1) > 2
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = (solid[:-1] & ~in_word[1:]) | (letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+    ends[1:-1] = (solid[:-1] & ~in_word[1:]) | (letter[:-1] & (data[1:] <= ord(_LAST_MARK)))
     return ends
