@@ -13,6 +13,7 @@ Texts are UTF-8 bytes, positions count from 0, and a repeat never crosses the en
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from swapbars.llm import arrays, suffixes
 from swapbars.llm.frames import RowKeys, settle, settle_and_measure, text_or_empty
-from swapbars.scale.joins import attach_summary
+from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope
 
 _PIECE = ["anchor", "piece"]
@@ -60,35 +61,68 @@ def find_maximal_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int
     """Every occurrence of every maximal repeat of at least ``min_bytes``, as ``repeat_id, length, doc_id, start``.
 
     A repeat is maximal if one more byte on either side would cost it an occurrence. The pieces show where such repeats
-    can start and how far they can go. Spark sorts those suffixes at that full length, equal ones once, and a second
-    scan streams over them. Repeats nest, so text with a very short period has a number of rows that is quadratic in
-    its length; ``remove_repeats`` has no such case. A repeated row gives each of its occurrences again.
+    can start and how far they can go. Spark sorts those suffixes at that full length, equal ones once, and they are
+    scanned again in blocks of ``max_pieces``, however many begin alike. Repeats nest, so text with a very short period
+    has a number of rows that is quadratic in its length; ``remove_repeats`` has no such case. A repeated row gives each
+    of its occurrences again.
     """
     texts, result = RowKeys(docs).texts(), Slot()
     with scratch_scope():
         parts = settle(_repeated_parts(texts, min_bytes, max_pieces))
         wanted = _to_end_of_run(_diverse_starts(texts, parts, min_bytes), _runs(parts))
         places = settle(_fetch(texts, wanted).withColumn("suffix", F.xxhash64("text", "before")))
-        ranked = settle(
-            places.groupBy("head", "suffix", "text", "before")
-            .agg(F.sum("copies").alias("copies"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("head").orderBy("text", "before")).cast("long"))
-        )
-        in_order = ranked.repartition("head").sortWithinPartitions("head", "rank")
-        members = in_order.mapInArrow(partial(suffixes.scan_suffixes, window=min_bytes), suffixes.INTERVALS).select(
-            F.xxhash64("head", "first", "length").alias("repeat_id"),
-            "length",
-            "head",
-            F.explode(F.sequence("first", "last")).alias("rank"),
+        distinct = places.groupBy("head", "suffix", "text", "before").agg(F.sum("copies").alias("copies"))
+        ranked, n_suffixes = _suffix_array(distinct)
+        members = (
+            _intervals(ranked, n_suffixes, min_bytes, max_pieces)
+            .withColumn("repeat_id", F.xxhash64("first", "length"))
+            .withColumn("first", F.explode(F.sequence("first", "last", F.lit(max_pieces))))
+            .repartition("repeat_id", "first")
+            .withColumn("rank", F.explode(F.sequence("first", F.least("last", F.col("first") + max_pieces - 1))))
         )
         occurrences = (
-            members.join(ranked.select("head", "rank", "suffix"), ["head", "rank"])
+            members.join(ranked.select("head", "rank", "suffix"), "rank")
             .join(places.select("head", "suffix", "key", "start"), ["head", "suffix"])
             .join(texts.select("key", F.explode(F.array_repeat("doc_id", F.col("copies").cast("int")))), "key")
         )
         return settle(occurrences.select("repeat_id", "length", F.col("col").alias("doc_id"), "start"), result)
 
 
+def _suffix_array(distinct: DataFrame) -> tuple[DataFrame, int]:
+    """The suffixes with their ``rank``, and their number. They are sorted by range, so a frequent head spans tasks."""
+    in_order = distinct.orderBy("head", "text", "before")
+    numbered, n_suffixes = settle_and_measure(
+        in_order.withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}), "count(*)"
+    )
+    parts = numbered.groupBy("part").agg(F.count("*").alias("size"), F.max("number").alias("highest"))
+    # This window sees one row per sorting task.
+    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - 1 - F.col("highest")).alias("shift"))
+    return numbered.join(lookup_table(shifts), "part").withColumn("rank", F.col("number") + F.col("shift")), n_suffixes
+
+
+def _intervals(ranked: DataFrame, n_suffixes: int, window: int, block_size: int) -> DataFrame:
+    """``first, last, length`` of the maximal repeats of a suffix array.
+
+    Each block closes the intervals that lie within it and leaves a stack of the others, about one node for each depth.
+    Neighbouring stacks are scanned as one block in turn, until a single block is left.
+    """
+    n_blocks, n_merged = math.ceil(n_suffixes / block_size), max(math.isqrt(block_size), 2)
+    own_and_next = F.expr(f"sequence(rank DIV {block_size}, least((rank + 1) DIV {block_size}, {n_blocks - 1}))")
+    blocks = ranked.select(F.explode(own_and_next).alias("block"), "rank", "text", "before", "copies")
+    scan = partial(suffixes.scan_suffixes, window=window, n_blocks=n_blocks)
+    levels = [settle(_by_block(blocks, "rank").mapInArrow(scan, suffixes.SCANNED))]
+    while n_blocks > 1:
+        stacks = levels[-1].where("place IS NOT NULL").withColumnRenamed("block", "origin")
+        blocks = stacks.withColumn("block", F.expr(f"origin DIV {n_merged}"))
+        levels.append(settle(_by_block(blocks, "origin", "place").mapInArrow(suffixes.scan_stacks, suffixes.SCANNED)))
+        n_blocks = math.ceil(n_blocks / n_merged)
+    return reduce(DataFrame.union, levels).where("place IS NULL").selectExpr("first", "last", "common AS length")
+
+
+def _by_block(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", *order)
+
+
 def _repeated_parts(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
     """``key, copies, start, offsets, reach`` for every piece of the texts in which a suffix array found a repeat."""
     if window < 8:

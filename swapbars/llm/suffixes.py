@@ -8,8 +8,8 @@ windows that share their anchor.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
-from typing import Any
+from itertools import batched, chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,36 +19,40 @@ from swapbars.llm import arrays, words
 
 PIECES = "anchor long, piece long, key long, start long, size long, copies long"
 REPEATED_PARTS = "anchor long, piece long, offsets array<long>, reach long"
-INTERVALS = "head long, first long, last long, length long"
+# A closed interval and its length has no ``place``. With one, the row is a node on the stack that its block left.
+SCANNED = "block long, place long, first long, last long, common long, before long"
 
 # Stands for the byte before suffixes that differ in it, or before the start of a text.
 DIVERSE = -1
 
+# A stretch of the suffix array: its first and last rank, the length shared with the stretch before, the byte before it.
+Node = tuple[int, int, int, int]
+
+_END: Node = (-1, -1, 0, DIVERSE)
 _WINDOWS_AT_ONCE = 1 << 16
 _SCAN_BYTES = 1 << 19
+_SCANNED_TYPE = pa.struct({field.split()[0]: pa.int64() for field in SCANNED.split(",")})
+
 
+def maximal_intervals(nodes: Iterable[Node], stack: list[Node]) -> Iterator[tuple[int, int, int]]:
+    """The maximal repeats in a suffix array, as the first and last rank of their occurrences and their length.
 
-def maximal_intervals(suffixes: Iterable[tuple[Any, bytes, int, int]], window: int) -> Iterator[tuple[Any, Any, int]]:
-    """The maximal repeats among sorted suffixes, each given as its label, its bytes, the byte before it and its copies.
+    The stack holds the open nodes of the tree of common-prefix intervals. Two of them merge when they share as much
+    with each other as with their neighbours. If they share more, they are all occurrences of a string that cannot be
+    extended to the right, which is reported unless they all follow the same byte.
 
-    A stack holds the open nodes of the tree of common-prefix intervals. Every node is a string that cannot be extended
-    to the right, and it is reported on closing if its suffixes do not all follow the same byte. Yields the labels of
-    its first and last suffix, between which lie all its occurrences, and its length.
+    The nodes may be any stretch of the array. What is left on the stack then stands for it in the scan of a longer one.
     """
-    stack: list[list] = [[0, None, DIVERSE]]
-    last, carried = None, DIVERSE
-    for label, common, before in _common_prefixes(suffixes, window):
-        first = last
-        while common < stack[-1][0]:
-            length, first, left = stack.pop()
-            carried = left if left == carried else DIVERSE
-            if carried == DIVERSE:
+    for node in nodes:
+        following = node[2]
+        while len(stack) > 1 and following <= stack[-1][2] >= stack[-2][2]:
+            _, last, length, other_before = stack.pop()
+            first, _, preceding, before = stack[-1]
+            before = before if before == other_before else DIVERSE
+            stack[-1] = first, last, preceding, before
+            if before == DIVERSE and following < length > preceding:
                 yield first, last, length
-        if common > stack[-1][0]:
-            stack.append([common, first, carried])
-        elif stack[-1][2] != carried:
-            stack[-1][2] = DIVERSE
-        last, carried = label, before
+        stack.append(node)
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], window: int, anchor_size: int) -> Iterator[pa.RecordBatch]:
@@ -90,31 +94,51 @@ def scan_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             yield _scan_block(batch[groups[part.start] : groups[part.stop]], window)
 
 
-def scan_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The ``INTERVALS`` of ranks of rows ``head, rank, text, before, copies``, which stream by in sorted order."""
-    columns = (batch.select(["head", "rank", "text", "before", "copies"]).to_pydict().values() for batch in batches)
-    suffixes = (((head, rank), *rest) for values in columns for head, rank, *rest in zip(*values))
-    intervals = ((*first, last[1], length) for first, last, length in maximal_intervals(suffixes, window))
-    for some in batched(intervals, 10_000):
-        yield pa.record_batch(list(map(list, zip(*some))), ["head", "first", "last", "length"])
+def scan_suffixes(batches: Iterator[pa.RecordBatch], window: int, n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """``SCANNED`` blocks of sorted suffixes. All but the first block begin with the last suffix of the one before."""
+
+    def leaves(block: int, suffixes: Iterator[tuple]) -> Iterator[Node]:
+        return chain(islice(_leaves(suffixes, window), block > 0, None), [_END] * (block == n_blocks - 1))
+
+    blocks = _blocks(batches, ["rank", "text", "before", "copies"])
+    return _scanned((block, leaves(block, suffixes)) for block, suffixes in blocks)
+
+
+def scan_stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``SCANNED`` blocks of the nodes that shorter blocks have left, which come in the order of the suffix array."""
+    return _scanned(_blocks(batches, ["first", "last", "common", "before"]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    rows = (row for batch in batches for row in zip(*batch.select(["block", *names]).to_pydict().values()))
+    return ((block, (row[1:] for row in own)) for block, own in groupby(rows, itemgetter(0)))
+
+
+def _scanned(blocks: Iterable[tuple[int, Iterable[Node]]]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for block, nodes in blocks:
+            stack: list[Node] = []
+            yield from ((block, None, *interval, DIVERSE) for interval in maximal_intervals(nodes, stack))
+            yield from ((block, place, *node) for place, node in enumerate(stack))
+
+    return (pa.RecordBatch.from_struct_array(pa.array(some, _SCANNED_TYPE)) for some in batched(rows(), 10_000))
 
 
-def _common_prefixes(suffixes: Iterable[tuple[Any, bytes, int, int]], window: int) -> Iterator[tuple[Any, int, int]]:
-    """Each suffix with the length that it shares with the one before, or 0 if that is less than a window.
+def _leaves(suffixes: Iterable[tuple[int, bytes, int, int]], window: int) -> Iterator[Node]:
+    """The nodes of sorted suffixes, each given as its rank, its bytes, the byte before it and its copies.
 
-    A suffix with copies comes twice, which is enough to make it a repeat. A last entry closes all intervals.
+    Less than a window in common counts as nothing. A suffix with copies comes twice, which makes it a repeat.
     """
     previous = b""
-    for label, suffix, before, copies in suffixes:
+    for rank, suffix, before, copies in suffixes:
         common = 0
         if suffix[:window] == previous[:window]:
             size = min(len(suffix), len(previous))
             common = size - ((int.from_bytes(suffix[:size]) ^ int.from_bytes(previous[:size])).bit_length() + 7) // 8
-        yield label, common, before
+        yield rank, rank, common, before
         if copies > 1:
-            yield label, len(suffix), before
+            yield rank, rank, len(suffix), before
         previous = suffix
-    yield None, 0, DIVERSE
 
 
 def _scan_block(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -135,8 +159,8 @@ def _scan_block(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     texts = (content[start:stop] for start, stop in zip(starts.tolist(), bounds[owners + 1].tolist()))
     suffix_array = sorted(zip(texts, before[chosen].tolist(), copies[chosen].tolist(), range(len(chosen))))
-    ranked = ((rank, *suffix[:3]) for rank, suffix in enumerate(suffix_array))
-    first, last, length = np.array(list(maximal_intervals(ranked, window)), np.int64).reshape(-1, 3).T
+    leaves = _leaves(((rank, *suffix[:3]) for rank, suffix in enumerate(suffix_array)), window)
+    first, last, length = np.array(list(maximal_intervals(chain(leaves, [_END]), [])), np.int64).reshape(-1, 3).T
 
     occurrences = np.array([suffix[3] for suffix in suffix_array], np.int64)[arrays.ranges(first, last - first + 1)]
     longest = np.zeros(len(chosen), np.int64)

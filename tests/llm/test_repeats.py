@@ -6,12 +6,17 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import batched, product
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from swapbars.llm import queries
 from swapbars.llm.repeats import find_maximal_repeats, remove_repeats
+from swapbars.llm.suffixes import DIVERSE, maximal_intervals
+from swapbars.session import temporary_settings
 from tests.comparing import dicts, tuples
 from tests.llm.corpora import documents, in_order, prose
 
@@ -48,6 +53,13 @@ def removed(docs, **options) -> list[tuple]:
     return in_order((row["doc_id"], row["n_bytes"], own, row["kept_bytes"]) for row, own in zip(rows, spans))
 
 
+def maximal_repeats(docs, min_bytes: int, max_pieces: int) -> list[tuple]:
+    groups = defaultdict(list)
+    for repeat, length, *place in tuples(find_maximal_repeats(docs, min_bytes, max_pieces)):
+        groups[repeat, length].append(tuple(place))
+    return sorted((length, places) for (_, length), places in groups.items())
+
+
 @pytest.fixture(scope="module")
 def patchwork() -> list[tuple]:
     """Texts sewn from overlapping cuts of one string over a tiny alphabet, periodic texts, and a repeated row."""
@@ -66,12 +78,27 @@ def test_exactly_the_repeated_bytes_go(spark, patchwork, max_pieces):
 
 @pytest.mark.parametrize("max_pieces", [8000, 2])
 def test_all_maximal_repeats_come_with_all_their_occurrences(spark, patchwork, max_pieces):
-    groups = defaultdict(list)
-    for repeat, length, *place in tuples(find_maximal_repeats(documents(spark, patchwork), 24, max_pieces)):
-        groups[repeat, length].append(tuple(place))
     expected = plain_maximal_repeats(patchwork, 24)
     assert len(expected) > 100
-    assert sorted((length, places) for (_, length), places in groups.items()) == expected
+    assert maximal_repeats(documents(spark, patchwork), 24, max_pieces) == expected
+
+
+def test_suffixes_that_all_begin_alike_may_span_tasks_and_blocks(spark):
+    endings = ["".join(letters) for letters in product("ab", repeat=6)]
+    rows = [(n, f"{n % 7}one opening that every document has{endings[n // 2]}") for n in range(2 * len(endings))]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert maximal_repeats(documents(spark, rows), 24, 16) == plain_maximal_repeats(rows, 24)
+
+
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(DIVERSE, 1)), max_size=60), st.integers(1, 30))
+def test_the_stacks_of_blocks_are_small_and_stand_for_them(entries, block_size):
+    nodes = [(rank, rank, *entry) for rank, entry in enumerate([(0, 0), *entries, (0, 0)])]
+    found, left_over = [], []
+    for block in batched(nodes, block_size):
+        found += maximal_intervals(block, stack := [])
+        left_over += stack
+        assert len(stack) <= 2 * len({common for _, _, common, _ in block}) + 1
+    assert sorted([*found, *maximal_intervals(left_over, [])]) == sorted(maximal_intervals(nodes, []))
 
 
 def test_odd_rows_and_repeats_of_just_the_least_length(spark):
