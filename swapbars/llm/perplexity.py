@@ -2,24 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapbars.llm.frames import RowKeys, settle
-from swapbars.llm.kneser_ney import TrigramModel
+from swapbars.llm.frames import RowKeys, settle, text_or_empty
+from swapbars.llm.kneser_ney import TrigramModel, train_trigram_model
 from swapbars.scale.joins import join_null_safe, lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope
 
 _STEPS_PER_BIT = 1024
 
 
-def filter_by_perplexity(docs: DataFrame, model: TrigramModel, quantile: float = 0.9) -> DataFrame:
+@dataclass(frozen=True)
+class HeldOutModels:
+    """For each fold of the texts, a model of the trusted texts of all other folds."""
+
+    models: list[TrigramModel]
+
+    def score(self, texts: DataFrame, waves: int = 2) -> DataFrame:
+        """Like ``TrigramModel.score``, each text by the model that has not seen it."""
+        fold = _fold(len(self.models))
+        scores = (model.score(texts.where(fold == number), waves) for number, model in enumerate(self.models))
+        return reduce(DataFrame.union, scores)
+
+
+def train_held_out(trusted: DataFrame, n_folds: int = 2) -> HeldOutModels:
+    """Models for a corpus that holds the trusted texts itself.
+
+    A single model knows those by heart. Their perplexity would be a small fraction of that of like texts, and would
+    pull the quantiles down. Folds go by a hash of the text, so its exact copies are held out with it.
+    """
+    if n_folds < 2:
+        raise ValueError("holding texts out takes at least two folds")
+    return HeldOutModels([train_trigram_model(trusted.where(_fold(n_folds) != number)) for number in range(n_folds)])
+
+
+def filter_by_perplexity(docs: DataFrame, model: TrigramModel | HeldOutModels, quantile: float = 0.9) -> DataFrame:
     """Score every document, and keep those up to a quantile of the perplexities of their ``lang``.
 
     Quantiles come from a histogram of all documents, so no language is sorted in one task. The ``threshold`` is the end
     of the step, 0.07% wide, that holds the quantile, and ties stay together. A null language is a language. A document
-    without words has a null perplexity and is not kept. Documents that the model was trained on score lower than like
-    documents that it has not seen.
+    without words has a null perplexity and is not kept. If the trusted texts are among the documents, take the model
+    from ``train_held_out``.
 
     Returns ``doc_id, lang, perplexity, threshold, kept``.
     """
@@ -44,3 +71,7 @@ def filter_by_perplexity(docs: DataFrame, model: TrigramModel, quantile: float =
         F.pow(F.lit(2.0), "max_bits").alias("threshold"),
         F.coalesce(F.col("bits_per_word") <= F.col("max_bits"), F.lit(False)).alias("kept"),
     )
+
+
+def _fold(n_folds: int) -> Column:
+    return F.pmod(F.xxhash64(text_or_empty()), F.lit(n_folds))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from swapbars.llm import decontamination, language_id, line_rules, line_templates, mixing, near_duplicates, repeats
 from swapbars.llm.frames import read_table
-from swapbars.llm.kneser_ney import train_trigram_model
-from swapbars.llm.perplexity import filter_by_perplexity
+from swapbars.llm.perplexity import filter_by_perplexity, train_held_out
 from swapbars.llm.sketches import Similarity
 from swapbars.llm.token_store import TokenStore, with_checksums
 from swapbars.llm.tokenizing import read_tokenizer
@@ -58,10 +57,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of those labelled good and harmless, and whether it is kept."""
+    """Every document's perplexity under a model of others labelled good and harmless, and whether it is kept."""
     docs = read_table(spark, folder, "documents")
     approved = read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    return filter_by_perplexity(docs, train_trigram_model(docs.join(lookup_table(approved), "doc_id", "semi")))
+    return filter_by_perplexity(docs, train_held_out(docs.join(lookup_table(approved), "doc_id", "semi")))
 
 
 def without_template_lines(spark: SparkSession, folder: str) -> DataFrame:

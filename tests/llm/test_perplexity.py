@@ -11,7 +11,7 @@ import pytest
 
 from swapbars.llm import queries
 from swapbars.llm.kneser_ney import train_trigram_model
-from swapbars.llm.perplexity import filter_by_perplexity
+from swapbars.llm.perplexity import filter_by_perplexity, train_held_out
 from tests.comparing import dicts, tuples
 from tests.llm.corpora import documents, prose, words_of
 
@@ -82,6 +82,14 @@ def test_scores_equal_the_textbook_model_however_the_join_is_split(spark, truste
     assert scores == pytest.approx({n: textbook.bits_per_word(text) for n, text in enumerate(texts)}, abs=1e-6)
 
 
+def test_held_out_models_score_a_text_and_its_copies_without_having_seen_them(spark, trusted):
+    docs = documents(spark, enumerate([*trusted, *trusted[:20]])).selectExpr("doc_id AS key", "text")
+    rows = tuples(docs.where("text != ''").selectExpr("key", "text", "pmod(xxhash64(text), 2) AS fold"))
+    textbooks = [TextbookModel([text for _, text, fold in rows if fold != own]) for own in range(2)]
+    expected = {key: textbooks[fold].bits_per_word(text) for key, text, fold in rows}
+    assert dict(tuples(train_held_out(docs).score(docs))) == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_frequent_word_is_spread_over_many_shards(model):
     assert model.shares.max() < 0.25
 
@@ -113,8 +121,13 @@ def test_empty_tables_on_either_side(spark, model):
 
 
 def test_the_sample_documents_that_go_are_mostly_junk(spark, sample_tables, sample_documents, sample_labels):
-    verdicts = dict(tuples(queries.perplexity_verdicts(spark, sample_tables), "doc_id", "kept"))
+    result = queries.perplexity_verdicts(spark, sample_tables)
+    verdicts, perplexities = (dict(tuples(result, "doc_id", column)) for column in ("kept", "perplexity"))
     unseen_prose = [verdicts[doc_id] for doc_id, label in sample_labels.items() if label["quality"] and label["toxic"]]
     junk = [verdicts[doc_id] for doc_id, label in sample_labels.items() if not label["quality"]]
     assert len(verdicts) == len(sample_documents)
     assert statistics.fmean(unseen_prose) > 0.95 and statistics.fmean(junk) < 0.4
+
+    good = [(label["toxic"], perplexities[doc_id]) for doc_id, label in sample_labels.items() if label["quality"]]
+    trained_on, others = (statistics.median(score for toxic, score in good if toxic == flag) for flag in (0, 1))
+    assert 0.5 < trained_on / others < 2
