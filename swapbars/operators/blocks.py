@@ -50,6 +50,11 @@ def block_range(blocks: DataFrame, start: times.Instant, end: times.Instant, tim
     return BlockRange(*first_blocks_from(blocks, [start, end], time_zone))
 
 
+def span_of(logs: DataFrame) -> BlockRange:
+    """From the lowest to the highest block of the logs; an empty range if they name none."""
+    return BlockRange(*logs.selectExpr("coalesce(min(block_number), 0)", "coalesce(max(block_number), -1)").first())
+
+
 def within(swaps: DataFrame, start: times.Instant, end: times.Instant, time_zone: str = "UTC") -> DataFrame:
     """The swaps at or after ``start`` and before ``end``, for results without a stub bar past the end."""
     first, beyond = (times.epoch_seconds(bound, time_zone) for bound in (start, end))

@@ -97,7 +97,8 @@ def _ready(backlog: SnapshotTable, *available: DataFrame) -> tuple[DataFrame, li
     if not backlog.exists():
         return ready, []
     for values in available:
-        ready = ready.unionByName(backlog.read().join(values, values.columns, "left_semi"))
+        # Unlike a semi join, this lets Spark broadcast a small backlog instead of shuffling all blocks of the chain.
+        ready = ready.unionByName(backlog.read().join(values, values.columns))
     return ready, ready.selectExpr("collect_set(block_band)").first()[0]
 
 

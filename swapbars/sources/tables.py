@@ -162,7 +162,7 @@ class _VersionedTable(_Table):
 
 @dataclass(frozen=True)
 class SnapshotTable(_VersionedTable):
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole, and may get a few additions in between."""
 
     def read(self) -> DataFrame:
         """The latest complete version; no rows if there is none."""
@@ -177,6 +177,17 @@ class SnapshotTable(_VersionedTable):
         with self._new_version({}) as folder:
             return self._write(rows, f"{folder}/rows", "errorifexists", {}, is_balanced)
 
+    def add(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], max_parts: int) -> int:
+        """Write ``condense(rows)`` beside the stored rows, and return the number written.
+
+        Only once there are ``max_parts`` such parts are the stored rows read, and condensed together with the new ones.
+        """
+        rows, contents = self._conformed(rows), self._contents()
+        if len(contents) >= max_parts:
+            return self.replace(condense(rows.union(self.read())))
+        with self._new_version(contents) as folder:
+            return self._write(condense(rows), f"{folder}/added{len(contents)}", "errorifexists", {})
+
 
 @dataclass(frozen=True)
 class DailyTable(_VersionedTable):

@@ -26,25 +26,21 @@ class PriceBoard:
     """Keeps each pool's last two priced trades in chain order.
 
     That is all the memory it needs: taking the last two of those and any batch gives the same answer
-    whether the batch is new, late or seen before.
+    whether the batch is new, late or seen before. So a batch writes only its own last two per pool,
+    readers pick among those, and the board is rewritten once in ``batches_per_rewrite``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(spark, path, _SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, batches_per_rewrite: int = 30) -> None:
+        self._table, self._max_parts = SnapshotTable(spark, path, _SCHEMA), batches_per_rewrite
 
     def read(self) -> DataFrame:
         """Per pool, its last priced trade and the ``previous_price``."""
-        newest_first = _newest_first()
-        looked_back = self._table.read().withColumns(
-            {"previous_price": F.lead("price").over(newest_first), "_age": F.row_number().over(newest_first)}
-        )
+        looked_back = _last_two(self._table.read()).withColumn("previous_price", F.lead("price").over(_newest_first()))
         return looked_back.where("_age = 1").drop("_age")
 
     def update(self, trades: DataFrame) -> int:
-        """Take in trades, which may repeat each other or earlier ones. Returns the number of rows kept."""
-        candidates = priced(trades).select(*self._table.columns).unionByName(self._table.read()).distinct()
-        ranked = candidates.withColumn("_age", F.row_number().over(_newest_first()))
-        return self._table.replace(ranked.where("_age <= 2"))
+        """Take in trades, which may repeat each other or earlier ones. Returns the number of rows written."""
+        return self._table.add(priced(trades), _last_two, self._max_parts)
 
     def follow(self, logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
         """Update the swap store and the board after each batch of a stream of logs."""
@@ -58,5 +54,9 @@ class PriceBoard:
         return stream_swaps(logs, warehouse, stores, schedule, take_in)
 
 
+def _last_two(trades: DataFrame) -> DataFrame:
+    return trades.distinct().withColumn("_age", F.row_number().over(_newest_first())).where("_age <= 2")
+
+
 def _newest_first() -> WindowSpec:
     return Window.partitionBy("pool_address").orderBy(*map(F.desc, CHAIN_ORDER))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from swapbars.operators.blocks import span_of
 from swapbars.plans.backlog import use_logs
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import Extraction, extraction
@@ -38,7 +39,9 @@ class BatchSaver:
         self._is_first = False
 
     def _extract(self, current: Warehouse) -> None:
-        with extraction(current, self._stores) as extracted:
+        # As literals, the batch's bounds reach the scan of the blocks, which skips the rest of the chain.
+        nearby = span_of(current.table("chain_logs")).select(current.table("chain_blocks"))
+        with extraction(current.with_tables(chain_blocks=nearby), self._stores) as extracted:
             for update in self._updates:
                 update(current, extracted)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from swapbars import schemas
@@ -16,9 +17,9 @@ from swapbars.streaming import aggregates, block_times
 from swapbars.streaming.board import PriceBoard
 from swapbars.streaming.feeds import Replay, play
 from swapbars.streaming.sinks import Schedule
-from swapbars.streaming.stores import stream_bars
-from tests.chains import TOPICS, V3_DEAR_POOL, V3_POOL, Chain, frame
-from tests.comparing import assert_same_table, run_sql
+from swapbars.streaming.stores import BatchSaver, stream_bars
+from tests.chains import TOPICS, V3_DEAR_POOL, V3_POOL, Chain, at, frame
+from tests.comparing import assert_same_table, run_sql, tuples
 
 
 @pytest.fixture
@@ -82,6 +83,31 @@ def test_the_board_is_not_set_back_by_late_or_repeated_logs(spark, chain, scramb
     assert_same_table(board.read(), run_sql(warehouse.folder, sql.statement("stream_latest_prices")))
 
 
+def test_a_batch_writes_only_its_own_pools_until_the_board_is_rewritten(spark, chain, tmp_path):
+    warehouse = chain.save(spark, tmp_path)
+    board, trades = PriceBoard(spark, str(tmp_path / "board"), batches_per_rewrite=3), warehouse.log_trades()
+    expected, written = run_sql(warehouse.folder, sql.statement("stream_latest_prices")), [board.update(trades)]
+    for _ in range(4):
+        written.append(board.update(trades.where(trades.pool_address == V3_POOL)))
+        assert_same_table(board.read(), expected)
+    assert written == [4, 2, 2, 4, 2]
+
+
+def test_a_batch_reads_only_the_block_times_near_its_logs(spark, tmp_path):
+    chain = Chain()
+    chain.swap(900, 1, -1)
+    chain.swap(None, 1, -1)
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    blocks = Path(warehouse.path_of("chain_blocks"))
+    pq.write_table(pq.read_table(blocks), blocks, row_group_size=100)
+
+    # The first row group is corrupted for the test, so that reading it would fail.
+    content = blocks.read_bytes()
+    blocks.write_bytes(content[:4] + b"\xff" * 100 + content[104:])
+    BatchSaver(stores).save(warehouse.table("chain_logs"), warehouse)
+    assert tuples(stores.swaps.read(), "block_ts") == [(at(900 * 12),)]
+
+
 def test_swaps_and_blocks_find_each_other_in_either_order(spark, chain, scrambled, tmp_path):
     warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
     newest_first = Replay(warehouse.table("chain_blocks"), "if(block_number < 200, 2, if(block_number < 500, 1, 0))")
