@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +29,35 @@ from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope
 
 _PIECE = ["anchor", "piece"]
+_RANKS_AT_ONCE = 1 << 16
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
+@dataclass(frozen=True)
+class MaximalRepeats:
+    """The ``groups`` ``repeat_id, length, first, last``, and the ``places`` ``rank, doc_id, start``.
+
+    A repeat occurs at all places whose rank lies from its ``first`` to its ``last``. Nested repeats share their places,
+    so neither table has more rows than the corpus has bytes.
+    """
+
+    groups: DataFrame
+    places: DataFrame
+
+    def occurrences(self, condition: Column | str = "true") -> DataFrame:
+        """``repeat_id, length, doc_id, start`` for every occurrence of the groups that meet the condition.
+
+        Near copies and periodic text nest deeply, so there these rows are many times as many as the places.
+        """
+        ranks = (
+            self.groups.where(condition)
+            .withColumn("first", F.explode(F.sequence("first", "last", F.lit(_RANKS_AT_ONCE))))
+            .repartition("repeat_id", "first")
+            .withColumn("rank", F.explode(F.sequence("first", F.least("last", F.col("first") + _RANKS_AT_ONCE - 1))))
+        )
+        return ranks.join(self.places, "rank").select("repeat_id", "length", "doc_id", "start")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8000) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -57,35 +84,31 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8000
     )
 
 
-def find_maximal_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8000) -> DataFrame:
-    """Every occurrence of every maximal repeat of at least ``min_bytes``, as ``repeat_id, length, doc_id, start``.
+def find_maximal_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8000) -> MaximalRepeats:
+    """Every maximal repeat of at least ``min_bytes``, with all its occurrences.
 
     A repeat is maximal if one more byte on either side would cost it an occurrence. The pieces show where such repeats
     can start and how far they can go. Spark sorts those suffixes at that full length, equal ones once, and they are
-    scanned again in blocks of ``max_pieces``, however many begin alike. Repeats nest, so text with a very short period
-    has a number of rows that is quadratic in its length; ``remove_repeats`` has no such case. A repeated row gives each
-    of its occurrences again.
+    scanned again in blocks of ``max_pieces``, however many begin alike. A null text is empty, and a repeated row gives
+    each of its places again.
     """
-    texts, result = RowKeys(docs).texts(), Slot()
+    texts, all_groups, all_places = RowKeys(docs).texts(), Slot(), Slot()
     with scratch_scope():
         parts = settle(_repeated_parts(texts, min_bytes, max_pieces))
         wanted = _to_end_of_run(_diverse_starts(texts, parts, min_bytes), _runs(parts))
-        places = settle(_fetch(texts, wanted).withColumn("suffix", F.xxhash64("text", "before")))
-        distinct = places.groupBy("head", "suffix", "text", "before").agg(F.sum("copies").alias("copies"))
+        starts = settle(_fetch(texts, wanted).withColumn("suffix", F.xxhash64("text", "before")))
+        distinct = starts.groupBy("head", "suffix", "text", "before").agg(F.sum("copies").alias("copies"))
         ranked, n_suffixes = _suffix_array(distinct)
-        members = (
-            _intervals(ranked, n_suffixes, min_bytes, max_pieces)
-            .withColumn("repeat_id", F.xxhash64("first", "length"))
-            .withColumn("first", F.explode(F.sequence("first", "last", F.lit(max_pieces))))
-            .repartition("repeat_id", "first")
-            .withColumn("rank", F.explode(F.sequence("first", F.least("last", F.col("first") + max_pieces - 1))))
-        )
-        occurrences = (
-            members.join(ranked.select("head", "rank", "suffix"), "rank")
-            .join(places.select("head", "suffix", "key", "start"), ["head", "suffix"])
+        groups = _intervals(ranked, n_suffixes, min_bytes, max_pieces)
+        places = (
+            starts.select("head", "suffix", "key", "start")
+            .join(ranked.select("head", "suffix", "rank"), ["head", "suffix"])
             .join(texts.select("key", F.explode(F.array_repeat("doc_id", F.col("copies").cast("int")))), "key")
         )
-        return settle(occurrences.select("repeat_id", "length", F.col("col").alias("doc_id"), "start"), result)
+        return MaximalRepeats(
+            settle(groups.selectExpr("xxhash64(first, length) AS repeat_id", "length", "first", "last"), all_groups),
+            settle(places.selectExpr("rank", "col AS doc_id", "start"), all_places),
+        )
 
 
 def _suffix_array(distinct: DataFrame) -> tuple[DataFrame, int]:

@@ -55,7 +55,7 @@ def removed(docs, **options) -> list[tuple]:
 
 def maximal_repeats(docs, min_bytes: int, max_pieces: int) -> list[tuple]:
     groups = defaultdict(list)
-    for repeat, length, *place in tuples(find_maximal_repeats(docs, min_bytes, max_pieces)):
+    for repeat, length, *place in tuples(find_maximal_repeats(docs, min_bytes, max_pieces).occurrences()):
         groups[repeat, length].append(tuple(place))
     return sorted((length, places) for (_, length), places in groups.items())
 
@@ -114,7 +114,7 @@ def test_odd_rows_and_repeats_of_just_the_least_length(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
-    assert find_maximal_repeats(documents(spark, [])).isEmpty()
+    assert find_maximal_repeats(documents(spark, [])).occurrences().isEmpty()
 
 
 def test_the_digests_of_the_small_tables(spark, small_tables):
