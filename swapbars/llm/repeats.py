@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from swapbars.llm import arrays, suffixes
 from swapbars.llm.frames import RowKeys, settle, settle_and_measure, text_or_empty
-from swapbars.scale.joins import attach_summary, lookup_table
+from swapbars.llm.suffix_sorting import SuffixArray, sort_suffixes
+from swapbars.scale.joins import attach_summary
 from swapbars.scale.scratch import Slot, scratch_scope
 
 _PIECE = ["anchor", "piece"]
@@ -88,64 +89,50 @@ def find_maximal_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int
     """Every maximal repeat of at least ``min_bytes``, with all its occurrences.
 
     A repeat is maximal if one more byte on either side would cost it an occurrence. The pieces show where such repeats
-    can start and how far they can go. Spark sorts those suffixes at that full length, equal ones once, and they are
-    scanned again in blocks of ``max_pieces``, however many begin alike. A null text is empty, and a repeated row gives
-    each of its places again.
+    can start and how far they can go. Spark sorts those suffixes at that full length (see ``suffix_sorting``), and they
+    are scanned again in blocks of ``max_pieces``, however many begin alike. A null text is empty, and a repeated row
+    gives each of its places again.
     """
     texts, all_groups, all_places = RowKeys(docs).texts(), Slot(), Slot()
     with scratch_scope():
         parts = settle(_repeated_parts(texts, min_bytes, max_pieces))
-        wanted = _to_end_of_run(_diverse_starts(texts, parts, min_bytes), _runs(parts))
-        starts = settle(_fetch(texts, wanted).withColumn("suffix", F.xxhash64("text", "before")))
-        distinct = starts.groupBy("head", "suffix", "text", "before").agg(F.sum("copies").alias("copies"))
-        ranked, n_suffixes = _suffix_array(distinct)
-        groups = _intervals(ranked, n_suffixes, min_bytes, max_pieces)
-        places = (
-            starts.select("head", "suffix", "key", "start")
-            .join(ranked.select("head", "suffix", "rank"), ["head", "suffix"])
-            .join(texts.select("key", F.explode(F.array_repeat("doc_id", F.col("copies").cast("int")))), "key")
-        )
+        segments = _segments(_diverse_starts(texts, parts, min_bytes), _runs(parts), min_bytes)
+        array = sort_suffixes(_fetch(texts, segments), min_bytes)
+        groups = _intervals(_leaves(array), array.size, max_pieces)
+        rows = texts.select("key", F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"))
         return MaximalRepeats(
             settle(groups.selectExpr("xxhash64(first, length) AS repeat_id", "length", "first", "last"), all_groups),
-            settle(places.selectExpr("rank", "col AS doc_id", "start"), all_places),
+            settle(array.places.join(rows, "key").select("rank", "doc_id", "start"), all_places),
         )
 
 
-def _suffix_array(distinct: DataFrame) -> tuple[DataFrame, int]:
-    """The suffixes with their ``rank``, and their number. They are sorted by range, so a frequent head spans tasks."""
-    in_order = distinct.orderBy("head", "text", "before")
-    numbered, n_suffixes = settle_and_measure(
-        in_order.withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}), "count(*)"
+def _leaves(array: SuffixArray) -> DataFrame:
+    """A node for each suffix, a second one that makes a repeat of a suffix with copies, and one that ends the array."""
+    distinct = array.places.groupBy("rank").agg(
+        _byte_before().alias("before"),
+        F.when(F.sum("copies") > 1, F.max(F.col("stop") - F.col("start"))).alias("with_copy"),
     )
-    parts = numbered.groupBy("part").agg(F.count("*").alias("size"), F.max("number").alias("highest"))
-    # This window sees one row per sorting task.
-    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - 1 - F.col("highest")).alias("shift"))
-    return numbered.join(lookup_table(shifts), "part").withColumn("rank", F.col("number") + F.col("shift")), n_suffixes
+    shared = F.array_compact(F.array("common", "with_copy", F.when(F.col("rank") == array.size - 1, 0)))
+    ranks = (F.col("rank").alias(name) for name in ("origin", "first", "last"))
+    return distinct.join(array.prefixes, "rank").select(*ranks, "before", F.posexplode(shared).alias("place", "common"))
 
 
-def _intervals(ranked: DataFrame, n_suffixes: int, window: int, block_size: int) -> DataFrame:
-    """``first, last, length`` of the maximal repeats of a suffix array.
+def _intervals(nodes: DataFrame, n_origins: int, block_size: int) -> DataFrame:
+    """``first, last, length`` of the maximal repeats among nodes that ``origin`` and ``place`` put in order.
 
     Each block closes the intervals that lie within it and leaves a stack of the others, about one node for each depth.
     Neighbouring stacks are scanned as one block in turn, until a single block is left.
     """
-    n_blocks, n_merged = math.ceil(n_suffixes / block_size), max(math.isqrt(block_size), 2)
-    own_and_next = F.expr(f"sequence(rank DIV {block_size}, least((rank + 1) DIV {block_size}, {n_blocks - 1}))")
-    blocks = ranked.select(F.explode(own_and_next).alias("block"), "rank", "text", "before", "copies")
-    scan = partial(suffixes.scan_suffixes, window=window, n_blocks=n_blocks)
-    levels = [settle(_by_block(blocks, "rank").mapInArrow(scan, suffixes.SCANNED))]
-    while n_blocks > 1:
-        stacks = levels[-1].where("place IS NOT NULL").withColumnRenamed("block", "origin")
-        blocks = stacks.withColumn("block", F.expr(f"origin DIV {n_merged}"))
-        levels.append(settle(_by_block(blocks, "origin", "place").mapInArrow(suffixes.scan_stacks, suffixes.SCANNED)))
-        n_blocks = math.ceil(n_blocks / n_merged)
+    levels, n_merged = [], block_size
+    while n_origins > 1 or not levels:
+        blocks = nodes.withColumn("block", F.expr(f"origin DIV {n_merged}"))
+        in_order = blocks.repartition("block").sortWithinPartitions("block", "origin", "place")
+        levels.append(settle(in_order.mapInArrow(suffixes.scan_nodes, suffixes.SCANNED)))
+        nodes = levels[-1].where("place IS NOT NULL").withColumnRenamed("block", "origin")
+        n_origins, n_merged = math.ceil(n_origins / n_merged), max(math.isqrt(block_size), 2)
     return reduce(DataFrame.union, levels).where("place IS NULL").selectExpr("first", "last", "common AS length")
 
 
-def _by_block(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition("block").sortWithinPartitions("block", *order)
-
-
 def _repeated_parts(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
     """``key, copies, start, offsets, reach`` for every piece of the texts in which a suffix array found a repeat."""
     if window < 8:
@@ -211,16 +198,26 @@ def _diverse_starts(texts: DataFrame, parts: DataFrame, window: int) -> DataFram
             F.expr(f"if(at = 0, {suffixes.DIVERSE}, int(conv(hex(substring(text, 1, 1)), 16, 10))) AS before"),
         )
     )
-    is_diverse = (F.min("before") == suffixes.DIVERSE) | (F.min("before") != F.max("before"))
-    heads = starts.groupBy("head").agg(is_diverse.alias("diverse")).where("diverse")
-    return attach_summary(starts, heads, ["head"], "semi")
+    heads = starts.groupBy("head").agg((_byte_before() == suffixes.DIVERSE).alias("diverse")).where("diverse")
+    return attach_summary(starts, heads, ["head"], "semi").drop("head")
+
 
+def _byte_before() -> Column:
+    """The byte that all places of a group follow, or ``DIVERSE``."""
+    return F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(suffixes.DIVERSE)
 
-def _to_end_of_run(starts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each start the ``size`` of what is left of its run, beyond which no repeat goes."""
+
+def _segments(starts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """Give each start the ``stop`` of its run, beyond which no repeat goes, and its segment's ``step`` and ``size``."""
     latest_stop = F.max("stop").over(Window.partitionBy("key").orderBy("start"))
-    merged = starts.unionByName(runs, allowMissingColumns=True)
-    return merged.withColumn("size", latest_stop - F.col("start")).where("stop IS NULL").drop("stop")
+    along_run = Window.partitionBy("key", "stop").orderBy("start")
+    end = F.coalesce(F.lead("start").over(along_run) + window, "stop")
+    return (
+        starts.unionByName(runs, allowMissingColumns=True)
+        .withColumn("stop", latest_stop)
+        .where("copies IS NOT NULL")
+        .withColumns({"step": F.row_number().over(along_run) - 1, "size": end - F.col("start")})
+    )
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:

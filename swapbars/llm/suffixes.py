@@ -8,7 +8,7 @@ windows that share their anchor.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby, islice
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -94,36 +94,27 @@ def scan_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             yield _scan_block(batch[groups[part.start] : groups[part.stop]], window)
 
 
-def scan_suffixes(batches: Iterator[pa.RecordBatch], window: int, n_blocks: int) -> Iterator[pa.RecordBatch]:
-    """``SCANNED`` blocks of sorted suffixes. All but the first block begin with the last suffix of the one before."""
+def scan_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``SCANNED`` blocks of nodes, be they suffixes or what shorter blocks have left, in the order of the array."""
+    names = ["block", "first", "last", "common", "before"]
+    nodes = (row for batch in batches for row in zip(*batch.select(names).to_pydict().values()))
 
-    def leaves(block: int, suffixes: Iterator[tuple]) -> Iterator[Node]:
-        return chain(islice(_leaves(suffixes, window), block > 0, None), [_END] * (block == n_blocks - 1))
-
-    blocks = _blocks(batches, ["rank", "text", "before", "copies"])
-    return _scanned((block, leaves(block, suffixes)) for block, suffixes in blocks)
-
-
-def scan_stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``SCANNED`` blocks of the nodes that shorter blocks have left, which come in the order of the suffix array."""
-    return _scanned(_blocks(batches, ["first", "last", "common", "before"]))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[int, Iterator[tuple]]]:
-    rows = (row for batch in batches for row in zip(*batch.select(["block", *names]).to_pydict().values()))
-    return ((block, (row[1:] for row in own)) for block, own in groupby(rows, itemgetter(0)))
-
-
-def _scanned(blocks: Iterable[tuple[int, Iterable[Node]]]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
-        for block, nodes in blocks:
+        for block, own in groupby(nodes, itemgetter(0)):
             stack: list[Node] = []
-            yield from ((block, None, *interval, DIVERSE) for interval in maximal_intervals(nodes, stack))
+            for interval in maximal_intervals((row[1:] for row in own), stack):
+                yield block, None, *interval, DIVERSE
             yield from ((block, place, *node) for place, node in enumerate(stack))
 
     return (pa.RecordBatch.from_struct_array(pa.array(some, _SCANNED_TYPE)) for some in batched(rows(), 10_000))
 
 
+def common_prefix(one: bytes, other: bytes) -> int:
+    """How many leading bytes two strings share."""
+    size = min(len(one), len(other))
+    return size - ((int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])).bit_length() + 7) // 8
+
+
 def _leaves(suffixes: Iterable[tuple[int, bytes, int, int]], window: int) -> Iterator[Node]:
     """The nodes of sorted suffixes, each given as its rank, its bytes, the byte before it and its copies.
 
@@ -131,11 +122,7 @@ def _leaves(suffixes: Iterable[tuple[int, bytes, int, int]], window: int) -> Ite
     """
     previous = b""
     for rank, suffix, before, copies in suffixes:
-        common = 0
-        if suffix[:window] == previous[:window]:
-            size = min(len(suffix), len(previous))
-            common = size - ((int.from_bytes(suffix[:size]) ^ int.from_bytes(previous[:size])).bit_length() + 7) // 8
-        yield rank, rank, common, before
+        yield rank, rank, common_prefix(suffix, previous) if suffix[:window] == previous[:window] else 0, before
         if copies > 1:
             yield rank, rank, len(suffix), before
         previous = suffix

@@ -90,6 +90,24 @@ def test_suffixes_that_all_begin_alike_may_span_tasks_and_blocks(spark):
         assert maximal_repeats(documents(spark, rows), 24, 16) == plain_maximal_repeats(rows, 24)
 
 
+def test_a_long_periodic_text_has_a_repeat_of_every_length(spark):
+    # Written out, its suffixes would take 20 GB.
+    size = 200_000
+    found = find_maximal_repeats(documents(spark, [(1, "x" * size)]))
+    counted = found.groups.selectExpr("length", "last - first + 1 AS n_places")
+    assert tuples(counted) == [(length, size - length + 1) for length in range(200, size)]
+    assert tuples(found.occurrences(f"length = {size - 2}"), "doc_id", "start") == [(1, 0), (1, 1), (1, 2)]
+
+
+def test_near_copies_that_part_after_many_shared_segments(spark):
+    rng = random.Random(15)
+    original = "".join(rng.choices("abcd", k=330))
+    excerpts = [original[start : start + 9] for start in range(322)]
+    edited = [f"{original[:at]}!{original[at + 1 :]}" for at in (15, 16, 17, 150, 263, 264, 265, 320)]
+    rows = list(enumerate([original, original, *excerpts, *edited]))
+    assert maximal_repeats(documents(spark, rows), 8, 8000) == plain_maximal_repeats(rows, 8)
+
+
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(DIVERSE, 1)), max_size=60), st.integers(1, 30))
 def test_the_stacks_of_blocks_are_small_and_stand_for_them(entries, block_size):
     nodes = [(rank, rank, *entry) for rank, entry in enumerate([(0, 0), *entries, (0, 0)])]
