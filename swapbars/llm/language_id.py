@@ -4,7 +4,7 @@ Each language has a tree of the byte contexts seen in its training texts. A byte
 that it has followed, after paying for an escape from each longer one (method C, with exclusion). The statistics stay
 frozen while scoring, and a text belongs to the language that codes it in the fewest bits.
 
-A gram is a byte together with the ``order`` bytes before it, packed into one integer with the oldest byte highest.
+A gram is a byte together with up to ``order`` bytes before it, packed into one integer with the oldest byte highest.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_
     """Count the grams of all rows that have a ``text`` and a ``lang``, and build the trees.
 
     The model is broadcast, so it holds at most ``max_grams`` grams, an equal share for each language. A language with
-    more loses its rarest ones, for which its shorter contexts then answer.
+    more leaves out its rarest ones. They still count in all shorter contexts, and their probability goes to the escape,
+    so every gram that stays costs exactly what it would cost in the full tree.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be between 0 and 6")
@@ -75,11 +76,10 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_
     with scratch_scope():
         texts = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
         partial = texts.mapInArrow(count_grams, "lang string, gram long, n long")
-        counts = settle(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        table = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
+        longest = settle(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        table = _most_frequent(settle(_of_every_length(longest, order)), max_grams).toArrow().sort_by("gram")
     languages = sorted(table["lang"].unique().to_pylist())
-    parts = [table.filter(pc.equal(table["lang"], lang)) for lang in languages]
-    trees = [_build_tree(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy(), order) for part in parts]
+    trees = [_build_tree(table.filter(pc.equal(table["lang"], lang)), order) for lang in languages]
     return LanguageModel(languages, order, labelled.sparkSession.sparkContext.broadcast(trees))
 
 
@@ -122,6 +122,19 @@ def _judge(docs: DataFrame, row: Column, model: LanguageModel, min_score: float,
     ).withColumn("kept", F.coalesce((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits), F.lit(False)))
 
 
+def _of_every_length(longest: DataFrame, order: int) -> DataFrame:
+    """The count ``n`` of each gram by the ``length`` of its context, and that context's ``total``, escapes included."""
+    endings = F.array(*(F.col("gram").bitwiseAND((1 << 8 * size) - 1) for size in range(1, order + 2)))
+    # At most 256 bytes follow a context.
+    context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
+    return (
+        longest.select("lang", "n", F.posexplode(endings).alias("length", "gram"))
+        .groupBy("lang", F.col("length").cast("byte").alias("length"), "gram")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("total", F.sum(F.col("n") + 1).over(context))
+    )
+
+
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's grams down to the lowest count at which they still fit its share."""
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
@@ -151,19 +164,18 @@ def _last_bytes(grams: np.ndarray, size: int) -> np.ndarray:
     return grams & np.uint64((1 << 8 * size) - 1)
 
 
-def _build_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> Tree:
-    """Turn the counts of the longest grams into the bits of every byte and escape in every context.
+def _build_tree(counts: pa.Table, order: int) -> Tree:
+    """Turn a language's counts, in order of gram, into the bits of every byte and escape in every context.
 
     Bytes that a context knows cannot come after an escape from it. Leaving them out raises all probabilities of the
     next shorter context by one factor, so that factor is counted into the escape.
     """
     levels, shorter = [], None
     for length in range(order + 1):
-        known, seen = arrays.sum_by_key(_last_bytes(grams, length + 1), counts)
-        bounds = arrays.run_bounds(known >> _BYTE)
-        starts, variety = bounds[:-1], np.diff(bounds)
-        total = np.add.reduceat(seen, starts) + variety
-        share, escape = seen / np.repeat(total, variety), variety / total
+        level = counts.filter(pc.equal(counts["length"], length))
+        known, seen, total = level["gram"].to_numpy().view(np.uint64), level["n"].to_numpy(), level["total"].to_numpy()
+        starts = arrays.run_bounds(known >> _BYTE)[:-1]
+        share, escape = seen / total, (total[starts] - np.add.reduceat(seen, starts)) / total[starts]
         if length:
             escape /= 1 - np.add.reduceat(shorter[arrays.find(levels[-1]["grams"], _last_bytes(known, length))], starts)
         levels.append(

@@ -105,6 +105,31 @@ def test_without_training_texts_every_language_is_undetermined(spark):
 def test_a_pruned_model_stays_within_its_bound_and_still_tells_languages_apart(spark, labelled):
     docs = documents(spark, labelled[:16])
     pruned = language_id.train_languages(docs, max_grams=200)
-    assert 0 < sum(len(levels[-1]["grams"]) for levels, _ in pruned.trees.value) <= 200
+    assert 0 < sum(len(level["grams"]) for levels, _ in pruned.trees.value for level in levels) <= 200
     predictions = language_id.identify_languages(docs, pruned)
     assert tuples(predictions, "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
+
+
+def test_pruning_changes_no_cost_of_a_gram_that_stays_and_loses_no_probability(spark, labelled, model):
+    pruned = language_id.train_languages(documents(spark, labelled), max_grams=200)
+    for (levels, _), (full_levels, _) in zip(pruned.trees.value, model.trees.value, strict=True):
+        assert len(levels[-1]["grams"]) < len(full_levels[-1]["grams"])
+        for level, full in zip(levels, full_levels):
+            assert set(zip(level["grams"], level["bits"])) <= set(zip(full["grams"], full["bits"]))
+
+    texts = ["skor", *(f"skor{chr(byte)}" for byte in range(128))]
+    ascii_only = language_id.train_languages(documents(spark, [(1, "skor skorsk skun or", "x")] * 3), max_grams=12)
+    coded = documents(spark, enumerate(texts)).select("doc_id", ascii_only.code_lengths(F.col("text"))[0])
+    (_, opening), *longer = tuples(coded)
+    chances = [2 ** (opening - bits) for _, bits in longer]
+    # Each of the 128 bytes beyond ASCII is as new to the tree as the zero byte.
+    assert sum(chances) + 128 * chances[0] == pytest.approx(1)
+
+
+def test_a_language_whose_long_grams_are_all_rare_survives_pruning(spark, labelled):
+    rng = random.Random(5)
+    signs = [chr(0x4E00 + number) for number in rng.sample(range(8000), 240)]
+    training = documents(spark, [*labelled, (20, "".join(signs[:120]), "signs")])
+    pruned = language_id.train_languages(training, order=6, max_grams=600)
+    verdicts = language_id.identify_languages(documents(spark, [(1, "".join(signs[120:]))]), pruned)
+    assert tuples(verdicts, "lang_pred", "kept") == [("signs", True)]
