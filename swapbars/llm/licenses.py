@@ -19,7 +19,12 @@ from swapbars.scale.scratch import Slot, scratch_scope
 UNRECOGNISED = "NOASSERTION"
 CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribut"
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?$"
+_FAMILY = r"(?:mit|isc|bsd|apache|mpl|[al]?gpl)v?[0-9]*"
+# Such as LICENSE-APACHE-2.0.txt, MIT-LICENSE or COPYING.LESSER, but no source file such as license_utils.py.
+_LICENSE_FILE = (
+    rf"(?i)(?:^|/)(?:{_FAMILY}[-_])?(?:(?:un)?licen[cs]e|copying)[0-9]*"
+    rf"(?:\.(?:{_FAMILY}|lesser|lib))?(?:[-_][^/.]*+(?:\.[0-9][^/.]*+)*+)?(?:\.(?:txt|md|rst))?$"
+)
 _BLOCK_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
 _COMMENT_LINES = r"(?m)^(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 _BLANK_LINE = r"\n\s*\n"

@@ -70,6 +70,13 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
         ("app/License.md", wrapped("MIT"), "MIT", "license_file", None),
         ("/app//deep/./er/main.py", "", "MIT", "inherited", "app"),
         ("app/license.py", "print()", "MIT", "inherited", "app"),
+        ("app/license_utils.py", "print()", "MIT", "inherited", "app"),
+        ("app/tools/license-checker.min.js", "run()", "MIT", "inherited", "app"),
+        ("gem/MIT-LICENSE", wrapped("MIT"), "MIT", "license_file", None),
+        ("gem/lib/x.rb", "puts 1", "MIT", "inherited", "gem"),
+        ("jar/LICENSE-APACHE-2.0.txt", wrapped("Apache-2.0"), "Apache-2.0", "license_file", None),
+        ("gnu/COPYING3", wrapped("GPL-3.0"), "GPL-3.0", "license_file", None),
+        ("gnu/LICENSE.GPLv3", wrapped("GPL-3.0"), "GPL-3.0", "license_file", None),
         ("app/own.py", wrapped("GPL-3.0", "# "), "GPL-3.0", "header", None),
         ("apple/main.py", "print()", "ISC", "inherited", ""),
         ("app/vendor/COPYING", "Ask us for a licence first.", "NOASSERTION", "license_file", None),
