@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from swapbars.operators import decoding
+from swapbars.operators.blocks import span_of
 from swapbars.plans.extraction import HOURS, Extraction
 from swapbars.plans.stores import BLOCK_BAND, Stores
 from swapbars.scale.scratch import scratch_scope, stage_and_measure
@@ -48,7 +49,9 @@ def use_swaps(
     """
     backlog, blocks = stores.backlog(name), warehouse.table("chain_blocks")
     with scratch_scope():
-        ready, bands = _ready(backlog, blocks.select("block_number"), pools.select("pool_address"))
+        # As literals, the bounds of the awaited blocks reach the scan, which skips the rest of the chain.
+        awaited = span_of(backlog.read()).select(blocks) if backlog.exists() else blocks
+        ready, bands = _ready(backlog, awaited.select("block_number"), pools.select("pool_address"))
         if extracted is None:
             swaps, hours = stores.dated_swaps(blocks), None
         elif bands:

@@ -13,12 +13,13 @@ from swapbars import schemas
 from swapbars.functions import times
 from swapbars.layouts import BUILT_IN, Layout, word_types
 from swapbars.operators import bars
-from swapbars.operators.blocks import with_block_time
+from swapbars.operators.blocks import BlockRange, with_block_time
 from swapbars.operators.rejects import rejected
 from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
 
+_BLOCKS_PER_BAND = 10_000
 # A log never changes its block, so its copies are always in the same band, even if its time is unknown.
-BLOCK_BAND = "block_number DIV 10000"
+BLOCK_BAND = f"block_number DIV {_BLOCKS_PER_BAND}"
 TRADE_DAY = times.utc_date("block_ts")
 
 FIRST_DAY = "first_day"
@@ -172,6 +173,9 @@ class Stores:
         return self.quarantine.append_new(reduce(DataFrame.union, rejects), from_stage=list(checked), **wanted)
 
     def _dated_late(self, blocks: DataFrame, **wanted: Collection[object]) -> DataFrame:
+        if (bands := wanted.get("block_band")) is not None:
+            first, beyond = min(bands, default=0), max(bands, default=-1) + 1
+            blocks = BlockRange(first * _BLOCKS_PER_BAND, beyond * _BLOCKS_PER_BAND - 1).select(blocks)
         return with_block_time(self.swaps.read(**wanted, day=[None]).drop("block_ts"), blocks)
 
     @property

@@ -15,7 +15,7 @@ from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
 from swapbars.schemas import CHAIN_LOGS, INPUT_TABLES
 from swapbars.streaming.feeds import Replay, play
 from swapbars.streaming.sinks import Schedule
-from swapbars.streaming.stores import stream_bars
+from swapbars.streaming.stores import BatchSaver, stream_bars
 from tests.chains import COIN, GEM, V3_DEAR_POOL, V3_POOL, Chain, address, arrow_table, at, frame
 from tests.comparing import assert_same_table, tuples
 
@@ -79,6 +79,26 @@ def test_inputs_that_appear_between_micro_batches(spark, chain, tmp_path):
     assert_like_one_clean_run(warehouse, stores)
 
 
+def test_catching_up_a_late_block_reads_no_distant_part_of_the_chain(spark, tmp_path):
+    chain = Chain()
+    logs = [chain.swap(block, 1, -1) for block in (1, 2, 3)]
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    provide(warehouse, chain, lacking=(2,))
+    assert run(warehouse, stores, logs[:2]).swaps_without_time == 1
+
+    # The pages of the distant block are corrupted on purpose; only the statistics that let a scan skip them are sound.
+    path, blocks = warehouse.path_of("chain_blocks"), [(900_000, at(99 * DAY)), *chain.rows["chain_blocks"][:5]]
+    pq.write_table(arrow_table(INPUT_TABLES["chain_blocks"], blocks), path, row_group_size=1)
+    with open(path, "r+b") as file:
+        file.seek(len(b"PAR1"))
+        file.write(b"\xff" * 16)
+    saver = BatchSaver(stores, lambda current, extracted: refresh_bars(current, stores, SPEC, extracted))
+    saver.save(frame(spark, CHAIN_LOGS, logs[2:]), warehouse)
+    assert tuples(stores.bars(SPEC).read(), "n_trades") == [(3,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.table("chain_blocks").select("block_number").collect()
+
+
 def test_a_series_keeps_the_grid_of_its_first_day_in_later_runs(spark, tmp_path):
     chain, spec = Chain(), BarSpec("7min", fill_gaps=False, origin=FIRST_DAY)
     chain.rows["chain_blocks"] = [(0, at(500)), (1, at(DAY))]
