@@ -54,12 +54,32 @@ def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]], np.diff(bounds)
 
 
+def sort_codes(keys: np.ndarray) -> np.ndarray:
+    """Integers that sort and tie as the keys do. A key is an integer, or a row of integers that are not negative."""
+    if keys.ndim == 1:
+        return keys
+    codes = keys[:, 0]
+    for column in keys.T[1:]:
+        if (int(codes.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
+            codes, column = (np.unique(values, return_inverse=True)[1] for values in (codes, column))
+        codes = codes * (column.max(initial=0) + 1) + column
+    return codes
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    starts = run_bounds(ordered)[:-1]
-    return ordered[starts], np.add.reduceat(values[order], starts)
+    codes = sort_codes(keys)
+    order = np.argsort(codes, kind="stable")
+    starts = run_bounds(codes[order])[:-1]
+    return keys.take(order[starts], axis=0), np.add.reduceat(values[order], starts)
+
+
+def count_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``count_values``, for rows of integers that are not negative."""
+    codes = sort_codes(rows)
+    order = np.argsort(codes)
+    bounds = run_bounds(codes[order])
+    return rows.take(order[bounds[:-1]], axis=0), np.diff(bounds)
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

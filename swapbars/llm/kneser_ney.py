@@ -2,7 +2,10 @@
 
 A text is one sequence of words between boundary marks. A trigram ``u v w`` lives in a shard chosen by ``v`` and, if
 that word is frequent, also by ``u``. The bigrams ``v w`` are copied to the same shards. So one join by shard brings a
-word together with all the counts that its probability needs. Only the vocabulary and the unigrams are broadcast.
+word together with all the counts that its probability needs.
+
+The vocabulary may have any size. Only its head, the most frequent words, is broadcast. Its tail is a table, from which
+a join gives each text the ids and unigram counts of its rarer words.
 """
 
 from __future__ import annotations
@@ -24,14 +27,14 @@ from pyspark.sql import functions as F
 from swapbars.llm import arrays, packed, words
 from swapbars.llm.frames import settle
 from swapbars.llm.packed import PACKED
-from swapbars.scale.joins import lookup_table
+from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope
 from swapbars.session import SHUFFLE_PARTITIONS
 
-# Word ids: two marks, then the vocabulary by falling frequency. A trigram's key is v, u, w; a bigram's is v, w.
+# Word ids: two marks, the head by falling frequency, then the tail. A trigram's key is v, u, w; a bigram's is v, w.
 _BOUNDARY, _UNKNOWN, _N_MARKS = 0, 1, 2
-_ID_BITS = 21
-_ID_MASK = (1 << _ID_BITS) - 1
+# Spark's increasing ids have the number of the partition above this many bits.
+_ROW_BITS = 33
 
 # What a row of the join holds, in the order in which a task reads them.
 _BIGRAMS, _TRIGRAMS, _WORDS_TO_SCORE = range(3)
@@ -43,11 +46,15 @@ _MIN_SHARDS = 8
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The sharded ``counts``, the shards' ``shares`` of the words, and what all tasks have in ``common``."""
+    """The sharded ``counts``, the shards' ``shares`` of the words, and what all tasks have in ``common``.
+
+    The ``tail`` has a row ``word, id, n_contexts`` for each known word that is not broadcast, if there are any.
+    """
 
     counts: DataFrame
     shares: np.ndarray
     common: Broadcast
+    tail: DataFrame | None
 
     def score(self, texts: DataFrame, waves: int = 3, task_bytes: int = 256 << 20) -> DataFrame:
         """``key, bits_per_word`` for the rows ``key, text`` that have words. The end of a text counts as a word.
@@ -64,60 +71,71 @@ class TrigramModel:
         common, n_sums = self.common, max(math.ceil(wave_bytes / task_bytes), _MIN_SHARDS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, trigrams, n_words in _trigram_blocks(batches, common.value):
-                order = np.argsort(trigrams)
-                trigrams, askers = trigrams[order], np.repeat(block["key"].to_numpy(), n_words)[order]
+            for block, trigrams, n_words, n_contexts in _trigram_blocks(batches, common.value):
+                order = np.argsort(arrays.sort_codes(trigrams))
+                trigrams, askers = trigrams.take(order, axis=0), np.repeat(block["key"].to_numpy(), n_words)[order]
                 shards, draws = _trigram_shards(trigrams, common.value), arrays.scramble(askers.view(np.uint64))
-                yield packed.deal(trigrams, askers, first_copies[shards] + draws.view(np.int64) % n_copies[shards])
+                values = askers if n_contexts is None else np.stack([askers, n_contexts[order]], axis=1)
+                yield packed.deal(trigrams, values, first_copies[shards] + draws.view(np.int64) % n_copies[shards])
 
         def score_wave(number: int) -> DataFrame:
             wave = texts.select("key", "text").where(F.pmod(F.xxhash64("key"), F.lit(waves)) == number)
-            asked = wave.mapInArrow(ask, PACKED).withColumn("kind", F.lit(_WORDS_TO_SCORE))
-            in_order = counts.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "kind")
-            answers = in_order.mapInArrow(lambda batches: _answer(batches, common.value, n_sums), PACKED)
-            sums = packed.unpack(packed.sum_shards(answers), "key", "cost", "n_words")
-            return settle(sums.selectExpr("key", f"cost / n_words / {_UNITS_PER_BIT} AS bits_per_word"))
+            result = Slot()
+            with scratch_scope():
+                asked = _with_tail_words(wave, self.tail, common).mapInArrow(ask, PACKED)
+                joined = counts.unionByName(asked.withColumn("kind", F.lit(_WORDS_TO_SCORE)))
+                in_order = joined.repartition("shard").sortWithinPartitions("shard", "kind")
+                answers = in_order.mapInArrow(lambda batches: _answer(batches, common.value, n_sums), PACKED)
+                sums = packed.unpack(packed.sum_shards(answers), "key", "cost", "n_words")
+                return settle(sums.selectExpr("key", f"cost / n_words / {_UNITS_PER_BIT} AS bits_per_word"), result)
 
         return reduce(DataFrame.union, map(score_wave, range(waves)))
 
 
 def train_trigram_model(
-    trusted: DataFrame, min_count: int = 2, max_vocabulary: int = 2_000_000, shard_words: int = 1_000_000
+    trusted: DataFrame, min_count: int = 2, max_broadcast_words: int = 2_000_000, shard_words: int = 1_000_000
 ) -> TrigramModel:
     """Count all trigrams of the ``text`` column.
 
-    The vocabulary is the words with at least ``min_count`` occurrences, a count that is raised until at most
-    ``max_vocabulary`` are left. All other words are counted as one unknown word, whose probability they share. Without
-    any text, every word is unknown and all texts score alike.
+    The vocabulary is all words with at least ``min_count`` occurrences. At most ``max_broadcast_words`` of them are
+    broadcast, which does not change the result. All other words are counted as one unknown word, whose probability they
+    share. Without any text, every word is unknown and all texts score alike.
     """
-    if max_vocabulary + _N_MARKS > 1 << _ID_BITS:
-        raise ValueError(f"the vocabulary can hold at most {(1 << _ID_BITS) - _N_MARKS} words")
-    spark, texts, result = trusted.sparkSession, trusted.select("text"), Slot()
+    spark, texts, result, tail_result = trusted.sparkSession, trusted.select("text"), Slot(), Slot()
     with scratch_scope():
-        layout = spark.sparkContext.broadcast(_plan_layout(texts, min_count, max_vocabulary, shard_words))
+        plan, tail = _plan_layout(texts, min_count, max_broadcast_words, shard_words)
+        layout = spark.sparkContext.broadcast(plan)
 
         def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, seen, _ in _trigram_blocks(batches, layout.value):
-                keys, counts = arrays.count_values(seen)
+            for _, seen, _, _ in _trigram_blocks(batches, layout.value):
+                keys, counts = arrays.count_rows(seen)
                 yield packed.deal(keys, counts, _trigram_shards(keys, layout.value))
 
         def count_bigram_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, _ in map(packed.entries, arrays.each_row(batches)):
-                yield packed.deal_evenly(*arrays.count_values(_bigrams_of(keys)), layout.value["n_shards"])
+                yield packed.deal_evenly(*arrays.count_rows(_bigrams_of(keys)), layout.value["n_shards"])
+
+        def count_word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, _ in map(packed.entries, arrays.each_row(batches)):
+                yield packed.deal_evenly(*arrays.count_values(keys[:, -1]), layout.value["n_shards"])
 
         def copy_to_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in map(packed.entries, arrays.each_row(batches)):
-                spreads = layout.value["spreads"][keys >> _ID_BITS]
+                homes, spreads = _placement(keys[:, 0], layout.value)
                 for part in arrays.slices_within(arrays.bounds_of(spreads), shard_words):
                     copies, steps = part.start + arrays.owners_of(spreads[part]), arrays.ranges(0, spreads[part])
-                    shards = _shards(keys[copies] >> _ID_BITS, steps, layout.value)
-                    yield packed.deal(keys[copies], counts[copies], shards)
+                    yield packed.deal(keys[copies], counts[copies], (homes[copies] + steps) % layout.value["n_shards"])
 
-        trigrams = settle(packed.sum_shards(texts.mapInArrow(count_trigrams, PACKED)))
+        trigrams = settle(packed.sum_shards(_with_tail_words(texts, tail, layout).mapInArrow(count_trigrams, PACKED)))
         bigrams = settle(packed.sum_shards(trigrams.mapInArrow(count_bigram_contexts, PACKED)))
-        smoothing, shares = _summarise(_tagged(bigrams, trigrams), layout.value)
+        by_word = packed.sum_shards(bigrams.mapInArrow(count_word_contexts, PACKED))
+        unigrams = settle(packed.unpack(by_word, "id", "n_contexts"))
+        smoothing, shares = _summarise(_tagged(bigrams, trigrams), plan)
+        smoothing |= _summarise_unigrams(unigrams, plan)
         counts = settle(_tagged(packed.sum_shards(bigrams.mapInArrow(copy_to_trigrams, PACKED)), trigrams), result)
-    return TrigramModel(counts, shares, spark.sparkContext.broadcast(layout.value | smoothing))
+        if tail is not None:
+            tail = settle(tail.join(unigrams, "id"), tail_result)
+    return TrigramModel(counts, shares, spark.sparkContext.broadcast(plan | smoothing), tail)
 
 
 def discounts(n_with_count: np.ndarray) -> np.ndarray:
@@ -144,8 +162,11 @@ def _hash_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), word_bounds
 
 
-def _plan_layout(texts: DataFrame, min_count: int, max_vocabulary: int, shard_words: int) -> dict:
-    """Choose the vocabulary, the number of shards, and over how many of them each word's trigrams are spread."""
+def _plan_layout(texts: DataFrame, min_count: int, max_head: int, shard_words: int) -> tuple[dict, DataFrame | None]:
+    """Choose the head, the number of shards, and over how many of them each word's trigrams are spread.
+
+    The tail comes with it as rows ``word, id``, unless it is empty.
+    """
     n_parts = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,100 +178,171 @@ def _plan_layout(texts: DataFrame, min_count: int, max_vocabulary: int, shard_wo
     # N words have fewer than sqrt(2 N) different counts.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     levels, n_distinct = histogram["n"].to_numpy(), histogram["count"].to_numpy()
-    known = (np.cumsum(n_distinct) <= max_vocabulary) & (levels >= min_count)
-    frequent = counts.where(F.col("n") > int(levels[~known].max(initial=0))).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    known = levels >= min_count
+    in_head = known & (np.cumsum(n_distinct) <= max_head)
+    is_frequent = F.col("n") > int(levels[~in_head].max(initial=0))
+    frequent = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rare = counts.where(~is_frequent & (F.col("n") >= min_count))
+    tail = _numbered(rare, _N_MARKS + len(frequent)) if (known & ~in_head).any() else None
 
     frequencies = np.append([texts.count(), (levels * n_distinct)[~known].sum()], frequent["n"].to_numpy())
-    n_shards = max(math.ceil(frequencies.sum() / shard_words), _MIN_SHARDS)
-    # No word may fill more than a quarter of a shard.
-    spreads = np.clip(np.ceil(4 * n_shards * frequencies / max(frequencies.sum(), 1)), 1, n_shards).astype(np.int32)
-    return {
-        "vocabulary": frequent["word"].to_numpy(),
+    n_words = frequencies[_BOUNDARY] + (levels * n_distinct).sum()
+    n_shards = max(math.ceil(n_words / shard_words), _MIN_SHARDS)
+    # No word of the head may fill more than a quarter of a shard.
+    spreads = np.clip(np.ceil(4 * n_shards * frequencies / max(n_words, 1)), 1, n_shards).astype(np.int32)
+    layout = {
+        "head": frequent["word"].to_numpy(),
+        "n_ids": _N_MARKS + int(n_distinct[known].sum()),
         "n_unknown": int(n_distinct[~known].sum()) + 1,
         "n_shards": n_shards,
         "spreads": spreads,
         "homes": (arrays.bounds_of(spreads)[:-1] % n_shards).astype(np.int32),
     }
+    return layout, tail
+
+
+def _numbered(rare: DataFrame, first_id: int) -> DataFrame:
+    """``word, id`` with consecutive ids, without bringing the words into one task."""
+    marked = settle(rare.select("word", F.monotonically_increasing_id().alias("mark")))
+    placed = marked.selectExpr("word", f"shiftright(mark, {_ROW_BITS}) AS part", f"mark % {1 << _ROW_BITS} AS place")
+    sizes = placed.groupBy("part").count().toArrow()
+    starts = pa.table({"part": sizes["part"], "start": first_id + arrays.bounds_of(sizes["count"].to_numpy())[:-1]})
+    by_part = lookup_table(rare.sparkSession.createDataFrame(starts))
+    return placed.join(by_part, "part").selectExpr("word", "start + place AS id")
+
+
+def _with_tail_words(texts: DataFrame, tail: DataFrame | None, layout: Broadcast) -> DataFrame:
+    """If there is a tail, add ``tail_words``: its rows for the words of each text."""
+    if tail is None:
+        return texts
+
+    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = pd.Index(layout.value["head"])
+        for block in arrays.row_blocks(batches, _BLOCK_BYTES):
+            hashes, bounds = _hash_words(block)
+            rare, digests = head.get_indexer(hashes) < 0, np.repeat(block["digest"].to_numpy(), np.diff(bounds))
+            yield pa.record_batch({"digest": digests[rare], "word": hashes[rare]})
+
+    # Texts that share a digest merely get each other's words as well.
+    keyed = texts.withColumn("digest", F.xxhash64("text"))
+    found = keyed.mapInArrow(list_rare_words, "digest long, word long").join(tail, "word")
+    by_text = found.groupBy("digest").agg(F.collect_set(F.struct(*tail.columns)).alias("tail_words"))
+    return attach_summary(keyed.hint("merge"), by_text, ["digest"], "left")
 
 
 def _summarise(counts: DataFrame, layout: dict) -> tuple[dict, np.ndarray]:
-    """The discounts of bigrams and trigrams and the probabilities of unigrams, and each shard's share of the words."""
-    n_ids, n_shards = len(layout["spreads"]), layout["n_shards"]
-    # One vector holds all sums: n-grams by kind and count up to 4, contexts by word, and words by shard.
-    contexts_at, loads_at = 8, 8 + n_ids
+    """The discounts of bigrams and trigrams, and each shard's share of the words."""
+    # One vector holds all sums: n-grams by kind and count up to 4, and words by shard.
+    loads_at, n_shards = 8, layout["n_shards"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(loads_at + n_shards, np.int64)
         for row in arrays.each_row(batches):
-            keys, seen = packed.entries(row)
+            _, seen = packed.entries(row)
             np.add.at(sums, 4 * row["kind"] + seen[seen <= 4] - 1, 1)
-            if row["kind"] == _BIGRAMS:
-                np.add.at(sums, contexts_at + (keys & _ID_MASK), 1)
-            else:
+            if row["kind"] == _TRIGRAMS:
                 sums[loads_at + row["shard"]] += seen.sum()
         yield packed.deal_evenly(np.flatnonzero(sums), sums[sums > 0], n_shards)
 
     totals = np.zeros(loads_at + n_shards, np.int64)
     for places, sums in map(packed.entries, packed.sum_shards(counts.mapInArrow(tally, PACKED)).toArrow().to_pylist()):
         totals[places] = sums
-    contexts, loads = totals[contexts_at:loads_at], totals[loads_at:]
-    by_count = np.bincount(np.minimum(contexts, 5), minlength=6)[1:5]
-    unigrams = _Order(np.flatnonzero(contexts), contexts[contexts > 0], discounts(by_count))
-    smoothing = {
-        "discounts": [discounts(totals[4 * kind : 4 * kind + 4]) for kind in (_BIGRAMS, _TRIGRAMS)],
-        "unigrams": unigrams.interpolate(np.arange(n_ids), 1 / n_ids),
-    }
-    return smoothing, loads / max(loads.sum(), 1)
+    smoothing = {"discounts": [discounts(totals[4 * kind : 4 * kind + 4]) for kind in (_BIGRAMS, _TRIGRAMS)]}
+    return smoothing, totals[loads_at:] / max(totals[loads_at:].sum(), 1)
+
+
+def _summarise_unigrams(unigrams: DataFrame, layout: dict) -> dict:
+    """The numbers of contexts of the head's words, and what turns any word's number into its probability."""
+    head = unigrams.where(F.col("id") < len(layout["spreads"])).toArrow()
+    head_contexts = np.zeros(len(layout["spreads"]), np.int64)
+    head_contexts[head["id"].to_numpy()] = head["n_contexts"].to_numpy()
+    histogram = unigrams.groupBy("n_contexts").count().toArrow().sort_by("n_contexts")
+    levels, n_words = histogram["n_contexts"].to_numpy(), histogram["count"].to_numpy()
+    taken, total = discounts(np.bincount(np.minimum(levels, 5), n_words, minlength=6)[1:5]), levels @ n_words
+    left_over = taken[np.minimum(levels, 3)] @ n_words / total if total else 1.0
+    return {"head_contexts": head_contexts, "unigrams": (taken, max(total, 1), left_over / layout["n_ids"])}
 
 
 class _Order:
-    """The n-grams of one length, with all continuations of each context that they have."""
+    """The n-grams of one length, with all continuations of each context that they have.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount_by_count: np.ndarray) -> None:
-        bounds, taken = arrays.run_bounds(keys >> _ID_BITS), discount_by_count[np.minimum(counts, 3)]
+    They form a trie. A node is named by its parent's position and its own word, so no key holds several ids at once.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount_by_count: np.ndarray, n_ids: int) -> None:
+        self._n_ids, self._levels, nodes = n_ids, [], np.zeros(len(keys), np.int64)
+        for ids in keys.T:
+            names = nodes * n_ids + ids
+            bounds = arrays.run_bounds(names)
+            self._levels.append(names[bounds[:-1]])
+            contexts, nodes = nodes, arrays.owners_of(np.diff(bounds))
+        bounds, taken = arrays.run_bounds(contexts), discount_by_count[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, bounds[:-1])
-        self._keys, self._own = keys, (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self._contexts, self._left_over = keys[bounds[:-1]] >> _ID_BITS, np.add.reduceat(taken, bounds[:-1]) / totals
+        self._own, self._left_over = (counts - taken) / totals[contexts], np.add.reduceat(taken, bounds[:-1]) / totals
 
-    def interpolate(self, wanted: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, wanted: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams' last words, given those of the next lower order."""
-        own = arrays.take_or(self._own, arrays.find(self._keys, wanted), 0.0)
-        return own + arrays.take_or(self._left_over, arrays.find(self._contexts, wanted >> _ID_BITS), 1.0) * lower
+        nodes = 0
+        for level, ids in zip(self._levels, wanted.T):
+            # Below a missing node the names are negative, and so are missing too.
+            contexts, nodes = nodes, arrays.find(level, nodes * self._n_ids + ids)
+        return arrays.take_or(self._own, nodes, 0.0) + arrays.take_or(self._left_over, contexts, 1.0) * lower
 
 
 def _trigram_blocks(batches: Iterator[pa.RecordBatch], layout: dict) -> Iterator[tuple]:
-    """Blocks of rows, each with the keys of all its trigrams and their number by row."""
-    vocabulary = pd.Index(layout["vocabulary"])
+    """Blocks of rows, each with the keys of all its trigrams and their number by row.
+
+    Last come the ``n_contexts`` of the tail words that end trigrams, and 0 for others, or None if the rows have none.
+    """
+    head = pd.Index(layout["head"])
     for block in arrays.row_blocks(batches, _BLOCK_BYTES):
         hashes, bounds = _hash_words(block)
-        ranks, has_words = vocabulary.get_indexer(hashes), np.diff(bounds) > 0
-        last = np.insert(np.where(ranks < 0, _UNKNOWN, ranks + _N_MARKS), bounds[1:][has_words], _BOUNDARY)
+        ranks, has_words = head.get_indexer(hashes), np.diff(bounds) > 0
+        ids, ends, n_contexts = np.where(ranks < 0, _UNKNOWN, ranks + _N_MARKS), bounds[1:][has_words], None
+        if "tail_words" in block.column_names:
+            tail, rare = pa.RecordBatch.from_struct_array(block["tail_words"].flatten()).sort_by("word"), ranks < 0
+            places = arrays.find(tail["word"].to_numpy(), hashes[rare])
+            ids[rare] = arrays.take_or(tail["id"].to_numpy(), places, _UNKNOWN)
+            if "n_contexts" in tail.column_names:
+                n_contexts = np.zeros(len(ids), np.int64)
+                n_contexts[rare] = arrays.take_or(tail["n_contexts"].to_numpy(), places, 0)
+                n_contexts = np.insert(n_contexts, ends, 0)
+        last = np.insert(ids, ends, _BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == _BOUNDARY, _BOUNDARY, np.roll(last, 2))
-        yield block, middle << 2 * _ID_BITS | first << _ID_BITS | last, np.diff(bounds) + has_words
+        yield block, np.stack([middle, first, last], axis=1), np.diff(bounds) + has_words, n_contexts
 
 
 def _bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * _ID_BITS << _ID_BITS | trigrams & _ID_MASK
+    return trigrams[:, ::2]
 
 
-def _shards(middle: np.ndarray, steps: np.ndarray, layout: dict) -> np.ndarray:
-    return (layout["homes"][middle] + steps) % layout["n_shards"]
+def _placement(middle: np.ndarray, layout: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The first shard of each word's trigrams, and their number of shards. A word of the tail has one."""
+    in_head = middle < len(layout["homes"])
+    homes, spreads = (layout[name].take(middle, mode="clip") for name in ("homes", "spreads"))
+    return np.where(in_head, homes, middle), np.where(in_head, spreads, 1)
 
 
 def _trigram_shards(trigrams: np.ndarray, layout: dict) -> np.ndarray:
-    middle, first = trigrams >> 2 * _ID_BITS, trigrams >> _ID_BITS & _ID_MASK
-    return _shards(middle, first % layout["spreads"][middle], layout)
+    homes, spreads = _placement(trigrams[:, 0], layout)
+    return (homes + trigrams[:, 1] % spreads) % layout["n_shards"]
+
+
+def _unigram_chances(ids: np.ndarray, tail_contexts: np.ndarray | int, common: dict) -> np.ndarray:
+    head, (taken, total, floor) = common["head_contexts"], common["unigrams"]
+    n_contexts = np.where(ids < len(head), head.take(ids, mode="clip"), tail_contexts)
+    return (n_contexts - taken[np.minimum(n_contexts, 3)]) / total + floor
 
 
 def _answer(batches: Iterator[pa.RecordBatch], common: dict, n_sums: int) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts while its words stream by, and return partial sums of cost and words by document."""
 
     def costs(row: dict) -> packed.Entries:
-        trigrams, askers = packed.entries(row)
-        last = trigrams & _ID_MASK
-        chances = orders[_BIGRAMS].interpolate(_bigrams_of(trigrams), common["unigrams"][last])
+        trigrams, values = packed.entries(row)
+        askers, tail_contexts = values.T if values.ndim > 1 else (values, 0)
+        last = trigrams[:, -1]
+        chances = orders[_BIGRAMS].interpolate(_bigrams_of(trigrams), _unigram_chances(last, tail_contexts, common))
         chances = orders[_TRIGRAMS].interpolate(trigrams, chances)
         chances[last == _UNKNOWN] /= common["n_unknown"]
         which, keys = pd.factorize(askers)
@@ -258,7 +350,9 @@ def _answer(batches: Iterator[pa.RecordBatch], common: dict, n_sums: int) -> Ite
         return keys, np.stack([units.astype(np.int64), np.bincount(which)], axis=1)
 
     def order_of(kind: int, rows: Iterator[dict]) -> _Order:
-        return _Order(*packed.add_up(map(packed.entries, rows)), common["discounts"][kind])
+        keys, counts = packed.add_up(map(packed.entries, rows))
+        length = 2 if kind == _BIGRAMS else 3
+        return _Order(keys.reshape(-1, length), counts, common["discounts"][kind], common["n_ids"])
 
     for _, task in groupby(arrays.each_row(batches), itemgetter("shard")):
         orders = [order_of(kind, iter(())) for kind in (_BIGRAMS, _TRIGRAMS)]

@@ -25,13 +25,13 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 
 def deal(keys: np.ndarray, values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """``PACKED`` rows of ascending keys, each with a value or a row of values, and its shard."""
+    """``PACKED`` rows of ascending keys, each with its value and shard. Keys and values are integers or rows."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    keys, values, shards = keys[order], values[order], shards[order]
+    keys, values, shards = keys.take(order, axis=0), values.take(order, axis=0), shards[order]
     rows = [
         {
             "shard": int(shards[start]),
-            "keys": _compress(np.diff(keys[start:stop], prepend=0)),
+            "keys": _compress_keys(keys[start:stop]),
             "values": _compress(values[start:stop].T),
         }
         for start, stop in pairwise(arrays.run_bounds(shards))
@@ -41,12 +41,15 @@ def deal(keys: np.ndarray, values: np.ndarray, shards: np.ndarray) -> pa.RecordB
 
 def deal_evenly(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """``deal`` by a hash of the key."""
-    return deal(keys, values, arrays.scramble(keys.view(np.uint64)) % np.uint64(n_shards))
+    hashes = np.uint64(0)
+    for column in np.atleast_2d(keys.T):
+        hashes = arrays.scramble(hashes + column.view(np.uint64))
+    return deal(keys, values, hashes % np.uint64(n_shards))
 
 
 def entries(row: dict) -> Entries:
     """The keys and values of one row."""
-    keys, values = np.cumsum(_decompress(row["keys"])), _decompress(row["values"])
+    keys, values = _decompress_keys(row["keys"]), _decompress(row["values"])
     return keys, values if len(values) == len(keys) else values.reshape(-1, len(keys)).T
 
 
@@ -86,6 +89,18 @@ def _merge(parts: list[Entries]) -> Entries:
     return arrays.sum_by_key(*map(np.concatenate, zip(*parts)))
 
 
+def _compress_keys(keys: np.ndarray) -> bytes:
+    """The number of columns, then the columns. The first one ascends, so it is stored as differences."""
+    columns = keys.reshape(len(keys), -1).T.copy()
+    columns[0] = np.diff(columns[0], prepend=0)
+    return bytes([len(columns)]) + _compress(columns)
+
+
+def _decompress_keys(blob: bytes) -> np.ndarray:
+    first, *others = _decompress(blob[1:]).reshape(blob[0], -1)
+    return np.stack([np.cumsum(first), *others], axis=1) if others else np.cumsum(first)
+
+
 def _compress(numbers: np.ndarray) -> bytes:
     """Bytes of equal significance are put together, so the high ones, mostly zero, cost nearly nothing."""
     planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T

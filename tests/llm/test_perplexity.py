@@ -7,9 +7,10 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from swapbars.llm import queries
+from swapbars.llm import arrays, packed, queries
 from swapbars.llm.kneser_ney import train_trigram_model
 from swapbars.llm.perplexity import filter_by_perplexity, train_held_out
 from tests.comparing import dicts, tuples
@@ -94,11 +95,20 @@ def test_a_frequent_word_is_spread_over_many_shards(model):
     assert model.shares.max() < 0.25
 
 
-def test_a_bounded_vocabulary_is_one_with_a_higher_least_count(spark, trusted):
-    docs, textbook = documents(spark, enumerate(trusted[:150])), TextbookModel(trusted, min_count=9)
-    bounded = train_trigram_model(docs, max_vocabulary=len(textbook.vocabulary) - 2)
-    scores = tuples(bounded.score(docs.selectExpr("doc_id AS key", "text"), waves=1))
-    assert [bits for _, bits in scores] == pytest.approx(list(map(textbook.bits_per_word, trusted[:150])), abs=1e-6)
+@pytest.mark.parametrize(("min_count", "n_broadcast"), [(2, 0), (2, 20), (9, 1000)])
+def test_the_least_count_alone_decides_which_words_are_known(spark, trusted, min_count, n_broadcast):
+    texts, textbook = [*trusted[:150], *skewed_texts(random.Random(20), 30)], TextbookModel(trusted, min_count)
+    model = train_trigram_model(documents(spark, enumerate(trusted)), min_count, n_broadcast)
+    scores = tuples(model.score(documents(spark, enumerate(texts)).selectExpr("doc_id AS key", "text"), waves=1))
+    assert [bits for _, bits in scores] == pytest.approx(list(map(textbook.bits_per_word, texts)), abs=1e-6)
+    assert len(model.common.value["head"]) <= n_broadcast
+
+
+def test_trigrams_of_very_large_ids_are_counted_and_packed_exactly():
+    trigrams = np.random.default_rng(21).choice([0, 1, 1 << 21, (1 << 21) + 1, 1 << 32, 1 << 40], (2000, 3))
+    keys, counts = arrays.count_rows(trigrams)
+    keys, counts = packed.add_up(map(packed.entries, packed.deal_evenly(keys, counts, 5).to_pylist()))
+    assert list(zip(map(tuple, keys), counts)) == sorted(Counter(map(tuple, trigrams)).items())
 
 
 def test_each_language_has_its_own_threshold_and_odd_rows_their_verdicts(spark, model):
