@@ -5,7 +5,10 @@ that it gives itself, so that one threshold suits all items. Each item that a pa
 runs of words that its question and its answer share with the document around that passage.
 
 Long items are indexed as several entries, and passages overlap by the length of an entry, so a copy of an entry always
-lies whole in some passage. Case and punctuation are ignored. The corpus is scanned but never shuffled.
+lies whole in some passage. A partial copy can have any score, so the items' runs of words are looked up as well, and
+every passage that verification could accept gets there.
+
+Case and punctuation are ignored. The corpus is scanned but never shuffled.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ ENTRY_WORDS = 32
 PASSAGE_STRIDE = 64
 
 _FULL_SCORE = 1_000_000
+_POSTINGS_AT_ONCE = 1 << 20
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 _LEAK_TYPE = pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
@@ -43,6 +47,7 @@ class LeakRules:
 
     k1: float = 1.2
     b: float = 0.75
+    # From this score on a passage is verified at once; below it, if the document shares enough runs with the item.
     min_score: float = 0.4
     # Terms of more than this share of the entries are stop words, which an entry uses only if it lacks others.
     stop_share: float = 0.05
@@ -136,7 +141,7 @@ def _index_parts(items: DataFrame, rules: LeakRules) -> Iterator[wand.Index]:
     n_parts = math.ceil(n_words / rules.max_index_words)
     for number in range(n_parts):
         if table := indexed.where(F.pmod("item", F.lit(n_parts)) == number).toArrow():
-            yield _build_index(table.sort_by("item").combine_chunks().to_batches()[0])
+            yield _build_index(table.sort_by("item").combine_chunks().to_batches()[0], rules)
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -171,13 +176,13 @@ def _bm25_entries(worded: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _build_index(items: pa.RecordBatch) -> wand.Index:
+def _build_index(items: pa.RecordBatch, rules: LeakRules) -> wand.Index:
     entries = items["entries"].flatten()
     postings, entry_of = entries.flatten(), entries.value_parent_indices().to_numpy()
     terms, vocabulary = pd.factorize(postings.field("term").to_numpy().view(np.uint64))
     weights = postings.field("weight").to_numpy()
     impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry_of, weights)[entry_of]).astype(np.int64)
-    return wand.build_index(terms, entry_of, impacts) | {
+    index = wand.build_index(terms, entry_of, impacts) | {
         "vocabulary": vocabulary,
         "item_of": items["entries"].value_parent_indices().to_numpy(),
         "item_ids": np.array(items["item_id"].to_pylist(), object),
@@ -185,28 +190,57 @@ def _build_index(items: pa.RecordBatch) -> wand.Index:
         "item_bounds": items["words"].offsets.to_numpy(),
         "n_asked": items["n_asked"].to_numpy(),
     }
+    return index | _index_runs(index, rules)
+
+
+def _index_runs(index: wand.Index, rules: LeakRules) -> wand.Index:
+    """The items that have each run of words, and how many words of its runs a leak of each item needs at least.
+
+    A short part that is no leak by itself, such as the answer "yes", is left out and presumed to be shared.
+    """
+    n_words = np.diff(index["item_bounds"])
+    lengths = np.stack([index["n_asked"], n_words - index["n_asked"]], axis=1)
+    listed = lengths >= np.minimum(lengths.max(axis=1, keepdims=True), min(rules.run_words, rules.min_shared_words))
+    sizes, found = (np.minimum(lengths, rules.run_words) * listed).ravel(), []
+    run_sizes = np.unique(sizes[sizes > 0])
+    for size in run_sizes:
+        runs, _, n_runs = words.hash_windows(index["item_words"], arrays.bounds_of(lengths.ravel()), size)
+        parts = arrays.owners_of(n_runs)
+        found.append((runs[sizes[parts] == size], parts[sizes[parts] == size]))
+    runs, parts = map(np.concatenate, zip(*found))
+    distinct, n_postings = arrays.count_values(runs)
+    needed = np.minimum(rules.min_shared_words, np.floor(rules.min_overlap * n_words))
+    return {
+        "run_sizes": run_sizes,
+        "runs": distinct,
+        "run_bounds": arrays.bounds_of(n_postings),
+        "run_items": parts[np.argsort(runs)] // 2,
+        "n_needed": needed - (lengths * ~listed).sum(axis=1),
+    }
 
 
 def _leaks_in(text: Column, shared: Broadcast, rules: LeakRules) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
-        vocabulary = pd.Index(index["vocabulary"])
+        vocabulary, runs = pd.Index(index["vocabulary"]), pd.Index(index["runs"])
         for texts in batches:
-            blocks = (_search_block(block, index, vocabulary, rules) for block in arrays.text_blocks(texts))
+            blocks = (_search_block(block, index, vocabulary, runs, rules) for block in arrays.text_blocks(texts))
             yield pa.array([found for block in blocks for found in block], pa.list_(_LEAK_TYPE))
 
     # Marked so that the optimizer does not repeat the call for each use of its result.
     return leaks.asNondeterministic()(text)
 
 
-def _search_block(texts: pa.Array, index: wand.Index, vocabulary: pd.Index, rules: LeakRules) -> list[list[tuple]]:
+def _search_block(
+    texts: pa.Array, index: wand.Index, vocabulary: pd.Index, runs: pd.Index, rules: LeakRules
+) -> list[list[tuple]]:
     """The leaks of each text. Where an item is found in several places, the fullest copy is reported."""
     hashes, bounds = plain_words(texts)
     best: list[dict[int, tuple]] = [{} for _ in texts]
     passages, terms = _passage_terms(vocabulary.get_indexer(hashes), bounds)
-    for start, entry, score in wand.search(index, passages, terms, max(round(rules.min_score * _FULL_SCORE), 1)):
-        doc, item = np.searchsorted(bounds, start, "right") - 1, index["item_of"][entry]
+
+    def verify(doc: int, item: int, start: int, score: int) -> None:
         item_words = index["item_words"][slice(*index["item_bounds"][item : item + 2])].tolist()
         stop = start + PASSAGE_STRIDE + ENTRY_WORDS + len(item_words)
         around = hashes[max(start - len(item_words), bounds[doc]) : min(stop, bounds[doc + 1])].tolist()
@@ -216,9 +250,53 @@ def _search_block(texts: pa.Array, index: wand.Index, vocabulary: pd.Index, rule
         if sum(shared) >= rules.min_shared_words or all(it is None or it >= rules.min_overlap for it in overlaps):
             found = (sum(shared), min(score / _FULL_SCORE, 1.0), *overlaps)
             best[doc][item] = max(best[doc].get(item, found), found)
+
+    for start, entry, score in wand.search(index, passages, terms, max(round(rules.min_score * _FULL_SCORE), 1)):
+        verify(np.searchsorted(bounds, start, "right") - 1, index["item_of"][entry], start, score)
+    for doc, item, places in _sharing_runs(hashes, bounds, index, runs, rules):
+        n_words = index["item_bounds"][item + 1] - index["item_bounds"][item]
+        if item in best[doc] and best[doc][item][0] == n_words:
+            continue
+        entries = np.arange(*np.searchsorted(index["item_of"], [item, item + 1]))
+        for start in _passages_around(places, n_words, bounds[doc], bounds[doc + 1]):
+            own_terms = terms[slice(*np.searchsorted(passages, [start, start + 1]))]
+            verify(doc, item, start, int(wand.score(index, own_terms, entries).max()))
     return [[(index["item_ids"][item], *found[1:]) for item, found in leaks.items()] for leaks in best]
 
 
+def _sharing_runs(
+    hashes: np.ndarray, bounds: np.ndarray, index: wand.Index, runs: pd.Index, rules: LeakRules
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``doc, item, places`` wherever the runs that a text shares with an item, at these places, could make a leak."""
+    hits = []
+    for size in index["run_sizes"]:
+        windows, starts, _ = words.hash_windows(hashes, bounds, size)
+        numbers = runs.get_indexer(windows)
+        hits.append((starts[numbers >= 0], numbers[numbers >= 0]))
+    places, numbers = map(np.concatenate, zip(*hits))
+    keys = (np.searchsorted(bounds, places, "right") - 1) << 32 | numbers
+    places, (keys, n_places) = places[np.argsort(keys)], arrays.count_values(keys)
+    docs, numbers, first_places = keys >> 32, keys & 0xFFFFFFFF, arrays.bounds_of(n_places)
+    firsts = index["run_bounds"][numbers]
+    n_postings, doc_bounds = index["run_bounds"][numbers + 1] - firsts, arrays.run_bounds(docs)
+    for part in arrays.slices_within(arrays.bounds_of(n_postings)[doc_bounds], _POSTINGS_AT_ONCE):
+        some = slice(doc_bounds[part.start], doc_bounds[part.stop])
+        owners = some.start + arrays.owners_of(n_postings[some])
+        pairs = docs[owners] << 32 | index["run_items"][arrays.ranges(firsts[some], n_postings[some])]
+        owners, (pairs, n_runs) = owners[np.argsort(pairs)], arrays.count_values(pairs)
+        items, pair_bounds = pairs & 0xFFFFFFFF, arrays.bounds_of(n_runs)
+        for pair in np.flatnonzero(n_runs * rules.run_words >= index["n_needed"][items]):
+            shared = owners[pair_bounds[pair] : pair_bounds[pair + 1]]
+            yield pairs[pair] >> 32, items[pair], places[arrays.ranges(first_places[shared], n_places[shared])]
+
+
+def _passages_around(places: np.ndarray, reach: int, text_start: int, text_stop: int) -> np.ndarray:
+    """The passages of a text that have one of these places in them, or within ``reach`` words of them."""
+    starts, places = np.arange(text_start, text_stop, PASSAGE_STRIDE), np.sort(places)
+    stops = starts + PASSAGE_STRIDE + ENTRY_WORDS
+    return starts[np.searchsorted(places, starts - reach) < np.searchsorted(places, stops + reach)]
+
+
 def _passage_terms(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct indexed terms of every passage. A passage is named by the position of its first word."""
     places = np.flatnonzero(terms >= 0)

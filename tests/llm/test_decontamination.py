@@ -56,6 +56,34 @@ def test_copies_are_found_wherever_they_stand_and_lookalikes_are_not(spark, max_
     assert leaked_items(result) == dict.fromkeys(range(100), [0]) | {n: ids for n, (_, ids) in planted.items() if ids}
 
 
+def test_partial_copies_at_every_offset_are_judged_as_by_brute_force(spark):
+    # The test items and their excerpts are made up for the test.
+    rng = random.Random(23)
+    items = [(0, prose(rng, 100), prose(rng, 28)), (1, prose(rng, 90), "yes")]
+    excerpts = []
+    for _, question, answer in items:
+        listed = f"{question} {answer}".split()
+        for at in range(len(listed)):
+            excerpts += [listed[at : at + size] for size in (11, 12, 13, 20)]
+            excerpts.append(listed[at : at + 4] + listed[at + 35 : at + 39] + listed[at + 70 : at + 74])
+            excerpts.append([*listed[at : at + 11], "yes"])
+    texts = [f"{prose(rng, rng.randrange(150))} {' '.join(excerpt)} {prose(rng, 40)}" for excerpt in excerpts]
+
+    def n_shared(part: str, text: str) -> int:
+        listed = part.split()
+        size = min(4, len(listed))
+        starts = [at for at in range(len(listed) - size + 1) if f" {' '.join(listed[at : at + size])} " in f" {text} "]
+        return len({at + step for at in starts for step in range(size)})
+
+    expected = {
+        n: found
+        for n, text in enumerate(texts)
+        if (found := [item_id for item_id, *parts in items if sum(n_shared(part, text) for part in parts) >= 12])
+    }
+    assert 0 < len(expected) < len(texts)
+    assert leaked_items(find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items))) == expected
+
+
 def test_odd_documents_and_items(spark):
     question, spaceless = "Which river runs through the old capital", "哪条河流经古都"
     rows = [(None, question), (1, None), (2, ""), (3, f"请问{spaceless}呢"), (4, question), (4, question), (5, "river")]
