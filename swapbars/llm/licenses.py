@@ -2,13 +2,17 @@
 
 Passages that may declare a licence are compared with templates by the cosine of sparse TF-IDF vectors of their words
 and word pairs. A file that declares nothing inherits from the nearest directory above it that has a licence file.
+
+A term's rarity is measured among texts on licensing: the templates and all passages with a ``CUE``. Which passages are
+compared does not depend on cues. One is skipped only if the terms that it lacks put every template out of its reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapbars.llm.frames import settle, settle_and_measure, text_or_empty
@@ -26,10 +30,14 @@ _LICENSE_FILE = (
     rf"(?:\.(?:{_FAMILY}|lesser|lib))?(?:[-_][^/.]*+(?:\.[0-9][^/.]*+)*+)?(?:\.(?:txt|md|rst))?$"
 )
 _BLOCK_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
+_DOCSTRING = r"(?s)(\"{3}|'{3}).*?\1"
 _COMMENT_LINES = r"(?m)^(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 _BLANK_LINE = r"\n\s*\n"
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)?"
 
+# Rows ``term, df``, and the number of texts among which these were counted.
+_Rarity = tuple[DataFrame, int]
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.55
@@ -49,16 +57,22 @@ def scan_licenses(
     with scratch_scope():
         is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
         folders = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda name: ~name.isin("", "."))
+        known = files.sparkSession.createDataFrame(list(templates), "license string, text string")
+        on_licensing = _passages(text_or_empty(), is_license_file, lambda part: part.rlike(CUE))
+        rarity = _rarity(files.select(F.explode(on_licensing).alias("text")).union(known.select("text")))
+        by_term = _template_vectors(known, rarity)
+        within_reach = _within_reach(by_term, min_similarity)
         listed = settle(
             files.select(
                 "doc_id",
                 "path",
                 F.array_join(folders, "/").alias("folder"),
                 is_license_file.alias("is_license_file"),
-                _passages(text_or_empty(), is_license_file).alias("passages"),
+                _passages(text_or_empty(), is_license_file, within_reach).alias("passages"),
             ).withColumn("wording", F.md5(F.to_json("passages")))
         )
-        own = settle(listed.drop("passages").join(_declared(listed, templates, min_similarity), "wording", "left"))
+        declared = _declared(listed, by_term, rarity, min_similarity)
+        own = settle(listed.drop("passages").join(declared, "wording", "left"))
         origin = (
             F.when(F.col("is_license_file"), "license_file")
             .when(F.col("own").isNotNull(), "header")
@@ -78,30 +92,78 @@ def scan_licenses(
         return settle(report, result)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The lines and comments anywhere in a text that have a ``CUE``; of a licence file also the paragraphs and all."""
+def _passages(text: Column, is_license_file: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The ``wanted`` lines, paragraphs, comments and docstrings anywhere in a text; of a licence file also all of it.
+
+    A text must itself be wanted if a part of it is.
+    """
     parts = F.concat(
         F.split(text, "\n"),
-        F.regexp_extract_all(text, F.lit(_BLOCK_COMMENT), 0),
-        F.regexp_extract_all(text, F.lit(_COMMENT_LINES), 0),
-        F.when(is_license_file, F.array_append(F.split(text, _BLANK_LINE), text)).otherwise(F.array()),
+        F.split(text, _BLANK_LINE),
+        *(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_BLOCK_COMMENT, _DOCSTRING, _COMMENT_LINES)),
+        F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    return F.when(text.rlike(CUE), F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE)))).otherwise(F.array())
+    return F.when(wanted(text), F.filter(F.array_distinct(parts), wanted)).otherwise(F.array())
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
 
+def _terms(words: Column) -> Column:
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two))
+    return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+
+
+def _template_vectors(known: DataFrame, rarity: _Rarity) -> DataFrame:
+    names = known.select(F.md5("text").alias("passage"), "license").distinct()
+    columns = "term", "license", "passage AS template", "weight AS template_weight", "norm AS template_norm", "df"
+    return lookup_table(_unit_vectors(known, rarity).join(names, "passage").selectExpr(*columns))
+
+
+def _within_reach(by_term: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test of texts that passes every one which can reach ``min_similarity`` with a template.
+
+    A cosine is at most the length of the part of the template's vector that the text has terms for.
+    """
+    # The margin is wider than the rounding of similarities.
+    least_square = max(min_similarity - 1e-6, 0) ** 2
+    # A template's first terms fall short even together, so a text needs one of its others, the keys. Words that any
+    # text may have come first, which makes the keys rare and a quick way to rule texts out.
+    term = F.col("term")
+    in_turn = Window.partitionBy("template").orderBy(term.contains(" "), term.rlike(CUE), F.desc("df"), term)
+    squared = by_term.select("term", "template", "df", (F.col("template_weight") ** 2).alias("square")).distinct()
+    rows = squared.withColumn("is_key", F.sum("square").over(in_turn) >= least_square).orderBy(F.desc("df")).collect()
+    numbers = {template: number for number, template in enumerate({row.template for row in rows})}
+    squares, keys = {row.term: [0.0] * len(numbers) for row in rows}, {row.term for row in rows if row.is_key}
+    for row in rows:
+        squares[row.term][numbers[row.template]] = row.square
+    squares_of = F.from_json(F.lit(json.dumps(squares)), "map<string, array<double>>")
 
-def _declared(listed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    def are_enough(shared: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), len(numbers))
+        sums = F.aggregate(F.array_distinct(shared), zeros, lambda sums, it: F.zip_with(sums, squares_of[it], _add))
+        return F.exists(shared, lambda it: it.isin(keys)) & (F.array_max(sums) >= least_square)
+
+    def shared_terms(words: Column) -> Column:
+        return F.filter(_terms(words), lambda it: it.isin(list(squares)))
+
+    # Arrays of one element make each step a variable, which is computed once.
+    return lambda text: F.exists(F.transform(F.array(_words(text)), shared_terms), are_enough)
+
+
+def _add(one: Column, two: Column) -> Column:
+    return one + two
+
+
+def _declared(listed: DataFrame, by_term: DataFrame, rarity: _Rarity, min_similarity: float) -> DataFrame:
     """For each ``wording``, a file's list of passages, the licence that it declares. Equal passages are scored once."""
     uses = settle(listed.select("wording", F.explode("passages").alias("text")).distinct())
-    known = listed.sparkSession.createDataFrame(list(templates), "license string, text string")
-    passage = F.md5("text").alias("passage")
-    vectors = _unit_vectors(uses.select(passage, "text").union(known.select(passage, "text")).distinct())
-    by_term = vectors.join(known.select(passage, "license").distinct(), "passage").selectExpr(
-        "term", "license", "passage AS template", "weight AS template_weight", "norm AS template_norm"
-    )
+    passage, vectors = F.md5("text").alias("passage"), _unit_vectors(uses, rarity)
     # Rounding keeps the order of summing from deciding ties.
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     nearest = (
-        vectors.join(lookup_table(by_term), "term")
+        vectors.join(by_term, "term")
         .groupBy("passage", "license", "template")
         .agg(cosine.alias("similarity"), F.round(cosine * F.max("template_norm"), 6).alias("support"))
         .where(F.col("similarity") >= min_similarity)
@@ -115,18 +177,27 @@ def _declared(listed: DataFrame, templates: Sequence[tuple[str, str]], min_simil
     )
 
 
-def _unit_vectors(texts: DataFrame) -> DataFrame:
-    """``passage, term, weight, norm``: TF-IDF vectors of length 1, and their length before scaling."""
-    worded, n_texts = settle_and_measure(
-        texts.select("passage", F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0).alias("words")), "count(*)"
-    )
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.concat(one, F.lit(" "), two))
-    terms = worded.select("passage", F.explode(F.array_compact(F.concat("words", pairs))).alias("term"))
-    counts = settle(terms.groupBy("passage", "term").agg(F.count("*").alias("tf")))
-    rarity = counts.groupBy("term").agg(F.log((n_texts + 1) / F.count("*")).alias("idf"))
-    weighted = settle(attach_summary(counts, rarity, ["term"]).withColumn("raw", F.expr("(1 + ln(tf)) * idf")))
+def _rarity(texts: DataFrame) -> _Rarity:
+    worded = texts.distinct().select(_words(F.col("text")).alias("words"))
+    worded, n_texts = settle_and_measure(worded, "count(*)")
+    terms = worded.select(F.explode(F.array_distinct(_terms(F.col("words")))).alias("term"))
+    return settle(terms.groupBy("term").agg(F.count("*").alias("df"))), n_texts
+
+
+def _unit_vectors(texts: DataFrame, rarity: _Rarity) -> DataFrame:
+    """``passage, term, df, weight, norm``: TF-IDF vectors of length 1, and their length before scaling.
+
+    A term that no text on licensing has is as rare as one that a single text has.
+    """
+    spread, n_texts = rarity
+    distinct = texts.select("text").distinct()
+    worded = distinct.select(F.md5("text").alias("passage"), _words(F.col("text")).alias("words"))
+    terms = worded.select("passage", F.explode(_terms(F.col("words"))).alias("term"))
+    counts = terms.groupBy("passage", "term").agg(F.count("*").alias("tf"))
+    raw = (1 + F.log("tf")) * F.log((n_texts + 1) / F.col("df"))
+    weighted = settle(counts.join(spread, "term", "left").fillna({"df": 1}).withColumn("raw", raw))
     norms = weighted.groupBy("passage").agg(F.expr("sqrt(sum(raw * raw)) AS norm"))
-    return settle(weighted.join(norms, "passage").selectExpr("passage", "term", "raw / norm AS weight", "norm"))
+    return weighted.join(norms, "passage").selectExpr("passage", "term", "df", "raw / norm AS weight", "norm")
 
 
 def _inherited(own: DataFrame) -> DataFrame:

@@ -42,6 +42,15 @@ def test_similar_licences_are_told_apart_in_any_kind_of_comment(spark):
     assert tuples(found, "doc_id", "license") == [(n, spdx_id) for n, (spdx_id, _) in enumerate(texts)]
 
 
+def test_every_template_is_found_as_a_plain_header_and_as_a_docstring(spark):
+    # The files and their copyright holder are made up for the test.
+    forms = ("{}\n\nSome notes.", '"""\n{}\n"""\nimport os', "Copyright Example Works.\n\n{}\n\nimport os")
+    texts = [(spdx_id, form.format(textwrap.fill(text, 79))) for spdx_id, text in TEMPLATES for form in forms]
+    texts += [(spdx_id, form.format(wrapped(spdx_id))) for spdx_id in TEXTS for form in forms]
+    found = scan_licenses(files(spark, [(n, f"file{n}", text) for n, (_, text) in enumerate(texts)]))
+    assert tuples(found, "doc_id", "license") == [(n, spdx_id) for n, (spdx_id, _) in enumerate(texts)]
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     notice = "This code, this code too, is released under the MIT License"
 
