@@ -58,9 +58,10 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModel:
     """Count the grams of all rows that have a ``text`` and a ``lang``, and build the trees.
 
-    The model is broadcast, so it holds at most ``max_grams`` grams, an equal share for each language. A language with
-    more leaves out its rarest ones. They still count in all shorter contexts, and their probability goes to the escape,
-    so every gram that stays costs exactly what it would cost in the full tree.
+    The model is broadcast, so it holds at most ``max_grams`` grams, and small languages leave their unused shares to
+    the larger ones. Only if all grams together are too many do the largest languages leave out their rarest ones.
+    Those still count in all shorter contexts, and their probability goes to the escape, so every gram that stays
+    costs exactly what it would cost in the full tree.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be between 0 and 6")
@@ -137,7 +138,9 @@ def _of_every_length(longest: DataFrame, order: int) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's grams down to the lowest count at which they still fit its share."""
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
+    sizes = sorted(row["count"] for row in counts.groupBy("lang").count().collect())
+    # The smallest languages take what they need, and the others divide the rest.
+    share = max(((max_grams - sum(sizes[:n])) // (len(sizes) - n) for n in range(len(sizes))), default=0)
     floors = (
         counts.groupBy("lang", "n")
         .count()

@@ -110,6 +110,15 @@ def test_a_pruned_model_stays_within_its_bound_and_still_tells_languages_apart(s
     assert tuples(predictions, "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
 
 
+def test_a_stray_label_prunes_nothing_while_all_grams_fit(spark, labelled):
+    def n_grams(trained) -> int:
+        return sum(len(level["grams"]) for levels, _ in trained.trees.value for level in levels)
+
+    docs = documents(spark, [*labelled, (99, "a", "stray")])
+    n_all = n_grams(language_id.train_languages(docs))
+    assert n_grams(language_id.train_languages(docs, max_grams=n_all)) == n_all
+
+
 def test_pruning_changes_no_cost_of_a_gram_that_stays_and_loses_no_probability(spark, labelled, model):
     pruned = language_id.train_languages(documents(spark, labelled), max_grams=200)
     for (levels, _), (full_levels, _) in zip(pruned.trees.value, model.trees.value, strict=True):
