@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars.scale.scratch import Slot, stage, stage_and_measure
-from swapbars.session import apply_planning_defaults, temporary_defaults
+from swapbars.session import SHUFFLE_PARTITIONS, apply_planning_defaults, temporary_defaults
 
 _WHILE_WRITING = {
     # What is on shared storage is never recomputed, so the shuffle files that led to it can go at once.
@@ -28,6 +28,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Spark does not merge the partitions of a shuffle that names it."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
 class RowKeys:
     """A non-null long named ``key``, by which findings are joined back to the rows of ``docs``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def without_capitals(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def not_blank(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to a ``WORD``."""
     return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)

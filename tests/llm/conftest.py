@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
+from tests.conftest import tables_named
+
 
 @pytest.fixture(scope="session")
 def sample_documents(sample_tables) -> list[dict]:
@@ -14,3 +18,11 @@ def sample_documents(sample_tables) -> list[dict]:
 @pytest.fixture(scope="session")
 def sample_labels(sample_tables) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()}
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def plain_or_odd_tables(request) -> str:
+    """The smallest tables, and their copy with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := tables_named(request.param)):
+        pytest.skip("the sample tables have no odd copy")
+    return folder

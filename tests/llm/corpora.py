@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +36,8 @@ def words_of(text: str | None) -> list[str]:
 def in_order(rows: Iterable[Sequence]) -> list:
     """Rows sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_of(folder: str, table: str, *names: str) -> list[tuple]:
+    """Columns of a sample table."""
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(names)).to_pydict().values()))
