@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swapbars.llm import decontamination, language_id, line_rules, line_templates, mixing, near_duplicates, repeats
 from swapbars.llm.frames import read_table
 from swapbars.llm.perplexity import filter_by_perplexity, train_held_out
+from swapbars.llm.resampling import resample
 from swapbars.llm.sketches import Similarity
 from swapbars.llm.token_store import TokenStore, with_checksums
 from swapbars.llm.tokenizing import read_tokenizer
@@ -77,3 +78,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and score against the benchmark's texts, and the ranks of the quarter that is drawn."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
