@@ -157,11 +157,25 @@ def carry_forward(bars: DataFrame, interval: times.Interval, by: Sequence[str] =
 
 def fill_gaps(bars: DataFrame, interval: times.Interval, by: Sequence[str] = SERIES) -> DataFrame:
     """Add the empty bars between a series' first and last: no trades, no prices, the digest of nothing."""
-    emptied = {name: f"if(idle = 0, {name}, {_WHEN_EMPTY[name]})" for name in bars.columns if name in _WHEN_EMPTY}
-    return carry_forward(bars, interval, by).withColumns(columns(**emptied)).drop("idle")
+    return _emptied_if_idle(carry_forward(bars, interval, by))
+
+
+def fill_first_gap(bars: DataFrame, interval: times.Interval, by: Sequence[str] = SERIES) -> DataFrame:
+    """Add only the first of the empty bars that ``fill_gaps`` would add to each series."""
+    series, seconds = Window.partitionBy(*by), times.interval_seconds(interval)
+    gap_start = F.when(F.lead("start_ts").over(series.orderBy("start_ts")) > F.col("end_ts"), F.col("end_ts"))
+    marked = bars.withColumn("_gap", gap_start).withColumn("_gap", F.min("_gap").over(series))
+    repeated = marked.withColumn("idle", F.expr("explode(sequence(0, if(end_ts = _gap, 1, 0)))")).drop("_gap")
+    moved = repeated.withColumn("start_ts", F.expr(times.plus_seconds("start_ts", f"idle * {seconds}")))
+    return _emptied_if_idle(with_end(moved, interval))
 
 
 def empty_bars(buckets: DataFrame, interval: times.Interval, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Only the empty bars that lie between the given buckets."""
     between = carry_forward(buckets, interval, by).where("idle > 0").drop("idle")
     return between.withColumns(columns(**{name: _WHEN_EMPTY[name] for name in measures}))
+
+
+def _emptied_if_idle(bars: DataFrame) -> DataFrame:
+    emptied = {name: f"if(idle = 0, {name}, {_WHEN_EMPTY[name]})" for name in bars.columns if name in _WHEN_EMPTY}
+    return bars.withColumns(columns(**emptied)).drop("idle")

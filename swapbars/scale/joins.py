@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from swapbars.scale.scratch import Slot, stage, stage_and_measure
 from swapbars.session import MAX_BROADCAST_BYTES
@@ -15,12 +15,12 @@ _BYTES_PER_FIELD = 24
 
 
 def lookup_table(rows: DataFrame, slot: Slot | None = None) -> DataFrame:
-    """Prepare flat rows to be joined to a large table, possibly many times.
+    """Prepare rows of scalars and arrays to be joined to a large table, possibly many times.
 
     They are staged and measured in one pass, and marked for broadcast only if they are small enough.
     Otherwise joins shuffle on their key, and Spark splits the partitions of busy keys.
     """
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    texts = [f"string({field.name})" for field in rows.schema if isinstance(field.dataType, StringType | ArrayType)]
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)]
     staged, size = stage_and_measure(rows, f"coalesce(sum({' + '.join(sizes)}), 0)", slot)
     return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession) else staged
