@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swapbars import queries, schemas
 from swapbars.operators.blocks import block_range
@@ -19,10 +20,12 @@ from swapbars.plans import (
     backfill,
     calculation,
     extraction,
+    fetching,
     from_files,
     full_run,
     ingestion,
     pool_index,
+    result_folder,
     tracing,
     verification,
 )
@@ -32,24 +35,27 @@ from swapbars.sources import bar_files, csv_files, swap_files
 from swapbars.sources.node import HttpTransport, Node
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.feeds import MAX_BYTES_PER_BATCH, read_feed
+from swapbars.streaming.recording import BatchRecorder
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import stream_bars
 
+log = logging.getLogger(__name__)
+
 NODE_URL_VARIABLE = "SWAPBARS_NODE_URL"
 
 
 def fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fill a new folder of input tables from the node whose URL is in SWAPBARS_NODE_URL."""
+    """Add what it lacks to a folder of input tables, from the node whose URL is in SWAPBARS_NODE_URL."""
     if NODE_URL_VARIABLE not in os.environ:
         raise SystemExit(f"set {NODE_URL_VARIABLE} to the URL of a JSON-RPC node")
     spark, node = warehouse.spark, Node(HttpTransport(os.environ[NODE_URL_VARIABLE]), args.connections)
     own_protocols = args.protocols and csv_files.read_csv(spark, args.protocols, schemas.PROTOCOLS)
-    ingestion.build_warehouse(
+    fetching.build_warehouse(
         node,
         warehouse.folder,
         factories=csv_files.read_factories(spark, args.factories),
         pairs=csv_files.read_pairs(spark, args.pairs),
-        protocols=own_protocols or ingestion.mainnet_protocols(spark),
+        protocols=own_protocols or fetching.mainnet_protocols(spark),
         blocks=node.block_range(args.start, args.end, args.time_zone),
         stable_tokens=args.stable,
         blocks_per_request=args.blocks_per_request,
@@ -71,6 +77,22 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     )
 
 
+def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run all stages into one flat folder of CSV files, named by labels and symbols, and update the files it has."""
+    update = result_folder.update_folder(
+        warehouse,
+        factories_csv=args.factories,
+        pairs_csv=args.pairs,
+        start=args.start,
+        end=args.end,
+        time_zone=args.time_zone,
+        interval=args.interval,
+        folder=args.to,
+    )
+    for name, n_rows in update.unwritable.toLocalIterator():
+        log.warning("left out %d rows, as no file can be named %r", n_rows, name)
+
+
 def search(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Only find the requested pools and replace the pool index."""
     requested = pool_index.with_requests(warehouse, args.factories, args.pairs)
@@ -100,8 +122,9 @@ def extract(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def calculate(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Only make bars, from everything in the swap store."""
-    calculation.rebuild_bars(warehouse, Stores(warehouse.spark, args.output), _spec(args))
+    """Only bring the bars up to date with everything in the swap store."""
+    update = calculation.rebuild_bars if args.rebuild else calculation.refresh_bars
+    update(warehouse, Stores(warehouse.spark, args.output), _spec(args))
 
 
 def convert(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -120,7 +143,7 @@ def convert(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def extend(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the bars of the swap store into a folder of existing bar CSV files, keeping their history."""
-    swaps = Stores(warehouse.spark, args.output).dated_swaps(warehouse.table("chain_blocks"))
+    swaps = Stores(warehouse.spark, args.output).dated_swaps(warehouse)
     files = bar_files.BarFolder(warehouse.spark, args.bar_files)
     from_files.continue_bar_files(warehouse, files, warehouse.as_trades(swaps), args.interval)
 
@@ -147,16 +170,25 @@ def follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep swaps and bars current from the log files that arrive in a folder."""
     spec, logs = _spec(args), read_feed(warehouse.spark, args.feed, schemas.CHAIN_LOGS, args.max_bytes_per_batch)
     schedule = Schedule(f"{args.output}/checkpoints/{spec.folder}", args.every, args.until_caught_up)
-    stream_bars(logs, warehouse, Stores(warehouse.spark, args.output), spec, schedule).awaitTermination()
+    recorder = BatchRecorder(stores := Stores(warehouse.spark, args.output))
+    stream_bars(logs, warehouse, stores, spec, schedule, args.lateness, recorder).awaitTermination()
+    recorder.wait()
+    log.info("all batches so far: %s", dict(recorder.summary().collect()))
 
 
 def export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the pool index, the swaps and the bars of an output folder as CSV files."""
     stores, spec = Stores(warehouse.spark, args.output), _spec(args)
     csv_files.write_pool_index(stores.pool_index.read(), f"{args.to}/pool_index")
-    swaps = stores.dated_swaps(warehouse.table("chain_blocks"))
+    if args.series:
+        dex, (token0, token1) = args.series[0], sorted(map(str.lower, args.series[1:]))
+        is_wanted = (F.col("dex") == dex) & (F.col("token0") == token0) & (F.col("token1") == token1)
+        swaps = stores.swaps_of(warehouse.all_pools().where(is_wanted), warehouse)
+    else:
+        is_wanted, swaps = F.lit(True), stores.dated_swaps(warehouse)
     swap_files.write_swap_files(warehouse.with_pools(swaps), f"{args.to}/swaps")
-    bar_files.write_pair_files(stores.bars(spec).read(), f"{args.to}/bars", "priced" if args.priced else "volumes")
+    layout = "priced" if args.priced else "volumes"
+    bar_files.write_pair_files(stores.bars(spec).read().where(is_wanted), f"{args.to}/bars", layout)
 
 
 def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -208,13 +240,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--protocols", help="CSV of dex, layout and swap topic; by default the main network's")
     command.add_argument("--stable", nargs="*", default=[], metavar="ADDRESS", help="tokens worth one dollar")
     command.add_argument("--connections", type=int, default=8, help="tasks that call the node at once")
-    command.add_argument("--blocks-per-request", type=int, default=ingestion.BLOCKS_PER_REQUEST)
+    command.add_argument("--blocks-per-request", type=int, default=fetching.BLOCKS_PER_REQUEST)
     command = add(run, requests, period, kind, output)
     command.add_argument("--clip", action="store_true", help="take no swap from --end on")
+    add(publish, requests, period, length).add_argument("--to", required=True, help="new or existing folder of files")
     add(search, requests, output).add_argument("--misses", help="new folder for the lookups that find no pool")
     add(trace, requests, period).add_argument("--to", required=True, help="new folder for the files")
     add(extract, period, index, output)
-    add(calculate, kind, output)
+    add(calculate, kind, output).add_argument("--rebuild", action="store_true", help="also remake unchanged buckets")
     add(convert, kind, index, output).add_argument("--swap-files", help="swap CSV files, as a folder or a pattern")
     add(extend, length, output).add_argument("--bar-files", required=True, help="folder of bar CSV files")
     add(ingest, length, output)
@@ -223,9 +256,12 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(follow, kind, output)
     command.add_argument("--feed", required=True, help="folder in which Parquet files of logs appear")
     command.add_argument("--every", default="1 minute", help="time between batches")
+    command.add_argument("--lateness", default="10min", help="how long a bucket stays in the state after its end")
     command.add_argument("--max-bytes-per-batch", type=int, default=MAX_BYTES_PER_BATCH)
     command.add_argument("--until-caught-up", action="store_true", help="stop once all present files are processed")
-    add(export, kind, output).add_argument("--to", required=True, help="new folder for the files")
+    command = add(export, kind, output)
+    command.add_argument("--to", required=True, help="new folder for the files")
+    command.add_argument("--series", nargs=3, metavar=("DEX", "TOKEN", "TOKEN"), help="only this one's swaps and bars")
     command = add(query)
     command.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     command.add_argument("--to", help="new folder for the result")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -9,9 +10,14 @@ from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
+    """The paths that match a Hadoop glob pattern, in order of name."""
+    return list(glob_backwards(spark, pattern))[::-1]
+
+
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Those paths from the last on. Only the ones that are taken cost a call to the JVM."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -20,16 +26,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def describe_files(spark: SparkSession, location: str) -> set[str]:
-    """Path, size and time of every file at or under a location, as text that changes when a file does."""
+def describe_files(spark: SparkSession, location: str) -> set[tuple[str, int, int]]:
+    """Path, size and time of every data file at or under a location."""
     file_system, path = _locate(spark, location)
-    found, files = set(), file_system.exists(path) and file_system.listFiles(path, True)
-    while files and files.hasNext():
-        status = files.next()
-        found.add(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    found, waiting = set(), [path] if file_system.exists(path) else []
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            if (path := status.getPath()).getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                waiting.append(path)
+            else:
+                found.add((path.toString(), status.getLen(), status.getModificationTime()))
     return found
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same outside of Spark."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file."""
     file_system, path = _locate(spark, file)
@@ -37,11 +54,16 @@ def read_text(spark: SparkSession, file: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a new small file."""
-    file_system, path = _locate(spark, file)
+def create_text(spark: SparkSession, file: str, text: str = "") -> None:
+    """Write a new small file, which appears whole or not at all."""
+    if exists(spark, file):
+        raise FileExistsError(file)
+    draft = f"{file}.{uuid4().hex}" if text else file
+    file_system, path = _locate(spark, draft)
     with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
+    if text:
+        rename(spark, draft, file)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

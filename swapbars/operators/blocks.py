@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
+from swapbars.scale.crowding import find_crowd
 from swapbars.scale.ordered import Frame, Last, Max, OrderedGroups
+from swapbars.session import MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS
 
 LAST_POSSIBLE_BLOCK = 2**63 - 1
+BLOCKS_PER_BAND = 10_000
+# A log never changes its block, so its copies are always in the same band, even if its time is unknown.
+BLOCK_BAND = f"(block_number - pmod(block_number, {BLOCKS_PER_BAND})) DIV {BLOCKS_PER_BAND}"
+
+_BYTES_PER_BLOCK = 48
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,77 @@ class BlockRange:
         return [BlockRange(first, min(first + size - 1, self.last)) for first in range(self.first, self.last + 1, size)]
 
 
+@dataclass(frozen=True)
+class BlockSpans:
+    """Where on the chain some rows lie: their lowest and highest block in each band. The chain bounds its size.
+
+    As literals, these bounds reach the scans of other tables, which skip the rest of the chain.
+    """
+
+    by_band: Mapping[int, BlockRange]
+    n_rows: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> BlockSpans:
+        """Those of the rows that have a ``block_number``, from a scan of that column."""
+        measures = aliased(first="min(block_number)", last="max(block_number)", n_rows="count(*)")
+        found = rows.where("block_number IS NOT NULL").groupBy(F.expr(BLOCK_BAND)).agg(*measures).collect()
+        return cls({row[0]: BlockRange(row.first, row.last) for row in found}, sum(row.n_rows for row in found))
+
+    @classmethod
+    def of_bands(cls, bands: Collection[int]) -> BlockSpans:
+        """Whole bands."""
+        return cls({band: BlockRange(band * BLOCKS_PER_BAND, (band + 1) * BLOCKS_PER_BAND - 1) for band in bands})
+
+    @property
+    def bands(self) -> list[int]:
+        """The bands in order."""
+        return sorted(self.by_band)
+
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks ``select`` can leave at most."""
+        return len(self.by_band) * BLOCKS_PER_BAND
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows in the spans, where those of neighbouring bands count as one."""
+        firsts = (self.by_band[band].first for band in self.bands if band - 1 not in self.by_band)
+        lasts = (self.by_band[band].last for band in self.bands if band + 1 not in self.by_band)
+        return rows.where(" OR ".join(f"block_number BETWEEN {a} AND {b}" for a, b in zip(firsts, lasts)) or "false")
+
+
+class BlockJoin:
+    """Gives logs their block's time at no shuffle beyond the one that drops redelivered logs.
+
+    Few blocks are broadcast. Otherwise the logs are dealt out by block, which brings copies together as well, so one
+    partitioning serves both steps. Logs without a block, and those of an oversized one, are spread over lanes.
+
+    Args:
+        n_blocks: An upper bound for the rows of ``blocks``.
+    """
+
+    def __init__(self, logs: DataFrame, blocks: DataFrame, n_blocks: int) -> None:
+        spark, self._blocks = logs.sparkSession, blocks
+        self._is_broadcast = n_blocks * _BYTES_PER_BLOCK <= MAX_BROADCAST_BYTES.of(spark)
+        needs_census = not (self._is_broadcast or logs.isStreaming)
+        crowd = needs_census and find_crowd(logs, ["block_number"], MAX_WINDOW_ROWS.of(spark))
+        self._n_lanes = f"if({crowd.condition}, {crowd.partitions}, 1)" if crowd else "1"
+
+    def deal(self, logs: DataFrame) -> DataFrame:
+        """The logs, partitioned for ``with_time``. Steps in between must keep the columns that this adds."""
+        if self._is_broadcast:
+            return logs
+        lane = f"pmod(hash(tx_hash, log_index), if(block_number IS NULL, {2**31 - 1}, {self._n_lanes}))"
+        return logs.withColumn("_lane", F.expr(lane)).repartition("block_number", "_lane")
+
+    def with_time(self, logs: DataFrame, how: str = "left") -> DataFrame:
+        """Add ``block_ts`` to logs that were dealt."""
+        if self._is_broadcast:
+            return logs.join(F.broadcast(self._blocks), "block_number", how)
+        in_every_lane = self._blocks.withColumn("_lane", F.expr(f"explode(sequence(0, {self._n_lanes} - 1))"))
+        return logs.join(in_every_lane, ["block_number", "_lane"], how).drop("_lane")
+
+
 def first_blocks_from(blocks: DataFrame, instants: Sequence[times.Instant], time_zone: str = "UTC") -> list[int]:
     """For a few instants, the first block at or after each, or the highest block plus one if there is none.
 
@@ -50,11 +128,6 @@ def block_range(blocks: DataFrame, start: times.Instant, end: times.Instant, tim
     return BlockRange(*first_blocks_from(blocks, [start, end], time_zone))
 
 
-def span_of(logs: DataFrame) -> BlockRange:
-    """From the lowest to the highest block of the logs; an empty range if they name none."""
-    return BlockRange(*logs.selectExpr("coalesce(min(block_number), 0)", "coalesce(max(block_number), -1)").first())
-
-
 def within(swaps: DataFrame, start: times.Instant, end: times.Instant, time_zone: str = "UTC") -> DataFrame:
     """The swaps at or after ``start`` and before ``end``, for results without a stub bar past the end."""
     first, beyond = (times.epoch_seconds(bound, time_zone) for bound in (start, end))

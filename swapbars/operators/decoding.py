@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.functions import addresses, columns, payloads
@@ -12,17 +12,40 @@ from swapbars.layouts import BUILT_IN, Layout, by_layout, word_types
 from swapbars.operators.rejects import accepted, as_record
 
 CHAIN_POSITION = "struct(block_number, log_index, tx_hash)"
-_LOG_FIELDS = ("tx_hash", "log_index", "block_number", "address", "topics", "data", "seen_at")
+# What identifies a log's content. Copies may differ in when they were seen.
+_LOG_FIELDS = ("tx_hash", "log_index", "block_number", "address", "topics", "data")
+# Longer lists of values are not handed to a scan.
+_MAX_LITERALS = 2000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def with_scan_keys(logs: DataFrame) -> DataFrame:
+    """Logs as they are best stored: with the address in lower case, and the first topic as a column ``topic0``."""
+    return logs.withColumns(columns(address="lower(address)", topic0="get(topics, 0)"))
 
 
 def pool_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
     """The swap events of the given pools, with the pool's columns.
 
     Dexes share topics, so only the emitting address tells which dex a log belongs to. If a pool has no
-    layout, all its logs are kept, so that decoding can report them.
+    layout, all its logs are kept, so that decoding can report them. For logs that are stored ``with_scan_keys``, the
+    topics, and the addresses if they are few, reach the scan. Many addresses are left to Spark's runtime filters.
     """
-    joined = logs.withColumn("pool_address", F.lower("address")).join(pools, "pool_address")
-    return joined.where("layout IS NULL OR get(topics, 0) = swap_topic").drop("swap_topic")
+    keyed = logs.where(_scan_filter(pools)) if "topic0" in logs.columns else with_scan_keys(logs)
+    joined = keyed.withColumn("pool_address", F.col("address")).join(pools, "pool_address")
+    return joined.where("layout IS NULL OR topic0 = swap_topic").drop("swap_topic", "topic0")
+
+
+def pool_and_stray_logs(logs: DataFrame, pools: DataFrame, swap_topics: Collection[str]) -> DataFrame:
+    """The ``pool_logs``, and the swap events of addresses that are no known pool, which are marked ``is_stray``.
+
+    Such a log has a ``dex`` only if its pool is listed without a layout.
+    """
+    joined = with_scan_keys(logs).withColumn("pool_address", F.col("address")).join(pools, "pool_address", "left")
+    is_stray = F.expr("layout IS NULL AND block_number IS NOT NULL") & F.col("topic0").isin(list(swap_topics))
+    is_wanted = "is_stray OR (dex IS NOT NULL AND (layout IS NULL OR topic0 = swap_topic))"
+    return joined.withColumn("is_stray", is_stray).where(is_wanted).drop("swap_topic", "topic0")
 
 
 def topic_logs(logs: DataFrame, protocols: DataFrame) -> DataFrame:
@@ -37,26 +60,41 @@ def layout_logs(logs: DataFrame, protocols: DataFrame, layout: Layout) -> DataFr
 
 
 def drop_redelivered(logs: DataFrame) -> DataFrame:
-    """One row per log. Copies agree in every column, so a hash aggregate drops them and nothing is sorted."""
-    return logs.distinct()
+    """One row per log, as it was first seen. Copies agree in all else, so a hash aggregate drops them unsorted."""
+    return logs.groupBy(*(name for name in logs.columns if name != "seen_at")).agg(F.min("seen_at").alias("seen_at"))
 
 
-def decode_logs(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_redelivered: bool = False) -> DataFrame:
+def decode_logs(
+    logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, keep_redelivered: bool = False, deal: Step | None = None
+) -> DataFrame:
     """Decode the result of ``pool_logs`` or ``layout_logs``: one row per distinct log, good or bad.
 
     Adds a column per payload word; ``sender`` and ``recipient`` in layouts that have parties; ``trader``,
     the address in the third topic of any layout; and ``position``, which sorts swaps in chain order.
     A log that cannot be decoded gets a ``reject_reason`` and its ``record`` instead.
     Payloads are checked whole, but only the words that a layout reads cross the shuffle.
-    ``keep_redelivered`` skips that shuffle, for callers that drop copies themselves.
+    ``keep_redelivered`` skips that shuffle, for callers that drop copies themselves; ``deal`` is one to take its place.
     """
     screened = _screened(logs, layouts)
-    return _decoded(screened if keep_redelivered else drop_redelivered(screened), layouts)
+    return _decoded(screened if keep_redelivered else drop_redelivered(deal(screened) if deal else screened), layouts)
 
 
-def decode_swaps(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:
+def decode_swaps(logs: DataFrame, layouts: Sequence[Layout] = BUILT_IN, deal: Step | None = None) -> DataFrame:
     """Only the good rows of ``decode_logs``. The others are left out before the shuffle."""
-    return _decoded(drop_redelivered(accepted(_screened(logs, layouts))), layouts)
+    good = accepted(_screened(logs, layouts))
+    return _decoded(drop_redelivered(deal(good) if deal else good), layouts)
+
+
+def _scan_filter(pools: DataFrame) -> Column:
+    """A condition of literals that all the pools' logs meet."""
+
+    def is_among(name: str, values: DataFrame) -> Column:
+        listed = [value for (value,) in values.distinct().limit(_MAX_LITERALS + 1).collect()]
+        return F.col(name).isin(listed) if len(listed) <= _MAX_LITERALS else F.lit(True)
+
+    is_swap = is_among("topic0", pools.select("swap_topic").dropna())
+    has_no_layout = is_among("address", pools.where("layout IS NULL").select("pool_address"))
+    return is_among("address", pools.select("pool_address")) & (is_swap | has_no_layout)
 
 
 def _screened(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -13,7 +13,7 @@ from swapbars.scale.joins import join_null_safe, lookup_table
 from swapbars.schemas import PAIR
 from swapbars.session import SHUFFLE_PARTITIONS
 
-_LOOKUP_KEY = ("factory_address", "fee", *PAIR)
+LOOKUP_KEY = ("factory_address", "fee", *PAIR)
 
 
 def existing_pools(registry: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def lookups(rules: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def probe_pools(rules: DataFrame, pairs: DataFrame, registry: DataFrame) -> DataFrame:
     """Like ``resolve_pools``, but misses stay, with a null ``pool_address``."""
-    return join_null_safe(lookups(rules, pairs), existing_pools(registry), _LOOKUP_KEY, "left")
+    return join_null_safe(lookups(rules, pairs), existing_pools(registry), LOOKUP_KEY, "left")
 
 
 def with_protocol(pools: DataFrame, protocols: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 from swapbars.functions import aliased, times
 from swapbars.operators import bars
 from swapbars.operators.trades import coerce_amounts, count_bad_amounts, with_flows, with_volumes
-from swapbars.plans.backlog import UpdateReport, use_swaps
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
+from swapbars.plans.tracking import UpdateReport, take_in_swaps
 from swapbars.scale.crowding import Census, take_census
-from swapbars.scale.joins import attach_summary, lookup_table
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import scratch_scope, stage
 from swapbars.schemas import SERIES
 from swapbars.session import MAX_LIST_ROWS
+from swapbars.sources.tables import SnapshotTable
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_BAR_KEY = ["start_ts", *SERIES]
+BAR_KEY = ["start_ts", *SERIES]
+_EXTENTS = "dex STRING, token0 STRING, token1 STRING, stored_from TIMESTAMP, stored_to TIMESTAMP"
 _FATE = """CASE WHEN layout IS NULL THEN 'unknown_pool'
                 WHEN block_ts IS NULL THEN 'without_time'
                 WHEN decimals0 IS NULL OR decimals1 IS NULL THEN 'without_decimals'
@@ -61,71 +63,108 @@ def calculate_bars(
     fates = ("swaps_in_bars", "unknown_pool", "without_time", "without_decimals")
     counts = {**{name: f"if({_FATE} = '{name}', 1, 0)" for name in fates}, "bad_amounts": count_bad_amounts()}
     with scratch_scope():
-        on_grid = _grid(stores, spec, trades)
-        census = take_census(on_grid(swaps), _BAR_KEY, MAX_LIST_ROWS.of(stores.spark), _IS_TRADE, **counts)
-        _save_bars(warehouse, stores, spec, on_grid(trades), census)
+        keeper = BarKeeper(warehouse, stores, spec, trades)
+        census = take_census(keeper.on_grid(swaps), BAR_KEY, MAX_LIST_ROWS.of(stores.spark), _IS_TRADE, **counts)
+        keeper.save(keeper.summarize(keeper.trades, census))
     report = CalculationReport(**census.totals)
     log.info("%s", report)
     return report
 
 
 def rebuild_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec) -> UpdateReport:
-    """Make bars from the whole swap store and upsert them."""
-    return _update_bars(warehouse, stores, spec, None)
+    """Make bars from the whole swap store and upsert them, as is needed when a token's decimals were corrected."""
+    return _update_bars(warehouse, stores, spec, None, from_scratch=True)
 
 
-def refresh_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction) -> UpdateReport:
-    """Recompute the buckets that an extraction touched, each from all its stored swaps, and upsert them.
+def refresh_bars(
+    warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction | None = None
+) -> UpdateReport:
+    """Bring the bars up to date with the swap store, whichever jobs have added to it.
 
-    So are the buckets of earlier swaps whose time or decimals have become known since. Only the swaps around those
-    buckets are read. The first time that a kind of bar is asked for, it is made for all stored swaps.
+    The buckets that have gained a trade are recomputed, each from all its stored swaps, and only the swaps around them
+    are read. A swap that lacked its time or decimals counts as gained once it has them. Passing the latest extraction
+    changes no result, but saves reading its swaps.
     """
-    is_complete = extracted.is_whole_store or stores.bars(spec).exists()
-    return _update_bars(warehouse, stores, spec, extracted if is_complete else None)
+    return _update_bars(warehouse, stores, spec, extracted, from_scratch=False)
 
 
-def _update_bars(warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction | None) -> UpdateReport:
+def _update_bars(
+    warehouse: Warehouse, stores: Stores, spec: BarSpec, extracted: Extraction | None, from_scratch: bool
+) -> UpdateReport:
     def remake_buckets(swaps: DataFrame, hours: Collection[int] | None) -> int:
-        offered = warehouse.as_trades(swaps)
-        on_grid = _grid(stores, spec, offered)
-        if hours is None:
-            is_small = extracted and extracted.report.logs_decoded <= MAX_LIST_ROWS.of(stores.spark)
-            return _save_bars(warehouse, stores, spec, on_grid(offered), Census(None, {}) if is_small else None)
-        nearby = warehouse.as_trades(stores.swaps_around(warehouse.table("chain_blocks"), hours, spec.seconds))
-        touched = lookup_table(on_grid(offered).select(*_BAR_KEY).distinct())
-        return _save_bars(warehouse, stores, spec, on_grid(nearby).join(touched, _BAR_KEY, "left_semi"))
-
-    report = use_swaps(warehouse, stores, spec.folder, extracted, warehouse.scaled_pools(), remake_buckets)
+        keeper = BarKeeper(warehouse, stores, spec, warehouse.as_trades(swaps))
+        return keeper.save(keeper.remake(keeper.trades, hours))
+
+    table, pools = stores.bars(spec), warehouse.scaled_pools()
+    report = take_in_swaps(warehouse, stores, table, pools, remake_buckets, extracted, from_scratch)
     log.info("%s: %s", spec.folder, report)
     return report
 
 
-def _grid(stores: Stores, spec: BarSpec, trades: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds ``origin`` and ``start_ts`` to rows of the trades' series. A series keeps its stored grid."""
-    if spec.origin != FIRST_DAY:
-        return lambda rows: bars.with_bucket(rows.withColumn("origin", F.lit(spec.offset)), spec.interval, "origin")
-    firsts = trades.groupBy(*SERIES).agg(*aliased(midnight=times.bucket_start("min(block_ts)", times.DAY)))
-    known = firsts.join(stores.bars(spec).extents(), list(SERIES), "left")
-    origins = lookup_table(known.selectExpr(*SERIES, "unix_seconds(coalesce(stored_from, midnight)) AS origin"))
-    return lambda rows: bars.with_bucket(rows.join(origins, list(SERIES), "left"), spec.interval, "origin")
-
-
-def _save_bars(
-    warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataFrame, census: Census | None = None
-) -> int:
-    """Upsert the bars of whole buckets of trades, and any empty bars that keep the store free of gaps."""
-    store = stores.bars(spec)
-    fresh = warehouse.with_symbols(bars.make_bars(trades, spec.interval, spec.measures, origin="origin", census=census))
-    if not spec.fill_gaps:
-        return store.upsert(fresh)
-    if store.exists():
-        return store.upsert(_with_missing_empties(stage(fresh), store.extents(), spec))
-    return store.create(bars.fill_gaps(fresh, spec.interval), is_spread_by_day=True)
+class BarKeeper:
+    """The steps by which some new ``trades`` enter the store of one kind of bar."""
+
+    def __init__(self, warehouse: Warehouse, stores: Stores, spec: BarSpec, trades: DataFrame) -> None:
+        self._warehouse, self._stores, self._spec, self._store = warehouse, stores, spec, stores.bars(spec)
+        self._kept_extents = SnapshotTable(stores.spark, f"{self._store.path}/_extents", _EXTENTS)
+        self._origins = self._first_midnights(trades) if spec.origin == FIRST_DAY else None
+        self.trades = self.on_grid(trades)
+
+    def on_grid(self, rows: DataFrame) -> DataFrame:
+        """Add ``start_ts`` to rows of the trades' series. A series keeps the grid of its stored bars."""
+        if self._origins is None:
+            return bars.with_bucket(rows, self._spec.interval, str(self._spec.offset))
+        return bars.with_bucket(rows.join(self._origins, list(SERIES), "left"), self._spec.interval, "origin")
+
+    def summarize(self, trades: DataFrame, census: Census | None = None) -> DataFrame:
+        """The measures of whole buckets of trades."""
+        return bars.summarize(trades, BAR_KEY, self._spec.measures, census)
+
+    def remake(self, trades: DataFrame, hours: Collection[int] | None) -> DataFrame:
+        """The measures of the buckets of stored trades. Without their ``hours``, they are those buckets' only ones."""
+        if hours is not None:
+            nearby = self._stores.swaps_around(self._warehouse, hours, self._spec.seconds)
+            touched = lookup_table(trades.select(*BAR_KEY).distinct())
+            trades = self.on_grid(self._warehouse.as_trades(nearby)).join(touched, BAR_KEY, "left_semi")
+        is_small = self._stores.swaps.noted("rows") <= MAX_LIST_ROWS.of(self._stores.spark)
+        return self.summarize(trades, Census(None, {}) if is_small else None)
+
+    def describe(self, buckets: DataFrame) -> DataFrame:
+        """Measures as rows of the store."""
+        return self._warehouse.with_symbols(bars.with_end(buckets, self._spec.interval))
+
+    def save(self, buckets: DataFrame) -> int:
+        """Upsert the bars with these measures, and any empty ones that keep the store free of gaps."""
+        fresh, spec = self.describe(buckets), self._spec
+        if not self._store.exists():
+            return self._store.upsert(bars.fill_gaps(fresh, spec.interval) if spec.fill_gaps else fresh, spec.fill_gaps)
+        if not spec.fill_gaps and spec.origin != FIRST_DAY:
+            return self._store.upsert(fresh)
+        fresh, extents = stage(fresh), self._extents()
+        written = self._store.upsert(_with_missing_empties(fresh, extents, spec) if spec.fill_gaps else fresh)
+        ends = extents.selectExpr(*SERIES, "explode(array(stored_from, stored_to)) AS start_ts")
+        self._keep_extents(ends.unionByName(fresh.select(*BAR_KEY)))
+        return written
+
+    def _first_midnights(self, trades: DataFrame) -> DataFrame:
+        firsts = trades.groupBy(*SERIES).agg(*aliased(midnight=times.bucket_start("min(block_ts)", times.DAY)))
+        known = firsts.join(self._extents(), list(SERIES), "left")
+        return lookup_table(known.selectExpr(*SERIES, "unix_seconds(coalesce(stored_from, midnight)) AS origin"))
+
+    def _extents(self) -> DataFrame:
+        """Each series' first and last stored bar. The bars are scanned only if the table of these lags behind them."""
+        if self._kept_extents.noted("bar_rows") != self._store.noted("rows"):
+            self._keep_extents(self._store.read_batches())
+        return self._kept_extents.read()
+
+    def _keep_extents(self, rows: DataFrame) -> None:
+        extents = rows.groupBy(*SERIES).agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)"))
+        self._kept_extents.replace(extents, is_placed=True, bar_rows=self._store.noted("rows"))
 
 
 def _with_missing_empties(fresh: DataFrame, extents: DataFrame, spec: BarSpec) -> DataFrame:
     """Fresh bars, plus the empty ones that connect them to the gap-free stretch that their series has stored."""
-    placed = attach_summary(fresh, extents, SERIES, "left").withColumn("is_later", F.expr("start_ts > stored_to"))
+    placed = fresh.join(extents, list(SERIES), "left").withColumn("is_later", F.expr("start_ts > stored_to"))
     outside = placed.where("(start_ts BETWEEN stored_from AND stored_to) IS NOT TRUE")
     own_and_nearest_stored = "explode(array_compact(array(start_ts, if(is_later, stored_to, stored_from))))"
     posts = outside.select(*SERIES, "symbol0", "symbol1", "is_later", *aliased(start_ts=own_and_nearest_stored))

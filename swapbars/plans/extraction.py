@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
 from swapbars.layouts import word_types
-from swapbars.operators.blocks import block_range, with_block_time
-from swapbars.operators.rejects import accepted
-from swapbars.plans.stores import BLOCK_BAND, Stores
+from swapbars.operators import decoding
+from swapbars.operators.blocks import BlockJoin, BlockSpans, block_range
+from swapbars.plans.stores import Stores
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import cached
-from swapbars.session import side_by_side
+from swapbars.schemas import LOG_KEY
+from swapbars.session import MAX_WINDOW_ROWS, side_by_side
+from swapbars.sources.wait_lists import News
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,52 +49,78 @@ class Extraction:
     """A finished append.
 
     Attributes:
-        swaps: The swaps on offer, whether new or stored before. Bars are refreshed for all of them, so that
-            repeating a run that died between its swaps and its bars still repairs the bars.
+        swaps: The swaps that it added.
         hours: The hours, counted from 1970, in which they fall.
-        is_whole_store: Whether nothing was stored before, so that these swaps are all there are.
+        batches: The swap store's last batch before and after it; they are equal if no swap was new.
+        news: Where the input tables may have changed since the extraction before.
     """
 
     report: ExtractionReport
     swaps: DataFrame
     hours: frozenset[int]
-    is_whole_store: bool
+    batches: tuple[int, int]
+    news: News = News()
 
 
 @contextmanager
-def extraction(warehouse: Warehouse, stores: Stores, run_no: int | None = None) -> Iterator[Extraction]:
+def extraction(
+    warehouse: Warehouse, stores: Stores, run_no: int | None = None, held_topics: Collection[str] = ()
+) -> Iterator[Extraction]:
     """Decode the warehouse's logs in one scan, quarantine the bad ones and append the new swaps.
 
-    The decoded swaps stay cached within the block, for steps that follow from them.
+    Of the block times and the stored swaps, only the stretches of the chain in which the logs lie are read. The new
+    swaps stay cached within the block, for steps that follow from them.
+
+    Args:
+        held_topics: Logs with these topics from addresses that are no known pool are added to the ``held_logs``.
     """
     if word_types(warehouse.layouts) != word_types(stores.layouts):
         raise ValueError("open the stores with the warehouse's layouts, or the swap store would lack their amounts")
-    dated = with_block_time(warehouse.decoded_logs(warehouse.all_pools()), warehouse.table("chain_blocks"))
-    numbered = dated.withColumn("run_no", F.lit(run_no).cast("int"))
-    with cached(numbered.selectExpr(*stores.swaps.columns, "reject_reason", "record")) as batch:
-        totals, swaps, is_first = _totals(batch), accepted(batch), not stores.swaps.exists()
+    logs, before = warehouse.table("chain_logs"), stores.swaps.last_batch().number
+    spans, pools = side_by_side(stores.spark, lambda: BlockSpans.of(logs), warehouse.all_pools)
+    events = decoding.pool_and_stray_logs(logs, pools, held_topics) if held_topics else decoding.pool_logs(logs, pools)
+    join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks)
+    dated = join.with_time(decoding.decode_logs(events, warehouse.layouts, deal=join.deal))
+    judged = dated.join(_stored_keys(stores, spans), list(LOG_KEY), "left").selectExpr(
+        *(name for name in stores.swaps.columns if name != "run_no"),
+        f"int({'NULL' if run_no is None else run_no}) AS run_no",
+        "nvl2(dex, reject_reason, NULL) AS reject_reason",
+        "record",
+        "reject_reason IS NULL AND is_stored IS NULL AS is_new",
+        "is_stray" if held_topics else "false AS is_stray",
+    )
+    with cached(judged) as batch:
+        totals, swaps = _totals(batch), batch.where("is_new").selectExpr(*stores.swaps.columns)
         has_rejects = totals.logs_failed or totals.logs_of_unknown_dexes
-        _, written = side_by_side(
+        written, *_ = side_by_side(
             stores.spark,
-            lambda: stores.set_aside({"logs": batch}, block_band=[*totals.bands, None]) if has_rejects else 0,
-            lambda: stores.swaps.append_new(swaps, block_band=totals.bands) if totals.logs_decoded else 0,
+            lambda: stores.swaps.append(swaps) if totals.n_new else 0,
+            lambda: has_rejects and stores.set_aside({"logs": batch}, block_band=[*spans.bands, None]),
+            lambda: totals.n_strays and stores.held_logs.add(batch.where("is_stray")),
         )
         counts = {name: totals[name] for name in (*LOG_COUNTS, "logs_of_unknown_dexes")}
         report = ExtractionReport(**counts, swaps_written=written)
         log.info("%s", report)
-        yield Extraction(report, swaps, frozenset(totals.hours), is_first)
+        yield Extraction(report, swaps, frozenset(totals.hours), (before, stores.swaps.last_batch().number))
+
+
+def _stored_keys(stores: Stores, spans: BlockSpans) -> DataFrame:
+    keys = spans.select(stores.swaps.read(block_band=spans.bands)).selectExpr(*LOG_KEY, "true AS is_stored")
+    # File sizes overstate what the spans leave. For many logs, measuring that is cheaper than a needless shuffle.
+    return lookup_table(keys) if spans.n_rows > MAX_WINDOW_ROWS.of(stores.spark) and stores.swaps.exists() else keys
 
 
 def _totals(batch: DataFrame) -> Row:
-    """A batch's counts, and the block bands and hours that it spans, whose number the calendar bounds."""
+    """A batch's counts, and the hours of its new swaps, whose number the calendar bounds."""
     return batch.agg(
         *aliased(
-            **LOG_COUNTS,
+            **{name: f"{count} FILTER (WHERE dex IS NOT NULL)" for name, count in LOG_COUNTS.items()},
             logs_of_unknown_dexes="count_if(reject_reason = 'unknown_dex')",
-            bands=f"collect_set({BLOCK_BAND})",
-            hours=HOURS,
+            n_new="count_if(is_new)",
+            n_strays="count_if(is_stray)",
+            hours=f"{HOURS} FILTER (WHERE is_new)",
         )
-    ).first()
+    ).collect()[0]
 
 
 def store_swaps(warehouse: Warehouse, stores: Stores, run_no: int | None = None) -> ExtractionReport:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from swapbars.functions import aliased, times
 from swapbars.operators.blocks import BlockRange, block_range, with_block_time
-from swapbars.plans.backlog import UpdateReport
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import LOG_COUNTS, ExtractionReport, extraction
 from swapbars.plans.pool_index import (
@@ -21,6 +20,7 @@ from swapbars.plans.pool_index import (
     with_requests,
 )
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.plans.tracking import UpdateReport
 from swapbars.scale.scratch import stage
 from swapbars.schemas import SERIES
 from swapbars.session import side_by_side
@@ -51,7 +51,8 @@ def run(
 ) -> RunResult:
     """Find the requested pools, store their swaps of a period, and bring their bars up to date.
 
-    Running it again, or over an overlapping period, leaves the stores as one run over everything would.
+    Running it again, or over an overlapping period, leaves the stores as one run over everything would. The bars
+    cover all stored swaps, also those that other commands have stored; bars of other kinds are left as they are.
 
     Args:
         warehouse: The chain data: logs, blocks, pools, tokens and protocols.

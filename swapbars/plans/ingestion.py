@@ -1,4 +1,4 @@
-"""Turning a node, or a log of its replies, into the input tables of the other jobs."""
+"""From a node's saved replies to token state, stored swaps and bars."""
 
 from __future__ import annotations
 
@@ -6,158 +6,69 @@ import logging
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapbars import schemas
-from swapbars.functions import addresses, times
-from swapbars.operators.bars import make_bars
-from swapbars.operators.blocks import BlockRange
-from swapbars.operators.catalog import check_factories, check_pairs
-from swapbars.operators.pools import lookups, resolve_pools
+from swapbars.functions import times
 from swapbars.operators.rejects import accepted
-from swapbars.plans.backlog import use_swaps
-from swapbars.plans.extraction import store_swaps
-from swapbars.plans.stores import BLOCK_BAND, BarSpec, Stores
-from swapbars.scale.ordered import first_per_group
-from swapbars.scale.scratch import stage
-from swapbars.sources import node_replies, node_requests
-from swapbars.sources.node import Node, fetch
-from swapbars.sources.tables import AppendOnlyTable
+from swapbars.plans.calculation import BarKeeper
+from swapbars.plans.extraction import extraction
+from swapbars.plans.fetching import FetchFolder
+from swapbars.plans.stores import BarSpec, Stores
+from swapbars.plans.tracking import take_in_swaps
+from swapbars.scale.scratch import scratch_scope, stage
+from swapbars.schemas import SERIES
+from swapbars.sources import node_replies
+from swapbars.sources.tables import DailyTable
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BLOCKS_PER_REQUEST = 2000
 
-# Dexes on Ethereum's main network: name, layout, and the hash of the signature of their swap event.
-MAINNET_PROTOCOLS = (
-    ("uniswap_v2", "v2", "0xd78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822"),
-    ("uniswap_v3", "v3", "0xc42079f94a6350d7e6235f29174924f928cc2ac818eb64fed8004e115fbcca67"),
-    ("PancakeSwap_v2", "v2", "0xd78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822"),
-)
-
-
-def mainnet_protocols(spark: SparkSession) -> DataFrame:
-    """``MAINNET_PROTOCOLS`` as a protocols table."""
-    return spark.createDataFrame(MAINNET_PROTOCOLS, schemas.PROTOCOLS)
-
-
-def ingested_logs(stores: Stores) -> AppendOnlyTable:
-    """The logs found in replies, each once."""
-    schema = schemas.CHAIN_LOGS.removesuffix(", seen_at TIMESTAMP")
-    return AppendOnlyTable(stores.spark, f"{stores.folder}/logs", schema, schemas.LOG_KEY, {"block_band": BLOCK_BAND})
-
-
-def ingested_blocks(stores: Stores) -> AppendOnlyTable:
-    """The block times found in replies."""
-    return AppendOnlyTable(stores.spark, f"{stores.folder}/blocks", schemas.CHAIN_BLOCKS, ["block_number"])
-
-
-def ingest_replies(replies: DataFrame, stores: Stores) -> None:
-    """Add the logs and block times in raw replies to their tables, and quarantine the failed replies."""
-    stores.set_aside({"node_replies": node_replies.check_replies(replies)})
-    ingested_logs(stores).append_new(node_replies.parse_logs(replies))
-    ingested_blocks(stores).append_new(node_replies.parse_blocks(replies))
-
-
-def refresh_tokens(replies: DataFrame, stores: Stores) -> DataFrame:
-    """Merge the token state in raw replies into the token store; returns its rows with their ``outcome``."""
-    answers = stage(node_replies.check_token_answers(replies))
+def refresh_tokens(checked: DataFrame, stores: Stores) -> DataFrame:
+    """Merge the token state in checked replies into the token store; returns its rows with their ``outcome``."""
+    answers = stage(node_replies.check_token_answers(checked))
     stores.set_aside({"token_answers": answers})
-    merged = node_replies.merge_token_answers(stores.tokens.read(), accepted(answers))
-    stores.tokens.replace(merged)
+    merged = stage(node_replies.merge_token_answers(stores.tokens.read(), accepted(answers)))
+    stores.tokens.replace(merged, updates=stores.tokens.noted("updates") + merged.where("outcome = 'updated'").count())
     return merged
 
 
 def bars_from_replies(warehouse: Warehouse, stores: Stores, interval: times.Interval) -> DataFrame:
-    """From all of the warehouse's ``node_replies`` to stored swaps and bars, which it returns.
+    """Add the warehouse's ``node_replies`` to the stores as one fetch, and return all bars that are stored then.
 
-    A bar is ``provisional`` while a failed log request may have left it short. Running this again, with the replies
-    to the retries added, completes such bars and clears their mark.
+    A bar is ``provisional`` while a failed log request may have left it short. Adding the replies to the retries
+    completes such bars and clears their mark. Only bars that change are written, unless a token's state has changed.
     """
-    replies, spec = warehouse.table("node_replies"), BarSpec(interval, fill_gaps=False, name="fetched_bars")
+    spec, folder = BarSpec(interval, fill_gaps=False, name="fetched_bars"), FetchFolder(stores.spark, stores.folder)
+    table = replace(stores.bars(spec), schema=f"{spec.schema}, provisional BOOLEAN")
     if not stores.tokens.exists():
         stores.tokens.replace(warehouse.table("tokens"))
-    ingest_replies(replies, stores)
-    refresh_tokens(replies, stores)
-    blocks = ingested_blocks(stores).read()
-    logs = ingested_logs(stores).read().selectExpr("*", "timestamp(NULL) AS seen_at")
-    fetched = warehouse.with_tables(chain_logs=logs, chain_blocks=blocks, tokens=stores.tokens.read())
-    store_swaps(fetched, stores)
-
-    table = replace(stores.bars(spec), schema=f"{spec.schema}, provisional BOOLEAN")
-    owed = node_replies.owed_ranges(replies).join(fetched.known_pools(), F.expr("lower(address) = pool_address"))
-
-    def save(swaps: DataFrame, _: object) -> int:
-        made = fetched.with_symbols(make_bars(fetched.as_trades(swaps), interval, spec.measures))
-        return table.upsert(node_replies.with_provisional(made, owed, blocks))
-
-    log.info("%s: %s", spec.folder, use_swaps(fetched, stores, spec.folder, None, fetched.scaled_pools(), save))
+    with scratch_scope():
+        refresh_tokens(folder.add_replies(warehouse.table("node_replies")), stores)
+        logs, blocks = (folder.table(name).read() for name in ("chain_logs", "chain_blocks"))
+        fetched = warehouse.with_tables(chain_logs=logs, chain_blocks=blocks, tokens=stores.tokens.read())
+        owed = folder.owed.read().join(fetched.known_pools(), F.expr("lower(address) = pool_address"))
+
+        def save(swaps: DataFrame, hours: Collection[int] | None) -> int:
+            keeper = BarKeeper(fetched, stores, spec, fetched.as_trades(swaps))
+            made = keeper.describe(keeper.remake(keeper.trades, hours))
+            return table.upsert(node_replies.with_provisional(made, owed, blocks))
+
+        had_bars, token_updates = table.exists(), stores.tokens.noted("updates")
+        with extraction(fetched, stores) as extracted:
+            is_outdated = table.noted("token_updates") != token_updates
+            report = take_in_swaps(fetched, stores, table, fetched.scaled_pools(), save, extracted, is_outdated)
+        table.log.note(token_updates=token_updates)
+        if had_bars:
+            _update_marks(table, owed, blocks)
+    log.info("%s: %s", spec.folder, report)
     return table.read()
 
 
-def fetch_registry(node: Node, wanted: DataFrame) -> DataFrame:
-    """Ask factories for the pools of the wanted factory, pair and fee combinations."""
-    replies = node_replies.check_replies(fetch(node, node_requests.lookup_requests(wanted)))
-    pool_address = f"if(length(result) = 66, lower({addresses.from_word('result')}), NULL) AS pool_address"
-    return replies.selectExpr("factory_address", "token0", "token1", "fee", pool_address)
-
-
-def fetch_tokens(node: Node, pools: DataFrame, stable_tokens: Collection[str] = ()) -> DataFrame:
-    """Ask for the symbol and decimals of the pools' tokens; null where a token contract gives none."""
-    replies = fetch(node, node_requests.token_requests(pools))
-    is_stable = F.col("address").isin([address.lower() for address in stable_tokens])
-    blank = replies.selectExpr("address", "string(NULL) AS symbol", "int(NULL) AS decimals").distinct()
-    answers = accepted(node_replies.check_token_answers(replies))
-    return node_replies.merge_token_answers(blank.withColumn("is_stable", is_stable), answers).drop("outcome")
-
-
-def fetch_logs(node: Node, pools: DataFrame, blocks: BlockRange, blocks_per_request: int) -> DataFrame:
-    """Ask for the swap events of pools that have a ``swap_topic``.
-
-    Where the node finds a busy pool's range too large, it is halved until the node answers.
-    """
-    replies = latest = fetch(node, node_requests.log_requests(pools, blocks, blocks_per_request))
-    while not (refused := latest.where("is_refused")).isEmpty():
-        latest = fetch(node, node_requests.halved_log_requests(refused))
-        replies = replies.unionByName(latest)
-    logs = node_replies.parse_logs(replies)
-    return logs.withColumn("seen_at", F.expr("timestamp_seconds(unix_seconds(current_timestamp()))"))
-
-
-def fetch_blocks(node: Node, block_numbers: DataFrame) -> DataFrame:
-    """Ask for the time of each distinct ``block_number``."""
-    return node_replies.parse_blocks(fetch(node, node_requests.block_requests(block_numbers)))
-
-
-def build_warehouse(
-    node: Node,
-    folder: str,
-    *,
-    factories: DataFrame,
-    pairs: DataFrame,
-    protocols: DataFrame,
-    blocks: BlockRange,
-    stable_tokens: Collection[str] = (),
-    blocks_per_request: int = BLOCKS_PER_REQUEST,
-) -> Warehouse:
-    """Fetch all that a run over the requested pairs and blocks needs, into a new folder."""
-    warehouse = Warehouse(factories.sparkSession, folder)
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(warehouse.path_of(name))
-        return warehouse.table(name)
-
-    rules = accepted(check_factories(save("factories", factories)))
-    wanted = accepted(check_pairs(save("token_pairs", pairs)))
-    registry = save("pool_registry", fetch_registry(node, lookups(rules, wanted.where("token0 != token1"))))
-    found = resolve_pools(rules, wanted, registry).select("pool_address", *schemas.SERIES, "fee")
-    pools = save("pool_contracts", first_per_group(found, schemas.POOL, found.columns))
-    save("tokens", fetch_tokens(node, pools, stable_tokens))
-    with_topics = pools.join(save("protocols", protocols), "dex")
-    logs = save("chain_logs", fetch_logs(node, with_topics, blocks, blocks_per_request))
-    # With the range's own ends in the table, the same period maps to the same blocks later on.
-    ends = warehouse.spark.range(blocks.first, blocks.last + 1, max(blocks.last - blocks.first, 1), 1)
-    save("chain_blocks", fetch_blocks(node, logs.select("block_number").union(ends)))
-    return warehouse
+def _update_marks(table: DailyTable, owed: DataFrame, blocks: DataFrame) -> None:
+    """Rewrite the bars that have become provisional, or ceased to be, without gaining a trade."""
+    in_doubt = owed.select(*SERIES).distinct().withColumn("is_owed", F.lit(True))
+    stored = table.read().withColumnRenamed("provisional", "was_provisional").join(in_doubt, list(SERIES), "left")
+    judged = node_replies.with_provisional(stored.where("was_provisional OR is_owed"), owed, blocks)
+    table.upsert(judged.where("provisional != was_provisional"))

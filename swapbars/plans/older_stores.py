@@ -61,14 +61,13 @@ def history_trades(warehouse: Warehouse, stores: Stores) -> DataFrame:
 def newest_bar_store(stores: Stores) -> DailyTable:
     """Bars named by symbol, with one version per dex and bucket."""
     schema = schemas.BAR_BATCHES.replace(" volume DOUBLE,", "")
-    return DailyTable(stores.spark, f"{stores.folder}/bars_by_symbol", schema, bar_versions.DEX_BUCKET)
+    path = f"{stores.folder}/bars_by_symbol"
+    return DailyTable(stores.spark, path, schema, bar_versions.DEX_BUCKET, precedence=("run_no", "row_id"))
 
 
 def keep_newest_bars(stores: Stores, batch: DataFrame) -> None:
     """Merge bars into ``newest_bar_store``. The later run wins, in whichever order batches are merged."""
-    newest_bar_store(stores).merge(
-        bar_versions.unify_layouts(batch), lambda stored, new: bar_versions.newest_versions(stored.unionByName(new))
-    )
+    newest_bar_store(stores).upsert(bar_versions.newest_versions(bar_versions.unify_layouts(batch)))
 
 
 def digest_bar_store(stores: Stores) -> SnapshotTable:

@@ -13,13 +13,14 @@ from swapbars import schemas
 from swapbars.functions import times
 from swapbars.layouts import BUILT_IN, Layout, word_types
 from swapbars.operators import bars
-from swapbars.operators.blocks import BlockRange, with_block_time
+from swapbars.operators.blocks import BLOCK_BAND, BlockSpans, with_block_time
 from swapbars.operators.rejects import rejected
 from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
+from swapbars.sources.wait_lists import POOL_BUCKET, WaitList
+from swapbars.sources.warehouse import Warehouse
 
-_BLOCKS_PER_BAND = 10_000
-# A log never changes its block, so its copies are always in the same band, even if its time is unknown.
-BLOCK_BAND = f"block_number DIV {_BLOCKS_PER_BAND}"
+# A dex's name is free text. Dexes whose folder names coincide only share their files.
+_DEX_FOLDER = "nullif(left(regexp_replace(dex, '[^A-Za-z0-9]', '_'), 64), '')"
 TRADE_DAY = times.utc_date("block_ts")
 
 FIRST_DAY = "first_day"
@@ -101,56 +102,72 @@ class Stores:
 
     @property
     def swaps(self) -> AppendOnlyTable:
-        """Decoded swaps, each once. Appends look at their own block bands, bar jobs at their own days."""
-        partitions = {"day": TRADE_DAY, "block_band": BLOCK_BAND}
-        return AppendOnlyTable(self.spark, f"{self.folder}/swaps", self._swap_schema, schemas.LOG_KEY, partitions)
+        """Decoded swaps, each once. Appends read their own block bands, bar jobs their days, and a series its dex."""
+        return AppendOnlyTable(
+            self.spark,
+            f"{self.folder}/swaps",
+            self._swap_schema,
+            schemas.LOG_KEY,
+            partitions={"block_band": BLOCK_BAND, "day": TRADE_DAY, "of_dex": _DEX_FOLDER},
+            order=("pool_address", "block_number"),
+            tallies={"without_time": "block_ts IS NULL"},
+        )
 
     @property
     def history(self) -> AppendOnlyTable:
         """Swaps from before and after chain positions were saved, which only pool and hash can tell apart."""
         schema = f"{self._swap_schema}, row_id BIGINT"
         keys = ("tx_hash", "pool_address")
-        return AppendOnlyTable(self.spark, f"{self.folder}/history", schema, keys, {"day": TRADE_DAY})
+        return AppendOnlyTable(self.spark, f"{self.folder}/history", schema, keys, partitions={"day": TRADE_DAY})
 
     @property
     def quarantine(self) -> AppendOnlyTable:
         """Input that a stage could not use: the stage, the reason, and the original record as JSON."""
-        partitions = {"from_stage": "stage", "block_band": BLOCK_BAND}
-        path = f"{self.folder}/quarantine"
-        return AppendOnlyTable(self.spark, path, _QUARANTINE_SCHEMA, ("record_id", "stage"), partitions)
+        return AppendOnlyTable(
+            self.spark,
+            f"{self.folder}/quarantine",
+            _QUARANTINE_SCHEMA,
+            ("record_id", "stage"),
+            partitions={"from_stage": "stage", "block_band": BLOCK_BAND},
+            tallies={"failed_logs": "stage = 'logs' AND reject_reason != 'unknown_dex'"},
+        )
 
     @property
-    def held_logs(self) -> AppendOnlyTable:
-        """Swap events that a stream saw while their address was no known pool."""
-        path, partitions = f"{self.folder}/held_logs", {"block_band": BLOCK_BAND}
-        return AppendOnlyTable(self.spark, path, schemas.CHAIN_LOGS, schemas.LOG_KEY, partitions)
+    def held_logs(self) -> WaitList:
+        """Swap events that a stream saw while their address was no known pool, each as its original ``record``."""
+        schema = "pool_address STRING, record STRING, seen_at TIMESTAMP"
+        return WaitList(self.spark, f"{self.folder}/held_logs", schema, "pool_address", POOL_BUCKET)
 
     def bars(self, spec: BarSpec) -> DailyTable:
         """The bars of one kind."""
-        series = schemas.SERIES if spec.fill_gaps or spec.origin == FIRST_DAY else ()
-        path, keys = f"{self.folder}/{spec.folder}", ("start_ts", *schemas.SERIES)
-        return DailyTable(self.spark, path, spec.schema, keys, series)
+        return DailyTable(self.spark, f"{self.folder}/{spec.folder}", spec.schema, ("start_ts", *schemas.SERIES))
 
-    def backlog(self, name: str) -> SnapshotTable:
-        """The block bands in which rows wait for a block or for a pool before they can enter the named table."""
-        schema = "block_band BIGINT, block_number BIGINT, pool_address STRING"
-        return SnapshotTable(self.spark, f"{self.folder}/backlog/{name}", schema)
-
-    def dated_swaps(self, blocks: DataFrame, **wanted: Collection[object]) -> DataFrame:
+    def dated_swaps(self, warehouse: Warehouse, **wanted: Collection[object]) -> DataFrame:
         """Stored swaps, in which those that were saved before their block have its time if it is known now."""
-        if not self.swaps.folders(**wanted, day=[None]):
-            return self.swaps.read(**wanted)
-        return self.swaps.read(**wanted).where("block_ts IS NOT NULL").unionByName(self._dated_late(blocks, **wanted))
+        return self._dated(warehouse, **wanted).drop("batch_no")
 
-    def swaps_around(self, blocks: DataFrame, hours: Collection[int], margin: int) -> DataFrame:
+    def swaps_since(self, batch_no: int, warehouse: Warehouse) -> DataFrame:
+        """The ``dated_swaps`` of all later batches, read from the block bands that those have written to."""
+        bands = self.swaps.touched_since(batch_no)
+        swaps = self._dated(warehouse, **{} if bands is None else {"block_band": list(map(int, bands))})
+        return swaps.where(f"batch_no > {batch_no}").drop("batch_no")
+
+    def swaps_of(self, pools: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """The ``dated_swaps`` of a few pools, such as those of a series. Other dexes and pools are not read."""
+        listed = pools.selectExpr(_DEX_FOLDER, "pool_address").collect()
+        swaps = self.dated_swaps(warehouse, of_dex={dex for dex, _ in listed})
+        return swaps.where(swaps.pool_address.isin([address for _, address in listed]))
+
+    def swaps_around(self, warehouse: Warehouse, hours: Collection[int], margin: int) -> DataFrame:
         """At least the ``dated_swaps`` within ``margin`` seconds of the hours, read from their own days and bands."""
         days = days_around(hours, margin)
         first, beyond = min(hours, default=0) * times.HOUR - margin, (max(hours, default=0) + 1) * times.HOUR + margin
         is_near = f"block_ts >= timestamp_seconds({first}) AND block_ts < timestamp_seconds({beyond})"
         swaps = self.swaps.read(day=days)
         if self.swaps.folders(day=[None]):
-            spans = blocks.where(is_near).selectExpr(TRADE_DAY, BLOCK_BAND).distinct().collect()
-            swaps = swaps.unionByName(self._dated_late(blocks, block_band={band for day, band in spans if day in days}))
+            spans = warehouse.blocks_in().where(is_near).selectExpr(TRADE_DAY, BLOCK_BAND).distinct().collect()
+            late = self._dated_late(warehouse, block_band={band for day, band in spans if day in days})
+            swaps = swaps.unionByName(late.drop("batch_no"))
         return swaps.where(is_near)
 
     def progress(self, spec: BarSpec) -> AppendOnlyTable:
@@ -170,13 +187,18 @@ class Stores:
             )
             for stage, rows in checked.items()
         ]
-        return self.quarantine.append_new(reduce(DataFrame.union, rejects), from_stage=list(checked), **wanted)
+        stored = self.quarantine.read(from_stage=list(checked), **wanted)
+        return self.quarantine.append_new(reduce(DataFrame.union, rejects), stored)
+
+    def _dated(self, warehouse: Warehouse, **wanted: Collection[object]) -> DataFrame:
+        swaps = self.swaps.read_batches(**wanted)
+        if not self.swaps.folders(**wanted, day=[None]):
+            return swaps
+        return swaps.where("block_ts IS NOT NULL").unionByName(self._dated_late(warehouse, **wanted))
 
-    def _dated_late(self, blocks: DataFrame, **wanted: Collection[object]) -> DataFrame:
-        if (bands := wanted.get("block_band")) is not None:
-            first, beyond = min(bands, default=0), max(bands, default=-1) + 1
-            blocks = BlockRange(first * _BLOCKS_PER_BAND, beyond * _BLOCKS_PER_BAND - 1).select(blocks)
-        return with_block_time(self.swaps.read(**wanted, day=[None]).drop("block_ts"), blocks)
+    def _dated_late(self, warehouse: Warehouse, **wanted: Collection[object]) -> DataFrame:
+        blocks = warehouse.blocks_in(BlockSpans.of_bands(wanted["block_band"]) if "block_band" in wanted else None)
+        return with_block_time(self.swaps.read_batches(**wanted, day=[None]).drop("block_ts"), blocks)
 
     @property
     def _swap_schema(self) -> str:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swapbars.plans.stores import Stores
 from swapbars.scale.scratch import new_folder
+from swapbars.session import side_by_side
 from swapbars.sources.csv_files import csv_writer
+from swapbars.sources.warehouse import Warehouse
 
 # The reporting period, in UTC.
 PERIOD = ("2026-03-02 00:00", "2026-03-06 00:00")
@@ -24,6 +28,12 @@ def saved_as_csv(rows: DataFrame, stores: Stores, name: str) -> str:
     return path
 
 
+def request_files(warehouse: Warehouse, stores: Stores) -> dict[str, str]:
+    """The catalog and the requested pairs as CSV files, under the names by which a run takes their paths."""
+    writes = (partial(saved_as_csv, warehouse.table(name), stores, name) for name in ("factories", "token_pairs"))
+    return dict(zip(("factories_csv", "pairs_csv"), side_by_side(stores.spark, *writes)))
+
+
 def saved_as_parquet(rows: DataFrame, stores: Stores, name: str, *partition_by: str) -> DataFrame:
     """Write rows as a table into the output folder, and read it back."""
     path = f"{stores.folder}/{name}"

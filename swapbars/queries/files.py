@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from swapbars.operators import bar_versions, bars
 from swapbars.operators.rejects import accepted
 from swapbars.operators.trades import ALL_AMOUNT_CELLS
-from swapbars.plans import from_files, older_stores
+from swapbars.plans import from_files, older_stores, result_folder
 from swapbars.plans.stores import FIRST_DAY, BarSpec
-from swapbars.queries.common import fresh_stores, saved_as_parquet
+from swapbars.queries.common import PERIOD, fresh_stores, request_files, saved_as_parquet
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import stage
 from swapbars.sources import bar_files, swap_files
@@ -52,6 +52,15 @@ def continue_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.read()
 
 
+def update_result_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The swaps and bars in one flat folder of CSV files, after a run over a part of the period and one over all."""
+    warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
+    requests, folder = request_files(warehouse, stores), f"{stores.folder}/result"
+    for end in ("2026-03-04 12:00", PERIOD[1]):
+        result_folder.update_folder(warehouse, **requests, start=PERIOD[0], end=end, folder=folder)
+    return result_folder.read_folder(spark, folder)
+
+
 def export_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly bars, published as ordered CSV with the digest first and read back."""
     warehouse, path = Warehouse(spark, sf_dir), f"{fresh_stores(spark).folder}/bar_files"

@@ -4,33 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapbars.operators.blocks import with_block_time
+from swapbars.operators.ranges import within_earlier
 from swapbars.plans import ingestion
+from swapbars.plans.fetching import FetchFolder
 from swapbars.queries.common import fresh_stores, saved_as_parquet
+from swapbars.scale.scratch import stage
 from swapbars.schemas import LOG_KEY
 from swapbars.sources import node_replies
 from swapbars.sources.warehouse import Warehouse
 
+# The last block at which a request of the first, shorter fetch starts.
+_FIRST_FETCH_REACH = 41_416_000
+
 
 def ingest_node_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct logs in the replies, with their block times."""
-    stores = fresh_stores(spark)
-    ingestion.ingest_replies(Warehouse(spark, sf_dir).table("node_replies"), stores)
-    logs = with_block_time(ingestion.ingested_logs(stores).read(), ingestion.ingested_blocks(stores).read())
+    folder = FetchFolder(spark, fresh_stores(spark).folder)
+    folder.add_replies(Warehouse(spark, sf_dir).table("node_replies"))
+    logs = folder.dated_logs()
     return logs.selectExpr(*LOG_KEY, "block_number", "block_ts", "address", "array_join(topics, ',') AS topics", "data")
 
 
 def plan_fetch_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The work list of the next fetch: each pool's block ranges that were asked for and never delivered."""
-    owed = node_replies.owed_ranges(Warehouse(spark, sf_dir).table("node_replies"))
+    owed = node_replies.owed_ranges(node_replies.check_replies(Warehouse(spark, sf_dir).table("node_replies")))
     return saved_as_parquet(owed, fresh_stores(spark), "owed_ranges")
 
 
+def resume_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which of three fetches into one folder brought each range, or that it is still owed, with its logs.
+
+    The first fetch covers the early blocks, the second all, and the third has the retries of earlier requests.
+    """
+    replies, folder = Warehouse(spark, sf_dir).table("node_replies"), fresh_stores(spark).folder
+    retries = stage(within_earlier(node_replies.log_requests_in(replies), "reply_id"))
+    first_tries = replies.join(retries.select("reply_id"), "reply_id", "left_anti")
+    for fetched in (first_tries.where(f"from_block <= {_FIRST_FETCH_REACH}"), first_tries, retries):
+        FetchFolder(spark, folder).add_replies(fetched)
+    return FetchFolder(spark, folder).coverage()
+
+
 def refresh_token_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored copy of the token table after merging the node's answers, with what changed."""
     warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
     stores.tokens.replace(warehouse.table("tokens"))
-    return ingestion.refresh_tokens(warehouse.table("node_replies"), stores)
+    return ingestion.refresh_tokens(node_replies.check_replies(warehouse.table("node_replies")), stores)
 
 
 def node_replies_to_bars(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from swapbars.operators.blocks import block_range, first_blocks_from, with_block
 from swapbars.operators.trades import with_trade_date
 from swapbars.plans import backfill, calculation, extraction, full_run, older_stores
 from swapbars.plans.stores import BarSpec, Stores
-from swapbars.queries.common import PERIOD, fresh_stores, saved_as_csv
+from swapbars.queries.common import PERIOD, fresh_stores, request_files
 from swapbars.schemas import LOG_KEY, SERIES
 from swapbars.sources.warehouse import Warehouse
 
@@ -23,16 +24,25 @@ from swapbars.sources.warehouse import Warehouse
 def factories_to_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole run: from the catalog and pair files to gap-free 5-minute volume bars with digests."""
     warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
-    result = full_run.run(
-        warehouse,
-        factories_csv=saved_as_csv(warehouse.table("factories"), stores, "factories"),
-        pairs_csv=saved_as_csv(warehouse.table("token_pairs"), stores, "token_pairs"),
-        start=PERIOD[0],
-        end=PERIOD[1],
-        spec=BarSpec("5min"),
-        output_folder=stores.folder,
-    )
-    return result.bars
+    run = partial(full_run.run, warehouse, **request_files(warehouse, stores), output_folder=stores.folder)
+    return run(start=PERIOD[0], end=PERIOD[1], spec=BarSpec("5min")).bars
+
+
+def shared_store_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bars of two lengths over one swap store, after a run for each, an extraction alone, and the first run again.
+
+    Each run's bars cover all swaps stored by then, so only the hourly ones lack what the extraction added.
+    """
+    warehouse, stores, specs = Warehouse(spark, sf_dir), fresh_stores(spark), (BarSpec("5min"), BarSpec("1H"))
+    run = partial(full_run.run, warehouse, **request_files(warehouse, stores), output_folder=stores.folder)
+    first_run = partial(run, start="2026-03-03 12:00", end="2026-03-04 12:00", spec=specs[0])
+    first_run()
+    run(start="2026-03-04 12:00", end=PERIOD[1], spec=specs[1])
+    extraction.extract_swaps(warehouse, stores, PERIOD[0], "2026-03-03 12:00", pools=stores.pool_index.read())
+    first_run()
+    length = f"{times.seconds_between('start_ts', 'end_ts')} AS interval_seconds"
+    both = DataFrame.union(*(stores.bars(spec).read() for spec in specs))
+    return both.selectExpr(*SERIES, length, "start_ts", "end_ts", *bars.VOLUMES, "digest")
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

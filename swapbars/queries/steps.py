@@ -54,7 +54,7 @@ def filter_swap_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, sf_dir)
     in_range = block_range(warehouse.table("chain_blocks"), *PERIOD).select(warehouse.table("chain_logs"))
     events = decoding.pool_logs(in_range, warehouse.known_pools())
-    return decoding.drop_redelivered(events.select(*LOG_KEY, "block_number", "pool_address", "dex", "data"))
+    return events.select(*LOG_KEY, "block_number", "pool_address", "dex", "data").distinct()
 
 
 def coerce_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reading a JSON-RPC node's raw replies: logs, block times and token state, and what is still owed."""
+"""Reading a JSON-RPC node's raw replies: logs, block times and token state, and what is still owed.
+
+Bodies are parsed once, by ``check_replies``, whose result the other functions take.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, columns, json_text, payloads
+from swapbars.operators.ranges import subtract
 from swapbars.operators.rejects import accepted, as_record
-from swapbars.scale.ordered import Fold, Frame, Last, Max, Min, OrderedGroups, Sum, first_per_group
+from swapbars.scale.ordered import Fold, Max, Min, OrderedGroups, first_per_group
 from swapbars.scale.scratch import stage
 from swapbars.schemas import LOG_KEY, SERIES
 
@@ -31,18 +35,19 @@ def check_replies(replies: DataFrame) -> DataFrame:
                      WHEN envelope.error IS NOT NULL THEN 'node_error'
                      ELSE 'no_result'
                 END"""
-    checked = columns(result="envelope.result", reject_reason=reason, record=as_record(replies.columns))
+    record = f"if(envelope.result IS NULL, {as_record(replies.columns)}, NULL)"
+    checked = columns(result="envelope.result", reject_reason=reason, record=record)
     return parsed.withColumns(checked).drop("envelope", "body")
 
 
-def results_of(replies: DataFrame, rpc_method: str) -> DataFrame:
+def results_of(checked: DataFrame, rpc_method: str) -> DataFrame:
     """The successful replies to one method."""
-    return accepted(check_replies(replies.where(F.col("rpc_method") == rpc_method)))
+    return accepted(checked.where(F.col("rpc_method") == rpc_method))
 
 
-def parse_logs(replies: DataFrame) -> DataFrame:
-    """One row per log in the replies. Of repeats, the latest reply wins, and in it the later entry."""
-    entries = results_of(replies, "eth_getLogs").selectExpr(
+def parse_logs(checked: DataFrame) -> DataFrame:
+    """One row per log, with its ``reply_id``. Of repeats, the latest reply wins, and in it the later entry."""
+    entries = results_of(checked, "eth_getLogs").selectExpr(
         "reply_id", "posexplode(from_json(result, 'ARRAY<STRING>')) AS (entry_no, entry)"
     )
     logs = entries.selectExpr("reply_id", "entry_no", f"inline(array(from_json(entry, '{_LOG_ENTRY}')))").select(
@@ -58,22 +63,22 @@ def parse_logs(replies: DataFrame) -> DataFrame:
         ),
     )
     latest = first_per_group(logs.dropna(subset=list(LOG_KEY)), LOG_KEY, [F.desc("reply_id"), F.desc("entry_no")])
-    return latest.drop("reply_id", "entry_no")
+    return latest.drop("entry_no")
 
 
-def parse_blocks(replies: DataFrame) -> DataFrame:
-    """The time of each block in the replies, from its latest reply."""
-    headers = results_of(replies, "eth_getBlockByNumber").selectExpr(
+def parse_blocks(checked: DataFrame) -> DataFrame:
+    """Each block with the ``reply_id`` of its latest reply, and the time in that, which may be null."""
+    headers = results_of(checked, "eth_getBlockByNumber").selectExpr(
         "reply_id", f"inline(array(from_json(result, '{_BLOCK_HEADER}')))"
     )
     block_ts = f"try_cast(max_by({payloads.quantity('timestamp')}, reply_id) AS TIMESTAMP)"
-    blocks = headers.groupBy(*aliased(block_number=payloads.quantity("number"))).agg(*aliased(block_ts=block_ts))
-    return blocks.dropna()
+    blocks = headers.groupBy(*aliased(block_number=payloads.quantity("number")))
+    return blocks.agg(*aliased(block_ts=block_ts, reply_id="max(reply_id)")).where("block_number IS NOT NULL")
 
 
-def check_token_answers(replies: DataFrame) -> DataFrame:
+def check_token_answers(checked: DataFrame) -> DataFrame:
     """Decode the successful answers to ``symbol`` and ``decimals`` calls; the others get a ``reject_reason``."""
-    calls = replies.where("address IS NOT NULL AND call_name IN ('symbol', 'decimals')")
+    calls = checked.where("address IS NOT NULL AND call_name IN ('symbol', 'decimals')")
     answers = results_of(calls, "eth_call").withColumn("payload", F.expr(payloads.to_bytes("result")))
     decoded = answers.withColumns(
         columns(
@@ -112,28 +117,15 @@ def merge_token_answers(tokens: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def owed_ranges(replies: DataFrame) -> DataFrame:
-    """Per address, the maximal runs of blocks whose logs were asked for and never delivered.
+def log_requests_in(replies: DataFrame) -> DataFrame:
+    """The rows that asked for the logs of an address in a range of blocks."""
+    return replies.where("rpc_method = 'eth_getLogs' AND address IS NOT NULL AND from_block <= to_block")
 
-    A sweep over the ends of the requested ranges, so the work does not depend on how long they are.
-    """
-    requests = replies.where("rpc_method = 'eth_getLogs' AND address IS NOT NULL AND from_block <= to_block")
-    edges = (
-        check_replies(requests)
-        .selectExpr("address", "reject_reason", "stack(2, from_block, 1, to_block + 1, -1) AS (edge, step)")
-        .groupBy("address", "edge")
-        .agg(*aliased(asked_step="sum(step)", served_step="sum(if(reject_reason IS NULL, step, 0))"))
-    )
-    owed_after = "(asked > 0 AND served = 0)"
-    owed_before = "(asked - asked_step > 0 AND served - served_step = 0)"
-    turns = (
-        OrderedGroups.of(edges, ["address"], ["edge"])
-        .fold(asked=Sum("asked_step"), served=Sum("served_step"))
-        .transform(lambda rows: rows.where(f"{owed_after} != {owed_before}"))
-        .fold(from_block=Last("edge", Frame.BEFORE))
-    )
-    ends = turns.rows.where(owed_before)
-    return ends.selectExpr("address", "from_block", "edge - 1 AS to_block", "edge - from_block AS n_blocks")
+
+def owed_ranges(checked: DataFrame) -> DataFrame:
+    """Per address, the maximal runs of blocks whose logs were asked for and never delivered, and their ``n_blocks``."""
+    requests = stage(log_requests_in(checked).drop("result", "record"))
+    return subtract(requests, accepted(requests)).withColumn("n_blocks", F.expr("to_block - from_block + 1"))
 
 
 def with_provisional(bars: DataFrame, owed: DataFrame, blocks: DataFrame) -> DataFrame:

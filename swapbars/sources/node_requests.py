@@ -3,27 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swapbars.functions import addresses, columns, payloads
-from swapbars.operators.blocks import BlockRange
 
 # The first four bytes of the Keccak-256 hash of each function's signature, by which a call names it.
 SELECTORS = {"getPair": "0xe6a43905", "getPool": "0x1698ee82", "symbol": "0x95d89b41", "decimals": "0x313ce567"}
 
 
-def log_requests(pools: DataFrame, blocks: BlockRange, blocks_per_request: int) -> DataFrame:
-    """Requests for the pools' swap events whose ranges cover each block exactly once."""
-    if blocks.first > blocks.last:
-        pools, blocks = pools.limit(0), BlockRange(0, 0)
-    ranges = (
-        pools.where("swap_topic IS NOT NULL")
-        .selectExpr("pool_address AS address", "swap_topic")
-        .distinct()
-        .withColumn("from_block", F.expr(f"explode(sequence({blocks.first}L, {blocks.last}L, {blocks_per_request}))"))
-        .withColumn("to_block", F.expr(f"least(from_block + {blocks_per_request - 1}, {blocks.last}L)"))
-    )
-    return _log_filters(ranges)
+def log_requests(wanted: DataFrame, blocks_per_request: int) -> DataFrame:
+    """Requests that cover each block of rows ``address, swap_topic, from_block, to_block`` exactly once."""
+    starts = wanted.selectExpr("*", f"explode(sequence(from_block, to_block, {blocks_per_request})) AS start")
+    ends = f"least(start + {blocks_per_request - 1}, to_block) AS to_block"
+    return _log_filters(starts.selectExpr("address", "swap_topic", "start AS from_block", ends))
 
 
 def halved_log_requests(refused: DataFrame) -> DataFrame:
@@ -39,9 +30,8 @@ def block_requests(block_numbers: DataFrame) -> DataFrame:
     return _requests(numbers, "eth_getBlockByNumber", """format_string('["0x%x",false]', block_number)""")
 
 
-def token_requests(pools: DataFrame) -> DataFrame:
-    """A ``symbol`` and a ``decimals`` call for each token of the pools."""
-    tokens = pools.selectExpr("explode(array(token0, token1)) AS address").distinct()
+def token_requests(tokens: DataFrame) -> DataFrame:
+    """A ``symbol`` and a ``decimals`` call for each ``address``."""
     selectors = ", ".join(f"'{name}', '{SELECTORS[name]}'" for name in ("symbol", "decimals"))
     calls = tokens.selectExpr("address", f"stack(2, {selectors}) AS (call_name, selector)")
     return _calls(calls, "address", "selector").drop("selector")

@@ -1,287 +1,226 @@
-"""Parquet tables that jobs write again and again. Each assumes one writer at a time.
+"""Plain partitioned Parquet tables that jobs write again and again. Each assumes one writer at a time.
 
-No write here changes or deletes an existing file. Appends add files. Rewrites go to a new ``version=N``
-folder that counts only once its ``_CONTENTS`` file is written, so a job that dies midway loses nothing, and
-readers of the previous version are not disturbed. That file says which version holds each part of the
-table, so no job has to list the old ones.
+No write changes or deletes a file. It appends rows that carry its ``batch_no``, and readers skip the rows of batches
+that have not finished. So a job that dies midway neither loses nor adds anything, and a DataFrame keeps showing the
+table as it was when it was read.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field
+from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swapbars import filesystem
-from swapbars.functions import aliased, columns, times
-from swapbars.scale.joins import join_null_safe
-from swapbars.scale.scratch import cached
+from swapbars.functions import aliased, times
+from swapbars.sources.batches import Batch, BatchLog
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LANES = 8
-_CONTENTS = "_CONTENTS"
-_EXTENTS = "extents"
-_DAY_OF_BAR = f"string({times.utc_date('start_ts')})"
-_HOUR_OF_BAR = f"concat({_DAY_OF_BAR}, 'T', lpad(pmod(unix_seconds(start_ts), {times.DAY}) DIV {times.HOUR}, 2, '0'))"
-_MAX_SINGLE_HOURS = 6
+
+
+class UnknownLayoutError(RuntimeError):
+    """A folder holds data, but no record of the batches that wrote it."""
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """What all kinds of table share.
+
+    Attributes:
+        partitions: Folder levels, each with the SQL that derives its value from a row.
+        order: The columns by which files are sorted, so that filters on them skip row groups and pages.
+        tallies: SQL conditions, for each of which the ``notes`` count the rows written so far, as they do all ``rows``.
+    """
+
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+    tallies: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return StructType.fromDDL(self.schema).fieldNames()
+        return list(_names_in(self.schema))
 
-    def empty(self) -> DataFrame:
-        """No rows, with the table's schema."""
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
+    @property
+    def log(self) -> BatchLog:
+        """The record of its writes."""
+        return BatchLog(self.spark, f"{self.path}/_batches")
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.empty()
+    def last_batch(self) -> Batch:
+        """The latest write that finished. A folder that something else has filled is an error, not an empty table."""
+        last = self.log.last()
+        if not last.number and filesystem.glob(self.spark, f"{self.path}/[^_.]*") and not self.log.exists():
+            raise UnknownLayoutError(f"{self.path} was not written by this version of the library; use another folder")
+        return last
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns)
+    def noted(self, name: str) -> int:
+        """A count or mark from the notes of the latest write; 0 if none has set it."""
+        return self.last_batch().notes.get(name, 0)
 
-    def _write(
-        self, rows: DataFrame, path: str, mode: str, partitions: Mapping[str, str], is_placed: bool = False
-    ) -> int:
-        # Rebalancing merges small partitions and splits large ones, so files get a sensible size.
-        # A few lanes per folder keep tasks busy when the rows fall into only one or two folders.
-        lane = f"pmod(hash({', '.join(self.columns[:3])}), {_LANES})"
-        routed = self._conformed(rows).withColumns(columns(**partitions, _lane=lane))
-        placed = (routed if is_placed else routed.hint("rebalance", *partitions, "_lane")).drop("_lane")
-        written = Observation()
-        writer = placed.observe(written, F.count("*").alias("rows")).write.mode(mode).partitionBy(*partitions)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return written.get["rows"]
+    def exists(self) -> bool:
+        """Whether any row was ever stored."""
+        return self.noted("rows") > 0
+
+    def empty(self) -> DataFrame:
+        """No rows, with the table's schema."""
+        return self._read_folders([], Batch()).drop("batch_no")
+
+    def _read_folders(self, folders: Collection[str], last: Batch) -> DataFrame:
+        schema = f"{self.schema}, batch_no BIGINT"
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders).where(last.shows)
+
+    def _folder_for(self, batch: Batch) -> str:
+        return self.path
+
+    def _write(self, rows: DataFrame, is_placed: bool, notes: Mapping[str, Any]) -> int:
+        self.last_batch()
+        derived = (f"{sql} AS {name}" for name, sql in self.partitions.items())
+        tallies = {name: f"count_if({condition})" for name, condition in {"rows": "true", **self.tallies}.items()}
+        with self.log.new_batch(notes) as batch:
+            routed = rows.selectExpr(*self.columns, f"{batch.number}L AS batch_no", *derived)
+            # Rebalancing merges small partitions and splits large ones, so files get a sensible size.
+            placed, written = routed if is_placed else routed.hint("rebalance", *self.partitions), Observation()
+            touched = f"collect_set(string({next(iter(self.partitions), 'NULL')}))"
+            counted = placed.observe(written, *aliased(**tallies, touched=touched))
+            ordered = counted.sortWithinPartitions(*self.partitions, *self.order) if self.order else counted
+            writer = ordered.write.mode("append").partitionBy(*self.partitions)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._folder_for(batch))
+            counts = written.get
+            batch.notes["touched"] = counts.pop("touched")
+            for name, count in {**counts, "writes": min(counts["rows"], 1)}.items():
+                batch.notes[name] = batch.notes.get(name, 0) + count
+        return counts["rows"]
 
 
 @dataclass(frozen=True)
-class AppendOnlyTable(_Table):
+class AppendOnlyTable(Table):
     """A table that only grows.
 
     Attributes:
         keys: The non-null columns by which a row counts as stored already.
-        partitions: Folder levels, each with the SQL that derives its value from a row.
     """
 
-    keys: Sequence[str]
-    partitions: Mapping[str, str] = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
     def read(self, **wanted: Collection[object]) -> DataFrame:
         """The rows; none if the table is absent. Naming partition values lists and reads only those."""
-        return self._read_folders(self.folders(**wanted))
+        return self.read_batches(**wanted).drop("batch_no")
+
+    def read_batches(self, **wanted: Collection[object]) -> DataFrame:
+        """All rows that were ever appended, with their ``batch_no``."""
+        last = self.last_batch()
+        return self._read_folders(self.folders(**wanted) if last.notes.get("rows") else [], last)
 
     def folders(self, **wanted: Collection[object]) -> list[str]:
-        """The partitions that exist, of all or of those with the given values."""
+        """The highest folders that exist and hold just the partitions with the given values."""
         if any(not values for values in wanted.values()):
             return []
         levels = [f"{name}={_any_of(wanted[name]) if name in wanted else '*'}" for name in self.partitions]
-        return filesystem.glob(self.spark, "/".join([self.path, *levels]))
-
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return filesystem.exists(self.spark, self.path)
-
-    def append(self, rows: DataFrame) -> int:
-        """Add all rows, and return their number."""
-        return self._write(rows, self.path, "append", self.partitions)
-
-    def append_new(self, rows: DataFrame, **wanted: Collection[object]) -> int:
+        depth = max((list(self.partitions).index(name) + 1 for name in wanted), default=0)
+        return filesystem.glob(self.spark, "/".join([self.path, *levels[:depth]]))
+
+    def touched_since(self, batch_no: int) -> list[str] | None:
+        """At least the values of the first folder level that later batches wrote to; None if their notes are gone."""
+        last = self.last_batch()
+        n_later = last.number - batch_no - sum(number > batch_no for number in last.abandoned)
+        if n_later <= 1:
+            return last.notes.get("touched", []) * n_later
+        values = self.log.read("touched ARRAY<STRING>", batch_no).select("batch_no", F.explode_outer("touched"))
+        n_found, touched = values.selectExpr("count(DISTINCT batch_no)", "collect_set(col)").first()
+        return touched if n_found == n_later else None
+
+    def append(self, rows: DataFrame, is_placed: bool = False, **notes: Any) -> int:
+        """Add all rows as one batch, and return their number. Rows that are spread by partition need no shuffle."""
+        return self._write(rows, is_placed, notes)
+
+    def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> int:
         """Add the rows whose keys are not stored, and return their number.
 
-        ``wanted`` names the partitions in which these keys could be, if the caller knows. Repeating an
-        append adds nothing, and repeating one that died midway completes it.
+        ``among`` is the part of the table in which these keys could be, if the caller knows.
         """
-        return self.append(rows.join(self.read(**wanted).select(*self.keys), list(self.keys), "left_anti"))
+        stored = self.read() if among is None else among
+        return self.append(rows.join(stored.select(*self.keys), list(self.keys), "left_anti"))
 
 
 @dataclass(frozen=True)
-class _VersionedTable(_Table):
-    def exists(self) -> bool:
-        """Whether the table has any part."""
-        return bool(self._contents())
+class DailyTable(AppendOnlyTable):
+    """Bars by the UTC day of ``start_ts``, of which a later row replaces an earlier one with the same ``keys``.
 
-    def superseded(self) -> list[str]:
-        """What new readers no longer use, for the owner's retention policy to remove.
-
-        The version folders themselves must stay, even when empty, since the latest is found by counting them.
-        """
-        contents = self._contents()
-        current = {self._folder(part, contents).removeprefix(self.path) for part in contents}
-        current.add(f"{self._version(max(contents.values(), default=0))}/{_CONTENTS}".removeprefix(self.path))
-        found = filesystem.glob(self.spark, f"{self.path}/version=*/{{[^_.]*,{_CONTENTS}}}")
-        return sorted(path for path in found if path[path.rindex("/version=") :] not in current)
-
-    def _version(self, number: int) -> str:
-        return f"{self.path}/version={number:09d}"
-
-    def _folder(self, part: str, contents: Mapping[str, int]) -> str:
-        return f"{self._version(contents[part])}/{part}"
-
-    def _last_begun(self) -> int:
-        """Versions are numbered without gaps, so a binary search finds the last."""
-
-        def is_unused(number: int) -> bool:
-            return not filesystem.exists(self.spark, self._version(number))
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
-
-    def _contents(self) -> dict[str, int]:
-        """The version that holds each part, according to the last write that finished."""
-        for number in range(self._last_begun(), 0, -1):
-            if filesystem.exists(self.spark, file := f"{self._version(number)}/{_CONTENTS}"):
-                with suppress(json.JSONDecodeError):
-                    return json.loads(filesystem.read_text(self.spark, file))
-        return {}
-
-    @contextmanager
-    def _new_version(self, unchanged: Mapping[str, int]) -> Iterator[str]:
-        """The folder for new parts. If the block ends well, the table is those and the ``unchanged`` ones."""
-        number = self._last_begun() + 1
-        folder = self._version(number)
-        yield folder
-        new = {path.rpartition("/")[2]: number for path in filesystem.glob(self.spark, f"{folder}/[^_.]*")}
-        filesystem.create_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps({**unchanged, **new}))
+    A write appends just its own rows and reads nothing; readers pick the newest of each bar. Null keys are equal.
 
+    Attributes:
+        precedence: Columns whose highest values decide which row is the newest, before the order of writing does.
+    """
 
-@dataclass(frozen=True)
-class SnapshotTable(_VersionedTable):
-    """A table that is replaced as a whole, and may get a few additions in between."""
+    _: KW_ONLY
+    partitions: Mapping[str, str] = field(default_factory=lambda: {"day": times.utc_date("start_ts")})
+    precedence: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The latest complete version; no rows if there is none."""
-        contents = self._contents()
-        return self._read_folders([self._folder(part, contents) for part in contents])
+    def read(self, **wanted: Collection[object]) -> DataFrame:
+        """The newest version of every bar. Filters on the keys still reach the scan."""
+        versions = self.read_batches(**wanted)
+        return (self._newest(versions) if self.noted("writes") > 1 else versions).selectExpr(*self.columns)
 
-    def replace(self, rows: DataFrame, is_balanced: bool = False) -> int:
-        """Make these rows, which may derive from the table itself, its content. Returns their number.
+    def upsert(self, rows: DataFrame, is_placed: bool = False) -> int:
+        """Store rows with distinct keys, in place of any stored row with the same. Returns their number."""
+        return self.append(rows, is_placed)
 
-        Rows that come evenly from a shuffle need no other before they are written.
-        """
-        with self._new_version({}) as folder:
-            return self._write(rows, f"{folder}/rows", "errorifexists", {}, is_balanced)
+    def compact(self, **wanted: Collection[object]) -> int:
+        """Write the bars of some days anew in few large files, after which all their earlier files are superseded."""
+        return self.upsert(self.read(**wanted))
 
-    def add(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], max_parts: int) -> int:
-        """Write ``condense(rows)`` beside the stored rows, and return the number written.
+    def superseded(self, **wanted: Collection[object]) -> DataFrame:
+        """Each ``file`` that holds only replaced bars, for the owner's retention policy to remove."""
+        versions = self.read_batches(**wanted).withColumn("file", F.input_file_name())
+        return versions.select("file").subtract(self._newest(versions).select("file"))
 
-        Only once there are ``max_parts`` such parts are the stored rows read, and condensed together with the new ones.
-        """
-        rows, contents = self._conformed(rows), self._contents()
-        if len(contents) >= max_parts:
-            return self.replace(condense(rows.union(self.read())))
-        with self._new_version(contents) as folder:
-            return self._write(condense(rows), f"{folder}/added{len(contents)}", "errorifexists", {})
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in versions.columns if name not in self.keys))
+        newest = F.max_by(values, F.struct(*self.precedence, "batch_no")).alias("newest")
+        return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
 
 @dataclass(frozen=True)
-class DailyTable(_VersionedTable):
-    """A table of bars, split by the UTC day of ``start_ts``.
+class SnapshotTable(Table):
+    """A table that is replaced as a whole. Each batch has its own folder, and the last one is the table."""
 
-    A write that touches only a few hours of a day rewrites only those, in folders of their own that take the place
-    of the day's rows for these hours. So a live job's cost does not grow with the day or with the history.
+    def read(self) -> DataFrame:
+        """The latest content; no rows if there is none."""
+        last = self.last_batch()
+        return self._read_folders([self._folder_for(last)] if last.number else [], last).drop("batch_no")
 
-    Attributes:
-        keys: The columns that identify a bar. A null matches a null.
-        series: If given, the non-null columns for whose values the ``extents`` are kept.
-    """
+    def replace(self, rows: DataFrame, is_placed: bool = False, **notes: Any) -> int:
+        """Make these rows, which may derive from the table itself, its content. Returns their number.
 
-    keys: Sequence[str]
-    series: Sequence[str] = ()
+        Rows that come evenly from a shuffle need no other before they are written.
+        """
+        return self._write(rows, is_placed, notes)
 
-    def read(self) -> DataFrame:
-        """The latest complete version of every hour; no rows if the table is absent."""
-        contents = self._contents()
-        return self._read_spans(contents, {_day_of(span) for span in _spans(contents)})
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer use, for the owner's retention policy to remove."""
+        found, last = filesystem.glob(self.spark, f"{self.path}/batch=*"), self.last_batch()
+        return [folder for folder in found if int(folder.rpartition("=")[2]) < last.number]
 
-    def extents(self) -> DataFrame:
-        """Each series' first and last ``start_ts``, as ``stored_from`` and ``stored_to``.
+    def _folder_for(self, batch: Batch) -> str:
+        return f"{self.path}/batch={batch.number}"
 
-        From the second write on they are kept in a small table, so only that write has to scan the bars.
-        """
-        if _EXTENTS in (contents := self._contents()):
-            schema = self._extents_of(self.empty()).schema
-            return self.spark.read.schema(schema).parquet(self._folder(_EXTENTS, contents))
-        return self._extents_of(self.read())
-
-    def create(self, rows: DataFrame, is_spread_by_day: bool = False) -> int:
-        """Write the first rows, without a shuffle if each task has only a few days. Returns their number."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        with self._new_version({}) as folder:
-            return self._write(rows, folder, "errorifexists", {"span": _DAY_OF_BAR}, is_spread_by_day)
-
-    def upsert(self, rows: DataFrame) -> int:
-        """Store the rows, in place of any stored row with the same keys. Returns their number."""
-        return self.merge(
-            rows, lambda stored, new: join_null_safe(stored, new, self.keys, "left_anti").unionByName(new)
-        )
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Replace the hours in which ``rows`` fall by ``combine(stored rows of at least those hours, rows)``."""
-        rows, contents = self._conformed(rows), self._contents()
-        if not contents:
-            return self.create(combine(self.empty(), rows))
-        with cached(rows):
-            sizes = dict(rows.groupBy(F.expr(_HOUR_OF_BAR)).count().collect())
-            if not sizes:
-                return 0
-            days = {day for day, n_hours in Counter(map(_day_of, sizes)).items() if n_hours > _MAX_SINGLE_HOURS}
-            spans = days | {hour for hour in sizes if _day_of(hour) not in days}
-            span_of_bar = f"if({_is_among(_DAY_OF_BAR, days)}, {_DAY_OF_BAR}, {_HOUR_OF_BAR})"
-            others = {part: contents[part] for span, part in _spans(contents).items() if _day_of(span) not in days}
-            with self._new_version(others) as folder:
-                merged = combine(self._read_spans(contents, spans), rows)
-                self._write(merged, folder, "errorifexists", {"span": span_of_bar})
-                if self.series:
-                    ends = self.extents().selectExpr(*self.series, "explode(array(stored_from, stored_to))")
-                    extents = self._extents_of(rows.select(*self.series, "start_ts").union(ends))
-                    extents.write.parquet(f"{folder}/{_EXTENTS}")
-        return sum(sizes.values())
-
-    def _read_spans(self, contents: Mapping[str, int], wanted: Collection[str]) -> DataFrame:
-        """The rows of some days and hours."""
-        folders = {span: self._folder(part, contents) for span, part in _spans(contents).items()}
-        hours = {span for span in folders if span != _day_of(span) and (span in wanted or _day_of(span) in wanted)}
-        from_days = [span for span in wanted if span not in hours and _day_of(span) in folders]
-        days = set(map(_day_of, from_days))
-        replaced, single = [hour for hour in hours if _day_of(hour) in days], set(from_days) - days
-        is_wanted = f"{_is_among(_DAY_OF_BAR, from_days)} OR {_is_among(_HOUR_OF_BAR, single)}" if single else "true"
-        rows = self._read_folders([folders[day] for day in days]).where(is_wanted)
-        rows = rows.where(f"NOT {_is_among(_HOUR_OF_BAR, replaced)}")
-        return rows.union(self._read_folders([folders[hour] for hour in hours])) if hours else rows
-
-    def _extents_of(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.series).agg(*aliased(stored_from="min(start_ts)", stored_to="max(start_ts)"))
-
-
-def _spans(contents: Mapping[str, int]) -> dict[str, str]:
-    """The days, such as ``2026-03-02``, and hours, such as ``2026-03-02T05``, with their folders' names."""
-    return {part.removeprefix("span="): part for part in contents if part.startswith("span=")}
-
-
-def _day_of(span: str) -> str:
-    return span.partition("T")[0]
-
-
-def _is_among(text: str, values: Collection[str]) -> str:
-    return f"({text} IN ({', '.join(map(repr, sorted(values)))}))" if values else "false"
+
+@cache
+def _names_in(schema: str) -> tuple[str, ...]:
+    return tuple(StructType.fromDDL(schema).fieldNames())
 
 
 def _any_of(values: Collection[object]) -> str:
-    return "{" + ",".join(_NULL_PARTITION if value is None else str(value) for value in values) + "}"
+    names = [_NULL_PARTITION if value is None else str(value) for value in values]
+    return "{" + ",".join(names) + "}" if len(names) > 1 else names[0]

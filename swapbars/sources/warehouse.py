@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from swapbars import filesystem
 from swapbars.layouts import BUILT_IN, Layout
 from swapbars.operators import decoding, trades
-from swapbars.operators.blocks import BlockRange, with_block_time
+from swapbars.operators.blocks import BlockJoin, BlockRange, BlockSpans
 from swapbars.operators.pools import with_protocol, with_token_fields
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import Slot
 from swapbars.schemas import INPUT_TABLES
 from swapbars.session import apply_planning_defaults
+from swapbars.sources.fetched import fetched_table
+from swapbars.sources.tables import AppendOnlyTable
 
 _POOL_TABLES = frozenset({"pool_contracts", "protocols", "tokens"})
 
@@ -28,11 +30,12 @@ class _PoolLookups:
     def __init__(self) -> None:
         self.slots = {False: Slot(), True: Slot()}
         self.built: dict[bool, DataFrame] = {}
-        self.files: list[set[str]] = []
+        self.files: list[set[object]] = []
+        self.version = 0
 
 
 class Warehouse:
-    """A folder with one Parquet data set, ``<name>.parquet``, per input table.
+    """A folder with one Parquet data set, ``<name>.parquet``, per input table, whether plain or filled by fetches.
 
     Any table can be swapped for a DataFrame, which may be a stream; the views then build on that.
 
@@ -48,15 +51,34 @@ class Warehouse:
         self._replaced: dict[str, DataFrame] = {}
         self._read = cache(self._read_table)
         self._pools = _PoolLookups()
+        self._block_store: AppendOnlyTable | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
-        return self._replaced[name] if name in self._replaced else self._read(name)
+        if name in self._replaced:
+            return self._replaced[name]
+        return self._block_store.read() if self._block_store and name == "chain_blocks" else self._read(name)
+
+    def block_store(self) -> AppendOnlyTable | None:
+        """The table of block times by band, if ``chain_blocks`` is one."""
+        store = self._block_store or fetched_table(self.spark, self.folder, "chain_blocks")
+        return store if not self.is_replaced("chain_blocks") and (self._block_store or store.log.exists()) else None
+
+    def blocks_in(self, spans: BlockSpans | None = None) -> DataFrame:
+        """The block times of some stretches of the chain, or all. Other bands of a block store are not even listed."""
+        if spans is None:
+            return self.table("chain_blocks")
+        store = self.block_store()
+        return spans.select(store.read(block_band=spans.bands) if store else self.table("chain_blocks"))
 
     def path_of(self, name: str) -> str:
         """Where an input table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def is_replaced(self, name: str) -> bool:
+        """Whether this view takes a table from a DataFrame instead of the folder."""
+        return name in self._replaced
+
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """A view of this warehouse in which the named tables are replaced."""
         unknown = set(tables) - set(INPUT_TABLES)
@@ -68,15 +90,23 @@ class Warehouse:
             view._pools = _PoolLookups()
         return view
 
-    def refresh(self) -> bool:
-        """Look at the folder anew, to see the files that came since. Returns whether the pools must be rebuilt."""
+    def with_block_store(self, store: AppendOnlyTable) -> Warehouse:
+        """A view whose block times come from a table that is partitioned by ``block_band``."""
+        view = copy(self)
+        view._block_store = store
+        return view
+
+    def refresh(self) -> int:
+        """Look at the folder anew, to see the files that came since. Returns a number that rises when pools change."""
         self._read.cache_clear()
-        files = [filesystem.describe_files(self.spark, self.path_of(name)) for name in sorted(_POOL_TABLES)]
-        if files == self._pools.files:
-            return False
-        self._pools.files = files
-        self._pools.built.clear()
-        return True
+        files = [
+            {*filesystem.describe_files(self.spark, table.path), table.log.last().number}
+            for table in (fetched_table(self.spark, self.folder, name) for name in sorted(_POOL_TABLES))
+        ]
+        if files != self._pools.files:
+            self._pools.files, self._pools.version = files, self._pools.version + 1
+            self._pools.built.clear()
+        return self._pools.version
 
     def only_pools(self, index: DataFrame) -> Warehouse:
         """A view that knows only the pools whose ``pool_address`` is listed, each once."""
@@ -127,16 +157,15 @@ class Warehouse:
 
     def dated_log_swaps(self) -> DataFrame:
         """``log_swaps`` with ``block_ts``, which is null where the block is missing."""
-        return with_block_time(self.log_swaps(), self.table("chain_blocks"))
+        return self._dated_swaps_of(self.known_pools(), "left")
 
     def timed_log_swaps(self) -> DataFrame:
         """The ``log_swaps`` whose time is known."""
-        return self.log_swaps().join(self.table("chain_blocks"), "block_number")
+        return self._dated_swaps_of(self.known_pools(), "inner")
 
     def log_trades(self) -> DataFrame:
         """The swaps in the logs that have a time and whose tokens' decimals are known, as trades."""
-        swaps = self.swaps_of(self.scaled_pools())
-        return trades.with_volumes(swaps.join(self.table("chain_blocks"), "block_number"))
+        return trades.with_volumes(self._dated_swaps_of(self.scaled_pools(), "inner"))
 
     def stored_swaps(self, pools: DataFrame, keep_others: bool = False) -> DataFrame:
         """The swaps that earlier runs saved for the pools, repeats included, with their cells as saved."""
@@ -156,5 +185,13 @@ class Warehouse:
         """Rows of a swap store as trades; those without a time or decimals are left out."""
         return trades.with_volumes(self.with_pools(swaps.where("block_ts IS NOT NULL"), self.scaled_pools()))
 
+    def _dated_swaps_of(self, pools: DataFrame, how: str) -> DataFrame:
+        logs, blocks = self.table("chain_logs"), self.table("chain_blocks")
+        join = BlockJoin(logs, blocks, blocks.count())
+        swaps = decoding.decode_swaps(decoding.pool_logs(logs, pools), self.layouts, join.deal)
+        return trades.with_flows(join.with_time(swaps, how), self.layouts)
+
     def _read_table(self, name: str) -> DataFrame:
+        if (fetched := fetched_table(self.spark, self.folder, name)).log.exists():
+            return fetched.read()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path_of(name))

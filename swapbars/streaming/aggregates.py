@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from swapbars.functions import times
 from swapbars.operators import bars
 from swapbars.operators.trades import priced
-from swapbars.plans.backlog import use_swaps
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import Stores
+from swapbars.plans.tracking import take_in_swaps
 from swapbars.scale.joins import lookup_table
 from swapbars.schemas import PAIR, POOL
 from swapbars.sources.tables import DailyTable
@@ -60,20 +60,19 @@ class LiveAggregate:
         return stream_swaps(logs, warehouse, stores, schedule, partial(self.update, stores))
 
     def update(self, stores: Stores, warehouse: Warehouse, extracted: Extraction) -> None:
-        """Recompute the periods that an extraction touched; the first time, all periods."""
+        """Recompute the periods that have gained a trade since the table was last updated."""
         table, keys, seconds = self.table(stores), ["start_ts", *self.by], times.interval_seconds(self.length)
 
         def recompute(swaps: DataFrame, hours: Collection[int] | None) -> int:
             trades = self._in_periods(warehouse.as_trades(swaps))
             if hours is not None:
-                nearby = stores.swaps_around(warehouse.table("chain_blocks"), hours, seconds)
+                nearby = stores.swaps_around(warehouse, hours, seconds)
                 touched = lookup_table(trades.select(*keys).distinct())
                 trades = self._in_periods(warehouse.as_trades(nearby)).join(touched, keys, "left_semi")
             totals = bars.summarize(trades, keys, self.measures, **self.more)
             return table.upsert(bars.with_end(totals, self.length).where(self.only_if))
 
-        is_complete = extracted.is_whole_store or table.exists()
-        use_swaps(warehouse, stores, self.name, extracted if is_complete else None, warehouse.scaled_pools(), recompute)
+        take_in_swaps(warehouse, stores, table, warehouse.scaled_pools(), recompute, extracted)
 
     def _in_periods(self, trades: DataFrame) -> DataFrame:
         durations = (f"{times.interval_seconds(interval)} seconds" for interval in (self.length, self.step))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.functions import times
-from swapbars.plans.backlog import use_swaps
+from swapbars.operators.blocks import BLOCK_BAND, BlockSpans
 from swapbars.plans.extraction import Extraction
-from swapbars.plans.ingestion import ingested_blocks
-from swapbars.plans.stores import TRADE_DAY, Stores, days_around
-from swapbars.schemas import LOG_KEY
+from swapbars.plans.stores import Stores
+from swapbars.plans.tracking import take_in_swaps
+from swapbars.schemas import CHAIN_BLOCKS, LOG_KEY
 from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
+from swapbars.streaming.recording import BatchRecorder
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import BatchSaver
 
+_BY_BAND = {"block_band": BLOCK_BAND}
 _SCHEMA = (
     "tx_hash STRING, log_index BIGINT, pool_address STRING, block_number BIGINT, block_ts TIMESTAMP, lag_seconds BIGINT"
 )
@@ -25,28 +25,46 @@ _SCHEMA = (
 
 def matched_swaps(stores: Stores) -> AppendOnlyTable:
     """Each swap whose log and block have both arrived, once, with the collector's lag."""
-    return AppendOnlyTable(stores.spark, f"{stores.folder}/matched_swaps", _SCHEMA, LOG_KEY, {"day": TRADE_DAY})
+    return AppendOnlyTable(stores.spark, f"{stores.folder}/matched_swaps", _SCHEMA, LOG_KEY, partitions=_BY_BAND)
+
+
+def block_headers(stores: Stores) -> AppendOnlyTable:
+    """Each block that has arrived, once."""
+    path = f"{stores.folder}/block_headers"
+    return AppendOnlyTable(stores.spark, path, CHAIN_BLOCKS, ["block_number"], partitions=_BY_BAND)
 
 
 def match_block_times(
     logs: DataFrame, blocks: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule
 ) -> StreamingQuery:
     """Fill ``matched_swaps`` from the two streams. Whichever comes first waits in its store, however long."""
-    headers, matched = ingested_blocks(stores), matched_swaps(stores)
+    both, matcher = logs.unionByName(blocks, allowMissingColumns=True), BlockMatcher(warehouse, stores)
+    return schedule.for_each_batch(both, matcher.save, BatchRecorder(stores))
+
+
+class BlockMatcher:
+    """Takes in the batches of one running query. Each reads the stores only in the block bands of its own rows."""
+
+    def __init__(self, warehouse: Warehouse, stores: Stores) -> None:
+        self._warehouse, self._stores, self._saver = warehouse, stores, BatchSaver(stores, self._match)
+
+    def save(self, batch: DataFrame) -> None:
+        """Take in logs and headers, which are the rows with a ``block_ts``."""
+        headers = block_headers(self._stores)
+        arrived = batch.where("block_ts IS NOT NULL").select(*headers.columns).distinct()
+        _append_new(headers, arrived)
+        self._saver.save(batch.where("block_ts IS NULL").drop("block_ts"), self._warehouse.with_block_store(headers))
 
-    def append_timed(swaps: DataFrame, hours: Collection[int] | None) -> int:
-        lag = f"{times.seconds_between('block_ts', 'seen_at')} AS lag_seconds"
-        days = {} if hours is None else {"day": days_around(hours)}
-        return matched.append_new(swaps.where("block_ts IS NOT NULL").selectExpr("*", lag), **days)
+    def _match(self, current: Warehouse, extracted: Extraction) -> None:
+        matched = matched_swaps(self._stores)
 
-    def match(current: Warehouse, extracted: Extraction) -> None:
-        use_swaps(current, stores, "matched_swaps", extracted, current.known_pools(), append_timed)
+        def append_timed(swaps: DataFrame, _: object) -> int:
+            lag = f"{times.seconds_between('block_ts', 'seen_at')} AS lag_seconds"
+            return _append_new(matched, swaps.where("block_ts IS NOT NULL").selectExpr("*", lag))
 
-    saver = BatchSaver(stores, match)
+        take_in_swaps(current, self._stores, matched, current.known_pools(), append_timed, extracted)
 
-    def save(batch: DataFrame) -> None:
-        headers.append_new(batch.where("block_ts IS NOT NULL").select(*headers.columns).distinct())
-        with_headers = warehouse.with_tables(chain_blocks=headers.read())
-        saver.save(batch.where("block_ts IS NULL").drop("block_ts"), with_headers)
 
-    return schedule.for_each_batch(logs.unionByName(blocks, allowMissingColumns=True), save)
+def _append_new(table: AppendOnlyTable, rows: DataFrame) -> int:
+    spans = BlockSpans.of(rows)
+    return table.append_new(rows, spans.select(table.read(block_band=spans.bands))) if spans.n_rows else 0

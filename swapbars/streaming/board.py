@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapbars.operators.trades import priced
-from swapbars.plans.backlog import use_swaps
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import Stores
+from swapbars.plans.tracking import take_in_swaps
 from swapbars.schemas import CHAIN_ORDER
-from swapbars.sources.tables import SnapshotTable
+from swapbars.sources.tables import AppendOnlyTable
 from swapbars.sources.warehouse import Warehouse
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import stream_swaps
@@ -26,21 +26,25 @@ class PriceBoard:
     """Keeps each pool's last two priced trades in chain order.
 
     That is all the memory it needs: taking the last two of those and any batch gives the same answer
-    whether the batch is new, late or seen before. So a batch writes only its own last two per pool,
-    readers pick among those, and the board is rewritten once in ``batches_per_rewrite``.
+    whether the batch is new, late or seen before. So a batch appends only its own last two per pool, and
+    readers pick among those. Once in ``batches_per_rewrite``, the whole board is carried over to a new partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, batches_per_rewrite: int = 30) -> None:
-        self._table, self._max_parts = SnapshotTable(spark, path, _SCHEMA), batches_per_rewrite
+        self._table = AppendOnlyTable(spark, path, _SCHEMA, partitions={"sheet": "sheet"})
+        self._batches_per_sheet = batches_per_rewrite
 
     def read(self) -> DataFrame:
         """Per pool, its last priced trade and the ``previous_price``."""
-        looked_back = _last_two(self._table.read()).withColumn("previous_price", F.lead("price").over(_newest_first()))
+        looked_back = _last_two(self._last_sheet()).withColumn("previous_price", F.lead("price").over(_newest_first()))
         return looked_back.where("_age = 1").drop("_age")
 
     def update(self, trades: DataFrame) -> int:
         """Take in trades, which may repeat each other or earlier ones. Returns the number of rows written."""
-        return self._table.add(priced(trades), _last_two, self._max_parts)
+        rows = priced(trades).select(*self._table.columns)
+        sheet, n_on_sheet = divmod(self._table.noted("writes"), self._batches_per_sheet)
+        latest = _last_two(rows if n_on_sheet else rows.union(self._last_sheet()))
+        return self._table.append(latest.withColumn("sheet", F.lit(sheet)))
 
     def follow(self, logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
         """Update the swap store and the board after each batch of a stream of logs."""
@@ -49,10 +53,13 @@ class PriceBoard:
             def update(swaps: DataFrame, _: object) -> int:
                 return self.update(current.as_trades(swaps))
 
-            use_swaps(current, stores, "board", extracted, current.scaled_pools(), update)
+            take_in_swaps(current, stores, self._table, current.scaled_pools(), update, extracted)
 
         return stream_swaps(logs, warehouse, stores, schedule, take_in)
 
+    def _last_sheet(self) -> DataFrame:
+        return self._table.read(sheet=[(self._table.noted("writes") - 1) // self._batches_per_sheet])
+
 
 def _last_two(trades: DataFrame) -> DataFrame:
     return trades.distinct().withColumn("_age", F.row_number().over(_newest_first())).where("_age <= 2")

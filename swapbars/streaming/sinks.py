@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from swapbars.streaming.recording import BatchRecorder
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -23,8 +25,16 @@ class Schedule:
     every: str = "0 seconds"
     until_caught_up: bool = False
 
-    def for_each_batch(self, rows: DataFrame, save: Callable[[DataFrame], object]) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, save: Callable[[DataFrame], object], recorder: BatchRecorder | None = None
+    ) -> StreamingQuery:
         """Hand each batch's rows to ``save``, which must bear seeing a batch twice."""
-        writer = rows.writeStream.foreachBatch(lambda batch, _: save(batch))
+
+        def save_and_count(batch: DataFrame, batch_id: int) -> None:
+            save(batch)
+            if recorder:
+                recorder.take_stock(batch_id)
+
+        writer = rows.writeStream.foreachBatch(save_and_count).option("checkpointLocation", self.checkpoint)
         timed = writer.trigger(availableNow=True) if self.until_caught_up else writer.trigger(processingTime=self.every)
-        return timed.option("checkpointLocation", self.checkpoint).start()
+        return recorder.start(timed) if recorder else timed.start()

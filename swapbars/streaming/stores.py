@@ -1,66 +1,93 @@
 """Streams that feed the same swap and bar stores as the batch jobs.
 
-They keep no streaming state. The swap store is their memory of what has been seen, so a log may be late
-or redelivered by any amount of time, and batch runs and streams can take turns on one output folder.
-Pools, tokens and block times are read anew for each batch, and what had to wait for them is caught up.
+The swap store is their memory of what has been seen, so a log may be late or redelivered by any amount of time, and
+batch runs and streams can take turns on one output folder. Pools, tokens and block times are read anew for each batch,
+and what had to wait for them is caught up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swapbars.operators.blocks import span_of
-from swapbars.plans.backlog import use_logs
-from swapbars.plans.calculation import refresh_bars
+from swapbars.functions import times
 from swapbars.plans.extraction import Extraction, extraction
 from swapbars.plans.stores import BarSpec, Stores
-from swapbars.scale.scratch import scratch_scope
+from swapbars.scale.scratch import scratch_scope, stage_and_measure
+from swapbars.schemas import CHAIN_LOGS
 from swapbars.sources.warehouse import Warehouse
+from swapbars.streaming.open_buckets import OpenBuckets
+from swapbars.streaming.recording import BatchRecorder
 from swapbars.streaming.sinks import Schedule
+from swapbars.streaming.watching import Watcher
 
-# Brings a table up to date with a batch's swaps, given the input tables as they are now.
+# Brings a table up to date with the swap store, given the input tables as they are now and the latest extraction.
 Update = Callable[[Warehouse, Extraction], object]
 
 
 class BatchSaver:
-    """Stores the new swaps of each batch of one running query, and then runs the updates."""
+    """Stores the new swaps of each batch of one running query, and then runs the updates.
+
+    A stream sees each log only once, so it holds on to the swap events of addresses that are no known pool, and adds
+    them to the batch in which they have become one.
+    """
 
     def __init__(self, stores: Stores, *updates: Update) -> None:
-        self._stores, self._updates, self._is_first = stores, updates, True
+        self._stores, self._updates, self._watcher = stores, updates, Watcher()
 
     def save(self, logs: DataFrame, warehouse: Warehouse) -> None:
-        """Take in a batch. Before a query's first one, pools may have been added unseen."""
-        new_pools = warehouse.refresh() or self._is_first
+        """Take in a batch. After one that failed, use a new saver, as a restarted query does."""
+        news, held, n_ready = self._watcher.look(warehouse), self._stores.held_logs, 0
         with scratch_scope():
-            use_logs(warehouse.with_tables(chain_logs=logs), self._stores, self._extract, new_pools)
-        self._is_first = False
-
-    def _extract(self, current: Warehouse) -> None:
-        # As literals, the batch's bounds reach the scan of the blocks, which skips the rest of the chain.
-        nearby = span_of(current.table("chain_logs")).select(current.table("chain_blocks"))
-        with extraction(current.with_tables(chain_blocks=nearby), self._stores) as extracted:
-            for update in self._updates:
-                update(current, extracted)
+            if buckets := held.buckets(news.pool_buckets):
+                ready, n_ready = stage_and_measure(held.ready(warehouse.known_pools(), buckets), "count(*)")
+            current = warehouse.with_tables(chain_logs=_with_held(logs, ready) if n_ready else logs)
+            with extraction(current, self._stores, held_topics=self._watcher.swap_topics) as extracted:
+                for update in self._updates:
+                    update(current, replace(extracted, news=news))
+            if n_ready:
+                held.release(ready)
 
 
 def stream_swaps(
-    logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule, *updates: Update
+    logs: DataFrame,
+    warehouse: Warehouse,
+    stores: Stores,
+    schedule: Schedule,
+    *updates: Update,
+    recorder: BatchRecorder | None = None,
 ) -> StreamingQuery:
-    """Append each arriving swap to the swap store exactly once, quarantine undecodable logs, and run the updates."""
+    """Append each arriving swap to the swap store exactly once, quarantine undecodable logs, and run the updates.
+
+    Each batch's counts are saved. Pass the ``recorder`` that does so in order to wait for the last of them.
+    """
     saver = BatchSaver(stores, *updates)
-    return schedule.for_each_batch(logs, lambda batch: saver.save(batch, warehouse))
+    return schedule.for_each_batch(logs, lambda batch: saver.save(batch, warehouse), recorder or BatchRecorder(stores))
 
 
 def stream_bars(
-    logs: DataFrame, warehouse: Warehouse, stores: Stores, spec: BarSpec, schedule: Schedule
+    logs: DataFrame,
+    warehouse: Warehouse,
+    stores: Stores,
+    spec: BarSpec,
+    schedule: Schedule,
+    lateness: times.Interval = "10min",
+    recorder: BatchRecorder | None = None,
 ) -> StreamingQuery:
-    """Like ``stream_swaps``, and after each batch recompute the bars that it touches.
+    """Like ``stream_swaps``, and after each batch upsert the bars that have changed.
 
-    A digest can't take in a swap that arrives out of order, so touched bars are remade from the store.
+    Trades within the ``lateness`` are added to their bucket's streaming state. Later ones are never dropped: their
+    bars are remade from the swap store.
     """
-    return stream_swaps(
-        logs, warehouse, stores, schedule, lambda current, extracted: refresh_bars(current, stores, spec, extracted)
-    )
+    buckets, recorder = OpenBuckets(stores, spec, lateness), recorder or BatchRecorder(stores)
+    recorder.at_end(buckets.close)
+    return stream_swaps(logs, warehouse, stores, schedule, buckets.update, recorder=recorder)
+
+
+def _with_held(logs: DataFrame, held: DataFrame) -> DataFrame:
+    restored = held.select(F.inline(F.array(F.from_json("record", CHAIN_LOGS).withField("seen_at", F.col("seen_at")))))
+    return logs.select(*restored.columns).union(restored)

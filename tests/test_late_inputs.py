@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from swapbars.operators import bars
-from swapbars.plans.backlog import UpdateReport
 from swapbars.plans.calculation import refresh_bars
 from swapbars.plans.extraction import extraction
 from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
+from swapbars.plans.tracking import UpdateReport, wait_lists
 from swapbars.schemas import CHAIN_LOGS, INPUT_TABLES
 from swapbars.streaming.feeds import Replay, play
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import BatchSaver, stream_bars
 from tests.chains import COIN, GEM, V3_DEAR_POOL, V3_POOL, Chain, address, arrow_table, at, frame
 from tests.comparing import assert_same_table, tuples
+from tests.sabotage import data_files, dying_before_finish, rows_in, unreadable
 
 SPEC = BarSpec()
 DAY = 86_400
@@ -51,7 +50,7 @@ def assert_like_one_clean_run(warehouse, stores: Stores) -> None:
     expected = bars.fill_gaps(bars.make_bars(warehouse.log_trades(), SPEC.interval), SPEC.interval)
     assert_same_table(stores.bars(SPEC).read().select(*expected.columns), expected)
     assert tuples(stores.swaps.read(), "log_index") == [(n,) for n in range(1, 7)]
-    assert stores.backlog(SPEC.folder).read().isEmpty() and stores.backlog("logs").read().isEmpty()
+    assert all(waits.waiting().isEmpty() for waits in (*wait_lists(stores.bars(SPEC)).values(), stores.held_logs))
 
 
 def test_inputs_that_appear_between_runs(spark, chain, tmp_path):
@@ -66,6 +65,19 @@ def test_inputs_that_appear_between_runs(spark, chain, tmp_path):
     assert_like_one_clean_run(warehouse, stores)
 
 
+@pytest.mark.parametrize("dies_at", ["swaps", "bars", "mark", "wait list"])
+def test_a_run_that_dies_is_made_good_by_the_next(spark, chain, tmp_path, dies_at):
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    logs = chain.rows["chain_logs"]
+    tables = {"swaps": stores.swaps, "wait list": wait_lists(stores.bars(SPEC))["block_number"].table}
+    provide(warehouse, chain, lacking=(2, GEM))
+    with dying_before_finish(tables.get(dies_at, stores.bars(SPEC)), after=dies_at == "mark"):
+        run(warehouse, stores, logs[:5])
+    provide(warehouse, chain)
+    run(warehouse, stores, logs if dies_at == "swaps" else logs[5:])
+    assert_like_one_clean_run(warehouse, stores)
+
+
 def test_inputs_that_appear_between_micro_batches(spark, chain, tmp_path):
     warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
     logs = Replay(warehouse.table("chain_logs"), "if(log_index < 6, 0, 1)")
@@ -110,7 +122,7 @@ def test_a_series_keeps_the_grid_of_its_first_day_in_later_runs(spark, tmp_path)
 
 
 @pytest.mark.parametrize("days", [1, 30])
-def test_a_one_swap_batch_costs_one_hour_of_bars_however_many_days_are_stored(spark, tmp_path, days):
+def test_a_one_swap_batch_costs_one_bar_however_many_days_are_stored(spark, tmp_path, days):
     chain = Chain()
     chain.rows["chain_blocks"] = list(enumerate(map(at, (0, days * DAY - 900, days * DAY - 600, days * DAY - 300))))
     logs = [chain.swap(block, 1, -1) for block in range(4)]
@@ -118,14 +130,10 @@ def test_a_one_swap_batch_costs_one_hour_of_bars_however_many_days_are_stored(sp
     run(warehouse, stores, logs[:2])
     run(warehouse, stores, logs[2:3])
 
-    # The files of the whole days are made unreadable for the length of the batch, which must not need them.
-    folder = Path(stores.bars(SPEC).path)
-    history = {file: file.read_bytes() for file in folder.glob("version=*1/*/*.parquet")}
-    for file in history:
-        file.write_bytes(b"unreadable")
-    assert run(warehouse, stores, logs[3:]).rows_written == 1
-    for file, content in history.items():
-        file.write_bytes(content)
+    def bar_files() -> set:
+        return {file for file in data_files(stores.bars(SPEC).path) if file.parent.name.startswith("day=")}
 
-    assert sum(pq.read_metadata(file).num_rows for file in folder.glob("version=*3/span=*/*.parquet")) == 12
+    with unreadable(history := bar_files()):
+        assert run(warehouse, stores, logs[3:]).rows_written == 1
+    assert rows_in(bar_files() - history) == 1
     assert tuples(stores.bars(SPEC).read().selectExpr("count(*)", "sum(n_trades)")) == [(288 * days, 4)]

@@ -5,15 +5,18 @@ from __future__ import annotations
 import io
 import json
 import random
+from functools import partial
 
 import pytest
 
 from swapbars import schemas
 from swapbars.operators.blocks import BlockRange, block_range
-from swapbars.plans import ingestion
+from swapbars.operators.ranges import RANGE_SCHEMA
+from swapbars.plans import fetching, ingestion
 from swapbars.plans.stores import Stores
 from swapbars.queries.replies import node_replies_to_bars
 from swapbars.sources import node, node_replies, node_requests
+from swapbars.sources.node_replies import check_replies
 from swapbars.sources.warehouse import Warehouse
 from tests.chains import COIN, DOLLAR, GEM, TOPICS, V2_FACTORY, V3_FACTORY, V3_POOL, Chain, at, frame, payload, tx
 from tests.comparing import tuples
@@ -76,9 +79,9 @@ def test_a_warehouse_is_built_from_a_node_that_drops_replies_and_limits_ranges(s
     }
     source, remote = Chain().save(spark, tmp_path), node.Node(canned(answers, drop_every=2), 1, backoff_seconds=0)
     blocks = remote.block_range(at(50), at(301))
-    fetched = ingestion.build_warehouse(
-        remote,
-        str(tmp_path / "fetched"),
+    build = partial(
+        fetching.build_warehouse,
+        folder=str(tmp_path / "fetched"),
         factories=source.table("factories"),
         pairs=source.table("token_pairs"),
         protocols=source.table("protocols"),
@@ -86,6 +89,10 @@ def test_a_warehouse_is_built_from_a_node_that_drops_replies_and_limits_ranges(s
         stable_tokens=[DOLLAR],
         blocks_per_request=10,
     )
+    build(remote)
+    # A second fetch asks again only for the lookups without a pool and for the token without a symbol.
+    open_questions = {key: answer for key, answer in answers.items() if COIN in key or answer in ("0x", payload(0))}
+    fetched = build(node.Node(canned(open_questions), 1, attempts=1))
     assert blocks == BlockRange(5, 26) == block_range(fetched.table("chain_blocks"), at(50), at(301))
     assert tuples(fetched.table("pool_contracts")) == [(V3_POOL, "three", COIN, DOLLAR, 500)]
     assert tuples(fetched.table("tokens")) == [(COIN, None, 1, False), (DOLLAR, "$", 0, True)]
@@ -93,16 +100,15 @@ def test_a_warehouse_is_built_from_a_node_that_drops_replies_and_limits_ranges(s
 
 
 def test_requests_cover_each_block_of_each_pool_exactly_once(spark):
-    pools = frame(spark, "pool_address STRING, swap_topic STRING", [("a", "t"), ("a", "t"), ("b", "t"), ("c", None)])
-    ranges = tuples(node_requests.log_requests(pools, BlockRange(7, 30), 10), "address", "from_block", "to_block")
+    wanted = frame(spark, f"{RANGE_SCHEMA}, swap_topic STRING", [("a", 7, 30, "t"), ("b", 7, 30, "t")])
+    ranges = tuples(node_requests.log_requests(wanted, 10), "address", "from_block", "to_block")
     assert ranges == [(pool, *span) for pool in "ab" for span in ((7, 16), (17, 26), (27, 30))]
-    assert node_requests.log_requests(pools, BlockRange(8, 7), 10).isEmpty()
 
 
 def test_a_lost_request_fails_the_job(spark):
     numbers = frame(spark, "block_number BIGINT", [(1,), (99,)])
     with pytest.raises(Exception, match="LostRequestError"):
-        ingestion.fetch_blocks(node.Node(canned(headers(5)), 1, attempts=2, backoff_seconds=0), numbers)
+        fetching.fetch_blocks(node.Node(canned(headers(5)), 1, attempts=2, backoff_seconds=0), numbers)
 
 
 @pytest.mark.parametrize("error", [TOO_LARGE, Exception("execution reverted")])
@@ -153,11 +159,11 @@ def test_ingestion_keeps_the_latest_of_repeats_and_nothing_of_cut_bodies(spark,
         reply(7, "eth_getBlockByNumber", {"number": "0x3", "timestamp": hex(START)}),
         reply(8, "eth_getBlockByNumber", {"number": "0x03", "timestamp": hex(START + 5)}),
     ]
-    stores = Stores(spark, str(tmp_path))
+    stores, folder = Stores(spark, str(tmp_path)), fetching.FetchFolder(spark, str(tmp_path))
     for _ in range(2):
-        ingestion.ingest_replies(frame(spark, schemas.NODE_REPLIES, replies), stores)
-    assert tuples(ingestion.ingested_logs(stores).read(), "log_index", "block_number") == [(1, 3), (2, None), (4, 1)]
-    assert tuples(ingestion.ingested_blocks(stores).read()) == [(3, at(5))]
+        folder.add_replies(frame(spark, schemas.NODE_REPLIES, replies))
+    assert tuples(folder.table("chain_logs").read(), "log_index", "block_number") == [(1, 3), (2, None), (4, 1)]
+    assert tuples(folder.table("chain_blocks").read()) == [(3, at(5))]
     reasons = [reason for (reason,) in tuples(stores.quarantine.read(), "reject_reason")]
     assert reasons == ["no_body", "no_result", "node_error", "not_json"]
 
@@ -170,7 +176,7 @@ def test_token_refresh_never_erases_and_is_repeatable(spark, tmp_path):
         (GEM, "symbol", payload(32, 0)),
     ]
     rows = [reply(n, "eth_call", data, address=token, call_name=name) for n, (token, name, data) in enumerate(answers)]
-    replies, stores = frame(spark, schemas.NODE_REPLIES, rows), Stores(spark, str(tmp_path))
+    replies, stores = check_replies(frame(spark, schemas.NODE_REPLIES, rows)), Stores(spark, str(tmp_path))
     stores.tokens.replace(frame(spark, schemas.TOKENS, [(COIN, "C", None, False), (DOLLAR, "D", 2, True)]))
     merged = [(COIN, "C", 6, False), (GEM, "", None, False), (DOLLAR, "D", 2, True)]
     for outcomes in (["updated", "inserted", "unchanged"], ["unchanged"] * 3):
@@ -187,7 +193,8 @@ def test_owed_ranges_are_the_asked_blocks_minus_the_delivered_ones(spark, either
         rows.append(reply(number, "eth_getLogs", [] if works else None, address="a", from_block=first, to_block=last))
         asked.update(range(first, last + 1))
         served.update(range(first, last + 1) if works else ())
-    runs = tuples(node_replies.owed_ranges(frame(spark, schemas.NODE_REPLIES, rows)), "from_block", "to_block")
+    checked = check_replies(frame(spark, schemas.NODE_REPLIES, rows))
+    runs = tuples(node_replies.owed_ranges(checked), "from_block", "to_block")
     assert [block for first, last in runs for block in range(first, last + 1)] == sorted(asked - served)
     assert all(before[1] + 1 < after[0] for before, after in zip(runs, runs[1:]))
 
@@ -219,8 +226,8 @@ def test_bars_from_replies_are_provisional_until_the_failed_request_is_made_good
 
 def test_the_sample_bars_are_provisional_where_no_block_clears_an_owed_range(spark, sample_tables):
     warehouse = Warehouse(spark, sample_tables)
-    replies, series = warehouse.table("node_replies"), list(schemas.SERIES)
-    blocks = tuples(node_replies.parse_blocks(replies))
+    replies, series = check_replies(warehouse.table("node_replies")), list(schemas.SERIES)
+    blocks = tuples(node_replies.parse_blocks(replies).dropna(), "block_number", "block_ts")
     owed = node_replies.owed_ranges(replies).withColumnRenamed("address", "pool_address")
     ranges = tuples(owed.join(warehouse.known_pools(), "pool_address"), "from_block", "to_block", *series)
     made = tuples(node_replies_to_bars(spark, sample_tables), "provisional", "start_ts", "end_ts", *series)

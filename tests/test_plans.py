@@ -8,11 +8,16 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from swapbars.operators import bars
-from swapbars.operators.blocks import BlockRange
+from swapbars.operators.blocks import BlockJoin, BlockRange
+from swapbars.plans.extraction import extraction, store_swaps
+from swapbars.plans.fetching import FetchFolder
+from swapbars.plans.stores import Stores
 from swapbars.queries import market, steps
 from swapbars.scale.scratch import stage
-from swapbars.session import temporary_defaults
+from swapbars.session import MAX_WINDOW_ROWS, temporary_defaults, temporary_settings
 from swapbars.sources.warehouse import Warehouse
+from tests.chains import TOPICS, V2_POOL, V3_DEAR_POOL, V3_POOL, Chain, payload
+from tests.sabotage import data_files, unreadable
 
 
 def plan_of(rows) -> str:
@@ -21,6 +26,60 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader hands on to a plan without shuffles."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_pools_and_topics_reach_the_scan_of_fetched_logs(spark, small_tables, tmp_path):
+    given = Warehouse(spark, small_tables)
+    FetchFolder(spark, str(tmp_path)).add_replies(given.table("node_replies"))
+    logs = Warehouse(spark, str(tmp_path)).table("chain_logs")
+    fetched = given.with_tables(chain_logs=logs)
+    pool = fetched.log_swaps().first().pool_address
+    one = fetched.only_pools(fetched.known_pools().where(F.col("pool_address") == pool))
+    pushed = "".join(line for line in plan_of(one.log_swaps()).splitlines() if line.startswith("PushedFilters"))
+    assert f"EqualTo(address,{pool})" in pushed and f"EqualTo(topic0,{one.known_pools().first().swap_topic})" in pushed
+    assert one.log_swaps().count() == one.with_tables(chain_logs=logs.drop("topic0")).log_swaps().count() > 0
+
+
+def test_reading_one_pool_skips_other_dexes_and_the_row_groups_of_other_pools(spark, tmp_path):
+    chain = Chain()
+    chain.log(V2_POOL, TOPICS["v2"], payload(1, 0, 0, 1), 1)
+    for number in range(4000):
+        chain.swap(number // 4, 1, -2, V3_DEAR_POOL if number % 20 else V3_POOL)
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    with temporary_settings(spark, {"parquet.block.size": 10_000}):
+        store_swaps(warehouse, stores)
+    with unreadable({file for file in data_files(stores.swaps.path) if file.parent.name == "of_dex=two"}):
+        swaps = stores.swaps_of(warehouse.known_pools().where(F.col("pool_address") == V3_POOL), warehouse)
+        assert swaps.count() == 200 and rows_scanned(swaps) < 600
+
+
+def test_logs_cross_one_shuffle_before_the_write_when_blocks_are_too_many_to_broadcast(spark, small_tables, tmp_path):
+    warehouse = Warehouse(spark, small_tables)
+    warehouse.all_pools()
+    no_broadcasts = {"spark.swapbars.maxBroadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, {**no_broadcasts, "spark.sql.adaptive.enabled": "false"}):
+        with extraction(warehouse, Stores(spark, str(tmp_path))) as extracted:
+            plans = plan_of(extracted.swaps), plan_of(warehouse.dated_log_swaps())
+    for plan in plans:
+        shuffles = [node for node in plan.split("\n\n") if "Arguments: hashpartitioning" in node]
+        assert sorted("tx_hash" in node for node in shuffles) == [False, True]
+
+
+def test_the_logs_of_a_hot_block_and_those_without_one_are_spread_over_tasks(spark, as_if_huge):
+    logs = spark.range(3000).selectExpr("string(id) AS tx_hash", "id AS log_index", "array(7, NULL, id)[id % 3]")
+    logs = logs.toDF("tx_hash", "log_index", "block_number")
+    blocks = spark.range(3000).selectExpr("id AS block_number", "timestamp_seconds(id) AS block_ts")
+    with temporary_settings(spark, {MAX_WINDOW_ROWS.key: 100, "spark.sql.adaptive.enabled": "false"}):
+        join = BlockJoin(logs, blocks, 3000)
+        dated = join.with_time(join.deal(logs))
+        assert max(size for _, size in dated.groupBy(F.spark_partition_id()).count().collect()) < 600
+        assert dated.where("unix_seconds(block_ts) <=> block_number").count() == 3000
+
+
 def test_the_block_range_reaches_the_scan_of_the_logs(spark, small_tables):
     plan = plan_of(Warehouse(spark, small_tables).only_blocks(BlockRange(100, 200)).log_swaps())
     assert "GreaterThanOrEqual(block_number,100)" in plan and "LessThanOrEqual(block_number,200)" in plan

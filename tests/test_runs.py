@@ -6,12 +6,14 @@ import pytest
 
 from swapbars.layouts import BUILT_IN, Flow, Layout, Word
 from swapbars.plans import backfill, full_run, older_stores
-from swapbars.plans.calculation import rebuild_bars
-from swapbars.plans.extraction import ExtractionReport, store_swaps
+from swapbars.plans.calculation import rebuild_bars, refresh_bars
+from swapbars.plans.extraction import ExtractionReport, extract_swaps, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.queries.runs import run_summary
 from swapbars.sources.csv_files import csv_writer
 from swapbars.sources.warehouse import Warehouse
-from tests.chains import COIN, DOLLAR, TOPICS, V3_DEAR_POOL, V3_POOL, Chain, address, at, bar_digest, payload
+from swapbars.streaming.stores import BatchSaver
+from tests.chains import COIN, DOLLAR, GEM, TOPICS, V3_DEAR_POOL, V3_POOL, Chain, address, at, bar_digest, payload
 from tests.comparing import tuples
 
 
@@ -61,6 +63,69 @@ def test_runs_in_any_order_add_up_to_one_gap_free_history(spark, run, tmp_path):
     assert tuples(stores.quarantine.read(), "reject_reason") == [("no_block",), ("short_payload",)]
 
 
+def test_bars_cover_what_runs_at_other_intervals_have_stored(spark, run, tmp_path):
+    run(0, 1000)
+    run(1000, 1800, spec=BarSpec("1H"))
+    assert tuples(run(2900, 4000).bars, "start_ts", "n_trades", "digest") == all_bars()
+    assert tuples(Stores(spark, str(tmp_path / "out")).bars(BarSpec("1H")).read(), "n_trades") == [(4,)]
+
+
+def test_a_run_that_adds_no_swap_takes_in_those_of_extractions_and_streams(spark, warehouse, run, tmp_path):
+    stores = Stores(spark, str(tmp_path / "out"))
+    run(900, 1000)
+    extract_swaps(warehouse, stores, at(0), at(1500))
+    BatchSaver(stores).save(warehouse.table("chain_logs"), warehouse)
+    again = run(900, 1000)
+    assert again.extraction.swaps_written == 0 and again.calculation.swaps_without_time == 1
+    assert tuples(again.bars, "start_ts", "n_trades", "digest") == all_bars()
+    assert refresh_bars(warehouse, stores, BarSpec()).rows_written == 0
+    rebuild_bars(warehouse, stores, BarSpec())
+    assert tuples(stores.bars(BarSpec()).read()) == tuples(again.bars)
+
+
+def test_copies_that_were_seen_at_different_times_are_stored_once(spark, tmp_path, either_strategy):
+    chain = Chain()
+    logs = [chain.swap(1, 1, -2), chain.swap(None, 1, -2), chain.log(V3_POOL, TOPICS["v3"], "0x", 1)]
+    chain.rows["chain_logs"] += [{**log, "seen_at": at(seconds)} for log in logs for seconds in (5, 500)]
+    warehouse, stores = chain.save(spark, tmp_path), Stores(spark, str(tmp_path / "out"))
+    assert store_swaps(warehouse, stores) == ExtractionReport(3, 1, 2, 0, 0, swaps_written=1)
+    assert store_swaps(warehouse, stores).swaps_written == 0
+    assert tuples(stores.swaps.read(), "block_ts", "seen_at") == [(at(12), at(5))]
+    assert stores.quarantine.read().count() == 2
+
+
+def test_the_ten_counters_of_a_run_worked_out_by_hand(spark, tmp_path):
+    chain, gem_pool, unasked_pool, day = Chain(), address(0xB1), address(0xB2), 86_400
+    # The period's first block is 1 and its last is 6, which lies past its end. Block 4 is missing.
+    seconds = {0: -1, 1: 0, 2: 299, 3: 900, 5: 4 * day - 1, 6: 4 * day + 5, 7: 4 * day + 17}
+    chain.rows["chain_blocks"] = [(block, at(time)) for block, time in seconds.items()]
+    chain.rows["tokens"][1] = (GEM, "GEM", None, False)
+    chain.rows["factories"] += [("", *chain.rows["factories"][0][1:]), (*chain.rows["factories"][0][:3], "other()")]
+    chain.rows["token_pairs"] += [(COIN, DOLLAR, "again", None), (GEM, COIN, None, None), ("0x1", COIN, None, None)]
+    chain.rows["pool_registry"].append((chain.rows["factories"][1][1], COIN, GEM, 500, gem_pool))
+    chain.add_pool(gem_pool, "three", COIN, GEM, 500)
+    chain.add_pool(unasked_pool, "three", GEM, DOLLAR, 500)
+    for block in (0, 1, 2, 4, 6, 7, None):
+        chain.swap(block, 1, -2)
+    for pool in (V3_DEAR_POOL, gem_pool, unasked_pool):
+        chain.swap(3, 1, -2, pool)
+    for topic, block in ((TOPICS["v3"], 5), (TOPICS["v3"], 7), (TOPICS["v2"], 5)):
+        chain.log(V3_POOL, topic, "0x", block)
+    chain.rows["chain_logs"] *= 2
+    assert dict(tuples(run_summary(spark, chain.save(spark, tmp_path).folder))) == {
+        "factories_rejected": 2,
+        "pairs_rejected": 1,
+        "pools_found": 3 + 3 + 1,
+        "pools_missed": 2,
+        "logs_fetched": 8,
+        "logs_decoded": 6,
+        "logs_failed": 2,
+        "swaps_without_time": 1,
+        "swaps_in_bars": 4,
+        "bars": 4 * 288 + 1,
+    }
+
+
 def test_the_block_at_the_end_is_included_unless_clipped(run):
     assert run(1700, 1800, clip=True).bars.isEmpty()
     assert tuples(run(1700, 1800).bars, "start_ts") == [(at(1800),)]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
+from swapbars.sources import batches
+from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable, UnknownLayoutError
+from swapbars.sources.wait_lists import WaitList
 from tests.chains import at, frame
 from tests.comparing import tuples
+from tests.sabotage import data_files, dying_before_finish, rows_in, unreadable
 
 BARS = "name STRING, start_ts TIMESTAMP, volume INT"
 DAY = 86400
@@ -20,51 +24,82 @@ def failing(rows):
 
 
 def test_appends_add_only_new_keys_and_leave_files_alone(spark, tmp_path):
-    table = AppendOnlyTable(spark, str(tmp_path / "t"), "id INT, size INT", ["id"], {"band": "size DIV 10"})
+    table = AppendOnlyTable(spark, str(tmp_path / "t"), "id INT, size INT", ["id"], partitions={"band": "size DIV 10"})
     assert table.read().isEmpty()
     assert table.append_new(table.empty()) == 0
     assert table.append_new(frame(spark, table.schema, [(1, 5), (2, 15), (3, None)])) == 3
     files = set(table.read().inputFiles())
-    assert table.append_new(frame(spark, table.schema, [(2, 15), (4, 15)]), band=[1]) == 1
+    assert table.append_new(frame(spark, table.schema, [(2, 15), (4, 15)]), table.read(band=[1])) == 1
     assert table.append_new(table.read()) == 0
     assert files < set(table.read().inputFiles())
     assert tuples(table.read(band=[1, None]), "id") == [(2,), (3,), (4,)]
     assert table.read(band=[]).isEmpty()
 
 
-def test_upserts_rewrite_only_the_hours_they_touch_unless_those_are_many(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_rows_and_reads_none(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "t"), BARS, ["name", "start_ts"])
     table.upsert(frame(spark, BARS, [("a", at(0), 1), (None, at(DAY), 2), ("b", at(DAY), 3), ("d", at(DAY + 3600), 5)]))
-    first_files = set(table.read().inputFiles())
-    assert table.upsert(frame(spark, BARS, [(None, at(DAY), 20), ("c", at(2 * DAY), 4)])) == 2
-    assert table.upsert(table.empty()) == 0
-    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", 4), ("d", 5)]
-    new_folders = {Path(file).parent.name for file in set(table.read().inputFiles()) - first_files}
-    assert new_folders == {"span=2026-03-03T00", "span=2026-03-04T00"}
-
-    table.upsert(frame(spark, BARS, [("d", at(DAY + 3600 * hour), 0) for hour in range(1, 24)]))
-    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", 4), *[("d", 0)] * 23]
-    unused = [Path(path).name for path in table.superseded()]
-    assert unused == ["_CONTENTS", "span=2026-03-03", "_CONTENTS", "span=2026-03-03T00"]
-
-
-def test_a_failed_merge_loses_no_bar_and_does_not_block_the_next(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path / "t"), BARS, ["name", "start_ts"])
-    table.upsert(frame(spark, BARS, [("a", at(0), 1)]))
-    later = frame(spark, BARS, [("b", at(0), 2)])
+    first_files, as_first_read = data_files(table.path), table.read()
+    with unreadable(first_files):
+        assert table.upsert(frame(spark, BARS, [(None, at(DAY), 20), ("c", at(2 * DAY), None)])) == 2
+        assert table.upsert(table.empty()) == 0
+    assert rows_in(data_files(table.path) - first_files) == 2
+    assert tuples(table.read(), "name", "volume") == [(None, 20), ("a", 1), ("b", 3), ("c", None), ("d", 5)]
+    assert tuples(table.read(day=["2026-03-03"]), "volume") == [(3,), (5,), (20,)]
+    assert tuples(as_first_read, "volume") == [(1,), (2,), (3,), (5,)]
+
+
+def test_a_table_needs_only_its_current_files_and_its_last_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_BATCHES_PER_FOLDER", 2)
+    table, copy = (DailyTable(spark, str(tmp_path / name), BARS, ["name", "start_ts"]) for name in ("t", "copy"))
+    for rows in ([("a", at(0), 1), ("b", at(DAY), 2)], [("c", at(DAY), 3)], [("c", at(DAY), 4)]):
+        table.upsert(frame(spark, BARS, rows))
+    assert table.superseded().count() == 1 and table.touched_since(1) == ["2026-03-03"]
+    assert table.compact(day=["2026-03-03"]) == 2
+    unused = [Path(file).name for (file,) in tuples(table.superseded())]
+    assert len(unused) == 3
+
+    def left_out(folder: str, _: list[str]) -> list[str]:
+        return unused if folder.endswith("2026-03-03") else ["0000000", "0000001"]
+
+    shutil.copytree(table.path, copy.path, ignore=left_out)
+    assert tuples(copy.read(), "name", "volume") == [("a", 1), ("b", 2), ("c", 4)] and copy.touched_since(1) is None
+
+
+@pytest.mark.parametrize("kind", [DailyTable, SnapshotTable])
+def test_a_failed_write_changes_nothing_and_does_not_block_the_next(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "t"), BARS, *[["name", "start_ts"]] * (kind is DailyTable))
+    write = table.upsert if kind is DailyTable else table.replace
+    write(frame(spark, BARS, [("a", at(0), 1)]))
+    lost = frame(spark, BARS, [("a", at(0), 9), ("half", at(0), 9)])
     with pytest.raises(Exception, match="lost executor"):
-        table.merge(later, lambda stored, new: failing(stored.union(new)))
-    assert tuples(table.read(), "name") == [("a",)]
-    table.upsert(later)
-    assert tuples(table.read(), "name") == [("a",), ("b",)]
-
-
-def test_a_version_with_data_but_no_completion_mark_is_ignored(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"), BARS)
-    table.replace(frame(spark, BARS, [("a", at(0), 1)]))
-    frame(spark, BARS, [("half", at(0), 1)]).write.parquet(f"{table.path}/version=000000002/rows")
-    Path(table.path, "version=000000002", "_CONTENTS").write_text('{"rows": 2')
-    assert tuples(table.read(), "name") == [("a",)]
-    table.replace(table.read().withColumn("volume", F.lit(5)))
-    assert tuples(table.read(), "name", "volume") == [("a", 5)]
-    assert {Path(path).parent.name for path in table.superseded()} == {"version=000000001", "version=000000002"}
+        write(failing(lost))
+    with dying_before_finish(table):
+        write(lost)
+    assert rows_in(data_files(table.path)) == 3 and tuples(table.read(), "name", "volume") == [("a", 1)]
+    write(table.read().union(frame(spark, BARS, [("b", at(0), 2)])))
+    assert tuples(table.read(), "name", "volume") == [("a", 1), ("b", 2)]
+    if kind is SnapshotTable:
+        assert {Path(path).name for path in table.superseded()} - {"batch=2"} == {"batch=1", "batch=3"}
+
+
+@pytest.mark.parametrize("kind", [AppendOnlyTable, DailyTable, SnapshotTable])
+def test_a_folder_in_another_layout_is_an_error_and_not_an_empty_table(spark, tmp_path, kind):
+    (tmp_path / "version=000000007").mkdir()
+    table = kind(spark, str(tmp_path), BARS)
+    with pytest.raises(UnknownLayoutError):
+        table.read()
+    with pytest.raises(UnknownLayoutError):
+        (table.replace if kind is SnapshotTable else table.append)(table.empty())
+
+
+def test_entries_wait_until_they_are_released_and_can_wait_again(spark, tmp_path):
+    schema = "awaited INT, note STRING"
+    waits = WaitList(spark, str(tmp_path / "t"), schema, "awaited", "awaited % 2")
+    assert waits.buckets() == [] and waits.waiting().isEmpty()
+    waits.add(frame(spark, schema, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]))
+    ready = waits.ready(frame(spark, "awaited INT", [(1,), (2,)]), waits.buckets([1, 5]))
+    assert tuples(ready, "note") == [("a",), ("b",)]
+    waits.release(ready)
+    waits.add(frame(spark, schema, [(1, "e")]))
+    assert tuples(waits.waiting(), "note") == [("c",), ("d",), ("e",)]
