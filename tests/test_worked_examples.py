@@ -292,3 +292,135 @@ def test_saved_bars_of_any_length_are_checked_each_on_its_own(chain, expect):
     ]
     rows = [(1, 2, 4.0, False, True), (2, 3, 6.0, True, False), (4, 0, 0.0, False, False), (6, 1, None, True, False)]
     expect("verify_bar_digests", "bar_id n_swaps volume1 digest_ok volumes_ok", rows)
+
+
+def test_price_levels_round_to_the_nearest_and_share_a_days_volume(chain, expect):
+    # Half a level above 1 is a price of 1.004988.
+    for seconds, amount0, amount1 in ((0, 10_000, 10_049), (1, 10_000, 10_050), (2, 2, 1), (3, 0, 5), (DAY, 1, 1)):
+        chain.stored(seconds, amount0, -amount1)
+    stored_on_two(chain, DAY - 1, 1)
+    levels = [(-70, 1, 1), (0, 2, 10_050), (1, 1, 10_050)]
+    rows = [(MONDAY, level, 1.01**level, n_trades, volume / 20_101) for level, n_trades, volume in levels]
+    names = "trade_date price_level level_price n_trades volume_share"
+    expect("volume_profile", names, [*rows, (TUESDAY, 0, 1.0, 1, 1.0)])
+
+
+def test_a_pools_state_is_that_of_its_last_swap_in_chain_order(chain, expect):
+    blocks_at(chain, 0, HOUR - 1, HOUR)
+    chain.rows["tokens"][0] = (COIN, "COIN", 2, False)
+    chain.log(V3_POOL, TOPICS["v3"], payload(0, 0, 2**159, 2**128 - 1, -5), 1, log_index=9)
+    for block, tick in ((1, 7), (0, -8), (2, 1)):
+        chain.swap(block, 1, -1, tick=tick)
+    chain.log(V2_POOL, TOPICS["v2"], payload(1, 0, 0, 1), 0)
+    rows = [(at(0), 3, -8, 7, -5, str(2**128 - 1), 2.0**126 * 100), (at(HOUR), 1, 1, 1, 1, "1000", 100.0)]
+    expect("pool_state_bars", "start_ts n_trades low_tick high_tick close_tick close_liquidity spot_price", rows)
+
+
+def test_the_weighted_price_leaves_out_unpriced_trades_and_flows_those_without_a_side(chain, expect):
+    for seconds, amount0, amount1 in ((0, -1, 10), (1, 3, -6), (2, 4, 4), (899, 0, 50), (900, 5, 0)):
+        chain.stored(seconds, amount0, amount1)
+    rows = [(at(0), 4, 20 / 8, 1, 1, 1.0, 3.0), (at(900), 1, None, 0, 0, 0.0, 0.0)]
+    expect("vwap_flow_bars", "start_ts n_trades vwap n_buys n_sells buy_volume0 sell_volume0", rows)
+
+
+def test_longer_candles_hash_their_own_trades_and_equal_times_keep_their_order(chain, expect):
+    for seconds, price in ((59, 5), (59, 2), (0, 3), (60, 0), (HOUR, 9)):
+        chain.stored(seconds, 1, -price)
+    last = (at(HOUR), 1, 9.0, 9.0, 9.0, 9.0, bar_digest(5))
+    rows = [
+        (60, at(0), 3, 3.0, 5.0, 2.0, 2.0, bar_digest(3, 1, 2)),
+        (60, at(60), 1, None, None, None, None, bar_digest(4)),
+        (60, *last),
+        (HOUR, at(0), 4, 3.0, 5.0, 2.0, 2.0, bar_digest(3, 1, 2, 4)),
+        (HOUR, *last),
+        (DAY, at(0), 5, 3.0, 9.0, 2.0, 9.0, bar_digest(3, 1, 2, 4, 5)),
+    ]
+    expect("multi_interval_candles", "interval_seconds start_ts n_trades open high low close digest", rows)
+
+
+def test_a_trader_with_exactly_half_a_percent_is_heavy_and_redelivery_makes_none(chain, expect):
+    for trader in (*[1] * 5, *range(10, 1002)):
+        chain.swap(1, 1, -1, trader=trader)
+    chain.rows["chain_logs"] += [chain.swap(1, 1, -1, trader=2) for _ in range(3)]
+    chain.swap(1, 1, -1, topics=[TOPICS["v3"]])
+    expect("approx_heavy_traders", "dex trader dex_swaps approx_swaps", [("three", address(1), 1000, 5)])
+
+
+def test_untracked_pools_count_undecodable_logs_and_each_log_once(chain, expect):
+    stranger = address(0xCC)
+    chain.swap(1, 1, -1)
+    chain.rows["chain_logs"].append(chain.swap(7, 1, -1, COIN_GEM, transaction=9))
+    chain.log(COIN_GEM.replace("b", "B"), TOPICS["v2"], None, 3, transaction=9)
+    chain.swap(None, 1, -1, stranger)
+    chain.log(stranger, TOPICS["indexed"], "0x", 5)
+    rows = [(COIN_GEM, "three", 500, 2, 1, 3, 7), (stranger, None, None, 1, 1, None, None)]
+    expect("find_untracked_pools", "address dex fee n_logs n_transactions first_block last_block", rows)
+
+
+def test_amounts_are_wide_from_39_digits_and_bad_from_79(chain, expect):
+    for cell in ("9" * 38, "0" * 77 + "1", f"-{10**38}", "9" * 78, "1" * 79, " 1", "1.0", "+1", "1\n", "", None):
+        chain.stored(0, cell, 1)
+    chain.stored(0, "n/a", "n/a", address(0xCC))
+    rows = [(V3_POOL, "amount0", 11, 2, 5, 2, 3)]
+    expect("audit_stored_amounts", "pool_address column_name n_cells n_missing n_bad n_wide first_row_id", rows)
+
+
+def test_symbols_clash_by_ascii_case_and_spaces_and_a_tie_goes_to_the_lower_address(chain, expect):
+    symbols = {address(1): "USD", COIN: "usd", DOLLAR: " Usd ", GEM: "\tUSD"}
+    symbols |= {address(n): symbol for n, symbol in enumerate(("é", "É", " ", "", None, None), 2)}
+    chain.rows["tokens"] = [(token, symbol, 0, False) for token, symbol in symbols.items()]
+    rows = [(address(1), "USD", 3, 0, False), (COIN, "USD", 3, 4, True), (DOLLAR, "USD", 3, 4, False)]
+    expect("audit_symbol_clashes", "address symbol_key n_tokens n_pools is_main", rows)
+
+
+def test_a_delay_of_ten_minutes_is_not_late_and_the_percentile_rounds_up(chain, expect):
+    blocks_at(chain, 0, HOUR)
+    logs = [chain.swap(0, 1, -1, seen_at=at(delay)) for delay in range(502, 603)]
+    chain.rows["chain_logs"] += logs[-1:] * 5
+    for block in (1, 2, None):
+        chain.swap(block, 1, -1, seen_at=at(HOUR - 4))
+    rows = [(at(0), 101, 5, 2, 601, 602), (at(HOUR), 1, 0, 0, -4, -4)]
+    expect("audit_log_delivery", "start_ts n_logs n_redelivered n_late p99_delay max_delay", rows)
+
+
+def test_bar_files_of_both_layouts_give_what_each_holds(chain, expect):
+    for seconds, amount0, amount1 in ((DAY - 1, 1, 6), (0, 4, 8)):
+        chain.stored(seconds, amount0, -amount1)
+    bar = (bar_digest(2, 1), at(0), at(DAY), "COIN", "DOLLAR")
+    names = "digest start_ts end_ts symbol0 symbol1 volume0 volume1 mean_price"
+    expect("scan_bars", names, [(*bar, None, 14.0, 4.0), (*bar, 5.0, 14.0, None)])
+
+
+def test_rank_follows_parallel_edges_and_comes_back_from_dead_ends(chain, expect):
+    for pool, amount1 in ((V3_POOL, -1), (V3_DEAR_POOL, -1), (COIN_GEM, -1), (GEM_DOLLAR, 1)):
+        chain.swap(1, 1, amount1, pool)
+    # COIN gets only what every token does: c = 0.05 + 0.85 * (1 - c) / 3.
+    coin = 1 / 3.85
+    rows = [(COIN, 0, 3, coin), (GEM, 1, 0, coin * (1 + 0.85 / 3)), (DOLLAR, 2, 0, coin * (1 + 1.7 / 3))]
+    expect("token_flow_rank", "token n_in n_out score", rows)
+
+
+def test_reversed_and_padded_requests_are_the_same_pair(chain, expect):
+    pairs = [(COIN, DOLLAR), (f" {DOLLAR.replace('d', 'D')} ", COIN), (GEM, GEM), ("0x1", None), (COIN, f"\t{DOLLAR}")]
+    chain.rows["token_pairs"] = [(*pair, str(n), None) for n, pair in enumerate(pairs)]
+    rows = [("0", 2, None), ("1", 2, None), ("2", 1, None), ("3", None, "bad_token_a"), ("4", None, "bad_token_b")]
+    expect("load_token_pairs", "token_a_name n_requests reject_reason", rows)
+
+
+def test_a_repair_keeps_replaces_or_inserts_a_bar(chain, expect):
+    for block, delay in ((0, 600), (26, 0), (25, 601), (50, 601)):
+        chain.swap(block, 1, -1, seen_at=at(12 * block + delay))
+    rows = [(0, 0, (1,), "kept"), (300, 1, (3, 2), "replaced"), (600, 1, (4,), "inserted")]
+    bars = [(at(start), n_late, bar_digest(*held), outcome) for start, n_late, held, outcome in rows]
+    expect("repair_late_bars", "start_ts n_late digest outcome", bars)
+
+
+def test_trades_are_recovered_once_whatever_they_waited_for(chain, expect):
+    last_known, dearest_pool = 2 * DAY + 12 * HOUR + 15, address(0xB3)
+    blocks_at(chain, last_known, last_known + 1, last_known + 300)
+    chain.add_pool(dearest_pool, "three", COIN, DOLLAR, 10_000)
+    chain.rows["tokens"][1] = (GEM, "GEM", 9, False)
+    for block, pool in ((0, V3_POOL), (1, V3_POOL), (0, dearest_pool), (0, COIN_GEM), (1, COIN_GEM), (2, V3_POOL)):
+        chain.swap(block, 1, -1, pool)
+    rows = [(GEM, 2, 2, bar_digest(4, 5)), (DOLLAR, 1, 1, bar_digest(6)), (DOLLAR, 3, 2, bar_digest(1, 3, 2))]
+    expect("catch_up_late_metadata", "token1 n_trades n_recovered digest", rows)
