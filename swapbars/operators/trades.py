@@ -11,7 +11,7 @@ Decoded and stored swaps end in the same shape, so every later job accepts eithe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +41,9 @@ def coerce_amounts(swaps: DataFrame, fallback: str = "'0'") -> DataFrame:
     return swaps.withColumns(columns(**{cell: wide_ints.integer_or(cell, fallback) for cell in ALL_AMOUNT_CELLS}))
 
 
-def count_bad_amounts() -> str:
-    """SQL for the number of a swap's own amounts that are no integers."""
-    counts = {
-        layout: " + ".join(f"if({wide_ints.is_integer(cell)}, 0, 1)" for cell in cells)
-        for layout, cells in AMOUNT_CELLS.items()
-    }
+def count_bad_amounts(is_good: Callable[[str], str] = wide_ints.is_integer) -> str:
+    """SQL for the number of a swap's own amounts that fail a test, by default that of being an integer."""
+    counts = {name: " + ".join(f"if({is_good(cell)}, 0, 1)" for cell in cells) for name, cells in AMOUNT_CELLS.items()}
     return by_layout(BUILT_IN, lambda layout: counts[layout.name])
 
 

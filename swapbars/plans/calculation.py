@@ -6,12 +6,12 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
 from swapbars.operators import bars
-from swapbars.operators.trades import coerce_amounts, count_bad_amounts, with_flows, with_volumes
+from swapbars.operators.trades import ALL_AMOUNT_CELLS, coerce_amounts, count_bad_amounts, with_flows, with_volumes
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import FIRST_DAY, BarSpec, Stores
 from swapbars.plans.tracking import UpdateReport, take_in_swaps
@@ -51,22 +51,27 @@ def calculate_bars(
 ) -> CalculationReport:
     """Make bars from saved swaps and upsert them; an absent bar store is empty.
 
-    One pass counts the swaps that enter no bar and the amounts that count as 0 for being no integers, and finds the
-    oversized buckets. A second makes the bars.
+    A pass over the key columns counts the swaps that enter no bar, and finds the oversized buckets. A second, the only
+    one to read amounts, makes the bars and counts the amounts that add 0 for being no integers.
 
     Args:
         swaps: With their series, ``layout``, decimals and ``position``. By default the warehouse's ``stored_swaps``.
     """
     if swaps is None:
         swaps = warehouse.stored_swaps(warehouse.known_pools(with_tokens=True), keep_others=True)
-    trades = with_volumes(with_flows(coerce_amounts(swaps.where(_IS_TRADE))))
     fates = ("swaps_in_bars", "unknown_pool", "without_time", "without_decimals")
-    counts = {**{name: f"if({_FATE} = '{name}', 1, 0)" for name in fates}, "bad_amounts": count_bad_amounts()}
+    counts, amounts = {name: f"if({_FATE} = '{name}', 1, 0)" for name in fates}, Observation()
+    checked = coerce_amounts(swaps, fallback="NULL")
+    n_bad = F.expr(f"coalesce(sum({count_bad_amounts('{} IS NOT NULL'.format)}), 0) AS bad_amounts")
     with scratch_scope():
-        keeper = BarKeeper(warehouse, stores, spec, trades)
+        keeper = BarKeeper(warehouse, stores, spec, swaps.where(_IS_TRADE))
         census = take_census(keeper.on_grid(swaps), BAR_KEY, MAX_LIST_ROWS.of(stores.spark), _IS_TRADE, **counts)
-        keeper.save(keeper.summarize(keeper.trades, census))
-    report = CalculationReport(**census.totals)
+        observed = checked.observe(amounts, n_bad)
+        # Spark would run the observed scan several times for oversized buckets, and might drop it if no bar needs it.
+        scanned_once = stage(observed) if census.crowd or not census.totals["swaps_in_bars"] else observed
+        trades = with_volumes(with_flows(scanned_once.where(_IS_TRADE).fillna("0", list(ALL_AMOUNT_CELLS))))
+        keeper.save(keeper.summarize(keeper.on_grid(trades), census))
+    report = CalculationReport(**census.totals, **amounts.get)
     log.info("%s", report)
     return report
 
