@@ -131,7 +131,8 @@ class OpenBuckets:
         spark = self._stores.spark
         filesystem.make_folder(spark, feed := f"{self._folder}/feed")
         stream = spark.readStream.schema(trades.schema).option("cleanSource", "delete").parquet(feed)
-        watched = stream.withWatermark("start_ts", f"{self._delay} seconds")
+        # Catching up a block or a pool offers all its swaps, of which the state may have some already.
+        watched = stream.withWatermark("start_ts", f"{self._delay} seconds").dropDuplicates(["start_ts", "position"])
         writer = bars.summarize(watched, BAR_KEY, self._spec.measures, Census(None, {})).writeStream.foreachBatch(keep)
         writer.outputMode("update").trigger(processingTime="100 milliseconds")
         # Buckets are evicted along with the next trades, not in a batch of their own.

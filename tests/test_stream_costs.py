@@ -115,6 +115,16 @@ def test_a_bucket_with_too_many_trades_for_the_state_is_remade_from_the_store(sp
     assert_has_all_bars(warehouse, stores)
 
 
+def test_a_swap_that_is_offered_again_with_its_late_block_enters_the_state_once(spark, stores, open_buckets, tmp_path):
+    chain = Chain()
+    logs = [chain.swap(1, 1, -price) for price in (2, 3, 4)]
+    warehouse, saver = chain.save(spark, tmp_path), BatchSaver(stores, open_buckets.update)
+    for log, known in zip(logs, ("true", "block_number != 1", "true")):
+        blocks = warehouse.table("chain_blocks").where(known)
+        saver.save(frame(spark, CHAIN_LOGS, [log]), warehouse.with_tables(chain_blocks=blocks))
+    assert_has_all_bars(warehouse, stores)
+
+
 def test_the_state_goes_when_its_stream_stops(spark, stores, tmp_path):
     chain, recorder = Chain(), BatchRecorder(stores)
     logs, schedule = deliveries(spark, [chain.swap(1, 1, -2)]), Schedule(str(tmp_path / "checkpoint"))
