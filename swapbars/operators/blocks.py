@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swapbars.functions import aliased, times
 from swapbars.scale.crowding import find_crowd
 from swapbars.scale.ordered import Frame, Last, Max, OrderedGroups
+from swapbars.schemas import LOG_KEY
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS
 
 LAST_POSSIBLE_BLOCK = 2**63 - 1
@@ -18,6 +19,9 @@ BLOCKS_PER_BAND = 10_000
 # A log never changes its block, so its copies are always in the same band, even if its time is unknown.
 BLOCK_BAND = f"(block_number - pmod(block_number, {BLOCKS_PER_BAND})) DIV {BLOCKS_PER_BAND}"
 
+# Lets a join use a partitioning by some of its keys.
+SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _BYTES_PER_BLOCK = 48
 
 
@@ -100,6 +104,14 @@ class BlockJoin:
         lane = f"pmod(hash(tx_hash, log_index), if(block_number IS NULL, {2**31 - 1}, {self._n_lanes}))"
         return logs.withColumn("_lane", F.expr(lane)).repartition("block_number", "_lane")
 
+    def with_matches(self, logs: DataFrame, others: DataFrame) -> DataFrame:
+        """Add to logs that were dealt the columns of the rows with their block and key, or nulls.
+
+        With the ``SHARED_PARTITIONING`` settings, the logs stay where they are for this join too.
+        """
+        keys = ["block_number", *LOG_KEY] if self._is_broadcast else ["block_number", "_lane", *LOG_KEY]
+        return logs.join(self.deal(others), keys, "left")
+
     def with_time(self, logs: DataFrame, how: str = "left") -> DataFrame:
         """Add ``block_ts`` to logs that were dealt."""
         if self._is_broadcast:

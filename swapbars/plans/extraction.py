@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from swapbars.functions import aliased, times
 from swapbars.layouts import word_types
 from swapbars.operators import decoding
-from swapbars.operators.blocks import BlockJoin, BlockSpans, block_range
+from swapbars.operators.blocks import SHARED_PARTITIONING, BlockJoin, BlockSpans, block_range
 from swapbars.plans.stores import Stores
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import cached
@@ -80,8 +80,8 @@ def extraction(
     spans, pools = side_by_side(stores.spark, lambda: BlockSpans.of(logs), warehouse.all_pools)
     events = decoding.pool_and_stray_logs(logs, pools, held_topics) if held_topics else decoding.pool_logs(logs, pools)
     join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks)
-    dated = join.with_time(decoding.decode_logs(events, warehouse.layouts, deal=join.deal))
-    judged = dated.join(_stored_keys(stores, spans), list(LOG_KEY), "left").selectExpr(
+    decoded = decoding.decode_logs(events, warehouse.layouts, deal=join.deal)
+    judged = join.with_time(join.with_matches(decoded, _stored_keys(stores, spans))).selectExpr(
         *(name for name in stores.swaps.columns if name != "run_no"),
         f"int({'NULL' if run_no is None else run_no}) AS run_no",
         "nvl2(dex, reject_reason, NULL) AS reject_reason",
@@ -89,7 +89,7 @@ def extraction(
         "reject_reason IS NULL AND is_stored IS NULL AS is_new",
         "is_stray" if held_topics else "false AS is_stray",
     )
-    with cached(judged) as batch:
+    with cached(judged, SHARED_PARTITIONING) as batch:
         totals, swaps = _totals(batch), batch.where("is_new").selectExpr(*stores.swaps.columns)
         has_rejects = totals.logs_failed or totals.logs_of_unknown_dexes
         written, *_ = side_by_side(
@@ -105,7 +105,8 @@ def extraction(
 
 
 def _stored_keys(stores: Stores, spans: BlockSpans) -> DataFrame:
-    keys = spans.select(stores.swaps.read(block_band=spans.bands)).selectExpr(*LOG_KEY, "true AS is_stored")
+    nearby = spans.select(stores.swaps.read(block_band=spans.bands))
+    keys = nearby.selectExpr("block_number", *LOG_KEY, "true AS is_stored")
     # File sizes overstate what the spans leave. For many logs, measuring that is cheaper than a needless shuffle.
     return lookup_table(keys) if spans.n_rows > MAX_WINDOW_ROWS.of(stores.spark) and stores.swaps.exists() else keys
 

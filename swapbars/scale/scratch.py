@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -73,10 +73,14 @@ def stage_and_measure(rows: DataFrame, aggregate: str, slot: Slot | None = None)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of the block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, planning: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of the block, in which the ``planning`` defaults hold.
+
+    Lost partitions are recomputed.
+    """
     # Hashes and amounts hardly repeat, so the cache's dictionary encoding would only cost time.
-    with temporary_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    defaults = {"spark.sql.inMemoryColumnarStorage.compressed": "false", **(planning or {})}
+    with temporary_defaults(rows.sparkSession, defaults):
         rows.persist()
         try:
             yield rows

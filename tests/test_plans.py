@@ -58,15 +58,15 @@ def test_reading_one_pool_skips_other_dexes_and_the_row_groups_of_other_pools(sp
 
 
 def test_logs_cross_one_shuffle_before_the_write_when_blocks_are_too_many_to_broadcast(spark, small_tables, tmp_path):
-    warehouse = Warehouse(spark, small_tables)
-    warehouse.all_pools()
+    warehouse, stores = Warehouse(spark, small_tables), Stores(spark, str(tmp_path))
+    store_swaps(warehouse.with_tables(chain_logs=warehouse.table("chain_logs").where("log_index % 2 = 0")), stores)
     no_broadcasts = {"spark.swapbars.maxBroadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with temporary_settings(spark, {**no_broadcasts, "spark.sql.adaptive.enabled": "false"}):
-        with extraction(warehouse, Stores(spark, str(tmp_path))) as extracted:
+        with extraction(warehouse, stores) as extracted:
             plans = plan_of(extracted.swaps), plan_of(warehouse.dated_log_swaps())
     for plan in plans:
         shuffles = [node for node in plan.split("\n\n") if "Arguments: hashpartitioning" in node]
-        assert sorted("tx_hash" in node for node in shuffles) == [False, True]
+        assert sum("payload" in node for node in shuffles) == 1 < len(shuffles)
 
 
 def test_the_logs_of_a_hot_block_and_those_without_one_are_spread_over_tasks(spark, as_if_huge):
