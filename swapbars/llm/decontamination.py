@@ -1,12 +1,12 @@
 """Finding the items of test sets in training documents.
 
-Items are indexed with BM25, and every passage of every document is a query. An item's score is divided by the score
-that it gives itself, so that one threshold suits all items. Each item that a passage retrieves is then verified by the
-runs of words that its question and its answer share with the document around that passage.
+Items are indexed with BM25 by their pairs of consecutive words, and every passage of every document is a query.
+Block-max WAND retrieves all items that score above their threshold. Each of those, and no other, is then verified by
+the runs of words that its question and its answer share with the passage.
 
-Long items are indexed as several entries, and passages overlap by the length of an entry, so a copy of an entry always
-lies whole in some passage. A partial copy can have any score, so the items' runs of words are looked up as well, and
-every passage that verification could accept gets there.
+The rules of verification say how many of an item's pairs a leak must have. The item's threshold is what its lightest
+such pairs weigh, so retrieval misses no passage that verification would accept. Passages overlap by half, so any
+``PASSAGE_STRIDE`` consecutive words lie in one.
 
 Case and punctuation are ignored. The corpus is scanned but never shuffled.
 """
@@ -14,8 +14,11 @@ Case and punctuation are ignored. The corpus is scanned but never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,11 +33,11 @@ from swapbars.llm.frames import settle, settle_and_measure
 from swapbars.scale.joins import attach_summary
 from swapbars.scale.scratch import Slot, scratch_scope
 
-ENTRY_WORDS = 32
-PASSAGE_STRIDE = 64
+PASSAGE_STRIDE = 128
+PASSAGE_WORDS = 2 * PASSAGE_STRIDE
 
-_FULL_SCORE = 1_000_000
-_POSTINGS_AT_ONCE = 1 << 20
+# Weights are scaled so that every item's threshold is this integer, since WAND searches with a single one.
+_THRESHOLD = 1 << 16
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 _LEAK_TYPE = pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
@@ -47,19 +50,20 @@ class LeakRules:
 
     k1: float = 1.2
     b: float = 0.75
-    # From this score on a passage is verified at once; below it, if the document shares enough runs with the item.
-    min_score: float = 0.4
-    # Terms of more than this share of the entries are stop words, which an entry uses only if it lacks others.
-    stop_share: float = 0.05
-    min_terms: int = 6
+    # The score from which an item is retrieved, as a multiple of its threshold. Above 1, partial copies are missed.
+    min_score: float = 1.0
     # An item's word is shared if it lies in a run of this many words that the document has too.
     run_words: int = 4
-    # An item has leaked if this share of both its question and its answer is shared, or this many words in all.
+    # An item has leaked if a passage has this share of both its question and its answer, or this many words in all.
     min_overlap: float = 0.6
     min_shared_words: int = 12
     # The words of the items that are broadcast at once. Larger test sets take one scan of the corpus per part.
     max_index_words: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if self.run_words < 2 or self.min_overlap <= 0 or not 0 < self.min_shared_words <= PASSAGE_STRIDE:
+            raise ValueError(f"a leak needs runs of 2 or more words, and from 1 to {PASSAGE_STRIDE} words in all")
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """``item_id, question, answer`` of items that have a single ``text``.
@@ -85,7 +89,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     nor do documents without words. Repeated items count once, and equal items under different ids are all reported.
 
     Returns ``doc_id, contaminated, kept, leaks``; the leaks are structs ``item_id, score, question_overlap,
-    answer_overlap`` in order of item.
+    answer_overlap`` in order of item. The score is the best passage's share of the item's BM25 weight, and the overlaps
+    are those of all leaking passages together.
     """
     return _with_leaks(docs.select(F.struct("doc_id", "text").alias("row")), items, rules).select(
         "row.doc_id", (F.size("leaks") > 0).alias("contaminated"), (F.size("leaks") == 0).alias("kept"), "leaks"
@@ -110,112 +115,104 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hash_words(data, bounds, in_word)
 
 
+def weigh_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Each distinct item that has words, with the BM25 ``postings`` of its terms and its ``threshold``.
+
+    A question or answer of a single word has that word as its term.
+    """
+    analysed = F.arrow_udf(_words_and_terms, "words array<long>, terms array<long>").asNondeterministic()
+    worded, (n_items, mean_length) = settle_and_measure(
+        items.select(F.col("item_id").cast("long"), analysed("question"), analysed("answer"))
+        .toDF("item_id", "asked", "told")
+        .selectExpr("item_id", "array(asked.words, told.words) AS parts", "concat(asked.terms, told.terms) AS terms")
+        .where("size(terms) > 0")
+        .distinct()
+        .withColumn("item", F.xxhash64("item_id", "parts", F.size(F.col("parts")[0]))),
+        "struct(count(*), coalesce(avg(size(terms)), 1))",
+    )
+    terms = worded.select("item", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    counts, tf, df = terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")), F.col("tf"), F.col("df")
+    damping = rules.k1 * (1 - rules.b + rules.b * F.col("length") / mean_length)
+    weight = F.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (rules.k1 + 1) / (tf + damping)
+    # A term scores once however often the item has it, so each of its places gets a share of its weight.
+    by_place = F.sort_array(F.flatten(F.collect_list(F.array_repeat(weight / tf, tf.cast("int")))))
+    weighted = (
+        attach_summary(counts, counts.groupBy("term").agg(F.count("*").alias("df")), ["term"])
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("postings"), by_place.alias("by_place"))
+    )
+    lightest = F.aggregate(F.slice("by_place", 1, _fewest_terms(rules)), F.lit(0.0), lambda total, it: total + it)
+    return worded.join(weighted, "item").select("item", "item_id", "parts", "postings", lightest.alias("threshold"))
+
+
+def _fewest_terms(rules: LeakRules) -> Column:
+    """At how many of an item's places a passage must match its term, if it is to pass either rule for a leak."""
+    n_asked, n_told = (F.size(F.col("parts")[number]) for number in range(2))
+
+    def terms_in(n_shared: Column, n_words: Column) -> Column:
+        # Each run has one pair less than it has words.
+        return n_shared - F.floor(n_shared / F.greatest(F.least(n_words, F.lit(rules.run_words)), F.lit(2)))
+
+    def with_asked(n_shared: Column) -> Column:
+        rest = rules.min_shared_words - n_shared
+        return F.when((n_shared <= n_asked) & (rest <= n_told), terms_in(n_shared, n_asked) + terms_in(rest, n_told))
+
+    by_count = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(rules.min_shared_words)), with_asked))
+    by_share = sum(terms_in(F.ceil(n_words * rules.min_overlap - 1e-6), n_words) for n_words in (n_asked, n_told))
+    return F.greatest(F.least(by_count, by_share), F.lit(1)).cast("int")
+
+
 def _with_leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Add ``leaks`` to documents that are packed in a struct ``row``."""
-    rows, progress, shared = rows.withColumn("leaks", F.array().cast(_LEAKS)), Slot(), None
+    """Add ``leaks`` to documents that are packed in a struct ``row``.
+
+    If the index comes in several parts, only what the earlier ones found is staged, by the hash of the text.
+    """
+    text, nothing, earlier, shared = F.col("row.text"), F.array().cast(_LEAKS), [], None
+    key = F.unhex(F.md5(text)).alias("key")
     for part in _index_parts(items, rules):
         if shared:
-            rows = settle(rows, progress)
+            earlier.append(settle(rows.select(key, F.explode(_leaks_in(text, shared, rules)).alias("leak")).distinct()))
             shared.destroy()
         shared = rows.sparkSession.sparkContext.broadcast(part)
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_in(F.col("row.text"), shared, rules)))
+    rows = rows.withColumn("leaks", _leaks_in(text, shared, rules) if shared else nothing)
+    if earlier:
+        found = reduce(DataFrame.union, earlier).groupBy("key").agg(F.collect_list("leak").alias("earlier"))
+        joined = rows.withColumn("key", key).join(settle(found), "key", "left")
+        rows = joined.select("row", F.concat("leaks", F.coalesce("earlier", nothing)).alias("leaks"))
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
 def _index_parts(items: DataFrame, rules: LeakRules) -> Iterator[wand.Index]:
     """The index in parts of bounded size. All parts have the term statistics of the whole test set."""
-    hashed = F.arrow_udf(_word_lists, "array<long>")
-    weighted = Slot()
+    slot = Slot()
     with scratch_scope():
-        worded, n_words = settle_and_measure(
-            items.select(F.col("item_id").cast("long"), "question", "answer")
-            .withColumns({"asked": hashed("question"), "told": hashed("answer")})
-            .select("item_id", F.size("asked").alias("n_asked"), F.concat("asked", "told").alias("words"))
-            .distinct()
-            .withColumn("item", F.xxhash64("item_id", "n_asked", "words")),
-            "sum(size(words))",
-        )
-        if not n_words:
-            return
-        indexed = settle(worded.join(_bm25_entries(worded, rules), "item"), weighted)
-    n_parts = math.ceil(n_words / rules.max_index_words)
+        weighted, n_words = settle_and_measure(weigh_items(items, rules), "sum(size(flatten(parts)))", slot)
+    n_parts = math.ceil((n_words or 0) / rules.max_index_words)
     for number in range(n_parts):
-        if table := indexed.where(F.pmod("item", F.lit(n_parts)) == number).toArrow():
-            yield _build_index(table.sort_by("item").combine_chunks().to_batches()[0], rules)
+        if table := weighted.where(F.pmod("item", F.lit(n_parts)) == number).toArrow():
+            yield _build_index(table.sort_by("item").combine_chunks().to_batches()[0])
 
 
-def _word_lists(texts: pa.Array) -> pa.Array:
+def _words_and_terms(texts: pa.Array) -> pa.Array:
     hashes, bounds = plain_words(texts)
-    return arrays.list_array(hashes.view(np.int64), bounds)
-
-
-def _bm25_entries(worded: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item's ``entries``: for each stretch of its words, the BM25 weights of the terms in it."""
-    n_stretches = F.ceil(F.size("words") / ENTRY_WORDS)
-    counts, (n_entries, n_words) = settle_and_measure(
-        worded.where("size(words) > 0")
-        .select("item", F.ceil(F.size("words") / n_stretches).alias("step"), F.size("words").alias("size"), "words")
-        .select("item", "step", "size", F.posexplode("words").alias("place", "term"))
-        .withColumn("entry", F.col("place") - F.col("place") % F.col("step"))
-        .groupBy("item", "entry", F.least("step", F.col("size") - F.col("entry")).alias("length"), "term")
-        .agg(F.count("*").alias("tf"), F.bool_or(F.col("place") == F.col("entry")).alias("opens")),
-        "struct(count_if(opens), sum(tf))",
-    )
-    tf, df = F.col("tf"), F.col("df")
-    idf = F.log1p((n_entries - df + 0.5) / (df + 0.5))
-    damping = rules.k1 * (1 - rules.b + rules.b * F.col("length") * n_entries / n_words)
-    posting = F.struct("df", "term", (idf * tf * (rules.k1 + 1) / (tf + damping)).alias("weight"))
-    max_df = max(rules.stop_share * n_entries, rules.min_terms)
-    telling = F.filter(F.sort_array("postings"), lambda it, rank: (it.df <= max_df) | (rank < rules.min_terms))
-    return (
-        attach_summary(counts, counts.groupBy("term").agg(F.count("*").alias("df")), ["term"])
-        .groupBy("item", "entry")
-        .agg(F.collect_list(posting).alias("postings"))
-        .groupBy("item")
-        .agg(F.collect_list(telling).alias("entries"))
-    )
+    pairs, _, n_pairs = words.hash_windows(hashes, bounds, 2)
+    is_single = np.diff(bounds) == 1
+    terms = np.insert(pairs, arrays.bounds_of(n_pairs)[:-1][is_single], hashes[bounds[:-1][is_single]])
+    listed = arrays.list_array(terms.view(np.int64), arrays.bounds_of(n_pairs + is_single))
+    return pa.StructArray.from_arrays([arrays.list_array(hashes.view(np.int64), bounds), listed], ["words", "terms"])
 
 
-def _build_index(items: pa.RecordBatch, rules: LeakRules) -> wand.Index:
-    entries = items["entries"].flatten()
-    postings, entry_of = entries.flatten(), entries.value_parent_indices().to_numpy()
+def _build_index(items: pa.RecordBatch) -> wand.Index:
+    postings, item_of = items["postings"].flatten(), items["postings"].value_parent_indices().to_numpy()
     terms, vocabulary = pd.factorize(postings.field("term").to_numpy().view(np.uint64))
-    weights = postings.field("weight").to_numpy()
-    impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry_of, weights)[entry_of]).astype(np.int64)
-    index = wand.build_index(terms, entry_of, impacts) | {
+    scaled = _THRESHOLD * postings.field("weight").to_numpy() / items["threshold"].to_numpy()[item_of]
+    impacts, parts = np.ceil(scaled).astype(np.int64), items["parts"].flatten()
+    return wand.build_index(terms, item_of, impacts) | {
         "vocabulary": vocabulary,
-        "item_of": items["entries"].value_parent_indices().to_numpy(),
+        "full_scores": np.bincount(item_of, impacts),
         "item_ids": np.array(items["item_id"].to_pylist(), object),
-        "item_words": items["words"].flatten().to_numpy().view(np.uint64),
-        "item_bounds": items["words"].offsets.to_numpy(),
-        "n_asked": items["n_asked"].to_numpy(),
-    }
-    return index | _index_runs(index, rules)
-
-
-def _index_runs(index: wand.Index, rules: LeakRules) -> wand.Index:
-    """The items that have each run of words, and how many words of its runs a leak of each item needs at least.
-
-    A short part that is no leak by itself, such as the answer "yes", is left out and presumed to be shared.
-    """
-    n_words = np.diff(index["item_bounds"])
-    lengths = np.stack([index["n_asked"], n_words - index["n_asked"]], axis=1)
-    listed = lengths >= np.minimum(lengths.max(axis=1, keepdims=True), min(rules.run_words, rules.min_shared_words))
-    sizes, found = (np.minimum(lengths, rules.run_words) * listed).ravel(), []
-    run_sizes = np.unique(sizes[sizes > 0])
-    for size in run_sizes:
-        runs, _, n_runs = words.hash_windows(index["item_words"], arrays.bounds_of(lengths.ravel()), size)
-        parts = arrays.owners_of(n_runs)
-        found.append((runs[sizes[parts] == size], parts[sizes[parts] == size]))
-    runs, parts = map(np.concatenate, zip(*found))
-    distinct, n_postings = arrays.count_values(runs)
-    needed = np.minimum(rules.min_shared_words, np.floor(rules.min_overlap * n_words))
-    return {
-        "run_sizes": run_sizes,
-        "runs": distinct,
-        "run_bounds": arrays.bounds_of(n_postings),
-        "run_items": parts[np.argsort(runs)] // 2,
-        "n_needed": needed - (lengths * ~listed).sum(axis=1),
+        "part_words": parts.flatten().to_numpy().view(np.uint64),
+        "part_bounds": parts.offsets.to_numpy(),
     }
 
 
@@ -223,94 +220,57 @@ def _leaks_in(text: Column, shared: Broadcast, rules: LeakRules) -> Column:
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
-        vocabulary, runs = pd.Index(index["vocabulary"]), pd.Index(index["runs"])
+        vocabulary = pd.Index(index["vocabulary"])
         for texts in batches:
-            blocks = (_search_block(block, index, vocabulary, runs, rules) for block in arrays.text_blocks(texts))
+            blocks = (_search_block(block, index, vocabulary, rules) for block in arrays.text_blocks(texts))
             yield pa.array([found for block in blocks for found in block], pa.list_(_LEAK_TYPE))
 
     # Marked so that the optimizer does not repeat the call for each use of its result.
     return leaks.asNondeterministic()(text)
 
 
-def _search_block(
-    texts: pa.Array, index: wand.Index, vocabulary: pd.Index, runs: pd.Index, rules: LeakRules
-) -> list[list[tuple]]:
-    """The leaks of each text. Where an item is found in several places, the fullest copy is reported."""
+def _search_block(texts: pa.Array, index: wand.Index, vocabulary: pd.Index, rules: LeakRules) -> list[list[tuple]]:
+    """The leaks of each text: the items that its passages retrieve, if they pass verification."""
     hashes, bounds = plain_words(texts)
-    best: list[dict[int, tuple]] = [{} for _ in texts]
-    passages, terms = _passage_terms(vocabulary.get_indexer(hashes), bounds)
-
-    def verify(doc: int, item: int, start: int, score: int) -> None:
-        item_words = index["item_words"][slice(*index["item_bounds"][item : item + 2])].tolist()
-        stop = start + PASSAGE_STRIDE + ENTRY_WORDS + len(item_words)
-        around = hashes[max(start - len(item_words), bounds[doc]) : min(stop, bounds[doc + 1])].tolist()
-        parts = item_words[: index["n_asked"][item]], item_words[index["n_asked"][item] :]
-        shared = [_shared_words(part, around, rules.run_words) for part in parts]
-        overlaps = [n / len(part) if part else None for n, part in zip(shared, parts)]
-        if sum(shared) >= rules.min_shared_words or all(it is None or it >= rules.min_overlap for it in overlaps):
-            found = (sum(shared), min(score / _FULL_SCORE, 1.0), *overlaps)
-            best[doc][item] = max(best[doc].get(item, found), found)
-
-    for start, entry, score in wand.search(index, passages, terms, max(round(rules.min_score * _FULL_SCORE), 1)):
-        verify(np.searchsorted(bounds, start, "right") - 1, index["item_of"][entry], start, score)
-    for doc, item, places in _sharing_runs(hashes, bounds, index, runs, rules):
-        n_words = index["item_bounds"][item + 1] - index["item_bounds"][item]
-        if item in best[doc] and best[doc][item][0] == n_words:
-            continue
-        entries = np.arange(*np.searchsorted(index["item_of"], [item, item + 1]))
-        for start in _passages_around(places, n_words, bounds[doc], bounds[doc + 1]):
-            own_terms = terms[slice(*np.searchsorted(passages, [start, start + 1]))]
-            verify(doc, item, start, int(wand.score(index, own_terms, entries).max()))
-    return [[(index["item_ids"][item], *found[1:]) for item, found in leaks.items()] for leaks in best]
-
-
-def _sharing_runs(
-    hashes: np.ndarray, bounds: np.ndarray, index: wand.Index, runs: pd.Index, rules: LeakRules
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``doc, item, places`` wherever the runs that a text shares with an item, at these places, could make a leak."""
-    hits = []
-    for size in index["run_sizes"]:
-        windows, starts, _ = words.hash_windows(hashes, bounds, size)
-        numbers = runs.get_indexer(windows)
-        hits.append((starts[numbers >= 0], numbers[numbers >= 0]))
-    places, numbers = map(np.concatenate, zip(*hits))
-    keys = (np.searchsorted(bounds, places, "right") - 1) << 32 | numbers
-    places, (keys, n_places) = places[np.argsort(keys)], arrays.count_values(keys)
-    docs, numbers, first_places = keys >> 32, keys & 0xFFFFFFFF, arrays.bounds_of(n_places)
-    firsts = index["run_bounds"][numbers]
-    n_postings, doc_bounds = index["run_bounds"][numbers + 1] - firsts, arrays.run_bounds(docs)
-    for part in arrays.slices_within(arrays.bounds_of(n_postings)[doc_bounds], _POSTINGS_AT_ONCE):
-        some = slice(doc_bounds[part.start], doc_bounds[part.stop])
-        owners = some.start + arrays.owners_of(n_postings[some])
-        pairs = docs[owners] << 32 | index["run_items"][arrays.ranges(firsts[some], n_postings[some])]
-        owners, (pairs, n_runs) = owners[np.argsort(pairs)], arrays.count_values(pairs)
-        items, pair_bounds = pairs & 0xFFFFFFFF, arrays.bounds_of(n_runs)
-        for pair in np.flatnonzero(n_runs * rules.run_words >= index["n_needed"][items]):
-            shared = owners[pair_bounds[pair] : pair_bounds[pair + 1]]
-            yield pairs[pair] >> 32, items[pair], places[arrays.ranges(first_places[shared], n_places[shared])]
-
-
-def _passages_around(places: np.ndarray, reach: int, text_start: int, text_stop: int) -> np.ndarray:
-    """The passages of a text that have one of these places in them, or within ``reach`` words of them."""
-    starts, places = np.arange(text_start, text_stop, PASSAGE_STRIDE), np.sort(places)
-    stops = starts + PASSAGE_STRIDE + ENTRY_WORDS
-    return starts[np.searchsorted(places, starts - reach) < np.searchsorted(places, stops + reach)]
-
-
-def _passage_terms(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    verified = defaultdict(list)
+
+    def parts_of(item: int) -> list[np.ndarray]:
+        return [index["part_words"][a:b] for a, b in pairwise(index["part_bounds"][2 * item : 2 * item + 3])]
+
+    def overlaps(item: int, shared: Iterable[set[int]]) -> list[float | None]:
+        return [len(places) / len(part) if len(part) else None for places, part in zip(shared, parts_of(item))]
+
+    queries = _passage_terms(hashes, bounds, vocabulary)
+    for start, item, score in wand.search(index, *queries, max(round(rules.min_score * _THRESHOLD), 1)):
+        doc = np.searchsorted(bounds, start, "right") - 1
+        passage = hashes[start : min(start + PASSAGE_WORDS, bounds[doc + 1])].tolist()
+        shared = [_shared_places(part.tolist(), passage, rules.run_words) for part in parts_of(item)]
+        has_both = all(it is None or it >= rules.min_overlap for it in overlaps(item, shared))
+        if has_both or sum(map(len, shared)) >= rules.min_shared_words:
+            verified[doc, item].append((score / index["full_scores"][item], *shared))
+
+    leaks: list[list[tuple]] = [[] for _ in texts]
+    for (doc, item), passages in verified.items():
+        scores, *shared = zip(*passages)
+        leaks[doc].append((index["item_ids"][item], max(scores), *overlaps(item, (set.union(*it) for it in shared))))
+    return leaks
+
+
+def _passage_terms(hashes: np.ndarray, bounds: np.ndarray, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The distinct indexed terms of every passage. A passage is named by the position of its first word."""
-    places = np.flatnonzero(terms >= 0)
-    in_text = places - np.repeat(bounds[:-1], np.diff(np.searchsorted(places, bounds)))
-    in_stride = in_text % PASSAGE_STRIDE
-    keys = (places - in_stride) << 32 | terms[places]
-    in_previous = keys[(in_stride < ENTRY_WORDS) & (in_text >= PASSAGE_STRIDE)] - (PASSAGE_STRIDE << 32)
+    pairs, starts, _ = words.hash_windows(hashes, bounds, 2)
+    terms = vocabulary.get_indexer(np.concatenate([hashes, pairs]))
+    places, terms = np.concatenate([np.arange(len(hashes)), starts])[terms >= 0], terms[terms >= 0]
+    in_text = places - bounds[np.searchsorted(bounds, places, "right") - 1]
+    keys = (places - in_text % PASSAGE_STRIDE) << 32 | terms
+    in_previous = keys[in_text >= PASSAGE_STRIDE] - (PASSAGE_STRIDE << 32)
     distinct, _ = arrays.count_values(np.concatenate([keys, in_previous]))
     return distinct >> 32, distinct & 0xFFFFFFFF
 
 
-def _shared_words(part: list[int], around: list[int], run_words: int) -> int:
-    """How many words of the part lie in runs that also occur in the document. A short part must occur whole."""
+def _shared_places(part: list[int], passage: list[int], run_words: int) -> set[int]:
+    """The places of the part's words that lie in runs which the passage has too. A short part must occur whole."""
     size = min(run_words, len(part))
-    runs, own_runs = (zip(*(sequence[skip:] for skip in range(size))) for sequence in (around, part))
+    runs, own_runs = (zip(*(sequence[skip:] for skip in range(size))) for sequence in (passage, part))
     present = set(runs)
-    return len({start + step for start, run in enumerate(own_runs) if run in present for step in range(size)})
+    return {start + step for start, run in enumerate(own_runs) if run in present for step in range(size)}

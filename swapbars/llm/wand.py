@@ -52,12 +52,6 @@ def search(index: Index, queries: np.ndarray, terms: np.ndarray, threshold: int)
             yield int(queries[bounds[part.start + cell // n_blocks]]), entry, score
 
 
-def score(index: Index, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """What the distinct terms of one query score in each of these entries, however little."""
-    postings = arrays.find(index["keys"], (terms << 32 | entries[:, None]).ravel())
-    return arrays.take_or(index["impacts"], postings, 0).reshape(len(entries), len(terms)).sum(axis=1)
-
-
 def _follow_cursors(index: Index, searches: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[tuple]:
     """Run WAND in every live block of every query in step. There is one cursor for each of ``blocks``."""
     places = index["block_bounds"][blocks]

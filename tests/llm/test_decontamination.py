@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from swapbars.llm import queries, wand
-from swapbars.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items
+from swapbars.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items, weigh_items
 from tests.chains import frame
 from tests.comparing import dicts, tuples
 from tests.llm.corpora import documents, prose
@@ -21,6 +24,13 @@ def leaked_items(result) -> dict:
     return {row["doc_id"]: [leak["item_id"] for leak in row["leaks"]] for row in dicts(result) if row["contaminated"]}
 
 
+def n_shared(part: str, text: str) -> int:
+    listed = part.split()
+    size = min(4, len(listed))
+    starts = [at for at in range(len(listed) - size + 1) if f" {' '.join(listed[at : at + size])} " in f" {text} "]
+    return len({at + step for at in starts for step in range(size)})
+
+
 @pytest.mark.parametrize("threshold", [1, 60, 150, 10_000])
 def test_the_search_equals_scoring_every_entry(threshold, monkeypatch):
     monkeypatch.setattr(wand, "_CELLS_AT_ONCE", 2000)
@@ -69,12 +79,6 @@ def test_partial_copies_at_every_offset_are_judged_as_by_brute_force(spark):
             excerpts.append([*listed[at : at + 11], "yes"])
     texts = [f"{prose(rng, rng.randrange(150))} {' '.join(excerpt)} {prose(rng, 40)}" for excerpt in excerpts]
 
-    def n_shared(part: str, text: str) -> int:
-        listed = part.split()
-        size = min(4, len(listed))
-        starts = [at for at in range(len(listed) - size + 1) if f" {' '.join(listed[at : at + size])} " in f" {text} "]
-        return len({at + step for at in starts for step in range(size)})
-
     expected = {
         n: found
         for n, text in enumerate(texts)
@@ -84,6 +88,49 @@ def test_partial_copies_at_every_offset_are_judged_as_by_brute_force(spark):
     assert leaked_items(find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items))) == expected
 
 
+def test_no_threshold_hides_a_leak_of_short_or_repetitive_items(spark):
+    # The test items, of very few different words, are made up for the test.
+    rng = random.Random(26)
+
+    def babble(n_words: int) -> str:
+        return " ".join(rng.choices("abcde", [8, 4, 2, 1, 1], k=n_words))
+
+    def has_leaked(parts: list[str], text: str) -> bool:
+        shared = [n_shared(part, text) for part in parts]
+        return sum(shared) >= 12 or all(n / len(part.split()) >= 0.6 for n, part in zip(shared, parts) if part)
+
+    items = [(n, babble(rng.choice([1, 2, 3, 5, 9, 15, 30])), babble(rng.choice([0, 1, 2, 3, 7]))) for n in range(60)]
+    texts = [babble(rng.randrange(40)) for _ in range(300)]
+    found = ([item_id for item_id, *parts in items if has_leaked(parts, text)] for text in texts)
+    expected = {n: item_ids for n, item_ids in enumerate(found) if item_ids}
+    assert leaked_items(find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items))) == expected
+
+
+def test_the_weights_are_those_of_bm25(spark):
+    items = [(0, "a b a b a c", "a b"), (1, "a b d", "yes"), (2, "b d e f g h i j k l", "yes")]
+    counts = [Counter(it for part in parts for it in [*pairwise(part.split())] or [part]) for _, *parts in items]
+    spread, mean_length = Counter(term for own in counts for term in own), sum(map(Counter.total, counts)) / 3
+
+    def weight(term, own: Counter) -> float:
+        idf = math.log(1 + (3 - spread[term] + 0.5) / (spread[term] + 0.5))
+        return idf * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
+
+    weighed = weigh_items(frame(spark, ITEMS, items)).orderBy("item_id").collect()
+    for row, own in zip(weighed, counts, strict=True):
+        assert sorted(it.weight for it in row.postings) == pytest.approx(sorted(weight(term, own) for term in own))
+    # Six words of the last question make five pairs. They and the answer are lightest with the two shared terms.
+    assert weighed[2].threshold == pytest.approx(2 * weight("yes", counts[2]) + 4 * weight(("k", "l"), counts[2]))
+
+
+def test_only_what_is_retrieved_can_be_a_leak(spark):
+    # The test item is made up for the test.
+    listed = prose(random.Random(27), 60).split()
+    docs = documents(spark, [(size, " ".join(listed[:size])) for size in (12, 60)])
+    items = frame(spark, ITEMS, [(0, " ".join(listed), None)])
+    for min_score, expected in ((1, {12, 60}), (3, {60}), (1000, set())):
+        assert leaked_items(find_leaks(docs, items, LeakRules(min_score=min_score))).keys() == expected
+
+
 def test_odd_documents_and_items(spark):
     question, spaceless = "Which river runs through the old capital", "哪条河流经古都"
     rows = [(None, question), (1, None), (2, ""), (3, f"请问{spaceless}呢"), (4, question), (4, question), (5, "river")]
