@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapbars.llm import arrays
-from swapbars.llm.frames import settle, text_or_empty
+from swapbars.llm.frames import settle_and_measure, text_or_empty
 from swapbars.scale.joins import lookup_table
+from swapbars.scale.ordered import top_per_group
 from swapbars.scale.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -55,13 +56,29 @@ class LanguageModel:
         return code_lengths.asNondeterministic()(text)
 
 
-def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModel:
-    """Count the grams of all rows that have a ``text`` and a ``lang``, and build the trees.
+def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``lang, text`` of a bounded random sample of the distinct labelled texts, which are taken whole.
 
-    The model is broadcast, so it holds at most ``max_grams`` grams, and small languages leave their unused shares to
-    the larger ones. Only if all grams together are too many do the largest languages leave out their rarest ones.
-    Those still count in all shorter contexts, and their probability goes to the escape, so every gram that stays
-    costs exactly what it would cost in the full tree.
+    Each language gives at most ``max_rows`` texts, and no more than fit its equal share of ``max_bytes``. One whose
+    texts are all too long for that gives a single text. The choice depends on nothing but the texts and their labels.
+    """
+    texts = labelled.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("text").alias("draw"))
+    sizes, n_languages = settle_and_measure(
+        texts.select("lang", "draw", F.octet_length("text").alias("size")).distinct(), "size(collect_set(lang))"
+    )
+    share = max_bytes // max(n_languages, 1)
+    drawn = top_per_group(sizes, ["lang"], [F.greatest("size", F.lit(share)), "draw"], max_rows, "turn")
+    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("turn"))
+    chosen = drawn.withColumn("so_far", so_far).where(f"so_far <= {share} OR turn = 1").select("lang", "draw")
+    return texts.join(lookup_table(chosen), ["lang", "draw"], "semi").drop("draw").distinct()
+
+
+def train_languages(
+    labelled: DataFrame, order: int = 4, max_rows: int = 1000, max_bytes: int = 16 << 20
+) -> LanguageModel:
+    """Build the trees from a ``training_sample`` of the rows that have a ``text`` and a ``lang``.
+
+    The sample bounds the model, which is broadcast. The trees hold every gram of it, so their code lengths are exact.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be between 0 and 6")
@@ -75,10 +92,9 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts})
 
     with scratch_scope():
-        texts = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-        partial = texts.mapInArrow(count_grams, "lang string, gram long, n long")
-        longest = settle(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        table = _most_frequent(settle(_of_every_length(longest, order)), max_grams).toArrow().sort_by("gram")
+        sample = training_sample(labelled, max_rows, max_bytes)
+        longest = sample.mapInArrow(count_grams, "lang string, gram long, n long")
+        table = _of_every_length(longest, order).toArrow().sort_by("gram")
     languages = sorted(table["lang"].unique().to_pylist())
     trees = [_build_tree(table.filter(pc.equal(table["lang"], lang)), order) for lang in languages]
     return LanguageModel(languages, order, labelled.sparkSession.sparkContext.broadcast(trees))
@@ -136,22 +152,6 @@ def _of_every_length(longest: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to the lowest count at which they still fit its share."""
-    sizes = sorted(row["count"] for row in counts.groupBy("lang").count().collect())
-    # The smallest languages take what they need, and the others divide the rest.
-    share = max(((max_grams - sum(sizes[:n])) // (len(sizes) - n) for n in range(len(sizes))), default=0)
-    floors = (
-        counts.groupBy("lang", "n")
-        .count()
-        .withColumn("as_frequent", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n"))))
-        .where(F.col("as_frequent") <= share)
-        .groupBy("lang")
-        .agg(F.min("n").alias("floor"))
-    )
-    return counts.join(lookup_table(floors), "lang").where("n >= floor").drop("floor")
-
-
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte, and the texts' bounds. Each text is read as if line breaks came before it."""
     data, bounds = arrays.text_bytes(texts)

@@ -12,26 +12,34 @@ from pyspark.sql import functions as F
 
 from swapbars.llm import language_id, queries
 from tests.comparing import dicts, tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, rows_of
 
 SYLLABLES = {"north": "sk or un dt vä gr", "south": "la mé io ra ci ño"}
 
 
 def textbook_bits(training: list[str], text: str, order: int) -> float:
-    """Method C with exclusion, one byte at a time."""
+    return code(count(training, order), text, order)
+
 
-    def contexts_and_bytes(content: str):
-        padded = b"\n" * order + content.encode()
-        for place in range(order, len(padded)):
-            yield [padded[place - length : place] for length in range(order, -1, -1)], padded[place]
+def contexts_and_bytes(content: str, order: int):
+    padded = b"\n" * order + content.encode()
+    for place in range(order, len(padded)):
+        yield [padded[place - length : place] for length in range(order, -1, -1)], padded[place]
 
+
+def count(training, order: int) -> dict[bytes, Counter]:
     followers = defaultdict(Counter)
     for sample in training:
-        for contexts, byte in contexts_and_bytes(sample):
+        for contexts, byte in contexts_and_bytes(sample, order):
             for context in contexts:
                 followers[context][byte] += 1
+    return followers
+
+
+def code(followers: dict[bytes, Counter], text: str, order: int) -> float:
+    """Method C with exclusion, one byte at a time."""
     bits = 0.0
-    for contexts, byte in contexts_and_bytes(text):
+    for contexts, byte in contexts_and_bytes(text, order):
         excluded = set()
         for seen in (followers[context] for context in contexts if context in followers):
             total = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
@@ -102,43 +110,33 @@ def test_without_training_texts_every_language_is_undetermined(spark):
     assert tuples(verdicts) == [(1, "und", 0.0, None, False)]
 
 
-def test_a_pruned_model_stays_within_its_bound_and_still_tells_languages_apart(spark, labelled):
-    docs = documents(spark, labelled[:16])
-    pruned = language_id.train_languages(docs, max_grams=200)
-    assert 0 < sum(len(level["grams"]) for levels, _ in pruned.trees.value for level in levels) <= 200
-    predictions = language_id.identify_languages(docs, pruned)
-    assert tuples(predictions, "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
-
-
-def test_a_stray_label_prunes_nothing_while_all_grams_fit(spark, labelled):
-    def n_grams(trained) -> int:
-        return sum(len(level["grams"]) for levels, _ in trained.trees.value for level in levels)
-
-    docs = documents(spark, [*labelled, (99, "a", "stray")])
-    n_all = n_grams(language_id.train_languages(docs))
-    assert n_grams(language_id.train_languages(docs, max_grams=n_all)) == n_all
-
-
-def test_pruning_changes_no_cost_of_a_gram_that_stays_and_loses_no_probability(spark, labelled, model):
-    pruned = language_id.train_languages(documents(spark, labelled), max_grams=200)
-    for (levels, _), (full_levels, _) in zip(pruned.trees.value, model.trees.value, strict=True):
-        assert len(levels[-1]["grams"]) < len(full_levels[-1]["grams"])
-        for level, full in zip(levels, full_levels):
-            assert set(zip(level["grams"], level["bits"])) <= set(zip(full["grams"], full["bits"]))
-
-    texts = ["skor", *(f"skor{chr(byte)}" for byte in range(128))]
-    ascii_only = language_id.train_languages(documents(spark, [(1, "skor skorsk skun or", "x")] * 3), max_grams=12)
-    coded = documents(spark, enumerate(texts)).select("doc_id", ascii_only.code_lengths(F.col("text"))[0])
-    (_, opening), *longer = tuples(coded)
-    chances = [2 ** (opening - bits) for _, bits in longer]
-    # Each of the 128 bytes beyond ASCII is as new to the tree as the zero byte.
-    assert sum(chances) + 128 * chances[0] == pytest.approx(1)
-
-
-def test_a_language_whose_long_grams_are_all_rare_survives_pruning(spark, labelled):
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(3, 10**6), (100, 4500)])
+def test_a_larger_corpus_is_sampled_and_coded_exactly_for_that_sample(spark, labelled, max_rows, max_bytes):
     rng = random.Random(5)
-    signs = [chr(0x4E00 + number) for number in rng.sample(range(8000), 240)]
-    training = documents(spark, [*labelled, (20, "".join(signs[:120]), "signs")])
-    pruned = language_id.train_languages(training, order=6, max_grams=600)
-    verdicts = language_id.identify_languages(documents(spark, [(1, "".join(signs[120:]))]), pruned)
-    assert tuples(verdicts, "lang_pred", "kept") == [("signs", True)]
+    long = [(20 + n, prose(rng, 400 + 100 * n), "wordy") for n in range(2)]
+    docs = documents(spark, [*labelled, *long, *[labelled[0]] * 50])
+    sample = tuples(language_id.training_sample(docs, max_rows, max_bytes))
+    assert sample == tuples(language_id.training_sample(docs.repartition(5), max_rows, max_bytes))
+    training = {lang: [text for of, text in sample if of == lang] for lang in (*SYLLABLES, "wordy")}
+    for texts in training.values():
+        assert 0 < len(texts) == len(set(texts)) <= max_rows
+        assert len("".join(texts).encode()) <= max_bytes / 3 or texts == [long[0][1]]
+
+    trained = language_id.train_languages(docs, 4, max_rows, max_bytes)
+    for text, bits in documents(spark, labelled[:16]).select("text", trained.code_lengths(F.col("text"))).collect():
+        assert bits == pytest.approx([textbook_bits(texts, text, 4) for texts in training.values()])
+
+
+def test_the_predictions_for_the_sample_tables_equal_the_textbook_coder(spark, plain_or_odd_tables):
+    rows, training = rows_of(plain_or_odd_tables, "documents", "doc_id", "text", "lang"), defaultdict(set)
+    for doc_id, text, lang in rows:
+        if text and lang and zlib.crc32(str(doc_id).encode()) % 5:
+            training[lang].add(text)
+    found = tuples(queries.predicted_languages(spark, plain_or_odd_tables), "doc_id", "lang_pred", "score")
+    assert len(found) == len(rows)
+    texts, coders = {doc_id: text for doc_id, text, _ in rows}, {lang: count(its, 4) for lang, its in training.items()}
+    for doc_id, *predicted in found[::7]:
+        text = texts[doc_id] or ""
+        (fewest, best), *_ = coded = sorted((code(followers, text, 4), lang) for lang, followers in coders.items())
+        expected = [best, pytest.approx(1 / sum(2 ** (fewest - bits) for bits, _ in coded))]
+        assert predicted == (expected if any(map(str.isalpha, text)) else ["und", 0])
