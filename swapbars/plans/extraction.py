@@ -30,6 +30,8 @@ LOG_COUNTS = {
     "logs_failed": "count_if(reject_reason != 'unknown_dex')",
     "swaps_without_time": "count_if(reject_reason IS NULL AND block_ts IS NULL)",
 }
+# A small batch's time goes into opening a file in each of its folders, which several tasks should share.
+_PLANNING = {**SHARED_PARTITIONING, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def extraction(
         "reject_reason IS NULL AND is_stored IS NULL AS is_new",
         "is_stray" if held_topics else "false AS is_stray",
     )
-    with cached(judged, SHARED_PARTITIONING) as batch:
+    with cached(judged, _PLANNING) as batch:
         totals, swaps = _totals(batch), batch.where("is_new").selectExpr(*stores.swaps.columns)
         has_rejects = totals.logs_failed or totals.logs_of_unknown_dexes
         written, *_ = side_by_side(

@@ -91,7 +91,7 @@ class Table:
             routed = rows.selectExpr(*self.columns, f"{batch.number}L AS batch_no", *derived)
             # Rebalancing merges small partitions and splits large ones, so files get a sensible size.
             placed, written = routed if is_placed else routed.hint("rebalance", *self.partitions), Observation()
-            touched = f"collect_set(string({next(iter(self.partitions), 'NULL')}))"
+            touched = f"CAST(collect_set({next(iter(self.partitions), 'NULL')}) AS ARRAY<STRING>)"
             counted = placed.observe(written, *aliased(**tallies, touched=touched))
             ordered = counted.sortWithinPartitions(*self.partitions, *self.order) if self.order else counted
             writer = ordered.write.mode("append").partitionBy(*self.partitions)
