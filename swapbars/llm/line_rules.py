@@ -1,6 +1,7 @@
 """Line-first cleaning: rules remove single lines, and a document that loses too much of its text is rejected.
 
-Everything happens within a row, so there is no shuffle.
+Boilerplate is known in any language by where it stands: it is a line that opens or closes many different documents,
+or that a document has said before. Finding the former shuffles hashes of lines; all else happens within a row.
 """
 
 from __future__ import annotations
@@ -14,14 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapbars.functions import aliased
 from swapbars.llm import arrays, words
-from swapbars.llm.frames import text_or_empty
+from swapbars.llm.frames import settle, text_or_empty
+from swapbars.scale.joins import lookup_table
+from swapbars.scale.scratch import Slot, scratch_scope
 
 RULES = ("boilerplate", "navigation", "punctuation")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
+# Documents count as copies if their longest lines open with the same few characters. Some near copies differ even
+# there, so a line's documents must also be this varied.
+_BODY_CHARS = 24
+_MIN_VARIETY = 0.25
 _SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*+\s*+$"""
 _MENU_SEPARATOR = r"[|•·›]| [>»/] "
 _NOISE = rf"[{re.escape(_SYMBOLS)}!?]{{2,}}+"
@@ -44,6 +52,10 @@ class LineRules:
         "use cookies",
         "uses cookies",
     )
+    # The first and the last so many lines with a word are a document's edges.
+    edge_lines: int = 3
+    # A line fails at an edge if it is mostly found at edges, in this many documents that are not copies of each other.
+    min_documents: int = 5
     # A line fails if it is nothing but one of these labels.
     navigation: tuple[str, ...] = (
         "back to top",
@@ -66,7 +78,7 @@ class LineRules:
     min_words: int = 50
     max_repeat_percent: int = 50
 
-    def broken_rule(self, line: Column) -> Column:
+    def broken_rule(self, line: Column, recurs: Column) -> Column:
         """The first of ``RULES`` that the line breaks, or null. A blank line breaks none."""
         length = F.length(line)
         short = length <= self.short_line
@@ -77,7 +89,7 @@ class LineRules:
         label = short & line.rlike(rf"(?iU)^\W*+(?:{_any_of(self.navigation)})\W*+$")
         return (
             F.when(~line.rlike(words.WORD), None)
-            .when(short & line.rlike(f"(?iu){_any_of(self.boilerplate)}"), "boilerplate")
+            .when(recurs | (short & line.rlike(f"(?iu){_any_of(self.boilerplate)}")), "boilerplate")
             .when(label | dense(_MENU_SEPARATOR), "navigation")
             .when((short & ~line.rlike(_SENTENCE_END)) | dense(_NOISE), "punctuation")
         )
@@ -95,10 +107,13 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     ``clean_text``, which is empty for a null text.
     """
     text = text_or_empty()
-    count = F.arrow_udf(_count_texts, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
-    judged = F.transform(
-        F.split(text, "\n"), lambda line: F.struct(line.alias("text"), rules.broken_rule(line).alias("rule"))
-    )
+    fields = [*(f"{name} long" for name in COUNTS), "said_before array<boolean>"]
+    count = F.arrow_udf(_count_texts, ", ".join(fields)).asNondeterministic()
+
+    def judge(line: Column, place: Column) -> Column:
+        recurs = F.col("said_before")[place] | (F.find_in_set(place.cast("string"), "framing") > 0)
+        return F.struct(line.alias("text"), rules.broken_rule(line, recurs).alias("rule"))
+
     failing = F.filter("lines", lambda line: line.rule.isNotNull())
     passing = F.filter("lines", lambda line: line.rule.isNull())
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -110,8 +125,11 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         return F.size(F.filter("lines", lambda line: line.rule == rule)).cast("long").alias(f"n_{rule}_lines")
 
     return (
-        docs.select("doc_id", count(text).alias("counts"), judged.alias("lines"))
-        .select("doc_id", "counts.*", "lines")
+        docs.select("doc_id", text, F.xxhash64(text).alias("key"))
+        .join(_framing_lines(docs, rules), "key", "left")
+        .withColumn("counts", count("text"))
+        .select("*", "counts.*")
+        .withColumn("lines", F.transform(F.split("text", "\n"), judge))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
         .withColumn("lost_share", F.coalesce(F.try_divide(characters(failing), characters(F.col("lines"))), F.lit(0.0)))
         .select(
@@ -126,17 +144,46 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     )
 
 
+def _framing_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """By the hash of a text, the places of its headers and footers as a comma-separated list ``framing``."""
+    text, result = text_or_empty(), Slot()
+    placed = F.transform(F.split(text, "\n"), lambda line, place: F.struct(line.alias("text"), place.alias("place")))
+    longest = F.array_max(F.transform("lines", lambda it: F.struct(F.length(it.text), it.text.alias("text"))))
+    hashed = F.transform("lines", lambda it: F.struct(F.xxhash64(it.text).alias("line"), it.place.alias("place")))
+    with scratch_scope():
+        outlines = settle(
+            docs.select(F.xxhash64(text), F.filter(placed, lambda it: it.text.rlike(words.WORD)))
+            .toDF("key", "lines")
+            .select("key", F.xxhash64(F.substring(longest.text, 1, _BODY_CHARS)).alias("body"), hashed.alias("lines"))
+            .distinct()
+        )
+        lines = outlines.select("key", "body", F.size("lines").alias("size"), F.posexplode("lines")).selectExpr(
+            "key", "body", "col.*", f"least(pos, size - 1 - pos) < {rules.edge_lines} AS is_edge"
+        )
+        recurring = (
+            lines.groupBy("line", F.when(F.col("is_edge"), F.col("body")).alias("body"))
+            .count()
+            .groupBy("line")
+            .agg(*aliased(n_bodies="count(body)", n_edges="sum(nvl2(body, count, 0))", n_all="sum(count)"))
+            .where(f"2 * n_edges > n_all AND n_bodies >= greatest({rules.min_documents}, {_MIN_VARIETY} * n_edges)")
+        )
+        found = lines.where("is_edge").join(lookup_table(recurring.select("line")), "line")
+        return lookup_table(found.groupBy("key").agg(F.expr("listagg(string(place), ',') AS framing")), result)
+
+
 def _any_of(phrases: tuple[str, ...]) -> str:
     return "|".join(map(re.escape, phrases)) or "(?!)"
 
 
 def _count_texts(texts: pa.Array) -> pa.Array:
     blocks = [_count_block(*arrays.text_bytes(block)) for block in arrays.text_blocks(texts)]
-    return pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*blocks)], COUNTS)
+    *counts, said_before, n_lines = map(np.concatenate, zip(*blocks))
+    by_line = arrays.list_array(said_before, arrays.bounds_of(n_lines))
+    return pa.StructArray.from_arrays([*counts, by_line], [*COUNTS, "said_before"])
 
 
 def _count_block(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The ``COUNTS`` of each text."""
+    """The ``COUNTS`` of each text, which of all lines repeat an earlier one of their text, and the lines per text."""
 
     def per_text(positions: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(positions, bounds))
@@ -152,6 +199,9 @@ def _count_block(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
     line_starts, line_lengths = words.word_spans(data != ord("\n"), bounds)
     has_word = np.searchsorted(starts, line_starts) < np.searchsorted(starts, line_starts + line_lengths)
     lines = within_text(words.hash_spans(data, line_starts, line_lengths), per_text(line_starts))
+    again, breaks = line_starts[lines.duplicated().to_numpy() & has_word], np.flatnonzero(data == ord("\n"))
+    said_before = np.zeros(len(breaks) + len(bounds) - 1, bool)
+    said_before[np.searchsorted(breaks, again) + arrays.owners_of(per_text(again))] = True
 
     hashes, first_words, n_windows = words.hash_windows(
         words.hash_spans(data, starts, lengths), word_bounds, _REPEAT_WINDOW
@@ -164,6 +214,8 @@ def _count_block(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
         np.diff(word_bounds),
         np.diff(arrays.bounds_of(lengths)[word_bounds]) - continuation_bytes,
         per_text(np.flatnonzero(symbols)),
-        per_text(line_starts[lines.duplicated().to_numpy() & has_word]),
+        per_text(again),
         per_text(starts[repeated]),
+        said_before,
+        per_text(breaks) + 1,
     )

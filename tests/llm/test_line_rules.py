@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from swapbars.llm import queries
-from swapbars.llm.line_rules import COUNTS, RULES, clean_lines
+from swapbars.llm.line_rules import COUNTS, RULES, LineRules, clean_lines
 from tests.comparing import dicts, tuples
-from tests.llm.corpora import documents, in_order, prose, words_of
+from tests.llm.corpora import documents, in_order, prose, rows_of, words_of
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -23,6 +24,71 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_cleaning(rows) -> list[tuple]:
+    """``doc_id, kept``, the number of lines that break each rule, and the text that is left."""
+
+    def edges_of(lines: list[str]) -> set[int]:
+        places = [place for place, line in enumerate(lines) if words_of(line)]
+        return {*places[:3], *places[-3:]}
+
+    everywhere, bodies = Counter(), defaultdict(list)
+    for lines in (text.split("\n") for text in {text for _, text in rows if words_of(text)}):
+        everywhere.update(lines)
+        for place in edges_of(lines):
+            bodies[lines[place]].append(max((len(line), line) for line in lines if words_of(line))[1][:24])
+    framing = {it for it, of in bodies.items() if 2 * len(of) > everywhere[it] and len(set(of)) >= max(5, len(of) / 4)}
+
+    def broken_rule(line: str, recurs: bool) -> str | None:
+        is_short, dense = len(line) <= 200, max(2, len(line) / 40)
+        label = re.sub(r"^\W+|\W+$", "", line.lower())
+        if not words_of(line):
+            return None
+        if recurs or (is_short and any(phrase in line.lower() for phrase in LineRules.boilerplate)):
+            return "boilerplate"
+        if (is_short and label in LineRules.navigation) or len(re.findall("[|•·›]| [>»/] ", line)) >= dense:
+            return "navigation"
+        is_cut_off = is_short and not line.rstrip().rstrip("\"'”’»)]").endswith(tuple(".!?…:;。！？؟।"))
+        return "punctuation" if is_cut_off or len(re.findall("[#*$%&|<>!?]{2,}", line)) >= dense else None
+
+    def cleaned(text: str) -> tuple:
+        lines = text.split("\n")
+        recurring = {place for place in edges_of(lines) if lines[place] in framing}
+        broken = [broken_rule(line, place in recurring or line in lines[:place]) for place, line in enumerate(lines)]
+        left = [line for line, rule in zip(lines, broken) if not rule]
+        kept = not plain_counts(text)[-1] and 2 * len("".join(left)) >= len("".join(lines))
+        return kept, *map(broken.count, RULES), "\n".join(left)
+
+    return in_order((doc_id, *cleaned(text or "")) for doc_id, text in rows)
+
+
+def verdicts_of(result) -> list[tuple]:
+    return tuples(result, "doc_id", "kept", *(f"n_{rule}_lines" for rule in RULES), "clean_text")
+
+
+def test_footers_go_in_any_language_and_groups_of_copies_keep_their_lines(spark, either_strategy):
+    # The footers and the near copies are made up for the test.
+    rng = random.Random(7)
+    footers = ["Thanks for reading.", "Alle Angaben ohne Gewähr.", "Merci de votre visite.", "Gracias por su visita."]
+
+    def page(*middle: str) -> str:
+        return "\n".join(line or f"{prose(rng, 15)}." for line in ("", "", "", *middle, "", "", ""))
+
+    original = page()
+    texts = [f"{page()}\n\n{footer}" for footer in footers for _ in range(5)]
+    untouched = [page(footers[0]), *(f"Only four.\n{page('Yes.', '')}" for _ in range(4)), *[page()] * 30]
+    untouched += [*(f"{page()}\nYes." for _ in range(5)), page("Yes.")]
+    untouched += [original.replace(rng.choice(original.split()[:14]), prose(rng, 1)) for _ in range(200)]
+    rows = list(enumerate([*texts, *untouched, None, "Again.\n\nAgain.\n\nAgain."]))
+    found = verdicts_of(clean_lines(documents(spark, rows)))
+    assert found == plain_cleaning(rows)
+    assert [row[-1] for row in found] == [*(text.rpartition("\n")[0] for text in texts), *untouched, "", "Again.\n\n"]
+
+
+def test_the_lines_of_the_sample_tables_are_judged_as_by_brute_force(spark, plain_or_odd_tables):
+    expected = plain_cleaning(rows_of(plain_or_odd_tables, "documents", "doc_id", "text"))
+    assert verdicts_of(queries.cleaned_lines(spark, plain_or_odd_tables)) == expected
+
+
 def test_counts_of_odd_rows(spark):
     rng = random.Random(5)
     texts = [None, "", " \n\n \n", "a a a a", "a b c", "a b c", "x\r\nx\nx\r\n", "é😀 <b> #1", "w x\n" * 400_000]
