@@ -68,7 +68,7 @@ class OpenBuckets:
         return take_in_swaps(warehouse, self._stores, table, warehouse.scaled_pools(), save, extracted)
 
     def close(self) -> None:
-        """Stop the aggregation and let go of its state."""
+        """Stop the aggregation."""
         if self._query:
             self._query.stop()
 
@@ -114,7 +114,10 @@ class OpenBuckets:
         """Add trades to the state, and return the measures of the buckets that they fall in."""
         spark, self._changed, self._n_deliveries = self._stores.spark, None, self._n_deliveries + 1
         self._query = self._query or self._start(trades)
-        for number, file in enumerate(filesystem.glob(spark, f"{Slot().fill(trades)}/*.parquet")):
+        # Trades that move the watermark are delivered last, so that it cannot overtake the others.
+        held, moves_watermark = f"{new_folder(spark, 'trades')}/held", F.expr(f"{_START} > {self._newest}")
+        trades.withColumn("turn", moves_watermark.cast("int")).write.partitionBy("turn").parquet(held)
+        for number, file in enumerate(filesystem.glob(spark, f"{held}/turn=*/*.parquet")):
             filesystem.rename(spark, file, f"{self._folder}/feed/{self._n_deliveries}-{number}.parquet")
         # A wait can end on a look at the feed that began before the last file came; a second one cannot.
         for _ in range(2):
