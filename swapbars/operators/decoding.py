@@ -30,7 +30,7 @@ def pool_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
 
     Dexes share topics, so only the emitting address tells which dex a log belongs to. If a pool has no
     layout, all its logs are kept, so that decoding can report them. For logs that are stored ``with_scan_keys``, the
-    topics, and the addresses if they are few, reach the scan. Many addresses are left to Spark's runtime filters.
+    topics, and the addresses if they are few, reach the scan. Many addresses are left to the join.
     """
     keyed = logs.where(_scan_filter(pools)) if "topic0" in logs.columns else with_scan_keys(logs)
     joined = keyed.withColumn("pool_address", F.col("address")).join(pools, "pool_address")

@@ -1,7 +1,7 @@
 """The whole run into one flat folder of CSV files, under the names and by the rules that existing readers expect.
 
 Those rules are lossy: labels and symbols can clash, a swap is known by its hash and a bar by its digest. The stores of
-``full_run`` have none of these faults, and no file that a single task must write.
+``full_run`` have none of these faults, no file that a single task must write, and a quarantine for bad input.
 """
 
 from __future__ import annotations

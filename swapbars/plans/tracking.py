@@ -117,5 +117,5 @@ def _put_off(lists: dict[str, WaitList], swaps: DataFrame, pools: DataFrame) ->
     entries, counts = stage_and_measure(waiting.groupBy(*waiting.columns).count(), f"array({totals})")
     for (name, wait_list), count in zip(lists.items(), counts):
         if count:
-            wait_list.add(entries.where(f"{name} IS NOT NULL"))
+            wait_list.add(entries.where(f"{name} IS NOT NULL"), is_placed=True)
     return counts

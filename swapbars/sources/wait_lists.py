@@ -36,9 +36,9 @@ class WaitList:
         layout = {"partitions": {"bucket": bucket}, "order": [awaited], "tallies": {"entries": "NOT is_release"}}
         self.table, self._awaited = AppendOnlyTable(spark, path, f"{schema}, is_release BOOLEAN", **layout), awaited
 
-    def add(self, entries: DataFrame) -> int:
-        """Append entries, and return their number."""
-        return self.table.append(entries.withColumn("is_release", F.lit(False)))
+    def add(self, entries: DataFrame, is_placed: bool = False) -> int:
+        """Append entries, and return their number. Those that lie in few tasks need no shuffle."""
+        return self.table.append(entries.withColumn("is_release", F.lit(False)), is_placed)
 
     def buckets(self, among: Collection[int] | None = None) -> list[int]:
         """The buckets that have ever had an entry, of all or of some."""
