@@ -66,12 +66,13 @@ def calculate_bars(
     with scratch_scope():
         keeper = BarKeeper(warehouse, stores, spec, swaps.where(_IS_TRADE))
         census = take_census(keeper.on_grid(swaps), BAR_KEY, MAX_LIST_ROWS.of(stores.spark), _IS_TRADE, **counts)
-        observed = checked.observe(amounts, n_bad)
-        # Spark would run the observed scan several times for oversized buckets, and might drop it if no bar needs it.
-        scanned_once = stage(observed) if census.crowd or not census.totals["swaps_in_bars"] else observed
-        trades = with_volumes(with_flows(scanned_once.where(_IS_TRADE).fillna("0", list(ALL_AMOUNT_CELLS))))
+        # Spark repeats the scan for oversized buckets and may drop it if no bar needs it. Then the count needs its own.
+        is_scanned_once = census.crowd is None and census.totals["swaps_in_bars"] > 0
+        scanned = checked.observe(amounts, n_bad) if is_scanned_once else checked
+        trades = with_volumes(with_flows(scanned.where(_IS_TRADE).fillna("0", list(ALL_AMOUNT_CELLS))))
         keeper.save(keeper.summarize(keeper.on_grid(trades), census))
-    report = CalculationReport(**census.totals, **amounts.get)
+    counted = amounts.get if is_scanned_once else checked.agg(n_bad).first().asDict()
+    report = CalculationReport(**census.totals, **counted)
     log.info("%s", report)
     return report
 

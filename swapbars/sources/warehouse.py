@@ -25,12 +25,12 @@ _POOL_TABLES = frozenset({"pool_contracts", "protocols", "tokens"})
 
 
 class _PoolLookups:
-    """The pool tables without and with token fields, and the files that they were built from."""
+    """The pool tables without and with token fields, and the files or batches that they were built from."""
 
     def __init__(self) -> None:
         self.slots = {False: Slot(), True: Slot()}
         self.built: dict[bool, DataFrame] = {}
-        self.files: list[set[object]] = []
+        self.files: list[object] = []
         self.version = 0
 
 
@@ -100,7 +100,7 @@ class Warehouse:
         """Look at the folder anew, to see the files that came since. Returns a number that rises when pools change."""
         self._read.cache_clear()
         files = [
-            {*filesystem.describe_files(self.spark, table.path), table.log.last().number}
+            table.log.last().number or filesystem.describe_files(self.spark, table.path)
             for table in (fetched_table(self.spark, self.folder, name) for name in sorted(_POOL_TABLES))
         ]
         if files != self._pools.files:
