@@ -21,6 +21,10 @@ _BSD_DISCLAIMER = (
     "indirect, incidental, special, exemplary, or consequential damages."
 )
 
+# Terms that tell a licence from its other versions and its siblings, which need not have templates of their own, and
+# its name from a common word or an institute.
+DECISIVE_TERM = r"[1-9][0-9.]*|gnu \w+|identifier \w+|(?:mit|isc) license"
+
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
@@ -28,8 +32,11 @@ NAMES = {
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
     "ISC": ("ISC License",),

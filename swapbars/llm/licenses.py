@@ -3,25 +3,25 @@
 Passages that may declare a licence are compared with templates by the cosine of sparse TF-IDF vectors of their words
 and word pairs. A file that declares nothing inherits from the nearest directory above it that has a licence file.
 
-A term's rarity is measured among texts on licensing: the templates and all passages with a ``CUE``. Which passages are
-compared does not depend on cues. One is skipped only if the terms that it lacks put every template out of its reach.
+A term's rarity is measured among the licences of the templates, so what a file declares does not depend on the other
+files. A passage is skipped only if the terms that it lacks put every template out of its reach.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapbars.llm.frames import settle, settle_and_measure, text_or_empty
-from swapbars.llm.license_templates import TEMPLATES
+from swapbars.llm.frames import settle, shuffle_tasks, text_or_empty
+from swapbars.llm.license_templates import DECISIVE_TERM, TEMPLATES
 from swapbars.scale.joins import attach_summary, lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope
 
 UNRECOGNISED = "NOASSERTION"
-CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribut"
 
 _FAMILY = r"(?:mit|isc|bsd|apache|mpl|[al]?gpl)v?[0-9]*"
 # Such as LICENSE-APACHE-2.0.txt, MIT-LICENSE or COPYING.LESSER, but no source file such as license_utils.py.
@@ -33,10 +33,15 @@ _BLOCK_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
 _DOCSTRING = r"(?s)(\"{3}|'{3}).*?\1"
 _COMMENT_LINES = r"(?m)^(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 _BLANK_LINE = r"\n\s*\n"
-_TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)?"
+_TERM = r"\p{L}++|[0-9]++(?:\.[1-9][0-9]*+)?"
 
-# Rows ``term, df``, and the number of texts among which these were counted.
-_Rarity = tuple[DataFrame, int]
+# A term that no template has, such as a copyright holder's name, weighs as little as one that all licences have.
+_UNKNOWN_IDF = math.log(2)
+# A licence file speaks in its heading, its closing words and passages that are a large share of it, if a template has
+# as large a share of their terms.
+_HEADING_CHARS = 400
+_CLOSING_CHARS = 200
+_LARGE_SHARE = 0.25
 
 
 def scan_licenses(
@@ -45,11 +50,13 @@ def scan_licenses(
     """The licence of each row ``doc_id, path, text``, given pairs of a licence's identifier and a wording.
 
     A file's own ``license`` is that of its best-supported passage, so a whole licence text outweighs the "all rights
-    reserved" above it; ties go to the first identifier. Its ``origin`` is ``header`` or ``license_file``, or else
-    ``inherited`` from the directory in ``inherited_from``, where "" is the root. Several licence files in one directory
-    give all their licences joined by AND. One that matches no template gives ``NOASSERTION``, and still hides the
-    licences above it. A file without a path inherits nothing, one without text can only inherit, and where nothing
-    applies all these columns are null.
+    reserved" above it; ties go to the first identifier. A passage must have a template's decisive terms, such as its
+    version. A licence file is judged by its ends and its bulk, since its clauses often name other licences.
+
+    The ``origin`` is ``header`` or ``license_file``, or else ``inherited`` from the directory in ``inherited_from``,
+    where "" is the root. Several licence files in one directory give all their licences joined by AND. One that matches
+    no template gives ``NOASSERTION``, and still hides the licences above it. A file without a path inherits nothing,
+    one without text can only inherit, and where nothing applies all these columns are null.
 
     Returns ``doc_id, path, license, origin, similarity, inherited_from``.
     """
@@ -57,22 +64,17 @@ def scan_licenses(
     with scratch_scope():
         is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
         folders = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda name: ~name.isin("", "."))
-        known = files.sparkSession.createDataFrame(list(templates), "license string, text string")
-        on_licensing = _passages(text_or_empty(), is_license_file, lambda part: part.rlike(CUE))
-        rarity = _rarity(files.select(F.explode(on_licensing).alias("text")).union(known.select("text")))
-        by_term = _template_vectors(known, rarity)
-        within_reach = _within_reach(by_term, min_similarity)
+        by_term = _template_vectors(files.sparkSession.createDataFrame(list(templates), "license string, text string"))
         listed = settle(
             files.select(
                 "doc_id",
                 "path",
                 F.array_join(folders, "/").alias("folder"),
                 is_license_file.alias("is_license_file"),
-                _passages(text_or_empty(), is_license_file, within_reach).alias("passages"),
-            ).withColumn("wording", F.md5(F.to_json("passages")))
+                _passages(text_or_empty(), is_license_file, _within_reach(by_term, min_similarity)).alias("passages"),
+            ).withColumn("wording", F.xxhash64("passages", "is_license_file"))
         )
-        declared = _declared(listed, by_term, rarity, min_similarity)
-        own = settle(listed.drop("passages").join(declared, "wording", "left"))
+        own = settle(listed.drop("passages").join(_declared(listed, by_term, min_similarity), "wording", "left"))
         origin = (
             F.when(F.col("is_license_file"), "license_file")
             .when(F.col("own").isNotNull(), "header")
@@ -103,7 +105,14 @@ def _passages(text: Column, is_license_file: Column, wanted: Callable[[Column],
         *(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_BLOCK_COMMENT, _DOCSTRING, _COMMENT_LINES)),
         F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    return F.when(wanted(text), F.filter(F.array_distinct(parts), wanted)).otherwise(F.array())
+
+    def speaks_for_file(part: Column) -> Column:
+        is_large = F.octet_length(part) >= _LARGE_SHARE * F.octet_length(text)
+        heading, closing = F.left(text, F.length(part) + _HEADING_CHARS), F.right(text, F.lit(_CLOSING_CHARS))
+        return ~is_license_file | is_large | heading.contains(part) | closing.contains(part)
+
+    chosen = F.filter(F.array_distinct(parts), lambda part: speaks_for_file(part) & wanted(part))
+    return F.when(wanted(text), chosen).otherwise(F.array())
 
 
 def _words(text: Column) -> Column:
@@ -115,89 +124,106 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-def _template_vectors(known: DataFrame, rarity: _Rarity) -> DataFrame:
-    names = known.select(F.md5("text").alias("passage"), "license").distinct()
-    columns = "term", "license", "passage AS template", "weight AS template_weight", "norm AS template_norm", "df"
-    return lookup_table(_unit_vectors(known, rarity).join(names, "passage").selectExpr(*columns))
+def _template_vectors(known: DataFrame) -> DataFrame:
+    """``template, license, term, idf, weight, norm, n_decisive``: vectors of length 1, and their length before."""
+    named = known.distinct().select(F.xxhash64("license", "text").alias("template"), "license", "text")
+    terms = named.select("template", "license", F.explode(_terms(_words(F.col("text")))).alias("term"))
+    spread = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    raw, template = (1 + F.log("count")) * F.col("idf"), Window.partitionBy("template")
+    return lookup_table(
+        terms.groupBy(*terms.columns)
+        .count()
+        .withColumn("idf", F.log1p(known.select("license").distinct().count() / spread))
+        .withColumn("is_decisive", F.col("term").rlike(rf"\A(?:{DECISIVE_TERM})\z"))
+        .withColumn("n_decisive", F.count_if("is_decisive").over(template))
+        .withColumn("norm", F.sqrt(F.sum(raw * raw).over(template)))
+        .withColumn("weight", raw / F.col("norm"))
+        .drop("count")
+    )
 
 
 def _within_reach(by_term: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
     """A test of texts that passes every one which can reach ``min_similarity`` with a template.
 
-    A cosine is at most the length of the part of the template's vector that the text has terms for.
+    A cosine is at most the length of the part of the template's vector that the text has terms for. A text can have a
+    pair only if it has the longer word of it, so that word is credited with the pair, and no pairs need be formed.
     """
     # The margin is wider than the rounding of similarities.
     least_square = max(min_similarity - 1e-6, 0) ** 2
-    # A template's first terms fall short even together, so a text needs one of its others, the keys. Words that any
-    # text may have come first, which makes the keys rare and a quick way to rule texts out.
-    term = F.col("term")
-    in_turn = Window.partitionBy("template").orderBy(term.contains(" "), term.rlike(CUE), F.desc("df"), term)
-    squared = by_term.select("term", "template", "df", (F.col("template_weight") ** 2).alias("square")).distinct()
-    rows = squared.withColumn("is_key", F.sum("square").over(in_turn) >= least_square).orderBy(F.desc("df")).collect()
-    numbers = {template: number for number, template in enumerate({row.template for row in rows})}
-    squares, keys = {row.term: [0.0] * len(numbers) for row in rows}, {row.term for row in rows if row.is_key}
+    longer_word = F.array_max(F.transform(F.split("term", " "), lambda it: F.struct(F.length(it), it.alias("word"))))
+    # A template starts with a debt of 1 per decisive term, which only that term can pay.
+    square = F.expr("sum(weight * weight + int(is_decisive)) AS square")
+    credited = by_term.groupBy("template", "n_decisive", longer_word.word.alias("word")).agg(square)
+    # A template's first words fall short even together, so a text needs one of its others, the keys. Short words,
+    # which any text may have, come first and decisive ones last. So keys are rare and quickly rule texts out.
+    in_turn = Window.partitionBy("template").orderBy(F.col("square") > 1, F.length("word"), "word")
+    rows = credited.withColumn("is_key", F.sum("square").over(in_turn) - F.col("n_decisive") >= least_square).collect()
+    debts = {row.template: -float(row.n_decisive) for row in rows}
+    numbers = {template: number for number, template in enumerate(debts)}
+    squares, keys = {row.word: [0.0] * len(numbers) for row in rows}, {row.word for row in rows if row.is_key}
     for row in rows:
-        squares[row.term][numbers[row.template]] = row.square
+        squares[row.word][numbers[row.template]] = row.square
     squares_of = F.from_json(F.lit(json.dumps(squares)), "map<string, array<double>>")
 
-    def are_enough(shared: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0.0), len(numbers))
-        sums = F.aggregate(F.array_distinct(shared), zeros, lambda sums, it: F.zip_with(sums, squares_of[it], _add))
-        return F.exists(shared, lambda it: it.isin(keys)) & (F.array_max(sums) >= least_square)
-
-    def shared_terms(words: Column) -> Column:
-        return F.filter(_terms(words), lambda it: it.isin(list(squares)))
+    def are_enough(words: Column) -> Column:
+        shared = F.array_distinct(F.filter(words, lambda it: it.isin(list(squares))))
+        sums = F.aggregate(shared, F.lit(list(debts.values())), lambda sums, it: F.zip_with(sums, squares_of[it], _add))
+        return F.exists(words, lambda it: it.isin(keys)) & (F.array_max(sums) >= least_square)
 
-    # Arrays of one element make each step a variable, which is computed once.
-    return lambda text: F.exists(F.transform(F.array(_words(text)), shared_terms), are_enough)
+    # An array of one element makes the words a variable, which is computed once.
+    return lambda text: F.exists(F.array(_words(text)), are_enough)
 
 
 def _add(one: Column, two: Column) -> Column:
     return one + two
 
 
-def _declared(listed: DataFrame, by_term: DataFrame, rarity: _Rarity, min_similarity: float) -> DataFrame:
-    """For each ``wording``, a file's list of passages, the licence that it declares. Equal passages are scored once."""
-    uses = settle(listed.select("wording", F.explode("passages").alias("text")).distinct())
-    passage, vectors = F.md5("text").alias("passage"), _unit_vectors(uses, rarity)
+def _declared(listed: DataFrame, by_term: DataFrame, min_similarity: float) -> DataFrame:
+    """For each ``wording``, a file's list of passages, the licence that it declares. Equal lists are scored once."""
+    passages = listed.select("wording", "is_license_file", F.posexplode("passages").alias("place", "text")).distinct()
     # Rounding keeps the order of summing from deciding ties.
-    cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
-    nearest = (
-        vectors.join(by_term, "term")
-        .groupBy("passage", "license", "template")
-        .agg(cosine.alias("similarity"), F.round(cosine * F.max("template_norm"), 6).alias("support"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage")
-        .agg(F.min(F.struct(-F.col("similarity"), "license", "similarity", "support")).alias("best"))
-    )
+    cosine = F.round(F.sum(F.col("own_weight") * F.col("weight")), 9)
+    # Dealt out by wording, the passages meet their templates and all three aggregates without another shuffle.
     return settle(
-        attach_summary(uses.select("wording", passage), nearest, ["passage"])
+        _unit_vectors(passages.repartition(shuffle_tasks(listed), "wording"), by_term)
+        .join(by_term, "term")
+        .groupBy("wording", "place", "license", "template", "norm", "n_decisive", "n_needed")
+        .agg(cosine.alias("similarity"), F.expr("count_if(is_decisive) = n_decisive AND count(*) >= n_needed AS fits"))
+        .where((F.col("similarity") >= min_similarity) & F.col("fits"))
+        .withColumn("support", F.round(F.col("similarity") * F.col("norm"), 6))
+        .groupBy("wording", "place")
+        .agg(F.min(F.struct(-F.col("similarity"), "license", "similarity", "support")).alias("best"))
         .groupBy("wording")
         .agg(F.min(F.struct(-F.col("best.support"), "best.license", "best.similarity")).alias("own"))
     )
 
 
-def _rarity(texts: DataFrame) -> _Rarity:
-    worded = texts.distinct().select(_words(F.col("text")).alias("words"))
-    worded, n_texts = settle_and_measure(worded, "count(*)")
-    terms = worded.select(F.explode(F.array_distinct(_terms(F.col("words")))).alias("term"))
-    return settle(terms.groupBy("term").agg(F.count("*").alias("df"))), n_texts
-
+def _unit_vectors(passages: DataFrame, by_term: DataFrame) -> DataFrame:
+    """Each passage's vector of length 1 as ``term, own_weight``, and the ``n_needed`` terms a template must share.
 
-def _unit_vectors(texts: DataFrame, rarity: _Rarity) -> DataFrame:
-    """``passage, term, df, weight, norm``: TF-IDF vectors of length 1, and their length before scaling.
-
-    A term that no text on licensing has is as rare as one that a single text has.
+    A passage's terms are counted and its length is summed within its row, so none of them is shuffled.
     """
-    spread, n_texts = rarity
-    distinct = texts.select("text").distinct()
-    worded = distinct.select(F.md5("text").alias("passage"), _words(F.col("text")).alias("words"))
-    terms = worded.select("passage", F.explode(_terms(F.col("words"))).alias("term"))
-    counts = terms.groupBy("passage", "term").agg(F.count("*").alias("tf"))
-    raw = (1 + F.log("tf")) * F.log((n_texts + 1) / F.col("df"))
-    weighted = settle(counts.join(spread, "term", "left").fillna({"df": 1}).withColumn("raw", raw))
-    norms = weighted.groupBy("passage").agg(F.expr("sqrt(sum(raw * raw)) AS norm"))
-    return weighted.join(norms, "passage").selectExpr("passage", "term", "df", "raw / norm AS weight", "norm")
+    known = dict(by_term.select("term", "idf").collect())
+    idf_of = F.from_json(F.lit(json.dumps(known)), "map<string, double>")
+    terms, stops = F.col("terms"), F.col("stops")
+    run_stops = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1))
+
+    def weighted(stop: Column, run: Column) -> Column:
+        term, count = terms[stop - 1], stop - F.coalesce(F.get(stops, run - 1), F.lit(0))
+        # Spark searches a map from end to end, so a set is asked first.
+        idf = F.when(term.isin(list(known)), idf_of[term]).otherwise(_UNKNOWN_IDF)
+        return F.struct(term.alias("term"), ((1 + F.log(count)) * idf).alias("raw"))
+
+    # The generators keep later filters from being pushed below the arrays, which would remake them for every term.
+    return (
+        passages.withColumn("terms", F.explode(F.array(F.sort_array(_terms(_words(F.col("text")))))))
+        .withColumn("stops", F.explode(F.array(F.array_compact(run_stops))))
+        .withColumn("vector", F.transform(stops, weighted))
+        .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, it: total + it.raw * it.raw)))
+        .withColumn("n_needed", F.when(F.col("is_license_file"), _LARGE_SHARE * F.size("vector")).otherwise(0))
+        .select("wording", "place", "n_needed", "length", F.inline_outer("vector"))
+        .selectExpr("wording", "place", "n_needed", "term", "raw / length AS own_weight")
+    )
 
 
 def _inherited(own: DataFrame) -> DataFrame:

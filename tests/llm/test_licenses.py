@@ -6,12 +6,14 @@ import math
 import random
 import re
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from swapbars.llm.license_templates import TEMPLATES, TEXTS
+from swapbars.llm.license_templates import DECISIVE_TERM, TEMPLATES, TEXTS
 from swapbars.llm.licenses import scan_licenses
 from tests.comparing import tuples
 from tests.llm.corpora import documents, prose
@@ -37,6 +39,9 @@ def test_similar_licences_are_told_apart_in_any_kind_of_comment(spark):
         ("MIT", f"{prose(random.Random(22), 100_000)}\n" + "# note\n" * 20_000 + "\nRELEASED UNDER THE MIT LICENSE."),
         (None, "He lost his driving license under the bridge."),
         (None, "Permission denied."),
+        (None, "Mit."),
+        (None, "At the MIT Media Lab"),
+        ("MIT", "MIT License"),
     ]
     found = scan_licenses(files(spark, [(n, f"file{n}", text) for n, (_, text) in enumerate(texts)]))
     assert tuples(found, "doc_id", "license") == [(n, spdx_id) for n, (spdx_id, _) in enumerate(texts)]
@@ -51,25 +56,100 @@ def test_every_template_is_found_as_a_plain_header_and_as_a_docstring(spark):
     assert tuples(found, "doc_id", "license") == [(n, spdx_id) for n, (spdx_id, _) in enumerate(texts)]
 
 
-def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    notice = "This code, this code too, is released under the MIT License"
-
-    def terms(text: str) -> Counter:
-        words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
-        return Counter([*words, *pairwise(words)])
-
-    counted = {text: terms(text) for text in {notice, *(text for _, text in TEMPLATES)}}
-    spread = Counter(term for counts in counted.values() for term in counts)
-    idf = {term: math.log((len(counted) + 1) / n) for term, n in spread.items()}
-
-    def unit_vector(text: str) -> dict:
-        raw = {term: (1 + math.log(n)) * idf[term] for term, n in counted[text].items()}
-        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
-
-    own = unit_vector(notice)
-    best = max(sum(weight * own.get(term, 0) for term, weight in unit_vector(text).items()) for _, text in TEMPLATES)
-    found = scan_licenses(files(spark, [(1, "a", notice)]), min_similarity=0.1)
-    assert tuples(found, "license", "similarity") == [("MIT", pytest.approx(best))]
+def terms_of(text: str) -> Counter:
+    words = re.findall(r"[^\W\d_]+|[0-9]+(?:\.[1-9][0-9]*)?", text.lower())
+    return Counter([*words, *map(" ".join, pairwise(words))])
+
+
+SPREAD = Counter(term for _, term in {(spdx_id, term) for spdx_id, text in TEMPLATES for term in terms_of(text)})
+
+
+@cache
+def vector_of(text: str) -> dict[str, float]:
+    n_licences = len(dict(TEMPLATES))
+    counts = terms_of(text).items()
+    return {term: (1 + math.log(n)) * math.log(1 + n_licences / SPREAD.get(term, n_licences)) for term, n in counts}
+
+
+def plain_declaration(text: str, is_license_file: bool) -> tuple[str | None, float | None]:
+    """Every passage against every template."""
+    parts = [*text.split("\n"), *re.split(r"\n\s*\n", text), *re.findall(r"(?m)^(?:#.*\n?)+", text)]
+    if is_license_file:
+        parts = [it for it in (*parts, text) if text.index(it) <= 400 or it in text[-200:] or 4 * len(it) >= len(text)]
+    nearest = []
+    for own in map(vector_of, parts):
+        matches = []
+        for spdx_id, known in ((spdx_id, vector_of(wording)) for spdx_id, wording in TEMPLATES):
+            support = sum(weight * own.get(term, 0) for term, weight in known.items()) / math.hypot(*own.values(), 1e-9)
+            cosine = round(support / math.hypot(*known.values()), 9)
+            covers = not is_license_file or 4 * len(own.keys() & known.keys()) >= len(own)
+            if cosine >= 0.55 and covers and all(term in own for term in known if re.fullmatch(DECISIVE_TERM, term)):
+                matches.append((-cosine, spdx_id, round(support, 6)))
+        nearest += [(-support, spdx_id, -cosine) for cosine, spdx_id, support in sorted(matches)[:1]]
+    return min(nearest)[1:] if nearest else (None, None)
+
+
+def test_a_tree_of_many_files_equals_brute_force(spark):
+    # The tree and its damaged notices are made up for the test.
+    rng, rows = random.Random(24), []
+    for n in range(400):
+        loss = rng.choice([0, 0.1, 0.3, 0.5, 1, 1])
+        notice = textwrap.fill(" ".join(word for word in rng.choice(TEMPLATES[:60])[1].split() if rng.random() >= loss))
+        notice = textwrap.indent(notice, rng.choice(["", "# "]))
+        text = f"{prose(rng, rng.choice([0, 90]))}\n\n{notice}\n{prose(rng, 9)}"
+        rows.append((n, "/".join([*rng.choices("abc", k=rng.randint(1, 4)), f"f{n}" if n % 9 else "LICENSE"]), text))
+    rows.append((400, "elsewhere/f", prose(rng, 9)))
+    own = {n: plain_declaration(text, path.endswith("LICENSE")) for n, path, text in rows}
+    declared = defaultdict(set)
+    for n, path, _ in rows[::9]:
+        declared[path.rpartition("/")[0]].add(own[n][0] or "NOASSERTION")
+
+    def expected(n: int, path: str) -> tuple:
+        if path.endswith("LICENSE"):
+            return n, own[n][0] or "NOASSERTION", "license_file", None
+        if own[n][0]:
+            return n, own[n][0], "header", None
+        nearest = max((folder for folder in declared if path.startswith(f"{folder}/")), key=len, default=None)
+        return n, nearest and " AND ".join(sorted(declared[nearest])), nearest and "inherited", nearest
+
+    found = scan_licenses(files(spark, rows))
+    assert tuples(found, "doc_id", "license", "origin", "inherited_from") == [expected(*row[:2]) for row in rows]
+    assert len(set(tuples(found, "origin"))) == 4
+    for n, similarity in tuples(found.where("origin != 'inherited'"), "doc_id", "similarity"):
+        assert similarity == pytest.approx(own[n][1])
+
+
+def test_a_header_keeps_its_licence_however_many_files_have_one_like_it(spark):
+    # The copyright holders are made up for the test.
+    rng, header = random.Random(25), "// Copyright {}. Licensed under the Apache License, Version 2.0.\nint x;"
+    rows = [(n, f"file{n}.c", header.format(prose(rng, 3))) for n in range(2000)]
+    scans = [tuples(scan_licenses(files(spark, rows[:n])), "doc_id", "license", "similarity") for n in (1, 20, 2000)]
+    assert all(scan == scans[-1][: len(scan)] for scan in scans) and {row[1] for row in scans[-1]} == {"Apache-2.0"}
+
+
+def test_a_licence_file_without_a_template_takes_no_other_licence(spark):
+    # The licence files are made up for the test.
+    clauses = "\n\n".join(prose(random.Random(n), 60) for n in range(20))
+    texts = {
+        f"Mozilla Public License\nVersion 1.1\n\n{clauses}": "NOASSERTION",
+        f"Mozilla Public License\nVersion 2.0\n\n{clauses}\n\n{TEXTS['GPL-2.0']}": "MPL-2.0",
+        f"Our Own Terms\n\n{clauses}\n\n{TEXTS['Apache-2.0']}": "NOASSERTION",
+        TEXTS["GPL-2.0"].replace("GNU General", "GNU Library General"): "NOASSERTION",
+        TEXTS["GPL-2.0"].replace("version 2", "version 1"): "NOASSERTION",
+    }
+    found = scan_licenses(files(spark, [(n, f"{n}/LICENSE", text) for n, text in enumerate(texts)]))
+    assert tuples(found, "doc_id", "license") == list(enumerate(texts.values()))
+
+
+def test_the_whole_licence_texts_that_debian_ships(spark):
+    known = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    known |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    known |= dict.fromkeys(("Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"), "NOASSERTION")
+    paths = [Path("/usr/share/common-licenses", name) for name in known]
+    if not all(map(Path.exists, paths)):
+        pytest.skip("this system has no such licence texts")
+    found = scan_licenses(files(spark, [(n, f"{n}/COPYING", path.read_text()) for n, path in enumerate(paths)]))
+    assert tuples(found, "doc_id", "license") == list(enumerate(known.values()))
 
 
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
