@@ -111,8 +111,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pc.utf8_lower(texts), r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pM\pN]", r" \1 "
     )
     data, bounds = arrays.text_bytes(spaced)
-    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    return words.hash_words(data, bounds, in_word)
+    return words.hash_words(data, bounds, words.letter_or_digit(data))
 
 
 def weigh_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -11,41 +11,46 @@ never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapbars.llm import arrays, words
 from swapbars.llm.frames import settle_and_measure, text_or_empty
-from swapbars.llm.selection import long_array, rank_smallest
-from swapbars.llm.words import without_capitals
+from swapbars.llm.selection import rank_smallest
 
 UNITS_PER_NAT = 1000
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+_SUMS = ("n_words", "n_features", "total")
 
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """Features: all runs of up to ``max_words`` words, joined by spaces and hashed into ``n_buckets``."""
+    """Features: all runs of up to ``max_words`` words, joined by spaces and hashed into ``n_buckets`` by CRC-32.
+
+    A word is a run of digits, letters and anything beyond ASCII, with A to Z in lower case.
+    """
 
     max_words: int = 2
     n_buckets: int = 10_000
 
-    def of(self, texts: DataFrame, *kept: Column) -> DataFrame:
-        """The ``kept`` columns, and each text's ``n_words`` and the ``buckets`` of its features, repeats included."""
-        worded = texts.select(*kept, F.regexp_extract_all(without_capitals(text_or_empty()), F.lit(_WORD), 0))
-        *names, _ = worded.columns
-        runs = (self._buckets(F.col("words"), size) for size in range(1, self.max_words + 1))
-        return worded.toDF(*names, "words").select(
-            *names, F.size("words").alias("n_words"), F.concat(*runs).alias("buckets")
-        )
-
     def histogram(self, texts: DataFrame) -> list[int]:
-        """How many features of all the texts fall into each bucket."""
-        # Unlike the inner generator, the outer one gets no filter that would compute the features a second time.
-        counts = dict(self.of(texts).select(F.explode_outer("buckets")).groupBy("col").count().collect())
-        return [counts.get(bucket, 0) for bucket in range(self.n_buckets)]
+        """How many features of all the texts fall into each bucket. Each task sums its own before any is shuffled."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(self.n_buckets, np.int64)
+            for block in arrays.row_blocks(batches):
+                for buckets, _ in self._runs(block["text"]):
+                    counts += np.bincount(buckets, minlength=self.n_buckets)
+            yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+        per_task = texts.select(text_or_empty()).mapInArrow(count, "bucket long, n long")
+        totals = dict(per_task.groupBy("bucket").sum("n").collect())
+        return [totals.get(bucket, 0) for bucket in range(self.n_buckets)]
 
     def gains(self, docs: DataFrame, target: DataFrame) -> list[int]:
         """Each bucket's gain. Every bucket counts one feature more than it has, so none is impossible."""
@@ -54,12 +59,38 @@ class HashedNgrams:
         ratios = ((t + 1) * n_source / ((s + 1) * n_wanted) for s, t in zip(source, wanted))
         return [math.floor(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios]
 
-    def _buckets(self, words: Column, size: int) -> Column:
-        def bucket(first: Column, place: Column) -> Column:
-            run = F.concat_ws(" ", first, *(words[place + step] for step in range(1, size))) if size > 1 else first
-            return (F.crc32(run) % self.n_buckets).cast("int")
-
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0))), bucket)
+    def sums(self, text: Column, gains: Sequence[int]) -> Column:
+        """A struct of the text's ``n_words``, its ``n_features``, and the ``total`` of their gains."""
+        by_bucket = np.array(gains, np.int64)
+
+        def of_block(texts: pa.Array) -> tuple[np.ndarray, ...]:
+            buckets, counts = zip(*self._runs(texts))
+            totals = (np.diff(arrays.bounds_of(by_bucket[it])[arrays.bounds_of(n)]) for it, n in zip(buckets, counts))
+            return counts[0], sum(counts), sum(totals)
+
+        @F.arrow_udf(", ".join(f"{name} long" for name in _SUMS))
+        def sums(texts: pa.Array) -> pa.Array:
+            blocks = map(of_block, arrays.text_blocks(texts))
+            return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*blocks))), _SUMS)
+
+        # Marked so that the optimizer does not repeat the call for each use of its result.
+        return sums.asNondeterministic()(text)
+
+    def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of one word, of two and so on: their buckets, text after text, and their number by text."""
+        data, bounds = arrays.text_bytes(texts)
+        data = words.ascii_lower(data)
+        in_word = words.letter_or_digit(data)
+        starts, lengths = words.word_spans(in_word, bounds)
+        word_bounds = np.searchsorted(starts, bounds)
+        # With a space before every word, a run's checksum is that of the run one word shorter, carried on.
+        spaced = np.where(in_word, data, np.uint8(ord(" ")))
+        checksums = words.continue_crc32(np.zeros(len(starts), np.uint32), spaced, starts, lengths)
+        for n_more in range(self.max_words):
+            if n_more:
+                checksums = words.continue_crc32(checksums[:-1], spaced, starts[n_more:] - 1, lengths[n_more:] + 1)
+            n_runs = np.maximum(np.diff(word_bounds) - n_more, 0)
+            yield checksums[arrays.ranges(word_bounds[:-1], n_runs)] % self.n_buckets, n_runs
 
 
 def resample(
@@ -80,12 +111,11 @@ def resample(
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100")
-    gains, doc_id, n_features = long_array(features.gains(docs, target)), F.col("doc_id"), F.col("n_features")
-    total = F.aggregate("buckets", F.lit(0).cast("long"), lambda so_far, bucket: so_far + gains[bucket])
+    doc_id, n_features = F.col("doc_id"), F.col("n_features")
     order = [-F.col("score"), doc_id.isNull().cast("long"), F.coalesce(doc_id, F.lit(0)), -n_features]
     scored, n_eligible = settle_and_measure(
-        features.of(docs, doc_id.cast("long"))
-        .select("doc_id", "n_words", F.size("buckets").cast("long").alias("n_features"), total.alias("total"))
+        docs.select(doc_id.cast("long"), features.sums(text_or_empty(), features.gains(docs, target)).alias("sums"))
+        .select("doc_id", "sums.*")
         .withColumn("weight", F.expr("if(n_features = 0, 0, (total - pmod(total, n_features)) DIV n_features)"))
         .withColumn("score", F.col("weight") + gumbel_noise(doc_id, seed))
         .withColumn("key", F.when(F.col("n_words") >= min_words, F.array(*order, F.monotonically_increasing_id())))

@@ -18,7 +18,7 @@ _ROW_BITS = 33
 Key = list[int]
 
 
-def long_array(values: Sequence[int]) -> Column:
+def _long_array(values: Sequence[int]) -> Column:
     """A constant array that costs one call to Spark, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
 
@@ -41,11 +41,11 @@ def kth_key(rows: DataFrame, k: int, n_pivots: int = 32, seed: int = 0) -> Key:
             is_left, n_passed = F.lit(True), 0
             for pivot, (n_below, n_equal) in zip(pivots, _three_way_counts(left, pivots)):
                 if k <= n_below:
-                    is_left &= key < long_array(pivot)
+                    is_left &= key < _long_array(pivot)
                     break
                 if k <= n_below + n_equal:
                     return pivot
-                is_left, n_passed = key > long_array(pivot), n_below + n_equal
+                is_left, n_passed = key > _long_array(pivot), n_below + n_equal
             left, k = settle(left.where(is_left), slot), k - n_passed
 
 
@@ -54,12 +54,12 @@ def rank_smallest(rows: DataFrame, k: int) -> DataFrame:
     unranked = rows.withColumn("rank", F.lit(None).cast("long"))
     if not k:
         return unranked
-    has_won = F.col("key") <= long_array(kth_key(rows, k))
+    has_won = F.col("key") <= _long_array(kth_key(rows, k))
     in_order = rows.where(has_won).repartitionByRange(shuffle_tasks(rows), "key").sortWithinPartitions("key")
     winners = settle(in_order.withColumn("rank", F.monotonically_increasing_id()))
     part = F.shiftright("rank", _ROW_BITS).cast("int")
     sizes = dict(winners.groupBy(part).count().collect())
-    firsts = long_array(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1))
+    firsts = _long_array(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1))
     return winners.withColumn("rank", firsts[part] + F.col("rank") % (1 << _ROW_BITS)).union(unranked.where(~has_won))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -14,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+# What CRC-32 does to its register for each byte value.
+_CRC_STEPS = np.array([zlib.crc32(bytes([value])) ^ zlib.crc32(bytes(1)) for value in range(256)], np.uint32)
+_LONG_SPAN = 48
 
 
 def word_count(text: Column) -> Column:
@@ -31,6 +35,11 @@ def not_blank(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
 
 
+def letter_or_digit(data: np.ndarray) -> np.ndarray:
+    """Which bytes are digits, small letters or beyond ASCII."""
+    return (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+
+
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case."""
     return data + (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32)
@@ -64,6 +73,21 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return scramble(hashes)
 
 
+def continue_crc32(checksums: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``zlib.crc32(span, checksum)`` for each span of bytes. All short spans advance together, byte by byte."""
+    sizes = np.where(lengths > _LONG_SPAN, 0, lengths).astype(np.uint8)
+    order = np.argsort(sizes, kind="stable")
+    registers, places = ~checksums[order], starts[order]
+    for step, n_done in enumerate(np.cumsum(np.bincount(sizes))[:-1]):
+        going = registers[n_done:]
+        going[:] = _CRC_STEPS.take(going.astype(np.uint8) ^ data[step:].take(places[n_done:])) ^ (going >> 8)
+    continued = np.empty_like(checksums)
+    continued[order] = ~registers
+    for span in np.flatnonzero(lengths > _LONG_SPAN):
+        continued[span] = zlib.crc32(data[starts[span] : starts[span] + lengths[span]], checksums[span])
+    return continued
+
+
 def hash_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in a row, and the texts' bounds among them."""
     starts, lengths = word_spans(in_word, bounds)
