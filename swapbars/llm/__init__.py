@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models. Nothing else in the library depends on this package.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and they all agree on these points:
+The operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on these points:
 
 - A null text counts as an empty one, and a text of any length is processed whole.
 - Reports have one row per input row, also where ids are null or repeated, and a fixed set of columns. Other input
