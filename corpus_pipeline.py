@@ -1,6 +1,8 @@
 """From raw documents to token files for training: identify languages, de-duplicate, decontaminate, mix, encode.
 
-Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
+Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
+stages work on whole texts of any length, and turn an empty table into an empty one. Those that return documents leave
+their columns as they are, extra ones of any name included.
 """
 
 from __future__ import annotations
@@ -17,27 +19,44 @@ from swapbars.scale.scratch import Slot, new_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    A text that is null, empty or without letters goes, as does one on which two languages tie. A null ``lang`` only
+    keeps a row out of the training; without any label, all rows go. Repeated rows share their verdict.
+    """
     return language_id.drop_unidentified(docs, language_id.train_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id.
+
+    A null id counts as the largest, and of repeated rows with words one stays. Texts without words are like no other.
+    """
     return near_duplicates.drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table.
+
+    Only the text decides, so repeated rows share their verdict. Null and empty texts stay, and such items match none.
+    """
     return decontamination.drop_contaminated(docs, decontamination.split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources share the words by their weights."""
+    """Leave out and repeat documents until the sources share the words by their weights.
+
+    A null source is a source of its own, after all others. A null or empty text has no words. Hashes decide which
+    documents are taken, so reruns agree, and repeated rows are taken alike.
+    """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write a token store, and list its documents as read back. Without ``output`` it lasts as long as the session."""
+    """Write a token store, and list its documents as read back. Without ``output`` it lasts as long as the session.
+
+    A null or empty text is just the end id. Documents are written in order of id, and a repeated row each time.
+    """
     store = TokenStore(spark, output or new_folder(spark, "tokens"))
     store.write(docs, read_tokenizer(TOKENIZER_FILE), END_ID)
     return with_checksums(store.documents())
