@@ -9,7 +9,7 @@ import corpus_pipeline
 from swapbars.llm.token_store import TokenStore
 from tests.chains import frame
 from tests.comparing import tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, rows_of
 
 
 def save_tables(spark, folder, rows, items) -> str:
@@ -46,3 +46,19 @@ def test_each_stage_drops_what_it_is_for_and_the_rest_becomes_tokens(spark, tmp_
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, save_tables(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_empty_and_very_long_texts_and_a_tie_of_languages(spark, tmp_path):
+    rng = random.Random(28)
+    rows = [(n, prose(rng, 100), "xx", None) for n in range(5)] + [(5, prose(rng, 300_000)), (6, "", "xx"), (7, " \n")]
+    rows += [(8 + n, "жили были дед и баба", lang) for n, lang in enumerate(("yy", "zz"))]
+    listing = tuples(corpus_pipeline.run(spark, save_tables(spark, tmp_path, rows, [None, ""])), "doc_id", "n_tokens")
+    assert [doc_id for doc_id, _ in listing] == list(range(6)) and listing[-1][1] > 300_000
+
+
+def test_the_sample_tables_lose_their_copies_and_leaks(spark, plain_or_odd_tables):
+    texts = dict(rows_of(plain_or_odd_tables, "documents", "doc_id", "text"))
+    kept = [texts[doc_id] for (doc_id,) in set(tuples(corpus_pipeline.run(spark, plain_or_odd_tables), "doc_id"))]
+    assert len(texts) / 2 < len(kept) == len(set(kept)) and all(kept)
+    items = [item for (item,) in rows_of(plain_or_odd_tables, "benchmark", "text") if item]
+    assert not any(item in text for item in items for text in kept)
