@@ -9,6 +9,7 @@ A store is a folder of two Parquet data sets, so that it can lie wherever Spark
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapbars.llm import arrays, grammar
-from swapbars.llm.frames import text_or_empty
+from swapbars.llm.frames import shuffle_tasks, text_or_empty
 from swapbars.llm.tokenizing import Encoder
 from swapbars.scale.joins import lookup_table
-from swapbars.session import temporary_settings
+from swapbars.session import SHUFFLE_PARTITIONS, temporary_settings
 
 _SHARDS = (
     "offset long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
@@ -34,6 +35,8 @@ _FEW_ROWS_PER_GROUP = {
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
+# Ranges hold equally many rows, not bytes. Cutting them finer than parts lets Spark merge them into parts of even size.
+_RANGES_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ class TokenStore:
 
         Each document ends with ``end_id``, which is all there is to a null or empty one. Null ids come first, every
         repeated row is written, and different texts under one id have a fixed order. A shard holds whole documents
-        with about ``shard_bytes`` of text, or one longer document. An existing store is never overwritten.
+        with about ``shard_bytes`` of text, or one longer document. The number of tasks follows from the size of the
+        texts, so that each gets about ``part_bytes`` at most. An existing store is never overwritten.
         """
         definition = self.spark.sparkContext.broadcast(tokenizer)
 
@@ -64,14 +68,15 @@ class TokenStore:
                 yield _shard_row(offset, block["doc_id"], lengths, compressed)
                 offset += len(ids)
 
-        order = ["doc_id", F.xxhash64("text")]
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = (
-            docs.select(F.col("doc_id").cast("long"), text_or_empty())
-            .orderBy(*order)
+            texts.orderBy("doc_id", F.xxhash64("text"))
             .mapInArrow(make_shards, _SHARDS)
             .withColumn("part", F.spark_partition_id())
         )
         sizes = {
+            SHUFFLE_PARTITIONS: max(shuffle_tasks(docs), math.ceil(_RANGES_PER_PART * n_bytes / part_bytes)),
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": part_bytes,
             # A batch ends with the row that passes this size, and should still fit in one shard.
             "spark.sql.execution.arrow.maxBytesPerBatch": shard_bytes - shard_bytes // 16,

@@ -12,11 +12,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from swapbars.llm import grammar, queries, tokenizing
 from swapbars.llm.token_store import TokenStore
-from swapbars.session import temporary_settings
+from swapbars.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.comparing import tuples
 from tests.llm.corpora import documents, prose
 
@@ -94,6 +95,17 @@ def test_odd_rows_come_back_in_order_from_many_parts_and_shards(spark, definitio
         store.write(documents(spark, rows), definition, end_id=0)
 
 
+def test_the_number_of_parts_follows_the_texts_and_not_the_session(spark, definition, tmp_path):
+    rng, store = random.Random(10), TokenStore(spark, str(tmp_path / "tokens"))
+    texts = [prose(rng, 100) for _ in range(400)]
+    few = {SHUFFLE_PARTITIONS: 2, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+    with temporary_settings(spark, few):
+        store.write(documents(spark, enumerate(texts)), definition, 0, part_bytes=sum(map(len, texts)) // 16)
+    assert max(n for _, n in tuples(store.shards().groupBy("part").agg(F.sum(F.size("doc_ids"))))) <= 40
+    expected = [np.array(ids, "<u4").tobytes() for ids in whole_text_ids(definition, texts)]
+    assert [ids for _, ids in tuples(store.documents(), "start", "ids")] == expected
+
+
 def test_an_empty_table_gives_an_empty_store(spark, definition, tmp_path):
     store = TokenStore(spark, str(tmp_path / "tokens"))
     store.write(documents(spark, []), definition, end_id=0)
