@@ -1,14 +1,13 @@
 """Live aggregates over periods of block time.
 
-After each batch, the periods that its trades fall in are recomputed from the swap store and upserted. So a log counts
-once however late or often it comes, and there is no streaming state that grows with the swaps.
+Periods that are still open live in streaming state, so a punctual batch reads no stored swap. A trade that comes after
+its period has closed recomputes that period from the swap store. So a log counts once however late or often it comes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +18,19 @@ from swapbars.operators import bars
 from swapbars.operators.trades import priced
 from swapbars.plans.extraction import Extraction
 from swapbars.plans.stores import Stores
-from swapbars.plans.tracking import take_in_swaps
+from swapbars.plans.tracking import UpdateReport, take_in_swaps
 from swapbars.scale.joins import lookup_table
 from swapbars.schemas import PAIR, POOL
-from swapbars.sources.tables import DailyTable
+from swapbars.sources.tables import DailyTable, UnknownLayoutError
 from swapbars.sources.warehouse import Warehouse
+from swapbars.streaming.open_buckets import NEVER, BucketState
+from swapbars.streaming.recording import BatchRecorder
 from swapbars.streaming.sinks import Schedule
 from swapbars.streaming.stores import stream_swaps
 
+# A table notes the start of its newest period with a trade. Its rows cannot tell, as ``only_if`` leaves some out.
+_NEWEST = "newest_start"
+
 
 @dataclass(frozen=True)
 class LiveAggregate:
@@ -53,31 +57,76 @@ class LiveAggregate:
         """Where the rows are kept."""
         fields = [*(f"{name} STRING" for name in self.by), "start_ts TIMESTAMP", "end_ts TIMESTAMP"]
         fields += [f"{name} {bars.measure_type(name)}" for name in (*self.measures, *self.more)]
-        return DailyTable(stores.spark, f"{stores.folder}/{self.name}", ", ".join(fields), ("start_ts", *self.by))
+        return DailyTable(stores.spark, f"{stores.folder}/{self.name}", ", ".join(fields), self.keys)
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row."""
+        return ["start_ts", *self.by]
+
+    def follow(
+        self,
+        logs: DataFrame,
+        warehouse: Warehouse,
+        stores: Stores,
+        schedule: Schedule,
+        lateness: times.Interval = "10min",
+        recorder: BatchRecorder | None = None,
+    ) -> StreamingQuery:
+        """Keep the swap store and this table current from a stream of logs. The ``lateness`` decides only the cost."""
+        periods, recorder = OpenPeriods(stores, self, lateness), recorder or BatchRecorder(stores)
+        recorder.at_end(periods.close)
+        return stream_swaps(logs, warehouse, stores, schedule, periods.update, recorder=recorder)
+
+    def in_periods(self, trades: DataFrame) -> DataFrame:
+        """The trades that count, each with the ``start_ts`` of every period that holds it."""
+        durations = (f"{times.interval_seconds(interval)} seconds" for interval in (self.length, self.step))
+        chosen = priced(trades) if self.only_priced else trades
+        return chosen.withColumn("start_ts", F.window("block_ts", *durations).start)
 
-    def follow(self, logs: DataFrame, warehouse: Warehouse, stores: Stores, schedule: Schedule) -> StreamingQuery:
-        """Keep the swap store and this table current from a stream of logs."""
-        return stream_swaps(logs, warehouse, stores, schedule, partial(self.update, stores))
+    def summarize(self, trades: DataFrame) -> DataFrame:
+        """The measures of trades that are ``in_periods``."""
+        return bars.summarize(trades, self.keys, self.measures, **self.more)
 
-    def update(self, stores: Stores, warehouse: Warehouse, extracted: Extraction) -> None:
-        """Recompute the periods that have gained a trade since the table was last updated."""
-        table, keys, seconds = self.table(stores), ["start_ts", *self.by], times.interval_seconds(self.length)
 
-        def recompute(swaps: DataFrame, hours: Collection[int] | None) -> int:
-            trades = self._in_periods(warehouse.as_trades(swaps))
-            if hours is not None:
-                nearby = stores.swaps_around(warehouse, hours, seconds)
-                touched = lookup_table(trades.select(*keys).distinct())
-                trades = self._in_periods(warehouse.as_trades(nearby)).join(touched, keys, "left_semi")
-            totals = bars.summarize(trades, keys, self.measures, **self.more)
-            return table.upsert(bars.with_end(totals, self.length).where(self.only_if))
+class OpenPeriods(BucketState):
+    """Updates the table of a live aggregate for one running query.
+
+    Args:
+        lateness: How long, in block time, a period stays open after its end.
+    """
 
-        take_in_swaps(warehouse, stores, table, warehouse.scaled_pools(), recompute, extracted)
+    def __init__(self, stores: Stores, aggregate: LiveAggregate, lateness: times.Interval = "10min") -> None:
+        self._stores, self._aggregate, self._table = stores, aggregate, aggregate.table(stores)
+        self._seconds = times.interval_seconds(aggregate.length)
+        delay = times.interval_seconds(lateness) + self._seconds
+        super().__init__(stores.spark, aggregate.keys, delay, aggregate.summarize, self._newest_period)
 
-    def _in_periods(self, trades: DataFrame) -> DataFrame:
-        durations = (f"{times.interval_seconds(interval)} seconds" for interval in (self.length, self.step))
-        chosen = priced(trades) if self.only_priced else trades
-        return chosen.withColumn("start_ts", F.window("block_ts", *durations).start)
+    def update(self, warehouse: Warehouse, extracted: Extraction) -> UpdateReport:
+        """Upsert the periods that have gained a trade since the table was last updated."""
+        aggregate = self._aggregate
+
+        def remake(trades: DataFrame, hours: Collection[int] | None) -> DataFrame:
+            if hours is not None:
+                nearby = warehouse.as_trades(self._stores.swaps_around(warehouse, hours, self._seconds))
+                touched = lookup_table(trades.select(*aggregate.keys).distinct())
+                trades = aggregate.in_periods(nearby).join(touched, aggregate.keys, "left_semi")
+            return aggregate.summarize(trades)
+
+        def save(swaps: DataFrame, _: Collection[int] | None) -> int:
+            changed = self.add(aggregate.in_periods(warehouse.as_trades(swaps)), remake)
+            if changed is None:
+                return 0
+            rows = bars.with_end(changed, aggregate.length).where(aggregate.only_if)
+            return self._table.append(rows, **{_NEWEST: self.newest})
+
+        return take_in_swaps(warehouse, self._stores, self._table, warehouse.scaled_pools(), save, extracted)
+
+    def _newest_period(self) -> int:
+        notes = self._table.last_batch().notes
+        if "rows" in notes and _NEWEST not in notes:
+            raise UnknownLayoutError(f"{self._table.path} lacks the note of its newest period; use another name")
+        return notes.get(_NEWEST, NEVER)
 
 
 def candles(interval: times.Interval) -> LiveAggregate:

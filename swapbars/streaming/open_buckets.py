@@ -1,4 +1,4 @@
-"""Bars whose buckets are still open, kept in Spark's streaming state.
+"""Bars and other aggregates whose buckets are still open, kept in Spark's streaming state.
 
 A stream's first query stores the new swaps and looks up their pools and times, which may change from batch to batch.
 It hands the trades on to a second query: an aggregation keyed by series and bucket, whose watermark evicts a bucket
@@ -9,10 +9,10 @@ repair their bars from the swap store. So the state is bounded, and it is never
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,27 +28,42 @@ from swapbars.scale.scratch import Slot, new_folder, stage, stage_and_measure
 from swapbars.session import MAX_LIST_ROWS, temporary_settings
 from swapbars.sources.warehouse import Warehouse
 
-_TRADE = (*BAR_KEY, "block_ts", "position", "tx_hash", "volume0", "volume1", "price", "side")
+NEVER = -(2**62)
+
+_TRADE = ("block_ts", "position", "tx_hash", "volume0", "volume1", "price", "side")
 _START = "unix_seconds(start_ts)"
-_NEVER = -(2**62)
 
+# Takes trades and their hours, or None if their buckets have no others. Returns the measures of those whole buckets.
+Remake = Callable[[DataFrame, Collection[int] | None], DataFrame]
 
-class OpenBuckets:
-    """Updates one kind of bar for one running query.
+
+class BucketState:
+    """The open buckets of one table, for one running query.
 
     Args:
-        lateness: How long, in block time, a bucket stays open after its end. It decides the cost, never the bars.
+        keys: ``start_ts`` and the other columns that identify a bucket.
+        delay: The seconds of block time from a bucket's start until it closes.
+        summarize: The aggregation of trades by the keys, which must work on a stream.
+        newest_stored: Asked once for a time after which no bucket with trades from earlier runs starts.
     """
 
-    def __init__(self, stores: Stores, spec: BarSpec, lateness: times.Interval = "10min") -> None:
-        self._stores, self._spec, self._delay = stores, spec, times.interval_seconds(lateness) + spec.seconds
-        self._folder, self._slot = new_folder(stores.spark, "open-buckets"), Slot()
+    def __init__(
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        delay: int,
+        summarize: Callable[[DataFrame], DataFrame],
+        newest_stored: Callable[[], int],
+    ) -> None:
+        self._spark, self._keys, self._delay = spark, list(keys), delay
+        self._summarize, self._newest_stored = summarize, newest_stored
+        self._folder, self._slot = new_folder(spark, "open-buckets"), Slot()
         self._query: StreamingQuery | None = None
         self._changed: DataFrame | None = None
         self._n_deliveries = 0
-        # The state has all trades of the buckets that start after ``_closed``, and none starts after ``_newest``.
-        self._closed = self._newest = None
-        # For each open start, a bound on the trades of its busiest series.
+        # The state has all trades of the buckets that start after ``_closed``, and none starts after ``newest``.
+        self._closed = self.newest = None
+        # For each open start, a bound on the trades of its busiest bucket.
         self._loads: Counter[int] = Counter()
 
     @property
@@ -56,66 +71,50 @@ class OpenBuckets:
         """How many buckets the state holds."""
         return self._query.lastProgress.stateOperators[0].numRowsTotal if self._query else 0
 
-    def update(self, warehouse: Warehouse, extracted: Extraction) -> UpdateReport:
-        """Bring the bars up to date with the swap store."""
-
-        def save(swaps: DataFrame, _: Collection[int] | None) -> int:
-            keeper = BarKeeper(warehouse, self._stores, self._spec, warehouse.as_trades(swaps))
-            parts = self._changed_buckets(keeper)
-            return keeper.save(reduce(DataFrame.unionByName, parts)) if parts else 0
-
-        table = self._stores.bars(self._spec)
-        return take_in_swaps(warehouse, self._stores, table, warehouse.scaled_pools(), save, extracted)
-
     def close(self) -> None:
         """Stop the aggregation."""
         if self._query:
             self._query.stop()
 
-    def _changed_buckets(self, keeper: BarKeeper) -> list[DataFrame]:
-        """The measures of all buckets that have new trades, from the state, from those trades or from the store."""
-        trades, newest = stage_and_measure(keeper.trades.select(*_TRADE), f"max({_START})")
+    def add(self, new_trades: DataFrame, remake: Remake, max_trades: int | None = None) -> DataFrame | None:
+        """The measures of all buckets of the new trades, from the state, from those trades or from the store.
+
+        Measures that grow with a bucket need ``max_trades``, beyond which it is closed early.
+        """
+        trades, newest = stage_and_measure(new_trades.select(*self._keys, *_TRADE), f"max({_START})")
         if newest is None:
-            return []
-        if self._newest is None:
-            self._closed = self._newest = self._newest_stored()
+            return None
+        if self.newest is None:
+            self._closed = self.newest = self._newest_stored()
         # A bucket that both opens and closes within this batch has no other trades, and needs no state.
-        is_passing = f"{_START} > {self._newest} AND {_START} <= {newest - self._delay}"
-        self._close_crowded(trades.where(f"{_START} > {self._closed} AND NOT ({is_passing})"))
+        is_passing = f"{_START} > {self.newest} AND {_START} <= {newest - self._delay}"
+        if max_trades is not None:
+            self._close_crowded(trades.where(f"{_START} > {self._closed} AND NOT ({is_passing})"), max_trades)
         is_late = f"{_START} <= {self._closed} AND NOT ({is_passing})"
         is_open = f"{_START} > {self._closed} AND NOT ({is_passing})"
         tallies = f"{HOURS} FILTER (WHERE {is_late})", f"count_if({is_passing})", f"count_if({is_open})"
         ((late_hours, n_passing, n_open),) = trades.selectExpr(*tallies).collect()
-        parts = [keeper.remake(trades.where(is_late), late_hours)] if late_hours else []
+        parts = [remake(trades.where(is_late), late_hours)] if late_hours else []
         if n_passing:
-            parts.append(keeper.remake(trades.where(is_passing), None))
+            parts.append(remake(trades.where(is_passing), None))
         if n_open:
             parts.append(self._through_state(trades.where(is_open)))
-        self._newest = max(self._newest, newest)
-        self._closed = max(self._closed, self._newest - self._delay)
-        return parts
+        self.newest = max(self.newest, newest)
+        self._closed = max(self._closed, self.newest - self._delay)
+        return reduce(DataFrame.unionByName, parts)
 
-    def _close_crowded(self, trades: DataFrame) -> None:
+    def _close_crowded(self, trades: DataFrame, limit: int) -> None:
         """Close early any bucket whose hashes would be too many for one row of state, and with it all earlier ones."""
         self._loads = Counter({start: load for start, load in self._loads.items() if start > self._closed})
-        self._loads.update(dict(trades.groupBy(*BAR_KEY).count().groupBy(F.expr(_START)).max("count").collect()))
-        limit = MAX_LIST_ROWS.of(self._stores.spark)
+        self._loads.update(dict(trades.groupBy(*self._keys).count().groupBy(F.expr(_START)).max("count").collect()))
         self._closed = max([self._closed, *(start for start, load in self._loads.items() if load > limit)])
 
-    def _newest_stored(self) -> int:
-        table = self._stores.bars(self._spec)
-        for folder in reversed(table.folders(day="*")):
-            (newest,) = table.read_batches(day=[folder.rpartition("=")[2]]).selectExpr(f"max({_START})").first()
-            if newest is not None:
-                return newest
-        return _NEVER
-
     def _through_state(self, trades: DataFrame) -> DataFrame:
         """Add trades to the state, and return the measures of the buckets that they fall in."""
-        spark, self._changed, self._n_deliveries = self._stores.spark, None, self._n_deliveries + 1
+        spark, self._changed, self._n_deliveries = self._spark, None, self._n_deliveries + 1
         self._query = self._query or self._start(trades)
         # Trades that move the watermark are delivered last, so that it cannot overtake the others.
-        held, moves_watermark = f"{new_folder(spark, 'trades')}/held", F.expr(f"{_START} > {self._newest}")
+        held, moves_watermark = f"{new_folder(spark, 'trades')}/held", F.expr(f"{_START} > {self.newest}")
         trades.withColumn("turn", moves_watermark.cast("int")).write.partitionBy("turn").parquet(held)
         for number, file in enumerate(filesystem.glob(spark, f"{held}/turn=*/*.parquet")):
             filesystem.rename(spark, file, f"{self._folder}/feed/{self._n_deliveries}-{number}.parquet")
@@ -128,16 +127,53 @@ class OpenBuckets:
         def keep(changed: DataFrame, _: int) -> None:
             if self._changed is not None:
                 changed = stage(changed)
-                changed = changed.unionByName(self._changed.join(changed, BAR_KEY, "left_anti"))
+                changed = changed.unionByName(self._changed.join(changed, self._keys, "left_anti"))
             self._changed = stage(changed, self._slot)
 
-        spark = self._stores.spark
+        spark = self._spark
         filesystem.make_folder(spark, feed := f"{self._folder}/feed")
         stream = spark.readStream.schema(trades.schema).option("cleanSource", "delete").parquet(feed)
         # Catching up a block or a pool offers all its swaps, of which the state may have some already.
         watched = stream.withWatermark("start_ts", f"{self._delay} seconds").dropDuplicates(["start_ts", "position"])
-        writer = bars.summarize(watched, BAR_KEY, self._spec.measures, Census(None, {})).writeStream.foreachBatch(keep)
+        writer = self._summarize(watched).writeStream.foreachBatch(keep)
         writer.outputMode("update").trigger(processingTime="100 milliseconds")
         # Buckets are evicted along with the next trades, not in a batch of their own.
         with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
             return writer.option("checkpointLocation", f"{self._folder}/state").start()
+
+
+class OpenBuckets(BucketState):
+    """Updates one kind of bar for one running query.
+
+    Args:
+        lateness: How long, in block time, a bucket stays open after its end. It decides the cost, never the bars.
+    """
+
+    def __init__(self, stores: Stores, spec: BarSpec, lateness: times.Interval = "10min") -> None:
+        self._stores, self._spec = stores, spec
+        super().__init__(
+            stores.spark,
+            BAR_KEY,
+            times.interval_seconds(lateness) + spec.seconds,
+            lambda trades: bars.summarize(trades, BAR_KEY, spec.measures, Census(None, {})),
+            self._newest_bar,
+        )
+
+    def update(self, warehouse: Warehouse, extracted: Extraction) -> UpdateReport:
+        """Bring the bars up to date with the swap store."""
+
+        def save(swaps: DataFrame, _: Collection[int] | None) -> int:
+            keeper = BarKeeper(warehouse, self._stores, self._spec, warehouse.as_trades(swaps))
+            changed = self.add(keeper.trades, keeper.remake, MAX_LIST_ROWS.of(self._stores.spark))
+            return 0 if changed is None else keeper.save(changed)
+
+        table = self._stores.bars(self._spec)
+        return take_in_swaps(warehouse, self._stores, table, warehouse.scaled_pools(), save, extracted)
+
+    def _newest_bar(self) -> int:
+        table = self._stores.bars(self._spec)
+        for folder in reversed(table.folders(day="*")):
+            (newest,) = table.read_batches(day=[folder.rpartition("=")[2]]).selectExpr(f"max({_START})").first()
+            if newest is not None:
+                return newest
+        return NEVER

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import asdict
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from swapbars.plans.extraction import store_swaps
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.schemas import CHAIN_LOGS, POOL_CONTRACTS
 from swapbars.session import MAX_LIST_ROWS, temporary_settings
+from swapbars.streaming import aggregates
 from swapbars.streaming.block_times import BlockMatcher, matched_swaps
 from swapbars.streaming.feeds import play
 from swapbars.streaming.open_buckets import OpenBuckets
@@ -105,6 +107,37 @@ def test_punctual_batches_read_no_stored_swap_and_closed_buckets_leave_the_state
     assert_has_all_bars(warehouse, stores)
 
 
+@pytest.mark.parametrize("aggregate", [aggregates.candles("5min"), aggregates.sliding_volumes("10min", "5min")])
+def test_live_aggregates_read_stored_swaps_only_for_late_trades(spark, stores, tmp_path, aggregate):
+    chain = Chain()
+    starts = range(BLOCKS_PER_BUCKET, 6 * BLOCKS_PER_BUCKET, BLOCKS_PER_BUCKET)
+    punctual = [[chain.swap(start - 20, 1, -start), chain.swap(start + 9, 2, -3)] for start in starts]
+    late = chain.swap(1, 1, -1)
+    warehouse, sizes = chain.save(spark, tmp_path), []
+    with closing(aggregates.OpenPeriods(stores, aggregate, lateness="5min")) as periods:
+        saver = BatchSaver(stores, periods.update)
+        with pytest.MonkeyPatch.context() as patch:
+            for reader in ("swaps_around", "swaps_since", "dated_swaps"):
+                patch.delattr(Stores, reader)
+            for before, logs in zip([[], *punctual], punctual):
+                saver.save(frame(spark, CHAIN_LOGS, before + logs), warehouse)
+                sizes.append(periods.n_buckets)
+        saver.save(frame(spark, CHAIN_LOGS, [late]), warehouse)
+    expected = aggregate.summarize(aggregate.in_periods(warehouse.log_trades()))
+    assert 0 < sizes[-1] == sizes[-2] < expected.count()
+    assert_same_table(aggregate.table(stores).read().select(*expected.columns), expected)
+
+
+def test_trades_that_raised_no_alert_before_a_restart_count_towards_one_after_it(spark, stores, tmp_path):
+    chain, alerts = Chain(), aggregates.price_alerts("5min")
+    logs = [chain.swap(block, 1, -block) for block in (1, 2, 3)]
+    warehouse = chain.save(spark, tmp_path)
+    for batch, expected in ((logs[:2], []), (logs[2:], [(3, pytest.approx(3))])):
+        with closing(aggregates.OpenPeriods(stores, alerts)) as periods:
+            BatchSaver(stores, periods.update).save(frame(spark, CHAIN_LOGS, batch), warehouse)
+        assert tuples(alerts.table(stores).read(), "n_trades", "swing") == expected
+
+
 def test_a_bucket_with_too_many_trades_for_the_state_is_remade_from_the_store(spark, stores, open_buckets, tmp_path):
     chain = Chain()
     logs = [chain.swap(block, 1, -block) for block in (4, 2, 3, 1, 30, 5)]
