@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 
 from swapbars.llm import arrays, packed, queries
+from swapbars.llm.frames import read_table
 from swapbars.llm.kneser_ney import train_trigram_model
 from swapbars.llm.perplexity import filter_by_perplexity, train_held_out
 from tests.comparing import dicts, tuples
-from tests.llm.corpora import documents, prose, words_of
+from tests.llm.corpora import documents, in_order, prose, words_of
 
 BOUNDARY, UNKNOWN = "<the boundary>", "<an unknown word>"
 
@@ -36,6 +37,10 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        self.totals = {
+            context: (sum(seen.values()), sum(self.discounts[len(context)][min(count, 3)] for count in seen.values()))
+            for context, seen in self.followers.items()
+        }
 
     def trigrams(self, text: str) -> list[tuple]:
         words = [word if word in self.vocabulary else UNKNOWN for word in words_of(text)]
@@ -45,8 +50,8 @@ class TextbookModel:
     def chance(self, gram: tuple) -> float:
         lower = self.chance(gram[1:]) if len(gram) > 1 else 1 / len(self.vocabulary)
         seen, discount = self.followers[gram[:-1]], self.discounts[len(gram) - 1]
-        own, spared = seen.get(gram[-1], 0), sum(discount[min(count, 3)] for count in seen.values())
-        return (own - discount[min(own, 3)] + spared * lower) / sum(seen.values()) if seen else lower
+        own, (total, spared) = seen.get(gram[-1], 0), self.totals.get(gram[:-1], (0, 0))
+        return (own - discount[min(own, 3)] + spared * lower) / total if seen else lower
 
     def bits_per_word(self, text: str) -> float:
         chances = (self.chance(gram) / (self.n_unknown if gram[2] == UNKNOWN else 1) for gram in self.trigrams(text))
@@ -130,6 +135,28 @@ def test_empty_tables_on_either_side(spark, model):
     assert tuples(verdicts, "perplexity", "kept") == [(2.0, True)] * 2
 
 
+def test_every_verdict_of_the_query_equals_that_of_textbook_models(spark, plain_or_odd_tables):
+    docs, labels = (read_table(spark, plain_or_odd_tables, name) for name in ("documents", "labels"))
+    approved = {row["doc_id"] for row in dicts(labels) if row["quality"] == 1 and row["toxic"] != 1} - {None}
+    rows = tuples(docs.selectExpr("doc_id", "lang", "text", "pmod(xxhash64(coalesce(text, '')), 2) AS fold"))
+    trusted = [(text, fold) for doc_id, _, text, fold in rows if doc_id in approved]
+    textbooks = [TextbookModel([text for text, fold in trusted if fold != own]) for own in range(2)]
+    bits = [textbooks[fold].bits_per_word(text) if words_of(text) else None for *_, text, fold in rows]
+
+    def limit_of(lang: str | None) -> float:
+        ordered = sorted(own for row, own in zip(rows, bits) if row[1] == lang and own is not None)
+        return math.ceil(ordered[math.ceil(9 * len(ordered) / 10) - 1] * 1024) / 1024
+
+    expected = in_order(
+        (doc_id, lang, own is not None and own <= limit_of(lang), own and 2**own)
+        for (doc_id, lang, *_), own in zip(rows, bits)
+    )
+    result = tuples(queries.perplexity_verdicts(spark, plain_or_odd_tables), "doc_id", "lang", "kept", "perplexity")
+    assert [row[:3] for row in result] == [row[:3] for row in expected]
+    found, wanted = (np.array([row[3] for row in table], float) for table in (result, expected))
+    np.testing.assert_allclose(found, wanted, rtol=1e-5, equal_nan=True)
+
+
 def test_the_sample_documents_that_go_are_mostly_junk(spark, sample_tables, sample_documents, sample_labels):
     result = queries.perplexity_verdicts(spark, sample_tables)
     verdicts, perplexities = (dict(tuples(result, "doc_id", column)) for column in ("kept", "perplexity"))
