@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swapbars.functions import aliased, times
 from swapbars.scale.crowding import find_crowd
 from swapbars.scale.ordered import Frame, Last, Max, OrderedGroups
+from swapbars.scale.spreading import spread
 from swapbars.schemas import LOG_KEY
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS
 
@@ -23,6 +24,7 @@ BLOCK_BAND = f"(block_number - pmod(block_number, {BLOCKS_PER_BAND})) DIV {BLOCK
 SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _BYTES_PER_BLOCK = 48
+_LOG_IN_BLOCK = ("block_number", *LOG_KEY)
 
 
 @dataclass(frozen=True)
@@ -85,13 +87,18 @@ class BlockJoin:
 
     Few blocks are broadcast. Otherwise the logs are dealt out by block, which brings copies together as well, so one
     partitioning serves both steps. Logs without a block, and those of an oversized one, are spread over lanes.
+    Either way the logs are dealt anew: left as a join with the pools has placed them, a busy pool's fill one task.
 
     Args:
         n_blocks: An upper bound for the rows of ``blocks``.
+        n_logs: About how many logs there are, which decides the number of tasks.
+        keys: Columns in which copies agree, by which the logs are dealt out if the blocks are broadcast.
     """
 
-    def __init__(self, logs: DataFrame, blocks: DataFrame, n_blocks: int) -> None:
-        spark, self._blocks = logs.sparkSession, blocks
+    def __init__(
+        self, logs: DataFrame, blocks: DataFrame, n_blocks: int, n_logs: int = 0, keys: Sequence[str] = _LOG_IN_BLOCK
+    ) -> None:
+        spark, self._blocks, self._n_logs, self._keys = logs.sparkSession, blocks, n_logs, keys
         self._is_broadcast = n_blocks * _BYTES_PER_BLOCK <= MAX_BROADCAST_BYTES.of(spark)
         needs_census = not (self._is_broadcast or logs.isStreaming)
         crowd = needs_census and find_crowd(logs, ["block_number"], MAX_WINDOW_ROWS.of(spark))
@@ -100,9 +107,9 @@ class BlockJoin:
     def deal(self, logs: DataFrame) -> DataFrame:
         """The logs, partitioned for ``with_time``. Steps in between must keep the columns that this adds."""
         if self._is_broadcast:
-            return logs
+            return spread(logs, self._n_logs, *self._keys)
         lane = f"pmod(hash(tx_hash, log_index), if(block_number IS NULL, {2**31 - 1}, {self._n_lanes}))"
-        return logs.withColumn("_lane", F.expr(lane)).repartition("block_number", "_lane")
+        return spread(logs.withColumn("_lane", F.expr(lane)), self._n_logs, "block_number", "_lane")
 
     def with_matches(self, logs: DataFrame, others: DataFrame) -> DataFrame:
         """Add to logs that were dealt the columns of the rows with their block and key, or nulls.

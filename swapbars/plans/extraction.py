@@ -14,10 +14,9 @@ from swapbars.layouts import word_types
 from swapbars.operators import decoding
 from swapbars.operators.blocks import SHARED_PARTITIONING, BlockJoin, BlockSpans, block_range
 from swapbars.plans.stores import Stores
-from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import cached
 from swapbars.schemas import LOG_KEY
-from swapbars.session import MAX_WINDOW_ROWS, side_by_side
+from swapbars.session import side_by_side
 from swapbars.sources.wait_lists import News
 from swapbars.sources.warehouse import Warehouse
 
@@ -81,7 +80,7 @@ def extraction(
     logs, before = warehouse.table("chain_logs"), stores.swaps.last_batch().number
     spans, pools = side_by_side(stores.spark, lambda: BlockSpans.of(logs), warehouse.all_pools)
     events = decoding.pool_and_stray_logs(logs, pools, held_topics) if held_topics else decoding.pool_logs(logs, pools)
-    join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks)
+    join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks, spans.n_rows)
     decoded = decoding.decode_logs(events, warehouse.layouts, deal=join.deal)
     judged = join.with_time(join.with_matches(decoded, _stored_keys(stores, spans))).selectExpr(
         *(name for name in stores.swaps.columns if name != "run_no"),
@@ -108,9 +107,7 @@ def extraction(
 
 def _stored_keys(stores: Stores, spans: BlockSpans) -> DataFrame:
     nearby = spans.select(stores.swaps.read(block_band=spans.bands))
-    keys = nearby.selectExpr("block_number", *LOG_KEY, "true AS is_stored")
-    # File sizes overstate what the spans leave. For many logs, measuring that is cheaper than a needless shuffle.
-    return lookup_table(keys) if spans.n_rows > MAX_WINDOW_ROWS.of(stores.spark) and stores.swaps.exists() else keys
+    return nearby.selectExpr("block_number", *LOG_KEY, "true AS is_stored")
 
 
 def _totals(batch: DataFrame) -> Row:

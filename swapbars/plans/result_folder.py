@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, columns, times
-from swapbars.layouts import BUILT_IN, by_layout
+from swapbars.layouts import BUILT_IN, by_layout, word_types
 from swapbars.operators import bars
 from swapbars.operators.blocks import block_range
+from swapbars.operators.decoding import CHAIN_POSITION
 from swapbars.plans.pool_index import find_pools, with_requests
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope, stage, stage_and_measure
+from swapbars.schemas import CHAIN_ORDER
 from swapbars.sources import bar_files, csv_files, swap_files
 from swapbars.sources.plain_files import IS_WRITABLE, PlainFiles, as_cell
 from swapbars.sources.warehouse import Warehouse
@@ -31,6 +33,8 @@ INDEX_FILE = "search_pooladdr_bypair.csv"
 
 _BAR_HEADER = bar_files.PAIR_FILE_HEADERS["volumes"]
 _HASH, _DIGEST = swap_files.HEADERS["v2"]["tx_hash"], _BAR_HEADER["digest"]
+# With its payload words, these are all that a swap's line and its bar are made of.
+_SWAP_FIELDS = (*CHAIN_ORDER, "block_ts", "pool_address", "dex", "layout", "sender_word", "recipient_word")
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,8 @@ def update_folder(
         index = stage(find_pools(with_requests(warehouse, factories_csv, pairs_csv)))
         _write_index(files, index)
         blocks = block_range(warehouse.table("chain_blocks"), start, end, time_zone)
-        swaps = stage(warehouse.only_pools(index).only_blocks(blocks).dated_log_swaps())
+        decoded = warehouse.only_pools(index).only_blocks(blocks).dated_log_swaps()
+        swaps = stage(decoded.select(*_SWAP_FIELDS, *word_types(warehouse.layouts)))
         swap_rows, bar_rows = stage(_swap_rows(swaps, index)), stage(_bar_rows(warehouse, swaps, interval))
         swaps_added = _append(files, swap_rows, _HASH, "NOT is_new OR first.is_new")
         bars_added = _append(files, bar_rows, _DIGEST, "turn <=> first")
@@ -102,12 +107,12 @@ def _swap_rows(swaps: DataFrame, index: DataFrame) -> DataFrame:
     cells = swaps.withColumns(columns(sender="sender_word", recipient="recipient_word", block_ts=_utc_text("block_ts")))
     fields = by_layout(BUILT_IN, lambda layout: _fields(swap_files.HEADERS[layout.name]))
     rows = cells.join(lookup_table(labels), "pool_address").where(F.col("layout").isin(list(swap_files.HEADERS)))
-    return rows.select(*aliased(file_name="concat(dex, '-', labels, '.csv')", place="position", fields=fields))
+    return rows.select(*aliased(file_name="concat(dex, '-', labels, '.csv')", place=CHAIN_POSITION, fields=fields))
 
 
 def _bar_rows(warehouse: Warehouse, swaps: DataFrame, interval: times.Interval) -> DataFrame:
     """The bars, with each series' first empty one only: the others have its digest and would not be kept."""
-    traded = bars.make_bars(warehouse.as_trades(swaps.drop("token0", "token1", "fee", "layout")), interval)
+    traded = bars.make_bars(warehouse.as_trades(swaps), interval)
     named = warehouse.with_symbols(bars.fill_first_gap(traded, interval)).withColumn("length", F.lit(str(interval)))
     return named.withColumns(columns(start_ts=_utc_text("start_ts"), end_ts=_utc_text("end_ts"))).select(
         *aliased(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from swapbars.scale.scratch import Slot, stage, stage_and_measure
-from swapbars.session import MAX_BROADCAST_BYTES
+from swapbars.session import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 _BYTES_PER_FIELD = 24
 
@@ -18,12 +18,16 @@ def lookup_table(rows: DataFrame, slot: Slot | None = None) -> DataFrame:
     """Prepare rows of scalars and arrays to be joined to a large table, possibly many times.
 
     They are staged and measured in one pass, and marked for broadcast only if they are small enough.
-    Otherwise joins shuffle on their key, and Spark splits the partitions of busy keys.
+    Otherwise joins shuffle on their key, and Spark splits the partitions of busy keys. As long as a
+    partition's share of the rows is small enough, it is hashed, so the large table streams past it unsorted.
     """
     texts = [f"string({field.name})" for field in rows.schema if isinstance(field.dataType, StringType | ArrayType)]
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)]
     staged, size = stage_and_measure(rows, f"coalesce(sum({' + '.join(sizes)}), 0)", slot)
-    return F.broadcast(staged) if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession) else staged
+    limit, n_partitions = MAX_BROADCAST_BYTES.of(rows.sparkSession), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    if size <= limit:
+        return F.broadcast(staged)
+    return staged.hint("shuffle_hash") if size <= limit * n_partitions else staged
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

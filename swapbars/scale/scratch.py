@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars.filesystem import TemporaryFolder
-from swapbars.session import is_local, temporary_defaults
+from swapbars.session import is_local, parquet_codec, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +49,7 @@ class Slot:
     def fill(self, rows: DataFrame) -> str:
         """Write the rows, which may be computed from the earlier ones, and return their path."""
         folder = _folder_in(self._scope, rows.sparkSession, "stage")
-        rows.write.parquet(path := f"{folder.path}/rows")
+        rows.write.parquet(path := f"{folder.path}/rows", compression=parquet_codec(rows.sparkSession))
         if self._folder:
             self._folder.remove()
         self._folder = folder

@@ -30,6 +30,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_BYTES = Threshold("spark.swapbars.maxBroadcastBytes", 128 * 1024 * 1024)
 MAX_LIST_ROWS = Threshold("spark.swapbars.maxListRows", 100_000)
 MAX_WINDOW_ROWS = Threshold("spark.swapbars.maxWindowRows", 500_000)
+MAX_TASK_ROWS = Threshold("spark.swapbars.maxTaskRows", 250_000)
 
 # These change how Spark runs a plan, never what it returns or writes.
 _PLANNING_DEFAULTS = {
@@ -62,6 +63,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's choice, or else zstd, which halves hashes and amounts where Spark's default saves little."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.conf.get("spark.master").startswith("local")

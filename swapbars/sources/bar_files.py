@@ -13,7 +13,8 @@ from swapbars.scale.joins import attach_summary
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import stage
 from swapbars.schemas import PAIR
-from swapbars.sources.csv_files import csv_writer, listing_in_few_tasks, read_csv
+from swapbars.sources import part_files
+from swapbars.sources.csv_files import csv_line, csv_writer, listing_in_few_tasks, read_csv
 
 PUBLISHED_SCHEMA = (
     "digest STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, symbol0 STRING, symbol1 STRING, "
@@ -71,7 +72,7 @@ def write_pair_files(bars: DataFrame, path: str, layout: str = "volumes", folder
 
 def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
     """Read per-pair files of any layout into one table; each file's header says which it has."""
-    return _bars_in(spark, path).selectExpr(
+    return _bars_in(_records_at(spark, path)).selectExpr(
         *list(_MIXED_HEADER)[:6], "coalesce(volume1, volume) AS volume1", "price AS mean_price"
     )
 
@@ -96,9 +97,7 @@ class BarFolder:
     def read(self) -> DataFrame:
         """The bars of the current files with their ``FILE_KEY``, and ``bar_no`` counting from 1 in each."""
         version = r"regexp_extract(file_path, r'/version=([0-9]+)/file=[^/]*/[^/]*\z', 1)"
-        folders = [self.path] if filesystem.exists(self.spark, self.path) else []
-        with listing_in_few_tasks(self.spark):
-            found = _bars_in(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.csv")
+        found = _bars_in(stage(self._records()))
         versioned = with_file_key(found).withColumn("version", F.expr(f"coalesce(try_cast({version} AS INT), 0)"))
         complete = stage(versioned.where(F.col("version").isin(0, *self._versions("/_SUCCESS"))))
         latest = complete.groupBy(*FILE_KEY).agg(F.max("version").alias("version"))
@@ -112,24 +111,43 @@ class BarFolder:
         readable = [f"left(regexp_replace({symbol}, '[^A-Za-z0-9]', '_'), 24)" for symbol in FILE_KEY[:2]]
         unique = f"md5(to_json(struct({', '.join(FILE_KEY)})))"
         named = bars.withColumn("file", F.expr(f"concat_ws('-', {', '.join(readable)}, interval_seconds, {unique})"))
+        path = f"{self.path}/version={max(self._versions(), default=0) + 1}"
+        if part_files.is_mounted(self.spark, path):
+            texts = {"header": F.lit(",".join(_MIXED_HEADER.values())), "text": csv_line(_MIXED_HEADER)}
+            part_files.write(named.withColumns(texts), path, "file", ["bar_no"])
+            return
         ordered = named.repartitionByRange("file", "bar_no").sortWithinPartitions("file", "bar_no")
         writer = csv_writer(ordered.select("file", *_MIXED_HEADER).toDF("file", *_MIXED_HEADER.values()))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy("file").save(f"{self.path}/version={max(self._versions(), default=0) + 1}")
+        writer.partitionBy("file").save(path)
+
+    def _records(self) -> DataFrame:
+        folders = [self.path] if filesystem.exists(self.spark, self.path) else []
+        if folders and part_files.is_mounted(self.spark, self.path):
+            files = part_files.list_files(self.spark, self.path).where("endswith(file_path, '.csv')")
+            cells = (f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(_MIXED_HEADER))
+            return part_files.read_records(files).selectExpr(*cells, "file_path", "place")
+        with listing_in_few_tasks(self.spark):
+            return _records_at(self.spark, folders, recursiveFileLookup="true", pathGlobFilter="*.csv")
 
     def _versions(self, marker: str = "") -> list[int]:
         found = filesystem.glob(self.spark, f"{self.path}/version=*{marker}")
         return [int(path.removesuffix(marker).rpartition("=")[2]) for path in found]
 
 
-def _bars_in(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
-    """Bars with the columns of both layouts, their file, and a ``place`` that rises within it."""
+def _records_at(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """Headers and bars as text cells, with their file and a ``place`` that rises within it."""
     schema = ", ".join(f"{name} STRING" for name in _MIXED_HEADER)
     lines = read_csv(spark, path, schema, header=False, **options).withColumn("file_path", F.col("_metadata.file_path"))
+    # Cells may span lines, so each file is read by one task from start to end.
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def _bars_in(lines: DataFrame) -> DataFrame:
+    """The bars among such records, with the columns of both layouts."""
     is_header = f"digest <=> '{_MIXED_HEADER['digest']}'"
     layouts = lines.where(is_header).groupBy("file_path").agg(F.expr("bool_or(volume1 = 'price') AS is_priced"))
-    # Cells may span lines, so each file is read by one task from start to end.
-    placed = lines.withColumns({"path_length": F.length("file_path"), "place": F.monotonically_increasing_id()})
+    placed = lines.withColumn("path_length", F.length("file_path"))
     numbers = {
         "volume0": "if(is_priced, NULL, volume0)",
         "volume1": "if(is_priced, NULL, volume1)",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from swapbars import schemas
 from swapbars.functions import addresses, columns
@@ -35,6 +37,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(header=True, **_DIALECT)
 
 
+def csv_line(names: Iterable[str]) -> Column:
+    """The record that ``csv_writer`` would write for the columns, without its line ending."""
+    return F.to_csv(F.struct(*names), _DIALECT)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, **options: str) -> DataFrame:
     """Read columns by position, whatever the header calls them. Cells may span lines; empty ones are null."""
     return spark.read.schema(schema).options(header=header, multiLine=True, **_DIALECT, **options).csv(path)

@@ -13,8 +13,9 @@ from swapbars.operators.rejects import as_record
 from swapbars.scale.joins import attach_summary
 from swapbars.scale.ordered import OrderedGroups, Sum
 from swapbars.scale.scratch import cached
-from swapbars.schemas import SERIES
-from swapbars.sources.csv_files import csv_writer, listing_in_few_tasks
+from swapbars.schemas import CHAIN_ORDER, SERIES
+from swapbars.sources import part_files
+from swapbars.sources.csv_files import csv_line, csv_writer, listing_in_few_tasks
 
 # Each layout's columns in file order, under the header names that existing readers expect.
 HEADERS = {
@@ -55,6 +56,12 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
         for party in ("sender", "recipient")
     }
     cells = swaps.withColumns(columns(series="concat_ws('-', dex, token0, token1)", **topics))
+    if part_files.is_mounted(swaps.sparkSession, path):
+        titles = by_layout(BUILT_IN, lambda layout: repr(",".join(HEADERS[layout.name].values())))
+        text = F.coalesce(*(F.when(F.col("layout") == layout, csv_line(header)) for layout, header in HEADERS.items()))
+        lines = cells.where(F.col("layout").isin(list(HEADERS))).withColumns({"header": F.expr(titles), "text": text})
+        part_files.write(lines, path, "series", CHAIN_ORDER)
+        return
     with cached(cells.select("layout", "series", "block_number", "log_index", *_CELLS)) as rows:
         order = ("series", "block_number", "log_index", "tx_hash")
         for number, (layout, header) in enumerate(HEADERS.items()):
@@ -65,11 +72,16 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The swap lines that ``write_swap_files`` wrote, numbered from 1 per series in the order they lie in."""
-    with listing_in_few_tasks(spark):
-        text = spark.read.option("recursiveFileLookup", "true").text(path)
-    located = _located(text, "split_part(_metadata.file_path, '/', -2) AS folder").where(_IS_DATA_LINE)
-    # Folder names are escaped once by the writer, and once more as part of a URL.
-    series = _unescaped(_unescaped("folder"))
+    if part_files.is_mounted(spark, path) and filesystem.exists(spark, path):
+        split = "struct(length(file_path) AS size, substring_index(file_path, '/', -1) AS name) AS split"
+        lines = part_files.read_lines(part_files.list_files(spark, path))
+        found = lines.selectExpr("split_part(file_path, '/', -2) AS folder", "line_text", split, "place")
+    else:
+        with listing_in_few_tasks(spark):
+            text = spark.read.option("recursiveFileLookup", "true").text(path)
+        # Folder names are escaped once by the writer, and here once more as part of a URL.
+        found = _located(text, _unescaped("split_part(_metadata.file_path, '/', -2)") + " AS folder")
+    located, series = found.where(_IS_DATA_LINE), _unescaped("folder")
     parts = {name: f"regexp_extract({series}, {_SERIES_FOLDER}, {group})" for group, name in enumerate(SERIES, 1)}
     return _numbered(located, ["folder"], "line_no").select(*aliased(**parts), "line_no", "line_text")
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from swapbars import filesystem
 from swapbars.functions import aliased, times
+from swapbars.session import parquet_codec
 from swapbars.sources.batches import Batch, BatchLog
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -95,6 +96,7 @@ class Table:
             counted = placed.observe(written, *aliased(**tallies, touched=touched))
             ordered = counted.sortWithinPartitions(*self.partitions, *self.order) if self.order else counted
             writer = ordered.write.mode("append").partitionBy(*self.partitions)
+            writer.option("compression", parquet_codec(self.spark))
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._folder_for(batch))
             counts = written.get
             batch.notes["touched"] = counts.pop("touched")

@@ -16,12 +16,15 @@ from swapbars.operators.blocks import BlockJoin, BlockRange, BlockSpans
 from swapbars.operators.pools import with_protocol, with_token_fields
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import Slot
+from swapbars.scale.spreading import spread
 from swapbars.schemas import INPUT_TABLES
 from swapbars.session import apply_planning_defaults
 from swapbars.sources.fetched import fetched_table
 from swapbars.sources.tables import AppendOnlyTable
 
 _POOL_TABLES = frozenset({"pool_contracts", "protocols", "tokens"})
+# Copies of a log agree in these, and few other logs do.
+_DEALT_BY = ("tx_hash", "pool_address")
 
 
 class _PoolLookups:
@@ -144,12 +147,12 @@ class Warehouse:
     def decoded_logs(self, pools: DataFrame, keep_redelivered: bool = False) -> DataFrame:
         """The distinct swap events of the pools, each decoded or with the reason why it is not."""
         events = decoding.pool_logs(self.table("chain_logs"), pools)
-        return decoding.decode_logs(events, self.layouts, keep_redelivered)
+        return decoding.decode_logs(events, self.layouts, keep_redelivered, self._deal)
 
     def swaps_of(self, pools: DataFrame) -> DataFrame:
         """The swaps in the logs of the pools, with their flows but no time."""
         events = decoding.pool_logs(self.table("chain_logs"), pools)
-        return trades.with_flows(decoding.decode_swaps(events, self.layouts), self.layouts)
+        return trades.with_flows(decoding.decode_swaps(events, self.layouts, self._deal), self.layouts)
 
     def log_swaps(self) -> DataFrame:
         """``swaps_of`` all known pools."""
@@ -187,10 +190,17 @@ class Warehouse:
 
     def _dated_swaps_of(self, pools: DataFrame, how: str) -> DataFrame:
         logs, blocks = self.table("chain_logs"), self.table("chain_blocks")
-        join = BlockJoin(logs, blocks, blocks.count())
+        join = BlockJoin(logs, blocks, blocks.count(), self._count_logs(), _DEALT_BY)
         swaps = decoding.decode_swaps(decoding.pool_logs(logs, pools), self.layouts, join.deal)
         return trades.with_flows(join.with_time(swaps, how), self.layouts)
 
+    def _deal(self, events: DataFrame) -> DataFrame:
+        return spread(events, self._count_logs(), *_DEALT_BY)
+
+    def _count_logs(self) -> int:
+        logs = self.table("chain_logs")
+        return 0 if logs.isStreaming else logs.count()
+
     def _read_table(self, name: str) -> DataFrame:
         if (fetched := fetched_table(self.spark, self.folder, name)).log.exists():
             return fetched.read()

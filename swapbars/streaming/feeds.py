@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from swapbars import filesystem
 from swapbars.scale.scratch import new_folder
+from swapbars.session import parquet_codec
 
 MAX_BYTES_PER_BATCH = 4 * 1024**3
 
@@ -40,6 +41,7 @@ class Replay:
         self._feed = f"{folder}/feed"
         filesystem.make_folder(self._spark, self._feed)
         writer = rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery")
+        writer.option("compression", parquet_codec(self._spark))
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/held")
         self._held = sorted(filesystem.glob(self._spark, f"{folder}/held/delivery=*"), key=_number_of)
 
