@@ -66,13 +66,19 @@ def continue_bar_files(warehouse: Warehouse, files: BarFolder, trades: DataFrame
     with scratch_scope():
         traded = stage(with_file_key(warehouse.with_symbols(bars.make_bars(trades, interval))))
         existing = attach_summary(files.read(), traded.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
-        both = existing.unionByName(bars.fill_gaps(traded, interval), allowMissingColumns=True)
+        both = existing.unionByName(_earliest_of_alike(bars.fill_gaps(traded, interval)), allowMissingColumns=True)
         order = ["is_new", "old_no", *SERIES, "start_ts"]
         placed = both.withColumn("is_new", F.col("bar_no").isNull()).withColumnRenamed("bar_no", "old_no")
         kept = first_per_group(placed, ["digest", *FILE_KEY], order)
         files.write(OrderedGroups.of(kept, FILE_KEY, order).fold(bar_no=Sum("1")).rows)
 
 
+def _earliest_of_alike(filled: DataFrame) -> DataFrame:
+    """Of bars that differ only in their time, the first. The many empty ones fold as they are made, without a sort."""
+    bounds = ("start_ts", "end_ts")
+    return filled.groupBy(*filled.drop(*bounds).columns).agg(*(F.min(name).alias(name) for name in bounds))
+
+
 def _convert(warehouse: Warehouse, stores: Stores, lines: DataFrame, spec: BarSpec) -> CalculationReport:
     with scratch_scope():
         swaps = _sound_swaps(warehouse, stores, lines, f"coalesce(nullif(status, 'ok'), {_NO_TIME})")
