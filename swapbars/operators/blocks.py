@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapbars.functions import aliased, times
+from swapbars.operators.pools import with_pool
 from swapbars.scale.crowding import find_crowd
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.ordered import Frame, Last, Max, OrderedGroups
 from swapbars.scale.spreading import spread
 from swapbars.schemas import LOG_KEY
-from swapbars.session import MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS
+from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, MAX_WINDOW_ROWS
 
 LAST_POSSIBLE_BLOCK = 2**63 - 1
 BLOCKS_PER_BAND = 10_000
@@ -25,6 +27,9 @@ SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _BYTES_PER_BLOCK = 48
 _LOG_IN_BLOCK = ("block_number", *LOG_KEY)
+_POOL_LANE = ("pool_address", "_lane")
+# Lanes are well below a task's share, so that they even out when hashed to tasks.
+_LANES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -99,11 +104,15 @@ class BlockJoin:
         self, logs: DataFrame, blocks: DataFrame, n_blocks: int, n_logs: int = 0, keys: Sequence[str] = _LOG_IN_BLOCK
     ) -> None:
         spark, self._blocks, self._n_logs, self._keys = logs.sparkSession, blocks, n_logs, keys
-        self._is_broadcast = n_blocks * _BYTES_PER_BLOCK <= MAX_BROADCAST_BYTES.of(spark)
+        self._is_broadcast = are_few_blocks(spark, n_blocks)
         needs_census = not (self._is_broadcast or logs.isStreaming)
         crowd = needs_census and find_crowd(logs, ["block_number"], MAX_WINDOW_ROWS.of(spark))
         self._n_lanes = f"if({crowd.condition}, {crowd.partitions}, 1)" if crowd else "1"
 
+    def with_pool(self, logs: DataFrame, pools: DataFrame, how: str) -> DataFrame:
+        """Add the columns of each log's pool, which comes before ``deal``."""
+        return with_pool(logs, pools, how)
+
     def deal(self, logs: DataFrame) -> DataFrame:
         """The logs, partitioned for ``with_time``. Steps in between must keep the columns that this adds."""
         if self._is_broadcast:
@@ -112,12 +121,12 @@ class BlockJoin:
         return spread(logs.withColumn("_lane", F.expr(lane)), self._n_logs, "block_number", "_lane")
 
     def with_matches(self, logs: DataFrame, others: DataFrame) -> DataFrame:
-        """Add to logs that were dealt the columns of the rows with their block and key, or nulls.
+        """Add to logs that were dealt the columns of the rows about the same log and pool, or nulls.
 
         With the ``SHARED_PARTITIONING`` settings, the logs stay where they are for this join too.
         """
         keys = ["block_number", *LOG_KEY] if self._is_broadcast else ["block_number", "_lane", *LOG_KEY]
-        return logs.join(self.deal(others), keys, "left")
+        return logs.join(self.deal(others.drop("pool_address")), keys, "left")
 
     def with_time(self, logs: DataFrame, how: str = "left") -> DataFrame:
         """Add ``block_ts`` to logs that were dealt."""
@@ -127,6 +136,49 @@ class BlockJoin:
         return logs.join(in_every_lane, ["block_number", "_lane"], how).drop("_lane")
 
 
+class PoolJoin(BlockJoin):
+    """For few blocks and pools too many to broadcast: the shuffle that finds a log's pool is the only one.
+
+    Logs are dealt out by pool, which brings copies together as well. A busy pool gets as many lanes as its logs need
+    and is repeated in each, so a task's share depends neither on the number of logs nor on the busiest pool.
+
+    Args:
+        n_rows: About how many logs or pools there are, whichever are more.
+    """
+
+    def __init__(self, logs: DataFrame, blocks: DataFrame, n_rows: int) -> None:
+        super().__init__(logs, blocks, 0, n_rows)
+        lane_rows = max(MAX_TASK_ROWS.of(logs.sparkSession) // _LANES_PER_TASK, 1)
+        busy = logs.groupBy(F.xxhash64(F.lower("address")).alias("_busy")).count().where(f"count > {lane_rows}")
+        self._busy = lookup_table(busy.selectExpr("_busy", f"int(ceil(count / {lane_rows})) AS _n_lanes"))
+
+    def with_pool(self, logs: DataFrame, pools: DataFrame, how: str) -> DataFrame:
+        in_every_lane = self._with_lane(pools, "explode(sequence(0, coalesce(_n_lanes, 1) - 1))")
+        return self._in_lanes(logs).join(in_every_lane.hint("shuffle_hash"), list(_POOL_LANE), how)
+
+    def deal(self, logs: DataFrame) -> DataFrame:
+        return logs
+
+    def with_matches(self, logs: DataFrame, others: DataFrame) -> DataFrame:
+        return logs.join(self._in_lanes(others), [*_LOG_IN_BLOCK, *_POOL_LANE], "left")
+
+    def with_time(self, logs: DataFrame, how: str = "left") -> DataFrame:
+        return super().with_time(logs.drop("_lane"), how)
+
+    def _in_lanes(self, logs: DataFrame) -> DataFrame:
+        laned = self._with_lane(logs, "pmod(hash(block_number, log_index), coalesce(_n_lanes, 1))")
+        return spread(laned, self._n_logs, *_POOL_LANE)
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        counted = rows.join(self._busy, F.expr("xxhash64(pool_address) = _busy"), "left")
+        return counted.withColumn("_lane", F.expr(lane)).drop("_busy", "_n_lanes")
+
+
+def are_few_blocks(spark: SparkSession, n_blocks: int) -> bool:
+    """Whether the times of so many blocks can be broadcast."""
+    return n_blocks * _BYTES_PER_BLOCK <= MAX_BROADCAST_BYTES.of(spark)
+
+
 def first_blocks_from(blocks: DataFrame, instants: Sequence[times.Instant], time_zone: str = "UTC") -> list[int]:
     """For a few instants, the first block at or after each, or the highest block plus one if there is none.
 

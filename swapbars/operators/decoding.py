@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swapbars.functions import addresses, columns, payloads
 from swapbars.layouts import BUILT_IN, Layout, by_layout, word_types
+from swapbars.operators.pools import with_pool
 from swapbars.operators.rejects import accepted, as_record
 
 CHAIN_POSITION = "struct(block_number, log_index, tx_hash)"
@@ -18,6 +19,8 @@ _LOG_FIELDS = ("tx_hash", "log_index", "block_number", "address", "topics", "dat
 _MAX_LITERALS = 2000
 
 Step = Callable[[DataFrame], DataFrame]
+# Takes logs, pools and the kind of join.
+PoolMatch = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def with_scan_keys(logs: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def with_scan_keys(logs: DataFrame) -> DataFrame:
     return logs.withColumns(columns(address="lower(address)", topic0="get(topics, 0)"))
 
 
-def pool_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
+def pool_logs(logs: DataFrame, pools: DataFrame, match: PoolMatch = with_pool) -> DataFrame:
     """The swap events of the given pools, with the pool's columns.
 
     Dexes share topics, so only the emitting address tells which dex a log belongs to. If a pool has no
@@ -33,16 +36,18 @@ def pool_logs(logs: DataFrame, pools: DataFrame) -> DataFrame:
     topics, and the addresses if they are few, reach the scan. Many addresses are left to the join.
     """
     keyed = logs.where(_scan_filter(pools)) if "topic0" in logs.columns else with_scan_keys(logs)
-    joined = keyed.withColumn("pool_address", F.col("address")).join(pools, "pool_address")
+    joined = match(keyed.withColumn("pool_address", F.col("address")), pools, "inner")
     return joined.where("layout IS NULL OR topic0 = swap_topic").drop("swap_topic", "topic0")
 
 
-def pool_and_stray_logs(logs: DataFrame, pools: DataFrame, swap_topics: Collection[str]) -> DataFrame:
+def pool_and_stray_logs(
+    logs: DataFrame, pools: DataFrame, swap_topics: Collection[str], match: PoolMatch = with_pool
+) -> DataFrame:
     """The ``pool_logs``, and the swap events of addresses that are no known pool, which are marked ``is_stray``.
 
     Such a log has a ``dex`` only if its pool is listed without a layout.
     """
-    joined = with_scan_keys(logs).withColumn("pool_address", F.col("address")).join(pools, "pool_address", "left")
+    joined = match(with_scan_keys(logs).withColumn("pool_address", F.col("address")), pools, "left")
     is_stray = F.expr("layout IS NULL AND block_number IS NOT NULL") & F.col("topic0").isin(list(swap_topics))
     is_wanted = "is_stray OR (dex IS NOT NULL AND (layout IS NULL OR topic0 = swap_topic))"
     return joined.withColumn("is_stray", is_stray).where(is_wanted).drop("swap_topic", "topic0")

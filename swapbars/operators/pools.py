@@ -44,6 +44,11 @@ def probe_pools(rules: DataFrame, pairs: DataFrame, registry: DataFrame) -> Data
     return join_null_safe(lookups(rules, pairs), existing_pools(registry), LOOKUP_KEY, "left")
 
 
+def with_pool(rows: DataFrame, pools: DataFrame, how: str) -> DataFrame:
+    """Add the columns of each row's pool."""
+    return rows.join(pools, "pool_address", how)
+
+
 def with_protocol(pools: DataFrame, protocols: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:
     """Add the dex's ``layout`` and ``swap_topic``; both are null if it has none of the given layouts."""
     supported = protocols.where(F.col("layout").isin([layout.name for layout in layouts]))

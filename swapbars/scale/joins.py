@@ -21,13 +21,18 @@ def lookup_table(rows: DataFrame, slot: Slot | None = None) -> DataFrame:
     Otherwise joins shuffle on their key, and Spark splits the partitions of busy keys. As long as a
     partition's share of the rows is small enough, it is hashed, so the large table streams past it unsorted.
     """
+    return measured_lookup(rows, slot)[0]
+
+
+def measured_lookup(rows: DataFrame, slot: Slot | None = None) -> tuple[DataFrame, bool]:
+    """The ``lookup_table`` of the rows, and whether it is broadcast."""
     texts = [f"string({field.name})" for field in rows.schema if isinstance(field.dataType, StringType | ArrayType)]
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)]
     staged, size = stage_and_measure(rows, f"coalesce(sum({' + '.join(sizes)}), 0)", slot)
     limit, n_partitions = MAX_BROADCAST_BYTES.of(rows.sparkSession), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     if size <= limit:
-        return F.broadcast(staged)
-    return staged.hint("shuffle_hash") if size <= limit * n_partitions else staged
+        return F.broadcast(staged), True
+    return (staged.hint("shuffle_hash") if size <= limit * n_partitions else staged), False
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

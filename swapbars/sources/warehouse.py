@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from swapbars import filesystem
 from swapbars.layouts import BUILT_IN, Layout
 from swapbars.operators import decoding, trades
-from swapbars.operators.blocks import BlockJoin, BlockRange, BlockSpans
+from swapbars.operators.blocks import BlockJoin, BlockRange, BlockSpans, PoolJoin, are_few_blocks
 from swapbars.operators.pools import with_protocol, with_token_fields
-from swapbars.scale.joins import lookup_table
+from swapbars.scale.joins import lookup_table, measured_lookup
 from swapbars.scale.scratch import Slot
 from swapbars.scale.spreading import spread
 from swapbars.schemas import INPUT_TABLES
@@ -33,6 +33,7 @@ class _PoolLookups:
     def __init__(self) -> None:
         self.slots = {False: Slot(), True: Slot()}
         self.built: dict[bool, DataFrame] = {}
+        self.is_broadcast: dict[bool, bool] = {}
         self.files: list[object] = []
         self.version = 0
 
@@ -129,9 +130,15 @@ class Warehouse:
             pools = with_protocol(self.table("pool_contracts"), self.table("protocols"), self.layouts)
             if with_tokens:
                 pools = with_token_fields(pools, self.table("tokens"), "decimals", "is_stable")
-            self._pools.built[with_tokens] = lookup_table(pools, self._pools.slots[with_tokens])
+            lookup, self._pools.is_broadcast[with_tokens] = measured_lookup(pools, self._pools.slots[with_tokens])
+            self._pools.built[with_tokens] = lookup
         return self._pools.built[with_tokens]
 
+    def needs_pool_join(self, n_blocks: int, with_tokens: bool = False) -> bool:
+        """Whether so many blocks can be broadcast, but ``all_pools`` cannot."""
+        self.all_pools(with_tokens)
+        return not self._pools.is_broadcast[with_tokens] and are_few_blocks(self.spark, n_blocks)
+
     def known_pools(self, with_tokens: bool = False) -> DataFrame:
         """The pools whose swaps can be decoded."""
         return self.all_pools(with_tokens).where("layout IS NOT NULL")
@@ -168,7 +175,7 @@ class Warehouse:
 
     def log_trades(self) -> DataFrame:
         """The swaps in the logs that have a time and whose tokens' decimals are known, as trades."""
-        return trades.with_volumes(self._dated_swaps_of(self.scaled_pools(), "inner"))
+        return trades.with_volumes(self._dated_swaps_of(self.scaled_pools(), "inner", with_tokens=True))
 
     def stored_swaps(self, pools: DataFrame, keep_others: bool = False) -> DataFrame:
         """The swaps that earlier runs saved for the pools, repeats included, with their cells as saved."""
@@ -188,12 +195,21 @@ class Warehouse:
         """Rows of a swap store as trades; those without a time or decimals are left out."""
         return trades.with_volumes(self.with_pools(swaps.where("block_ts IS NOT NULL"), self.scaled_pools()))
 
-    def _dated_swaps_of(self, pools: DataFrame, how: str) -> DataFrame:
+    def _dated_swaps_of(self, pools: DataFrame, how: str, with_tokens: bool = False) -> DataFrame:
         logs, blocks = self.table("chain_logs"), self.table("chain_blocks")
-        join = BlockJoin(logs, blocks, blocks.count(), self._count_logs(), _DEALT_BY)
-        swaps = decoding.decode_swaps(decoding.pool_logs(logs, pools), self.layouts, join.deal)
+        n_logs, n_blocks = self._count_logs(), blocks.count()
+        if not logs.isStreaming and self.needs_pool_join(n_blocks, with_tokens):
+            # Other events would cross the shuffle only to be dropped behind it.
+            logs = decoding.topic_logs(logs, lookup_table(self._supported_protocols()))
+            join = PoolJoin(self.table("chain_logs"), blocks, max(n_logs, pools.count()))
+        else:
+            join = BlockJoin(logs, blocks, n_blocks, n_logs, _DEALT_BY)
+        swaps = decoding.decode_swaps(decoding.pool_logs(logs, pools, join.with_pool), self.layouts, join.deal)
         return trades.with_flows(join.with_time(swaps, how), self.layouts)
 
+    def _supported_protocols(self) -> DataFrame:
+        return self.table("protocols").where(F.col("layout").isin([layout.name for layout in self.layouts]))
+
     def _deal(self, events: DataFrame) -> DataFrame:
         return spread(events, self._count_logs(), *_DEALT_BY)
 

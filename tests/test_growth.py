@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import functions as F
 
+from swapbars.cli import ready_made_queries
 from swapbars.plans import from_files
+from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources.bar_files import BarFolder
-from tests.chains import Chain, at
-from tests.comparing import tuples
+from swapbars.sources.warehouse import Warehouse
+from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at
+from tests.comparing import assert_same_table, to_table, tuples
 from tests.test_plans import plan_of
 
+# With these, the blocks of a ``busy_chain`` are broadcast and its pools are not.
+MANY_POOLS = {MAX_BROADCAST_BYTES.key: 500_000, MAX_TASK_ROWS.key: 160, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture
 def calls_of(monkeypatch):
@@ -23,6 +32,25 @@ def calls_of(monkeypatch):
     return watch
 
 
+def shuffles_of(plan: str, column: str) -> Iterator[str]:
+    return (node for node in plan.split("\n\n") if "Arguments: hashpartitioning" in node and f"{column}#" in node)
+
+
+def busy_chain() -> Chain:
+    """Many pools, one with most of the swaps, and some logs that are redelivered, broken or of no pool."""
+    chain = Chain()
+    for number in range(2000):
+        chain.add_pool(address(0x1000 + number), "three", COIN, GEM)
+    for number in range(800):
+        sign, pool = (-1) ** number, V3_POOL.upper() if number % 9 else address(0x1000 + number)
+        chain.swap(number // 2, sign * 5, -sign * (number + 1), pool, tick=number % 7, trader=number % 5)
+    chain.log(V3_POOL, TOPICS["v3"], "0x", 4)
+    chain.swap(None, 1, -2)
+    chain.swap(5, 1, -2, address(0xB1))
+    chain.rows["chain_logs"] += chain.rows["chain_logs"][::10]
+    return chain
+
+
 def test_empty_bars_are_not_sorted_to_find_the_first_of_a_file(spark, tmp_path, calls_of):
     chain, files = Chain(), BarFolder(spark, str(tmp_path / "files"))
     for seconds in (0, 300_000):
@@ -31,3 +59,19 @@ def test_empty_bars_are_not_sorted_to_find_the_first_of_a_file(spark, tmp_path,
     from_files.continue_bar_files(warehouse, files, warehouse.stored_trades(), "5min")
     assert tuples(files.read(), "bar_no", "start_ts") == [(1, at(0)), (2, at(300)), (3, at(300_000))]
     assert "partial_min(start_ts" in plan_of(ranked[0][0])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "largest_trades",
+    ],
+)
+def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, calls_of, name):
+    folder, query = busy_chain().save(spark, tmp_path).folder, ready_made_queries()[name]
+    expected, readers = to_table(query(spark, folder)), calls_of(Warehouse, "log_trades")
+    with temporary_settings(spark, MANY_POOLS):
+        assert_same_table(query(spark, folder), expected)
+        trades = readers[0][0].log_trades()
+        assert expected.num_rows and len(list(shuffles_of(plan_of(trades), "tx_hash"))) == 1
+        assert max(size for _, size in trades.groupBy(F.spark_partition_id()).count().collect()) < 320
