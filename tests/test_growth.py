@@ -70,6 +70,7 @@ def test_empty_bars_are_not_sorted_to_find_the_first_of_a_file(spark, tmp_path,
         "token_daily_volumes",
         "wash_trading",
         "swap_slippage",
+        "fit_price_impact",
     ],
 )
 def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, calls_of, name):
