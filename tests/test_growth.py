@@ -71,6 +71,7 @@ def test_empty_bars_are_not_sorted_to_find_the_first_of_a_file(spark, tmp_path,
         "wash_trading",
         "swap_slippage",
         "fit_price_impact",
+        "trader_fifo_profit",
     ],
 )
 def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, calls_of, name):
