@@ -19,7 +19,7 @@ from swapbars.scale.crowding import Census, take_census
 from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import scratch_scope, stage
 from swapbars.schemas import SERIES
-from swapbars.session import MAX_LIST_ROWS
+from swapbars.session import MAX_LIST_ROWS, MAX_TASK_ROWS
 from swapbars.sources.tables import SnapshotTable
 from swapbars.sources.warehouse import Warehouse
 
@@ -147,11 +147,22 @@ class BarKeeper:
         if not spec.fill_gaps and spec.origin != FIRST_DAY:
             return self._store.upsert(fresh)
         fresh, extents = stage(fresh), self._extents()
-        written = self._store.upsert(_with_missing_empties(fresh, extents, spec) if spec.fill_gaps else fresh)
+        written = self._upsert_without_gaps(fresh, extents) if spec.fill_gaps else self._store.upsert(fresh)
         ends = extents.selectExpr(*SERIES, "explode(array(stored_from, stored_to)) AS start_ts")
         self._keep_extents(ends.unionByName(fresh.select(*BAR_KEY)))
         return written
 
+    def _upsert_without_gaps(self, fresh: DataFrame, extents: DataFrame) -> int:
+        """Store fresh bars, and the empty ones that connect them to the gap-free stretch that their series has."""
+        spec, posts, by = self._spec, _gap_posts(fresh, extents), (*SERIES, "is_later")
+        empties = bars.empty_bars(posts.distinct(), spec.interval, spec.measures, by).drop("is_later")
+        spans = posts.groupBy(*by).agg(*aliased(span=times.seconds_between("min(start_ts)", "max(start_ts)")))
+        (seconds,) = spans.selectExpr("coalesce(sum(span), 0)").first()
+        if seconds // spec.seconds <= MAX_TASK_ROWS.of(self._stores.spark):
+            return self._store.upsert(fresh.unionByName(empties))
+        # Empty bars are made by day and evenly. Rebalanced by their few bytes, a whole day's would meet in one task.
+        return self._store.upsert(self._store.place(fresh).unionByName(empties), is_placed=True)
+
     def _first_midnights(self, trades: DataFrame) -> DataFrame:
         firsts = trades.groupBy(*SERIES).agg(*aliased(midnight=times.bucket_start("min(block_ts)", times.DAY)))
         known = firsts.join(self._extents(), list(SERIES), "left")
@@ -168,11 +179,9 @@ class BarKeeper:
         self._kept_extents.replace(extents, is_placed=True, bar_rows=self._store.noted("rows"))
 
 
-def _with_missing_empties(fresh: DataFrame, extents: DataFrame, spec: BarSpec) -> DataFrame:
-    """Fresh bars, plus the empty ones that connect them to the gap-free stretch that their series has stored."""
+def _gap_posts(fresh: DataFrame, extents: DataFrame) -> DataFrame:
+    """The buckets between which bars are missing: fresh ones outside their series' stored stretch, and its ends."""
     placed = fresh.join(extents, list(SERIES), "left").withColumn("is_later", F.expr("start_ts > stored_to"))
     outside = placed.where("(start_ts BETWEEN stored_from AND stored_to) IS NOT TRUE")
     own_and_nearest_stored = "explode(array_compact(array(start_ts, if(is_later, stored_to, stored_from))))"
-    posts = outside.select(*SERIES, "symbol0", "symbol1", "is_later", *aliased(start_ts=own_and_nearest_stored))
-    empties = bars.empty_bars(posts.distinct(), spec.interval, spec.measures, by=(*SERIES, "is_later"))
-    return fresh.unionByName(empties.drop("is_later"))
+    return outside.select(*SERIES, "symbol0", "symbol1", "is_later", *aliased(start_ts=own_and_nearest_stored))

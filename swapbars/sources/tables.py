@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from swapbars import filesystem
 from swapbars.functions import aliased, times
+from swapbars.scale.spreading import spread
 from swapbars.session import parquet_codec
 from swapbars.sources.batches import Batch, BatchLog
 
@@ -75,6 +76,11 @@ class Table:
         """No rows, with the table's schema."""
         return self._read_folders([], Batch()).drop("batch_no")
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows spread by partition, as a write would do it."""
+        routed = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.partitions.items()))
+        return routed.hint("rebalance", *self.partitions).drop(*self.partitions)
+
     def _read_folders(self, folders: Collection[str], last: Batch) -> DataFrame:
         schema = f"{self.schema}, batch_no BIGINT"
         if not folders:
@@ -172,7 +178,10 @@ class DailyTable(AppendOnlyTable):
     def read(self, **wanted: Collection[object]) -> DataFrame:
         """The newest version of every bar. Filters on the keys still reach the scan."""
         versions = self.read_batches(**wanted)
-        return (self._newest(versions) if self.noted("writes") > 1 else versions).selectExpr(*self.columns)
+        if self.noted("writes") > 1:
+            # Empty bars take hardly any room in a file, so one task of the scan could have millions to sort.
+            versions = self._newest(spread(versions, 0 if wanted else self.noted("rows"), *self.keys))
+        return versions.selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, is_placed: bool = False) -> int:
         """Store rows with distinct keys, in place of any stored row with the same. Returns their number."""

@@ -8,18 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapbars.cli import ready_made_queries
-from swapbars.plans import from_files
+from swapbars.operators import bars
+from swapbars.plans import calculation, from_files
+from swapbars.plans.stores import BarSpec, Stores
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources.bar_files import BarFolder
 from swapbars.sources.warehouse import Warehouse
 from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at
 from tests.comparing import assert_same_table, to_table, tuples
+from tests.sabotage import data_files, rows_in
 from tests.test_plans import plan_of
 
 # With these, the blocks of a ``busy_chain`` are broadcast and its pools are not.
 MANY_POOLS = {MAX_BROADCAST_BYTES.key: 500_000, MAX_TASK_ROWS.key: 160, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+@pytest.fixture
+def stores(spark, tmp_path) -> Stores:
+    return Stores(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture
 def calls_of(monkeypatch):
     """Start recording the arguments of a function's calls."""
@@ -83,3 +91,22 @@ def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, c
         trades = readers[0][0].log_trades()
         assert expected.num_rows and len(list(shuffles_of(plan_of(trades), "tx_hash"))) == 1
         assert max(size for _, size in trades.groupBy(F.spark_partition_id()).count().collect()) < 320
+
+
+def test_many_empty_bars_are_written_and_read_by_many_tasks(spark, stores, tmp_path):
+    chain, spec = Chain(), BarSpec("1min")
+    for number in range(40):
+        chain.rows["tokens"].append((address(0x100 + number), "GEM", 0, False))
+        chain.add_pool(pool := address(0x1000 + number), "three", COIN, address(0x100 + number))
+        chain.stored(0, 1, -2, pool)
+        chain.stored(6000, 1, -2, pool)
+    warehouse = chain.save(spark, tmp_path)
+    with temporary_settings(spark, {MAX_TASK_ROWS.key: 500}):
+        for parity in (1, 0):
+            some = warehouse.table("stored_swaps").where(f"row_id % 2 = {parity}")
+            calculation.calculate_bars(warehouse.with_tables(stored_swaps=some), stores, spec)
+        stored = stores.bars(spec).read()
+    assert max(rows_in([file]) for file in data_files(stores.bars(spec).path)) < 1500
+    assert stored.rdd.getNumPartitions() >= 8
+    expected = bars.fill_gaps(bars.make_bars(warehouse.stored_trades(), "1min"), "1min")
+    assert_same_table(stored.select(*expected.columns), expected)
