@@ -89,9 +89,13 @@ def _convert(warehouse: Warehouse, stores: Stores, lines: DataFrame, spec: BarSp
 def _sound_swaps(warehouse: Warehouse, stores: Stores, lines: DataFrame, unusable: str) -> DataFrame:
     """The lines that are not broken. Those that are go to the quarantine, as do those with an ``unusable`` reason."""
     status = "coalesce(label_fault, if(decimals0 + decimals1 IS NULL, 'no_decimals', 'ok'))"
-    described, n_lines = stage_and_measure(
-        with_token_fields(lines, warehouse.table("tokens"), "decimals").withColumn("status", F.expr(status)), "count(*)"
+    described = with_token_fields(lines, warehouse.table("tokens"), "decimals").withColumn("status", F.expr(status))
+    reason = F.expr(f"coalesce(reject_reason, {unusable})")
+    # Only the quarantine needs a line's record, and no bar needs its parties or the pool's state.
+    slim = described.withColumn("record", F.when(reason.isNotNull(), F.col("record")))
+    staged, n_lines = stage_and_measure(
+        slim.drop("sender", "recipient", "sqrt_price_x96", "liquidity", "tick"), "count(*)"
     )
-    judged = described.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {unusable})"))
+    judged = staged.withColumn("reject_reason", reason)
     log.info("read %d lines and newly quarantined %d", n_lines, stores.set_aside({"swap_files": judged}))
-    return accepted(described).withColumn("position", F.expr("struct(block_ts, line_id)"))
+    return accepted(staged).withColumn("position", F.expr("struct(block_ts, line_id)"))

@@ -12,6 +12,7 @@ from swapbars.operators import bars
 from swapbars.plans import calculation, from_files
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
+from swapbars.sources import swap_files
 from swapbars.sources.bar_files import BarFolder
 from swapbars.sources.warehouse import Warehouse
 from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at
@@ -110,3 +111,21 @@ def test_many_empty_bars_are_written_and_read_by_many_tasks(spark, stores, tmp_p
     assert stored.rdd.getNumPartitions() >= 8
     expected = bars.fill_gaps(bars.make_bars(warehouse.stored_trades(), "1min"), "1min")
     assert_same_table(stored.select(*expected.columns), expected)
+
+
+def test_only_lines_for_the_quarantine_are_staged_with_their_record(spark, stores, tmp_path, monkeypatch):
+    chain, path, n_records, set_aside = Chain(), str(tmp_path / "files"), [], Stores.set_aside
+    for block in (1, 2, 5000):
+        chain.swap(block, 1, -2)
+
+    def count_and_set_aside(self, checked):
+        n_records.append(checked["swap_files"].where("record IS NOT NULL").count())
+        return set_aside(self, checked)
+
+    monkeypatch.setattr(Stores, "set_aside", count_and_set_aside)
+    warehouse = chain.save(spark, tmp_path)
+    swap_files.write_swap_files(warehouse.dated_log_swaps(), path)
+    report = from_files.convert_exported_files(warehouse, stores, path, BarSpec())
+    assert (n_records, report.swaps_in_bars) == ([1], 2)
+    ((reason, record),) = tuples(stores.quarantine.read(), "reject_reason", "record")
+    assert reason == "no_time" and '"line_no":3' in record
