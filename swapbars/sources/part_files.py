@@ -18,9 +18,10 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from swapbars import filesystem
 from swapbars.scale.scratch import scratch_scope, stage_and_measure
@@ -28,6 +29,7 @@ from swapbars.scale.spreading import spread_in_order
 
 _ROWS_PER_BATCH = 4096
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+_SIZES = pa.schema({"file_path": pa.string(), "n_lines": pa.int64()})
 # The characters that Spark escapes in the folder of a partition, and the names that its readers pass over.
 _ESCAPES = {code: f"%{code:02X}" for code in (*range(0x20), *b"\"#%'*/:=?\\\x7f{[]^")}
 _IS_HIDDEN = r"file_path RLIKE r'(/\.[^/]*|/_[^/=]*|\._COPYING_)\z'"
@@ -70,10 +72,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """Each ``line_text`` of the files, with its ``file_path`` and its ``place`` in that file."""
-    schema = pa.schema({"file_path": pa.string(), "place": pa.int64(), "line_text": pa.string()})
-    return _for_each_path(files, partial(_items, _lines), schema)
+def read_lines(files: DataFrame, by: str, header_start: str) -> DataFrame:
+    """Each ``line_text`` that is neither empty nor a header, with its file's columns other than the path and ``by``.
+
+    ``line_no`` counts from 1 through the files that agree in ``by``, in the order of their names. The lines of all
+    but the last such file are counted first, so the lines themselves are numbered where they are read and never move.
+    """
+    split = partial(_lines, header_start)
+    parts = Window.partitionBy(by).orderBy(F.length("file_path"), F.substring_index("file_path", "/", -1), "file_path")
+    followed = files.withColumn("_next", F.lead("file_path").over(parts)).where("_next IS NOT NULL")
+    sizes = _for_each_path(followed, lambda path: [(path, sum(1 for _ in _items(split, path)))], _SIZES)
+    before = F.sum("n_lines").over(parts.rowsBetween(Window.unboundedPreceding, -1))
+    placed = files.join(sizes, "file_path", "left").withColumn("first_no", F.coalesce(before, F.lit(0)) + 1)
+    schema = StructType([*files.drop("file_path", by).schema]).add("line_no", "long").add("line_text", "string")
+    return _dealt(placed.drop("n_lines", by)).mapInArrow(partial(_numbered_lines, split), schema)
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -91,8 +103,23 @@ def _for_each_path(paths: DataFrame, rows_of: Callable[[str], Iterable[tuple]],
         rows = (row for batch in batches for path in batch["file_path"].to_pylist() for row in rows_of(path))
         return (pa.record_batch(list(zip(*some)), schema) for some in batched(rows, _ROWS_PER_BATCH))
 
-    n_tasks = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.select("file_path").repartition(n_tasks, "file_path").mapInArrow(visit, from_arrow_schema(schema))
+    return _dealt(paths.select("file_path")).mapInArrow(visit, from_arrow_schema(schema))
+
+
+def _dealt(paths: DataFrame) -> DataFrame:
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
+def _numbered_lines(
+    split: Callable[[TextIO], Iterable[str]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        starts = enumerate(zip(files["file_path"].to_pylist(), files["first_no"].to_pylist()))
+        lines = ((row, first + place, text) for row, (path, first) in starts for _, place, text in _items(split, path))
+        carried = files.drop_columns(["file_path", "first_no"])
+        for some in batched(lines, _ROWS_PER_BATCH):
+            rows, numbers, texts = map(pa.array, zip(*some))
+            yield carried.take(rows).append_column("line_no", numbers).append_column("line_text", texts)
 
 
 def _entries(path: str) -> Iterator[tuple[str, bool]]:
@@ -108,8 +135,8 @@ def _items(split: Callable[[TextIO], Iterable[object]], path: str) -> Iterator[t
         yield from ((path, place, item) for place, item in enumerate(split(file)))
 
 
-def _lines(file: TextIO) -> Iterator[str]:
-    return (line.rstrip("\r\n") for line in file)
+def _lines(header_start: str, file: TextIO) -> Iterator[str]:
+    return filter(None, (line.rstrip("\r\n") for line in file if not line.startswith(header_start)))
 
 
 def _records(file: TextIO) -> Iterator[list[str]]:

@@ -41,7 +41,8 @@ HEADERS = {
 }
 _CELLS = tuple(dict.fromkeys(name for header in HEADERS.values() for name in header))
 _NUMBER_TYPES = word_types(BUILT_IN)
-_IS_DATA_LINE = "line_text != '' AND NOT startswith(line_text, 'transactionHash,')"
+_HEADER_START = "transactionHash,"
+_IS_DATA_LINE = f"line_text != '' AND NOT startswith(line_text, '{_HEADER_START}')"
 _SERIES_FOLDER = r"r'(?s)\Aseries=(.*)-(0x[0-9a-f]{40})-(0x[0-9a-f]{40})\z'"
 
 
@@ -72,17 +73,15 @@ def write_swap_files(swaps: DataFrame, path: str) -> None:
 
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """The swap lines that ``write_swap_files`` wrote, numbered from 1 per series in the order they lie in."""
-    if part_files.is_mounted(spark, path) and filesystem.exists(spark, path):
-        split = "struct(length(file_path) AS size, substring_index(file_path, '/', -1) AS name) AS split"
-        lines = part_files.read_lines(part_files.list_files(spark, path))
-        found = lines.selectExpr("split_part(file_path, '/', -2) AS folder", "line_text", split, "place")
-    else:
-        with listing_in_few_tasks(spark):
-            text = spark.read.option("recursiveFileLookup", "true").text(path)
-        # Folder names are escaped once by the writer, and here once more as part of a URL.
-        found = _located(text, _unescaped("split_part(_metadata.file_path, '/', -2)") + " AS folder")
-    located, series = found.where(_IS_DATA_LINE), _unescaped("folder")
+    series = _unescaped("folder")
     parts = {name: f"regexp_extract({series}, {_SERIES_FOLDER}, {group})" for group, name in enumerate(SERIES, 1)}
+    if part_files.is_mounted(spark, path) and filesystem.exists(spark, path):
+        files = part_files.list_files(spark, path).withColumn("folder", F.expr("split_part(file_path, '/', -2)"))
+        return part_files.read_lines(files.withColumns(columns(**parts)), "folder", _HEADER_START)
+    with listing_in_few_tasks(spark):
+        text = spark.read.option("recursiveFileLookup", "true").text(path)
+    # Folder names are escaped once by the writer, and here once more as part of a URL.
+    located = _located(text, _unescaped("split_part(_metadata.file_path, '/', -2)") + " AS folder").where(_IS_DATA_LINE)
     return _numbered(located, ["folder"], "line_no").select(*aliased(**parts), "line_no", "line_text")
 
 

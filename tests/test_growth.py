@@ -129,3 +129,14 @@ def test_only_lines_for_the_quarantine_are_staged_with_their_record(spark, store
     assert (n_records, report.swaps_in_bars) == ([1], 2)
     ((reason, record),) = tuples(stores.quarantine.read(), "reject_reason", "record")
     assert reason == "no_time" and '"line_no":3' in record
+
+
+def test_exported_lines_are_numbered_across_parts_without_being_shuffled(spark, tmp_path):
+    # The lines are made up for the test.
+    parts = {"part-9.csv": "a\n\nb\r\n", "part-10.csv": "", "part-11.csv": "c\ntransactionHash,x\nd"}
+    (folder := tmp_path / f"series=a%2Fb-{COIN}-{GEM}").mkdir()
+    for name, content in parts.items():
+        (folder / name).write_text(f"transactionHash,x\n{content}")
+    lines = swap_files.read_exported_lines(spark, str(tmp_path))
+    assert not any(shuffles_of(plan_of(lines), "line_text"))
+    assert tuples(lines) == [("a/b", COIN, GEM, number, text) for number, text in enumerate("abcd", start=1)]
