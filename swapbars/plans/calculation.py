@@ -128,11 +128,11 @@ class BarKeeper:
 
     def remake(self, trades: DataFrame, hours: Collection[int] | None) -> DataFrame:
         """The measures of the buckets of stored trades. Without their ``hours``, they are those buckets' only ones."""
+        is_small = self._stores.swaps.noted("rows") <= MAX_LIST_ROWS.of(self._stores.spark)
         if hours is not None:
-            nearby = self._stores.swaps_around(self._warehouse, hours, self._spec.seconds)
             touched = lookup_table(trades.select(*BAR_KEY).distinct())
+            nearby = self._stores.swaps_in(self._warehouse, touched, hours, self._spec.seconds)
             trades = self.on_grid(self._warehouse.as_trades(nearby)).join(touched, BAR_KEY, "left_semi")
-        is_small = self._stores.swaps.noted("rows") <= MAX_LIST_ROWS.of(self._stores.spark)
         return self.summarize(trades, Census(None, {}) if is_small else None)
 
     def describe(self, buckets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swapbars import schemas
 from swapbars.functions import times
@@ -15,6 +16,8 @@ from swapbars.layouts import BUILT_IN, Layout, word_types
 from swapbars.operators import bars
 from swapbars.operators.blocks import BLOCK_BAND, BlockSpans, with_block_time
 from swapbars.operators.rejects import rejected
+from swapbars.scale.joins import measured_lookup
+from swapbars.session import MAX_TASK_ROWS
 from swapbars.sources.tables import AppendOnlyTable, DailyTable, SnapshotTable
 from swapbars.sources.wait_lists import POOL_BUCKET, WaitList
 from swapbars.sources.warehouse import Warehouse
@@ -170,6 +173,24 @@ class Stores:
             swaps = swaps.unionByName(late.drop("batch_no"))
         return swaps.where(is_near)
 
+    def swaps_in(self, warehouse: Warehouse, buckets: DataFrame, hours: Collection[int], seconds: int) -> DataFrame:
+        """At least the ``swaps_around`` the hours that fall in the buckets, which last ``seconds`` from ``start_ts``.
+
+        Late trades lie in many hours but few buckets. So a large store is sifted as it is scanned, by a broadcast hash
+        of each pool and stretch of time that the buckets reach, and the other swaps cross no shuffle.
+        """
+        swaps, pools = self.swaps_around(warehouse, hours, seconds), warehouse.scaled_pools()
+        by = [name for name in buckets.columns if name in schemas.POOL or name in schemas.SERIES]
+        has_few_pools = {*by} >= {*schemas.POOL} or {*by} >= {*schemas.PAIR}
+        if not has_few_pools or self.swaps.noted("rows") <= MAX_TASK_ROWS.of(self.spark):
+            return swaps
+        start = f"unix_seconds(start_ts) / {seconds}"
+        reached = buckets.selectExpr(*by, f"explode(sequence(floor({start}), ceil({start}))) AS stretch")
+        marks = reached.join(pools, by).selectExpr("xxhash64(pool_address, stretch) AS _mark").distinct()
+        sieve, is_broadcast = measured_lookup(marks)
+        is_marked = F.expr(f"xxhash64(pool_address, floor(unix_seconds(block_ts) / {seconds})) = _mark")
+        return swaps.join(sieve, is_marked, "left_semi") if is_broadcast else swaps
+
     def progress(self, spec: BarSpec) -> AppendOnlyTable:
         """The block ranges whose swaps, and bars of this kind, a backfill has finished."""
         path = f"{self.folder}/progress/{spec.folder}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swapbars.cli import ready_made_queries
 from swapbars.operators import bars
 from swapbars.plans import calculation, from_files
+from swapbars.plans.extraction import extraction
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources import swap_files
@@ -140,3 +141,16 @@ def test_exported_lines_are_numbered_across_parts_without_being_shuffled(spark,
     lines = swap_files.read_exported_lines(spark, str(tmp_path))
     assert not any(shuffles_of(plan_of(lines), "line_text"))
     assert tuples(lines) == [("a/b", COIN, GEM, number, text) for number, text in enumerate("abcd", start=1)]
+
+
+@pytest.mark.parametrize("origin", ["1970-01-01", "1970-01-01 00:02"])
+def test_a_late_trade_brings_only_the_swaps_near_its_bucket_to_the_join(spark, stores, tmp_path, calls_of, origin):
+    warehouse, spec = busy_chain().save(spark, tmp_path), BarSpec(fill_gaps=False, origin=origin)
+    with extraction(warehouse, stores) as extracted:
+        hours = extracted.hours
+    late = warehouse.as_trades(stores.swaps.read().where("log_index = 300"))
+    keeper, joined = calculation.BarKeeper(warehouse, stores, spec, late), calls_of(Warehouse, "as_trades")
+    with temporary_settings(spark, MANY_POOLS):
+        remade = to_table(keeper.remake(keeper.trades, hours))
+    assert joined[0][1].count() <= 100 and remade.num_rows == 1
+    assert_same_table(remade, keeper.remake(keeper.trades, hours))
