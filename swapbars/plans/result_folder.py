@@ -23,7 +23,7 @@ from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import Slot, scratch_scope, stage, stage_and_measure
 from swapbars.schemas import CHAIN_ORDER
 from swapbars.sources import bar_files, csv_files, swap_files
-from swapbars.sources.plain_files import IS_WRITABLE, PlainFiles, as_cell
+from swapbars.sources.plain_files import IS_WRITABLE, PlainFiles, as_cell, needs_quotes
 from swapbars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,9 @@ def update_folder(
         blocks = block_range(warehouse.table("chain_blocks"), start, end, time_zone)
         decoded = warehouse.only_pools(index).only_blocks(blocks).dated_log_swaps()
         swaps = stage(decoded.select(*_SWAP_FIELDS, *word_types(warehouse.layouts)))
-        swap_rows, bar_rows = stage(_swap_rows(swaps, index)), stage(_bar_rows(warehouse, swaps, interval))
-        swaps_added = _append(files, swap_rows, _HASH, "NOT is_new OR first.is_new")
-        bars_added = _append(files, bar_rows, _DIGEST, "turn <=> first")
+        swap_rows, bar_rows = _swap_rows(swaps, index), stage(_bar_rows(warehouse, swaps, interval))
+        swaps_added = _append(files, swap_rows, _HASH, is_unique=False)
+        bars_added = _append(files, bar_rows, _DIGEST, is_unique=True)
         homeless = swap_rows.select("file_name").union(bar_rows.select("file_name")).where(f"NOT ({IS_WRITABLE})")
         counted = homeless.groupBy("file_name").agg(F.count("*").alias("n_rows"))
         unwritable, n_unwritable = stage_and_measure(counted, "count(*)", report)
@@ -83,14 +83,14 @@ def update_folder(
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """By ``file_name`` and ``row_no``, each swap's ``line_text``, and each bar's digest, start and volumes."""
     files = PlainFiles(spark, folder)
-    records = stage(files.read(files.names(spark)))
-    headers = lookup_table(records.where("row_no = 0").selectExpr("file_name", "cells AS header"))
-    rows = records.where("row_no > 0").join(headers, "file_name")
+    titles = [_HASH, _DIGEST, _BAR_HEADER["start_ts"], "volume0", "volume1"]
+    rows = files.read(files.names(spark), titles).where("row_no > 0")
+    cell = {title: f"cells[{place}]" for place, title in enumerate(titles)}
     shown = aliased(
-        line_text=f"nvl2({_cell(_HASH)}, text, NULL)",
-        digest=_cell(_DIGEST),
-        start_ts=times.parse_utc(_cell(_BAR_HEADER["start_ts"])),
-        **{name: f"try_cast({_cell(name)} AS DOUBLE)" for name in ("volume0", "volume1")},
+        line_text=f"nvl2({cell[_HASH]}, text, NULL)",
+        digest=cell[_DIGEST],
+        start_ts=times.parse_utc(cell[_BAR_HEADER["start_ts"]]),
+        **{name: f"try_cast({cell[name]} AS DOUBLE)" for name in ("volume0", "volume1")},
     )
     return rows.select("file_name", "row_no", *shown).dropna("all", subset=["line_text", "digest"])
 
@@ -106,63 +106,103 @@ def _swap_rows(swaps: DataFrame, index: DataFrame) -> DataFrame:
     labels = index.selectExpr("pool_address", f"{_hyphenated('token_a_name', 'token_b_name')} AS labels").distinct()
     cells = swaps.withColumns(columns(sender="sender_word", recipient="recipient_word", block_ts=_utc_text("block_ts")))
     fields = by_layout(BUILT_IN, lambda layout: _fields(swap_files.HEADERS[layout.name]))
+    titles = by_layout(BUILT_IN, lambda layout: _titles(swap_files.HEADERS[layout.name]))
     rows = cells.join(lookup_table(labels), "pool_address").where(F.col("layout").isin(list(swap_files.HEADERS)))
-    return rows.select(*aliased(file_name="concat(dex, '-', labels, '.csv')", place=CHAIN_POSITION, fields=fields))
+    return rows.select(
+        *aliased(
+            file_name="concat(dex, '-', labels, '.csv')",
+            key="tx_hash",
+            place=CHAIN_POSITION,
+            titles=titles,
+            fields=fields,
+        )
+    )
 
 
 def _bar_rows(warehouse: Warehouse, swaps: DataFrame, interval: times.Interval) -> DataFrame:
     """The bars, with each series' first empty one only: the others have its digest and would not be kept."""
-    traded = bars.make_bars(warehouse.as_trades(swaps), interval)
+    traded = bars.make_bars(warehouse.as_trades(swaps.drop("layout")), interval)
     named = warehouse.with_symbols(bars.fill_first_gap(traded, interval)).withColumn("length", F.lit(str(interval)))
     return named.withColumns(columns(start_ts=_utc_text("start_ts"), end_ts=_utc_text("end_ts"))).select(
         *aliased(
             file_name=f"concat({_hyphenated('symbol0', 'symbol1', 'length')}, '.csv')",
+            key="digest",
             place="struct(dex, token0, token1, start_ts)",
+            titles=_titles(_BAR_HEADER),
             fields=_fields(_BAR_HEADER),
         )
     )
 
 
-def _append(files: PlainFiles, rows: DataFrame, key: str, is_kept: str) -> int:
-    """Add rows ``file_name, place, fields`` to the ends of their files, and return how many stay.
+def _append(files: PlainFiles, rows: DataFrame, key: str, is_unique: bool) -> int:
+    """Add rows ``file_name, key, place, titles, fields`` to the ends of their files, and return how many stay.
+
+    Of the rows that a file has, only the keys are shuffled. The task that rewrites the file copies the rows
+    themselves, unless some of them must go or gain cells.
 
     Args:
         key: The column by which rows of a file are compared. Rows that leave it empty always stay.
-        is_kept: SQL over whether a row ``is_new``, its ``turn`` in the file, and the ``first`` turn of its key.
+        is_unique: Whether only the first row of each key stays. Otherwise only keys that the file had are skipped.
     """
     rows = rows.where(IS_WRITABLE)
-    own_titles = "array_distinct(flatten(sort_array(collect_set(map_keys(fields)))))"
-    wanted = stage(rows.groupBy("file_name").agg(*aliased(own=own_titles)))
-    stored = stage(files.read(wanted))
-    titles = wanted.join(stored.where("row_no = 0"), "file_name", "left").withColumn("old", F.nvl("cells", F.array()))
-    headers = lookup_table(titles.selectExpr("file_name", "concat(old, array_except(own, old)) AS header"))
-    padded = "concat(text, repeat(',', size(header) - size(cells)))"
-    old = stored.where("row_no > 0").join(headers, "file_name").withColumns(columns(key=_cell(key), text=padded))
-    new = rows.join(headers, "file_name").withColumns(columns(key=f"fields['{key}']", text=_line("fields[name]")))
-    both = old.unionByName(new, allowMissingColumns=True).withColumn("is_new", F.isnull("row_no"))
-    judged, n_added = stage_and_measure(
-        both.selectExpr("file_name", "key", "text", "is_new", "struct(is_new, row_no, place) AS turn")
-        .withColumn("first", F.expr("min(turn) OVER (PARTITION BY key, file_name)"))
-        .selectExpr("file_name", "turn", "text", f"key IS NULL OR {is_kept} AS is_kept"),
-        "count_if(is_kept AND turn.is_new)",
-    )
-    changed = lookup_table(judged.where("is_kept = turn.is_new").select("file_name").distinct())
-    title_lines = headers.selectExpr("file_name", f"{_line('name')} AS text")
-    content = judged.where("is_kept").unionByName(title_lines, allowMissingColumns=True)
-    files.write(content.join(changed, "file_name"), ["turn"])
+    layouts = rows.select("file_name", "titles").distinct()
+    wanted = stage(layouts.groupBy("file_name").agg(*aliased(layouts="sort_array(collect_set(titles))")))
+    is_repeat = "key IS NOT NULL AND row_no > min(row_no) OVER (PARTITION BY key, file_name)" if is_unique else "false"
+    records = files.read(wanted, [key]).selectExpr("file_name", "row_no", "n_cells", "header", "cells[0] AS key")
+    stored, n_stored = stage_and_measure(records.withColumn("is_repeat", F.expr(is_repeat)), "count(*)")
+    shapes, n_reshaped = stage_and_measure(_shapes(wanted, stored), "count_if(is_reshaped)")
+
+    new = rows.join(stored, ["key", "file_name"], "left_anti") if n_stored else rows
+    if is_unique:
+        new = new.withColumn("first", F.expr("min(place) OVER (PARTITION BY key, file_name)")).where("place <=> first")
+    unusual = lookup_table(shapes.where("layouts != array(header)").select("file_name", "header"))
+    titled = new.join(unusual, "file_name", "left")
+    is_plain = f"""header IS NULL AND NOT {needs_quotes("array_join(fields, '')")}"""
+    rearranged = _line("get(fields, int(array_position(titles, name)) - 1)", "coalesce(header, titles)")
+    text = f"if({is_plain}, array_join(fields, ',', ''), {rearranged})"
+    added, n_added = stage_and_measure(titled.selectExpr("file_name", "place", f"{text} AS text"), "count(*)")
+
+    names = added.select("file_name").union(stored.where("is_repeat").select("file_name")).distinct()
+    changed = shapes.join(names, "file_name", "left_semi")
+    title_line = aliased(row_no="0L", text=_line("name"), n_carried="if(is_reshaped, 0, n_rows)")
+    parts = [changed.select("file_name", *title_line)]
+    if n_reshaped:
+        parts.append(stage(_reshaped_rows(files, changed.where("is_reshaped"), stored.where("is_repeat"))))
+    for part in parts:
+        added = added.unionByName(part, allowMissingColumns=True)
+    files.write(added, ["place", "row_no"])
     return n_added
 
 
-def _fields(header: Mapping[str, str]) -> str:
-    return f"map({', '.join(f'{title!r}, string({name})' for name, title in header.items())})"
+def _shapes(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each file's ``header`` from now on, the ``n_rows`` it has, and whether it ``is_reshaped`` if it is rewritten."""
+    tallies = aliased(n_rows="max(row_no)", width="min(n_cells)", has_repeats="bool_or(is_repeat)")
+    found = stored.groupBy("file_name").agg(*tallies).join(stored.where("row_no = 0"), "file_name")
+    return (
+        wanted.join(found, "file_name", "left")
+        .withColumn("old", F.nvl("header", F.array()))
+        .withColumn("header", F.expr("concat(old, array_except(flatten(layouts), old))"))
+        .selectExpr("file_name", "layouts", "header", "n_rows", "has_repeats OR width < size(header) AS is_reshaped")
+    )
+
+
+def _reshaped_rows(files: PlainFiles, shapes: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows that the files have, without the repeats, and with a cell for each column of their new ``header``."""
+    rows = files.read(shapes).where("row_no > 0").drop("header").join(repeats, ["file_name", "row_no"], "left_anti")
+    padded = "concat(text, repeat(',', size(header) - n_cells)) AS text"
+    return rows.join(shapes, "file_name").selectExpr("file_name", "row_no", padded)
 
 
-def _cell(title: str) -> str:
-    return f"nullif(get(cells, int(array_position(header, '{title}')) - 1), '')"
+def _titles(header: Mapping[str, str]) -> str:
+    return f"array({', '.join(map(repr, header.values()))})"
+
+
+def _fields(header: Mapping[str, str]) -> str:
+    return f"array({', '.join(f'string({name})' for name in header)})"
 
 
-def _line(value_by_name: str) -> str:
-    return f"array_join(transform(header, name -> {as_cell(value_by_name)}), ',')"
+def _line(value_by_name: str, header: str = "header") -> str:
+    return f"array_join(transform({header}, name -> {as_cell(value_by_name)}), ',')"
 
 
 def _hyphenated(*texts: str) -> str:
@@ -170,4 +210,6 @@ def _hyphenated(*texts: str) -> str:
 
 
 def _utc_text(ts: str) -> str:
-    return f"to_csv(struct({ts}), map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss'))"
+    # Spark takes it that ``to_csv`` is never null, but of a lone null it is, which fails the next shuffle.
+    text = f"to_csv(struct({ts}), map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss'))"
+    return f"if({ts} IS NULL, NULL, {text})"

@@ -9,27 +9,43 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched, groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from swapbars import filesystem
 from swapbars.session import SHUFFLE_PARTITIONS
 
 IS_WRITABLE = r"file_name NOT RLIKE r'[/\x00]' AND octet_length(file_name) <= 255"
 
-_RECORDS = "file_name STRING, row_no BIGINT, text STRING, cells ARRAY<STRING>"
+_RECORDS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "row_no": pa.int64(),
+        "text": pa.string(),
+        "n_cells": pa.int32(),
+        "header": pa.list_(pa.string()),
+        "cells": pa.list_(pa.string()),
+    }
+)
 _ROWS_PER_BATCH = 4096
 
 
+def needs_quotes(text: str) -> str:
+    """SQL for whether a text must be quoted to be a CSV cell."""
+    return rf"""{text} RLIKE r'[",\r\n]'"""
+
+
 def as_cell(text: str) -> str:
     """SQL for a text as a CSV cell, quoted only if it must be. A null is empty."""
     quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return rf"""if({text} RLIKE r'[",\r\n]', {quoted}, coalesce({text}, ''))"""
+    return f"if({needs_quotes(text)}, {quoted}, coalesce({text}, ''))"
 
 
 class PlainFiles:
@@ -44,33 +60,37 @@ class PlainFiles:
         """The ``file_name`` of every CSV file."""
         return spark.range(0, 1, 1, 1).mapInArrow(self._list, "file_name STRING")
 
-    def read(self, names: DataFrame) -> DataFrame:
-        """Each record of the named files, with its ``text`` as written, its ``cells``, and ``row_no`` 0 for the header.
+    def read(self, names: DataFrame, titles: Sequence[str] = ()) -> DataFrame:
+        """Each record of the named files, with its ``row_no``, its ``text`` as written, and its ``n_cells``.
 
-        An absent file has none, and blank lines are skipped.
+        Record 0 has the cells of the ``header``. The others have their ``cells`` under the given titles, null where
+        empty or missing. An absent file has no records, and blank lines are skipped.
         """
-        return names.select("file_name").repartition(self._n_tasks, "file_name").mapInArrow(self._read, _RECORDS)
+        dealt = names.select("file_name").repartition(self._n_tasks, "file_name")
+        return dealt.mapInArrow(partial(self._read, titles), from_arrow_schema(_RECORDS))
 
     def write(self, records: DataFrame, order: Sequence[str]) -> None:
         """Make the ``text`` of the records the whole content of their files; other files are not touched.
 
+        A header may have a number ``n_carried``: so many of the file's first rows then follow it as they are.
+
         A file is written under a hidden name and takes its place in one step, so a failure leaves it as it was. The
         records must not be computed from these files: a task that is repeated has to write the same again.
         """
         by_file = records.repartition(self._n_tasks, "file_name").sortWithinPartitions("file_name", *order)
-        by_file.select("file_name", "text").mapInArrow(self._write, "file_name STRING").collect()
+        fields = (name for name in ("file_name", "text", "n_carried") if name in records.columns)
+        by_file.select(*fields).mapInArrow(self._write, "file_name STRING").collect()
 
     def _list(self, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(self._uri)
         found = (it for it in store.get_file_info(fs.FileSelector(folder)) if it.is_file and it.extension == "csv")
         return (pa.record_batch({"file_name": [it.base_name for it in some]}) for some in batched(found, 1000))
 
-    def _read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _read(self, titles: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(self._uri)
         names = (name for batch in batches for name in batch["file_name"].to_pylist())
-        rows = ((name, n, *record) for name in names for n, record in enumerate(_records(store, f"{folder}/{name}")))
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(dict(zip(("file_name", "row_no", "text", "cells"), zip(*some))))
+        rows = ((name, *row) for name in names for row in _picked(_records(store, f"{folder}/{name}"), titles))
+        return (pa.record_batch(list(zip(*some)), _RECORDS) for some in batched(rows, _ROWS_PER_BATCH))
 
     def _write(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(self._uri)
@@ -80,8 +100,8 @@ class PlainFiles:
             stream = store.open_output_stream(draft)
             try:
                 with stream:
-                    for some in batched(records, _ROWS_PER_BATCH):
-                        stream.write("".join(f"{text}\n" for _, text in some).encode())
+                    for some in batched(_content(store, f"{folder}/{name}", records), _ROWS_PER_BATCH):
+                        stream.write("".join(f"{text}\n" for text in some).encode())
             except BaseException:
                 store.delete_file(draft)
                 raise
@@ -89,6 +109,25 @@ class PlainFiles:
         yield from ()
 
 
+def _content(store: fs.FileSystem, path: str, records: Iterable[tuple]) -> Iterator[str]:
+    """The texts of the records and the rows that they carry. Those keep their places, so a repeat copies the same."""
+    for _, text, *n_carried in records:
+        yield text
+        if any(n_carried):
+            yield from (old for old, _ in islice(_records(store, path), 1, 1 + n_carried[0]))
+
+
+def _picked(records: Iterable[tuple[str, list[str]]], titles: Sequence[str]) -> Iterator[tuple]:
+    places: list[int] = []
+    for row_no, (text, cells) in enumerate(records):
+        if row_no:
+            picked = [cells[place] or None if 0 <= place < len(cells) else None for place in places]
+            yield row_no, text, len(cells), None, picked
+        else:
+            places = [cells.index(title) if title in cells else -1 for title in titles]
+            yield row_no, text, len(cells), cells, None
+
+
 def _records(store: fs.FileSystem, path: str) -> Iterator[tuple[str, list[str]]]:
     """The text and the cells of each record, which may span lines."""
     if not store.get_file_info(path).is_file:

@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapbars.cli import ready_made_queries
 from swapbars.operators import bars
-from swapbars.plans import calculation, from_files
+from swapbars.plans import calculation, from_files, result_folder
 from swapbars.plans.extraction import extraction
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources import swap_files
 from swapbars.sources.bar_files import BarFolder
+from swapbars.sources.plain_files import PlainFiles
 from swapbars.sources.warehouse import Warehouse
-from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at
+from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at, tx
 from tests.comparing import assert_same_table, to_table, tuples
 from tests.sabotage import data_files, rows_in
 from tests.test_plans import plan_of
+from tests.test_result_folder import saved
 
 # With these, the blocks of a ``busy_chain`` are broadcast and its pools are not.
 MANY_POOLS = {MAX_BROADCAST_BYTES.key: 500_000, MAX_TASK_ROWS.key: 160, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -143,6 +146,35 @@ def test_exported_lines_are_numbered_across_parts_without_being_shuffled(spark,
     assert tuples(lines) == [("a/b", COIN, GEM, number, text) for number, text in enumerate("abcd", start=1)]
 
 
+def test_the_rows_of_a_result_file_are_copied_by_its_writer_which_may_be_repeated(spark, tmp_path, monkeypatch):
+    chain, folder, sent, write = Chain(), tmp_path / "result", [], PlainFiles.write
+    for block in (1, 2, 100):
+        chain.swap(block, 1, -2)
+    warehouse, requests = saved(spark, chain, tmp_path)
+    result_folder.update_folder(warehouse, **requests, start=at(0), end=at(60), folder=str(folder))
+    before = (folder / "three-DOLLAR-COIN.csv").read_text().splitlines()
+
+    def write_twice(self, records: DataFrame, order):
+        sent.extend(text for (text,) in tuples(records, "text"))
+        write(self, records, order)
+        write(self, records, order)
+
+    monkeypatch.setattr(PlainFiles, "write", write_twice)
+    result_folder.update_folder(warehouse, **requests, start=at(0), end=at(2000), folder=str(folder))
+    *kept, added = (folder / "three-DOLLAR-COIN.csv").read_text().splitlines()
+    assert kept == before and len(before) == 3
+    assert added in sent and set(sent).isdisjoint(before[1:])
+
+
+def test_a_swap_without_a_time_reaches_its_result_file_when_labels_are_shuffled(spark, tmp_path, as_if_huge):
+    chain, folder = Chain(), tmp_path / "result"
+    chain.swap(1, 1, -2)
+    del chain.rows["chain_blocks"][1]
+    warehouse, requests = saved(spark, chain, tmp_path)
+    result_folder.update_folder(warehouse, **requests, start=at(0), end=at(60), folder=str(folder))
+    assert (folder / "three-DOLLAR-COIN.csv").read_text().splitlines()[1:] == [f"{tx(1)},1,-2,{2**96},1000,0,"]
+
+
 @pytest.mark.parametrize("origin", ["1970-01-01", "1970-01-01 00:02"])
 def test_a_late_trade_brings_only_the_swaps_near_its_bucket_to_the_join(spark, stores, tmp_path, calls_of, origin):
     warehouse, spec = busy_chain().save(spark, tmp_path), BarSpec(fill_gaps=False, origin=origin)
