@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapbars.operators.blocks import BLOCK_BAND, BlockSpans
 from swapbars.plans.extraction import HOURS, Extraction
 from swapbars.plans.stores import Stores
+from swapbars.scale.joins import lookup_table
 from swapbars.scale.scratch import scratch_scope, stage_and_measure
 from swapbars.session import side_by_side
 from swapbars.sources.tables import Table
@@ -79,13 +80,10 @@ def take_in_swaps(
         elif not mark:
             swaps, hours = stores.dated_swaps(warehouse), None
         else:
-            waited = (
-                stores.dated_swaps(warehouse, block_band=bands).join(entries, name, "left_semi")
-                for name, (entries, bands) in ready.items()
-            )
-            new = extracted.swaps if is_at_hand else stores.swaps_since(mark, warehouse)
-            offered = reduce(DataFrame.unionByName, waited, new)
-            swaps, hours = stage_and_measure(offered.distinct() if ready else offered, HOURS)
+            offered = extracted.swaps if is_at_hand else stores.swaps_since(mark, warehouse)
+            for name, (entries, bands) in ready.items():
+                offered = _with_waited(offered, stores.dated_swaps(warehouse, block_band=bands), entries, name, bands)
+            swaps, hours = stage_and_measure(offered, HOURS)
         written, left_out = side_by_side(stores.spark, lambda: use(swaps, hours), lambda: _put_off(lists, swaps, pools))
         for name, (entries, _) in ready.items():
             lists[name].release(entries)
@@ -105,6 +103,13 @@ def _ready_entries(
     return {name: (entries, bands) for name, (entries, bands) in found.items() if bands}
 
 
+def _with_waited(offered: DataFrame, stored: DataFrame, entries: DataFrame, name: str, bands: list[int]) -> DataFrame:
+    """Add the stored swaps that the entries wait for. The entries tell which are offered already, so no swap moves."""
+    awaited = lookup_table(entries.selectExpr(f"{name} AS _awaited").distinct())
+    has_waited = F.expr(f"{name} = _awaited") & F.expr(BLOCK_BAND).isin(bands)
+    return offered.join(awaited, has_waited, "left_anti").unionByName(stored.join(awaited, has_waited, "left_semi"))
+
+
 def _put_off(lists: dict[str, WaitList], swaps: DataFrame, pools: DataFrame) -> list[int]:
     """Add entries for the swaps without a time and for those of other pools, and return the number of each."""
     marked = swaps.join(pools.selectExpr("pool_address", "true AS is_usable"), "pool_address", "left")

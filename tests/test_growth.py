@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from swapbars.cli import ready_made_queries
 from swapbars.operators import bars
-from swapbars.plans import calculation, from_files, result_folder
-from swapbars.plans.extraction import extraction
+from swapbars.plans import calculation, from_files, result_folder, tracking
+from swapbars.plans.extraction import extraction, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources import swap_files
@@ -186,3 +186,23 @@ def test_a_late_trade_brings_only_the_swaps_near_its_bucket_to_the_join(spark, s
         remade = to_table(keeper.remake(keeper.trades, hours))
     assert joined[0][1].count() <= 100 and remade.num_rows == 1
     assert_same_table(remade, keeper.remake(keeper.trades, hours))
+
+
+def test_swaps_that_are_new_and_awaited_are_offered_once_without_a_shuffle(spark, stores, tmp_path, calls_of):
+    chain, offered = Chain(), []
+    for block in (1, 2, 2, 3):
+        chain.swap(block, 1, -2)
+    warehouse, table = chain.save(spark, tmp_path), stores.bars(BarSpec())
+    known = {"chain_logs": "log_index < 3", "chain_blocks": "block_number != 2", "tokens": "is_stable"}
+    at_first = warehouse.with_tables(**{name: warehouse.table(name).where(rule) for name, rule in known.items()})
+    staged = calls_of(tracking, "stage_and_measure")
+
+    def use(swaps: DataFrame, _: object) -> int:
+        offered.append([index for (index,) in tuples(swaps, "log_index")])
+        return 0
+
+    for view in (at_first, warehouse):
+        store_swaps(view, stores)
+        tracking.take_in_swaps(view, stores, table, view.scaled_pools(), use)
+    (swaps,) = (rows for rows, _ in staged if "tx_hash" in rows.columns)
+    assert offered == [[1, 2], [1, 2, 3, 4]] and not any(shuffles_of(plan_of(swaps), "tx_hash"))
