@@ -108,13 +108,13 @@ class OpenPeriods(BucketState):
 
         def remake(trades: DataFrame, hours: Collection[int] | None) -> DataFrame:
             if hours is not None:
-                nearby = warehouse.as_trades(self._stores.swaps_around(warehouse, hours, self._seconds))
                 touched = lookup_table(trades.select(*aggregate.keys).distinct())
+                nearby = warehouse.as_trades(self._stores.swaps_in(warehouse, touched, hours, self._seconds))
                 trades = aggregate.in_periods(nearby).join(touched, aggregate.keys, "left_semi")
             return aggregate.summarize(trades)
 
         def save(swaps: DataFrame, _: Collection[int] | None) -> int:
-            changed = self.add(aggregate.in_periods(warehouse.as_trades(swaps)), remake)
+            changed = self.add(warehouse.as_trades(swaps), remake, in_buckets=aggregate.in_periods)
             if changed is None:
                 return 0
             rows = bars.with_end(changed, aggregate.length).where(aggregate.only_if)

@@ -19,18 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 from swapbars import filesystem
 from swapbars.functions import times
 from swapbars.operators import bars
+from swapbars.operators.decoding import CHAIN_POSITION, Step
 from swapbars.plans.calculation import BAR_KEY, BarKeeper
 from swapbars.plans.extraction import HOURS, Extraction
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.plans.tracking import UpdateReport, take_in_swaps
 from swapbars.scale.crowding import Census
-from swapbars.scale.scratch import Slot, new_folder, stage, stage_and_measure
+from swapbars.scale.scratch import Slot, new_folder, stage
+from swapbars.schemas import CHAIN_ORDER
 from swapbars.session import MAX_LIST_ROWS, temporary_settings
 from swapbars.sources.warehouse import Warehouse
 
 NEVER = -(2**62)
 
-_TRADE = ("block_ts", "position", "tx_hash", "volume0", "volume1", "price", "side")
+_TRADE = ("block_ts", *CHAIN_ORDER, "volume0", "volume1", "price", "side")
 _START = "unix_seconds(start_ts)"
 
 # Takes trades and their hours, or None if their buckets have no others. Returns the measures of those whole buckets.
@@ -76,12 +78,17 @@ class BucketState:
         if self._query:
             self._query.stop()
 
-    def add(self, new_trades: DataFrame, remake: Remake, max_trades: int | None = None) -> DataFrame | None:
+    def add(
+        self, new_trades: DataFrame, remake: Remake, max_trades: int | None = None, in_buckets: Step | None = None
+    ) -> DataFrame | None:
         """The measures of all buckets of the new trades, from the state, from those trades or from the store.
 
-        Measures that grow with a bucket need ``max_trades``, beyond which it is closed early.
+        Measures that grow with a bucket need ``max_trades``, beyond which it is closed early. Trades that have no
+        ``start_ts`` get it from ``in_buckets``, so that one in several buckets is still staged only once.
         """
-        trades, newest = stage_and_measure(new_trades.select(*self._keys, *_TRADE), f"max({_START})")
+        staged = stage(new_trades.select(*(name for name in (*self._keys, *_TRADE) if name in new_trades.columns)))
+        trades = (in_buckets(staged) if in_buckets else staged).withColumn("position", F.expr(CHAIN_POSITION))
+        (newest,) = trades.selectExpr(f"max({_START})").first()
         if newest is None:
             return None
         if self.newest is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,12 +14,15 @@ from swapbars.operators import bars
 from swapbars.plans import calculation, from_files, result_folder, tracking
 from swapbars.plans.extraction import extraction, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.schemas import CHAIN_LOGS
 from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
 from swapbars.sources import swap_files
 from swapbars.sources.bar_files import BarFolder
 from swapbars.sources.plain_files import PlainFiles
 from swapbars.sources.warehouse import Warehouse
-from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at, tx
+from swapbars.streaming import aggregates, open_buckets
+from swapbars.streaming.stores import BatchSaver
+from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at, frame, tx
 from tests.comparing import assert_same_table, to_table, tuples
 from tests.sabotage import data_files, rows_in
 from tests.test_plans import plan_of
@@ -206,3 +210,18 @@ def test_swaps_that_are_new_and_awaited_are_offered_once_without_a_shuffle(spark
         tracking.take_in_swaps(view, stores, table, view.scaled_pools(), use)
     (swaps,) = (rows for rows, _ in staged if "tx_hash" in rows.columns)
     assert offered == [[1, 2], [1, 2, 3, 4]] and not any(shuffles_of(plan_of(swaps), "tx_hash"))
+
+
+def test_a_trade_in_several_periods_is_staged_once(spark, stores, tmp_path, monkeypatch):
+    chain, volumes, sizes = Chain(), aggregates.sliding_volumes("1H", "15min"), []
+    logs, fill = [chain.swap(block, 1, -2) for block in (1, 2, 3)], open_buckets.Slot.fill
+
+    def count_and_fill(self, rows: DataFrame) -> str:
+        if "side" in rows.columns:
+            sizes.append(rows.count())
+        return fill(self, rows)
+
+    monkeypatch.setattr(open_buckets.Slot, "fill", count_and_fill)
+    with closing(aggregates.OpenPeriods(stores, volumes)) as periods:
+        BatchSaver(stores, periods.update).save(frame(spark, CHAIN_LOGS, logs), chain.save(spark, tmp_path))
+    assert sizes == [3] and tuples(volumes.table(stores).read(), "n_trades") == [(3,)] * 4
