@@ -17,6 +17,7 @@ from swapbars.operators.trades import with_trade_date
 from swapbars.plans import backfill, calculation, extraction, full_run, older_stores
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.queries.common import PERIOD, fresh_stores, request_files
+from swapbars.scale.scratch import cached
 from swapbars.schemas import LOG_KEY, SERIES
 from swapbars.sources.warehouse import Warehouse
 
@@ -95,9 +96,10 @@ def extend_swap_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily bars over the saved swaps and the newly decoded ones, which are offered twice and added once."""
     warehouse, stores = Warehouse(spark, sf_dir), fresh_stores(spark)
     older_stores.start_history(warehouse, stores)
-    swaps = warehouse.dated_log_swaps()
-    older_stores.extend_history(stores, swaps)
-    older_stores.extend_history(stores, swaps)
+    decoded = warehouse.dated_log_swaps()
+    with cached(decoded.select(*(name for name in stores.history.columns if name in decoded.columns))) as swaps:
+        older_stores.extend_history(stores, swaps)
+        older_stores.extend_history(stores, swaps)
     trades = with_trade_date(older_stores.history_trades(warehouse, stores))
     keys, volumes = [*SERIES, "trade_date"], ["volume0", "volume1"]
     days = bars.summarize(trades, keys, volumes, n_old="count(row_id)", n_new="count(block_number)")

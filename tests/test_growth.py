@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swapbars.cli import ready_made_queries
 from swapbars.operators import bars
-from swapbars.plans import calculation, from_files, result_folder, tracking
+from swapbars.plans import calculation, from_files, older_stores, result_folder, tracking
 from swapbars.plans.extraction import extraction, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
 from swapbars.schemas import CHAIN_LOGS
@@ -24,7 +24,7 @@ from swapbars.streaming import aggregates, open_buckets
 from swapbars.streaming.stores import BatchSaver
 from tests.chains import COIN, GEM, TOPICS, V3_POOL, Chain, address, at, frame, tx
 from tests.comparing import assert_same_table, to_table, tuples
-from tests.sabotage import data_files, rows_in
+from tests.sabotage import data_files, rows_in, unreadable
 from tests.test_plans import plan_of
 from tests.test_result_folder import saved
 
@@ -225,3 +225,19 @@ def test_a_trade_in_several_periods_is_staged_once(spark, stores, tmp_path, monk
     with closing(aggregates.OpenPeriods(stores, volumes)) as periods:
         BatchSaver(stores, periods.update).save(frame(spark, CHAIN_LOGS, logs), chain.save(spark, tmp_path))
     assert sizes == [3] and tuples(volumes.table(stores).read(), "n_trades") == [(3,)] * 4
+
+
+def test_swaps_that_are_offered_to_the_history_twice_are_decoded_once(spark, tmp_path, monkeypatch):
+    chain, extend = Chain(), older_stores.extend_history
+    chain.stored(0, 1, -2)
+    chain.swap(1, 1, -2, transaction=7)
+    folder = chain.save(spark, tmp_path).folder
+
+    def extend_without_logs(stores: Stores, swaps: DataFrame) -> int:
+        if stores.history.noted("rows") == 1:
+            return extend(stores, swaps)
+        with unreadable({file for file in data_files(folder) if file.stem == "chain_logs"}):
+            return extend(stores, swaps)
+
+    monkeypatch.setattr(older_stores, "extend_history", extend_without_logs)
+    assert tuples(ready_made_queries()["extend_swap_history"](spark, folder), "n_old", "n_new") == [(1, 1)]
