@@ -14,7 +14,7 @@ from swapbars.layouts import word_types
 from swapbars.operators import decoding
 from swapbars.operators.blocks import SHARED_PARTITIONING, BlockJoin, BlockSpans, block_range
 from swapbars.plans.stores import Stores
-from swapbars.scale.scratch import cached
+from swapbars.scale.scratch import cached, scratch_scope, stage
 from swapbars.schemas import LOG_KEY
 from swapbars.session import side_by_side
 from swapbars.sources.wait_lists import News
@@ -107,7 +107,9 @@ def extraction(
 
 def _stored_keys(stores: Stores, spans: BlockSpans) -> DataFrame:
     nearby = spans.select(stores.swaps.read(block_band=spans.bands))
-    return nearby.selectExpr("block_number", *LOG_KEY, "true AS is_stored")
+    keys = nearby.selectExpr("block_number", *LOG_KEY, "pool_address", "true AS is_stored")
+    # Writing to a folder drops every cache that was read from it, and the logs would be decoded a second time.
+    return stage(keys) if stores.swaps.exists() else keys
 
 
 def _totals(batch: DataFrame) -> Row:
@@ -125,7 +127,7 @@ def _totals(batch: DataFrame) -> Row:
 
 def store_swaps(warehouse: Warehouse, stores: Stores, run_no: int | None = None) -> ExtractionReport:
     """Append the new swaps in all the warehouse's logs, labelled with ``run_no``."""
-    with extraction(warehouse, stores, run_no) as done:
+    with scratch_scope(), extraction(warehouse, stores, run_no) as done:
         return done.report
 
 

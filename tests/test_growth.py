@@ -241,3 +241,13 @@ def test_swaps_that_are_offered_to_the_history_twice_are_decoded_once(spark, tmp
 
     monkeypatch.setattr(older_stores, "extend_history", extend_without_logs)
     assert tuples(ready_made_queries()["extend_swap_history"](spark, folder), "n_old", "n_new") == [(1, 1)]
+
+
+def test_new_swaps_are_not_decoded_again_after_they_were_appended_to_a_filled_store(spark, stores, tmp_path):
+    chain = Chain()
+    for block in (1, 2):
+        chain.swap(block, 1, -2)
+    warehouse = chain.save(spark, tmp_path)
+    store_swaps(warehouse.with_tables(chain_logs=warehouse.table("chain_logs").where("log_index = 1")), stores)
+    with extraction(warehouse, stores) as extracted, unreadable(data_files(warehouse.folder)):
+        assert tuples(extracted.swaps, "log_index") == [(2,)]
