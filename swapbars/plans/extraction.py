@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from swapbars.functions import aliased, times
 from swapbars.layouts import word_types
 from swapbars.operators import decoding
-from swapbars.operators.blocks import SHARED_PARTITIONING, BlockJoin, BlockSpans, block_range
+from swapbars.operators.blocks import SHARED_PARTITIONING, BlockJoin, BlockSpans, PoolJoin, block_range
 from swapbars.plans.stores import Stores
 from swapbars.scale.scratch import cached, scratch_scope, stage
 from swapbars.schemas import LOG_KEY
@@ -79,8 +79,14 @@ def extraction(
         raise ValueError("open the stores with the warehouse's layouts, or the swap store would lack their amounts")
     logs, before = warehouse.table("chain_logs"), stores.swaps.last_batch().number
     spans, pools = side_by_side(stores.spark, lambda: BlockSpans.of(logs), warehouse.all_pools)
-    events = decoding.pool_and_stray_logs(logs, pools, held_topics) if held_topics else decoding.pool_logs(logs, pools)
-    join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks, spans.n_rows)
+    if warehouse.needs_pool_join(spans.n_blocks):
+        join = PoolJoin(logs, warehouse.blocks_in(spans), max(spans.n_rows, pools.count()))
+    else:
+        join = BlockJoin(logs, warehouse.blocks_in(spans), spans.n_blocks, spans.n_rows)
+    if held_topics:
+        events = decoding.pool_and_stray_logs(logs, pools, held_topics, join.with_pool)
+    else:
+        events = decoding.pool_logs(logs, pools, join.with_pool)
     decoded = decoding.decode_logs(events, warehouse.layouts, deal=join.deal)
     judged = join.with_time(join.with_matches(decoded, _stored_keys(stores, spans))).selectExpr(
         *(name for name in stores.swaps.columns if name != "run_no"),

@@ -251,3 +251,15 @@ def test_new_swaps_are_not_decoded_again_after_they_were_appended_to_a_filled_st
     store_swaps(warehouse.with_tables(chain_logs=warehouse.table("chain_logs").where("log_index = 1")), stores)
     with extraction(warehouse, stores) as extracted, unreadable(data_files(warehouse.folder)):
         assert tuples(extracted.swaps, "log_index") == [(2,)]
+
+
+def test_an_overlapping_run_over_many_pools_shuffles_its_logs_once(spark, stores, tmp_path):
+    warehouse, at_once = busy_chain().save(spark, tmp_path), Stores(spark, str(tmp_path / "at_once"))
+    store_swaps(Warehouse(spark, warehouse.folder), at_once)
+    with temporary_settings(spark, {**MANY_POOLS, "spark.sql.adaptive.enabled": "false"}):
+        store_swaps(warehouse.with_tables(chain_logs=warehouse.table("chain_logs").where("log_index % 2 = 0")), stores)
+        with extraction(warehouse, stores, held_topics=[TOPICS["v3"]]) as extracted:
+            assert len(list(shuffles_of(plan_of(extracted.swaps), "seen_at"))) == 1
+    assert extracted.report.swaps_written == 400 and rows_in(data_files(stores.held_logs.table.path)) == 1
+    assert_same_table(stores.swaps.read(), at_once.swaps.read())
+    assert_same_table(stores.quarantine.read(), at_once.quarantine.read())
