@@ -2,7 +2,8 @@
 
 A window function sorts each group in one task. Here an oversized group is cut into consecutive slices,
 the window runs within each slice, and a second window over one summary row per slice supplies what the
-earlier slices contribute. When no group is oversized, the plan is the plain window.
+earlier slices contribute. When no group is oversized, the plan is the plain window. Groups and slices are dealt
+out over as many tasks as their rows need, so what a task sorts does not grow with the input.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from swapbars.functions import aliased, columns
 from swapbars.functions.wide_ints import Limbs
 from swapbars.scale.crowding import find_crowd
 from swapbars.scale.scratch import stage, stage_and_measure
-from swapbars.session import MAX_WINDOW_ROWS
+from swapbars.scale.spreading import spread
+from swapbars.session import MAX_TASK_ROWS, MAX_WINDOW_ROWS
 
 _SLICE = "_slice"
 
@@ -106,12 +108,17 @@ class Last(Fold):
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and sorted by the ascending ``order`` columns within each group."""
+    """Rows grouped by non-null ``keys`` and sorted by the ascending ``order`` columns within each group.
+
+    Attributes:
+        n_to_deal: About how many rows the next fold has to deal out; 0 if that is unknown or they are in place.
+    """
 
     data: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     is_sliced: bool
+    n_to_deal: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -120,12 +127,12 @@ class OrderedGroups:
         rows, total = stage_and_measure(rows, "count(*)")
         crowd = find_crowd(rows, keys, max_rows) if total > max_rows else None
         if crowd is None:
-            return cls(rows, keys, order, is_sliced=False)
+            return cls(rows, keys, order, is_sliced=False, n_to_deal=total)
         # Range bounds come from a sample, so they are fixed by staging before the slices are read twice.
         ranges = rows.where(crowd.condition).repartitionByRange(crowd.partitions, *keys, *order)
         sliced = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
         whole = rows.where(f"NOT {crowd.condition}")
-        return cls(sliced.unionByName(whole, allowMissingColumns=True), keys, order, is_sliced=True)
+        return cls(sliced.unionByName(whole, allowMissingColumns=True), keys, order, is_sliced=True, n_to_deal=total)
 
     @classmethod
     def sliced_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: str) -> OrderedGroups:
@@ -150,15 +157,20 @@ class OrderedGroups:
         """Add one column per fold."""
         part = [*self.keys, _SLICE] if self.is_sliced else self.keys
         within = {name: fold.over(_window(part, self.order, fold.frame)) for name, fold in folds.items()}
-        folded = self.data.withColumns(columns(**within))
+        folded = self._dealt_by(part).withColumns(columns(**within))
         if not self.is_sliced:
-            return replace(self, data=folded)
+            return replace(self, data=folded, n_to_deal=0)
         merged = {
             name: f"coalesce(_{name}, {name})" if fold.frame is Frame.WHOLE else fold.merge(f"_{name}", name)
             for name, fold in folds.items()
         }
         joined = folded.join(self._carries(folds), part, "left").withColumns(columns(**merged))
-        return replace(self, data=joined.drop(*(f"_{name}" for name in folds)))
+        return replace(self, data=joined.drop(*(f"_{name}" for name in folds)), n_to_deal=0)
+
+    def _dealt_by(self, part: Sequence[str]) -> DataFrame:
+        """The rows, partitioned in place of the window's own shuffle if they are too many for one task."""
+        is_many = self.n_to_deal > MAX_TASK_ROWS.of(self.data.sparkSession)
+        return spread(self.data, self.n_to_deal, *part) if is_many else self.data
 
     def _carries(self, folds: dict[str, Fold]) -> DataFrame:
         """Per slice and fold, as ``_name``: the aggregate of the earlier slices, or of all for a whole frame."""

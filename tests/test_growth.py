@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import closing
 
@@ -14,8 +15,9 @@ from swapbars.operators import bars
 from swapbars.plans import calculation, from_files, older_stores, result_folder, tracking
 from swapbars.plans.extraction import extraction, store_swaps
 from swapbars.plans.stores import BarSpec, Stores
+from swapbars.scale.ordered import OrderedGroups
 from swapbars.schemas import CHAIN_LOGS
-from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, temporary_settings
+from swapbars.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, MAX_WINDOW_ROWS, SHUFFLE_PARTITIONS, temporary_settings
 from swapbars.sources import swap_files
 from swapbars.sources.bar_files import BarFolder
 from swapbars.sources.plain_files import PlainFiles
@@ -102,6 +104,27 @@ def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, c
         assert max(size for _, size in trades.groupBy(F.spark_partition_id()).count().collect()) < 320
 
 
+@pytest.mark.parametrize("max_window_rows", [100, 10_000], ids=["sliced", "whole"])
+@pytest.mark.parametrize("name", ["swap_slippage"])
+def test_windows_get_as_many_tasks_as_their_trades_need(spark, tmp_path, monkeypatch, name, max_window_rows):
+    chain, pools = Chain(), [address(0x1000 + number) for number in range(200)]
+    for pool in pools:
+        chain.add_pool(pool, "three", COIN, GEM)
+    for number in range(2000):
+        sign, owner = (-1) ** number, max(number // 8 - 50, 0)
+        chain.swap(number // 2, sign * 5, -sign * (number + 1), pools[owner], tick=number % 7, trader=owner)
+    folder, query = chain.save(spark, tmp_path).folder, ready_made_queries()[name]
+    expected, fold, folded = to_table(query(spark, folder)), OrderedGroups.fold, []
+    monkeypatch.setattr(OrderedGroups, "fold", lambda self, **folds: folded.append(fold(self, **folds)) or folded[-1])
+    few_partitions = {SHUFFLE_PARTITIONS: 2, MAX_TASK_ROWS.key: 160, MAX_WINDOW_ROWS.key: max_window_rows}
+    with temporary_settings(spark, few_partitions):
+        assert_same_table(query(spark, folder), expected)
+        assert expected.num_rows and folded[0].is_sliced == (max_window_rows == 100)
+        for groups in folded:
+            tasks = Counter(row.task for row in groups.rows.withColumn("task", F.spark_partition_id()).collect())
+            assert tasks.total() == 2000 and max(tasks.values()) < 640
+
+
 def test_many_empty_bars_are_written_and_read_by_many_tasks(spark, stores, tmp_path):
     chain, spec = Chain(), BarSpec("1min")
     for number in range(40):
