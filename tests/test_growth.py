@@ -105,7 +105,7 @@ def test_logs_of_many_pools_become_trades_in_one_even_shuffle(spark, tmp_path, c
 
 
 @pytest.mark.parametrize("max_window_rows", [100, 10_000], ids=["sliced", "whole"])
-@pytest.mark.parametrize("name", ["swap_slippage", "fit_price_impact"])
+@pytest.mark.parametrize("name", ["swap_slippage", "fit_price_impact", "trader_fifo_profit"])
 def test_windows_get_as_many_tasks_as_their_trades_need(spark, tmp_path, monkeypatch, name, max_window_rows):
     chain, pools = Chain(), [address(0x1000 + number) for number in range(200)]
     for pool in pools:
